@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward
+from tests.helpers import write_inputs
 from waymark.session import build_session
 
 
@@ -27,3 +29,8 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())

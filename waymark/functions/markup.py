@@ -54,6 +54,8 @@ def list_item_texts(page: Column | str) -> Column:
     or with its list or page.
     """
     items = F.regexp_extract_all(F.regexp_replace(page, _INVISIBLE, ""), F.lit(_LIST_ITEM), 1)
-    without_tags = F.transform(items, lambda item: F.regexp_replace(item, _TAG, ""))
+    without_tags = F.transform(
+        items, lambda item: F.when(item.contains("<"), F.regexp_replace(item, _TAG, "")).otherwise(item)
+    )
     decoded = F.transform(without_tags, decode_entities)
     return F.transform(decoded, lambda item: F.regexp_replace(item, r"(?U)\s+", " "))

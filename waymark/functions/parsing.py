@@ -5,6 +5,7 @@ No result depends on the session's time zone or ANSI mode.
 
 import math
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,16 +13,22 @@ from pyspark.sql import functions as F
 from waymark import presets
 from waymark.functions.text import as_column, strip
 
-_DECIMAL = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_DECIMAL = r"\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+"
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
-_OFFSET = r"Z|[+-]\d{2}(?::?\d{2})?"
+_MINUTE = r"[T ]\d{2}:\d{2}"
+_SECOND = r"(?::\d{2}(?:\.\d+)?)"
+_OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
+
+
+def _finite_group(text: Column | str, pattern: str, group: int) -> Column:
+    """A group of a full match as a finite number. As an array of one or none, it is computed just once."""
+    numbers = F.regexp_extract_all(text, F.lit(rf"(?U)^{pattern}\z"), group).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(numbers, math.inf), -math.inf), 0)
 
 
 def parse_number(text: Column | str) -> Column:
     """A finite dot-decimal number, padding allowed. ``48,1``, ``NaN`` and ``1f`` give null."""
-    number = F.when(as_column(text).rlike(_DECIMAL), strip(text).try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    return _finite_group(text, _DECIMAL, 1)
 
 
 def nan_as_null(number: Column | str) -> Column:
@@ -29,10 +36,9 @@ def nan_as_null(number: Column | str) -> Column:
 
 
 def parse_point(text: Column | str) -> tuple[Column, Column]:
-    """The two numbers of ``lat, lon``, each null if unreadable. Both are null without exactly one comma."""
-    parts = F.split(text, ",")
-    pair = F.when(F.size(parts) == 2, parts)
-    return parse_number(F.get(pair, 0)), parse_number(F.get(pair, 1))
+    """The two numbers of ``lat, lon``. Both are null for any other text."""
+    pattern = f"{_DECIMAL},{_DECIMAL}"
+    return _finite_group(text, pattern, 1), _finite_group(text, pattern, 2)
 
 
 def parse_flag(value: Column | str, true_words: Iterable[str] = presets.TRUE_WORDS) -> Column:
@@ -45,18 +51,25 @@ def parse_instant(text: Column | str) -> Column:
     text = as_column(text)
     with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
     complete = (
-        F.when(text.rlike(rf"\A{_DAY}[T ]{_TIME}(?:{_OFFSET})\z"), with_seconds)
-        .when(text.rlike(rf"\A{_DAY}[T ]{_TIME}\z"), F.concat(with_seconds, F.lit("Z")))
+        F.when(text.rlike(rf"\A{_DAY}{_MINUTE}{_SECOND}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"\A{_DAY}{_MINUTE}{_SECOND}?\z"), F.concat(with_seconds, F.lit("Z")))
+        .when(text.rlike(rf"\A{_DAY}{_MINUTE}{_OFFSET}\z"), with_seconds)
         .when(text.rlike(rf"\A{_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
     return complete.try_cast("timestamp")
 
 
-def local_day_as_utc_text(day: Column | str, zone: str) -> Column:
-    """Read ``YYYY-MM-DD`` as midnight in ``zone`` and write that instant as ISO-8601 text in UTC."""
+def local_midnight(day: Column | str, zone: str) -> Column:
+    """The instant at which a ``YYYY-MM-DD`` day starts in ``zone``."""
     day = as_column(day)
-    midnight = F.when(day.rlike(rf"\A{_DAY}\z"), day).try_cast("timestamp_ntz")
-    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), midnight).cast("string")
+    days = F.unix_date(F.when(day.rlike(rf"\A{_DAY}\z"), day).try_cast("date"))
+    return F.to_utc_timestamp(F.timestamp_seconds(days.cast("long") * 86_400), zone)
+
+
+def as_utc_text(instant: Column | str) -> Column:
+    """An instant as ISO-8601 text in UTC, such as ``2024-02-29T23:00:00+00:00``."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    in_utc = (epoch + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))).cast("string")
     return F.concat(F.replace(in_utc, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 

@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +21,23 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _starts_plainly(text: Column) -> Column:
+    """Whether the first character is visible ASCII. This cheap test spares most rows a slower function."""
+    return F.ascii(text).between(0x21, 0x7E)
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_value(value: Column | str) -> Column:
+    """A faster ``strip`` for a stored column or an array item, which it reads several times."""
+    value = as_column(value)
+    is_bare = _starts_plainly(value) & _starts_plainly(F.substring(value, -1, 1))
+    return F.when(is_bare, value).otherwise(strip(value))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the pattern occurs in the text, with Unicode character classes. Null never matches."""
     return as_column(text).rlike(f"(?U){pattern}").eqNullSafe(True)
@@ -31,7 +45,7 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """False for null, empty and all-white-space text."""
-    return matches(text, r"\S")
+    return _starts_plainly(as_column(text)).eqNullSafe(True) | matches(text, r"\S")
 
 
 def empty_as_null(text: Column | str) -> Column:
@@ -51,13 +65,13 @@ def split_once(text: Column | str, separator: str) -> tuple[Column, Column]:
 
 def category_names(uris: Column | str, default: str = presets.OTHER_CATEGORY) -> Column:
     """Turn ``uri#Park|uri#Trail`` into ``Park; Trail``, and nothing at all into the default."""
-    names = F.transform(F.split(uris, r"\|"), lambda uri: strip(F.substring_index(uri, "#", -1)))
-    return or_default(empty_as_null(F.array_join(names, "; ")), default)
+    names = F.transform(F.split(uris, r"\|"), lambda uri: F.substring_index(uri, "#", -1))
+    return or_default(empty_as_null(F.array_join(F.transform(names, strip_value), "; ")), default)
 
 
 def distinct_items(text: Column | str, separator: str = ";") -> Column:
     """The stripped, non-empty items of a delimited list, each once, in first-seen order."""
-    items = F.transform(F.split(text, re.escape(separator)), strip)
+    items = F.transform(F.split(text, re.escape(separator)), strip_value)
     return F.array_distinct(F.array_remove(items, ""))
 
 
@@ -68,5 +82,5 @@ def normalize_name(text: Column | str, letters: str = presets.NAME_LETTERS) -> C
 
 def contains_any(text: Column | str, keywords: Iterable[str]) -> Column:
     """Whether any keyword occurs in the text, even inside a word."""
-    alternatives = "|".join(re.escape(keyword) for keyword in keywords)
-    return matches(text, alternatives) if alternatives else F.lit(False)
+    found = (as_column(text).contains(keyword) for keyword in keywords)
+    return reduce(or_, found, F.lit(False)).eqNullSafe(True)

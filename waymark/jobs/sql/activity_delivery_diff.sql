@@ -6,8 +6,8 @@ WITH old_versions AS (
     QUALIFY row_number() OVER (PARTITION BY nom_site, code_insee ORDER BY line_id DESC) = 1
 ), compared AS (
     SELECT nom_site, code_insee, row_pos, line_id, list_filter([
-               if(nullif(o.latitude, 'NaN') IS DISTINCT FROM n.latitude, 'latitude', NULL),
-               if(nullif(o.longitude, 'NaN') IS DISTINCT FROM n.longitude, 'longitude', NULL),
+               if(if(isnan(o.latitude), NULL, o.latitude) IS DISTINCT FROM n.latitude, 'latitude', NULL),
+               if(if(isnan(o.longitude), NULL, o.longitude) IS DISTINCT FROM n.longitude, 'longitude', NULL),
                if(nullif(o.nom_commune, '') IS DISTINCT FROM n.nom_commune, 'nom_commune', NULL),
                if(nullif(o.description, '') IS DISTINCT FROM n.description, 'description', NULL)
            ], lambda name: name IS NOT NULL AND row_pos IS NOT NULL AND line_id IS NOT NULL) AS changed_columns

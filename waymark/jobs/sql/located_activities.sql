@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT * REPLACE (coalesce(nom_commune, 'Inconnu') AS nom_commune,
-                      nullif(latitude, 'NaN') AS latitude, nullif(longitude, 'NaN') AS longitude),
+                      if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude),
            [try_cast(regexp_extract(part, $number) AS DOUBLE) FOR part IN string_split(point_geo, ',')] AS point
     FROM $dated_activities
 ), judged AS (

@@ -3,7 +3,7 @@ SELECT 'poi_feed' AS table_name, * FROM (
     ON COLUMNS(* EXCLUDE (row_pos)) INTO NAME column_name VALUE is_missing)
 UNION ALL SELECT 'activity_feed', * FROM (
     UNPIVOT (SELECT row_pos, COLUMNS(* EXCLUDE (row_pos, latitude, longitude)) IS NULL,
-                    nullif(COLUMNS('itude'), 'NaN') IS NULL FROM activity_feed)
+                    if(isnan(COLUMNS('itude')), NULL, COLUMNS('itude')) IS NULL FROM activity_feed)
     ON COLUMNS(* EXCLUDE (row_pos)) INTO NAME column_name VALUE is_missing)
 UNION ALL SELECT 'gazetteer', * FROM (
     UNPIVOT (SELECT row_pos, COLUMNS(* EXCLUDE (row_pos)) IS NULL FROM gazetteer)

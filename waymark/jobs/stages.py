@@ -67,7 +67,7 @@ def translations(work: Workspace) -> Cleaned:
 
 
 def pois(work: Workspace, as_of: datetime) -> Cleaned:
-    return cleaning.clean_pois(staging.poi_documents(work.source("poi_feed"), as_of), as_of)
+    return cleaning.clean_pois(staging.typed_pois(work.source("poi_feed"), as_of), as_of)
 
 
 def activities(work: Workspace, as_of: datetime) -> Cleaned:

@@ -6,18 +6,19 @@ of two words, that follow a cue. A rare word borrows this share from the words w
 The chances then find names without a cue too, in any letter case, and leave "Grand Aquarium" alone.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.privacy import names_a_person
-from waymark.functions.text import or_default
-from waymark.operators.lookups import lookup_table
+from waymark.functions.text import contains_any, or_default
+from waymark.operators.lookups import per_key
 from waymark.runtime import materialize, materialize_measured
 
-# Phrases that a person's full name follows.
+# Phrases that a person's full name follows, in lower case.
 CUES = ("chez", "accueil par", "guidé par", "animé par", "tenu par", "monsieur", "madame", "mme")
 
 # The texts of every fifth row are held out to measure recall.
@@ -39,16 +40,19 @@ class Detected:
     figures: dict[str, float | int | None]
 
 
-def _word_pairs(texts: DataFrame, cues: Iterable[str]) -> DataFrame:
+def _word_pairs(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
     """One row per two words with only white space between them: ``pair``, its first ``word``, ``is_cued``."""
-    pairs = F.regexp_extract_all("text", F.lit(rf"(?U)(?<![\p{{L}}\p{{M}}-])(?=({_WORD}\s++{_WORD}))"), 1)
-    cue = "|".join(cue.replace(" ", r"\s+") for cue in cues)
+    spaced = texts.withColumn("text", F.regexp_replace("text", r"[\h\v]{2,}|[\h\v&&[^ ]]", " "))
+    pairs = F.regexp_extract_all("text", F.lit(rf"(?=({_WORD} {_WORD})){_WORD} |{_WORD}"), 1)
     # A cue vouches only for capitalized words: "chez le boulanger" names nobody.
     capitalized = rf"(?=\p{{Lu}}){_WORD}"
-    cued = F.regexp_extract_all("text", F.lit(rf"(?U)\b(?i:{cue})\s++({capitalized}\s++{capitalized})"), 1)
-    listed = texts.withColumn("cued", cued).withColumn("pair", F.explode_outer(pairs)).dropna(subset="pair")
-    word = F.lower(F.regexp_extract("pair", _WORD, 0))
-    return listed.withColumns({"word": word, "is_cued": F.array_contains("cued", F.col("pair"))}).drop("text", "cued")
+    cued_name = rf"(?U)\b(?i:{'|'.join(map(re.escape, cues))}) ({capitalized} {capitalized})"
+    cued = F.when(contains_any("lowered", cues), F.regexp_extract_all("text", F.lit(cued_name), 1))
+    listed = spaced.withColumn("lowered", F.lower("text")).withColumn("cued", cued)
+    listed = listed.withColumn("pair", F.explode_outer(pairs)).where(F.col("pair") != "")
+    word = F.lower(F.substring_index("pair", " ", 1))
+    is_cued = F.array_contains("cued", F.col("pair")).eqNullSafe(True)
+    return listed.withColumns({"word": word, "is_cued": is_cued}).drop("text", "lowered", "cued")
 
 
 def _ending() -> Column:
@@ -62,12 +66,12 @@ def _learn_chances(pairs: DataFrame, is_train: Column) -> DataFrame:
     )
     words = materialize(words.withColumn("ending", _ending()))
     share = F.try_divide("n_cued", "n_uses")
-    endings = lookup_table(words, ["ending"], (F.sum(share) / (F.count(share) + 1)).alias("prior"))
+    endings = per_key(words, ["ending"], (F.sum(share) / (F.count(share) + 1)).alias("prior"))
     chance = (F.col("n_cued") + _PRIOR_USES * or_default("prior", 0.0)) / (F.col("n_uses") + _PRIOR_USES)
     return words.join(endings, "ending").select("word", chance.alias("chance"))
 
 
-def detect(texts: DataFrame, cues: Iterable[str] = CUES, threshold: float = 0.25) -> Detected:
+def detect(texts: DataFrame, cues: Sequence[str] = CUES, threshold: float = 0.25) -> Detected:
     """Find the person names in (origin, row_pos, field, text) rows.
 
     Returns one row per text with ``person_names``, the chance of the likeliest as ``person_score``, and

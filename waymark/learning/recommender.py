@@ -8,12 +8,12 @@ that it lacks. So the work is linear in the stops, however popular a site or lon
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.columns import union_all
-from waymark.operators.lookups import count_children, lookup_table
-from waymark.operators.ordering import with_group_position
+from waymark.operators.lookups import count_children, per_key
+from waymark.operators.ordering import top_per_group, with_group_position
 from waymark.runtime import materialize
 
 # Every tenth stop is held out to measure the suggestions.
@@ -59,7 +59,7 @@ def _learn_lists(stops: DataFrame, sites: DataFrame) -> DataFrame:
         ]
     )
     ranked = with_group_position(entries, _LIST, [F.desc("n_visits"), "site_id"], "list_rank")
-    totals = lookup_table(ranked, _LIST, F.sum("n_visits").alias("list_visits"))
+    totals = per_key(ranked, _LIST, F.sum("n_visits").alias("list_visits"))
     weight = F.create_map(*(F.lit(part) for pair in _LIST_WEIGHTS.items() for part in pair))[F.col("list_kind")]
     vote = weight * F.col("n_visits") / (F.col("list_visits") + _PRIOR_VISITS)
     return materialize(ranked.join(totals, _LIST).select(*_LIST, "list_rank", "site_id", vote.alias("vote")))
@@ -97,8 +97,8 @@ def recommend(all_stops: DataFrame, sites: DataFrame, k: int = 10) -> Recommende
     votes = materialize(_votes(stops, _learn_lists(stops, sites), k))
 
     def best(*order: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("parcours_id").orderBy(*order)).alias("suggestion_rank")
-        return votes.select("parcours_id", rank, "site_id", "score").where(F.col("suggestion_rank") <= k)
+        ranked = top_per_group(votes, ["parcours_id"], order, k, "suggestion_rank")
+        return ranked.select("parcours_id", "suggestion_rank", "site_id", "score")
 
     suggestions = best(F.desc("score"), "site_id")
     contenders = {"model_hits": suggestions, "baseline_hits": best(F.asc_nulls_last("overall_rank"), "site_id")}

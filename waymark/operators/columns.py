@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.functions.parsing import nan_as_null, parse_point
-from waymark.functions.text import or_default, strip
+from waymark.functions.text import or_default, strip_value
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -52,7 +52,7 @@ def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def strip_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    return rows.withColumns({name: strip(name) for name in names})
+    return rows.withColumns({name: strip_value(name) for name in names})
 
 
 def conform(rows: DataFrame, schema: StructType, **values: Column) -> DataFrame:

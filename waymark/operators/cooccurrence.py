@@ -9,12 +9,13 @@ avoid that and lose nothing, because only pairs that share at least two baskets
   a bit mask per item, and only the lowest few items of each mask can win through giants alone.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import or_default
 from waymark.operators.columns import literal_rows
-from waymark.operators.lookups import lookup_table
+from waymark.operators.lookups import per_key
+from waymark.operators.ordering import top_per_group
 from waymark.runtime import materialize
 from waymark.schemas import LONG, struct_of
 
@@ -28,12 +29,6 @@ _MASK_BITS = 63
 _BLOCK = 256
 
 
-def _top(rows: DataFrame, group: str, order: list[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows per group with their ``rank``. Spark applies the limit before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
 def _both_ways(pairs: DataFrame) -> DataFrame:
     ends = [("item", "other"), ("other", "item")]
     directed = F.array(*(F.struct(F.col(a).alias("item"), F.col(b).alias("other")) for a, b in ends))
@@ -41,7 +36,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _sized(members: DataFrame) -> DataFrame:
-    return members.join(lookup_table(members, ["basket"], F.count("*").alias("size")), "basket")
+    return members.join(per_key(members, ["basket"], F.count("*").alias("size")), "basket")
 
 
 def _profiles(members: DataFrame) -> DataFrame:
@@ -86,7 +81,7 @@ def _shared_counts(members: DataFrame, items: DataFrame) -> DataFrame:
 def _giant_partners(items: DataFrame, bits: list[int], k: int) -> DataFrame:
     """(item, other, n_shared) for each item's best ``k`` partners when only giants count."""
     items = items.where(F.bit_count("mask") >= 2).select("item", "mask")
-    lowest = materialize(_top(items, "mask", ["item"], k + 1))
+    lowest = materialize(top_per_group(items, ["mask"], ["item"], k + 1))
     masks = lowest.where(F.col("rank") == 1).select(F.col("mask").alias("item"))
     in_giants = masks.withColumn("basket", F.explode(F.lit(bits)))
     in_giants = in_giants.where(F.col("item").bitwiseAND(F.col("basket")) != 0)
@@ -96,7 +91,7 @@ def _giant_partners(items: DataFrame, bits: list[int], k: int) -> DataFrame:
     offers = overlaps.toDF("mask", "other_mask", "n_shared").join(
         lowest.select(F.col("mask").alias("other_mask"), F.col("item").alias("other")), "other_mask"
     )
-    best = materialize(_top(offers, "mask", [F.desc("n_shared"), "other"], k + 1))
+    best = materialize(top_per_group(offers, ["mask"], [F.desc("n_shared"), "other"], k + 1))
     return items.join(best, "mask").where(F.col("item") != F.col("other")).select("item", "other", "n_shared")
 
 
@@ -118,5 +113,5 @@ def top_partners(members: DataFrame, k: int, giant: int = GIANT) -> DataFrame:
     if len(bits) >= 2:
         pairs = pairs.unionByName(_giant_partners(items, list(bits.values()), k))
         pairs = pairs.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared"))
-    best = _top(pairs, "item", [F.desc("n_shared"), "other"], k)
+    best = top_per_group(pairs, ["item"], [F.desc("n_shared"), "other"], k)
     return best.join(items, "item").select("item", "rank", "other", "n_shared", "n_baskets")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import or_default
-from waymark.operators.lookups import lookup_table
+from waymark.operators.lookups import per_key
 
 
 def _keep_one(
@@ -25,7 +25,7 @@ def _keep_one(
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     aggregates = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
     counts = [F.count("*").alias(count_as)] if count_as else []
-    kept = rows.groupBy(*keys).agg(*aggregates, *counts)
+    kept = per_key(rows, keys, *aggregates, *counts)
     return kept.select(*rows.columns, *([count_as] if count_as else []))
 
 
@@ -45,7 +45,7 @@ def keep_last(
 
 def repeated_rows(rows: DataFrame, keys: Sequence[str], size_as: str = "group_size") -> DataFrame:
     """Every row whose key occurs more than once, the first included, with the size of its group."""
-    sizes = lookup_table(rows, keys, F.count("*").alias(size_as)).where(F.col(size_as) > 1)
+    sizes = per_key(rows, keys, F.count("*").alias(size_as)).where(F.col(size_as) > 1)
     renamed = {key: f"_repeated_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return rows.join(sizes.withColumnsRenamed(renamed), same_key).drop(*renamed.values())
@@ -60,6 +60,6 @@ def fill_from_group(
     """
     is_filled = or_default(column, "") != ""
     donors = (rows if donors is None else donors).where(is_filled)
-    values = lookup_table(donors, keys, F.min_by(column, order).alias(column))
+    values = per_key(donors, keys, F.min_by(column, order).alias(column))
     filled = rows.where(~is_filled).drop(column).join(values, list(keys), "left")
     return rows.where(is_filled).unionByName(filled.withColumn(column, or_default(column, "")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import or_default
-from waymark.operators.lookups import lookup_table
+from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import remap
 from waymark.runtime import materialize, materialize_measured
 
@@ -34,7 +34,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node with an edge to another. A component is named after one of its nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into its
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into its leader's
     leader, which shrinks the graph by a constant factor whatever its shape. A chain of any length
     takes a logarithmic number of passes, and finished components drop out early.
     """
@@ -42,6 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while n_edges:
         leaders = materialize(_leaders(edges, seed=len(passes)))
+        leaders = remap(leaders, "component", leaders)
         passes.append(leaders)
         edges, n_edges = _undirected(remap(remap(edges, "src", leaders), "dst", leaders))
 
@@ -63,7 +64,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     nodes = nodes.toDF("node")
     n_nodes = max(nodes.count(), 1)
     weights = edges.groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    outgoing = lookup_table(weights, ["src"], F.sum("weight").alias("outgoing"))
+    outgoing = per_key(weights, ["src"], F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
     shares = weights.join(outgoing, "src").select(F.col("src").alias("node"), "dst", share.alias("share"))
     shares = materialize(shares)

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from waymark.functions.text import or_default
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key with the given aggregates, to be joined to rows whose keys may be hot.
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key with the given aggregates, fit to be joined to rows whose keys may be hot.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. A plain ``groupBy`` is
-    already partitioned by the key, so it would be joined in place and a hot key would stay in one task.
-    Grouping by a struct makes the join shuffle these few rows again, unless it can broadcast them.
+    This is a ``groupBy`` that leads with a hash of the keys, which changes no result and does two things.
+    Spark splits a skewed join only if both sides come straight from a shuffle; a plain ``groupBy`` would
+    be joined in place and leave a hot key in one task, whereas these few rows are shuffled again or
+    broadcast. And where Spark sorts in order to aggregate, it compares one number and not long texts.
     """
-    key = F.struct(*keys).alias("_key")
-    grouped = rows.groupBy(key).agg(*aggregates) if aggregates else rows.select(key).distinct()
-    return grouped.select("_key.*", *grouped.columns[1:])
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    grouped = rows.groupBy(key_hash, *keys).agg(*aggregates) if aggregates else rows.select(key_hash, *keys).distinct()
+    return grouped.drop("_key_hash")
 
 
 def flag_known(rows: DataFrame, column: str, table: DataFrame, key: str, flag: str) -> DataFrame:
@@ -29,7 +30,7 @@ def flag_known(rows: DataFrame, column: str, table: DataFrame, key: str, flag: s
 
 def count_children(rows: DataFrame, key: str, children: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name``: how many ``children`` hold the row's ``key`` in ``column``."""
-    counts = lookup_table(children.select(F.col(column).alias(key)), [key], F.count("*").alias(name))
+    counts = per_key(children.select(F.col(column).alias(key)), [key], F.count("*").alias(name))
     return rows.join(counts, key, "left").withColumn(name, or_default(name, 0))
 
 

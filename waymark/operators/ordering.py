@@ -1,6 +1,6 @@
-"""Numbering rows and reaching their neighbours without a window.
+"""Numbering and ranking rows, and reaching their neighbours.
 
-A window sends a whole group, or the whole table, through one task. These operators sort by range
+A plain window sends a whole group, or the whole table, through one task. These operators sort by range
 instead, so a large group spreads over as many tasks as it needs. Orders must have no ties.
 """
 
@@ -8,10 +8,10 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.operators.lookups import lookup_table
+from waymark.operators.lookups import per_key
 from waymark.runtime import materialize
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
@@ -38,7 +38,7 @@ def with_group_position(
 ) -> DataFrame:
     """Number the rows of each group in the given order. Group keys must not be null."""
     numbered = with_position(rows, [*group, *order], name)
-    firsts = lookup_table(numbered, group, F.min(name).alias("_first"))
+    firsts = per_key(numbered, group, F.min(name).alias("_first"))
     joined = numbered.join(firsts, list(group))
     return joined.withColumn(name, F.col(name) - F.col("_first") + start).drop("_first")
 
@@ -54,6 +54,17 @@ def with_previous(
     return numbered.join(shifted, [*group, "_position"]).drop("_position")
 
 
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1.
+
+    This window is safe for hot groups: Spark cuts each task's share of a group to ``k`` before the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(name, rank).where(F.col(name) <= k)
+
+
 def head_and_tail(rows: DataFrame, order: str, n: int) -> DataFrame:
     """The first and the last ``n`` rows, as ``side`` head or tail, each numbered from 1 in ``side_pos``."""
     record = F.struct(order, *(name for name in rows.columns if name != order))

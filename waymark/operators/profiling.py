@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waymark.functions.parsing import floor_divide
 from waymark.functions.text import or_default
 from waymark.operators.columns import literal_rows, union_all
-from waymark.operators.lookups import lookup_table, matching
+from waymark.operators.lookups import per_key, matching
 from waymark.operators.ordering import with_position
 from waymark.schemas import LONG, REAL, TEXT, struct_of
 
@@ -64,29 +64,35 @@ def missingness_map(rows: DataFrame, position: str, bucket_size: int = 1000) ->
     return per_column.select("bucket", "column_name", "n_rows", share.alias("missing_share"))
 
 
-def quality_summary(rows: DataFrame) -> DataFrame:
-    """One row: rows, columns, missing cells, and the rows beyond the first of each group of equal ones."""
-    copies = F.col("_copies")
-    missing_cells = sum(_is_missing(rows, name).cast("long") for name in rows.columns)
+def _summarize_copies(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row: n_rows, ``aggregates`` over the distinct rows and their ``_copies``, and n_duplicates."""
     groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return groups.agg(
-        or_default(F.sum(copies), 0).alias("n_rows"),
-        F.lit(len(rows.columns)).alias("n_columns"),
-        or_default(F.sum(copies * missing_cells), 0).alias("n_missing"),
-        or_default(F.sum(copies - 1), 0).alias("n_duplicates"),
+        or_default(F.sum("_copies"), 0).alias("n_rows"),
+        *aggregates,
+        or_default(F.sum(F.col("_copies") - 1), 0).alias("n_duplicates"),
+    )
+
+
+def quality_summary(rows: DataFrame) -> DataFrame:
+    """One row: rows, columns, missing cells, and surplus copies of rows. All missing values are equal."""
+    cells = rows.select(*(F.when(~_is_missing(rows, name), F.col(name)).alias(name) for name in rows.columns))
+    n_missing = F.sum(F.col("_copies") * sum(F.col(name).isNull().cast("long") for name in rows.columns))
+    return _summarize_copies(
+        cells, F.lit(len(rows.columns)).alias("n_columns"), or_default(n_missing, 0).alias("n_missing")
     )
 
 
 def duplicate_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: all rows, and those beyond the first per key. Null equals null."""
-    return quality_summary(rows.select(*keys)).select("n_rows", "n_duplicates")
+    """One row: all rows, and those beyond the first per key. Null equals null, but not NaN."""
+    return _summarize_copies(rows.select(*keys))
 
 
 def cardinality(rows: DataFrame, max_listed: int = 10) -> DataFrame:
     """Distinct values per text column, listed in ``value_list`` if there are at most ``max_listed``."""
     columns = text_columns(rows)
     values = _cells(rows, columns, "string").distinct()
-    counts = lookup_table(values, ["column_name"], F.count("*").alias("n_distinct"))
+    counts = per_key(values, ["column_name"], F.count("*").alias("n_distinct"))
     short = counts.where(F.col("n_distinct") <= max_listed).select("column_name")
     lists = matching(values, "column_name", short).groupBy("column_name")
     lists = lists.agg(F.sort_array(F.collect_list("value")).alias("value_list"))

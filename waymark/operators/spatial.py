@@ -7,20 +7,24 @@ change its answer. Two dense clusters next to each other are therefore never com
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import EARTH_RADIUS_M, cartesian_m, distance_m
 from waymark.operators.columns import union_all
-from waymark.operators.lookups import lookup_table, matching, without
+from waymark.operators.lookups import per_key
+from waymark.operators.ordering import top_per_group
 from waymark.runtime import materialize, materialize_measured
 
 # A cube with more targets than this is cut up.
 CROWDED = 128
 
+# Counting costs so little per pair that it opens only cubes this many times as crowded.
+_COUNTING_PATIENCE = 16
+
 _AXES = ("x", "y", "z")
 _CUTS_PER_AXIS = 4
 
@@ -31,114 +35,134 @@ _MAX_DEPTH = 14
 _SLACK_M = 1e-5
 
 
-@dataclass
-class _Findings:
-    """``pairs`` are single targets within reach of a query; ``tallies`` are whole cubes within reach."""
+@dataclass(frozen=True)
+class _Level:
+    """The cubes of one width: their ``targets``, and the ``parts`` of the crowded ones.
+
+    Both carry the ``size`` of their cube if it is crowded, else 0.
+    """
+
+    targets: DataFrame
+    parts: DataFrame | None
+    largest: int
+
+
+def _chord_m(arc_m: float) -> float:
+    """The straight distance through the Earth that goes with a distance over its surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+
 
-    pairs: list[DataFrame] = field(default_factory=list)
-    tallies: list[DataFrame] = field(default_factory=list)
+def _top_side(radius_m: float) -> float:
+    return 2 * (_chord_m(radius_m) + _SLACK_M)
 
 
 def _with_cartesian(points: DataFrame) -> DataFrame:
     return points.withColumns(dict(zip(_AXES, cartesian_m("latitude", "longitude"))))
 
 
-def _cube(keys: Sequence[str], side: float) -> Column:
-    return F.struct(*keys, *(F.floor(F.col(axis) / side).alias(f"cube_{axis}") for axis in _AXES))
+def _cube(keys: Sequence[str], indexes: Iterable[Column]) -> Column:
+    return F.struct(*(index.alias(axis) for axis, index in zip(_AXES, indexes)), *keys)
 
 
-def _length(components: Sequence[Column]) -> Column:
+def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(sum(component * component for component in components))
 
 
-def _first_visits(queries: DataFrame, keys: Sequence[str], reach: float, side: float) -> DataFrame:
-    """One row per query and cube that its reach overlaps."""
+def _grid(targets: DataFrame, keys: Sequence[str], radius_m: float, crowded: int) -> list[_Level]:
+    """Cut crowded cubes until none is left."""
+
+    def cube_of_target(side: float) -> Column:
+        return _cube(keys, (F.floor(F.col(axis) / side) for axis in _AXES))
+
+    side = _top_side(radius_m)
+    targets = materialize(_with_cartesian(targets).withColumn("cube", cube_of_target(side)))
+    levels = []
+    while len(levels) < _MAX_DEPTH:
+        sizes = targets.groupBy("cube").agg(F.count("*").alias("size")).where(F.col("size") > crowded)
+        sizes, figures = materialize_measured(sizes, largest=F.max("size"))
+        if not figures["largest"]:
+            break
+        side /= _CUTS_PER_AXIS
+        cut = materialize(targets.join(sizes, "cube").withColumn("part", cube_of_target(side)))
+        parts = cut.groupBy("cube", "size", "part").agg(
+            F.count("*").alias("n_targets"),
+            F.sum("weight").alias("weight"),
+            *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
+            *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+        )
+        levels.append(_Level(targets.join(sizes, "cube", "left").fillna(0, "size"), parts, figures["largest"]))
+        targets = cut.withColumn("cube", F.col("part")).drop("part", "size")
+    return [*levels, _Level(targets.withColumn("size", F.lit(0)), None, 0)]
+
+
+def _first_visits(queries: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+    """One (cube, query) row per query and top-level cube that its radius overlaps."""
+    side = _top_side(radius_m)
     visits = _with_cartesian(queries)
     for axis in _AXES:
-        low, high = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
-        visits = visits.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
-    return visits.select(
-        F.struct(*keys, *(f"cube_{axis}" for axis in _AXES)).alias("cube"),
-        F.struct("id", "latitude", "longitude", *_AXES).alias("query"),
-        F.lit(reach).alias("bound"),
-    )
-
+        low, high = (F.floor(F.col(axis) / side + offset) for offset in (-0.5, 0.5))
+        visits = visits.withColumn(f"index_{axis}", F.explode(F.sequence(low, high)))
+    cube = _cube(keys, (F.col(f"index_{axis}") for axis in _AXES))
+    return visits.select(cube.alias("cube"), F.struct("id", "latitude", "longitude", *_AXES).alias("query"))
 
-def _compare(visits: DataFrame, targets: DataFrame, radius_m: float, reach: float) -> DataFrame:
-    """Measure each visiting query against each target of its cube."""
-    chord = _length([F.col(f"query.{axis}") - F.col(axis) for axis in _AXES])
-    close = visits.join(targets, "cube").where(chord <= F.when(F.col("counted"), F.col("bound")).otherwise(reach))
-    return close.select(
-        F.col("query.id").alias("query_id"),
-        F.col("id").alias("target_id"),
-        distance_m("query.latitude", "query.longitude", "latitude", "longitude").alias("distance_m"),
-        F.when(F.col("counted"), 0).otherwise(F.col("weight")).alias("weight"),
-    ).where(F.col("distance_m") <= radius_m)
 
+def _meet_targets(visits: DataFrame, level: _Level, up_to: int = 0) -> DataFrame:
+    """Each visit to a cube of at most that size with each of its targets, and how far apart they are."""
+    return visits.join(level.targets.where(F.col("size") <= up_to), "cube").withColumns(
+        {
+            "chord": _length(F.col("query")[axis] - F.col(axis) for axis in _AXES),
+            "distance_m": distance_m("query.latitude", "query.longitude", "latitude", "longitude"),
+        }
+    )
 
-def _descend(visits: DataFrame, targets: DataFrame, k: int, reach: float) -> DataFrame:
-    """Turn visits to a cube into visits to its parts, and drop those that can't matter.
 
-    A part with ``k`` targets bounds the distance of the k-th nearest, and parts beyond that bound hold
-    no better one. A part wholly within reach is counted at once, in ``tally``.
-    """
-    parts = lookup_table(
-        targets,
-        ["cube", "part"],
-        F.count("*").alias("n_targets"),
-        F.sum("weight").alias("weight"),
-        *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
-    )
+def _meet_parts(visits: DataFrame, level: _Level, above: int = 0) -> DataFrame:
+    """Visits to the parts of the larger cubes. The chords to a part's targets lie in ``near`` to ``far``."""
     gaps = [
-        (F.col(f"min_{axis}") - F.col(f"query.{axis}"), F.col(f"query.{axis}") - F.col(f"max_{axis}"))
+        (F.col(f"min_{axis}") - F.col("query")[axis], F.col("query")[axis] - F.col(f"max_{axis}"))
         for axis in _AXES
     ]
-    measured = visits.join(parts, "cube").withColumns(
-        {
-            "near": _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps]),
-            "far": _length([F.least(below, above) for below, above in gaps]) + _SLACK_M,
-        }
-    )
-    # The window holds the few parts around one query, not the targets in them.
+    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps) - _SLACK_M
+    far = _length(F.least(below, above) for below, above in gaps) + _SLACK_M
+    met = visits.join(level.parts.where(F.col("size") > above), "cube").withColumn("cube", F.col("part"))
+    return met.select(*visits.columns, "n_targets", "weight", near.alias("near"), far.alias("far"))
+
+
+def _contenders(visits: DataFrame, grid: list[_Level], radius_m: float, k: int) -> DataFrame:
+    """(query_id, target_id, distance_m) within the radius, among them each query's ``k`` nearest.
+
+    A part with ``k`` targets bounds the distance of the k-th nearest, and parts beyond that are left out.
+    """
+    visits = visits.withColumn("bound", F.lit(_chord_m(radius_m) + _SLACK_M))
+    # This window holds the few parts around one query, not the targets in them.
     kth_nearest = F.min(F.when(F.col("n_targets") >= k, F.col("far"))).over(Window.partitionBy("query.id"))
-    is_inside = F.col("far") <= reach - 2 * _SLACK_M
-    judged = measured.where(F.col("near") <= reach).select(
-        F.col("part").alias("cube"),
-        "query",
-        "near",
-        F.least("bound", kth_nearest).alias("bound"),
-        (F.col("counted") | is_inside).alias("counted"),
-        F.when(is_inside & ~F.col("counted"), F.col("weight")).alias("tally"),
-    )
-    judged = judged.withColumn("matters", (F.col("near") <= F.col("bound")) | ~F.col("counted"))
-    return judged.where(F.col("matters") | F.col("tally").isNotNull()).drop("near")
-
-
-def _search(
-    queries: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, k: int, count: bool, crowded: int
-) -> _Findings:
-    """Find at least the ``k`` nearest targets of each query and, if ``count``, the weight of all in reach."""
-    reach = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2) + _SLACK_M
-    side = 2 * reach
-    targets = materialize(_with_cartesian(targets).withColumn("cube", _cube(keys, side)))
-    visits = _first_visits(queries, keys, reach, side).withColumn("counted", F.lit(not count))
-    findings = _Findings()
-    for _ in range(_MAX_DEPTH):
-        sizes = targets.groupBy("cube").count().where(F.col("count") > crowded)
-        crowded_cubes, figures = materialize_measured(sizes.select("cube"), n_cubes=F.count("*"))
-        if not figures["n_cubes"]:
+    found = []
+    for level in grid:
+        close = _meet_targets(visits, level).where("chord <= bound").where(F.col("distance_m") <= radius_m)
+        found.append(close.select("query.id", "id", "distance_m").toDF("query_id", "target_id", "distance_m"))
+        if level.largest:
+            parts = _meet_parts(visits, level).where("near <= bound")
+            bounded = parts.withColumn("bound", F.least("bound", kth_nearest))
+            visits = materialize(bounded.where("near <= bound").select(*visits.columns))
+    return union_all(found)
+
+
+def _weight_within(visits: DataFrame, grid: list[_Level], radius_m: float, leaf: int) -> DataFrame:
+    """(query_id, n_within). A part wholly within the radius counts at once; only those on its edge are opened."""
+    reach = _chord_m(radius_m)
+    is_within = (F.col("chord") <= reach - _SLACK_M) | (F.col("distance_m") <= radius_m)
+    found = []
+    for level in grid:
+        found.append(_meet_targets(visits, level, leaf).where((F.col("chord") <= reach + _SLACK_M) & is_within))
+        if level.largest <= leaf:
             break
-        findings.pairs.append(_compare(visits, without(targets, "cube", crowded_cubes), radius_m, reach))
-        side /= _CUTS_PER_AXIS
-        targets = materialize(matching(targets, "cube", crowded_cubes).withColumn("part", _cube(keys, side)))
-        visits = materialize(_descend(visits, targets, k, reach))
-        tallied = visits.where(F.col("tally").isNotNull())
-        findings.tallies.append(tallied.select(F.col("query.id").alias("query_id"), F.col("tally").alias("weight")))
-        visits = visits.where("matters").drop("matters", "tally")
-        targets = targets.withColumn("cube", F.col("part")).drop("part")
-    findings.pairs.append(_compare(visits, targets, radius_m, reach))
-    return findings
+        parts = _meet_parts(visits, level, leaf)
+        found.append(parts.where(F.col("far") <= reach))
+        on_edge = parts.where((F.col("near") <= reach) & (F.col("far") > reach)).select(*visits.columns)
+        # Spread the visits out again, or the task that opened a hot cube would go on to open all of it.
+        visits = on_edge.hint("rebalance")
+    weights = union_all(rows.select(F.col("query.id").alias("query_id"), "weight") for rows in found)
+    return weights.groupBy("query_id").agg(F.sum("weight").alias("n_within"))
 
 
 def k_nearest(
@@ -148,13 +172,12 @@ def k_nearest(
 
     Ties go to the lowest id. Both sides share one id space, and no point is its own neighbour.
     """
-    # Of many targets at one position only the lowest ids can win. Spark applies the limit before the shuffle.
-    at_position = F.row_number().over(Window.partitionBy("latitude", "longitude").orderBy("id"))
-    contenders = targets.withColumn("_rank", at_position).where(F.col("_rank") <= k + 1).drop("_rank")
-    findings = _search(queries, contenders.withColumn("weight", F.lit(1)), (), radius_m, k + 1, False, crowded)
-    pairs = union_all(findings.pairs).where(F.col("query_id") != F.col("target_id"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance_m", "target_id"))
-    return pairs.select("query_id", rank.alias("rank"), "target_id", "distance_m").where(F.col("rank") <= k)
+    # Of many targets at one position only the lowest ids can win. One of them may be the query itself.
+    lowest = top_per_group(targets, ["latitude", "longitude"], ["id"], k + 1).drop("rank")
+    grid = _grid(lowest.withColumn("weight", F.lit(1)), (), radius_m, crowded)
+    pairs = _contenders(_first_visits(queries, (), radius_m), grid, radius_m, k + 1)
+    nearest = top_per_group(pairs.where("query_id != target_id"), ["query_id"], ["distance_m", "target_id"], k)
+    return nearest.select("query_id", "rank", "target_id", "distance_m")
 
 
 def nearest_and_count(
@@ -164,11 +187,9 @@ def nearest_and_count(
 
     Only targets that equal the query in ``keys`` count. The nearest is returned, ties to the lowest id.
     """
-    positions = targets.groupBy(*keys, "latitude", "longitude").agg(
-        F.min("id").alias("id"), F.count("*").alias("weight")
-    )
-    findings = _search(queries, positions, keys, radius_m, 1, True, crowded)
-    candidate = F.when(F.col("target_id").isNotNull(), F.struct("distance_m", "target_id"))
-    best = union_all(findings.pairs + findings.tallies).groupBy("query_id")
-    best = best.agg(F.min(candidate).alias("nearest"), F.sum("weight").alias("n_within"))
-    return best.select("query_id", "nearest.target_id", "nearest.distance_m", "n_within")
+    place = [*keys, "latitude", "longitude"]
+    positions = per_key(targets, place, F.min("id").alias("id"), F.count("*").alias("weight"))
+    grid = _grid(positions, keys, radius_m, crowded)
+    visits = _first_visits(queries, keys, radius_m)
+    nearest = top_per_group(_contenders(visits, grid, radius_m, 1), ["query_id"], ["distance_m", "target_id"], 1)
+    return nearest.drop("rank").join(_weight_within(visits, grid, radius_m, _COUNTING_PATIENCE * crowded), "query_id")

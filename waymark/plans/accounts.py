@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waymark import presets
 from waymark.operators.columns import union_all
 from waymark.operators.dedupe import keep_first
-from waymark.operators.lookups import flag_known, lookup_table, without
+from waymark.operators.lookups import flag_known, per_key, without
 from waymark.operators.maintenance import (
     Change,
     apply_patches,
@@ -32,7 +32,7 @@ def _settle_names(judged: DataFrame, name: str, claimant: str, held: DataFrame,
     stored = held.toDF(name, "holder").withColumn("request_id", F.lit(None).cast("long"))
     claims = judged.where(F.col("status").isNull()).select(name, F.col(claimant).alias("holder"), "request_id")
     first_claim = F.min(F.struct("request_id", "holder")).alias("owner")
-    owners = lookup_table(stored.unionByName(claims), [name], first_claim)
+    owners = per_key(stored.unionByName(claims), [name], first_claim)
     is_taken = F.col("owner").isNotNull() & ~F.col("owner.holder").eqNullSafe(F.col(claimant))
     status = F.coalesce("status", first_that_holds({"taken": is_taken}, accepted))
     return judged.join(owners, name, "left").withColumn("status", status).drop("owner")

@@ -10,7 +10,7 @@ from waymark.functions.text import empty_as_null, has_text, or_default, split_on
 from waymark.operators.columns import live, select_renamed, union_all
 from waymark.operators.constraints import violations
 from waymark.operators.dedupe import keep_last
-from waymark.operators.lookups import count_children, flag_known, lookup_table
+from waymark.operators.lookups import count_children, flag_known, per_key
 from waymark.operators.maintenance import first_that_holds
 from waymark.operators.ordering import with_previous
 from waymark.plans import cleaning, views

@@ -20,6 +20,7 @@ from waymark.functions.text import (
 )
 from waymark.operators.columns import fill_defaults, repair_coordinates, strip_columns
 from waymark.operators.dedupe import fill_from_group, keep_first
+from waymark.schemas import TEXT
 
 SITE_COLUMNS = [
     "row_pos",
@@ -67,7 +68,9 @@ def _surplus(group_size: str = "n_copies") -> Column:
 def _with_timestamps(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Both timestamps are the sender's ``updated_at``, or the start of the run's day if it can't be read."""
     start_of_day = as_of.replace(hour=0, minute=0, second=0, microsecond=0)
-    dated = rows.withColumn("updated_at", or_default(parse_instant("updated_at"), start_of_day))
+    is_text = rows.schema["updated_at"].dataType == TEXT
+    instant = parse_instant("updated_at") if is_text else F.col("updated_at")
+    dated = rows.withColumn("updated_at", or_default(instant, start_of_day))
     return dated.withColumn("created_at", F.col("updated_at"))
 
 
@@ -121,7 +124,7 @@ def clean_pois(documents: DataFrame, as_of: datetime) -> Cleaned:
     """
     typed = with_poi_identity(documents)
     distinct = keep_first(typed, POI_IDENTITY, ["row_pos"], count_as="n_copies")
-    named = fill_from_group(distinct, "nom_site", POI_IDENTITY[1:], "row_pos", donors=typed)
+    named = fill_from_group(distinct, "nom_site", ["latitude", "longitude", "type_site"], "row_pos", donors=typed)
 
     code, commune = split_once("code_postal_et_nom_commune", "#")
     placed = named.withColumns({"code_insee": code, "nom_commune": commune})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waymark import presets
 from waymark.operators.columns import union_all
-from waymark.operators.lookups import count_children, flag_known, lookup_table, matching, without
+from waymark.operators.lookups import count_children, flag_known, per_key, matching, without
 from waymark.operators.maintenance import Change, first_that_holds, rejected, remap
 from waymark.plans.requests import unknown_targets
 from waymark.runtime import materialize
@@ -35,7 +35,7 @@ def delete_with_stops(catalog: Catalog, requests: DataFrame) -> Change:
     for name, kind in (("itineraries", "delete_itinerary"), ("sites", "delete_site")):
         key = CATALOG[name].key
         asked = requests.where(F.col("kind") == kind)
-        named = lookup_table(asked, [key])
+        named = per_key(asked, [key])
         tables[name] = without(catalog[name], key, named)
         gone[name] = materialize(matching(catalog.keys_of(name), key, named))
         rejects.append(unknown_targets(asked, key, catalog.keys_of(name)))
@@ -51,7 +51,7 @@ def _judge_parent_removals(catalog: Catalog, requests: DataFrame, parent: str, c
         {"blocked": F.col("n_children") > 0, "deleted": F.col("request_id") == F.col("first_request")},
         otherwise="not_found",
     )
-    judged = requests.join(lookup_table(targets, targets.columns), key, "left").fillna(0, "n_children")
+    judged = requests.join(per_key(targets, targets.columns), key, "left").fillna(0, "n_children")
     return judged.select("request_id", "kind", F.col(key).alias("target_id"), status.alias("status"), "n_children")
 
 

@@ -8,7 +8,7 @@ from waymark.functions import envelopes
 from waymark.functions.markup import list_item_texts
 from waymark.functions.parsing import parse_number
 from waymark.functions.records import field_value, raw_fields
-from waymark.functions.text import or_default, split_once, strip
+from waymark.functions.text import or_default, split_once
 from waymark.operators.columns import empty_rows, union_all
 from waymark.operators.lookups import matching
 from waymark.operators.maintenance import first_that_holds
@@ -146,7 +146,7 @@ def name_pairs(fetches: DataFrame) -> DataFrame:
     listed = counted.select("fetch_id", "n_pairs", F.posexplode_outer("items").alias("pair_pos", "item"))
     name, breton_name = split_once("item", ":")
     return listed.where(F.col("pair_pos").isNotNull()).select(
-        "fetch_id", "pair_pos", strip(name).alias("nom"), strip(breton_name).alias("nom_breton"), "n_pairs"
+        "fetch_id", "pair_pos", F.trim(name).alias("nom"), F.trim(breton_name).alias("nom_breton"), "n_pairs"
     )
 
 

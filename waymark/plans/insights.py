@@ -1,6 +1,6 @@
 """Analyses of the tourism offer: where sites lie, which belong together and how itineraries use them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import distance_m, is_located
@@ -9,8 +9,8 @@ from waymark.functions.text import normalize_name, or_default
 from waymark.operators import graph, spatial
 from waymark.operators.columns import live, select_renamed, stack_tagged
 from waymark.operators.cooccurrence import top_partners
-from waymark.operators.lookups import lookup_table, matching
-from waymark.operators.ordering import with_previous
+from waymark.operators.lookups import per_key, matching
+from waymark.operators.ordering import top_per_group, with_previous
 from waymark.operators.sketches import quantile_estimates
 from waymark.plans.views import VISIT_ORDER, placed_sites
 from waymark.runtime import materialize
@@ -57,14 +57,10 @@ def top_sites_per_department(catalog: Catalog, k: int = 10) -> DataFrame:
     popularity = per_creator.groupBy("site_id").agg(
         F.sum("visits").alias("n_itineraries"), F.count("*").alias("n_creators")
     )
-    # Spark keeps only the top k of each task before it shuffles for this window.
-    by_popularity = Window.partitionBy("department_id").orderBy(
-        F.desc("n_itineraries"), F.desc("n_creators"), "site_id"
-    )
-    ranked = popularity.join(live(placed_sites(catalog)), "site_id").select(
-        "department_id", F.row_number().over(by_popularity).alias("site_rank"), *popularity.columns
-    )
-    return ranked.where(F.col("site_rank") <= k)
+    placed = popularity.join(live(placed_sites(catalog)), "site_id")
+    order = [F.desc("n_itineraries"), F.desc("n_creators"), "site_id"]
+    ranked = top_per_group(placed, ["department_id"], order, k, "site_rank")
+    return ranked.select("department_id", "site_rank", *popularity.columns)
 
 
 def itinerary_summary(catalog: Catalog) -> DataFrame:
@@ -95,7 +91,7 @@ def match_activities_to_pois(activity_feed: DataFrame, poi_feed: DataFrame, radi
 
     def comparable(rows: DataFrame, name: str) -> DataFrame:
         points = rows.select(F.col("row_pos").alias("id"), normalize_name(name).alias("name"), *_POSITION)
-        return points.where(is_located() & (F.col("name") != ""))
+        return materialize(points).where(is_located() & (F.col("name") != ""))
 
     pois = comparable(poi_feed.withColumns({name: parse_number(name) for name in _POSITION}), "nom_du_poi")
     matches = spatial.nearest_and_count(comparable(activity_feed, "nom_site"), pois, ["name"], radius_m)
@@ -137,10 +133,10 @@ def poi_duplicate_clusters(poi_feed: DataFrame) -> DataFrame:
     rows = parsed = materialize(parsed)
     for end, keys, blank in (("src", ["name", "commune"], ""), ("dst", _POSITION, 0)):
         linkable = parsed.where((F.col(keys[0]) != blank) & (F.col(keys[1]) != blank))
-        rows = rows.join(lookup_table(linkable, keys, F.min("row_pos").alias(end)), keys, "left")
+        rows = rows.join(per_key(linkable, keys, F.min("row_pos").alias(end)), keys, "left")
     rows = materialize(rows.select("row_pos", "src", "dst", F.coalesce("src", "dst", "row_pos").alias("node")))
     members = _with_component(rows, "node", rows.dropna(subset=["src", "dst"]))
-    clusters = lookup_table(
+    clusters = per_key(
         members, ["component"], F.min("row_pos").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return members.join(clusters, "component").select("row_pos", "cluster_id", "cluster_size")

@@ -10,7 +10,7 @@ from waymark import presets
 from waymark.functions.text import empty_as_null, has_text
 from waymark.operators.columns import literal_rows, stack_tagged, union_all
 from waymark.operators.dedupe import keep_first
-from waymark.operators.lookups import lookup_table, without
+from waymark.operators.lookups import per_key, without
 from waymark.operators.maintenance import Change, assign_ids, first_that_holds, rejected
 from waymark.plans.merging import TRANSLATION_ORDER
 from waymark.schemas import CATALOG, INT, LONG, TEXT, struct_of
@@ -41,7 +41,7 @@ def _ranked(wide: DataFrame) -> DataFrame:
 
 def _id_by_name(table: DataFrame, name: str, key: str) -> DataFrame:
     """Where several rows share a name, the name means the one with the highest id."""
-    return lookup_table(table.where(has_text(name)), [name], F.max(key).alias(key))
+    return per_key(table.where(has_text(name)), [name], F.max(key).alias(key))
 
 
 def upsert_departments(
@@ -102,22 +102,36 @@ def judge_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame) -> DataF
 
     A site finds its commune by name alone. ``audits.homonyms`` measures what that costs.
     """
-    rows = _ranked(wide).select("origin", *_SITE_ORDER, *SITE_VALUES, "nom_commune")
-    distinct = keep_first(rows, [*SITE_VALUES, "nom_commune"], _SITE_ORDER)
-    resolved = distinct.join(_id_by_name(communes, "nom_commune", "commune_id"), "nom_commune", "left")
-    values = F.struct(*SITE_VALUES, "commune_id")
-    stored = catalog["sites"].select(values.alias("stored")).distinct()
+    resolved = wide.join(_id_by_name(communes, "nom_commune", "commune_id"), "nom_commune", "left")
+    # An id stands for its name, so incoming and stored sites can meet in a single aggregation.
+    unresolved_name = F.when(F.col("commune_id").isNull(), F.col("nom_commune")).alias("unresolved_name")
+    incoming = resolved.select(*SITE_VALUES, "commune_id", unresolved_name, "origin", "row_pos")
+    distinct = per_key(
+        union_all([incoming, catalog["sites"].select(*SITE_VALUES, "commune_id")]),
+        [*SITE_VALUES, "commune_id", "unresolved_name"],
+        F.min(F.when(F.col("origin") == "poi", F.col("row_pos"))).alias("first_poi"),
+        F.min("row_pos").alias("first_row"),
+        F.bool_or(F.col("origin").isNull()).alias("is_stored"),
+    )
     status = first_that_holds(
         {
             "blank_name": ~has_text("nom_site"),
             "unresolved_commune": F.col("commune_id").isNull(),
-            "already_stored": F.col("stored").isNotNull(),
+            "already_stored": F.col("is_stored"),
         },
         otherwise="loaded",
     )
-    judged = resolved.join(stored, values == F.col("stored"), "left").withColumn("status", status).drop("stored")
+    judged = distinct.dropna(subset="first_row").select(
+        F.when(F.col("first_poi").isNull(), "activity").otherwise("poi").alias("origin"),
+        F.coalesce("first_poi", "first_row").alias("row_pos"),
+        *SITE_VALUES,
+        "commune_id",
+        "unresolved_name",
+        status.alias("status"),
+    )
     is_loaded = F.col("status") == "loaded"
-    return assign_ids(judged, "site_id", catalog.last_id("sites"), _SITE_ORDER, is_loaded).drop("source_rank")
+    numbered = assign_ids(_ranked(judged), "site_id", catalog.last_id("sites"), _SITE_ORDER, is_loaded)
+    return numbered.drop("source_rank")
 
 
 def unresolved_communes(wide: DataFrame, communes: DataFrame) -> DataFrame:
@@ -152,7 +166,7 @@ class Load:
         return Change(
             {"departments": self.departments, "communes": self.communes, "sites": sites},
             self.new_sites,
-            rejected(self.judged_sites, "loaded", ["origin", "row_pos", "nom_site", "nom_commune"]),
+            rejected(self.judged_sites, "loaded", ["origin", "row_pos", "nom_site", "unresolved_name"]),
         )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField
 from waymark.functions.parsing import parse_flag, parse_instant
 from waymark.functions.text import has_text, or_default
 from waymark.operators.columns import conform, ensure_columns, fill_defaults, strip_columns, union_all
-from waymark.operators.lookups import lookup_table
+from waymark.operators.lookups import per_key
 from waymark.schemas import CATALOG, FLAG, INT, LONG, REAL, TEXT, TIME, struct_of
 
 WIDE = struct_of(
@@ -62,14 +62,14 @@ def with_label(rows: DataFrame, labels: DataFrame, keys: Sequence[str] | None =
     keys = list(keys or (["code_insee"] if "code_insee" in shared else ["nom_commune", "nom_department"]))
     if not shared.issuperset(keys):
         raise ValueError(f"Sites and labels must both have the columns {', '.join(keys)}.")
-    labelled = lookup_table(_with_keys(labels, keys), keys, F.bool_or("label_cite_caractere").alias("_label"))
+    labelled = per_key(_with_keys(labels, keys), keys, F.bool_or("label_cite_caractere").alias("_label"))
     joined = rows.join(labelled, keys, "left")
     return joined.withColumn("label_cite_caractere", or_default("_label", False)).drop("_label")
 
 
 def with_gazetteer(rows: DataFrame, communes: DataFrame) -> DataFrame:
     """Add the department of the row's code. The official commune name is used only where the row has null."""
-    official = lookup_table(
+    official = per_key(
         _with_keys(communes, ["code_insee"]).withColumnRenamed("nom_commune", "_official"),
         ["code_insee", "_official", "nom_department"],
     )
@@ -84,7 +84,7 @@ def _translation_lookup(translations: DataFrame, level: str) -> DataFrame:
         translations = translations.withColumnsRenamed({"nom": name, "nom_breton": breton_name})
     pairs = conform(translations, struct_of(**{name: TEXT, breton_name: TEXT}, fetch_id=LONG, pair_pos=INT))
     first_seen = F.min(F.struct(*(F.col(part).alias(f"{level}_{part}") for part in ("fetch_id", "pair_pos"))))
-    lookup = lookup_table(_with_keys(pairs, [name]), [name, breton_name], first_seen.alias("first_seen"))
+    lookup = per_key(_with_keys(pairs, [name]), [name, breton_name], first_seen.alias("first_seen"))
     return lookup.select(name, breton_name, "first_seen.*")
 
 

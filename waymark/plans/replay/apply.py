@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.columns import conform
-from waymark.operators.lookups import lookup_table, without
+from waymark.operators.lookups import per_key, without
 from waymark.operators.maintenance import Change, apply_patches, latest_given, overlay, rejected
 from waymark.operators.ordering import with_position
 from waymark.plans.deletion import remaining_stops
@@ -52,7 +52,7 @@ def _account_changes(applied: DataFrame, as_of: datetime) -> DataFrame:
     }
     on_accounts = _of_kind(applied, *(name for name, target in rules.TARGETS.items() if target == "user_id"))
     latest = (latest_given(name, "position") for name in values)
-    return materialize(lookup_table(on_accounts.withColumns(values), ["account"], *latest))
+    return materialize(per_key(on_accounts.withColumns(values), ["account"], *latest))
 
 
 def _follow_accounts(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from waymark.sources.catalog import Catalog
 
 log = logging.getLogger(__name__)
 
-_FACT = ["subject", "key"]
+_FACT = ["key", "subject"]
 
 # What a request brings along. Its texts and coordinates decide nothing, so they stay out of the passes.
 _ARGUMENTS = [

@@ -1,40 +1,42 @@
 """Staging: typing the point-of-interest rows, and normalizing the flat gazetteer."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark import presets
-from waymark.functions.parsing import local_day_as_utc_text, parse_number
-from waymark.functions.text import or_default
-from waymark.operators.columns import conform, strip_columns
+from waymark.functions.parsing import as_utc_text, local_midnight, parse_number
+from waymark.operators.columns import strip_columns
 from waymark.operators.dedupe import keep_first
 from waymark.operators.lookups import without
 from waymark.operators.maintenance import assign_ids
 from waymark.runtime import concurrently
-from waymark.schemas import POI_DOCUMENT
 
 GAZETTEER_FIELDS = ["code_department", "nom_department", "code_insee", "nom_commune"]
 
 
-def poi_documents(feed: DataFrame, as_of: datetime, zone: str = presets.FEED_TIME_ZONE) -> DataFrame:
-    """One typed document per feed row. A row without a date is dated ``as_of``; a bad date is null."""
+def typed_pois(feed: DataFrame, undated: datetime | None = None, zone: str = presets.FEED_TIME_ZONE) -> DataFrame:
+    """The feed with numbers and instants for text. A row without a date gets ``undated``; a bad date is null."""
     day = F.col("date_de_mise_a_jour")
-    run_time = as_of.astimezone(UTC).isoformat()
-    return conform(
-        feed,
-        POI_DOCUMENT,
-        nom_site=F.col("nom_du_poi"),
-        type_site=F.col("categories_de_poi"),
-        latitude=parse_number("latitude"),
-        longitude=parse_number("longitude"),
-        code_postal_et_nom_commune=F.col("code_postal_et_commune"),
-        updated_at=F.when(or_default(day, "") == "", run_time).otherwise(local_day_as_utc_text(day, zone)),
+    return feed.select(
+        "row_pos",
+        F.col("nom_du_poi").alias("nom_site"),
+        F.col("categories_de_poi").alias("type_site"),
+        "description",
+        parse_number("latitude").alias("latitude"),
+        parse_number("longitude").alias("longitude"),
+        F.col("code_postal_et_commune").alias("code_postal_et_nom_commune"),
+        F.when(day != "", local_midnight(day, zone)).otherwise(undated).alias("updated_at"),
     )
 
 
+def poi_documents(feed: DataFrame, as_of: datetime, zone: str = presets.FEED_TIME_ZONE) -> DataFrame:
+    """``typed_pois`` in the form of the document collection, which holds instants as text."""
+    return typed_pois(feed, as_of, zone).withColumn("updated_at", as_utc_text("updated_at"))
+
+
 @dataclass(frozen=True)
 class Gazetteer:
     """The official departments and communes, each with the ``row_pos`` that introduced it."""

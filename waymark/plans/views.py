@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waymark import presets
 from waymark.functions.privacy import mask_name
 from waymark.operators.columns import live, select_renamed, stack_tagged
-from waymark.operators.lookups import lookup_table, matching
+from waymark.operators.lookups import per_key, matching
 from waymark.operators.maintenance import first_that_holds
 from waymark.operators.ordering import with_group_position
 from waymark.sources.catalog import Catalog
@@ -93,7 +93,7 @@ def itineraries(
     visible = live if active_only else (lambda rows: rows)
     headers, stops = visible(catalog["itineraries"]), catalog["itinerary_stops"]
     if ids is not None:
-        wanted = lookup_table(ids, ["parcours_id"])
+        wanted = per_key(ids, ["parcours_id"])
         headers, stops = (matching(rows, "parcours_id", wanted) for rows in (headers, stops))
     stops = stops.join(visible(placed_sites(catalog)), "site_id")
     if audience is Audience.PUBLIC:

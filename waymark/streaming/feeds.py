@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark import presets
 from waymark.functions.parsing import parse_instant
 from waymark.functions.text import has_text
 from waymark.operators.columns import strip_columns
@@ -49,7 +48,7 @@ def ingest_deliveries(lines: DataFrame, folder: str, trigger: Trigger = AVAILABL
 
 def dedupe_pois(feed: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW) -> LiveResult:
     """Keep the first row of each point of interest, and count how often it was seen."""
-    identified = cleaning.with_poi_identity(staging.poi_documents(feed, presets.DEFAULT_RUN_TIME))
+    identified = cleaning.with_poi_identity(staging.typed_pois(feed))
     pois = identified.groupBy(*cleaning.POI_IDENTITY).agg(
         F.min(F.struct("row_pos", "description")).alias("first"), F.count("*").alias("n_seen")
     )
