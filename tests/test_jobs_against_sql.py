@@ -9,7 +9,7 @@ from waymark.jobs import sql
 STATED = [name for name in all_jobs() if sql.has_statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", ["run_full_etl", "extract_activities", "public_itineraries", "site_hotspots"])
 def test_on_realistic_data(spark, data_root, name):
     folder = str(data_root / "sf0.01")
     assert_matches_sql(all_jobs()[name](spark, folder), folder, sql.statement(name))

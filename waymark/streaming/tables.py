@@ -26,9 +26,11 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 class StreamTable:
     """A table that a stream either appends to or replaces, batch by batch."""
 
+    keys: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
-        self.schema = schema.toNullable()
+        self.schema = self._part_schema = schema.toNullable()
         self.folder = VersionedFolder(spark, root)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -40,17 +42,18 @@ class StreamTable:
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
-            return empty_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder.path, parts))
+            return empty_rows(self.spark, self._part_schema)
+        return self.spark.read.schema(self._part_schema).parquet(*map(self.folder.path, parts))
 
     def _write_part(self, rows: DataFrame) -> str:
         part = self.folder.new_subfolder("batch")
-        conform(rows, self.schema).write.parquet(self.folder.path(part))
+        conform(rows, self._part_schema).write.parquet(self.folder.path(part))
         return part
 
     def _commit(self, batch_id: int, parts: list[str]) -> None:
         if not self.has_batch(batch_id):
-            self.folder.commit({"batch_id": batch_id, "parts": parts})
+            layout = {"keys": list(self.keys), "schema": self.schema.jsonValue()}
+            self.folder.commit({"batch_id": batch_id, "parts": parts, **layout})
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._commit(batch_id, [*self.parts, self._write_part(rows)])
@@ -69,13 +72,15 @@ class KeyedTable(StreamTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], max_parts: int = 32):
-        super().__init__(spark, root, StructType([*schema, *struct_of(_batch_id=LONG, _exists=FLAG)]))
+        super().__init__(spark, root, schema)
+        self._part_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _exists=FLAG)])
         self.keys = keys
         self.max_parts = max_parts
 
     def _merged(self, parts: Sequence[str]) -> DataFrame:
         changes = self._scan(parts)
-        return (keep_last(changes, self.keys, ["_batch_id", "_exists"]) if len(parts) > 1 else changes).where("_exists")
+        latest = keep_last(changes, self.keys, ["_batch_id", "_exists"]) if len(parts) > 1 else changes
+        return latest.where("_exists")
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> DataFrame:
         """Remove the keys in ``removed``, then store ``rows``, one per key, and return a scan of them.
@@ -88,11 +93,22 @@ class KeyedTable(StreamTable):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         part = self._write_part(changes.withColumn("_batch_id", F.lit(batch_id)))
         parts = [*self.parts, part]
-        self._commit(batch_id, parts if len(parts) <= self.max_parts else [self._write_part(self._merged(parts))])
-        return self._merged([part]).drop("_batch_id", "_exists")
+        if len(parts) > self.max_parts:
+            parts = [self._write_part(self._merged(parts))]
+        self._commit(batch_id, parts)
+        return self._merged([part]).select(*self.schema.names)
 
     def read(self) -> DataFrame:
-        return self._merged(self.parts).drop("_batch_id", "_exists")
+        return self._merged(self.parts).select(*self.schema.names)
+
+
+def read_stream_table(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of a stream's table as of its last committed batch, from any application."""
+    manifest = VersionedFolder(spark, root).manifest
+    if not manifest:
+        raise FileNotFoundError(f"No batch has been committed to {root}.")
+    schema, keys = StructType.fromJson(manifest["schema"]), manifest["keys"]
+    return (KeyedTable(spark, root, schema, keys) if keys else StreamTable(spark, root, schema)).read()
 
 
 @dataclass(frozen=True)
