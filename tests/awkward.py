@@ -16,7 +16,19 @@ from waymark.sources.delimited import ACTIVITY_FILES, BYTE_ORDER_MARK
 NBSP = "\N{NO-BREAK SPACE}"
 BIG = 2**40
 
-SITE_NAMES = ["Phare", "PHARE", " Phare\t", "Kayak Club", "kayak", "Jean Dupont", "Émile Zola", "", " ", NBSP, 'a,"b"\n']
+SITE_NAMES = [
+    "Phare",
+    "PHARE",
+    " Phare\t",
+    "Kayak Club",
+    "kayak",
+    "Jean Dupont",
+    "Émile Zola",
+    "",
+    " ",
+    NBSP,
+    'a,"b"\n',
+]
 DESCRIPTIONS = [None, "", " \n", "vue sur mer", "chez Anne Martin", "musée école", 'x;"y"\\\r\nz 🦀']
 COMMUNES = ["Brest", "Brest ", "BREST", "Quimper", "Vannes", "L'Île", "Inconnu", "", " "]
 CODES = [None, "", " ", "00000", "nan", "01001", "01001 ", "29019", "29232", "56260", "99999"]
@@ -47,7 +59,13 @@ def _activity(pick):
     day = pick([None, "", "junk", "2024-01-02", "2024-01-02 01:00:00", "2024-01-02T02:00:00+01:00", "2024-13-01"])
     point = pick([None, "", "48.001, -4.0", "48.1,y", "48,1, 4,5"])
     place = pick(LATITUDES), pick(LONGITUDES), pick(CODES), pick([None, *COMMUNES])
-    return day, pick([None, *SITE_NAMES]), *place, pick([None, "", "Voile"]), pick([None, "Scène"]), pick(DESCRIPTIONS), point
+    categories = pick([None, "", "Voile"]), pick([None, "Scène"])
+    return day, pick([None, *SITE_NAMES]), *place, *categories, pick(DESCRIPTIONS), point
+
+
+def _official_commune(pick, position):
+    department = pick([None, "29", "29 ", "56", "22", "02"]), pick([None, *DEPARTMENTS * 3])
+    return position, *department, pick(CODES), pick([None, *COMMUNES])
 
 
 def _lines(pick):
@@ -75,7 +93,8 @@ def _label_body(pick):
         return pick([fields, fields, {"fields": fields}, {"fields": None, **fields}, {"Nom": "x"}, "text", None])
 
     items = [item() for _ in range(pick(range(7)))]
-    layouts = [{"records": items}, {"results": items}] * 4 + [{"records": None, "results": items}, {"records": {}}, items]
+    layouts = [{"records": items}, {"results": items}] * 4
+    layouts += [{"records": None, "results": items}, {"records": {}}, items]
     body = json.dumps(pick(layouts))
     return pick([body] * 8 + [body[:-3], body + " x", "", None])
 
@@ -169,10 +188,7 @@ def tables(seed=0):
         "poi_feed": [_poi(pick, position * 7) for position in range(400)],
         "activity_feed": [(position, *row) for position, row in enumerate(activities + activities[:20])],
         "activity_lines": _lines(pick),
-        "gazetteer": [
-            (position, pick([None, "29", "29 ", "56", "22", "02"]), pick([None, *DEPARTMENTS * 3]), pick(CODES), pick([None, *COMMUNES]))
-            for position in range(40)
-        ],
+        "gazetteer": [_official_commune(pick, position) for position in range(40)],
         "web_fetches": [_fetch(pick, fetch_id) for fetch_id in range(70)],
         "api_requests": requests + rng.sample(requests, 40),
     }

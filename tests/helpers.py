@@ -92,7 +92,8 @@ def column_of(result: DataFrame, column: str, order: str) -> list:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (actual != actual and expected != expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     if isinstance(actual, tuple | list) and isinstance(expected, tuple | list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     return actual == expected

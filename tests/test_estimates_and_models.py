@@ -67,7 +67,9 @@ def test_classifiers_beat_the_commonest_label_on_held_out_rows(spark, data, tmp_
 )
 def test_categories_come_from_the_train_rows_alone(spark, labels, expected):
     rows = zip([1, 2, 5], ["régate", "green", "GREEN"], [*labels, "Held out"])
-    feed = table(spark, "activity_feed", [{"row_pos": i, "nom_site": name, "act_sport": label} for i, name, label in rows])
+    feed = table(
+        spark, "activity_feed", [{"row_pos": i, "nom_site": name, "act_sport": label} for i, name, label in rows]
+    )
     assert column_of(text_classifier.activity_category(feed).rows, "predicted", "row_pos") == expected
 
 
@@ -100,7 +102,9 @@ def test_zones_are_nearly_as_compact_as_the_best_of_ten_runs(spark, data):
 
 
 def test_few_positions_are_their_own_zones(spark):
-    sites = frame(spark, "site_id bigint, latitude double, longitude double", [(1, 48.0, 1.0), (2, 47.0, 2.0), (3, 48.0, 1.0)])
+    sites = frame(
+        spark, "site_id bigint, latitude double, longitude double", [(1, 48.0, 1.0), (2, 47.0, 2.0), (3, 48.0, 1.0)]
+    )
     assert_rows(zones.tourist_zones(sites), [(1, 1, 48.0, 1.0), (2, 0, 47.0, 2.0), (3, 1, 48.0, 1.0)])
 
 

@@ -10,6 +10,7 @@ from waymark.jobs import clean, etl, ingest, load, stages
 from waymark.plans import cleaning, extraction, loading, merging, staging
 from waymark.presets import DEFAULT_RUN_TIME
 from waymark.schemas import CATALOG
+from waymark.sources.delimited import ACTIVITY_FILES, POI_FILES
 from waymark.workspace import Workspace
 
 NOON = at("2024-02-15T12:00")
@@ -70,7 +71,9 @@ def test_an_unreadable_date_becomes_the_start_of_the_run_day(spark):
 def test_translation_layouts(spark, layout, expected):
     sites = frame(spark, "nom_commune string, nom_department string", [("Brest", "Finistère")])
     translations = frame(spark, layout, [("Brest", "A"), ("Brest", "B"), ("Brest", "A"), ("Finistère", "C")])
-    assert rows_of(merging.with_translations(sites, translations), "nom_commune_breton", "nom_department_breton") == expected
+    assert rows_of(
+        merging.with_translations(sites, translations), "nom_commune_breton", "nom_department_breton"
+    ) == expected
 
 
 def test_labels_without_a_usable_key_are_refused(spark):
@@ -89,25 +92,41 @@ def test_communes_without_a_code_are_known_by_name(spark):
     names = [("1", "First"), ("1", "Second"), ("", "Stored"), ("", "New"), (None, "New")]
     wide = wide_rows(spark, *({"code_insee": code, "nom_commune": name} for code, name in names))
     catalog = catalog_of(spark, departments=[(1, "Finistère")], communes=[(5, "Stored", None, None, None, 1)])
-    communes = loading.insert_communes(catalog, wide, catalog["departments"])
-    assert rows_of(communes, "commune_id", "nom_commune", "code_insee") == [(5, "Stored", None), (6, "First", "1"), (7, "New", None)]
+    _, communes = loading.load_areas(catalog, wide)
+    assert rows_of(communes, "commune_id", "nom_commune", "code_insee") == [
+        (5, "Stored", None),
+        (6, "First", "1"),
+        (7, "New", None),
+    ]
+
+
+@pytest.mark.parametrize(("use_codes", "expected"), [(False, [2, 2]), (True, [1, 2])])
+def test_codes_can_decide_between_homonyms(spark, use_codes, expected):
+    catalog = catalog_of(spark, communes=[(1, "Brest", None, "29019"), (2, "Brest", None, "01001")])
+    wide = wide_rows(spark, {"code_insee": "29019"}, {"code_insee": "29200", "nom_site": "Port"})
+    judged = loading.judge_sites(catalog, wide, catalog["communes"], use_codes)
+    assert column_of(judged, "commune_id", "row_pos") == expected
 
 
 @pytest.fixture
 def file_sources(tmp_path):
     """The three feeds as delimited files, and the two web sources."""
     files = {
-        "pois.csv": "Nom_du_POI,Categories_de_POI,Description,Latitude,Longitude,Code_postal_et_commune,Date_de_mise_a_jour\n"
-        'Phare,u#Bay,"vue, mer",48.1,-4.5,29019#Brest,2024-01-05\nJean Dupont,,,,,29019#Brest,\nPerdu,,,,,1#Ailleurs,\n',
-        "activities.csv": "updated_at;nom_site;latitude;longitude;code_insee;nom_commune;act_sport;act_cult;description;point_geo\n"
-        ";Voile;0;0;29019;Brest;;;;48.2, -4.4\n",
-        "gazetteer.csv": "code_department;nom_department;code_insee;nom_commune\n29;Finistère;29019;Brest\n",
+        "pois.csv": [
+            ",".join(POI_FILES.headers.values()),
+            'Phare,u#Bay,"vue, mer",48.1,-4.5,29019#Brest,2024-01-05',
+            "Jean Dupont,,,,,29019#Brest,",
+            "Perdu,,,,,1#Ailleurs,",
+        ],
+        "activities.csv": [";".join(ACTIVITY_FILES.headers.values()), ";Voile;0;0;29019;Brest;;;;48.2, -4.4"],
+        "gazetteer.csv": ["code_department;nom_department;code_insee;nom_commune", "29;Finistère;29019;Brest"],
     }
-    for name, text in files.items():
-        (tmp_path / name).write_text(text, encoding="utf-8")
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
     labels, page = '{"results": [{"code_insee": "29019"}]}', "<li>Finistère : Penn-ar-Bed"
     land(tmp_path, "web_fetches", [fetch(1, "labels", labels), fetch(2, "translations", page)])
-    return etl.SourceLocations(*(str(tmp_path / name) for name in (*files, "web_fetches.parquet", "web_fetches.parquet")))
+    fetches = str(tmp_path / "web_fetches.parquet")
+    return etl.SourceLocations(*(str(tmp_path / name) for name in files), labels=fetches, translations=fetches)
 
 
 def test_a_run_from_files_survives_a_stop_and_lost_sources(spark, tmp_path, file_sources, monkeypatch):
@@ -131,7 +150,12 @@ def test_a_run_from_files_survives_a_stop_and_lost_sources(spark, tmp_path, file
     work = Workspace(spark, None, output)
     fallen_back = {"pois": "snapshot", "activities": "snapshot"}
     assert work.last_report("extracts_used") == dict.fromkeys(stages.SOURCES, "live") | fallen_back
-    assert work.last_report("load_catalog") == dict.fromkeys(CATALOG, 0) | {"roles": 3, "departments": 2, "communes": 1, "sites": 3}
+    assert work.last_report("load_catalog") == dict.fromkeys(CATALOG, 0) | {
+        "roles": 3,
+        "departments": 2,
+        "communes": 1,
+        "sites": 3,
+    }
     assert rows_of(work.catalog["communes"], "nom_commune", "label_cite_caractere") == [("Brest", True)]
     assert rows_of(work.rejects("load_communes").read(), "nom_commune", "n_pois") == [("Ailleurs", 1)]
     reasons = rows_of(work.rejects("load_sites").read().groupBy("reason").count())
@@ -175,7 +199,9 @@ def test_the_gazetteer_is_staged_in_and_extracted_from_a_database(spark, tmp_pat
 def test_long_records_and_deficient_headers_are_reported(spark, awkward_dir, tmp_path):
     ingest.extract_activities(spark, awkward_dir, str(tmp_path))
     work = Workspace(spark, awkward_dir, str(tmp_path))
-    assert rows_of(work.rejects("activity_headers").read(), "file_name", "missing_columns") == [("no_codes.csv", ["point_geo"])]
+    assert rows_of(work.rejects("activity_headers").read(), "file_name", "missing_columns") == [
+        ("no_codes.csv", ["point_geo"]),
+    ]
     quarantined = column_of(work.rejects("extract_activities").read(), "line_text", "line_no")
     assert len(quarantined) == work.last_report("extract_activities")["n_quarantined"] > 0
     assert all(text.endswith((";web;", ";extra")) for text in quarantined)

@@ -130,7 +130,7 @@ def test_record_fields(check):
     expected = {
         'a;"b;c";;""': ["a", "b;c", None, None],
         '"say ""hi""";x "y" z': ['say "hi"', 'x "y" z'],
-        '"two\nlines"; padded ;back\;': ["two\nlines", " padded ", "back\\", None],
+        '"two\nlines"; padded ;back\\;': ["two\nlines", " padded ", "back\\", None],
     }
     check(_fields, expected)
 

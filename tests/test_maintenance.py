@@ -2,10 +2,21 @@
 
 import pytest
 
-from tests.helpers import assert_rows, at, catalog_of, column_of, frame, land, request_rows, rows_of, table, write_inputs
-from waymark.jobs import maintain, protect, publish
+from tests.helpers import (
+    assert_rows,
+    at,
+    catalog_of,
+    column_of,
+    frame,
+    land,
+    request_rows,
+    rows_of,
+    table,
+    write_inputs,
+)
+from waymark.jobs import load, maintain, protect, publish
 from waymark.operators.constraints import violations
-from waymark.plans import accounts, views
+from waymark.plans import accounts, repairs, views
 from waymark.presets import DEFAULT_RUN_TIME
 from waymark.workspace import Workspace
 
@@ -67,7 +78,9 @@ def registration(username):
 
 
 def test_requests_are_applied_once_and_ids_are_never_reused(service):
-    service.run(maintain.register_users, registration("new"), registration("new"), registration("creator"), registration(None))
+    service.run(
+        maintain.register_users, registration("new"), registration("new"), registration("creator"), registration(None)
+    )
     assert service.reasons(maintain.register_users) == ["taken", "taken", "invalid"]
     assert service.stored("accounts")[-1] == (4, "new", HASH, 2, False, DEFAULT_RUN_TIME, DEFAULT_RUN_TIME, None)
 
@@ -87,7 +100,10 @@ def test_nothing_of_a_rejected_itinerary_is_stored(service):
     service.run(maintain.create_sites, {"kind": "create_site", "nom": "Plage", "commune_id": 1})
     service.run(maintain.create_itineraries, itinerary(1, 1), itinerary(1, 9), itinerary(3, 1), itinerary())
     assert service.reasons(maintain.create_itineraries) == ["repeated_site", "unknown_site"]
-    assert service.stored("itineraries", "parcours_id", "created_at")[2:] == [(3, DEFAULT_RUN_TIME), (4, DEFAULT_RUN_TIME)]
+    assert service.stored("itineraries", "parcours_id", "created_at")[2:] == [
+        (3, DEFAULT_RUN_TIME),
+        (4, DEFAULT_RUN_TIME),
+    ]
     assert service.stored("itinerary_stops")[3:] == [(4, 3, 3, 1), (5, 3, 1, 1)]
 
 
@@ -99,7 +115,9 @@ def test_a_patched_site_is_published_masked(service):
 
 def test_new_account_ids_reach_sites_and_itineraries(service):
     moves = [(1, 10), (1, 11), (3, 10), (2, 3), (2, 20)]
-    service.run(maintain.rekey_users, *({"kind": "rekey_user", "user_id": old, "new_user_id": new} for old, new in moves))
+    service.run(
+        maintain.rekey_users, *({"kind": "rekey_user", "user_id": old, "new_user_id": new} for old, new in moves)
+    )
     assert service.reasons(maintain.rekey_users) == ["superseded", "superseded", "taken"]
     assert service.stored("accounts", "user_id") == [(3,), (10,), (20,)]
     assert service.stored("sites", "prestataire_id") == [(None,), (20,)]
@@ -135,7 +153,11 @@ def test_the_sweep_stores_pseudonyms(service):
 def test_accounts_can_be_seeded_with_a_role(spark):
     seeds = request_rows(registration("creator"), registration("boss") | {"role_id": 9}, registration("boss"))
     change = accounts.create_users(catalog_of(spark, **STORED), table(spark, "api_requests", seeds), DEFAULT_RUN_TIME)
-    assert rows_of(change.outcome, "request_id", "status", "role_id") == [(1, "taken", None), (2, "unknown_role", None), (3, "created", 1)]
+    assert rows_of(change.outcome, "request_id", "status", "role_id") == [
+        (1, "taken", None),
+        (2, "unknown_role", None),
+        (3, "created", 1),
+    ]
 
 
 def test_role_names_stay_unique(spark):
@@ -150,7 +172,26 @@ def test_role_names_stay_unique(spark):
 
 
 def test_itineraries_can_be_listed_without_anything_deleted(spark):
-    headers = [{"parcours_id": number, "nom_parcours": "Tour", "createur_id": user} for number, user in ((1, 3), (2, 1))]
+    headers = [
+        {"parcours_id": number, "nom_parcours": "Tour", "createur_id": user} for number, user in ((1, 3), (2, 1))
+    ]
     catalog = catalog_of(spark, **STORED | {"itineraries": headers})
     listed = views.itineraries(catalog, views.Audience.PRIVILEGED, active_only=True)
     assert rows_of(listed, "parcours_id", "sites") == [(1, [(1, 5, None, 48.0)])]
+
+
+def test_repairs_leave_no_dangling_key_and_no_repeated_stop(spark, awkward_dir, tmp_path):
+    actions = load.repair_dangling_keys(spark, awkward_dir, str(tmp_path))
+    merges = load.merge_duplicate_sites(spark, awkward_dir, str(tmp_path))
+    work = Workspace(spark, awkward_dir, str(tmp_path))
+    assert set(rows_of(violations(work.catalog), "column_name", "rule")) <= {("code_insee", "unique")}
+    assert work.rejects("repair_dangling_keys").n_rows == actions.where("action = 'removed'").count() > 0
+    assert merges.count() > 0 and merges.join(work.catalog["itinerary_stops"], "site_id").isEmpty()
+
+
+def test_merged_sites_hand_over_their_stops(spark):
+    sites = [{"site_id": number, "nom_site": name, "commune_id": 1} for number, name in enumerate(["Bal 1", "BAL-1", "Bal 2"])]
+    catalog = catalog_of(spark, sites=sites, itinerary_stops=[(1, 1, 0, 9), (2, 1, 1, 3), (3, 2, 1, 1), (4, 2, 2, 2)])
+    change = repairs.merge_duplicate_sites(catalog, DEFAULT_RUN_TIME)
+    assert column_of(change.tables["sites"], "deleted_at", "site_id") == [None, DEFAULT_RUN_TIME, None]
+    assert_rows(change.tables["itinerary_stops"], [(2, 1, 0, 3), (3, 2, 0, 1), (4, 2, 2, 2)])

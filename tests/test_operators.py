@@ -21,7 +21,9 @@ def test_coordinates_are_repaired_both_or_not_at_all(spark):
         (4, 47.0, -4.0, "48.1, -4.5"),
         (5, math.nan, -4.0, None),
     ]
-    repaired = columns.repair_coordinates(frame(spark, "i int, latitude double, longitude double, point_geo string", rows))
+    repaired = columns.repair_coordinates(
+        frame(spark, "i int, latitude double, longitude double, point_geo string", rows)
+    )
     expected = [(1, 48.1, -4.5), (2, 0.0, -4.0), (3, 0.0, -4.0), (4, 47.0, -4.0), (5, None, -4.0)]
     assert_rows(repaired.drop("point_geo"), expected)
 
@@ -33,7 +35,9 @@ def test_defaults_and_absent_columns(spark):
 
 
 def test_first_and_last_keep_whole_rows_and_group_nulls(spark):
-    rows = frame(spark, "i int, key string, value string", [(3, "a", "z"), (1, "a", None), (2, None, "x"), (4, None, "y")])
+    rows = frame(
+        spark, "i int, key string, value string", [(3, "a", "z"), (1, "a", None), (2, None, "x"), (4, None, "y")]
+    )
     assert_rows(dedupe.keep_first(rows, ["key"], ["i"], "n"), [(1, "a", None, 2), (2, None, "x", 2)])
     assert_rows(dedupe.keep_last(rows, ["key"], ["i"]), [(3, "a", "z"), (4, None, "y")])
 
@@ -54,7 +58,9 @@ def test_empty_values_are_filled_even_from_a_later_row(spark):
 
 
 def test_a_join_back_to_a_hot_key_is_split(spark):
-    rows = spark.range(0, 60_000, 1, 8).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(0, 60_000, 1, 8).select(
+        "id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
     small_limits = {
         "spark.sql.shuffle.partitions": 40,
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -73,7 +79,9 @@ def test_numbering_across_partitions_and_through_a_hot_group(spark):
     rows = frame(spark, "g int, v bigint", values).repartition(5)
     in_order = sorted(values)
     with settings(spark, MANY_PARTITIONS):
-        assert_rows(ordering.with_position(rows, ["g", "v"], "p", 10), [(*row, p) for p, row in enumerate(in_order, 10)])
+        assert_rows(
+            ordering.with_position(rows, ["g", "v"], "p", 10), [(*row, p) for p, row in enumerate(in_order, 10)]
+        )
         assert_rows(
             ordering.with_group_position(rows, ["g"], ["v"], "p"),
             [(g, v, sum(h == g and w <= v for h, w in values)) for g, v in values],
@@ -101,7 +109,9 @@ def test_ids_skip_rejected_rows(spark):
 
 def test_patches_merge_field_by_field(spark):
     stored = frame(spark, "id int, a string, b int", [(1, "old", 1), (2, "old", 2)])
-    patches = frame(spark, "request_id int, id int, a string, b int", [(1, 1, "x", 0), (2, 1, "", None), (3, 9, "y", 9)])
+    patches = frame(
+        spark, "request_id int, id int, a string, b int", [(1, 1, "x", 0), (2, 1, "", None), (3, 9, "y", 9)]
+    )
     assert_rows(maintenance.apply_patches(stored, "id", patches, ["a", "b"]), [(1, "", 0, 2), (2, "old", 2, 0)])
 
 

@@ -49,7 +49,9 @@ def test_the_command_line_lists_every_job(capsys):
 def test_the_command_line_runs_a_job_at_the_given_time(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     output, result = str(tmp_path / "output"), str(tmp_path / "result")
-    cli.main(["sweep_usernames", "--data", awkward_dir, "--output", output, "--as-of", "2030-01-01", "--result", result])
+    cli.main(
+        ["sweep_usernames", "--data", awkward_dir, "--output", output, "--as-of", "2030-01-01", "--result", result]
+    )
     renamed = spark.read.parquet(result).where("status = 'renamed'")
     assert {stamp.year for (stamp,) in rows_of(renamed, "updated_at")} == {2030}
     assert Workspace(spark, awkward_dir, output).store.holds("accounts")

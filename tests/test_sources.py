@@ -15,7 +15,20 @@ from waymark.sources.documents import append_documents, scan_documents
 from waymark.sources.snapshots import Snapshot, read_csv_text
 from waymark.sources.versions import ConcurrentWriteError, TableStore
 
-AWKWARD_TEXTS = [None, "", " padded\t", 'a "b", c', '"', "back\\", '\\"', "one\ntwo", "one\r\ntwo\r", "#1", "é🦀", "null"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " padded\t",
+    'a "b", c',
+    '"',
+    "back\\",
+    '\\"',
+    "one\ntwo",
+    "one\r\ntwo\r",
+    "#1",
+    "é🦀",
+    "null",
+]
 
 
 def failing(rows):
@@ -93,7 +106,9 @@ def test_a_foreign_site_snapshot_is_typed_and_completed(spark, tmp_path):
     path.write_text('"nom_site",latitude,est_lieu,updated_at,code_insee\nA,1.5, VRAI,2020-01-02 03:04:05,01001\n,x,oui,,\n', "utf-8-sig")
     now = at("2024-02-15")
     typed = type_site_snapshot(read_csv_text(spark, str(path)), now)
-    assert rows_of(typed, "nom_site", "latitude", "est_lieu", "updated_at", "code_insee", "anonymized", "nom_commune_breton") == [
+    assert rows_of(
+        typed, "nom_site", "latitude", "est_lieu", "updated_at", "code_insee", "anonymized", "nom_commune_breton"
+    ) == [
         (None, None, False, now, None, False, ""),
         ("A", 1.5, True, at("2020-01-02T03:04:05"), "01001", False, ""),
     ]

@@ -24,7 +24,7 @@ def unresolved_communes(
     """List the commune names that a load would find no id for, with the source rows each would cost."""
     work = Workspace(spark, data_dir, output_dir)
     wide = stages.wide_table(work, as_of)
-    communes = loading.insert_communes(work.catalog, wide, loading.upsert_departments(work.catalog, wide))
+    _, communes = loading.load_areas(work.catalog, wide)
     return loading.unresolved_communes(wide, communes)
 
 
@@ -57,6 +57,11 @@ def homonym_exposure(spark: SparkSession, data_dir: str, output_dir: str | None
     return audits.homonyms(work.catalog["communes"], work.source("activity_feed"))
 
 
+def misplaced_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the sites that lie far from their commune, and say which only have their coordinates swapped."""
+    return audits.misplaced_sites(Workspace(spark, data_dir, output_dir).catalog)
+
+
 def translation_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure per department how far the scraped Breton names cover its communes and sites."""
     work = Workspace(spark, data_dir, output_dir)

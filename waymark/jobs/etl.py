@@ -93,9 +93,11 @@ def _extract_and_clean(work: Workspace, name: str, source: _Source) -> str:
         # Spark reads lazily, so a broken source shows only while its snapshot is written.
         extract, used = snapshot.overwrite(source.extract()), "live"
     except _SOURCE_ERRORS as error:
-        used = "snapshot" if snapshot.exists() else "empty"
-        log.warning("Source %s can't be read, so its extract is: %s. %s", name, used, error)
-        extract = conform(snapshot.read(), source.schema) if snapshot.exists() else empty_rows(work.spark, source.schema)
+        if snapshot.exists():
+            extract, used = conform(snapshot.read(), source.schema), "snapshot"
+        else:
+            extract, used = empty_rows(work.spark, source.schema), "empty"
+        log.warning("Source %s can't be read, falling back to: %s. %s", name, used, error)
     stages.publish_cleaned(work, name, source.clean(extract))
     return used
 
@@ -117,7 +119,7 @@ def run_full_etl(
     """
     work = Workspace(spark, data_dir, output_dir)
     sources = _sources(work, locations or SourceLocations.in_folder(data_dir), as_of)
-    used = concurrently(spark, {name: partial(_extract_and_clean, work, name, source) for name, source in sources.items()})
-    work.report("extracts_used", used)
+    chains = {name: partial(_extract_and_clean, work, name, source) for name, source in sources.items()}
+    work.report("extracts_used", concurrently(spark, chains))
     stages.load_catalog(work, work.snapshot("wide").overwrite(stages.merge(work, {})))
     return views.public_sites(work.catalog)

@@ -1,4 +1,4 @@
-"""Creating the catalogue and loading the wide table into it."""
+"""Creating the catalogue, loading the wide table into it, and repairing what was loaded."""
 
 from datetime import datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.jobs import stages
 from waymark.operators.maintenance import Change
-from waymark.plans import loading
+from waymark.plans import loading, repairs
 from waymark.presets import DEFAULT_RUN_TIME
 from waymark.workspace import Workspace
 
@@ -24,7 +24,8 @@ def load_departments(
 ) -> DataFrame:
     """Upsert the departments of the wide table by name. Stored ones keep their id."""
     work = Workspace(spark, data_dir, output_dir)
-    departments = loading.upsert_departments(work.catalog, stages.wide_table(work, as_of))
+    wide = stages.merge(work, stages.cleaned_sources(work, as_of))
+    departments = loading.upsert_departments(work.catalog, wide)
     return work.commit("load_departments", Change({"departments": departments}, departments))
 
 
@@ -33,9 +34,7 @@ def load_communes(
 ) -> DataFrame:
     """Insert the communes of the wide table whose code is new, along with the departments they need."""
     work = Workspace(spark, data_dir, output_dir)
-    wide = stages.wide_table(work, as_of)
-    departments = loading.upsert_departments(work.catalog, wide)
-    communes = loading.insert_communes(work.catalog, wide, departments)
+    departments, communes = loading.load_areas(work.catalog, stages.wide_table(work, as_of))
     return work.commit("load_communes", Change({"departments": departments, "communes": communes}, communes))
 
 
@@ -78,3 +77,17 @@ def load_catalog(
     if not from_snapshots:
         snapshot.overwrite(stages.merge(work, stages.cleaned_sources(work, as_of)))
     return stages.load_catalog(work, snapshot.read())
+
+
+def repair_dangling_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clear or remove what points at rows that are gone, as it does in tables that were exported one by one."""
+    work = Workspace(spark, data_dir, output_dir)
+    return work.commit("repair_dangling_keys", repairs.repair_dangling_keys(work.catalog))
+
+
+def merge_duplicate_sites(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Keep one of each site that was entered more than once, and move the stops of the others to it."""
+    work = Workspace(spark, data_dir, output_dir)
+    return work.commit("merge_duplicate_sites", repairs.merge_duplicate_sites(work.catalog, as_of))

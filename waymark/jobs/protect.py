@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.plans import audits, deletion, pseudonyms
+from waymark.plans import accounts, audits, deletion, pseudonyms
 from waymark.plans.requests import of_kind
 from waymark.presets import DEFAULT_RUN_TIME
 from waymark.sources.tables import read_table
@@ -46,6 +46,15 @@ def erase_users(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return work.commit("erase_users", change, requests)
 
 
+def expire_inactive_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Soft-delete the accounts that nobody has used for three years, so that the purge takes them later."""
+    work = Workspace(spark, data_dir, output_dir)
+    change = accounts.expire_inactive_users(work.catalog, work.source("api_requests"), as_of)
+    return work.commit("expire_inactive_users", change)
+
+
 def purge_expired(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -34,6 +34,11 @@ def admin_itineraries(spark: SparkSession, data_dir: str, output_dir: str | None
     return _itinerary_lookups(Workspace(spark, data_dir, output_dir), Audience.PRIVILEGED)
 
 
+def lookup_public_itineraries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer the itinerary lookups as for anyone, without coordinates."""
+    return _itinerary_lookups(Workspace(spark, data_dir, output_dir), Audience.PUBLIC)
+
+
 def itinerary_stop_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List all stops in visit order with their site, commune and department."""
     return views.stop_details(Workspace(spark, data_dir, output_dir).catalog)
@@ -48,11 +53,25 @@ def lookup_sites(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return views.answer(of_kind(work.source("api_requests"), "get_site"), listing, "site_id")
 
 
+def lookup_provider_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer the site lookups as for a provider, unmasked and with coordinates."""
+    work = Workspace(spark, data_dir, output_dir)
+    requests = of_kind(work.source("api_requests"), "get_site")
+    return views.answer(requests, views.provider_sites(work.catalog), "site_id")
+
+
 def list_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the live accounts with their role, without password hashes."""
     return views.users(Workspace(spark, data_dir, output_dir).catalog)
 
 
+def lookup_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the live account, with its role, behind every request that names a user id."""
+    work = Workspace(spark, data_dir, output_dir)
+    requests = work.source("api_requests").select("request_id", "user_id").distinct()
+    return views.answer(requests, views.users(work.catalog), "user_id")
+
+
 def lookup_logins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the account, role and stored hash behind each login attempt. No password is checked."""
     work = Workspace(spark, data_dir, output_dir)

@@ -11,5 +11,6 @@ UNION ALL BY NAME
 SELECT column_name, count(value) AS n_values, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
        quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
        max(value) AS max_value
-FROM (SELECT if(isnan(COLUMNS('itude')), NULL, COLUMNS('itude')) FROM sites) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+FROM (SELECT if(isnan(COLUMNS('itude')), NULL, COLUMNS('itude')) FROM sites)
+     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name

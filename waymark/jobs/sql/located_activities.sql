@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT * REPLACE (coalesce(nom_commune, 'Inconnu') AS nom_commune,
-                      if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude),
+                      if(isnan(latitude), NULL, latitude) AS latitude,
+                      if(isnan(longitude), NULL, longitude) AS longitude),
            [try_cast(regexp_extract(part, $number) AS DOUBLE) FOR part IN string_split(point_geo, ',')] AS point
     FROM $dated_activities
 ), judged AS (
@@ -8,7 +9,8 @@ WITH parsed AS (
               AND len(point) = 2 AND list_count(point) = 2 AS is_repaired
     FROM parsed
 ), repaired AS (
-    SELECT * REPLACE (if(is_repaired, point[1], latitude) AS latitude, if(is_repaired, point[2], longitude) AS longitude)
+    SELECT * REPLACE (if(is_repaired, point[1], latitude) AS latitude,
+                      if(is_repaired, point[2], longitude) AS longitude)
     FROM judged
 )
 SELECT * FROM repaired WHERE latitude IS NOT NULL AND longitude IS NOT NULL

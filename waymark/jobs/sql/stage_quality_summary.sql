@@ -1,5 +1,7 @@
 WITH raw_activities AS (
-    SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude) FROM activity_feed
+    SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude,
+                      if(isnan(longitude), NULL, longitude) AS longitude)
+    FROM activity_feed
 ), records(table_name, stage, cells) AS (
     SELECT 'poi_feed', 'raw', list_value(UNPACK(COLUMNS(* EXCLUDE (row_pos))::TEXT)) FROM poi_feed
     UNION ALL SELECT 'poi_feed', 'clean', list_value(UNPACK(COLUMNS(* EXCLUDE (row_pos))::TEXT)) FROM $clean_pois

@@ -1,5 +1,6 @@
 WITH stripped AS (
-    SELECT * REPLACE (regexp_replace(nom_site, $padding) AS nom_site, regexp_replace(code_insee, $padding) AS code_insee)
+    SELECT * REPLACE (regexp_replace(nom_site, $padding) AS nom_site,
+                      regexp_replace(code_insee, $padding) AS code_insee)
     FROM $dated_activities
 )
 SELECT nom_site, code_insee, row_pos, instant AS updated_at, nom_commune, description,

@@ -1,13 +1,14 @@
 """Steps of the way from feeds to catalogue that several jobs share."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.columns import empty_rows, literal_rows
-from waymark.operators.maintenance import Change, missing_seeds
+from waymark.operators.maintenance import missing_seeds
 from waymark.plans import cleaning, extraction, loading, merging, staging
 from waymark.plans.cleaning import Cleaned
 from waymark.runtime import concurrently, materialize, measured
@@ -78,7 +79,7 @@ def publish_cleaned(work: Workspace, source: str, cleaned: Cleaned) -> DataFrame
     """Write a cleaned source's snapshot and report its figures, in one pass. Returns the snapshot."""
     screened, figures = measured(cleaned.screened, **cleaned.figures)
     snapshot = work.snapshot(f"clean_{source}")
-    rows = snapshot.overwrite(Cleaned(screened, cleaned.columns, {}, cleaned.is_kept).rows)
+    rows = snapshot.overwrite(replace(cleaned, screened=screened).rows)
     work.report(f"clean_{source}", {"n_rows": snapshot.n_rows, **figures.get})
     return rows
 
@@ -121,30 +122,28 @@ def absent_tables(work: Workspace) -> dict[str, DataFrame]:
     return tables
 
 
+def _row_counts(work: Workspace) -> dict[str, int]:
+    """The rows of each table: as measured when it was stored, or else of its export. Roles have no export."""
+    stored = {"roles": 0} | {name: entry["n_rows"] for name, entry in work.store.tables.entries.items()}
+    return stored | concurrently(work.spark, {name: work.catalog[name].count for name in CATALOG if name not in stored})
+
+
 def load_catalog(work: Workspace, wide: DataFrame) -> DataFrame:
     """Load a wide table as one version of the whole catalogue, and return what that did to each table."""
     wide = materialize(wide)
-    before = dict(work.catalog)
-    if not work.store.holds("roles"):
-        before["roles"] = empty_rows(work.spark, CATALOG["roles"].schema)
-    first = concurrently(
-        work.spark,
-        {"load": lambda: loading.plan_load(work.catalog, wide), "sizes": loading.table_sizes(before).collect},
-    )
-    load, n_before = first["load"], {row.table_name: row.n_rows for row in first["sizes"]}
-
+    before = _row_counts(work)
+    load = loading.plan_load(work.catalog, wide)
     change = load.as_change()
-    change = Change(absent_tables(work) | change.tables, change.outcome, change.rejects)
     unresolved = loading.unresolved_communes(wide, load.communes).withColumn("reason", F.lit("unresolved_commune"))
-    second = concurrently(
+    done = concurrently(
         work.spark,
         {
-            "commit": lambda: work.commit("load_sites", change),
+            "commit": lambda: work.commit("load_sites", replace(change, tables=absent_tables(work) | change.tables)),
             "unresolved": lambda: work.rejects("load_communes").overwrite(unresolved),
-            "departments": load.departments.where(F.col("outcome") == "updated").count,
+            "n_updated": load.departments.where(F.col("outcome") == "updated").count,
         },
     )
-    n_after = {name: entry["n_rows"] for name, entry in work.store.tables.entries.items()}
-    work.report("load_catalog", n_after)
-    counts = [(name, n_before[name], n_after[name] - n_before[name], second.get(name, 0), n_after[name]) for name in CATALOG]
+    after, updated = _row_counts(work), {"departments": done["n_updated"]}
+    work.report("load_catalog", after)
+    counts = [(name, before[name], after[name] - before[name], updated.get(name, 0), after[name]) for name in CATALOG]
     return literal_rows(work.spark, counts, LOAD_COUNTS)

@@ -86,8 +86,8 @@ def site_kind(sites: DataFrame) -> Classified:
     label = first_that_holds({"activity": is_activity & ~is_place, "place": is_place & ~is_activity})
     classified = classify(sites, "site_id", label)
     score = or_default(F.try_element_at("chances", F.lit("activity")), 0.0)
-    predicted = F.when(score >= 0.5, "activity").otherwise("place")
-    rows = classified.rows.select("site_id", "split", "label", score.alias("activity_score"), predicted.alias("predicted"))
+    predicted = F.when(score >= 0.5, "activity").otherwise("place").alias("predicted")
+    rows = classified.rows.select("site_id", "split", "label", score.alias("activity_score"), predicted)
     return Classified(rows, classified.figures)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.operators.lookups import per_key
-from waymark.runtime import materialize
+from waymark.runtime import materialize_measured
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -25,9 +25,10 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, sta
     Only one count per range is collected. The ranges are stored, because Spark picks their bounds by
     sampling, so the result is stable and cheap to read many times.
     """
-    ranges = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
     range_id = F.shiftright("_slot", _ROW_BITS).cast("int")
-    sizes = dict(ranges.groupBy(range_id).count().collect())
+    in_order = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
+    ranges, figures = materialize_measured(in_order, last_range=F.max(range_id))
+    sizes = dict(ranges.groupBy(range_id).count().collect()) if figures["last_range"] else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     range_start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), range_id)
     return ranges.withColumn(name, range_start + F.col("_slot") % (1 << _ROW_BITS)).drop("_slot")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waymark.functions.parsing import floor_divide
 from waymark.functions.text import or_default
 from waymark.operators.columns import literal_rows, union_all
-from waymark.operators.lookups import per_key, matching
+from waymark.operators.lookups import matching, per_key
 from waymark.operators.ordering import with_position
 from waymark.schemas import LONG, REAL, TEXT, struct_of
 

@@ -9,11 +9,14 @@ change its answer. Two dense clusters next to each other are therefore never com
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import EARTH_RADIUS_M, cartesian_m, distance_m
+from waymark.functions.text import or_default
 from waymark.operators.columns import union_all
 from waymark.operators.lookups import per_key
 from waymark.operators.ordering import top_per_group
@@ -26,8 +29,12 @@ CROWDED = 128
 _COUNTING_PATIENCE = 16
 
 _AXES = ("x", "y", "z")
+_INDEXES = ("index_x", "index_y", "index_z")
 _CUTS_PER_AXIS = 4
 
+# What a query carries along. No target matters whose chord is longer than the bound.
+_QUERY = [f"query_{name}" for name in ("id", "latitude", "longitude", *_AXES, "bound")]
+
 # After this many cuts a cube is far smaller than the last digit of a coordinate.
 _MAX_DEPTH = 14
 
@@ -37,13 +44,14 @@ _SLACK_M = 1e-5
 
 @dataclass(frozen=True)
 class _Level:
-    """The cubes of one width: their ``targets``, and the ``parts`` of the crowded ones.
+    """The ``cubes`` of one width, each with its size and bounding box, and the ``targets`` in them.
 
-    Both carry the ``size`` of their cube if it is crowded, else 0.
+    A cube is named after its lowest target, and is reached by joining on the ``entrance`` columns.
     """
 
+    cubes: DataFrame
     targets: DataFrame
-    parts: DataFrame | None
+    entrance: list[str]
     largest: int
 
 
@@ -52,7 +60,7 @@ def _chord_m(arc_m: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
 
 
-def _top_side(radius_m: float) -> float:
+def _top_width(radius_m: float) -> float:
     return 2 * (_chord_m(radius_m) + _SLACK_M)
 
 
@@ -60,109 +68,110 @@ def _with_cartesian(points: DataFrame) -> DataFrame:
     return points.withColumns(dict(zip(_AXES, cartesian_m("latitude", "longitude"))))
 
 
-def _cube(keys: Sequence[str], indexes: Iterable[Column]) -> Column:
-    return F.struct(*(index.alias(axis) for axis, index in zip(_AXES, indexes)), *keys)
-
-
 def _length(components: Iterable[Column]) -> Column:
-    return F.sqrt(sum(component * component for component in components))
+    return F.sqrt(reduce(add, (component * component for component in components)))
 
 
 def _grid(targets: DataFrame, keys: Sequence[str], radius_m: float, crowded: int) -> list[_Level]:
     """Cut crowded cubes until none is left."""
-
-    def cube_of_target(side: float) -> Column:
-        return _cube(keys, (F.floor(F.col(axis) / side) for axis in _AXES))
-
-    side = _top_side(radius_m)
-    targets = materialize(_with_cartesian(targets).withColumn("cube", cube_of_target(side)))
-    levels = []
-    while len(levels) < _MAX_DEPTH:
-        sizes = targets.groupBy("cube").agg(F.count("*").alias("size")).where(F.col("size") > crowded)
-        sizes, figures = materialize_measured(sizes, largest=F.max("size"))
-        if not figures["largest"]:
-            break
-        side /= _CUTS_PER_AXIS
-        cut = materialize(targets.join(sizes, "cube").withColumn("part", cube_of_target(side)))
-        parts = cut.groupBy("cube", "size", "part").agg(
-            F.count("*").alias("n_targets"),
-            F.sum("weight").alias("weight"),
+    targets = materialize(_with_cartesian(targets))
+    width, within, levels = _top_width(radius_m), list(keys), []
+    while True:
+        address = [*_INDEXES, *within]
+        targets = targets.withColumns({index: F.floor(F.col(axis) / width) for index, axis in zip(_INDEXES, _AXES)})
+        cubes = targets.groupBy(*address).agg(
+            F.min("id").alias("cube"),
+            F.count("*").alias("size"),
+            F.sum("weight").alias("cube_weight"),
             *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
             *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
         )
-        levels.append(_Level(targets.join(sizes, "cube", "left").fillna(0, "size"), parts, figures["largest"]))
-        targets = cut.withColumn("cube", F.col("part")).drop("part", "size")
-    return [*levels, _Level(targets.withColumn("size", F.lit(0)), None, 0)]
+        cubes, figures = materialize_measured(cubes, largest=or_default(F.max("size"), 0))
+        targets = targets.join(cubes.select(*address, "cube", "size"), address).drop(*address)
+        is_last = figures["largest"] <= crowded or len(levels) == _MAX_DEPTH
+        targets = targets if is_last else materialize(targets)
+        levels.append(_Level(cubes, targets, within if levels else address, figures["largest"]))
+        if is_last:
+            return levels
+        targets = targets.where(F.col("size") > crowded).withColumnRenamed("cube", "parent").drop("size")
+        width, within = width / _CUTS_PER_AXIS, ["parent"]
+
+
+def _arrivals(queries: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+    """One row per query and address of a top-level cube that its radius overlaps."""
+    arrivals = _with_cartesian(queries).withColumn("bound", F.lit(_chord_m(radius_m) + _SLACK_M))
+    for index, axis in zip(_INDEXES, _AXES):
+        low, high = (F.floor(F.col(axis) / _top_width(radius_m) + offset) for offset in (-0.5, 0.5))
+        arrivals = arrivals.withColumn(index, F.explode(F.sequence(low, high)))
+    return arrivals.select(*_INDEXES, *keys, *(F.col(name.removeprefix("query_")).alias(name) for name in _QUERY))
+
+
+def _visit(arrivals: DataFrame, level: _Level) -> DataFrame:
+    """Each query with each cube it arrives at. The chords to the cube's targets lie in ``near`` to ``far``."""
+    gaps = [
+        (F.col(f"min_{axis}") - F.col(f"query_{axis}"), F.col(f"query_{axis}") - F.col(f"max_{axis}"))
+        for axis in _AXES
+    ]
+    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps) - _SLACK_M
+    far = _length(F.least(below, above) for below, above in gaps) + _SLACK_M
+    visits = arrivals.join(level.cubes, level.entrance)
+    return visits.select(*_QUERY, "cube", "size", "cube_weight", near.alias("near"), far.alias("far"))
 
 
-def _first_visits(queries: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
-    """One (cube, query) row per query and top-level cube that its radius overlaps."""
-    side = _top_side(radius_m)
-    visits = _with_cartesian(queries)
-    for axis in _AXES:
-        low, high = (F.floor(F.col(axis) / side + offset) for offset in (-0.5, 0.5))
-        visits = visits.withColumn(f"index_{axis}", F.explode(F.sequence(low, high)))
-    cube = _cube(keys, (F.col(f"index_{axis}") for axis in _AXES))
-    return visits.select(cube.alias("cube"), F.struct("id", "latitude", "longitude", *_AXES).alias("query"))
+def _enter(visits: DataFrame) -> DataFrame:
+    return visits.select(*_QUERY, F.col("cube").alias("parent"))
 
 
-def _meet_targets(visits: DataFrame, level: _Level, up_to: int = 0) -> DataFrame:
-    """Each visit to a cube of at most that size with each of its targets, and how far apart they are."""
-    return visits.join(level.targets.where(F.col("size") <= up_to), "cube").withColumns(
+def _compare(visits: DataFrame, level: _Level) -> DataFrame:
+    """Each visit with each target of its cube, and how far apart they are."""
+    return visits.drop("size").join(level.targets, "cube").withColumns(
         {
-            "chord": _length(F.col("query")[axis] - F.col(axis) for axis in _AXES),
-            "distance_m": distance_m("query.latitude", "query.longitude", "latitude", "longitude"),
+            "chord": _length(F.col(f"query_{axis}") - F.col(axis) for axis in _AXES),
+            "distance_m": distance_m("query_latitude", "query_longitude", "latitude", "longitude"),
         }
     )
 
 
-def _meet_parts(visits: DataFrame, level: _Level, above: int = 0) -> DataFrame:
-    """Visits to the parts of the larger cubes. The chords to a part's targets lie in ``near`` to ``far``."""
-    gaps = [
-        (F.col(f"min_{axis}") - F.col("query")[axis], F.col("query")[axis] - F.col(f"max_{axis}"))
-        for axis in _AXES
-    ]
-    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps) - _SLACK_M
-    far = _length(F.least(below, above) for below, above in gaps) + _SLACK_M
-    met = visits.join(level.parts.where(F.col("size") > above), "cube").withColumn("cube", F.col("part"))
-    return met.select(*visits.columns, "n_targets", "weight", near.alias("near"), far.alias("far"))
-
-
-def _contenders(visits: DataFrame, grid: list[_Level], radius_m: float, k: int) -> DataFrame:
+def _contenders(arrivals: DataFrame, grid: list[_Level], radius_m: float, k: int, crowded: int) -> DataFrame:
     """(query_id, target_id, distance_m) within the radius, among them each query's ``k`` nearest.
 
-    A part with ``k`` targets bounds the distance of the k-th nearest, and parts beyond that are left out.
+    A cube with ``k`` targets bounds the distance of the k-th nearest, and cubes beyond that are left out.
     """
-    visits = visits.withColumn("bound", F.lit(_chord_m(radius_m) + _SLACK_M))
-    # This window holds the few parts around one query, not the targets in them.
-    kth_nearest = F.min(F.when(F.col("n_targets") >= k, F.col("far"))).over(Window.partitionBy("query.id"))
-    found = []
+    # This window holds the few cubes around one query, not the targets in them.
+    kth_nearest = F.min(F.when(F.col("size") >= k, F.col("far"))).over(Window.partitionBy("query_id"))
+    pairs = []
     for level in grid:
-        close = _meet_targets(visits, level).where("chord <= bound").where(F.col("distance_m") <= radius_m)
-        found.append(close.select("query.id", "id", "distance_m").toDF("query_id", "target_id", "distance_m"))
-        if level.largest:
-            parts = _meet_parts(visits, level).where("near <= bound")
-            bounded = parts.withColumn("bound", F.least("bound", kth_nearest))
-            visits = materialize(bounded.where("near <= bound").select(*visits.columns))
-    return union_all(found)
-
-
-def _weight_within(visits: DataFrame, grid: list[_Level], radius_m: float, leaf: int) -> DataFrame:
-    """(query_id, n_within). A part wholly within the radius counts at once; only those on its edge are opened."""
+        visits = _visit(arrivals, level).where("near <= query_bound")
+        visits = visits.withColumn("query_bound", F.least("query_bound", kth_nearest)).where("near <= query_bound")
+        if level is not grid[-1]:
+            visits = materialize(visits)
+            arrivals = _enter(visits.where(F.col("size") > crowded))
+            visits = visits.where(F.col("size") <= crowded)
+        pairs.append(_compare(visits, level))
+    close = union_all(pairs).where((F.col("chord") <= F.col("query_bound")) & (F.col("distance_m") <= radius_m))
+    return close.select("query_id", F.col("id").alias("target_id"), "distance_m")
+
+
+def _weight_within(arrivals: DataFrame, grid: list[_Level], radius_m: float, crowded: int) -> DataFrame:
+    """(query_id, n_within). A cube wholly within the radius counts at once; only those on its edge are opened."""
     reach = _chord_m(radius_m)
     is_within = (F.col("chord") <= reach - _SLACK_M) | (F.col("distance_m") <= radius_m)
-    found = []
+    weights = []
     for level in grid:
-        found.append(_meet_targets(visits, level, leaf).where((F.col("chord") <= reach + _SLACK_M) & is_within))
-        if level.largest <= leaf:
+        visits = _visit(arrivals, level).where(F.col("near") <= reach)
+        is_last = level is grid[-1] or level.largest <= crowded
+        weights.append(visits.where(F.col("far") <= reach).select("query_id", F.col("cube_weight").alias("weight")))
+        on_edge = visits.where(F.col("far") > reach)
+        if not is_last:
+            # Stored by query, or the task that opened a hot cube would go on to open all of it.
+            on_edge = materialize(on_edge.repartition("query_id"))
+            arrivals = _enter(on_edge.where(F.col("size") > crowded))
+            on_edge = on_edge.where(F.col("size") <= crowded)
+        pairs = _compare(on_edge, level).where((F.col("chord") <= F.col("query_bound")) & is_within)
+        weights.append(pairs.select("query_id", "weight"))
+        if is_last:
             break
-        parts = _meet_parts(visits, level, leaf)
-        found.append(parts.where(F.col("far") <= reach))
-        on_edge = parts.where((F.col("near") <= reach) & (F.col("far") > reach)).select(*visits.columns)
-        # Spread the visits out again, or the task that opened a hot cube would go on to open all of it.
-        visits = on_edge.hint("rebalance")
-    weights = union_all(rows.select(F.col("query.id").alias("query_id"), "weight") for rows in found)
-    return weights.groupBy("query_id").agg(F.sum("weight").alias("n_within"))
+    return union_all(weights).groupBy("query_id").agg(F.sum("weight").alias("n_within"))
 
 
 def k_nearest(
@@ -175,7 +184,7 @@ def k_nearest(
     # Of many targets at one position only the lowest ids can win. One of them may be the query itself.
     lowest = top_per_group(targets, ["latitude", "longitude"], ["id"], k + 1).drop("rank")
     grid = _grid(lowest.withColumn("weight", F.lit(1)), (), radius_m, crowded)
-    pairs = _contenders(_first_visits(queries, (), radius_m), grid, radius_m, k + 1)
+    pairs = _contenders(_arrivals(queries, (), radius_m), grid, radius_m, k + 1, crowded)
     nearest = top_per_group(pairs.where("query_id != target_id"), ["query_id"], ["distance_m", "target_id"], k)
     return nearest.select("query_id", "rank", "target_id", "distance_m")
 
@@ -190,6 +199,7 @@ def nearest_and_count(
     place = [*keys, "latitude", "longitude"]
     positions = per_key(targets, place, F.min("id").alias("id"), F.count("*").alias("weight"))
     grid = _grid(positions, keys, radius_m, crowded)
-    visits = _first_visits(queries, keys, radius_m)
-    nearest = top_per_group(_contenders(visits, grid, radius_m, 1), ["query_id"], ["distance_m", "target_id"], 1)
-    return nearest.drop("rank").join(_weight_within(visits, grid, radius_m, _COUNTING_PATIENCE * crowded), "query_id")
+    arrivals = _arrivals(queries, keys, radius_m)
+    pairs = _contenders(arrivals, grid, radius_m, 1, crowded)
+    nearest = top_per_group(pairs, ["query_id"], ["distance_m", "target_id"], 1).drop("rank")
+    return nearest.join(_weight_within(arrivals, grid, radius_m, _COUNTING_PATIENCE * crowded), "query_id")

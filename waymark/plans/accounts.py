@@ -1,14 +1,14 @@
 """Batches of changes to accounts and roles."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark import presets
-from waymark.operators.columns import union_all
+from waymark.operators.columns import live, union_all
 from waymark.operators.dedupe import keep_first
-from waymark.operators.lookups import flag_known, per_key, without
+from waymark.operators.lookups import flag_known, matching, per_key, without
 from waymark.operators.maintenance import (
     Change,
     apply_patches,
@@ -105,6 +105,33 @@ def soft_delete_users(catalog: Catalog, requests: DataFrame, as_of: datetime) ->
     return Change({"accounts": accounts}, outcome, rejects)
 
 
+def expire_inactive_users(
+    catalog: Catalog, log: DataFrame, as_of: datetime, limit: timedelta = presets.INACTIVITY_LIMIT
+) -> Change:
+    """Soft-delete the accounts whose last sign of life is older than ``limit``. Administrators stay.
+
+    A sign of life is a change to the account or to one of its sites or itineraries, a request in its id,
+    or a login attempt in its name. An account without any is left alone, as its age is unknown.
+    """
+    accounts = catalog["accounts"]
+    changed_at = F.greatest("created_at", "updated_at")
+    logins = per_key(log.where(F.col("kind") == "login"), ["username"], F.max("requested_at").alias("last_login"))
+    signs = [
+        accounts.select("user_id", changed_at),
+        catalog["sites"].select("prestataire_id", changed_at),
+        catalog["itineraries"].select("createur_id", changed_at),
+        log.select("user_id", "requested_at"),
+        accounts.join(logins, "username").select("user_id", "last_login"),
+    ]
+    seen = union_all(rows.toDF("user_id", "seen_at") for rows in signs)
+    last_seen = seen.groupBy("user_id").agg(F.max("seen_at").alias("last_active_at"))
+    idle = last_seen.where(F.col("last_active_at") < F.lit(as_of - limit))
+    at_risk = live(accounts).where(F.col("role_id") != presets.ADMIN_ROLE_ID).select("user_id")
+    expired = materialize(matching(idle, "user_id", at_risk))
+    stamps = expired.select("user_id", F.lit(as_of).alias("deleted_at"))
+    return Change({"accounts": overlay(accounts, "user_id", stamps)}, expired)
+
+
 def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
     """Move accounts to free ids, and every foreign key with them.
 
@@ -140,7 +167,8 @@ def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
 def create_roles(catalog: Catalog, requests: DataFrame) -> Change:
     """Add roles from (request_id, nom_role) rows, refusing names that are null or taken."""
     status = first_that_holds({"invalid": lacks_any("nom_role")})
-    return _insert_named(catalog, "roles", "nom_role", requests.select("request_id", "nom_role", status.alias("status")))
+    judged = requests.select("request_id", "nom_role", status.alias("status"))
+    return _insert_named(catalog, "roles", "nom_role", judged)
 
 
 def rename_roles(catalog: Catalog, requests: DataFrame) -> Change:

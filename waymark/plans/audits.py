@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark import presets
+from waymark.functions.geo import distance_m, is_located
 from waymark.functions.parsing import nan_as_null
 from waymark.functions.privacy import is_identifiable, names_a_person
 from waymark.functions.text import empty_as_null, has_text, or_default, split_once, strip
 from waymark.operators.columns import live, select_renamed, union_all
 from waymark.operators.constraints import violations
 from waymark.operators.dedupe import keep_last
-from waymark.operators.lookups import count_children, flag_known, per_key
+from waymark.operators.lookups import count_children, flag_known
 from waymark.operators.maintenance import first_that_holds
 from waymark.operators.ordering import with_previous
 from waymark.plans import cleaning, views
@@ -129,6 +130,35 @@ def homonyms(communes: DataFrame, activity_feed: DataFrame) -> DataFrame:
     )
 
 
+def misplaced_sites(catalog: Catalog, radius_km: float = 50, min_sites: int = 3) -> DataFrame:
+    """The live sites that lie far from the rest of their commune: "swapped", "impossible" or just "far".
+
+    A commune's centre is the mean of its sites in the one-degree cell that holds most of them, which
+    outliers can't move. Without ``min_sites`` in that cell, a commune is not judged.
+    """
+    sites = live(catalog["sites"]).select("site_id", "commune_id", "latitude", "longitude")
+    cells = sites.where(is_located()).groupBy("commune_id", F.floor("latitude"), F.floor("longitude"))
+    cells = cells.agg(
+        F.count("*").alias("n_sites"),
+        F.max("site_id").alias("last_site"),
+        F.avg("latitude").alias("centre_latitude"),
+        F.avg("longitude").alias("centre_longitude"),
+    ).select("commune_id", "n_sites", "last_site", "centre_latitude", "centre_longitude")
+    centres = keep_last(cells.where(F.col("n_sites") >= min_sites), ["commune_id"], ["n_sites", "last_site"])
+
+    def km_from_centre(latitude: str, longitude: str) -> Column:
+        metres = distance_m("centre_latitude", "centre_longitude", latitude, longitude)
+        return F.when(is_located(latitude, longitude), metres / 1000)
+
+    positioned = sites.dropna().where((F.col("latitude") != 0) & (F.col("longitude") != 0))
+    measured = positioned.join(centres, "commune_id").withColumn("distance_km", km_from_centre("latitude", "longitude"))
+    is_impossible = F.col("distance_km").isNull()
+    is_swapped = km_from_centre("longitude", "latitude") <= radius_km
+    verdict = first_that_holds({"swapped": is_swapped, "impossible": is_impossible}, "far").alias("verdict")
+    misplaced = measured.where(is_impossible | (F.col("distance_km") > radius_km))
+    return misplaced.select(*sites.columns, "distance_km", verdict)
+
+
 def translation_coverage(catalog: Catalog, translations: DataFrame) -> DataFrame:
     """Per department, how far the cleaned translations cover its communes and its live sites."""
     offers = translations.where(has_text("nom_commune") & (F.col("nom_commune_breton") != ""))

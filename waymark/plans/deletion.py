@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waymark import presets
 from waymark.operators.columns import union_all
-from waymark.operators.lookups import count_children, flag_known, per_key, matching, without
+from waymark.operators.lookups import count_children, flag_known, matching, per_key, without
 from waymark.operators.maintenance import Change, first_that_holds, rejected, remap
 from waymark.plans.requests import unknown_targets
 from waymark.runtime import materialize

@@ -9,7 +9,7 @@ from waymark.functions.text import normalize_name, or_default
 from waymark.operators import graph, spatial
 from waymark.operators.columns import live, select_renamed, stack_tagged
 from waymark.operators.cooccurrence import top_partners
-from waymark.operators.lookups import per_key, matching
+from waymark.operators.lookups import matching, per_key
 from waymark.operators.ordering import top_per_group, with_previous
 from waymark.operators.sketches import quantile_estimates
 from waymark.plans.views import VISIT_ORDER, placed_sites
@@ -93,8 +93,10 @@ def match_activities_to_pois(activity_feed: DataFrame, poi_feed: DataFrame, radi
         points = rows.select(F.col("row_pos").alias("id"), normalize_name(name).alias("name"), *_POSITION)
         return materialize(points).where(is_located() & (F.col("name") != ""))
 
+    activities = comparable(activity_feed, "nom_site")
     pois = comparable(poi_feed.withColumns({name: parse_number(name) for name in _POSITION}), "nom_du_poi")
-    matches = spatial.nearest_and_count(comparable(activity_feed, "nom_site"), pois, ["name"], radius_m)
+    namesakes = matching(pois, "name", per_key(activities, ["name"]))
+    matches = spatial.nearest_and_count(activities, namesakes, ["name"], radius_m)
     return matches.toDF("activity_pos", "poi_pos", "distance_m", "n_matches")
 
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark import presets
@@ -13,6 +14,7 @@ from waymark.operators.dedupe import keep_first
 from waymark.operators.lookups import per_key, without
 from waymark.operators.maintenance import Change, assign_ids, first_that_holds, rejected
 from waymark.plans.merging import TRANSLATION_ORDER
+from waymark.runtime import concurrently
 from waymark.schemas import CATALOG, INT, LONG, TEXT, struct_of
 from waymark.sources.catalog import Catalog
 
@@ -76,33 +78,50 @@ def upsert_departments(
     )
 
 
-def _commune_identity() -> Column:
-    """A commune is known by its code, or by name and department if it has none."""
+def _with_identity(communes: DataFrame) -> DataFrame:
+    """A commune is known by its code, or by its name and its department's if it has none."""
     has_code = has_text("code_insee")
-    by_name = F.struct("nom_commune", "department_id")
-    return F.struct(F.when(has_code, F.col("code_insee")).alias("code"), F.when(~has_code, by_name).alias("name"))
-
-
-def insert_communes(catalog: Catalog, wide: DataFrame, departments: DataFrame) -> DataFrame:
-    """All communes after the load, with ``is_new``. The stored commune, else the first row, wins a code."""
-    columns = ["nom_commune", "nom_commune_breton", "code_insee", "label_cite_caractere", "department_id"]
-    department_ids = _id_by_name(departments, "nom_department", "department_id")
-    candidates = _ranked(wide).where(has_text("nom_commune")).join(department_ids, "nom_department")
-    candidates = candidates.select(_commune_identity().alias("identity"), *columns, *_ROW_ORDER)
-    firsts = keep_first(candidates, ["identity"], _ROW_ORDER)
-    new = without(firsts, "identity", catalog["communes"].select(_commune_identity()))
+    names = F.when(~has_code, F.struct("nom_commune", "nom_department")).alias("names")
+    return communes.withColumn("identity", F.struct(F.when(has_code, F.col("code_insee")).alias("code"), names))
+
+
+def new_communes(catalog: Catalog, wide: DataFrame) -> DataFrame:
+    """The communes that the catalogue lacks, with new ids. The first row of a code wins."""
+    columns = ["nom_commune", "nom_commune_breton", "code_insee", "label_cite_caractere", "nom_department"]
+    stored = _with_identity(catalog["communes"].join(catalog["departments"], "department_id", "left"))
+    candidates = _with_identity(_ranked(wide).where(has_text("nom_commune") & has_text("nom_department")))
+    firsts = keep_first(candidates.select("identity", *columns, *_ROW_ORDER), ["identity"], _ROW_ORDER)
+    new = without(firsts, "identity", stored.select("identity"))
     new = assign_ids(new, "commune_id", catalog.last_id("communes"), _ROW_ORDER).select("commune_id", *columns)
-    new = new.withColumns({name: empty_as_null(name) for name in ("nom_commune_breton", "code_insee")})
+    return new.withColumns({name: empty_as_null(name) for name in ("nom_commune_breton", "code_insee")})
+
+
+def load_areas(catalog: Catalog, wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All departments after the load, as ``upsert_departments`` gives them, and all communes, with ``is_new``."""
+    steps = {"departments": upsert_departments, "communes": new_communes}
+    found = concurrently(wide.sparkSession, {name: partial(step, catalog, wide) for name, step in steps.items()})
+    department_ids = _id_by_name(found["departments"], "nom_department", "department_id")
+    new = found["communes"].join(department_ids, "nom_department").drop("nom_department")
     stored = catalog["communes"].withColumn("is_new", F.lit(False))
-    return stored.unionByName(new.withColumn("is_new", F.lit(True)))
+    return found["departments"], stored.unionByName(new.withColumn("is_new", F.lit(True)))
 
 
-def judge_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame) -> DataFrame:
+def _with_commune_id(wide: DataFrame, communes: DataFrame, use_codes: bool) -> DataFrame:
+    resolved = wide.join(_id_by_name(communes, "nom_commune", "commune_id"), "nom_commune", "left")
+    if not use_codes:
+        return resolved
+    keys = ["nom_commune", "code_insee"]
+    coded = per_key(communes.where(has_text(keys[0]) & has_text(keys[1])), keys, F.max("commune_id").alias("coded_id"))
+    return resolved.join(coded, keys, "left").withColumn("commune_id", F.coalesce("coded_id", "commune_id"))
+
+
+def judge_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame, use_codes: bool = False) -> DataFrame:
     """The distinct sites of the wide table with their ``status``, and a new ``site_id`` if it is "loaded".
 
-    A site finds its commune by name alone. ``audits.homonyms`` measures what that costs.
+    A site finds its commune by name, and ``audits.homonyms`` measures what that costs. With ``use_codes``,
+    its code decides between communes of the same name.
     """
-    resolved = wide.join(_id_by_name(communes, "nom_commune", "commune_id"), "nom_commune", "left")
+    resolved = _with_commune_id(wide, communes, use_codes)
     # An id stands for its name, so incoming and stored sites can meet in a single aggregation.
     unresolved_name = F.when(F.col("commune_id").isNull(), F.col("nom_commune")).alias("unresolved_name")
     incoming = resolved.select(*SITE_VALUES, "commune_id", unresolved_name, "origin", "row_pos")
@@ -150,7 +169,7 @@ def unresolved_communes(wide: DataFrame, communes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Load:
-    """The results of ``upsert_departments``, ``insert_communes`` and ``judge_sites`` for one wide table."""
+    """The results of ``load_areas`` and ``judge_sites`` for one wide table."""
 
     departments: DataFrame
     communes: DataFrame
@@ -170,11 +189,10 @@ class Load:
         )
 
 
-def plan_load(catalog: Catalog, wide: DataFrame) -> Load:
+def plan_load(catalog: Catalog, wide: DataFrame, use_codes: bool = False) -> Load:
     """Load parents before children. The wide table is read three times, so it should be a stored one."""
-    departments = upsert_departments(catalog, wide)
-    communes = insert_communes(catalog, wide, departments)
-    return Load(departments, communes, judge_sites(catalog, wide, communes), catalog["sites"])
+    departments, communes = load_areas(catalog, wide)
+    return Load(departments, communes, judge_sites(catalog, wide, communes, use_codes), catalog["sites"])
 
 
 def table_sizes(catalog: Mapping[str, DataFrame]) -> DataFrame:

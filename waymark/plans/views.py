@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waymark import presets
 from waymark.functions.privacy import mask_name
 from waymark.operators.columns import live, select_renamed, stack_tagged
-from waymark.operators.lookups import per_key, matching
+from waymark.operators.lookups import matching, per_key
 from waymark.operators.maintenance import first_that_holds
 from waymark.operators.ordering import with_group_position
 from waymark.sources.catalog import Catalog

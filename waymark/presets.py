@@ -95,11 +95,15 @@ SEED_DEPARTMENTS = (("Côtes-d'Armor", "Aodoù-an-Arvor"),)
 
 # The roles of a new catalogue, by id.
 SEED_ROLES = ((1, "admin"), (2, "visiteur"), (3, "prestataire"))
+ADMIN_ROLE_ID = 1
 VISITOR_ROLE_ID = 2
 
 # How long a soft-deleted row is kept.
 RETENTION = timedelta(days=30)
 
+# How long an account that nobody uses is kept.
+INACTIVITY_LIMIT = timedelta(days=3 * 365)
+
 # More attempts than this, with no longer pause between two of them, are a burst.
 MAX_LOGIN_ATTEMPTS = 5
 LOGIN_BURST_GAP = timedelta(minutes=10)

@@ -36,6 +36,13 @@ class Catalog(Mapping[str, DataFrame]):
         """The given tables. The others are as in a new catalogue: empty, but for the three roles."""
         return cls(lambda name: tables[name] if name in tables else _new_table(spark, name))
 
+    @classmethod
+    def exported(cls, spark: SparkSession, folder: str | None) -> "Catalog":
+        """The tables in a folder of exports, which has no roles. Without a folder, a new catalogue."""
+        if folder is None:
+            return cls.of(spark)
+        return cls(lambda name: seed_roles(spark) if name == "roles" else read_table(spark, folder, name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._open_table(name)
@@ -64,7 +71,7 @@ class CatalogStore:
 
     def __init__(self, spark: SparkSession, root: str, exports: str | None = None):
         self.spark = spark
-        self.exports = exports
+        self.exports = Catalog.exported(spark, exports)
         self.tables = TableStore(spark, root)
         self.current = self._open()
 
@@ -73,19 +80,11 @@ class CatalogStore:
 
     def _open(self) -> Catalog:
         stored = {name: self.tables.read(name) for name in self.tables.entries}
-
-        def open_table(name: str) -> DataFrame:
-            if name in stored:
-                return stored[name]
-            if self.exports is None or name == "roles":
-                return _new_table(self.spark, name)
-            return read_table(self.spark, self.exports, name)
-
         last_ids = dict(self._note("spent_ids"))
         for name, entry in self.tables.entries.items():
             if entry["max_id"] is not None:
                 last_ids[name] = max(last_ids[name], entry["max_id"])
-        return Catalog(open_table, last_ids)
+        return Catalog(lambda name: stored[name] if name in stored else self.exports[name], last_ids)
 
     def holds(self, name: str) -> bool:
         return name in self.tables.entries

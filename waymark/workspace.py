@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import cached_property, reduce
 from operator import or_
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,13 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str | None, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.output_dir = str(output_dir or scratch_path(spark)).rstrip("/")
+        self.output_dir = output_dir
+        self._lock = Lock()
 
     def path(self, relative: str) -> str:
-        return f"{self.output_dir}/{relative}"
+        with self._lock:
+            self.output_dir = self.output_dir or scratch_path(self.spark)
+        return f"{str(self.output_dir).rstrip('/')}/{relative}"
 
     def source(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -47,7 +51,7 @@ class Workspace:
 
     @property
     def catalog(self) -> Catalog:
-        return self.store.current
+        return self.store.current if self.output_dir else Catalog.exported(self.spark, self.data_dir)
 
     def snapshot(self, stage: str) -> Snapshot:
         return Snapshot(self.spark, self.path(f"snapshots/{stage}"))
