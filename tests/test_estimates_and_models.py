@@ -39,7 +39,8 @@ def test_frequent_values(spark, data):
 
 def test_quantile_estimates(spark, data_root):
     data, values = str(data_root / "sf0.1"), defaultdict(list)
-    sites = "SELECT department_id, latitude, longitude FROM sites JOIN communes USING (commune_id) WHERE deleted_at IS NULL"
+    sites = """SELECT department_id, latitude, longitude
+               FROM sites JOIN communes USING (commune_id) WHERE deleted_at IS NULL"""
     for department, name, value in exact(data, f"FROM (UNPIVOT ({sites}) ON latitude, longitude) WHERE value <> 0"):
         values[department, name].append(value)
     estimates = rows_of(analyze.approx_site_quantiles(spark, data))

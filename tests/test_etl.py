@@ -1,4 +1,7 @@
-"""The way from feeds to catalogue: its rules on small inputs, and its behaviour across runs."""
+"""The way from feeds to catalogue: its rules on small inputs, and its behaviour across runs.
+
+The people and the corrupted responses are made up for the tests.
+"""
 
 from dataclasses import replace
 

@@ -1,3 +1,5 @@
+"""Column functions. The people and the corrupted values are made up for the tests."""
+
 import html
 
 import pytest

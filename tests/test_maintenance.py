@@ -190,7 +190,8 @@ def test_repairs_leave_no_dangling_key_and_no_repeated_stop(spark, awkward_dir,
 
 
 def test_merged_sites_hand_over_their_stops(spark):
-    sites = [{"site_id": number, "nom_site": name, "commune_id": 1} for number, name in enumerate(["Bal 1", "BAL-1", "Bal 2"])]
+    names = ["Bal 1", "BAL-1", "Bal 2"]
+    sites = [{"site_id": number, "nom_site": name, "commune_id": 1} for number, name in enumerate(names)]
     catalog = catalog_of(spark, sites=sites, itinerary_stops=[(1, 1, 0, 9), (2, 1, 1, 3), (3, 2, 1, 1), (4, 2, 2, 2)])
     change = repairs.merge_duplicate_sites(catalog, DEFAULT_RUN_TIME)
     assert column_of(change.tables["sites"], "deleted_at", "site_id") == [None, DEFAULT_RUN_TIME, None]

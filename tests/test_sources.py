@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, frame, rows_of, table
+from tests.helpers import assert_rows, at, frame, rows_of, settings, table
 from waymark.plans.merging import type_site_snapshot
 from waymark.runtime import materialize, shared_folder
 from waymark.sources.catalog import CatalogStore
@@ -55,6 +55,14 @@ def test_delimited_files_pad_short_records_and_reject_long_ones(spark, tmp_path)
     assert [Path(name).name for (name,) in rows_of(feed.rejects, "file_name")] == ["a.csv", "b.csv"]
 
 
+def test_a_file_that_is_read_in_blocks_keeps_its_order(spark, tmp_path):
+    lines = [";".join(GAZETTEER_FILES.headers), *(f"01;Ain;{number};Bourg" for number in range(500))]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        rows = read_delimited(spark, str(tmp_path), GAZETTEER_FILES, quoted_line_breaks=False).rows
+        assert rows_of(rows, "row_pos", "code_insee") == [(number, str(number)) for number in range(500)]
+
+
 def test_delimited_files_type_their_coordinates_but_not_their_codes(spark, tmp_path):
     (tmp_path / "a.csv").write_text(";".join(ACTIVITY_FILES.headers.values()) + "\n;Voile;48.5;4,5;01001")
     rows = read_delimited(spark, str(tmp_path / "a.csv"), ACTIVITY_FILES).rows
@@ -76,7 +84,8 @@ def test_documents_with_different_keys(spark, tmp_path):
 
 @pytest.mark.parametrize("byte_order_mark", [False, True])
 def test_csv_snapshots_round_trip_exactly(spark, tmp_path, byte_order_mark):
-    rows = [(text, 2**40 + i, 0.1 + i, at("2024-03-10T05:45:00.000123"), i > 3, text) for i, text in enumerate(AWKWARD_TEXTS)]
+    instant = at("2024-03-10T05:45:00.000123")
+    rows = [(text, 2**40 + i, 0.1 + i, instant, i > 3, text) for i, text in enumerate(AWKWARD_TEXTS)]
     rows += [(None, None, math.nan, None, None, None), (None,) * 6]
     written = frame(spark, "a string, i bigint, x double, t timestamp, f boolean, z string", rows).coalesce(1)
     Snapshot(spark, str(tmp_path)).overwrite(written, byte_order_mark)
@@ -103,7 +112,8 @@ def test_a_snapshot_is_superseded_only_by_a_write_that_succeeds(spark, tmp_path)
 
 def test_a_foreign_site_snapshot_is_typed_and_completed(spark, tmp_path):
     path = tmp_path / "sites.csv"
-    path.write_text('"nom_site",latitude,est_lieu,updated_at,code_insee\nA,1.5, VRAI,2020-01-02 03:04:05,01001\n,x,oui,,\n', "utf-8-sig")
+    header = '"nom_site",latitude,est_lieu,updated_at,code_insee'
+    path.write_text(f"{header}\nA,1.5, VRAI,2020-01-02 03:04:05,01001\n,x,oui,,\n", encoding="utf-8-sig")
     now = at("2024-02-15")
     typed = type_site_snapshot(read_csv_text(spark, str(path)), now)
     assert rows_of(

@@ -23,7 +23,7 @@ def unresolved_communes(
 ) -> DataFrame:
     """List the commune names that a load would find no id for, with the source rows each would cost."""
     work = Workspace(spark, data_dir, output_dir)
-    wide = stages.wide_table(work, as_of)
+    wide = materialize(stages.wide_table(work, as_of))
     _, communes = loading.load_areas(work.catalog, wide)
     return loading.unresolved_communes(wide, communes)
 
@@ -34,13 +34,15 @@ def feed_row_fates(
     """Say for every raw site row whether a load would store it, or where it would be lost and why."""
     work = Workspace(spark, data_dir, output_dir)
     pois = stages.pois(work, as_of)
-    sources = stages.cleaned_sources(work, as_of, pois=lambda: pois.screened.select(*pois.columns))
-    wide = materialize(stages.merge(work, sources | {"pois": sources["pois"].where(pois.is_kept)}))
+    screened = materialize(pois.screened.select(*pois.columns))
+    activities = materialize(stages.activities(work, as_of).rows)
+    lookups = stages.stored_lookups(work)
+    wide = materialize(stages.merge(work, pois=screened.where(pois.is_kept), activities=activities, **lookups))
     return audits.row_fates(
         poi_feed=work.source("poi_feed"),
         activity_feed=work.source("activity_feed"),
-        screened_pois=sources["pois"],
-        activities=sources["activities"],
+        screened_pois=screened,
+        activities=activities,
         judged=loading.plan_load(work.catalog, wide).judged_sites,
     )
 

@@ -95,5 +95,5 @@ def merge_sources(
     With ``from_snapshots``, nothing is cleaned anew, and a missing snapshot is an error.
     """
     work = Workspace(spark, data_dir, output_dir)
-    wide = stages.merge(work, {} if from_snapshots else stages.cleaned_sources(work, as_of))
+    wide = stages.merge(work) if from_snapshots else stages.wide_table(work, as_of)
     return work.snapshot("wide").overwrite(wide).drop(*merging.TRANSLATION_ORDER)

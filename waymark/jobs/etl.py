@@ -121,5 +121,5 @@ def run_full_etl(
     sources = _sources(work, locations or SourceLocations.in_folder(data_dir), as_of)
     chains = {name: partial(_extract_and_clean, work, name, source) for name, source in sources.items()}
     work.report("extracts_used", concurrently(spark, chains))
-    stages.load_catalog(work, work.snapshot("wide").overwrite(stages.merge(work, {})))
+    stages.load_catalog(work, work.snapshot("wide").overwrite(stages.merge(work)))
     return views.public_sites(work.catalog)

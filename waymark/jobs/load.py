@@ -8,6 +8,7 @@ from waymark.jobs import stages
 from waymark.operators.maintenance import Change
 from waymark.plans import loading, repairs
 from waymark.presets import DEFAULT_RUN_TIME
+from waymark.runtime import materialize
 from waymark.workspace import Workspace
 
 
@@ -24,8 +25,7 @@ def load_departments(
 ) -> DataFrame:
     """Upsert the departments of the wide table by name. Stored ones keep their id."""
     work = Workspace(spark, data_dir, output_dir)
-    wide = stages.merge(work, stages.cleaned_sources(work, as_of))
-    departments = loading.upsert_departments(work.catalog, wide)
+    departments = loading.upsert_departments(work.catalog, stages.wide_table(work, as_of))
     return work.commit("load_departments", Change({"departments": departments}, departments))
 
 
@@ -34,7 +34,7 @@ def load_communes(
 ) -> DataFrame:
     """Insert the communes of the wide table whose code is new, along with the departments they need."""
     work = Workspace(spark, data_dir, output_dir)
-    departments, communes = loading.load_areas(work.catalog, stages.wide_table(work, as_of))
+    departments, communes = loading.load_areas(work.catalog, materialize(stages.wide_table(work, as_of)))
     return work.commit("load_communes", Change({"departments": departments, "communes": communes}, communes))
 
 
@@ -43,7 +43,7 @@ def load_sites(
 ) -> DataFrame:
     """Append the new sites of the wide table, along with the communes and departments they need."""
     work = Workspace(spark, data_dir, output_dir)
-    load = loading.plan_load(work.catalog, stages.wide_table(work, as_of))
+    load = loading.plan_load(work.catalog, materialize(stages.wide_table(work, as_of)))
     return work.commit("load_sites", load.as_change()).select(
         "site_id",
         "origin",
@@ -75,7 +75,7 @@ def load_catalog(
     work = Workspace(spark, data_dir, output_dir)
     snapshot = work.snapshot("wide")
     if not from_snapshots:
-        snapshot.overwrite(stages.merge(work, stages.cleaned_sources(work, as_of)))
+        snapshot.overwrite(stages.wide_table(work, as_of))
     return stages.load_catalog(work, snapshot.read())
 
 

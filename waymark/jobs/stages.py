@@ -1,13 +1,12 @@
 """Steps of the way from feeds to catalogue that several jobs share."""
 
-from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.columns import empty_rows, literal_rows
+from waymark.operators.columns import literal_rows
 from waymark.operators.maintenance import missing_seeds
 from waymark.plans import cleaning, extraction, loading, merging, staging
 from waymark.plans.cleaning import Cleaned
@@ -84,31 +83,27 @@ def publish_cleaned(work: Workspace, source: str, cleaned: Cleaned) -> DataFrame
     return rows
 
 
-def cleaned_sources(work: Workspace, as_of: datetime, **known: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """The five sources, cleaned straight from the input tables. ``known`` replaces some of them.
-
-    They are stored, so that Spark knows the true size of the lookups when it plans the merge.
-    """
-    plans = {
-        "pois": lambda: pois(work, as_of).rows,
-        "activities": lambda: activities(work, as_of).rows,
-        "labels": lambda: labels(work).rows,
-        "gazetteer": lambda: official_communes(work),
-        "translations": lambda: translations(work).rows,
-    }
-    tasks = {name: lambda plan=plan: materialize(plan()) for name, plan in (plans | known).items()}
-    return concurrently(work.spark, tasks)
+def stored_lookups(work: Workspace) -> dict[str, DataFrame]:
+    """The three sources that sites are enriched from. Once stored, Spark knows whether it can broadcast them."""
+    return concurrently(
+        work.spark,
+        {
+            "labels": lambda: materialize(labels(work).rows),
+            "gazetteer": lambda: materialize(official_communes(work)),
+            "translations": lambda: materialize(translations(work).rows),
+        },
+    )
 
 
-def merge(work: Workspace, given: Mapping[str, DataFrame]) -> DataFrame:
+def merge(work: Workspace, **given: DataFrame) -> DataFrame:
     """The wide table from the given cleaned sources and the snapshots of the others, which must exist."""
-    sources = {name: given[name] if name in given else work.snapshot(f"clean_{name}").read() for name in SOURCES}
-    return merging.merge_sources(**sources)
+    snapshots = {name: work.snapshot(f"clean_{name}").read() for name in SOURCES if name not in given}
+    return merging.merge_sources(**given, **snapshots)
 
 
 def wide_table(work: Workspace, as_of: datetime) -> DataFrame:
-    """The wide table of the input tables, stored for a load to read."""
-    return materialize(merge(work, cleaned_sources(work, as_of)))
+    """The wide table straight from the input tables. The site feeds are cleaned and enriched in one go."""
+    return merge(work, pois=pois(work, as_of).rows, activities=activities(work, as_of).rows, **stored_lookups(work))
 
 
 def absent_tables(work: Workspace) -> dict[str, DataFrame]:

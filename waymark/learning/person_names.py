@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.privacy import names_a_person
 from waymark.functions.text import contains_any, or_default
+from waymark.operators.columns import union_all
 from waymark.operators.lookups import per_key
 from waymark.runtime import materialize, materialize_measured
 
@@ -40,35 +41,39 @@ class Detected:
     figures: dict[str, float | int | None]
 
 
-def _word_pairs(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """One row per two words with only white space between them: ``pair``, its first ``word``, ``is_cued``."""
-    spaced = texts.withColumn("text", F.regexp_replace("text", r"[\h\v]{2,}|[\h\v&&[^ ]]", " "))
-    pairs = F.regexp_extract_all("text", F.lit(rf"(?=({_WORD} {_WORD})){_WORD} |{_WORD}"), 1)
+def _tokenized(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """Each text as its ``tokens`` between white space, and the names that are ``cued`` in it."""
     # A cue vouches only for capitalized words: "chez le boulanger" names nobody.
     capitalized = rf"(?=\p{{Lu}}){_WORD}"
     cued_name = rf"(?U)\b(?i:{'|'.join(map(re.escape, cues))}) ({capitalized} {capitalized})"
-    cued = F.when(contains_any("lowered", cues), F.regexp_extract_all("text", F.lit(cued_name), 1))
-    listed = spaced.withColumn("lowered", F.lower("text")).withColumn("cued", cued)
-    listed = listed.withColumn("pair", F.explode_outer(pairs)).where(F.col("pair") != "")
-    word = F.lower(F.substring_index("pair", " ", 1))
-    is_cued = F.array_contains("cued", F.col("pair")).eqNullSafe(True)
-    return listed.withColumns({"word": word, "is_cued": is_cued}).drop("text", "lowered", "cued")
+    cued = F.regexp_extract_all(F.array_join("tokens", " "), F.lit(cued_name), 1)
+    split = texts.withColumns({"tokens": F.split("text", r"[\h\v]+"), "lowered": F.lower("text")})
+    return split.withColumn("cued", F.when(contains_any("lowered", cues), cued)).drop("text", "lowered")
 
 
-def _ending() -> Column:
-    return F.right("word", F.lit(_ENDING_LETTERS))
+def _learn_chances(tokenized: DataFrame, is_train: Column) -> DataFrame:
+    """(token, chance) for every token that ends in a word, from the train texts alone.
 
-
-def _learn_chances(pairs: DataFrame, is_train: Column) -> DataFrame:
-    """(word, chance) for every word, from the train pairs alone."""
-    words = pairs.groupBy("word").agg(
-        F.count_if(is_train).alias("n_uses"), F.count_if(is_train & F.col("is_cued")).alias("n_cued")
+    Tokens are counted as they are. Case and punctuation are dealt with once per distinct token.
+    """
+    leading = F.slice("tokens", 1, F.size("tokens") - 1)
+    cued = F.transform("cued", lambda name: F.substring_index(name, " ", 1))
+    counts = union_all(
+        tokenized.withColumn("token", F.explode_outer(tokens)).groupBy("token").agg(F.count_if(is_train).alias(name))
+        for name, tokens in (("n_uses", leading), ("n_cued", cued))
     )
-    words = materialize(words.withColumn("ending", _ending()))
+    counts = materialize(counts.withColumn("word", F.lower(_last_word("token")))).where(F.col("word") != "")
+    words = counts.groupBy("word").agg(*(or_default(F.sum(name), 0).alias(name) for name in ("n_uses", "n_cued")))
+    words = words.withColumn("ending", F.right("word", F.lit(_ENDING_LETTERS)))
     share = F.try_divide("n_cued", "n_uses")
     endings = per_key(words, ["ending"], (F.sum(share) / (F.count(share) + 1)).alias("prior"))
     chance = (F.col("n_cued") + _PRIOR_USES * or_default("prior", 0.0)) / (F.col("n_uses") + _PRIOR_USES)
-    return words.join(endings, "ending").select("word", chance.alias("chance"))
+    chances = words.join(endings, "ending").select("word", chance.alias("chance"))
+    return counts.dropna(subset="n_uses").join(chances, "word").select("token", "chance")
+
+
+def _last_word(token: str) -> Column:
+    return F.regexp_extract(token, rf"(?<!\p{{L}}){_WORD}\z", 0)
 
 
 def detect(texts: DataFrame, cues: Sequence[str] = CUES, threshold: float = 0.25) -> Detected:
@@ -80,22 +85,23 @@ def detect(texts: DataFrame, cues: Sequence[str] = CUES, threshold: float = 0.25
     """
     key = ["origin", "row_pos", "field"]
     is_test = F.col("row_pos") % TEST_EVERY == 0
-    pairs = _word_pairs(texts, cues)
-    given_names = materialize(_learn_chances(pairs, ~is_test).where(F.col("chance") >= threshold))
+    tokenized = _tokenized(texts.withColumn("rule_matches", names_a_person("text")), cues)
+    given_names = materialize(_learn_chances(tokenized, ~is_test).where(F.col("chance") >= threshold))
 
-    is_found = F.col("chance").isNotNull()
-    mentions = pairs.join(given_names, "word", "left").where(is_found | F.col("is_cued"))
+    following = F.slice("tokens", 2, F.size("tokens")).alias("next")
+    pairs = tokenized.select(*key, F.inline_outer(F.arrays_zip(F.col("tokens").alias("token"), following)))
+    mentions = pairs.join(given_names, "token").withColumn("surname", F.regexp_substr("next", F.lit(rf"\A{_WORD}")))
     per_text = mentions.groupBy(*key).agg(
-        F.sort_array(F.collect_set(F.when(is_found, F.col("pair")))).alias("person_names"),
-        F.max("chance").alias("person_score"),
-        F.count_if(is_test & F.col("is_cued")).alias("n_held_out"),
-        F.count_if(is_test & F.col("is_cued") & is_found).alias("n_recalled"),
+        F.sort_array(F.collect_set(F.concat(_last_word("token"), F.lit(" "), "surname"))).alias("person_names"),
+        F.max(F.when(F.col("surname").isNotNull(), F.col("chance"))).alias("person_score"),
     )
+    held_out = F.when(is_test, F.array_distinct("cued"))
+    n_recalled = F.array_size(F.array_intersect(held_out, "person_names"))
     has_person, by_rule = F.col("has_person"), F.col("rule_matches")
-    judged = texts.select(*key, names_a_person("text").alias("rule_matches")).join(per_text, key, "left")
+    judged = tokenized.select(*key, "cued", "rule_matches").join(per_text, key, "left")
     stored, figures = materialize_measured(
         judged.withColumn("has_person", F.col("person_score").isNotNull()),
-        held_out_recall=F.try_divide(F.sum("n_recalled"), F.sum("n_held_out")),
+        held_out_recall=F.try_divide(or_default(F.sum(n_recalled), 0), F.sum(F.array_size(held_out))),
         n_found_by_both=F.count_if(has_person & by_rule),
         n_missed_by_rule=F.count_if(has_person & ~by_rule),
         n_masked_needlessly=F.count_if(~has_person & by_rule),

@@ -15,6 +15,8 @@ from waymark.runtime import materialize_measured
 # Every fifth labelled row is held out to measure accuracy.
 TEST_EVERY = 5
 
+# The model has one weight per label and feature. Of more labels than this, it learns the commonest.
+MAX_LABELS = 500
 _N_FEATURES = 1 << 16
 
 # A name is short and to the point, so each of its words counts as this many of the description.
@@ -46,7 +48,7 @@ def _with_chances(rows: DataFrame, labels: list[str]) -> DataFrame:
     featured = hashing.transform(rows.withColumn("terms", _terms()))
     label_index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
     train = featured.where(F.col("split") == "train").select("features", label_index.alias("label_index"))
-    model = NaiveBayes(labelCol="label_index").fit(train)
+    model = NaiveBayes(labelCol="label_index").fit(train.where(F.col("label_index") >= 0))
     return model.transform(featured).select(*rows.columns, vector_to_array("probability").alias("chances"))
 
 
@@ -57,9 +59,8 @@ def classify(rows: DataFrame, key: str, label: Column) -> Classified:
     """
     split = first_that_holds({"unlabelled": label.isNull(), "test": F.col(key) % TEST_EVERY == 0}, "train")
     rows = rows.select(key, split.alias("split"), label.alias("label"), "nom_site", "description")
-    frequencies = dict(rows.where(F.col("split") == "train").groupBy("label").count().collect())
-    labels = sorted(frequencies)
-    commonest = max(labels, key=frequencies.get, default=None)
+    frequencies = rows.where(F.col("split") == "train").groupBy("label").count()
+    labels = [row.label for row in frequencies.orderBy(F.desc("count"), "label").take(MAX_LABELS)]
 
     names = F.lit(labels).cast("array<string>")
     predicted = F.get(names, F.array_position("chances", F.array_max("chances")).cast("int") - 1)
@@ -75,7 +76,7 @@ def classify(rows: DataFrame, key: str, label: Column) -> Classified:
         scored,
         n_test=F.count_if(is_test),
         test_accuracy=accuracy(F.col("predicted")),
-        baseline_accuracy=accuracy(F.lit(commonest)),
+        baseline_accuracy=accuracy(F.get(names, 0)),
     )
     return Classified(stored, figures)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waymark.operators.columns import union_all
 from waymark.operators.dedupe import repeated_rows
-from waymark.operators.lookups import without
+from waymark.operators.lookups import flag_known
 from waymark.schemas import CATALOG, Table
 
 
@@ -35,8 +35,8 @@ def _table_findings(
 
     for link in table.foreign_keys:
         parent = parents[link.parent]
-        dangling = without(rows.dropna(subset=link.column), link.column, parent.select(parent.columns[0]))
-        yield _finding(dangling, link.column, "foreign_key")
+        linked = flag_known(rows.dropna(subset=link.column), link.column, parent, parent.columns[0], "_has_parent")
+        yield _finding(linked.where(~F.col("_has_parent")), link.column, "foreign_key")
 
 
 def violations(

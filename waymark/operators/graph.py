@@ -4,7 +4,7 @@ Every step is a join or a pre-aggregated ``groupBy``, so a node with a third of
 bottleneck. Every iteration is stored, so a lost executor costs at most one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import or_default
@@ -21,32 +21,33 @@ def _undirected(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a pseudo-random order."""
-    src, dst = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.when(src <= dst, F.col("src")).otherwise(F.col("dst")).alias("component"),
-        F.least(src, dst).alias("priority"),
-    )
-    return offers.groupBy("node").agg(F.min_by("component", "priority").alias("component"))
+    """(node, component): in a pseudo-random order, the earlier of a node's first neighbour and that one's."""
+
+    def place(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    neighbours = edges.toDF("node", "other").unionByName(edges.toDF("other", "node"))
+    firsts = materialize(neighbours.groupBy("node").agg(F.min_by("other", place("other")).alias("first")))
+    hops = firsts.join(firsts.toDF("first", "second"), "first")
+    leader = F.when(place("first") <= place("second"), F.col("first")).otherwise(F.col("second"))
+    return hops.select("node", leader.alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node with an edge to another. A component is named after one of its nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into its leader's
-    leader, which shrinks the graph by a constant factor whatever its shape. A chain of any length
-    takes a logarithmic number of passes, and finished components drop out early.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into a leader
+    nearby, which shrinks the graph by a constant factor. A star takes one pass and a chain of any length
+    a logarithmic number, and finished components drop out early.
     """
     edges, n_edges = _undirected(edges)
     passes = []
     while n_edges:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        leaders = remap(leaders, "component", leaders)
+        leaders = _leaders(edges, seed=len(passes))
         passes.append(leaders)
         edges, n_edges = _undirected(remap(remap(edges, "src", leaders), "dst", leaders))
 
-    components = passes.pop() if passes else _leaders(edges, seed=0)
+    components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
         components = remap(leaders, "component", components)
     return components

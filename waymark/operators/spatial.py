@@ -26,7 +26,7 @@ from waymark.runtime import materialize, materialize_measured
 CROWDED = 128
 
 # Counting costs so little per pair that it opens only cubes this many times as crowded.
-_COUNTING_PATIENCE = 16
+_COUNTING_PATIENCE = 4
 
 _AXES = ("x", "y", "z")
 _INDEXES = ("index_x", "index_y", "index_z")
@@ -171,7 +171,9 @@ def _weight_within(arrivals: DataFrame, grid: list[_Level], radius_m: float, cro
         weights.append(pairs.select("query_id", "weight"))
         if is_last:
             break
-    return union_all(weights).groupBy("query_id").agg(F.sum("weight").alias("n_within"))
+    # Summed before the union, the pairs are consumed inside their join and never become rows.
+    sums = union_all(part.groupBy("query_id").agg(F.sum("weight").alias("weight")) for part in weights)
+    return sums.groupBy("query_id").agg(F.sum("weight").alias("n_within"))
 
 
 def k_nearest(

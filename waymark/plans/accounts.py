@@ -49,13 +49,8 @@ def _insert_named(catalog: Catalog, table: str, name: str, judged: DataFrame) ->
     return Change(tables, decided, rejected(decided, "created", ["request_id"]))
 
 
-def create_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
-    """Create accounts with the role that each request names. Names of deleted accounts are taken too.
-
-    As a taken name is only rejected, this also seeds accounts that may already exist.
-    """
-    wanted = requests.select("request_id", "username", "password_hash", "role_id")
-    wanted = flag_known(wanted, "role_id", catalog["roles"], "role_id", "has_role")
+def _create_accounts(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
+    wanted = requests.select("request_id", "username", "password_hash", "role_id", "has_role")
     status = first_that_holds(
         {"invalid": lacks_any("username", "password_hash", "role_id"), "unknown_role": ~F.col("has_role")}
     )
@@ -68,10 +63,19 @@ def create_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chan
     return Change(change.tables, outcome, change.rejects)
 
 
+def create_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
+    """Create accounts with the role that each request names. Names of deleted accounts are taken too.
+
+    As a taken name is only rejected, this also seeds accounts that may already exist.
+    """
+    return _create_accounts(catalog, flag_known(requests, "role_id", catalog["roles"], "role_id", "has_role"), as_of)
+
+
 def register_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Self-registration: like ``create_users``, but everyone becomes a visitor whatever they ask for."""
-    as_visitors = requests.withColumn("role_id", F.lit(presets.VISITOR_ROLE_ID).cast("long"))
-    return create_users(catalog, as_visitors, as_of)
+    role_id = F.lit(presets.VISITOR_ROLE_ID).cast("long")
+    has_role = not catalog["roles"].where(F.col("role_id") == role_id).isEmpty()
+    return _create_accounts(catalog, requests.withColumns({"role_id": role_id, "has_role": F.lit(has_role)}), as_of)
 
 
 def patch_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:

@@ -11,7 +11,7 @@ from waymark.functions.text import empty_as_null, has_text, or_default, split_on
 from waymark.operators.columns import live, select_renamed, union_all
 from waymark.operators.constraints import violations
 from waymark.operators.dedupe import keep_last
-from waymark.operators.lookups import count_children, flag_known
+from waymark.operators.lookups import count_children, flag_known, per_key
 from waymark.operators.maintenance import first_that_holds
 from waymark.operators.ordering import with_previous
 from waymark.plans import cleaning, views
@@ -219,13 +219,15 @@ def delivery_diff(feed: DataFrame, delivered: DataFrame) -> DataFrame:
         "nom_commune": empty_as_null,
         "description": empty_as_null,
     }
-
-    def last_versions(rows: DataFrame, order: str, side: str) -> DataFrame:
-        values = F.struct(*(normalize(name).alias(name) for name, normalize in compared.items()))
-        identified = rows.where((F.col("nom_site") != "") & (F.col("code_insee") != ""))
-        return keep_last(identified.select(*identity, order, values.alias(side)), identity, [order])
-
-    both = last_versions(feed, "row_pos", "old").join(last_versions(delivered, "line_id", "new"), identity, "full")
+    values = F.struct(*(normalize(name).alias(name) for name, normalize in compared.items()))
+    both = per_key(
+        union_all([feed, delivered]).where((F.col("nom_site") != "") & (F.col("code_insee") != "")),
+        identity,
+        F.max("row_pos").alias("row_pos"),
+        F.max("line_id").alias("line_id"),
+        F.max_by(values, "row_pos").alias("old"),
+        F.max_by(values, "line_id").alias("new"),
+    )
     is_new, is_absent = F.col("row_pos").isNull(), F.col("line_id").isNull()
     differs = {name: ~(is_new | is_absent | F.col("old")[name].eqNullSafe(F.col("new")[name])) for name in compared}
     status = first_that_holds({"new": is_new, "absent": is_absent, "changed": F.size("changed_columns") > 0}, "same")

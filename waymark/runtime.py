@@ -50,7 +50,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    # With dictionaries, millions of repetitive rows would look small enough to broadcast.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

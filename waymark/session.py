@@ -12,6 +12,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs many stages, and iterations repeat them: keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A response that repeats a key is still JSON; the last value counts.

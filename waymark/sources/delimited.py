@@ -96,23 +96,27 @@ def _match_headers(found: list[str], layout: FeedLayout) -> dict[str, str]:
     return {name: column for column, name in matched.items()}
 
 
-def read_delimited(spark: SparkSession, path: str, layout: FeedLayout) -> Feed:
+def read_delimited(spark: SparkSession, path: str, layout: FeedLayout, quoted_line_breaks: bool = True) -> Feed:
     """Read files that share one header. Short records are padded with nulls and long ones rejected.
 
-    ``row_pos`` numbers the kept records from 0, by file name and then by place in the file. As fields may
-    hold line breaks, each file is read by one task: deliver a large feed as many files.
+    ``row_pos`` numbers the kept records from 0, by file name and then by place in the file. A file whose
+    fields may hold line breaks must be read by one task. Without ``quoted_line_breaks`` it is split.
     """
-    options = {"header": True, "sep": layout.separator, **EXACT_TEXT}
+    options = {"header": True, "sep": layout.separator, **EXACT_TEXT, "multiLine": quoted_line_breaks}
     found = spark.read.options(**options).csv(path).columns
     renames = _match_headers(found, layout)
     reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="_irregular")
     records = reader.schema(struct_of(**dict.fromkeys(found, TEXT), _irregular=TEXT)).csv(path)
     # Spark notices a wrong number of fields only while it parses every column.
-    place = {"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()}
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_place": F.monotonically_increasing_id(),
+    }
     records = materialize(records.withColumns(place))
 
     too_long = (F.size(raw_fields("_irregular", layout.separator)) > len(found)).eqNullSafe(True)
-    numbered = assign_ids(records, "_row_pos", -1, ["_file", "_place"], where=~too_long)
+    numbered = assign_ids(records, "_row_pos", -1, list(place), where=~too_long)
     rows = select_renamed(numbered.where(~too_long), {"_row_pos": "row_pos", **renames})
     numbers = {field.name: parse_number(field.name) for field in layout.schema if field.dataType == REAL}
     rejects = select_renamed(numbered.where(too_long), {"_file": "file_name", "_irregular": "record"})
