@@ -107,8 +107,8 @@ def test_communes_without_a_code_are_known_by_name(spark):
 def test_codes_can_decide_between_homonyms(spark, use_codes, expected):
     catalog = catalog_of(spark, communes=[(1, "Brest", None, "29019"), (2, "Brest", None, "01001")])
     wide = wide_rows(spark, {"code_insee": "29019"}, {"code_insee": "29200", "nom_site": "Port"})
-    judged = loading.judge_sites(catalog, wide, catalog["communes"], use_codes)
-    assert column_of(judged, "commune_id", "row_pos") == expected
+    assessed = loading.assess_sites(catalog, wide, catalog["communes"], use_codes)
+    assert column_of(assessed, "commune_id", "row_pos") == expected
 
 
 @pytest.fixture

@@ -1,20 +1,33 @@
 """Every job whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql
 from waymark.cli import all_jobs
 from waymark.jobs import sql
 
-STATED = [name for name in all_jobs() if sql.has_statement(name)]
+CASES = [
+    *((name, "sf0.01") for name in ("run_full_etl", "extract_activities", "public_itineraries", "site_hotspots")),
+    *((name, "awkward") for name in all_jobs() if sql.has_statement(name)),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_root):
+    """The selected comparisons, under way side by side: on small tables a job mostly waits for Spark."""
 
+    def compare(name, data):
+        folder = awkward_dir if data == "awkward" else str(data_root / data)
+        assert_matches_sql(all_jobs()[name](spark, folder), folder, sql.statement(name))
 
-@pytest.mark.parametrize("name", ["run_full_etl", "extract_activities", "public_itineraries", "site_hotspots"])
-def test_on_realistic_data(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(all_jobs()[name](spark, folder), folder, sql.statement(name))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(all_jobs()[name](spark, awkward_dir), awkward_dir, sql.statement(name))
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_job_matches_its_statement(comparisons, name, data):
+    comparisons[name, data].result()

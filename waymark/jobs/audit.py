@@ -43,7 +43,7 @@ def feed_row_fates(
         activity_feed=work.source("activity_feed"),
         screened_pois=screened,
         activities=activities,
-        judged=loading.plan_load(work.catalog, wide).judged_sites,
+        assessed=loading.plan_load(work.catalog, wide).assessed_sites,
     )
 
 

@@ -7,7 +7,7 @@ WITH firsts AS (
         ORDER BY place) = 1
 ), commune_ids AS (
     SELECT nom_commune, max(commune_id) AS commune_id FROM $extended_communes WHERE nom_commune <> '' GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT f.*, c.commune_id,
            CASE WHEN nom_site = '' THEN 'blank_name'
                 WHEN c.commune_id IS NULL THEN 'unresolved_commune'
@@ -22,4 +22,4 @@ WITH firsts AS (
 )
 SELECT *, if(fate = 'loaded', (SELECT coalesce(max(site_id), 0) FROM sites)
                               + row_number() OVER (PARTITION BY fate ORDER BY place), NULL) AS site_id
-FROM judged
+FROM assessed

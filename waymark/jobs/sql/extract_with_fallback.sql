@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *, row_number() OVER (PARTITION BY feed, url ORDER BY fetched_at DESC, fetch_id DESC) AS age,
            if(feed = 'labels', fetch_id IN (SELECT fetch_id FROM $label_responses),
               http_status = 200 AND body <> '') AS usable
@@ -6,7 +6,7 @@ WITH judged AS (
 ), chosen AS (
     SELECT feed, url, min(age) FILTER (usable) AS age, arg_min(fetch_id, age) FILTER (usable) AS fetch_id,
            max(fetched_at) FILTER (usable) AS fetched_at
-    FROM judged GROUP BY feed, url
+    FROM assessed GROUP BY feed, url
 ), extracted AS (
     SELECT fetch_id FROM $extract_labels UNION ALL SELECT fetch_id FROM $extract_translations
 )

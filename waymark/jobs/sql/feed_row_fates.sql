@@ -11,4 +11,4 @@ WITH wide AS MATERIALIZED $ordered_wide_table, early AS (
     LEFT JOIN $clean_activities c ON c.row_pos = f.row_pos
 )
 SELECT origin, row_pos, coalesce(early.fate, j.fate, 'duplicate_at_load') AS fate, site_id
-FROM early LEFT JOIN $judged_sites j USING (origin, row_pos)
+FROM early LEFT JOIN $assessed_sites j USING (origin, row_pos)

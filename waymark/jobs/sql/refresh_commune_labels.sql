@@ -2,7 +2,7 @@ WITH labelled AS (
     SELECT l.code_insee, l.nom_commune, g.nom_department
     FROM $clean_labels l LEFT JOIN $stage_gazetteer g USING (code_insee)
     WHERE regexp_matches(l.code_insee, $visible)
-), judged AS (
+), assessed AS (
     SELECT c.*, if(c.code_insee IS NOT NULL,
                    c.code_insee IN (SELECT code_insee FROM labelled),
                    EXISTS (SELECT 1 FROM labelled l
@@ -11,5 +11,5 @@ WITH labelled AS (
     FROM communes c LEFT JOIN departments d USING (department_id)
 )
 SELECT commune_id, if(code_insee IS NULL, 'name', 'code') AS matched_on, has_label AS label_cite_caractere,
-       has_label <> coalesce(judged.label_cite_caractere, false) AS is_changed
-FROM judged
+       has_label <> coalesce(assessed.label_cite_caractere, false) AS is_changed
+FROM assessed

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT request_id, username,
            CASE WHEN username IS NULL OR password_hash IS NULL THEN 'invalid'
                 WHEN username IN (SELECT username FROM accounts)
@@ -9,6 +9,6 @@ WITH judged AS (
     SELECT request_id,
            (SELECT coalesce(max(user_id), 0) FROM accounts) + row_number() OVER (ORDER BY request_id) AS user_id,
            2::BIGINT AS role_id, $run_time AS created_at
-    FROM judged WHERE status = 'created'
+    FROM assessed WHERE status = 'created'
 )
-SELECT * FROM judged LEFT JOIN created USING (request_id)
+SELECT * FROM assessed LEFT JOIN created USING (request_id)

@@ -98,9 +98,9 @@ def detect(texts: DataFrame, cues: Sequence[str] = CUES, threshold: float = 0.25
     held_out = F.when(is_test, F.array_distinct("cued"))
     n_recalled = F.array_size(F.array_intersect(held_out, "person_names"))
     has_person, by_rule = F.col("has_person"), F.col("rule_matches")
-    judged = tokenized.select(*key, "cued", "rule_matches").join(per_text, key, "left")
+    assessed = tokenized.select(*key, "cued", "rule_matches").join(per_text, key, "left")
     stored, figures = materialize_measured(
-        judged.withColumn("has_person", F.col("person_score").isNotNull()),
+        assessed.withColumn("has_person", F.col("person_score").isNotNull()),
         held_out_recall=F.try_divide(or_default(F.sum(n_recalled), 0), F.sum(F.array_size(held_out))),
         n_found_by_both=F.count_if(has_person & by_rule),
         n_missed_by_rule=F.count_if(has_person & ~by_rule),

@@ -8,6 +8,7 @@ from pyspark.sql.window import WindowSpec
 
 from waymark.functions.parsing import floor_divide
 from waymark.operators.columns import union_all
+from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import latest_given
 
 
@@ -33,9 +34,8 @@ def read_as_of(reads: DataFrame, writes: DataFrame, keys: Sequence[str], span: i
     """
     entries = union_all([reads.withColumn("_is_read", F.lit(True)), writes])
     entries = entries.withColumn("_block", floor_divide("position", span))
-    summaries = entries.groupBy(*keys, "_block").agg(
-        latest_given("value", "position"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-    )
+    measures = latest_given("value", "position"), F.sum("total").alias("total"), F.max("peak").alias("peak")
+    summaries = per_key(entries, [*keys, "_block"], *measures)
     carried_in = _accumulate(summaries, Window.partitionBy(*keys).orderBy("_block"))
     in_block = Window.partitionBy(*keys, "_block").orderBy(
         F.asc_nulls_first("position"), F.asc_nulls_last("_is_read")

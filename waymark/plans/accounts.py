@@ -24,26 +24,26 @@ from waymark.schemas import CATALOG
 from waymark.sources.catalog import Catalog
 
 
-def _settle_names(judged: DataFrame, name: str, claimant: str, held: DataFrame, accepted: str) -> DataFrame:
+def _settle_names(assessed: DataFrame, name: str, claimant: str, held: DataFrame, accepted: str) -> DataFrame:
     """Decide the requests that have no ``status`` yet: "taken" if they ask for someone else's name.
 
     ``held`` pairs the stored names with their holder. A free name goes to its first claimant.
     """
     stored = held.toDF(name, "holder").withColumn("request_id", F.lit(None).cast("long"))
-    claims = judged.where(F.col("status").isNull()).select(name, F.col(claimant).alias("holder"), "request_id")
+    claims = assessed.where(F.col("status").isNull()).select(name, F.col(claimant).alias("holder"), "request_id")
     first_claim = F.min(F.struct("request_id", "holder")).alias("owner")
     owners = per_key(stored.unionByName(claims), [name], first_claim)
     is_taken = F.col("owner").isNotNull() & ~F.col("owner.holder").eqNullSafe(F.col(claimant))
     status = F.coalesce("status", first_that_holds({"taken": is_taken}, accepted))
-    return judged.join(owners, name, "left").withColumn("status", status).drop("owner")
+    return assessed.join(owners, name, "left").withColumn("status", status).drop("owner")
 
 
-def _insert_named(catalog: Catalog, table: str, name: str, judged: DataFrame) -> Change:
+def _insert_named(catalog: Catalog, table: str, name: str, assessed: DataFrame) -> Change:
     """Insert the undecided requests whose unique ``name`` is free, with ids in request order."""
     stored = catalog[table]
     held = stored.select(name, F.lit(None).cast("long"))
     is_created = F.col("status") == "created"
-    decided = _settle_names(judged, name, "request_id", held, "created")
+    decided = _settle_names(assessed, name, "request_id", held, "created")
     decided = assign_ids(decided, CATALOG[table].key, catalog.last_id(table), ["request_id"], is_created)
     tables = {table: union_all([stored, decided.where(is_created)])}
     return Change(tables, decided, rejected(decided, "created", ["request_id"]))
@@ -148,8 +148,8 @@ def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
     reason = first_that_holds(
         {"not_found": ~F.col("has_user"), "invalid": lacks_any("new_user_id"), "taken": F.col("is_taken")}
     )
-    judged = wanted.select("request_id", "user_id", "new_user_id", reason.alias("reason"))
-    first_per_user = keep_first(judged.where(F.col("reason").isNull()).drop("reason"), ["user_id"], ["request_id"])
+    assessed = wanted.select("request_id", "user_id", "new_user_id", reason.alias("reason"))
+    first_per_user = keep_first(assessed.where(F.col("reason").isNull()).drop("reason"), ["user_id"], ["request_id"])
     kept = materialize(keep_first(first_per_user, ["new_user_id"], ["request_id"]))
     moves = kept.select(F.col("user_id").alias("old_user_id"), "new_user_id")
 
@@ -160,7 +160,7 @@ def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
         catalog[name].select(F.lit(name), CATALOG[name].key, column).toDF("table_name", "row_id", "old_user_id")
         for name, column in holders.items()
     )
-    rejects = without(judged, "request_id", kept.select("request_id")).fillna("superseded", "reason")
+    rejects = without(assessed, "request_id", kept.select("request_id")).fillna("superseded", "reason")
     return Change(
         {name: remap(catalog[name], column, moves) for name, column in holders.items()},
         links.join(moves, "old_user_id").select(*links.columns, "new_user_id"),
@@ -171,8 +171,8 @@ def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
 def create_roles(catalog: Catalog, requests: DataFrame) -> Change:
     """Add roles from (request_id, nom_role) rows, refusing names that are null or taken."""
     status = first_that_holds({"invalid": lacks_any("nom_role")})
-    judged = requests.select("request_id", "nom_role", status.alias("status"))
-    return _insert_named(catalog, "roles", "nom_role", judged)
+    assessed = requests.select("request_id", "nom_role", status.alias("status"))
+    return _insert_named(catalog, "roles", "nom_role", assessed)
 
 
 def rename_roles(catalog: Catalog, requests: DataFrame) -> Change:

@@ -66,12 +66,17 @@ def privacy_findings(catalog: Catalog) -> DataFrame:
 
 
 def row_fates(
-    *, poi_feed: DataFrame, activity_feed: DataFrame, screened_pois: DataFrame, activities: DataFrame, judged: DataFrame
+    *,
+    poi_feed: DataFrame,
+    activity_feed: DataFrame,
+    screened_pois: DataFrame,
+    activities: DataFrame,
+    assessed: DataFrame,
 ) -> DataFrame:
     """For every raw site row, the stage that lost it, or the ``site_id`` it was loaded with.
 
-    ``screened_pois`` still holds the nameless rows, ``activities`` are the cleaned ones, and ``judged`` is
-    the result of ``loading.judge_sites``. Each stage says what becomes of a row that gets no further.
+    ``screened_pois`` still holds the nameless rows, ``activities`` are the cleaned ones, and ``assessed`` is
+    the result of ``loading.assess_sites``. Each stage says what becomes of a row that gets no further.
     """
     no_name = F.when(F.col("nom_site") == "", "no_name")
     no_commune = F.when(F.col("nom_commune") == "", "no_commune")
@@ -84,7 +89,7 @@ def row_fates(
         (activities, activity, no_commune.otherwise("duplicate_at_load")),
     ]
     sightings = [rows.select(origin.alias("origin"), "row_pos", fate.alias("fate")) for rows, origin, fate in stages]
-    sightings.append(judged.select("origin", "row_pos", F.col("status").alias("fate"), "site_id"))
+    sightings.append(assessed.select("origin", "row_pos", F.col("status").alias("fate"), "site_id"))
     trail = union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in enumerate(sightings))
     return trail.groupBy("origin", "row_pos").agg(
         F.max_by("fate", "stage").alias("fate"), F.max("site_id").alias("site_id")
@@ -134,7 +139,7 @@ def misplaced_sites(catalog: Catalog, radius_km: float = 50, min_sites: int = 3)
     """The live sites that lie far from the rest of their commune: "swapped", "impossible" or just "far".
 
     A commune's centre is the mean of its sites in the one-degree cell that holds most of them, which
-    outliers can't move. Without ``min_sites`` in that cell, a commune is not judged.
+    outliers can't move. Without ``min_sites`` in that cell, a commune is not assessed.
     """
     sites = live(catalog["sites"]).select("site_id", "commune_id", "latitude", "longitude")
     cells = sites.where(is_located()).groupBy("commune_id", F.floor("latitude"), F.floor("longitude"))

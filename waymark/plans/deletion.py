@@ -43,7 +43,7 @@ def delete_with_stops(catalog: Catalog, requests: DataFrame) -> Change:
     return Change({**tables, "itinerary_stops": stops}, stops, union_all(rejects))
 
 
-def _judge_parent_removals(catalog: Catalog, requests: DataFrame, parent: str, child: str) -> DataFrame:
+def _assess_parent_removals(catalog: Catalog, requests: DataFrame, parent: str, child: str) -> DataFrame:
     key = CATALOG[parent].key
     targets = requests.groupBy(key).agg(F.min("request_id").alias("first_request"))
     targets = count_children(matching(targets, key, catalog.keys_of(parent)), key, catalog[child], key, "n_children")
@@ -51,8 +51,8 @@ def _judge_parent_removals(catalog: Catalog, requests: DataFrame, parent: str, c
         {"blocked": F.col("n_children") > 0, "deleted": F.col("request_id") == F.col("first_request")},
         otherwise="not_found",
     )
-    judged = requests.join(per_key(targets, targets.columns), key, "left").fillna(0, "n_children")
-    return judged.select("request_id", "kind", F.col(key).alias("target_id"), status.alias("status"), "n_children")
+    assessed = requests.join(per_key(targets, targets.columns), key, "left").fillna(0, "n_children")
+    return assessed.select("request_id", "kind", F.col(key).alias("target_id"), status.alias("status"), "n_children")
 
 
 def delete_unreferenced(catalog: Catalog, requests: DataFrame) -> Change:
@@ -60,7 +60,7 @@ def delete_unreferenced(catalog: Catalog, requests: DataFrame) -> Change:
     targets = {"delete_role": ("roles", "accounts"), "delete_commune": ("communes", "sites")}
     decided = materialize(
         union_all(
-            _judge_parent_removals(catalog, requests.where(F.col("kind") == kind), parent, child)
+            _assess_parent_removals(catalog, requests.where(F.col("kind") == kind), parent, child)
             for kind, (parent, child) in targets.items()
         )
     )

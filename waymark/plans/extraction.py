@@ -106,8 +106,8 @@ def fetch_problem() -> Column:
 
 
 def failed_fetches(fetches: DataFrame, feed: str) -> DataFrame:
-    judged = fetches.where(F.col("feed") == feed).withColumn("reason", fetch_problem())
-    return judged.where(F.col("reason").isNotNull()).drop("feed", "body")
+    assessed = fetches.where(F.col("feed") == feed).withColumn("reason", fetch_problem())
+    return assessed.where(F.col("reason").isNotNull()).drop("feed", "body")
 
 
 def _label_responses(fetches: DataFrame) -> DataFrame:
@@ -160,8 +160,8 @@ def sorted_gazetteer(communes: DataFrame, departments: DataFrame) -> DataFrame:
 def choose_fetches(fetches: DataFrame) -> DataFrame:
     """Per feed and address, its latest usable fetch, and ``used``: live, snapshot or empty."""
     fetch = F.struct("fetched_at", "fetch_id")
-    judged = fetches.select("feed", "url", fetch.alias("fetch"), fetch_problem().isNull().alias("is_usable"))
-    sources = judged.groupBy("feed", "url").agg(
+    assessed = fetches.select("feed", "url", fetch.alias("fetch"), fetch_problem().isNull().alias("is_usable"))
+    sources = assessed.groupBy("feed", "url").agg(
         F.max("fetch").alias("latest"), F.max(F.when(F.col("is_usable"), F.col("fetch"))).alias("chosen")
     )
     used = first_that_holds(

@@ -20,7 +20,7 @@ def number_stops(catalog: Catalog, created: DataFrame) -> DataFrame:
     return assign_ids(stops, "parcours_site_id", catalog.last_id("itinerary_stops"), ["request_id", "list_pos"])
 
 
-def _judge(catalog: Catalog, requests: DataFrame) -> DataFrame:
+def _assess(catalog: Catalog, requests: DataFrame) -> DataFrame:
     wanted = requests.select("request_id", "nom", "user_id", F.coalesce("stops", F.array()).alias("stops"))
     visits = wanted.select("request_id", F.explode("stops.site_id").alias("site_id"))
     astray = without(visits, "site_id", catalog.keys_of("sites")).select("request_id").distinct()
@@ -35,15 +35,15 @@ def _judge(catalog: Catalog, requests: DataFrame) -> DataFrame:
         },
         otherwise="created",
     )
-    judged = wanted.select("request_id", status.alias("status"), "nom", "user_id", "stops")
-    return judged.withColumnsRenamed({"nom": "nom_parcours", "user_id": "createur_id"})
+    assessed = wanted.select("request_id", status.alias("status"), "nom", "user_id", "stops")
+    return assessed.withColumnsRenamed({"nom": "nom_parcours", "user_id": "createur_id"})
 
 
 def create_itineraries(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Store nested requests as headers and stops. One bad stop rejects its whole request."""
     is_created = F.col("status") == "created"
-    judged = _judge(catalog, requests)
-    decided = assign_ids(judged, "parcours_id", catalog.last_id("itineraries"), ["request_id"], is_created)
+    assessed = _assess(catalog, requests)
+    decided = assign_ids(assessed, "parcours_id", catalog.last_id("itineraries"), ["request_id"], is_created)
     headers = decided.where(is_created).withColumns({"created_at": F.lit(as_of), "updated_at": F.lit(as_of)})
     stops = number_stops(catalog, headers)
 

@@ -115,7 +115,7 @@ def _with_commune_id(wide: DataFrame, communes: DataFrame, use_codes: bool) -> D
     return resolved.join(coded, keys, "left").withColumn("commune_id", F.coalesce("coded_id", "commune_id"))
 
 
-def judge_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame, use_codes: bool = False) -> DataFrame:
+def assess_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame, use_codes: bool = False) -> DataFrame:
     """The distinct sites of the wide table with their ``status``, and a new ``site_id`` if it is "loaded".
 
     A site finds its commune by name, and ``audits.homonyms`` measures what that costs. With ``use_codes``,
@@ -140,7 +140,7 @@ def judge_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame, use_code
         },
         otherwise="loaded",
     )
-    judged = distinct.dropna(subset="first_row").select(
+    assessed = distinct.dropna(subset="first_row").select(
         F.when(F.col("first_poi").isNull(), "activity").otherwise("poi").alias("origin"),
         F.coalesce("first_poi", "first_row").alias("row_pos"),
         *SITE_VALUES,
@@ -149,7 +149,7 @@ def judge_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame, use_code
         status.alias("status"),
     )
     is_loaded = F.col("status") == "loaded"
-    numbered = assign_ids(_ranked(judged), "site_id", catalog.last_id("sites"), _SITE_ORDER, is_loaded)
+    numbered = assign_ids(_ranked(assessed), "site_id", catalog.last_id("sites"), _SITE_ORDER, is_loaded)
     return numbered.drop("source_rank")
 
 
@@ -169,30 +169,30 @@ def unresolved_communes(wide: DataFrame, communes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Load:
-    """The results of ``load_areas`` and ``judge_sites`` for one wide table."""
+    """The results of ``load_areas`` and ``assess_sites`` for one wide table."""
 
     departments: DataFrame
     communes: DataFrame
-    judged_sites: DataFrame
+    assessed_sites: DataFrame
     stored_sites: DataFrame
 
     @property
     def new_sites(self) -> DataFrame:
-        return self.judged_sites.where(F.col("status") == "loaded")
+        return self.assessed_sites.where(F.col("status") == "loaded")
 
     def as_change(self) -> Change:
         sites = union_all([self.stored_sites, self.new_sites])
         return Change(
             {"departments": self.departments, "communes": self.communes, "sites": sites},
             self.new_sites,
-            rejected(self.judged_sites, "loaded", ["origin", "row_pos", "nom_site", "unresolved_name"]),
+            rejected(self.assessed_sites, "loaded", ["origin", "row_pos", "nom_site", "unresolved_name"]),
         )
 
 
 def plan_load(catalog: Catalog, wide: DataFrame, use_codes: bool = False) -> Load:
     """Load parents before children. The wide table is read three times, so it should be a stored one."""
     departments, communes = load_areas(catalog, wide)
-    return Load(departments, communes, judge_sites(catalog, wide, communes, use_codes), catalog["sites"])
+    return Load(departments, communes, assess_sites(catalog, wide, communes, use_codes), catalog["sites"])
 
 
 def table_sizes(catalog: Mapping[str, DataFrame]) -> DataFrame:

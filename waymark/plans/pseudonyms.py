@@ -23,12 +23,12 @@ def _rename(accounts: DataFrame, is_due: Column, as_of: datetime, prefix: str) -
     squatters = accounts.where(F.col("username").startswith(f"{prefix}_") & (F.col("username") != wanted))
     accounts = accounts.withColumn("pseudonym", wanted)
     accounts = flag_known(accounts, "pseudonym", per_key(squatters, ["username"]), "username", "is_taken")
-    judged = accounts.withColumn(
+    assessed = accounts.withColumn(
         "status", first_that_holds({"kept": ~is_due, "collision": F.col("is_taken")}, otherwise="renamed")
     )
     is_renamed = F.col("status") == "renamed"
     values = {"username": F.col("pseudonym"), "anonymized": F.lit(True), "updated_at": F.lit(as_of)}
-    return judged.withColumns({name: F.when(is_renamed, new).otherwise(F.col(name)) for name, new in values.items()})
+    return assessed.withColumns({name: F.when(is_renamed, new).otherwise(F.col(name)) for name, new in values.items()})
 
 
 def sweep_usernames(catalog: Catalog, as_of: datetime, prefix: str = presets.PSEUDONYM_PREFIX) -> Change:

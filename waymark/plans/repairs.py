@@ -22,7 +22,7 @@ def repair_dangling_keys(catalog: Catalog) -> Change:
     Parents are repaired first, so the children of a removed row go too. The rejects keep every removed
     row whole, as JSON, so that it can be restored once its parent is.
     """
-    repaired, judged = {}, {}
+    repaired, assessed = {}, {}
     for name, table in CATALOG.items():
         if not table.foreign_keys:
             continue
@@ -37,14 +37,14 @@ def repair_dangling_keys(catalog: Catalog) -> Change:
                 is_cleared |= dangles
                 cleared[link.column] = F.when(~dangles, F.col(link.column))
         action = first_that_holds({"removed": is_lost, "cleared": is_cleared})
-        judged[name] = materialize(rows.withColumn("action", action))
-        repaired[name] = judged[name].where(~is_lost).withColumns(cleared)
+        assessed[name] = materialize(rows.withColumn("action", action))
+        repaired[name] = assessed[name].where(~is_lost).withColumns(cleared)
 
     def touched(name: str, rows: DataFrame) -> DataFrame:
         record = F.to_json(F.struct(*CATALOG[name].schema.names), {"timeZone": "UTC"}).alias("record")
         return rows.dropna(subset="action").select(F.col(CATALOG[name].key).alias("row_id"), "action", record)
 
-    actions = stack_tagged("table_name", {name: touched(name, rows) for name, rows in judged.items()})
+    actions = stack_tagged("table_name", {name: touched(name, rows) for name, rows in assessed.items()})
     removed = actions.where(F.col("action") == "removed").drop("action")
     return Change(repaired, actions.drop("record"), removed.withColumn("reason", F.lit("dangling_key")))
 

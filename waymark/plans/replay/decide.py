@@ -1,7 +1,7 @@
 """Deciding all requests of a log at once, although each depends on those before it.
 
 Each pass takes the outcomes of the pass before as given, lets every request read the facts as of its
-own place in the log, and judges it again. A request is right as soon as those it depends on are, so
+own place in the log, and assesses it again. A request is right as soon as those it depends on are, so
 the passes stop changing anything after as many as the longest chain of requests that decide each other.
 The only outcomes that reproduce themselves are those of applying the log one request at a time.
 """
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import or_default
+from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import first_that_holds
 from waymark.operators.timeline import read_as_of
 from waymark.plans.replay import rules
-from waymark.runtime import concurrently, materialize, materialize_measured
+from waymark.runtime import materialize, materialize_measured
 from waymark.sources.catalog import Catalog
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ _ARGUMENTS = [
 ]
 
 # All that a request's reads and effects depend on besides its arguments.
-_VERDICT = ["status", "row_id", "account", "old_username", "old_role", "old_commune", "creator", "n_new_ids"]
+_OUTCOME = ["status", "row_id", "account", "old_username", "old_role", "old_commune", "creator", "n_new_ids"]
 
 
 def _wanted_facts() -> Column:
@@ -51,7 +52,10 @@ def _wanted_facts() -> Column:
     def fact(slot: str, subject: str, key: Column) -> Column:
         return F.struct(F.lit(slot).alias("slot"), F.lit(subject).alias("subject"), key.cast("string").alias("key"))
 
-    named = [fact(subject, subject, F.col(key)) for subject, (key, _, _) in rules.READS.items()]
+    named = [
+        fact(subject, subject, F.when(F.col("kind").isin(*rules.READERS.get(subject, rules.WRITE_KINDS)), F.col(key)))
+        for subject, (key, _, _) in rules.READS.items()
+    ]
     stops = F.transform(F.coalesce("stop_sites", F.array()), lambda site: fact("stop", "site", site))
     return F.concat(F.array(*named, fact("new_user_id", "user_id", F.col("new_user_id"))), stops)
 
@@ -72,46 +76,49 @@ def _readings() -> list[Column]:
     ]
 
 
-def _row_id(catalog: Catalog, spark) -> Column:
+def _row_id(catalog: Catalog) -> Column:
     """The id of the row that a request acts on, or of the one it would create."""
-    last_ids = concurrently(
-        spark, {kind: lambda table=table: catalog.last_id(table) for kind, table in rules.INSERTS.items()}
-    )
+    last_ids = {kind: catalog.last_id(table) for kind, table in rules.INSERTS.items()}
     next_ids = {kind: F.greatest(F.lit(last), "id_floor") + F.col("n_new_ids") + 1 for kind, last in last_ids.items()}
     return rules.by_kind(next_ids | {kind: F.col(argument) for kind, argument in rules.TARGETS.items()})
 
 
+def _facts_before(catalog: Catalog, reads: DataFrame) -> DataFrame:
+    """The stored facts that ``reads`` ask for, as writes that precede the first request."""
+    asked = rules.stored_facts(catalog).join(per_key(reads, _FACT), _FACT, "left_semi")
+    measures = F.min("value").alias("value"), F.sum("total").alias("total"), F.max("peak").alias("peak")
+    return materialize(per_key(asked, _FACT, *measures).withColumn("position", F.lit(-1)))
+
+
 def decide(catalog: Catalog, requests: DataFrame) -> DataFrame:
     """Per ``position`` of the log: its ``status``, its ``row_id`` and the ``account`` of its user id.
 
     ``requests`` has the implied arguments and a dense ``position`` from 0.
     """
-    by_kind = rules.rules()
-    status = rules.by_kind({kind: first_that_holds(rule.refusals, "applied") for kind, rule in by_kind.items()})
-    effects = rules.by_kind({kind: F.array(*rule.effects) for kind, rule in by_kind.items() if rule.effects})
-    wanted_facts, readings, row_id = _wanted_facts(), _readings(), _row_id(catalog, requests.sparkSession)
+    rule_of = rules.rules()
+    status = rules.by_kind({kind: first_that_holds(rule.refusals, "applied") for kind, rule in rule_of.items()})
+    effects = rules.by_kind({kind: F.array(*rule.effects) for kind, rule in rule_of.items() if rule.effects})
+    wanted_facts, readings, row_id, outcome = _wanted_facts(), _readings(), _row_id(catalog), F.struct(*_OUTCOME)
     span = math.isqrt(requests.count()) + 1
 
-    def reads_of(judged: DataFrame) -> DataFrame:
-        return judged.select("position", F.inline(wanted_facts)).dropna(subset="key")
-
-    # Nothing is applied at first. The catalogue is read once, for the facts that any request can ask for.
-    judged = requests.select("position", *_ARGUMENTS, rules.stored_account("user_id").alias("account"))
-    stored = rules.stored_facts(catalog).groupBy(*_FACT).agg(
-        F.min("value").alias("value"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-    )
-    stored = stored.join(reads_of(judged).select(*_FACT).distinct(), _FACT, "left_semi")
-    writes = stored = materialize(stored.withColumn("position", F.lit(-1)))
-    before = F.lit(None)
+    def reads_of(assessed: DataFrame) -> DataFrame:
+        return assessed.select("position", F.inline_outer(wanted_facts)).where(F.col("key").isNotNull())
+
+    def writes_of(assessed: DataFrame) -> DataFrame:
+        applied = assessed.where(F.col("status") == "applied")
+        return applied.select("position", F.inline_outer(effects)).where(F.col("key").isNotNull())
+
+    # At first nothing is applied, and a user id means the stored account. No later pass can reach any
+    # other stored fact than these requests do, so the catalogue is read only once.
+    assessed = requests.withColumns({"account": rules.stored_account("user_id"), "outcome": F.lit(None)})
+    writes = stored = _facts_before(catalog, reads_of(assessed))
     while True:
-        seen = read_as_of(reads_of(judged), writes, _FACT, span).groupBy("position").agg(*readings)
-        again = judged.select("position", *_ARGUMENTS, before.alias("before")).join(seen, "position", "left")
+        seen = read_as_of(reads_of(assessed), writes, _FACT, span).groupBy("position").agg(*readings)
+        again = assessed.select("position", *_ARGUMENTS, "outcome").join(seen, "position", "left")
         again = again.withColumns({"status": status, "row_id": row_id})
-        before = F.struct(*_VERDICT)
-        again = again.withColumn("is_changed", ~before.eqNullSafe(F.col("before"))).drop("before")
-        judged, figures = materialize_measured(again, n_changed=F.count_if("is_changed"))
-        log.info("%d requests were judged differently than in the pass before", figures["n_changed"])
+        again = again.withColumns({"is_changed": ~outcome.eqNullSafe(F.col("outcome")), "outcome": outcome})
+        assessed, figures = materialize_measured(again, n_changed=F.count_if("is_changed"))
+        log.info("%d requests came out differently than in the pass before", figures["n_changed"])
         if not figures["n_changed"]:
-            return judged.select("position", "status", "row_id", "account")
-        applied = judged.where(F.col("status") == "applied").select("position", F.inline(effects))
-        writes = stored.unionByName(applied.dropna(subset="key"))
+            return assessed.select("position", "status", "row_id", "account")
+        writes = stored.unionByName(writes_of(assessed))

@@ -35,8 +35,8 @@ def create_sites(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chan
         otherwise="created",
     )
     is_created = F.col("status") == "created"
-    judged = wanted.withColumn("status", status)
-    decided = assign_ids(judged, "site_id", catalog.last_id("sites"), ["request_id"], is_created)
+    assessed = wanted.withColumn("status", status)
+    decided = assign_ids(assessed, "site_id", catalog.last_id("sites"), ["request_id"], is_created)
     decided = with_site_defaults(decided, as_of)
 
     sites = catalog["sites"].unionByName(conform(decided.where(is_created), CATALOG["sites"].schema))
@@ -56,7 +56,7 @@ def create_sites(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chan
     return Change({"sites": sites}, outcome, rejected(decided, "created", ["request_id"]))
 
 
-def judge_site_patches(catalog: Catalog, requests: DataFrame) -> DataFrame:
+def assess_site_patches(catalog: Catalog, requests: DataFrame) -> DataFrame:
     """Site updates with their ``status``. An update is "applied" whole or rejected whole."""
     patches = as_site_values(requests).select("request_id", "site_id", *SITE_FIELDS)
     patches = flag_known(patches, "site_id", catalog["sites"], "site_id", "has_site")
@@ -74,7 +74,7 @@ def judge_site_patches(catalog: Catalog, requests: DataFrame) -> DataFrame:
 
 def patch_sites(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Apply partial updates field by field. ``''``, false and 0 are values; only null means "not given"."""
-    decided = materialize(judge_site_patches(catalog, requests))
+    decided = materialize(assess_site_patches(catalog, requests))
     applied = decided.where(F.col("status") == "applied")
     patched = apply_patches(catalog["sites"], "site_id", applied, SITE_FIELDS, stamp=as_of)
     outcome = patched.select("site_id", *SITE_FIELDS, "updated_at", "n_applied")
