@@ -104,7 +104,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     actual, expected = rows_of(actual), sorted(expected, key=_sort_key)
     differences = [(got, wanted) for got, wanted in zip(actual, expected) if not _same(got, wanted)]
     assert not differences, f"{len(actual)} rows against {len(expected)}; first difference: {differences[0]}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)}"
 
 
 def run_sql(data_dir: str | Path, query: str) -> pa.Table:

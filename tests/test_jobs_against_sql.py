@@ -4,23 +4,25 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, write_inputs
 from waymark.cli import all_jobs
 from waymark.jobs import sql
 
 CASES = [
     *((name, "sf0.01") for name in ("run_full_etl", "extract_activities", "public_itineraries", "site_hotspots")),
+    *((name, "empty") for name in ("load_catalog", "offer_rollup", "describe_columns", "poi_duplicate_clusters")),
     *((name, "awkward") for name in all_jobs() if sql.has_statement(name)),
 ]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, data_root):
+def comparisons(request, spark, awkward_dir, data_root, tmp_path_factory):
     """The selected comparisons, under way side by side: on small tables a job mostly waits for Spark."""
+    empty_dir = write_inputs(tmp_path_factory.mktemp("empty"))
+    folders = {"sf0.01": str(data_root / "sf0.01"), "empty": empty_dir, "awkward": awkward_dir}
 
     def compare(name, data):
-        folder = awkward_dir if data == "awkward" else str(data_root / data)
-        assert_matches_sql(all_jobs()[name](spark, folder), folder, sql.statement(name))
+        assert_matches_sql(all_jobs()[name](spark, folders[data]), folders[data], sql.statement(name))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)

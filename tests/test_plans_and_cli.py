@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import rows_of, settings
 from waymark import cli
-from waymark.jobs import analyze, clean, publish, stages
+from waymark.jobs import analyze, clean, protect, publish, stages
 from waymark.presets import DEFAULT_RUN_TIME
 from waymark.workspace import Workspace
 
@@ -24,9 +24,12 @@ def test_the_user_listing_never_reads_password_hashes(spark, awkward_dir):
     assert "password_hash" not in plan_of(publish.list_users(spark, awkward_dir))
 
 
-@pytest.mark.parametrize("job", [clean.classify_poi_names, clean.poi_categories])
-def test_row_by_row_jobs_do_not_shuffle(spark, awkward_dir, job):
-    assert "Exchange" not in plan_of(job(spark, awkward_dir))
+@pytest.mark.parametrize(
+    "job",
+    [clean.classify_poi_names, clean.poi_categories, publish.public_sites, publish.list_users, protect.sweep_usernames],
+)
+def test_jobs_that_need_no_shuffle_have_none(spark, data_root, job):
+    assert "Exchange hashpartitioning" not in plan_of(job(spark, str(data_root / "sf0.1")))
 
 
 def test_cleaning_needs_neither_python_nor_windows(spark, awkward_dir):

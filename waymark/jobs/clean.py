@@ -9,7 +9,7 @@ from waymark.jobs import stages
 from waymark.operators.columns import stack_tagged
 from waymark.plans import cleaning, extraction, merging
 from waymark.presets import DEFAULT_RUN_TIME
-from waymark.runtime import materialize_measured
+from waymark.runtime import materialize, materialize_measured
 from waymark.sources.tables import read_table
 from waymark.workspace import Workspace
 
@@ -78,8 +78,9 @@ def classify_poi_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_raw_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the uncleaned activities their department and Breton name, straight from the scraped pairs."""
     work = Workspace(spark, data_dir)
-    placed = merging.with_gazetteer(work.source("activity_feed"), stages.official_communes(work))
-    translated = merging.with_translations(placed, extraction.name_pairs(work.source("web_fetches")))
+    pairs = extraction.name_pairs(work.source("web_fetches")).select("nom", "nom_breton").distinct()
+    placed = merging.with_gazetteer(work.source("activity_feed"), materialize(stages.official_communes(work)))
+    translated = merging.with_translations(placed, materialize(pairs))
     return translated.select("row_pos", "nom_commune", "nom_department", "nom_commune_breton", "nom_department_breton")
 
 

@@ -1,6 +1,7 @@
-WITH frequencies AS (
+-- The extra row of nulls counts for nothing, but gives every column a row even if there are no sites.
+WITH padded AS (FROM sites UNION ALL BY NAME SELECT NULL AS site_id), frequencies AS (
     SELECT column_name, value, count(value) AS n
-    FROM (SELECT COLUMNS('nom_site|description|est_activite|est_lieu|anonymized')::TEXT FROM sites)
+    FROM (SELECT COLUMNS('nom_site|description|est_activite|est_lieu|anonymized')::TEXT FROM padded)
          UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY column_name, value
 )
@@ -11,6 +12,6 @@ UNION ALL BY NAME
 SELECT column_name, count(value) AS n_values, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
        quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
        max(value) AS max_value
-FROM (SELECT if(isnan(COLUMNS('itude')), NULL, COLUMNS('itude')) FROM sites)
+FROM (SELECT if(isnan(COLUMNS('itude')), NULL, COLUMNS('itude')) FROM padded)
      UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name

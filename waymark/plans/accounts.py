@@ -101,7 +101,7 @@ def patch_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chang
 
 def soft_delete_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Stamp ``deleted_at``. Deleting an account again restarts its retention period."""
-    named = requests.select("user_id").distinct()
+    named = materialize(requests.select("user_id").distinct())
     stamps = named.withColumns({"deleted_at": F.lit(as_of), "was_requested": F.lit(True)})
     accounts = overlay(catalog["accounts"], "user_id", stamps).fillna(False, "was_requested")
     outcome = accounts.select("user_id", "username", "updated_at", "deleted_at", "was_requested")

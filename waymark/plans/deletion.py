@@ -35,9 +35,8 @@ def delete_with_stops(catalog: Catalog, requests: DataFrame) -> Change:
     for name, kind in (("itineraries", "delete_itinerary"), ("sites", "delete_site")):
         key = CATALOG[name].key
         asked = requests.where(F.col("kind") == kind)
-        named = per_key(asked, [key])
-        tables[name] = without(catalog[name], key, named)
-        gone[name] = materialize(matching(catalog.keys_of(name), key, named))
+        gone[name] = materialize(matching(catalog.keys_of(name), key, per_key(asked, [key])))
+        tables[name] = without(catalog[name], key, gone[name])
         rejects.append(unknown_targets(asked, key, catalog.keys_of(name)))
     stops = remaining_stops(catalog["itinerary_stops"], gone["itineraries"], gone["sites"])
     return Change({**tables, "itinerary_stops": stops}, stops, union_all(rejects))

@@ -14,7 +14,7 @@ from waymark.operators.dedupe import keep_first
 from waymark.operators.lookups import per_key, without
 from waymark.operators.maintenance import Change, assign_ids, first_that_holds, rejected
 from waymark.plans.merging import TRANSLATION_ORDER
-from waymark.runtime import concurrently
+from waymark.runtime import concurrently, materialize
 from waymark.schemas import CATALOG, INT, LONG, TEXT, struct_of
 from waymark.sources.catalog import Catalog
 
@@ -101,7 +101,7 @@ def load_areas(catalog: Catalog, wide: DataFrame) -> tuple[DataFrame, DataFrame]
     steps = {"departments": upsert_departments, "communes": new_communes}
     found = concurrently(wide.sparkSession, {name: partial(step, catalog, wide) for name, step in steps.items()})
     department_ids = _id_by_name(found["departments"], "nom_department", "department_id")
-    new = found["communes"].join(department_ids, "nom_department").drop("nom_department")
+    new = materialize(found["communes"].join(department_ids, "nom_department").drop("nom_department"))
     stored = catalog["communes"].withColumn("is_new", F.lit(False))
     return found["departments"], stored.unionByName(new.withColumn("is_new", F.lit(True)))
 

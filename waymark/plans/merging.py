@@ -69,10 +69,8 @@ def with_label(rows: DataFrame, labels: DataFrame, keys: Sequence[str] | None =
 
 def with_gazetteer(rows: DataFrame, communes: DataFrame) -> DataFrame:
     """Add the department of the row's code. The official commune name is used only where the row has null."""
-    official = per_key(
-        _with_keys(communes, ["code_insee"]).withColumnRenamed("nom_commune", "_official"),
-        ["code_insee", "_official", "nom_department"],
-    )
+    names = F.min(F.struct(F.col("nom_commune").alias("_official"), "nom_department")).alias("names")
+    official = per_key(_with_keys(communes, ["code_insee"]), ["code_insee"], names).select("code_insee", "names.*")
     joined = rows.join(official, "code_insee", "left")
     return joined.withColumn("nom_commune", F.coalesce("nom_commune", "_official")).drop("_official")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waymark import presets
 from waymark.functions.privacy import is_identifiable, pseudonym
-from waymark.operators.lookups import flag_known, per_key
+from waymark.operators.lookups import flag_known
 from waymark.operators.maintenance import Change, first_that_holds, rejected
 from waymark.runtime import materialize
 from waymark.sources.catalog import Catalog
@@ -21,8 +21,8 @@ def _rename(accounts: DataFrame, is_due: Column, as_of: datetime, prefix: str) -
     """Give due accounts their pseudonym, unless someone else has it. Adds ``status``."""
     wanted = pseudonym("user_id", prefix)
     squatters = accounts.where(F.col("username").startswith(f"{prefix}_") & (F.col("username") != wanted))
-    accounts = accounts.withColumn("pseudonym", wanted)
-    accounts = flag_known(accounts, "pseudonym", per_key(squatters, ["username"]), "username", "is_taken")
+    taken = materialize(squatters.select("username").distinct())
+    accounts = flag_known(accounts.withColumn("pseudonym", wanted), "pseudonym", taken, "username", "is_taken")
     assessed = accounts.withColumn(
         "status", first_that_holds({"kept": ~is_due, "collision": F.col("is_taken")}, otherwise="renamed")
     )

@@ -36,7 +36,8 @@ def communes_with_department(catalog: Catalog) -> DataFrame:
 
 def placed_sites(catalog: Catalog) -> DataFrame:
     """The sites whose commune and department exist, deleted ones included, with the columns of both."""
-    return catalog["sites"].join(communes_with_department(catalog), "commune_id")
+    # One table after the other: Spark knows the size of each, but would overrate their join and shuffle the sites.
+    return catalog["sites"].join(catalog["communes"], "commune_id").join(catalog["departments"], "department_id")
 
 
 def public_sites(catalog: Catalog) -> DataFrame:

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -42,17 +43,34 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{path}/data"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    # With dictionaries, millions of repetitive rows would look small enough to broadcast.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and return a scan of it.
 
     The table outlives any executor and cuts the lineage. Its readers can prune columns, and Spark
-    knows its true size when it decides whether to broadcast it. ``spark`` is the session to read with.
+    knows its true size when it decides whether to broadcast it.
+    """
+    return _store(rows, scratch_path(rows.sparkSession), rows.sparkSession)
+
+
+@contextmanager
+def materialized_batch(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that an endless stream leaves nothing behind.
+
+    The table is read through ``spark``, because a stream's own session may have adaptive execution off.
     """
-    spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    # With dictionaries, millions of repetitive rows would look small enough to broadcast.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    try:
+        yield _store(batch, path, spark)
+    finally:
+        files, own_folder = file_system(spark, path), hadoop_path(spark, path).getParent()
+        files.delete(own_folder, True)
+        files.cancelDeleteOnExit(own_folder)
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

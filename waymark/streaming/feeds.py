@@ -14,7 +14,7 @@ from waymark.functions.parsing import parse_instant
 from waymark.functions.text import has_text
 from waymark.operators.columns import strip_columns
 from waymark.plans import cleaning, extraction, staging
-from waymark.runtime import concurrently, materialize
+from waymark.runtime import concurrently, materialized_batch
 from waymark.streaming.tables import AVAILABLE_NOW, KeyedTable, LiveResult, StreamTable, Trigger, start_query
 
 _SHAPES = ("empty", "padded", "complete", "quarantined")
@@ -34,10 +34,9 @@ def ingest_deliveries(lines: DataFrame, folder: str, trigger: Trigger = AVAILABL
     tables = {name: StreamTable(spark, f"{folder}/{name}", derive(split).schema) for name, derive in outputs.items()}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(batch, spark)
-        concurrently(
-            spark, {name: partial(tables[name].append, derive(parsed), batch_id) for name, derive in outputs.items()}
-        )
+        with materialized_batch(batch, spark) as parsed:
+            appends = {name: partial(tables[name].append, derive(parsed), batch_id) for name, derive in outputs.items()}
+            concurrently(spark, appends)
 
     def read() -> DataFrame:
         tallies = tables["tallies"].read()

@@ -14,7 +14,7 @@ from waymark.operators.lookups import flag_known, matching
 from waymark.operators.maintenance import latest_given, overlay
 from waymark.plans import views
 from waymark.plans.requests import SITE_FIELDS, as_site_values, of_kind
-from waymark.runtime import materialize
+from waymark.runtime import materialized_batch
 from waymark.sources.catalog import Catalog
 from waymark.streaming.tables import AVAILABLE_NOW, KeyedTable, LiveResult, Trigger, start_query
 
@@ -43,10 +43,10 @@ def publish_sites(log: DataFrame, catalog: Catalog, folder: str, trigger: Trigge
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(batch, spark)
-        sites = overlay(catalog["sites"], "site_id", changes.where(~F.col("is_removed")), how="inner")
-        patched = Catalog.of(spark, sites=sites, communes=catalog["communes"], departments=catalog["departments"])
-        listing.upsert(views.public_sites(patched), batch_id, removed=changes)
+        with materialized_batch(batch, spark) as changes:
+            sites = overlay(catalog["sites"], "site_id", changes.where(~F.col("is_removed")), how="inner")
+            patched = Catalog.of(spark, sites=sites, communes=catalog["communes"], departments=catalog["departments"])
+            listing.upsert(views.public_sites(patched), batch_id, removed=changes)
 
     return LiveResult([start_query(net_changes, on_batch, f"{folder}/checkpoint", trigger)], listing.read)
 
