@@ -91,6 +91,9 @@ def test_requests_are_applied_once_and_ids_are_never_reused(service):
     assert rows_of(service.run(maintain.register_users, registration("later")), "user_id") == [(5,)]
     assert service.stored("accounts", "user_id") == [(1,), (3,), (5,)]
 
+    assert service.run(maintain.register_users).isEmpty()
+    assert service.work.store.tables.folder.version == 3
+
 
 def test_nothing_of_a_rejected_itinerary_is_stored(service):
     def itinerary(*site_ids):

@@ -108,6 +108,7 @@ def test_a_snapshot_is_superseded_only_by_a_write_that_succeeds(spark, tmp_path)
     with pytest.raises(Exception, match="boom"):
         snapshot.overwrite(failing(spark.range(9)))
     assert_rows(Snapshot(spark, str(tmp_path)).read(), [(1,), (2,)])
+    assert snapshot.superseded() and snapshot.path not in snapshot.superseded()
 
 
 def test_a_foreign_site_snapshot_is_typed_and_completed(spark, tmp_path):

@@ -72,6 +72,6 @@ def test_a_keyed_table_compacts_its_log_and_ignores_repeated_batches(spark, tmp_
     table.upsert(rows((1, "new")), 1, removed=rows((1,), (2,)))
     table.upsert(rows((1, "repeated")), 1)
     table.upsert(rows((4, "d")), 2)
-    assert len(table.parts) == 1
+    assert (len(table.parts), len(table.superseded())) == (1, 4)
     table.upsert(rows((3, "newer")), 3)
     assert_rows(read_stream_table(spark, str(tmp_path)), [(1, "new"), (3, "newer"), (4, "d")])

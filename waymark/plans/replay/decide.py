@@ -52,10 +52,7 @@ def _wanted_facts() -> Column:
     def fact(slot: str, subject: str, key: Column) -> Column:
         return F.struct(F.lit(slot).alias("slot"), F.lit(subject).alias("subject"), key.cast("string").alias("key"))
 
-    named = [
-        fact(subject, subject, F.when(F.col("kind").isin(*rules.READERS.get(subject, rules.WRITE_KINDS)), F.col(key)))
-        for subject, (key, _, _) in rules.READS.items()
-    ]
+    named = [fact(subject, subject, F.col(key)) for subject, (key, _, _) in rules.READS.items()]
     stops = F.transform(F.coalesce("stop_sites", F.array()), lambda site: fact("stop", "site", site))
     return F.concat(F.array(*named, fact("new_user_id", "user_id", F.col("new_user_id"))), stops)
 
@@ -108,8 +105,8 @@ def decide(catalog: Catalog, requests: DataFrame) -> DataFrame:
         applied = assessed.where(F.col("status") == "applied")
         return applied.select("position", F.inline_outer(effects)).where(F.col("key").isNotNull())
 
-    # At first nothing is applied, and a user id means the stored account. No later pass can reach any
-    # other stored fact than these requests do, so the catalogue is read only once.
+    # At first nothing is applied, and a user id means the stored account. The catalogue is read only for
+    # this pass: a stored account can turn up under another id only through a rekey, which reads it here.
     assessed = requests.withColumns({"account": rules.stored_account("user_id"), "outcome": F.lit(None)})
     writes = stored = _facts_before(catalog, reads_of(assessed))
     while True:

@@ -65,12 +65,6 @@ READS = {
     "new_ids": ("id_table", None, "n_new_ids"),
 }
 
-# Subjects that only some kinds need. The others are read by every request that has their key.
-READERS = {
-    "account": ("update_user", "anonymize_user", "erase_user"),
-    "account_role": ("update_user", "erase_user"),
-}
-
 
 @dataclass(frozen=True)
 class Rule:

@@ -76,3 +76,7 @@ class Snapshot:
     def read_text(self) -> DataFrame:
         """A CSV snapshot with all columns as text. Empty fields are null."""
         return self.spark.read.options(**_CSV, multiLine=True).csv(self.path)
+
+    def superseded(self) -> list[str]:
+        """Folders of earlier snapshots and of failed writes."""
+        return self.folder.subfolders_except([self.folder.manifest.get("path")])

@@ -6,7 +6,7 @@ stops half way leaves the last version intact, and a job can read the very versi
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from typing import Any
 
@@ -68,9 +68,10 @@ class VersionedFolder:
         self.version += 1
         self.manifest = manifest
 
-    def subfolders(self) -> list[str]:
-        """The data of all versions, and of runs that never committed."""
-        return sorted(name for name in self._names("") if not name.startswith(("_", ".")))
+    def subfolders_except(self, in_use: Collection[str]) -> list[str]:
+        """The data of other versions, and of runs that have not committed."""
+        names = (name for name in self._names("") if not name.startswith(("_", ".")))
+        return sorted(self.path(name) for name in names if name not in in_use)
 
 
 class TableStore:
@@ -109,5 +110,4 @@ class TableStore:
 
     def superseded(self) -> list[str]:
         """Folders that the current version doesn't use. Erased rows last until these are expired."""
-        current = {entry["path"] for entry in self.entries.values()}
-        return [self.folder.path(name) for name in self.folder.subfolders() if name not in current]
+        return self.folder.subfolders_except({entry["path"] for entry in self.entries.values()})

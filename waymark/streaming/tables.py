@@ -64,6 +64,10 @@ class StreamTable:
     def read(self) -> DataFrame:
         return self._scan(self.parts)
 
+    def superseded(self) -> list[str]:
+        """Folders of batches that were replaced, compacted or repeated."""
+        return self.folder.subfolders_except(self.parts)
+
 
 class KeyedTable(StreamTable):
     """A table with one current row per key, kept as a log of changes that readers merge.
@@ -93,7 +97,7 @@ class KeyedTable(StreamTable):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         part = self._write_part(changes.withColumn("_batch_id", F.lit(batch_id)))
         parts = [*self.parts, part]
-        if len(parts) > self.max_parts:
+        if len(parts) > self.max_parts and not self.has_batch(batch_id):
             parts = [self._write_part(self._merged(parts))]
         self._commit(batch_id, parts)
         return self._merged([part]).select(*self.schema.names)

@@ -76,6 +76,9 @@ class Workspace:
 
     def commit(self, job: str, change: Change, requests: DataFrame | None = None) -> DataFrame:
         """Store a change's tables and rejects, mark ``requests`` as seen, and return its outcome."""
+        if requests is not None and self.store.applied_through and requests.isEmpty():
+            log.info("%s: no new requests, so the catalogue stays as it is", job)
+            return change.outcome
 
         def write_rejects() -> None:
             if change.rejects is not None:
