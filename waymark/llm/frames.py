@@ -1,5 +1,8 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pickle
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,16 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     return F.broadcast(rows) if (n_bytes or 0) <= BROADCAST_BYTES else rows
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which a plain broadcast only names."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished steps now, instead of at its next periodic collection."""
     spark._jvm.System.gc()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.batches import chunks
-from waymark.llm.frames import text_of
+from waymark.llm.frames import broadcast_with_code, text_of
 from waymark.runtime import materialize
 
 
@@ -43,7 +43,7 @@ def with_score(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], text_co
 
     ``score`` is broadcast with the model it belongs to, whose size its number of hash buckets fixes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(score)
+    shared = broadcast_with_code(docs.sparkSession, score)
 
     def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
