@@ -75,13 +75,14 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _measures(rule: Rule, number: int, matches: Column) -> Column:
     """Per match: how far its end lies beyond the end of the match before, and the length of its span."""
 
-    def measure(match: Column, gap: Column) -> Column:
-        span = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        advance = (F.length(gap) + F.length(match)).alias("advance")
-        return F.struct(F.lit(number).alias("rule"), advance, F.length(span).alias("length"))
+    def measure(found: Column) -> Column:
+        advance = (F.length(found.gap) + F.length(found.match)).alias("advance")
+        return F.struct(F.lit(number).alias("rule"), advance, F.length(found.span).alias("length"))
 
     gaps = F.slice(F.split("text", rule.pattern), 1, F.size(matches))
-    return F.when(F.size(matches) > 0, F.zip_with(matches, gaps, measure)).otherwise(F.array())
+    spans = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group) if rule.group else matches
+    found = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), spans.alias("span"))
+    return F.when(F.size(matches) > 0, F.transform(found, measure)).otherwise(F.array())
 
 
 def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
