@@ -1,39 +1,66 @@
-"""Schemaless JSON, read as variants so that an absent key, a null and a number stay apart."""
+"""Schemaless JSON, read so that an absent key, a null and a number stay apart and numbers keep their spelling.
+
+Before a document is parsed, each scalar is wrapped in a string that says what it was: ``"text"`` becomes
+``"=text"`` and ``1.50`` becomes ``"1.50="``. A *value* is such a wrapped scalar, or the JSON text of an object
+or list of them. Of a repeated key, the last value counts. No setting of the session plays a part.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_LITERAL = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null)(?=\s*+[,}\]])"
+# From where the last match ended, the punctuation and keys up to the next scalar.
+_UP_TO_SCALAR = rf'\G((?:[\s{{}}\[\],:]++|"{_CHARACTERS}"(?=\s*+:))*+)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
 
 def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<any_key: variant>").isNotNull()
+    return value.startswith("{").eqNullSafe(True)
 
 
 def member(value: Column, key: str) -> Column:
-    """The variant under a key. SQL null means that the key is absent; JSON null is a value."""
-    return F.try_variant_get(value, f'$["{key}"]', "variant")
+    """The value under a key of an object. SQL null means that the key is absent; JSON null is a value."""
+    return F.from_json(value, f"`{key}` string", _STRICT)[key]
 
 
 def parse_document(text: Column | str) -> Column:
-    """The text as a variant, or null unless it is exactly one well-formed JSON value."""
-    # The parser stops after the first value. Inside an object, whatever follows it is a syntax error.
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"end":0}'))
-    parsed = F.try_variant_get(F.try_parse_json(wrapped), "$", "struct<document: variant, end: int>")
-    return F.get(F.filter(F.array(parsed), lambda value: value["end"].isNotNull()), 0)["document"]
+    """The text as a value, or null unless it is exactly one well-formed JSON value."""
+    wrapped = F.regexp_replace(text, f'{_UP_TO_SCALAR}(?:"({_CHARACTERS})"|({_LITERAL}))', '$1"$3=$2"')
+    # The parser stops after one value, so a marker must show that it got to the end. As the text's own
+    # numbers are wrapped, none of them can pass for the marker.
+    listed = F.from_json(F.concat(F.lit("["), wrapped, F.lit(",0]")), "array<string>", _STRICT)
+    return _using(listed, lambda parts: F.when((F.size(parts) == 2) & (F.get(parts, 1) == "0"), F.get(parts, 0)))
 
 
 def envelope_items(response: Column) -> Column:
     """The list under ``records`` if that key exists, else under ``results``. Null if it is no list."""
-    items = F.coalesce(member(response, "records"), member(response, "results"))
-    return F.try_variant_get(items, "$", "array<variant>")
+    return F.from_json(F.coalesce(member(response, "records"), member(response, "results")), "array<string>", _STRICT)
 
 
 def item_fields(item: Column) -> Column:
     """The item's ``fields`` object if it has one, else the item itself."""
-    nested = member(item, "fields")
-    return F.when(is_object(nested), nested).otherwise(item)
+    return _using(member(item, "fields"), lambda nested: F.when(is_object(nested), nested).otherwise(item))
 
 
 def member_text(value: Column, key: str) -> Column:
     """The value under a key as text: ``''`` if absent, null for JSON null, JSON text for a non-string."""
-    return F.when(member(value, key).isNull(), "").otherwise(member(value, key).try_cast("string"))
+
+    def unwrapped(found: Column) -> Column:
+        container = F.regexp_replace(found, f'{_UP_TO_SCALAR}(?:(")=({_CHARACTERS}")|"([^"=]++)=")', "$1$2$3$4")
+        return (
+            F.when(found.isNull(), "")
+            .when(found.startswith("="), F.substr(found, F.lit(2)))
+            .when(found == "null=", F.lit(None))
+            .when(found.endswith("="), F.substring_index(found, "=", 1))
+            .otherwise(container)
+        )
+
+    return _using(member(value, key), unwrapped)

@@ -132,7 +132,8 @@ def label_items(fetches: DataFrame) -> DataFrame:
 
 def label_listings(fetches: DataFrame) -> DataFrame:
     """One row per usable label response with ``codes``: the distinct non-empty codes it lists, if any."""
-    codes = F.transform("items", lambda item: envelopes.member_text(envelopes.item_fields(item), "code_insee"))
+    objects = F.filter("items", envelopes.is_object)
+    codes = F.transform(objects, lambda item: envelopes.member_text(envelopes.item_fields(item), "code_insee"))
     listed = F.coalesce(F.array_distinct(F.filter(codes, lambda code: code != "")), F.array())
     return _label_responses(fetches).select("url", "fetch_id", "fetched_at", listed.alias("codes"))
 

@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs many stages, and iterations repeat them: keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A response that repeats a key is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
