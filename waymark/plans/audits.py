@@ -135,29 +135,32 @@ def homonyms(communes: DataFrame, activity_feed: DataFrame) -> DataFrame:
     )
 
 
-def misplaced_sites(catalog: Catalog, radius_km: float = 50, min_sites: int = 3) -> DataFrame:
-    """The live sites that lie far from the rest of their commune: "swapped", "impossible" or just "far".
+def misplaced_sites(catalog: Catalog, radius_km: float = 50) -> DataFrame:
+    """The live sites that lie off the globe or far from the rest of their commune: "swapped", "impossible" or "far".
 
     A commune's centre is the mean of its sites in the one-degree cell that holds most of them, which
-    outliers can't move. Without ``min_sites`` in that cell, a commune is not assessed.
+    outliers can't move. Between such cells, the one with more sites of any commune wins, so that even a
+    commune of two sites is assessed.
     """
     sites = live(catalog["sites"]).select("site_id", "commune_id", "latitude", "longitude")
-    cells = sites.where(is_located()).groupBy("commune_id", F.floor("latitude"), F.floor("longitude"))
+    cell = F.array(F.floor("latitude"), F.floor("longitude")).alias("cell")
+    cells = sites.where(is_located()).groupBy("commune_id", cell)
     cells = cells.agg(
         F.count("*").alias("n_sites"),
         F.max("site_id").alias("last_site"),
         F.avg("latitude").alias("centre_latitude"),
         F.avg("longitude").alias("centre_longitude"),
-    ).select("commune_id", "n_sites", "last_site", "centre_latitude", "centre_longitude")
-    centres = keep_last(cells.where(F.col("n_sites") >= min_sites), ["commune_id"], ["n_sites", "last_site"])
+    )
+    cells = cells.join(per_key(cells, ["cell"], F.sum("n_sites").alias("n_around")), "cell").drop("cell")
+    centres = keep_last(cells, ["commune_id"], ["n_sites", "n_around", "last_site"])
 
     def km_from_centre(latitude: str, longitude: str) -> Column:
         metres = distance_m("centre_latitude", "centre_longitude", latitude, longitude)
         return F.when(is_located(latitude, longitude), metres / 1000)
 
-    positioned = sites.dropna().where((F.col("latitude") != 0) & (F.col("longitude") != 0))
-    measured = positioned.join(centres, "commune_id").withColumn("distance_km", km_from_centre("latitude", "longitude"))
-    is_impossible = F.col("distance_km").isNull()
+    measured = sites.join(centres, "commune_id", "left")
+    measured = measured.withColumn("distance_km", km_from_centre("latitude", "longitude"))
+    is_impossible = (F.abs(nan_as_null("latitude")) > 90) | (F.abs(nan_as_null("longitude")) > 180)
     is_swapped = km_from_centre("longitude", "latitude") <= radius_km
     verdict = first_that_holds({"swapped": is_swapped, "impossible": is_impossible}, "far").alias("verdict")
     misplaced = measured.where(is_impossible | (F.col("distance_km") > radius_km))

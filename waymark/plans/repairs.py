@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.geo import distance_m, is_located
 from waymark.functions.text import normalize_name, or_default
-from waymark.operators.columns import live, stack_tagged
+from waymark.operators.columns import live, stack_tagged, union_all
 from waymark.operators.dedupe import keep_first
 from waymark.operators.lookups import flag_known, matching, per_key, without
 from waymark.operators.maintenance import Change, first_that_holds, overlay, remap
@@ -15,6 +16,13 @@ from waymark.runtime import materialize
 from waymark.schemas import CATALOG
 from waymark.sources.catalog import Catalog
 
+SAME_PLACE_M = 100
+
+# No two points of a cell this small are further apart than that.
+_CELLS_PER_DEGREE = 1600
+
+_FILLED = ["prestataire_id", "est_activite", "est_lieu"]
+
 
 def repair_dangling_keys(catalog: Catalog) -> Change:
     """Make every foreign key hold. An optional one that dangles is cleared; a required one costs its row.
@@ -49,23 +57,75 @@ def repair_dangling_keys(catalog: Catalog) -> Change:
     return Change(repaired, actions.drop("record"), removed.withColumn("reason", F.lit("dangling_key")))
 
 
-def merge_duplicate_sites(catalog: Catalog, as_of: datetime) -> Change:
-    """Fold sites that were entered more than once into the one with the lowest id.
+def _namesakes(sites: DataFrame) -> DataFrame:
+    """The live sites that share commune, description and name, whatever its case and punctuation, with another.
 
-    Live sites are the same if they agree in commune, description and name, whatever its case and
-    punctuation. The others are soft-deleted and their stops move to the one that stays. An itinerary that
-    thereby visits it twice keeps the earlier visit.
+    ``kin`` is the lowest id of those.
     """
-    sites = catalog["sites"]
     name = normalize_name("nom_site", r"\p{L}\p{N}").alias("name")
     digest = F.sha2(or_default("description", ""), 256).alias("digest")
-    named = materialize(live(sites).select("site_id", "commune_id", name, digest)).where(F.col("name") != "")
-    identity = named.columns[1:]
-    grouped = named.join(per_key(named, identity, F.min("site_id").alias("kept_site_id")), identity)
-    merges = materialize(grouped.where("site_id != kept_site_id").select("site_id", "kept_site_id"))
+    position = F.when(is_located(), F.struct("latitude", "longitude")).alias("position")
+    named = materialize(live(sites).select("site_id", "commune_id", name, digest, position, *_FILLED))
+    identity = ["commune_id", "name", "digest"]
+    groups = per_key(named.where(F.col("name") != ""), identity, F.min("site_id").alias("kin"), F.count("*").alias("n"))
+    return materialize(named.join(groups.where("n > 1"), identity).drop(*identity, "n"))
+
+
+def _with_place(namesakes: DataFrame) -> DataFrame:
+    """Add ``place``, which namesakes share if they lie together. It is null for a site that could be any of several.
+
+    Sites of one grid cell lie together. A cell joins the adjacent one whose first site is near its own and has
+    the lowest id, unless that one joins another: a row of namesakes doesn't chain into one place.
+    """
+    grid = {axis: F.floor(F.col(f"position.{axis}") * _CELLS_PER_DEGREE) for axis in ("latitude", "longitude")}
+    gridded, cell = namesakes.withColumns(grid), ["kin", *grid]
+    firsts = materialize(keep_first(gridded.dropna(subset="position").select(*cell, "site_id", "position"), cell, ["site_id"]))
+    around = firsts.withColumnsRenamed({"site_id": "other", "position": "there"})
+    for axis in grid:
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    metres = distance_m("position.latitude", "position.longitude", "there.latitude", "there.longitude")
+    near = firsts.join(around, cell).where(metres <= SAME_PLACE_M)
+    wishes = materialize(near.groupBy(*cell, "site_id").agg(F.min("other").alias("wish")))
+    wishes = flag_known(wishes, "wish", wishes.where("wish = site_id"), "site_id", "is_granted")
+    places = wishes.select(*cell, F.when(F.col("is_granted"), F.col("wish")).otherwise(F.col("site_id")).alias("place"))
+
+    spans = per_key(places, ["kin"], F.min("place").alias("first_place"), F.max("place").alias("last_place"))
+    only_place = F.when(F.col("first_place").eqNullSafe(F.col("last_place")), F.coalesce("first_place", "kin"))
+    placed = gridded.join(places, cell, "left").join(spans, "kin", "left")
+    return placed.select(*namesakes.columns, F.coalesce("place", only_place).alias("place"))
+
+
+def merge_duplicate_sites(catalog: Catalog, as_of: datetime) -> Change:
+    """Fold sites that were entered more than once into the one with the lowest id.
+
+    Namesakes are the same site if they lie together. One without a position joins the others if those are all
+    in one place, and is else rejected as ambiguous. One with another provider than the first that the place
+    names is rejected as a conflict. Rejected sites stay as they are.
+
+    The site that stays takes the position, provider and flags that it lacks from the others. Those are
+    soft-deleted and their stops move to it. An itinerary that thereby visits it twice keeps the earlier visit.
+    """
+
+    def first_given(name: str) -> Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("site_id"))).alias(name)
+
+    placed = materialize(_with_place(_namesakes(catalog["sites"])))
+    providers = per_key(placed, ["place"], first_given("prestataire_id").alias("provider"))
+    doubts = {"ambiguous_place": F.col("place").isNull(), "provider_conflict": F.col("prestataire_id") != F.col("provider")}
+    assessed = placed.join(providers, "place", "left").withColumn("reason", first_that_holds(doubts))
+    same = assessed.where(F.col("reason").isNull())
+    survivors = per_key(same, ["place"], F.min("site_id").alias("kept_site_id"), *map(first_given, ["position", *_FILLED]))
+    survivors = materialize(survivors)
+    merges = same.select("place", "site_id").join(survivors, "place").where("site_id != kept_site_id")
+    merges = materialize(merges.select("site_id", "kept_site_id"))
 
     moved, kept = remap(catalog["itinerary_stops"], "site_id", merges), per_key(merges, ["kept_site_id"])
     once = keep_first(matching(moved, "site_id", kept), ["parcours_id", "site_id"], VISIT_ORDER)
     stops = without(moved, "site_id", kept).unionByName(once)
+    filled = survivors.select(F.col("kept_site_id").alias("site_id"), "position.*", *_FILLED)
     stamps = merges.select("site_id", F.lit(as_of).alias("deleted_at"))
-    return Change({"sites": overlay(sites, "site_id", stamps), "itinerary_stops": stops}, merges)
+    return Change(
+        {"sites": overlay(catalog["sites"], "site_id", union_all([filled, stamps])), "itinerary_stops": stops},
+        merges,
+        assessed.dropna(subset="reason").select("site_id", F.col("kin").alias("first_namesake_id"), "reason"),
+    )
