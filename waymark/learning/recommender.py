@@ -1,9 +1,9 @@
 """Suggesting further sites for each itinerary.
 
 The model is a set of ranked lists: the sites visited shortly before or after each site, the most visited
-sites of each commune, and the most visited overall. An itinerary consults the lists of its latest stops
-and adds up their votes. An itinerary with n stops reads k + n entries of a list, which always leaves k
-that it lacks. So the work is linear in the stops, however popular a site or long an itinerary.
+sites of each commune, and the most visited overall. An itinerary adds up the votes of the lists of all its
+stops. The highest sums are found exactly without reading long lists whole, by the threshold algorithm of
+Fagin, Lotem and Naor (2001): lists are read ever deeper until no unread site can beat the k-th best.
 """
 
 from dataclasses import dataclass
@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.text import or_default
 from waymark.operators.columns import union_all
 from waymark.operators.lookups import count_children, per_key
 from waymark.operators.ordering import top_per_group, with_group_position
-from waymark.runtime import materialize
+from waymark.runtime import materialize, materialize_measured
 
 # Every tenth stop is held out to measure the suggestions.
 HOLD_OUT_EVERY = 10
 
-# Two stops are related if they are at most this many places apart. As many latest stops are consulted.
-_CONTEXT = 6
+# Two stops are related if they are at most this many places apart.
+_RELATED_WITHIN = 6
 
 # How much each kind of list counts.
 _LIST_WEIGHTS = {"site": 1.0, "commune": 0.5, "all": 2.0}
@@ -28,7 +29,14 @@ _LIST_WEIGHTS = {"site": 1.0, "commune": 0.5, "all": 2.0}
 # Visits that every list is assumed to have elsewhere, so that one seen once is not trusted fully.
 _PRIOR_VISITS = 5
 
+# Votes are whole multiples of this, so that their sums don't depend on the order of rows.
+_UNIT = 1e-12
+
+# The ranks to read are listed this many at a time, so that no row has to hold a long itinerary's reads.
+_PAGE = 1024
+
 _LIST = ["list_kind", "list_id"]
+_OFFER = ["parcours_id", "site_id"]
 
 
 @dataclass(frozen=True)
@@ -44,8 +52,8 @@ def _list_of(kind: str, list_id: Column | int) -> list[Column]:
 
 
 def _learn_lists(stops: DataFrame, sites: DataFrame) -> DataFrame:
-    """(list_kind, list_id, site_id, list_rank, vote) from stops that are numbered in ``recency``."""
-    offsets = [offset for offset in range(-_CONTEXT, _CONTEXT + 1) if offset]
+    """(list_kind, list_id, site_id, list_rank, list_length, vote) from stops that are numbered in ``recency``."""
+    offsets = [offset for offset in range(-_RELATED_WITHIN, _RELATED_WITHIN + 1) if offset]
     around = stops.withColumn("offset", F.explode(F.lit(offsets))).select(
         "parcours_id", (F.col("recency") + F.col("offset")).alias("recency"), *_list_of("site", F.col("site_id"))
     )
@@ -59,32 +67,60 @@ def _learn_lists(stops: DataFrame, sites: DataFrame) -> DataFrame:
         ]
     )
     ranked = with_group_position(entries, _LIST, [F.desc("n_visits"), "site_id"], "list_rank")
-    totals = per_key(ranked, _LIST, F.sum("n_visits").alias("list_visits"))
+    totals = per_key(ranked, _LIST, F.sum("n_visits").alias("list_visits"), F.count("*").alias("list_length"))
     weight = F.create_map(*(F.lit(part) for pair in _LIST_WEIGHTS.items() for part in pair))[F.col("list_kind")]
-    vote = weight * F.col("n_visits") / (F.col("list_visits") + _PRIOR_VISITS)
-    return materialize(ranked.join(totals, _LIST).select(*_LIST, "list_rank", "site_id", vote.alias("vote")))
-
-
-def _votes(stops: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """Per itinerary and site that it lacks: the ``score`` of all lists, and its place in the overall one."""
-    latest = stops.where(F.col("recency") == 1)
-    consulted = union_all(
-        [
-            stops.where(F.col("recency") <= _CONTEXT).select("parcours_id", *_list_of("site", F.col("site_id"))),
-            latest.select("parcours_id", *_list_of("commune", F.col("commune_id"))),
-            latest.select("parcours_id", *_list_of("all", 0)),
-        ]
-    )
-    # Each stop reads one entry beyond the first k, so that no row has to hold a long itinerary's reads.
-    last_rank = F.col("recency") + k
-    ranks = F.sequence(F.when(F.col("recency") == 1, 1).otherwise(last_rank), last_rank)
-    reads = stops.select("parcours_id", "recency").join(consulted, "parcours_id")
-    offered = reads.withColumn("list_rank", F.explode(ranks)).join(lists, [*_LIST, "list_rank"])
-    votes = offered.groupBy("parcours_id", "site_id").agg(
-        F.sum(F.col("vote").cast("decimal(20, 18)")).cast("double").alias("score"),
-        F.min(F.when(F.col("list_kind") == "all", F.col("list_rank"))).alias("overall_rank"),
-    )
-    return votes.join(stops, ["parcours_id", "site_id"], "left_anti")
+    vote = (weight * F.col("n_visits") / (F.col("list_visits") + _PRIOR_VISITS) / _UNIT).cast("decimal(18, 0)")
+    return materialize(ranked.join(totals, _LIST).select(*_LIST, "list_rank", "list_length", "site_id", vote.alias("vote")))
+
+
+def _consulted(stops: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """Each itinerary's lists, how many ``times`` each counts, and a ``depth`` that leaves k sites it lacks."""
+    sizes = per_key(stops, ["parcours_id"], (F.count("*") + k).alias("depth"))
+    voters = [
+        stops.select("parcours_id", *_list_of("site", F.col("site_id"))),
+        stops.select("parcours_id", *_list_of("commune", F.col("commune_id"))),
+        sizes.select("parcours_id", *_list_of("all", 0)),
+    ]
+    counted = union_all(voters).groupBy("parcours_id", *_LIST).agg(F.count("*").alias("times"))
+    lengths = lists.where(F.col("list_rank") == 1).select(*_LIST, "list_length")
+    return materialize(counted.join(lengths, _LIST).join(sizes, "parcours_id"))
+
+
+def _total() -> Column:
+    return F.sum(F.col("times") * F.col("vote"))
+
+
+def _read(consulted: DataFrame, lists: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per itinerary and site that it lacks: the ``score`` down to the depth, and its place in the overall list."""
+    last = F.least("depth", "list_length")
+    pages = consulted.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
+    reads = pages.withColumn("list_rank", F.explode(F.sequence("page", F.least(last, F.col("page") + _PAGE - 1))))
+    overall_rank = F.min(F.when(F.col("list_kind") == "all", F.col("list_rank"))).alias("overall_rank")
+    votes = reads.join(lists, [*_LIST, "list_rank"]).groupBy(*_OFFER).agg(_total().alias("score"), overall_rank)
+    return materialize(votes.join(stops, _OFFER, "left_anti"))
+
+
+def _bounds(consulted: DataFrame, lists: DataFrame, votes: DataFrame, k: int) -> DataFrame:
+    """Per itinerary: its ``kth`` best score so far, and the most that the ``unread`` entries can add to any."""
+    next_entries = consulted.withColumn("list_rank", F.col("depth") + 1).join(lists, [*_LIST, "list_rank"])
+    unread = next_entries.groupBy("parcours_id").agg(_total().alias("unread"))
+    best = top_per_group(votes, ["parcours_id"], [F.desc("score"), "site_id"], k)
+    bounds = best.groupBy("parcours_id").agg(F.min("score").alias("kth")).join(unread, "parcours_id", "left")
+    return bounds.withColumn("unread", or_default("unread", 0))
+
+
+def _scores(consulted: DataFrame, lists: DataFrame, stops: DataFrame, votes: DataFrame, k: int) -> DataFrame:
+    """The full score of every site that may be among an itinerary's best, starting from the first ``votes`` read."""
+    is_open, reading, finalists = F.col("unread") > F.col("kth"), consulted, []
+    while True:
+        bounds, figures = materialize_measured(_bounds(reading, lists, votes, k), n_open=F.count_if(is_open))
+        finalists.append(votes.join(bounds.where(~is_open), "parcours_id").where("score + unread >= kth").select(*_OFFER))
+        if not figures["n_open"]:
+            break
+        reading = reading.join(bounds.where(is_open), "parcours_id", "left_semi").withColumn("depth", F.col("depth") * 8)
+        votes = _read(reading, lists, stops)
+    lookups = union_all(finalists).join(consulted, "parcours_id").join(lists, [*_LIST, "site_id"])
+    return lookups.groupBy(*_OFFER).agg((_total().cast("double") * _UNIT).alias("score"))
 
 
 def recommend(all_stops: DataFrame, sites: DataFrame, k: int = 10) -> Recommended:
@@ -94,14 +130,16 @@ def recommend(all_stops: DataFrame, sites: DataFrame, k: int = 10) -> Recommende
     is_held_out = F.col("parcours_site_id") % HOLD_OUT_EVERY == 0
     latest_first = [F.desc("ordre_visite"), F.desc("parcours_site_id")]
     stops = materialize(with_group_position(known.where(~is_held_out), ["parcours_id"], latest_first, "recency"))
-    votes = materialize(_votes(stops, _learn_lists(stops, sites), k))
-
-    def best(*order: Column | str) -> DataFrame:
-        ranked = top_per_group(votes, ["parcours_id"], order, k, "suggestion_rank")
-        return ranked.select("parcours_id", "suggestion_rank", "site_id", "score")
-
-    suggestions = best(F.desc("score"), "site_id")
-    contenders = {"model_hits": suggestions, "baseline_hits": best(F.asc_nulls_last("overall_rank"), "site_id")}
-    offers = union_all(rows.withColumn("contender", F.lit(name)) for name, rows in contenders.items())
-    hits = offers.join(known.where(is_held_out), ["parcours_id", "site_id"]).groupBy("contender").count()
+    lists = _learn_lists(stops, sites)
+    consulted = _consulted(stops, lists, k)
+    votes = _read(consulted, lists, stops)
+
+    def best(offers: DataFrame, order: Column) -> DataFrame:
+        return top_per_group(offers, ["parcours_id"], [order, "site_id"], k, "suggestion_rank")
+
+    suggestions = best(_scores(consulted, lists, stops, votes, k), F.desc("score"))
+    suggestions = materialize(suggestions.select("parcours_id", "suggestion_rank", "site_id", "score"))
+    contenders = {"model_hits": suggestions, "baseline_hits": best(votes, F.asc_nulls_last("overall_rank"))}
+    offers = union_all(rows.select(*_OFFER, F.lit(name).alias("contender")) for name, rows in contenders.items())
+    hits = offers.join(known.where(is_held_out), _OFFER).groupBy("contender").count()
     return Recommended(suggestions, dict.fromkeys(contenders, 0) | dict(hits.collect()))

@@ -1,27 +1,33 @@
-"""Learning a label from the name and description of a site."""
+"""Learning a label from the name and description of a site, by naive Bayes.
 
+The model is a table with one weight per label and term that were seen together, and texts are scored by a
+join with it. So neither labels nor terms are limited in number.
+"""
+
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import empty_as_null, or_default
+from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import first_that_holds
-from waymark.runtime import materialize_measured
+from waymark.operators.ordering import top_per_group
+from waymark.runtime import materialize, materialize_measured
 
 # Every fifth labelled row is held out to measure accuracy.
 TEST_EVERY = 5
 
-# The model has one weight per label and feature. Of more labels than this, it learns the commonest.
-MAX_LABELS = 500
-_N_FEATURES = 1 << 16
-
 # A name is short and to the point, so each of its words counts as this many of the description.
 _NAME_WEIGHT = 3
 
+# A label's frequency of a term is mixed with this share of the term's frequency under all labels.
+_BACKGROUND = 0.1
+
+# Weights are whole multiples of this, so that their sums don't depend on the order of rows.
+_UNIT = 1e-9
+
 
 @dataclass(frozen=True)
 class Classified:
@@ -31,52 +37,56 @@ class Classified:
     figures: dict[str, float | int | None]
 
 
-def _words(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(or_default(text, "")), F.lit(r"\p{L}{3,}"), 0))
+def _terms() -> Column:
+    """A generator of (term, times) for the distinct words and numbers of a row's name and of its description."""
 
+    def of(text: str, prefix: str, times: int) -> Column:
+        words = F.array_distinct(F.regexp_extract_all(F.lower(or_default(text, "")), F.lit(r"[\p{L}\p{N}]+"), 0))
+        return F.transform(words, lambda word: F.struct(F.concat(F.lit(prefix), word), F.lit(times)))
 
-def _terms() -> Column:
-    in_name = F.transform(_words("nom_site"), lambda word: F.concat(F.lit("name:"), word))
-    return F.concat(F.flatten(F.array_repeat(in_name, _NAME_WEIGHT)), _words("description"))
+    return F.inline_outer(F.concat(of("nom_site", "name:", _NAME_WEIGHT), of("description", "", 1))).alias("term", "times")
 
 
-def _with_chances(rows: DataFrame, labels: list[str]) -> DataFrame:
-    """Add ``chances``, one per label, from a naive Bayes model: a single pass over the train rows."""
-    if len(labels) < 2:
-        return rows.withColumn("chances", F.array_repeat(F.lit(1.0), len(labels)))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES)
-    featured = hashing.transform(rows.withColumn("terms", _terms()))
-    label_index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
-    train = featured.where(F.col("split") == "train").select("features", label_index.alias("label_index"))
-    model = NaiveBayes(labelCol="label_index").fit(train.where(F.col("label_index") >= 0))
-    return model.transform(featured).select(*rows.columns, vector_to_array("probability").alias("chances"))
+def _weights(train: DataFrame) -> DataFrame:
+    """(term, guess, weight, prior): how much likelier a term is under a label than under one that never has it."""
+    pairs = train.select("guess", _terms()).dropna().groupBy("guess", "term").agg(F.sum("times").alias("n"))
+    pairs, figures = materialize_measured(pairs, n_all=or_default(F.sum("n"), 0))
+    labels = per_key(pairs, ["guess"], F.sum("n").alias("n_label")).join(train.groupBy("guess").count(), "guess")
+    counted = pairs.join(per_key(pairs, ["term"], F.sum("n").alias("n_term")), "term").join(labels, "guess")
+    lift = (F.col("n") / F.col("n_label")) * (figures["n_all"] / F.col("n_term"))
+    weight = F.log1p(lift * (1 - _BACKGROUND) / _BACKGROUND) / _UNIT
+    return materialize(counted.select("term", "guess", weight.cast("long").alias("weight"), F.log("count").alias("prior")))
 
 
 def classify(rows: DataFrame, key: str, label: Column) -> Classified:
     """Learn ``label`` where it is known and predict it for every row.
 
-    Returns key, split, label, predicted and ``chances``, a map from each train label to its probability.
+    Returns key, split, label, predicted and ``margin``, the log odds of that label against the next best.
     """
     split = first_that_holds({"unlabelled": label.isNull(), "test": F.col(key) % TEST_EVERY == 0}, "train")
     rows = rows.select(key, split.alias("split"), label.alias("label"), "nom_site", "description")
-    frequencies = rows.where(F.col("split") == "train").groupBy("label").count()
-    labels = [row.label for row in frequencies.orderBy(F.desc("count"), "label").take(MAX_LABELS)]
-
-    names = F.lit(labels).cast("array<string>")
-    predicted = F.get(names, F.array_position("chances", F.array_max("chances")).cast("int") - 1)
-    scored = _with_chances(rows, labels).select(
-        key, "split", "label", predicted.alias("predicted"), F.map_from_arrays(names, "chances").alias("chances")
-    )
+    train = rows.where(F.col("split") == "train").withColumnRenamed("label", "guess")
+    commonest = train.groupBy("guess").count().orderBy(F.desc("count"), "guess").take(2)
+
+    # A label that shares no term with a text scores its prior, so only the commonest two can then matter.
+    evidence = rows.select(key, _terms()).join(_weights(train), "term")
+    evidence = evidence.select(key, "guess", "prior", (F.col("weight") * F.col("times")).alias("weight"))
+    for guess, count in commonest:
+        evidence = evidence.union(rows.select(key, F.lit(guess), F.log(F.lit(count)), F.lit(0)))
+    scores = evidence.groupBy(key, "guess").agg((F.max("prior") + F.sum("weight") * _UNIT).alias("score"))
+    best = top_per_group(scores, [key], [F.desc("score"), "guess"], 2).groupBy(key)
+    margin = F.when(F.count("*") > 1, F.max("score") - F.min("score")).otherwise(math.inf)
+    best = best.agg(F.min_by("guess", "rank").alias("predicted"), margin.alias("margin"))
     is_test = F.col("split") == "test"
 
     def accuracy(answer: Column) -> Column:
         return F.try_divide(F.count_if(is_test & (F.col("label") == answer)), F.count_if(is_test))
 
     stored, figures = materialize_measured(
-        scored,
+        rows.select(key, "split", "label").join(best, key, "left"),
         n_test=F.count_if(is_test),
         test_accuracy=accuracy(F.col("predicted")),
-        baseline_accuracy=accuracy(F.get(names, 0)),
+        baseline_accuracy=accuracy(F.lit(commonest[0].guess if commonest else None)),
     )
     return Classified(stored, figures)
 
@@ -86,7 +96,8 @@ def site_kind(sites: DataFrame) -> Classified:
     is_activity, is_place = (or_default(flag, False) for flag in ("est_activite", "est_lieu"))
     label = first_that_holds({"activity": is_activity & ~is_place, "place": is_place & ~is_activity})
     classified = classify(sites, "site_id", label)
-    score = or_default(F.try_element_at("chances", F.lit("activity")), 0.0)
+    odds = F.when(F.col("predicted") == "activity", F.col("margin")).otherwise(-F.col("margin"))
+    score = or_default(1 / (1 + F.exp(-odds)), 0.0)
     predicted = F.when(score >= 0.5, "activity").otherwise("place").alias("predicted")
     rows = classified.rows.select("site_id", "split", "label", score.alias("activity_score"), predicted)
     return Classified(rows, classified.figures)
@@ -95,4 +106,4 @@ def site_kind(sites: DataFrame) -> Classified:
 def activity_category(feed: DataFrame) -> Classified:
     """Predict an activity's category, learning from the sender's sport or else culture category."""
     classified = classify(feed, "row_pos", F.coalesce(empty_as_null("act_sport"), empty_as_null("act_cult")))
-    return Classified(classified.rows.drop("chances"), classified.figures)
+    return Classified(classified.rows.drop("margin"), classified.figures)

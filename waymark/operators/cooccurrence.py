@@ -5,26 +5,20 @@ avoid that and lose nothing, because only pairs that share at least two baskets
 
 * Such a pair also shares a basket that is the largest of neither item. So each item's largest basket is
   held back: it produces no pairs and is only looked up for pairs found elsewhere.
-* Items that lie in the same giant baskets are interchangeable as far as those baskets go. Giants become
-  a bit mask per item, and only the lowest few items of each mask can win through giants alone.
+* Items that lie in the same giant baskets are interchangeable as far as those baskets go. They form one
+  kind, and only the lowest few items of each kind can win through giants alone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.text import or_default
-from waymark.operators.columns import literal_rows
 from waymark.operators.lookups import per_key
 from waymark.operators.ordering import top_per_group
-from waymark.runtime import materialize
-from waymark.schemas import LONG, struct_of
+from waymark.runtime import materialize, materialize_measured
 
-# A basket with more items than this is a giant.
+# A basket with more items than this is a giant. The limit changes the cost, never the result.
 GIANT = 1000
 
-# Giants that fit into a mask. Any further ones are counted like ordinary baskets.
-_MASK_BITS = 63
-
 # A basket's candidates are compared in blocks of about this many, so no task gets more than a slice.
 _BLOCK = 256
 
@@ -40,19 +34,19 @@ def _sized(members: DataFrame) -> DataFrame:
 
 
 def _profiles(members: DataFrame) -> DataFrame:
-    """Per item: its number of baskets, its mask of giants, and its largest basket unless that is a giant."""
+    """Per item: its number of baskets, its sorted giants, and its largest basket unless that is a giant."""
     items = members.groupBy("item").agg(
         F.count("*").alias("n_baskets"),
-        F.bit_or("bit").alias("mask"),
+        F.sort_array(F.collect_list(F.when(F.col("is_giant"), F.col("basket")))).alias("giants"),
         F.max(F.struct("size", "basket"))["basket"].alias("held_back"),
     )
-    return materialize(items.withColumn("held_back", F.when(F.col("mask") == 0, F.col("held_back"))))
+    return materialize(items.withColumn("held_back", F.when(F.size("giants") == 0, F.col("held_back"))))
 
 
 def _shared_counts(members: DataFrame, items: DataFrame) -> DataFrame:
     """(item, other, n_shared) once per pair with two or more shared baskets, not all of them giants."""
-    ordinary = members.where(F.col("bit") == 0)
-    profile = F.struct("item", "mask", "held_back")
+    ordinary = members.where(~F.col("is_giant"))
+    profile = F.struct("item", "giants", "held_back")
     n_blocks = F.ceil(F.col("size") / _BLOCK)
     candidates = ordinary.join(items, "item").where(~F.col("basket").eqNullSafe(F.col("held_back")))
     left = candidates.select("basket", profile.alias("a"), F.pmod(F.xxhash64("item"), n_blocks).alias("block"))
@@ -70,7 +64,7 @@ def _shared_counts(members: DataFrame, items: DataFrame) -> DataFrame:
         )
         pairs = pairs.join(found, holds_both, "left")
     in_held_back = F.coalesce("a_basket", "b_basket").isNotNull().cast("long")
-    in_giants = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+    in_giants = F.size(F.array_intersect("a.giants", "b.giants"))
     return pairs.select(
         F.col("a.item").alias("item"),
         F.col("b.item").alias("other"),
@@ -78,21 +72,20 @@ def _shared_counts(members: DataFrame, items: DataFrame) -> DataFrame:
     ).where(F.col("n_shared") >= 2)
 
 
-def _giant_partners(items: DataFrame, bits: list[int], k: int) -> DataFrame:
+def _giant_partners(items: DataFrame, k: int) -> DataFrame:
     """(item, other, n_shared) for each item's best ``k`` partners when only giants count."""
-    items = items.where(F.bit_count("mask") >= 2).select("item", "mask")
-    lowest = materialize(top_per_group(items, ["mask"], ["item"], k + 1))
-    masks = lowest.where(F.col("rank") == 1).select(F.col("mask").alias("item"))
-    in_giants = masks.withColumn("basket", F.explode(F.lit(bits)))
-    in_giants = in_giants.where(F.col("item").bitwiseAND(F.col("basket")) != 0)
-    in_giants = materialize(_sized(in_giants).withColumn("bit", F.lit(0)))
-    with_itself = masks.select("item", F.col("item").alias("other"), F.bit_count("item").alias("n_shared"))
-    overlaps = _both_ways(_shared_counts(in_giants, _profiles(in_giants))).unionByName(with_itself)
-    offers = overlaps.toDF("mask", "other_mask", "n_shared").join(
-        lowest.select(F.col("mask").alias("other_mask"), F.col("item").alias("other")), "other_mask"
-    )
-    best = materialize(top_per_group(offers, ["mask"], [F.desc("n_shared"), "other"], k + 1))
-    return items.join(best, "mask").where(F.col("item") != F.col("other")).select("item", "other", "n_shared")
+    items = items.where(F.size("giants") >= 2).select("item", "giants")
+    kinds = materialize(per_key(items, ["giants"], F.min("item").alias("kind")))
+    items = items.join(kinds, "giants").select("item", "kind")
+    in_giants = kinds.select(F.col("kind").alias("item"), F.explode("giants").alias("basket"))
+    in_giants = materialize(_sized(in_giants).withColumn("is_giant", F.lit(False)))
+    with_itself = kinds.select("kind", "kind", F.size("giants"))
+    overlaps = _both_ways(_shared_counts(in_giants, _profiles(in_giants))).union(with_itself)
+    lowest = top_per_group(items, ["kind"], ["item"], k + 1).drop("rank").toDF("other", "other_kind")
+    # A kind is named after its lowest item, so the best items lie in the best kinds.
+    nearest = top_per_group(overlaps.toDF("kind", "other_kind", "n_shared"), ["kind"], [F.desc("n_shared"), "other_kind"], k + 1)
+    best = materialize(top_per_group(nearest.drop("rank").join(lowest, "other_kind"), ["kind"], [F.desc("n_shared"), "other"], k + 1))
+    return items.join(best, "kind").where(F.col("item") != F.col("other")).select("item", "other", "n_shared")
 
 
 def top_partners(members: DataFrame, k: int, giant: int = GIANT) -> DataFrame:
@@ -101,17 +94,12 @@ def top_partners(members: DataFrame, k: int, giant: int = GIANT) -> DataFrame:
     ``members`` has the integer columns ``basket`` and ``item``. Returns item, rank, other, n_shared,
     and n_baskets, the number of baskets that hold the item.
     """
-    members = materialize(_sized(members.select("basket", "item").distinct()))
-    giants = members.where(F.col("size") > giant).select("basket", "size").distinct()
-    giants = giants.orderBy(F.desc("size"), "basket").take(_MASK_BITS)
-    bits = {row.basket: 1 << index for index, row in enumerate(giants)}
-    bit_table = literal_rows(members.sparkSession, bits.items(), struct_of(basket=LONG, bit=LONG))
-    members = members.join(bit_table, "basket", "left").withColumn("bit", or_default("bit", 0))
-
+    sized = _sized(members.select("basket", "item").distinct()).withColumn("is_giant", F.col("size") > giant)
+    members, figures = materialize_measured(sized, has_giants=F.bool_or("is_giant"))
     items = _profiles(members)
     pairs = _both_ways(_shared_counts(members, items))
-    if len(bits) >= 2:
-        pairs = pairs.unionByName(_giant_partners(items, list(bits.values()), k))
+    if figures["has_giants"]:
+        pairs = pairs.unionByName(_giant_partners(items, k))
         pairs = pairs.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared"))
     best = top_per_group(pairs, ["item"], [F.desc("n_shared"), "other"], k)
     return best.join(items, "item").select("item", "rank", "other", "n_shared", "n_baskets")

@@ -197,11 +197,15 @@ def nearest_and_count(
     """(query_id, target_id, distance_m, n_within) for each query with a target within the radius.
 
     Only targets that equal the query in ``keys`` count. The nearest is returned, ties to the lowest id.
+    Queries with equal keys and position are searched for once.
     """
     place = [*keys, "latitude", "longitude"]
     positions = per_key(targets, place, F.min("id").alias("id"), F.count("*").alias("weight"))
     grid = _grid(positions, keys, radius_m, crowded)
-    arrivals = _arrivals(queries, keys, radius_m)
+    searches = materialize(per_key(queries, place, F.min("id").alias("id")))
+    arrivals = _arrivals(searches, keys, radius_m)
     pairs = _contenders(arrivals, grid, radius_m, 1, crowded)
     nearest = top_per_group(pairs, ["query_id"], ["distance_m", "target_id"], 1).drop("rank")
-    return nearest.join(_weight_within(arrivals, grid, radius_m, _COUNTING_PATIENCE * crowded), "query_id")
+    found = nearest.join(_weight_within(arrivals, grid, radius_m, _COUNTING_PATIENCE * crowded), "query_id")
+    answers = searches.withColumnRenamed("id", "query_id").join(found, "query_id")
+    return queries.join(answers, place).select(F.col("id").alias("query_id"), *found.columns[1:])
