@@ -1,6 +1,8 @@
 """Checking tables against their declared constraints, which Parquet does not enforce."""
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from waymark.operators.lookups import flag_known
 from waymark.schemas import CATALOG, Table
 
 
-def _finding(rows: DataFrame, column: Column | str, rule: str) -> DataFrame:
+def _finding(rows: DataFrame, column: Column | str, rule: Column | str) -> DataFrame:
     return rows.select("origin", "row_id", F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
 
 
@@ -25,18 +27,21 @@ def _table_findings(
     keys = stored.groupBy("origin", "row_id").count()
     yield _finding(keys.where(F.col("row_id").isNull() | (F.col("count") > 1)), table.key, "primary_key")
 
-    if table.required:
-        nulls = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in table.required)))
-        yield _finding(rows.withColumn("_null", F.explode(nulls)), F.col("_null"), "not_null")
-
     for columns in table.unique:
         values = rows.select("origin", "row_id", *columns).dropna(subset=list(columns))
         yield _finding(repeated_rows(values, columns), ",".join(columns), "unique")
 
+    # One pass over the table checks all that concerns a single row.
+    broken = [(name, "not_null", F.col(name).isNull()) for name in table.required]
     for link in table.foreign_keys:
-        parent = parents[link.parent]
-        linked = flag_known(rows.dropna(subset=link.column), link.column, parent, parent.columns[0], "_has_parent")
-        yield _finding(linked.where(~F.col("_has_parent")), link.column, "foreign_key")
+        parent, flag = parents[link.parent], f"_has_{link.column}"
+        rows = flag_known(rows, link.column, parent, parent.columns[0], flag)
+        broken.append((link.column, "foreign_key", F.col(link.column).isNotNull() & ~F.col(flag)))
+    if broken:
+        found = F.array(*(F.when(holds, F.array(F.lit(name), F.lit(rule))) for name, rule, holds in broken))
+        offenders = rows.where(reduce(or_, (holds for _, _, holds in broken)))
+        listed = offenders.withColumn("_found", F.explode(F.array_compact(found)))
+        yield _finding(listed, F.col("_found")[0], F.col("_found")[1])
 
 
 def violations(
