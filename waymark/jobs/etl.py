@@ -2,30 +2,26 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waymark.jobs import stages
 from waymark.operators.columns import conform, empty_rows
-from waymark.plans import cleaning, extraction, views
+from waymark.plans import cleaning, extraction, staging, views
 from waymark.presets import DEFAULT_RUN_TIME
-from waymark.runtime import concurrently, scratch_path
+from waymark.runtime import SideWrites, concurrently, materialize, measured
 from waymark.schemas import POI_DOCUMENT, SOURCES
-from waymark.sources.delimited import ACTIVITY_FILES, MissingColumnsError
-from waymark.sources.documents import scan_documents
+from waymark.sources.delimited import ACTIVITY_FILES, POI_FILES
+from waymark.sources.failures import is_source_failure
 from waymark.sources.tables import table_path
 from waymark.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-_SOURCE_ERRORS = (PySparkException, Py4JJavaError, MissingColumnsError)
-
 
 @dataclass(frozen=True)
 class SourceLocations:
@@ -52,10 +48,8 @@ class _Source:
 
 def _sources(work: Workspace, locations: SourceLocations, as_of: datetime) -> dict[str, _Source]:
     def pois() -> DataFrame:
-        # A collection of its own, so that a repeated run doesn't append the feed to itself.
-        collection = scratch_path(work.spark)
-        stages.stage_pois(work, locations.pois, collection, as_of)
-        return scan_documents(work.spark, collection, POI_DOCUMENT)
+        # The documents skip the collection, to which a repeated run would append the feed a second time.
+        return staging.poi_documents(stages.read_feed(work, "poi", locations.pois, POI_FILES), as_of)
 
     def gazetteer() -> DataFrame:
         area = stages.staging_area(work)
@@ -86,20 +80,34 @@ def _sources(work: Workspace, locations: SourceLocations, as_of: datetime) -> di
     }
 
 
-def _extract_and_clean(work: Workspace, name: str, source: _Source) -> str:
-    """Bring one source to its cleaned snapshot. Returns the extract used: live, snapshot or empty."""
+def _extract_and_clean(work: Workspace, name: str, source: _Source, beside: SideWrites) -> tuple[DataFrame, str]:
+    """One source cleaned and stored, and the extract used: live, snapshot or empty."""
+
+    def clean(extract: DataFrame) -> tuple[DataFrame, dict]:
+        cleaned = source.clean(extract)
+        screened, observation = measured(cleaned.screened, **cleaned.figures)
+        return materialize(replace(cleaned, screened=screened).rows), observation.get
+
+    def publish() -> None:
+        result = work.snapshot(f"clean_{name}")
+        result.overwrite(rows)
+        work.report(f"clean_{name}", {"n_rows": result.n_rows, **figures})
+
     snapshot = work.snapshot(f"extract_{name}")
     try:
-        # Spark reads lazily, so a broken source shows only while its snapshot is written.
-        extract, used = snapshot.overwrite(source.extract()), "live"
-    except _SOURCE_ERRORS as error:
-        if snapshot.exists():
-            extract, used = conform(snapshot.read(), source.schema), "snapshot"
-        else:
-            extract, used = empty_rows(work.spark, source.schema), "empty"
+        # Spark reads lazily, so a broken source may show only while its rows are written.
+        live = source.extract()
+        steps = {"snapshot": partial(snapshot.overwrite, live), "clean": partial(clean, live)}
+        (rows, figures), used = concurrently(work.spark, steps)["clean"], "live"
+    except Exception as error:
+        if not is_source_failure(work.spark, error, work.path("staging")):
+            raise
+        used = "snapshot" if snapshot.exists() else "empty"
         log.warning("Source %s can't be read, falling back to: %s. %s", name, used, error)
-    stages.publish_cleaned(work, name, source.clean(extract))
-    return used
+        last = snapshot.read() if snapshot.exists() else empty_rows(work.spark, source.schema)
+        rows, figures = clean(conform(last, source.schema))
+    beside.start(publish)
+    return rows, used
 
 
 def run_full_etl(
@@ -111,15 +119,20 @@ def run_full_etl(
 ) -> DataFrame:
     """Extract, clean, merge and load all sources, and return the public listing of the new catalogue.
 
-    A source that can't be read falls back to its last snapshot, else to nothing. Any later error fails the
-    run. The catalogue changes in one step at the very end and a load skips what is stored, so after a stop
-    the job is simply run again with the same ``as_of``.
+    A source that is missing, corrupt or lacks columns falls back to its last snapshot, else to nothing. Any
+    other error fails the run, also one in writing a snapshot. Snapshots are written beside the run, which
+    reads one only to fall back. The catalogue changes in one step at the very end and a load skips what is
+    stored, so after a stop the job is simply run again with the same ``as_of``.
 
     ``locations`` defaults to the tables in ``data_dir``. Without ``data_dir``, the catalogue starts empty.
     """
     work = Workspace(spark, data_dir, output_dir)
     sources = _sources(work, locations or SourceLocations.in_folder(data_dir), as_of)
-    chains = {name: partial(_extract_and_clean, work, name, source) for name, source in sources.items()}
-    work.report("extracts_used", concurrently(spark, chains))
-    stages.load_catalog(work, work.snapshot("wide").overwrite(stages.merge(work)))
+    with SideWrites(spark) as beside:
+        chains = {name: partial(_extract_and_clean, work, name, source, beside) for name, source in sources.items()}
+        cleaned = concurrently(spark, chains)
+        work.report("extracts_used", {name: used for name, (_, used) in cleaned.items()})
+        wide = materialize(stages.merge(work, **{name: rows for name, (rows, _) in cleaned.items()}))
+        beside.start(lambda: work.snapshot("wide").overwrite(wide))
+        stages.load_catalog(work, wide, after=beside.wait)
     return views.public_sites(work.catalog)

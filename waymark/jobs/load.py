@@ -76,7 +76,7 @@ def load_catalog(
     snapshot = work.snapshot("wide")
     if not from_snapshots:
         snapshot.overwrite(stages.wide_table(work, as_of))
-    return stages.load_catalog(work, snapshot.read())
+    return stages.load_catalog(work, materialize(snapshot.read()))
 
 
 def repair_dangling_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,17 +1,22 @@
 """Applying batches of write requests to the catalogue.
 
 Each job commits the tables it changes as one version, stores its rejected requests with a reason, and
-skips the requests that an earlier run has seen.
+skips the requests that an earlier run has seen. A request that lands late is applied by the next run.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.plans import accounts, deletion, itineraries, replay, sites
+from waymark.jobs import load
+from waymark.plans import accounts, changes, deletion, itineraries, replay, roles, sites
+from waymark.plans.requests import LOGS
 from waymark.presets import DEFAULT_RUN_TIME
 from waymark.workspace import Workspace
 
+_BACK_OFFICE = ["admin_requests"]
+
 
 def register_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
@@ -23,6 +28,39 @@ def register_users(
     return work.commit("register_users", change, requests)
 
 
+def create_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add roles by name, refusing names that are taken."""
+    work = Workspace(spark, data_dir, output_dir)
+    requests = work.pending_requests("create_role", logs=_BACK_OFFICE)
+    return work.commit("create_roles", roles.create_roles(work.catalog, requests), requests)
+
+
+def rename_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rename roles while keeping their names unique, after adding those that wait to be created."""
+    work = Workspace(spark, data_dir, output_dir)
+    requests = work.pending_requests("create_role", "update_role", logs=_BACK_OFFICE)
+    return work.commit("rename_roles", roles.after_new_roles(work.catalog, requests, roles.rename_roles), requests)
+
+
+def create_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Create accounts with the role an administrator chose, after adding the roles that wait to be created."""
+    work = Workspace(spark, data_dir, output_dir)
+    requests = work.pending_requests("create_role", "create_user", logs=_BACK_OFFICE)
+    change = roles.after_new_roles(work.catalog, requests, partial(accounts.create_users, as_of=as_of))
+    return work.commit("create_users", change, requests)
+
+
+def patch_account_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Change password hashes, set the anonymized flag, and delete or restore accounts."""
+    work = Workspace(spark, data_dir, output_dir)
+    requests = work.pending_requests("set_account_state", logs=_BACK_OFFICE)
+    return work.commit("patch_account_state", accounts.patch_account_state(work.catalog, requests, as_of), requests)
+
+
 def patch_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -108,8 +146,37 @@ def delete_unreferenced(spark: SparkSession, data_dir: str, output_dir: str | No
 def replay_request_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Apply write requests of all kinds in log order, each seeing the effects of those before it."""
+    """Apply write requests of all kinds in log order, each seeing the effects of those before it.
+
+    The service's log comes first, then that of the back office if there is one.
+    """
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests(*replay.WRITE_KINDS)
+    logs = [name for name in LOGS if name not in _BACK_OFFICE or work.has_source(name)]
+    requests = work.pending_requests(*replay.WRITE_KINDS, logs=logs)
     change = replay.replay(work.catalog, requests, as_of)
     return work.commit("replay_request_log", change, requests)
+
+
+def catalog_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_RUN_TIME,
+    versions: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Publish the net row changes between two versions of the catalogue, for audit and for copies of it.
+
+    Without ``versions``, the waiting requests are replayed first, and the versions before and after that are
+    compared. The change set is kept as the Parquet snapshot ``changes``; ``changes.apply_changes`` applies it.
+    """
+    output_dir = Workspace(spark, data_dir, output_dir).path("")
+    if versions is None:
+        load.create_catalog(spark, data_dir, output_dir)
+        before = Workspace(spark, data_dir, output_dir).store.version
+        replay_request_log(spark, data_dir, output_dir, as_of)
+        versions = before, Workspace(spark, data_dir, output_dir).store.version
+    work = Workspace(spark, data_dir, output_dir)
+    rows = work.snapshot("changes", "parquet").overwrite(changes.change_set(*map(work.catalog_at, versions)))
+    counts = {f"{table}.{change}": n for table, change, n in rows.groupBy("table_name", "change").count().collect()}
+    work.report("catalog_changes", {"versions": list(versions), "n_changes": counts})
+    return rows.select(*changes.SUMMARY)

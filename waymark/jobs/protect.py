@@ -5,13 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.functions.parsing import as_utc_text
 from waymark.plans import accounts, audits, deletion, pseudonyms
 from waymark.plans.requests import of_kind
-from waymark.presets import DEFAULT_RUN_TIME
+from waymark.presets import DEFAULT_RUN_TIME, INACTIVITY_LIMIT
 from waymark.sources.tables import read_table
 from waymark.workspace import Workspace
 
 
+def _leftovers(work: Workspace, *tables: str) -> dict[str, list[str]]:
+    """The folders of earlier versions in which rows that were removed from these tables can still be read."""
+    return {"folders_to_expire": [path for name in tables for path in work.store.folders_with_removed_rows(name)]}
+
+
 def sweep_usernames(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -39,26 +45,42 @@ def pseudonymize_users(
 
 
 def erase_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Erase accounts for good and keep their sites. Creators of an itinerary are refused."""
+    """Erase accounts for good and keep their sites. Creators of an itinerary are refused.
+
+    The erasure is complete once the report's ``folders_to_expire`` and any export of the accounts are gone.
+    """
     work = Workspace(spark, data_dir, output_dir)
     requests = work.pending_requests("erase_user")
-    change = deletion.erase_users(work.catalog, requests)
-    return work.commit("erase_users", change, requests)
+    outcome = work.commit("erase_users", deletion.erase_users(work.catalog, requests), requests)
+    work.report("erase_users", _leftovers(work, "accounts"))
+    return outcome
 
 
 def expire_inactive_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Soft-delete the accounts that nobody has used for three years, so that the purge takes them later."""
+    """Soft-delete the accounts that nobody has used for three years, so that the purge takes them later.
+
+    Logins are known only as far back as the request log reaches, so check ``log_covers_limit`` in the report
+    of a trial first. Until the purge, ``patch_account_state`` can restore an account.
+    """
     work = Workspace(spark, data_dir, output_dir)
-    change = accounts.expire_inactive_users(work.catalog, work.source("api_requests"), as_of)
-    return work.commit("expire_inactive_users", change)
+    log = work.source("api_requests")
+    expired = work.commit("expire_inactive_users", accounts.expire_inactive_users(work.catalog, log, as_of))
+    start = F.min("requested_at")
+    covers_limit = (start <= F.lit(as_of - INACTIVITY_LIMIT)).eqNullSafe(True)
+    reach = log.agg(as_utc_text(start).alias("log_starts_at"), covers_limit.alias("log_covers_limit")).first()
+    work.report("expire_inactive_users", {"n_expired": expired.count(), **reach.asDict()})
+    return expired
 
 
 def purge_expired(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Remove the accounts, sites and itineraries that were soft-deleted more than 30 days ago."""
+    """Remove the accounts, sites and itineraries that were soft-deleted more than 30 days ago.
+
+    The purge is complete once the report's ``folders_to_expire`` and any export of these tables are gone.
+    """
     work = Workspace(spark, data_dir, output_dir)
     effects = work.commit("purge_expired", deletion.purge_expired(work.catalog, as_of))
     is_purged, is_blocked = F.col("outcome") == "purged", F.col("outcome") == "blocked"
@@ -69,7 +91,8 @@ def purge_expired(
     counts = effects.where(is_purged | is_blocked).agg(
         *per_table, F.count_if(is_purged).alias("n_purged"), F.count_if(is_blocked).alias("n_blocked_accounts")
     )
-    work.report("purge_expired", counts.first().asDict())
+    leftovers = _leftovers(work, "accounts", "sites", "itineraries", "itinerary_stops")
+    work.report("purge_expired", counts.first().asDict() | leftovers)
     return effects
 
 

@@ -1,7 +1,9 @@
 """Steps of the way from feeds to catalogue that several jobs share."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,17 +125,20 @@ def _row_counts(work: Workspace) -> dict[str, int]:
     return stored | concurrently(work.spark, {name: work.catalog[name].count for name in CATALOG if name not in stored})
 
 
-def load_catalog(work: Workspace, wide: DataFrame) -> DataFrame:
-    """Load a wide table as one version of the whole catalogue, and return what that did to each table."""
-    wide = materialize(wide)
-    before = _row_counts(work)
-    load = loading.plan_load(work.catalog, wide)
+def load_catalog(work: Workspace, wide: DataFrame, after: Callable[[], object] = tuple) -> DataFrame:
+    """Load a stored wide table as one version of the whole catalogue, and return what that did to each table.
+
+    The version counts only once ``after`` has returned.
+    """
+    steps = {"before": partial(_row_counts, work), "load": partial(loading.plan_load, work.catalog, wide)}
+    before, load = concurrently(work.spark, steps).values()
     change = load.as_change()
+    change = replace(change, tables=absent_tables(work) | change.tables)
     unresolved = loading.unresolved_communes(wide, load.communes).withColumn("reason", F.lit("unresolved_commune"))
     done = concurrently(
         work.spark,
         {
-            "commit": lambda: work.commit("load_sites", replace(change, tables=absent_tables(work) | change.tables)),
+            "commit": lambda: work.commit("load_sites", change, after=after),
             "unresolved": lambda: work.rejects("load_communes").overwrite(unresolved),
             "n_updated": load.departments.where(F.col("outcome") == "updated").count,
         },

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.text import or_default
+from waymark.functions.text import as_column, or_default
 from waymark.operators.lookups import without
 from waymark.operators.ordering import with_position
 
@@ -19,12 +19,14 @@ class Change:
     ``tables`` are next versions that must be committed together, ``outcome`` is the report for the
     caller, and ``rejects`` are the inputs that were turned down, each with a ``reason``. ``spent_ids``
     is the highest id given out per table, for batches in which a row can come and go again.
+    ``appended`` are rows to add to tables that otherwise stay as they are.
     """
 
     tables: Mapping[str, DataFrame]
     outcome: DataFrame
     rejects: DataFrame | None = None
     spent_ids: Mapping[str, int] | None = None
+    appended: Mapping[str, DataFrame] | None = None
 
 
 def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
@@ -63,15 +65,25 @@ def latest_given(field: str, order: str) -> Column:
     return F.max_by(field, F.when(F.col(field).isNotNull(), F.col(order))).alias(field)
 
 
+def explicit(value: Column | str) -> Column:
+    """A value for a patch that counts as given even if it is null, and so can clear a field."""
+    return F.struct(as_column(value).alias("explicit"))
+
+
 def overlay(table: DataFrame, key: str, values: DataFrame, how: str = "left") -> DataFrame:
-    """Overwrite a table's fields with the non-null ones of ``values``, which has one row per key.
+    """Overwrite a table's fields with the non-null or ``explicit`` ones of ``values``, one row per key.
 
     Columns that only ``values`` has are added. With ``how="inner"`` only the touched rows come back.
     """
+
+    def updated(name: str) -> Column:
+        new = F.col(f"_new_{name}")
+        is_explicit = values.schema[name].dataType.simpleString().startswith("struct<explicit:")
+        return F.when(new.isNull(), F.col(name)).otherwise(new["explicit"] if is_explicit else new)
+
     fields = [name for name in values.columns if name != key and name in table.columns]
     joined = table.join(values.withColumnsRenamed({name: f"_new_{name}" for name in fields}), key, how)
-    updated = joined.withColumns({name: F.coalesce(f"_new_{name}", name) for name in fields})
-    return updated.drop(*(f"_new_{name}" for name in fields))
+    return joined.withColumns({name: updated(name) for name in fields}).drop(*(f"_new_{name}" for name in fields))
 
 
 def apply_patches(

@@ -1,5 +1,6 @@
-"""Batches of changes to accounts and roles."""
+"""Batches of changes to accounts."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,55 +13,38 @@ from waymark.operators.lookups import flag_known, matching, per_key, without
 from waymark.operators.maintenance import (
     Change,
     apply_patches,
-    assign_ids,
+    explicit,
     first_that_holds,
     overlay,
     rejected,
     remap,
 )
-from waymark.plans.requests import as_user_patches, gives_nothing, lacks_any, unknown_targets
+from waymark.plans.names import insert_named, settle_names
+from waymark.plans.requests import (
+    STATE_FIELDS,
+    as_user_patches,
+    clears_password,
+    gives_nothing,
+    lacks_any,
+    sets,
+    sets_nothing,
+    unknown_targets,
+)
 from waymark.runtime import materialize
 from waymark.schemas import CATALOG
 from waymark.sources.catalog import Catalog
 
 
-def _settle_names(assessed: DataFrame, name: str, claimant: str, held: DataFrame, accepted: str) -> DataFrame:
-    """Decide the requests that have no ``status`` yet: "taken" if they ask for someone else's name.
-
-    ``held`` pairs the stored names with their holder. A free name goes to its first claimant.
-    """
-    stored = held.toDF(name, "holder").withColumn("request_id", F.lit(None).cast("long"))
-    claims = assessed.where(F.col("status").isNull()).select(name, F.col(claimant).alias("holder"), "request_id")
-    first_claim = F.min(F.struct("request_id", "holder")).alias("owner")
-    owners = per_key(stored.unionByName(claims), [name], first_claim)
-    is_taken = F.col("owner").isNotNull() & ~F.col("owner.holder").eqNullSafe(F.col(claimant))
-    status = F.coalesce("status", first_that_holds({"taken": is_taken}, accepted))
-    return assessed.join(owners, name, "left").withColumn("status", status).drop("owner")
-
-
-def _insert_named(catalog: Catalog, table: str, name: str, assessed: DataFrame) -> Change:
-    """Insert the undecided requests whose unique ``name`` is free, with ids in request order."""
-    stored = catalog[table]
-    held = stored.select(name, F.lit(None).cast("long"))
-    is_created = F.col("status") == "created"
-    decided = _settle_names(assessed, name, "request_id", held, "created")
-    decided = assign_ids(decided, CATALOG[table].key, catalog.last_id(table), ["request_id"], is_created)
-    tables = {table: union_all([stored, decided.where(is_created)])}
-    return Change(tables, decided, rejected(decided, "created", ["request_id"]))
-
-
 def _create_accounts(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     wanted = requests.select("request_id", "username", "password_hash", "role_id", "has_role")
-    status = first_that_holds(
-        {"invalid": lacks_any("username", "password_hash", "role_id"), "unknown_role": ~F.col("has_role")}
-    )
+    status = first_that_holds({"invalid": lacks_any("username", "password_hash", "role_id")})
     defaults = {"anonymized": F.lit(False), "created_at": F.lit(as_of), "updated_at": F.lit(as_of)}
-    change = _insert_named(catalog, "accounts", "username", wanted.withColumns({"status": status, **defaults}))
+    assessed = wanted.withColumns({"status": status, **defaults})
+    change = insert_named(catalog, "accounts", "username", assessed, {"unknown_role": ~F.col("has_role")})
     if_created = (
         F.when(F.col("status") == "created", F.col(name)).alias(name) for name in ("role_id", "created_at")
     )
-    outcome = change.outcome.select("request_id", "username", "status", "user_id", *if_created)
-    return Change(change.tables, outcome, change.rejects)
+    return replace(change, outcome=change.outcome.select("request_id", "username", "status", "user_id", *if_created))
 
 
 def create_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
@@ -68,7 +52,9 @@ def create_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chan
 
     As a taken name is only rejected, this also seeds accounts that may already exist.
     """
-    return _create_accounts(catalog, flag_known(requests, "role_id", catalog["roles"], "role_id", "has_role"), as_of)
+    change = _create_accounts(catalog, flag_known(requests, "role_id", catalog["roles"], "role_id", "has_role"), as_of)
+    named = change.outcome.join(catalog["roles"], "role_id", "left")
+    return replace(change, outcome=named.select(*change.outcome.columns[:-1], "nom_role", "created_at"))
 
 
 def register_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
@@ -92,13 +78,26 @@ def patch_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chang
         }
     )
     held = accounts.select("username", "user_id")
-    decided = materialize(_settle_names(patches.withColumn("status", status), "username", "user_id", held, "applied"))
+    decided = materialize(settle_names(patches.withColumn("status", status), "username", "user_id", held, "applied"))
     applied = decided.where(F.col("status") == "applied")
     patched = apply_patches(accounts, "user_id", applied, ["username", "role_id"], stamp=as_of)
     outcome = patched.select("user_id", "username", "role_id", "updated_at", "n_applied")
     return Change({"accounts": patched}, outcome, rejected(decided, "applied", ["request_id"]))
 
 
+def patch_account_state(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
+    """Set the hash, the anonymized flag and the deletion time that a request names, the last two also to null."""
+    accounts = catalog["accounts"]
+    patches = flag_known(requests, "user_id", accounts, "user_id", "has_user")
+    refusals = {"not_found": ~F.col("has_user"), "empty_patch": sets_nothing(), "invalid": clears_password()}
+    values = (F.when(sets(name), explicit(name)).alias(name) for name in STATE_FIELDS)
+    status = first_that_holds(refusals, "applied").alias("status")
+    decided = materialize(patches.select("request_id", "user_id", *values, status))
+    patched = apply_patches(accounts, "user_id", decided.where(F.col("status") == "applied"), STATE_FIELDS, stamp=as_of)
+    outcome = patched.select("user_id", *STATE_FIELDS, "updated_at", "n_applied")
+    return Change({"accounts": patched}, outcome, rejected(decided, "applied", ["request_id"]))
+
+
 def soft_delete_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Stamp ``deleted_at``. Deleting an account again restarts its retention period."""
     named = materialize(requests.select("user_id").distinct())
@@ -166,21 +165,3 @@ def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
         links.join(moves, "old_user_id").select(*links.columns, "new_user_id"),
         rejects.select("request_id", "reason"),
     )
-
-
-def create_roles(catalog: Catalog, requests: DataFrame) -> Change:
-    """Add roles from (request_id, nom_role) rows, refusing names that are null or taken."""
-    status = first_that_holds({"invalid": lacks_any("nom_role")})
-    assessed = requests.select("request_id", "nom_role", status.alias("status"))
-    return _insert_named(catalog, "roles", "nom_role", assessed)
-
-
-def rename_roles(catalog: Catalog, requests: DataFrame) -> Change:
-    """Rename roles from (request_id, role_id, nom_role) rows, keeping names unique."""
-    roles = catalog["roles"]
-    patches = flag_known(requests.select("request_id", "role_id", "nom_role"), "role_id", roles, "role_id", "has_role")
-    status = first_that_holds({"not_found": ~F.col("has_role"), "empty_patch": gives_nothing("nom_role")})
-    held = roles.select("nom_role", "role_id")
-    decided = materialize(_settle_names(patches.withColumn("status", status), "nom_role", "role_id", held, "applied"))
-    patched = apply_patches(roles, "role_id", decided.where(F.col("status") == "applied"), ["nom_role"])
-    return Change({"roles": patched}, patched, rejected(decided, "applied", ["request_id"]))

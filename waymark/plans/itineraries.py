@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.columns import union_all
 from waymark.operators.lookups import flag_known, without
 from waymark.operators.maintenance import Change, apply_patches, assign_ids, first_that_holds, rejected
 from waymark.plans.requests import gives_nothing, is_incomplete_itinerary, repeats_a_site
@@ -14,10 +13,10 @@ from waymark.sources.catalog import Catalog
 
 
 def number_stops(catalog: Catalog, created: DataFrame) -> DataFrame:
-    """The submitted stops of new itineraries as rows, with ids by request and then by place in the list."""
+    """The submitted stops of new itineraries as rows, with ids by itinerary and then by place in the list."""
     listed = created.select("request_id", "parcours_id", F.posexplode("stops").alias("list_pos", "stop"))
     stops = listed.select("request_id", "list_pos", "parcours_id", "stop.*")
-    return assign_ids(stops, "parcours_site_id", catalog.last_id("itinerary_stops"), ["request_id", "list_pos"])
+    return assign_ids(stops, "parcours_site_id", catalog.last_id("itinerary_stops"), ["parcours_id", "list_pos"])
 
 
 def _assess(catalog: Catalog, requests: DataFrame) -> DataFrame:
@@ -59,12 +58,10 @@ def create_itineraries(catalog: Catalog, requests: DataFrame, as_of: datetime) -
     echoed = decided.join(first_ids, "request_id", "left").withColumn("stops", stored_stops)
     shown = ("parcours_id", "nom_parcours", "createur_id", "stops")
     return Change(
-        {
-            "itineraries": union_all([catalog["itineraries"], headers]),
-            "itinerary_stops": union_all([catalog["itinerary_stops"], stops]),
-        },
+        {},
         echoed.select("request_id", "status", *(F.when(is_created, F.col(name)).alias(name) for name in shown)),
         rejected(decided, "created", ["request_id"]),
+        appended={"itineraries": headers, "itinerary_stops": stops},
     )
 
 

@@ -11,7 +11,7 @@ from waymark import presets
 from waymark.functions.text import empty_as_null, has_text
 from waymark.operators.columns import literal_rows, stack_tagged, union_all
 from waymark.operators.dedupe import keep_first
-from waymark.operators.lookups import per_key, without
+from waymark.operators.lookups import matching, per_key, without
 from waymark.operators.maintenance import Change, assign_ids, first_that_holds, rejected
 from waymark.plans.merging import TRANSLATION_ORDER
 from waymark.runtime import concurrently, materialize
@@ -115,18 +115,25 @@ def _with_commune_id(wide: DataFrame, communes: DataFrame, use_codes: bool) -> D
     return resolved.join(coded, keys, "left").withColumn("commune_id", F.coalesce("coded_id", "commune_id"))
 
 
+def _lookalikes(catalog: Catalog, wide: DataFrame) -> DataFrame:
+    """The stored sites that hash like a row of the wide table. A small delivery's hashes are broadcast."""
+    digest = F.xxhash64(*SITE_VALUES)
+    stored = catalog["sites"].select(*SITE_VALUES, "commune_id", digest.alias("digest"))
+    return matching(stored, "digest", wide.select(digest)).drop("digest")
+
+
 def assess_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame, use_codes: bool = False) -> DataFrame:
     """The distinct sites of the wide table with their ``status``, and a new ``site_id`` if it is "loaded".
 
     A site finds its commune by name, and ``audits.homonyms`` measures what that costs. With ``use_codes``,
-    its code decides between communes of the same name.
+    its code decides between communes of the same name. Skipped sites keep only what names them in a report.
     """
     resolved = _with_commune_id(wide, communes, use_codes)
     # An id stands for its name, so incoming and stored sites can meet in a single aggregation.
     unresolved_name = F.when(F.col("commune_id").isNull(), F.col("nom_commune")).alias("unresolved_name")
     incoming = resolved.select(*SITE_VALUES, "commune_id", unresolved_name, "origin", "row_pos")
     distinct = per_key(
-        union_all([incoming, catalog["sites"].select(*SITE_VALUES, "commune_id")]),
+        union_all([incoming, _lookalikes(catalog, wide)]),
         [*SITE_VALUES, "commune_id", "unresolved_name"],
         F.min(F.when(F.col("origin") == "poi", F.col("row_pos"))).alias("first_poi"),
         F.min("row_pos").alias("first_row"),
@@ -143,7 +150,8 @@ def assess_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame, use_cod
     assessed = distinct.dropna(subset="first_row").select(
         F.when(F.col("first_poi").isNull(), "activity").otherwise("poi").alias("origin"),
         F.coalesce("first_poi", "first_row").alias("row_pos"),
-        *SITE_VALUES,
+        "nom_site",
+        *(F.when(status == "loaded", F.col(name)).alias(name) for name in SITE_VALUES if name != "nom_site"),
         "commune_id",
         "unresolved_name",
         status.alias("status"),
@@ -174,25 +182,24 @@ class Load:
     departments: DataFrame
     communes: DataFrame
     assessed_sites: DataFrame
-    stored_sites: DataFrame
 
     @property
     def new_sites(self) -> DataFrame:
         return self.assessed_sites.where(F.col("status") == "loaded")
 
     def as_change(self) -> Change:
-        sites = union_all([self.stored_sites, self.new_sites])
         return Change(
-            {"departments": self.departments, "communes": self.communes, "sites": sites},
+            {"departments": self.departments, "communes": self.communes},
             self.new_sites,
             rejected(self.assessed_sites, "loaded", ["origin", "row_pos", "nom_site", "unresolved_name"]),
+            appended={"sites": self.new_sites},
         )
 
 
 def plan_load(catalog: Catalog, wide: DataFrame, use_codes: bool = False) -> Load:
-    """Load parents before children. The wide table is read three times, so it should be a stored one."""
+    """Load parents before children. The wide table is read four times, so it should be a stored one."""
     departments, communes = load_areas(catalog, wide)
-    return Load(departments, communes, assess_sites(catalog, wide, communes, use_codes), catalog["sites"])
+    return Load(departments, communes, assess_sites(catalog, wide, communes, use_codes))
 
 
 def table_sizes(catalog: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,18 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.columns import conform
+from waymark.operators.columns import conform, empty_rows, union_all
 from waymark.operators.lookups import per_key, without
-from waymark.operators.maintenance import Change, apply_patches, latest_given, overlay, rejected
+from waymark.operators.maintenance import Change, apply_patches, explicit, latest_given, overlay, rejected
 from waymark.operators.ordering import with_position
 from waymark.plans.deletion import remaining_stops
 from waymark.plans.itineraries import number_stops
 from waymark.plans.replay import rules
 from waymark.plans.replay.decide import decide
-from waymark.plans.requests import SITE_FIELDS
+from waymark.plans.requests import LOGS, SITE_FIELDS, STATE_FIELDS, sets
 from waymark.plans.sites import with_site_defaults
 from waymark.runtime import materialize
-from waymark.schemas import CATALOG, TEXT, struct_of
+from waymark.schemas import CATALOG, SOURCES, TEXT, struct_of
 from waymark.sources.catalog import Catalog
 
 _RENAMES = ("update_user", "anonymize_user")
@@ -41,13 +41,15 @@ def _with_new_rows(catalog: Catalog, name: str, user_column: str, created: DataF
 def _account_changes(applied: DataFrame, as_of: datetime) -> DataFrame:
     """Per touched account, the last value of each field that changed, and whether it was erased."""
     kind = F.col("kind")
+    state = {name: F.when((kind == "set_account_state") & sets(name), explicit(name)) for name in STATE_FIELDS}
     values = {
         "user_id": F.when(kind == "rekey_user", F.col("new_user_id")),
         "username": F.when(kind.isin(*_RENAMES), F.col("username")),
         "role_id": F.when(kind == "update_user", F.col("role_id")),
-        "anonymized": F.when(kind == "anonymize_user", True),
-        "updated_at": F.when(kind.isin(*_RENAMES), F.lit(as_of)),
-        "deleted_at": F.when(kind == "delete_user", F.lit(as_of)),
+        "password_hash": state["password_hash"],
+        "anonymized": state["anonymized"].when(kind == "anonymize_user", explicit(F.lit(True))),
+        "updated_at": F.when(kind.isin(*_RENAMES, "set_account_state"), F.lit(as_of)),
+        "deleted_at": state["deleted_at"].when(kind == "delete_user", explicit(F.lit(as_of))),
         "is_erased": F.when(kind == "erase_user", True),
     }
     on_accounts = _of_kind(applied, *(name for name, target in rules.TARGETS.items() if target == "user_id"))
@@ -63,24 +65,28 @@ def _follow_accounts(rows: DataFrame, column: str, changes: DataFrame) -> DataFr
 
 def _next_tables(catalog: Catalog, applied: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     changes = _account_changes(applied, as_of)
-    created = with_site_defaults(applied, as_of).withColumn("nom_parcours", F.col("nom"))
+    created = with_site_defaults(applied.drop("deleted_at"), as_of).withColumn("nom_parcours", F.col("nom"))
     gone_sites, gone_itineraries = _removed(applied, "delete_site"), _removed(applied, "delete_itinerary")
 
-    registered = _of_kind(created, "register").withColumn("account", F.col("new_account"))
+    registered = _of_kind(created, "register", "create_user").withColumn("account", F.col("new_account"))
     accounts = overlay(_with_new_rows(catalog, "accounts", "user_id", registered), "account", changes)
 
     sites = _with_new_rows(catalog, "sites", "prestataire_id", _of_kind(created, "create_site"))
-    sites = apply_patches(sites, "site_id", _of_kind(applied, "update_site"), SITE_FIELDS, stamp=as_of)
+    sites = apply_patches(sites, "site_id", _of_kind(applied, "update_site"), SITE_FIELDS, "position", as_of)
 
     new_itineraries = _of_kind(created, "create_itinerary").withColumn("parcours_id", F.col("row_id"))
     renames = _of_kind(applied, "update_itinerary").withColumn("nom_parcours", F.col("nom"))
     itineraries = _with_new_rows(catalog, "itineraries", "createur_id", new_itineraries)
-    itineraries = apply_patches(itineraries, "parcours_id", renames, ["nom_parcours"])
+    itineraries = apply_patches(itineraries, "parcours_id", renames, ["nom_parcours"], "position")
+
+    new_roles = _of_kind(applied, "create_role").select(F.col("row_id").alias("role_id"), "nom_role")
+    roles = catalog["roles"].unionByName(new_roles)
+    roles = apply_patches(roles, "role_id", _of_kind(applied, "update_role"), ["nom_role"], "position")
 
     new_stops = conform(number_stops(catalog, new_itineraries), CATALOG["itinerary_stops"].schema)
     stops = catalog["itinerary_stops"].unionByName(new_stops)
     return {
-        "roles": without(catalog["roles"], "role_id", _removed(applied, "delete_role")),
+        "roles": without(roles, "role_id", _removed(applied, "delete_role")),
         "communes": without(catalog["communes"], "commune_id", _removed(applied, "delete_commune")),
         "accounts": accounts.where(F.col("is_erased").isNull()),
         "sites": _follow_accounts(without(sites, "site_id", gone_sites), "prestataire_id", changes),
@@ -90,12 +96,14 @@ def _next_tables(catalog: Catalog, applied: DataFrame, as_of: datetime) -> dict[
 
 
 def replay(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
-    """Apply distinct write requests in ``request_id`` order, each seeing the effects of those before it.
+    """Apply distinct write requests by ``log`` and ``request_id``, each seeing the effects of those before it.
 
     The outcome has one row per request: its kind, its ``status``, which is "applied" or the reason why
     not, and the ``row_id`` that it created or named.
     """
-    numbered = with_position(rules.with_implied_arguments(requests), ["request_id"], "position")
+    requests = union_all([requests, empty_rows(requests.sparkSession, SOURCES["admin_requests"])])
+    in_order = [F.array_position(F.lit(list(LOGS)), F.col("log")), "request_id"]
+    numbered = with_position(rules.with_implied_arguments(requests), in_order, "position")
     decided = materialize(numbered.join(decide(catalog, numbered), "position"))
     is_applied = F.col("status") == "applied"
     applied = decided.where(is_applied)
@@ -105,7 +113,7 @@ def replay(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     row_id = F.when(is_applied | ~F.col("kind").isin(*rules.INSERTS), F.col("row_id"))
     return Change(
         _next_tables(catalog, applied, as_of),
-        decided.select("request_id", "kind", "status", row_id.alias("row_id")),
-        rejected(decided, "applied", ["request_id", "kind"]),
+        decided.select("log", "request_id", "kind", "status", row_id.alias("row_id")),
+        rejected(decided, "applied", ["log", "request_id", "kind"]),
         spent_ids,
     )

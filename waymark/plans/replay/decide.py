@@ -1,29 +1,14 @@
-"""Deciding all requests of a log at once, although each depends on those before it.
-
-Each pass takes the outcomes of the pass before as given, lets every request read the facts as of its
-own place in the log, and assesses it again. A request is right as soon as those it depends on are, so
-the passes stop changing anything after as many as the longest chain of requests that decide each other.
-The only outcomes that reproduce themselves are those of applying the log one request at a time.
-"""
-
-import logging
-import math
+"""Deciding all requests of a log at once, although each depends on those before it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import or_default
-from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import first_that_holds
-from waymark.operators.timeline import read_as_of
+from waymark.operators.timeline import Logic, read_of, reading, settle
 from waymark.plans.replay import rules
-from waymark.runtime import materialize, materialize_measured
 from waymark.sources.catalog import Catalog
 
-log = logging.getLogger(__name__)
-
-_FACT = ["key", "subject"]
-
 # What a request brings along. Its texts and coordinates decide nothing, so they stay out of the passes.
 _ARGUMENTS = [
     "kind",
@@ -34,6 +19,7 @@ _ARGUMENTS = [
     "site_id",
     "parcours_id",
     "username",
+    "nom_role",
     "stop_sites",
     "is_invalid",
     "is_empty",
@@ -42,35 +28,25 @@ _ARGUMENTS = [
     "new_account",
 ]
 
-# All that a request's reads and effects depend on besides its arguments.
-_OUTCOME = ["status", "row_id", "account", "old_username", "old_role", "old_commune", "creator", "n_new_ids"]
-
-
-def _wanted_facts() -> Column:
-    """The facts that a request reads, each with the ``slot`` that tells it from the others."""
-
-    def fact(slot: str, subject: str, key: Column) -> Column:
-        return F.struct(F.lit(slot).alias("slot"), F.lit(subject).alias("subject"), key.cast("string").alias("key"))
 
-    named = [fact(subject, subject, F.col(key)) for subject, (key, _, _) in rules.READS.items()]
-    stops = F.transform(F.coalesce("stop_sites", F.array()), lambda site: fact("stop", "site", site))
-    return F.concat(F.array(*named, fact("new_user_id", "user_id", F.col("new_user_id"))), stops)
+def _reads() -> Column:
+    named = [read_of(subject, subject, key) for subject, (key, _, _) in rules.READS.items()]
+    stops = F.transform(F.coalesce("stop_sites", F.array()), lambda site: read_of("stop", "site", site))
+    counts = [read_of(subject, subject, rules.by_kind({kind: F.col(key)})) for subject, (key, kind) in rules.COUNTS.items()]
+    return F.concat(F.array(*named, *counts, read_of("new_user_id", "user_id", "new_user_id")), stops)
 
 
-def _readings() -> list[Column]:
+def _readings() -> dict[str, Column]:
     """Aggregates that turn the facts that one request has read into the columns that the rules use."""
-
-    def of(slot: str, measure: str) -> Column:
-        return F.max(F.when(F.col("slot") == slot, F.col(measure)))
-
     slots = rules.READS.items()
-    return [
-        *(of(slot, "value.text").alias(value) for slot, (_, value, _) in slots if value),
-        *(or_default(of(slot, "total"), 0).alias(total) for slot, (_, _, total) in slots if total),
-        of("new_user_id", "value.text").alias("id_holder"),
-        of("new_ids", "peak").alias("id_floor"),
-        F.bool_or((F.col("slot") == "stop") & F.col("value.text").isNull()).alias("has_unknown_stop"),
-    ]
+    return {
+        **{value: reading(slot) for slot, (_, value, _) in slots if value},
+        **{total: or_default(reading(slot, "total"), 0) for slot, (_, _, total) in slots if total},
+        **{subject: reading(subject, "total") for subject in rules.COUNTS},
+        "id_holder": reading("new_user_id"),
+        "id_floor": reading("new_ids", "peak"),
+        "has_unknown_stop": F.bool_or((F.col("slot") == "stop") & F.col("value.text").isNull()),
+    }
 
 
 def _row_id(catalog: Catalog) -> Column:
@@ -80,13 +56,6 @@ def _row_id(catalog: Catalog) -> Column:
     return rules.by_kind(next_ids | {kind: F.col(argument) for kind, argument in rules.TARGETS.items()})
 
 
-def _facts_before(catalog: Catalog, reads: DataFrame) -> DataFrame:
-    """The stored facts that ``reads`` ask for, as writes that precede the first request."""
-    asked = rules.stored_facts(catalog).join(per_key(reads, _FACT), _FACT, "left_semi")
-    measures = F.min("value").alias("value"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-    return materialize(per_key(asked, _FACT, *measures).withColumn("position", F.lit(-1)))
-
-
 def decide(catalog: Catalog, requests: DataFrame) -> DataFrame:
     """Per ``position`` of the log: its ``status``, its ``row_id`` and the ``account`` of its user id.
 
@@ -95,27 +64,14 @@ def decide(catalog: Catalog, requests: DataFrame) -> DataFrame:
     rule_of = rules.rules()
     status = rules.by_kind({kind: first_that_holds(rule.refusals, "applied") for kind, rule in rule_of.items()})
     effects = rules.by_kind({kind: F.array(*rule.effects) for kind, rule in rule_of.items() if rule.effects})
-    wanted_facts, readings, row_id, outcome = _wanted_facts(), _readings(), _row_id(catalog), F.struct(*_OUTCOME)
-    span = math.isqrt(requests.count()) + 1
-
-    def reads_of(assessed: DataFrame) -> DataFrame:
-        return assessed.select("position", F.inline_outer(wanted_facts)).where(F.col("key").isNotNull())
-
-    def writes_of(assessed: DataFrame) -> DataFrame:
-        applied = assessed.where(F.col("status") == "applied")
-        return applied.select("position", F.inline_outer(effects)).where(F.col("key").isNotNull())
-
-    # At first nothing is applied, and a user id means the stored account. The catalogue is read only for
-    # this pass: a stored account can turn up under another id only through a rekey, which reads it here.
-    assessed = requests.withColumns({"account": rules.stored_account("user_id"), "outcome": F.lit(None)})
-    writes = stored = _facts_before(catalog, reads_of(assessed))
-    while True:
-        seen = read_as_of(reads_of(assessed), writes, _FACT, span).groupBy("position").agg(*readings)
-        again = assessed.select("position", *_ARGUMENTS, "outcome").join(seen, "position", "left")
-        again = again.withColumns({"status": status, "row_id": row_id})
-        again = again.withColumns({"is_changed": ~outcome.eqNullSafe(F.col("outcome")), "outcome": outcome})
-        assessed, figures = materialize_measured(again, n_changed=F.count_if("is_changed"))
-        log.info("%d requests came out differently than in the pass before", figures["n_changed"])
-        if not figures["n_changed"]:
-            return assessed.select("position", "status", "row_id", "account")
-        writes = stored.unionByName(writes_of(assessed))
+    logic = Logic(
+        reads=F.filter(_reads(), lambda read: read["key"].isNotNull()),
+        readings=_readings(),
+        conclusions={"status": status, "row_id": _row_id(catalog)},
+        writes=F.when(F.col("status") == "applied", effects),
+        outcome=["status", "row_id", "account"],
+    )
+    # At first a user id means the stored account. A stored account can turn up under another id only
+    # through a rekey, so these first reads cover every stored fact that any later pass needs.
+    events = requests.select("position", *_ARGUMENTS, rules.stored_account("user_id").alias("account"))
+    return settle(events, rules.stored_facts(catalog), logic)

@@ -2,21 +2,25 @@
 
 The state that requests depend on is a set of facts, each named by a subject and a key:
 
-=============  ===========  ==========================  ===========================
-subject        key          value                       total
-=============  ===========  ==========================  ===========================
-role           role id      that it exists              accounts with the role
-commune        commune id   that it exists              sites in the commune
+=============  ===========  ===============================
+subject        key          value or total
+=============  ===========  ===============================
+role           role id      its name
+role_name      name         the role that has it
+commune        commune id   that it exists
 user_id        user id      the account that has it
 username       username     the account that has it
-account        account      its username                itineraries that it created
+account        account      its username
 account_role   account      its role id
 site           site id      its commune id
 itinerary      its id       the account that created it
-new_ids        table name                               ids given out so far
-=============  ===========  ==========================  ===========================
+n_members      role id      accounts with the role
+n_sites        commune id   sites in the commune
+n_itineraries  account      itineraries that it created
+new_ids        table name   ids given out so far
+=============  ===========  ===============================
 
-An account is known by where it came from, such as ``stored:7`` or ``request:42``, because its id can change.
+An account is known by where it came from, such as ``stored:7`` or ``api_requests:42``, as its id can change.
 """
 
 from collections.abc import Mapping
@@ -29,11 +33,19 @@ from waymark import presets
 from waymark.functions.privacy import pseudonym
 from waymark.functions.text import as_column
 from waymark.operators.columns import union_all
+from waymark.operators.timeline import add, clear, put, write_of
 from waymark.plans import requests as arguments
+from waymark.plans.roles import role_facts, role_renaming
 from waymark.sources.catalog import Catalog
 
 # The table that each kind of request inserts into.
-INSERTS = {"register": "accounts", "create_site": "sites", "create_itinerary": "itineraries"}
+INSERTS = {
+    "register": "accounts",
+    "create_user": "accounts",
+    "create_role": "roles",
+    "create_site": "sites",
+    "create_itinerary": "itineraries",
+}
 
 # The argument that names the row that each other kind acts on.
 TARGETS = {
@@ -42,6 +54,8 @@ TARGETS = {
     "anonymize_user": "user_id",
     "erase_user": "user_id",
     "rekey_user": "user_id",
+    "set_account_state": "user_id",
+    "update_role": "role_id",
     "delete_role": "role_id",
     "update_site": "site_id",
     "delete_site": "site_id",
@@ -54,17 +68,25 @@ WRITE_KINDS = (*INSERTS, *TARGETS)
 
 # Per subject: the request's column that is its key, and the columns that receive its value and its total.
 READS = {
-    "role": ("role_id", "role", "n_members"),
-    "commune": ("commune_id", "commune", "n_sites"),
+    "role": ("role_id", "role", None),
+    "role_name": ("nom_role", "role_holder", None),
+    "commune": ("commune_id", "commune", None),
     "user_id": ("user_id", "account", None),
     "username": ("username", "name_holder", None),
-    "account": ("account", "old_username", "n_itineraries"),
+    "account": ("account", "old_username", None),
     "account_role": ("account", "old_role", None),
     "site": ("site_id", "old_commune", None),
     "itinerary": ("parcours_id", "creator", None),
     "new_ids": ("id_table", None, "n_new_ids"),
 }
 
+# Per count: its key, and the one kind that reads it. Counts change often, and would unsettle other readers.
+COUNTS = {
+    "n_members": ("role_id", "delete_role"),
+    "n_sites": ("commune_id", "delete_commune"),
+    "n_itineraries": ("account", "erase_user"),
+}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -88,28 +110,7 @@ def stored_account(user_id: str) -> Column:
 
 
 def new_account() -> Column:
-    return F.concat(F.lit("request:"), F.col("request_id").cast("string"))
-
-
-def _fact(subject: str, key: str, **measures: Column) -> Column:
-    types = {"value": "struct<text: string>", "total": "bigint", "peak": "bigint"}
-    return F.struct(
-        F.lit(subject).alias("subject"),
-        F.col(key).cast("string").alias("key"),
-        *(measures.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()),
-    )
-
-
-def _put(subject: str, key: str, value: Column | str) -> Column:
-    return _fact(subject, key, value=F.struct(as_column(value).cast("string")))
-
-
-def _clear(subject: str, key: str) -> Column:
-    return _put(subject, key, F.lit(None))
-
-
-def _add(subject: str, key: str, amount: Column | int) -> Column:
-    return _fact(subject, key, total=F.lit(amount))
+    return F.concat_ws(":", "log", "request_id")
 
 
 def _only_if(condition: Column, *effects: Column) -> list[Column]:
@@ -121,8 +122,8 @@ def stored_facts(catalog: Catalog) -> DataFrame:
     accounts = catalog["accounts"].withColumn("account", stored_account("user_id"))
     itineraries = catalog["itineraries"].withColumn("account", stored_account("createur_id"))
     sources = [
-        (catalog["roles"], [_put("role", "role_id", "role_id")]),
-        (catalog["communes"], [_put("commune", "commune_id", "commune_id")]),
+        (catalog["roles"], role_facts("role_id")),
+        (catalog["communes"], [put("commune", "commune_id", "commune_id")]),
         (accounts, _account_facts("user_id", "account")),
         (catalog["sites"], _site_facts("site_id")),
         (itineraries, _itinerary_facts("parcours_id")),
@@ -132,50 +133,58 @@ def stored_facts(catalog: Catalog) -> DataFrame:
 
 def _account_facts(user_id: str, account: str) -> list[Column]:
     return [
-        _put("user_id", user_id, account),
-        _put("username", "username", account),
-        _put("account", account, "username"),
-        _put("account_role", account, "role_id"),
-        _add("role", "role_id", 1),
+        put("user_id", user_id, account),
+        put("username", "username", account),
+        put("account", account, "username"),
+        put("account_role", account, "role_id"),
+        add("n_members", "role_id", 1),
     ]
 
 
 def _site_facts(site_id: str) -> list[Column]:
-    return [_put("site", site_id, "commune_id"), _add("commune", "commune_id", 1)]
+    return [put("site", site_id, "commune_id"), add("n_sites", "commune_id", 1)]
 
 
 def _itinerary_facts(parcours_id: str) -> list[Column]:
-    return [_put("itinerary", parcours_id, "account"), _add("account", "account", 1)]
+    return [put("itinerary", parcours_id, "account"), add("n_itineraries", "account", 1)]
 
 
 def with_implied_arguments(requests: DataFrame) -> DataFrame:
     """Spell out the username and role that a request asks for, and what can be told from it alone."""
-    patches = arguments.as_user_patches(requests.withColumns({"given_name": F.col("username")}))
+    patches = arguments.as_user_patches(requests.withColumn("given", F.struct("username", "role_id")))
     username = by_kind(
-        {"register": F.col("given_name"), "update_user": F.col("username"), "anonymize_user": pseudonym("user_id")}
+        dict.fromkeys(["register", "create_user"], F.col("given.username"))
+        | {"update_user": F.col("username"), "anonymize_user": pseudonym("user_id")}
+    )
+    role_id = by_kind(
+        dict.fromkeys(["create_user", "update_role", "delete_role"], F.col("given.role_id"))
+        | {"register": F.lit(presets.VISITOR_ROLE_ID), "update_user": F.col("role_id")}
     )
-    role_id = F.when(F.col("kind") == "register", presets.VISITOR_ROLE_ID).otherwise(F.col("role_id"))
     spelled = arguments.as_site_values(patches).withColumns({"username": username, "role_id": role_id})
     is_invalid = {
         "register": arguments.lacks_any("username", "password_hash"),
+        "create_user": arguments.lacks_any("username", "password_hash", "role_id"),
+        "set_account_state": arguments.clears_password(),
+        "create_role": arguments.lacks_any("nom_role"),
         "rekey_user": arguments.lacks_any("new_user_id"),
         "create_site": arguments.lacks_any("nom", "commune_id"),
         "create_itinerary": arguments.is_incomplete_itinerary(),
     }
     is_empty = {
         "update_user": arguments.gives_nothing("username", "role_id"),
+        "set_account_state": arguments.sets_nothing(),
         "update_site": arguments.gives_nothing(*arguments.SITE_FIELDS),
         "update_itinerary": arguments.gives_nothing("nom"),
     }
     id_tables = {kind: F.lit(table) for kind, table in (INSERTS | {"rekey_user": "accounts"}).items()}
-    return spelled.drop("given_name").withColumns(
+    return spelled.drop("given").withColumns(
         {
             "is_invalid": by_kind(is_invalid),
             "is_empty": by_kind(is_empty),
             "repeats_a_site": arguments.repeats_a_site(),
             "stop_sites": by_kind({"create_itinerary": F.col("stops.site_id")}),
             "id_table": by_kind(id_tables),
-            "new_account": by_kind({"register": new_account()}),
+            "new_account": by_kind(dict.fromkeys(["register", "create_user"], new_account())),
         }
     )
 
@@ -192,24 +201,29 @@ def rules() -> dict[str, Rule]:
     no_account = {"not_found": absent("account")}
     invalid, empty_patch = {"invalid": F.col("is_invalid")}, {"empty_patch": F.col("is_empty")}
     name_is_taken = F.col("name_holder") != F.col("account")
-    count_new_id = _add("new_ids", "id_table", 1)
+    count_new_id = add("new_ids", "id_table", 1)
     rename = _only_if(
         F.col("username") != F.col("old_username"),
-        _clear("username", "old_username"),
-        _put("username", "username", "account"),
-        _put("account", "account", "username"),
+        clear("username", "old_username"),
+        put("username", "username", "account"),
+        put("account", "account", "username"),
     )
     change_role = _only_if(
         ~absent("role_id"),
-        _add("role", "old_role", -1),
-        _add("role", "role_id", 1),
-        _put("account_role", "account", "role_id"),
+        add("n_members", "old_role", -1),
+        add("n_members", "role_id", 1),
+        put("account_role", "account", "role_id"),
     )
     return {
         "register": Rule(
             invalid | {"unknown_role": absent("role"), "taken": ~absent("name_holder")},
             [*_account_facts("row_id", "new_account"), count_new_id],
         ),
+        "create_user": Rule(
+            invalid | {"taken": ~absent("name_holder"), "unknown_role": absent("role")},
+            [*_account_facts("row_id", "new_account"), count_new_id],
+        ),
+        "set_account_state": Rule(no_account | empty_patch | invalid),
         "update_user": Rule(
             no_account | empty_patch | {"unknown_role": unknown("role_id", "role"), "taken": name_is_taken},
             rename + change_role,
@@ -218,19 +232,22 @@ def rules() -> dict[str, Rule]:
         "anonymize_user": Rule(no_account | {"collision": name_is_taken}, rename),
         "erase_user": Rule(
             no_account | {"blocked": F.col("n_itineraries") > 0},
-            [_clear("user_id", "user_id"), _clear("username", "old_username"), _add("role", "old_role", -1)],
+            [clear("user_id", "user_id"), clear("username", "old_username"), add("n_members", "old_role", -1)],
         ),
         "rekey_user": Rule(
             no_account | invalid | {"taken": ~absent("id_holder")},
             [
-                _clear("user_id", "user_id"),
-                _put("user_id", "new_user_id", "account"),
+                clear("user_id", "user_id"),
+                put("user_id", "new_user_id", "account"),
                 # Later registrations are numbered after this id.
-                _fact("new_ids", "id_table", peak=F.col("new_user_id") - F.col("n_new_ids")),
+                write_of("new_ids", "id_table", peak=F.col("new_user_id") - F.col("n_new_ids")),
             ],
         ),
+        "create_role": Rule(invalid | {"taken": ~absent("role_holder")}, [*role_facts("row_id"), count_new_id]),
+        "update_role": Rule(*role_renaming("role", "role_holder")),
         "delete_role": Rule(
-            {"not_found": absent("role"), "blocked": F.col("n_members") > 0}, [_clear("role", "role_id")]
+            {"not_found": absent("role"), "blocked": F.col("n_members") > 0},
+            [clear("role", "role_id"), clear("role_name", "role")],
         ),
         "create_site": Rule(
             invalid | {"unknown_commune": absent("commune"), "unknown_provider": unknown("user_id", "account")},
@@ -238,13 +255,13 @@ def rules() -> dict[str, Rule]:
         ),
         "update_site": Rule(
             {"not_found": absent("old_commune")} | empty_patch | {"unknown_commune": unknown("commune_id", "commune")},
-            _only_if(~absent("commune_id"), _add("commune", "old_commune", -1), *_site_facts("site_id")),
+            _only_if(~absent("commune_id"), add("n_sites", "old_commune", -1), *_site_facts("site_id")),
         ),
         "delete_site": Rule(
-            {"not_found": absent("old_commune")}, [_clear("site", "site_id"), _add("commune", "old_commune", -1)]
+            {"not_found": absent("old_commune")}, [clear("site", "site_id"), add("n_sites", "old_commune", -1)]
         ),
         "delete_commune": Rule(
-            {"not_found": absent("commune"), "blocked": F.col("n_sites") > 0}, [_clear("commune", "commune_id")]
+            {"not_found": absent("commune"), "blocked": F.col("n_sites") > 0}, [clear("commune", "commune_id")]
         ),
         "create_itinerary": Rule(
             {
@@ -257,6 +274,6 @@ def rules() -> dict[str, Rule]:
         ),
         "update_itinerary": Rule({"not_found": absent("creator")} | empty_patch),
         "delete_itinerary": Rule(
-            {"not_found": absent("creator")}, [_clear("itinerary", "parcours_id"), _add("account", "creator", -1)]
+            {"not_found": absent("creator")}, [clear("itinerary", "parcours_id"), add("n_itineraries", "creator", -1)]
         ),
     }

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from waymark.functions.text import empty_as_null
 
 SITE_FIELDS = ["nom_site", "description", "commune_id", "est_activite", "est_lieu", "latitude", "longitude"]
+STATE_FIELDS = ["password_hash", "anonymized", "deleted_at"]
+
+# The calls to the service come first, then those of the back office. A request id orders its own log only.
+LOGS = ("api_requests", "admin_requests")
 
 
 def of_kind(log: DataFrame, *kinds: str) -> DataFrame:
@@ -33,6 +37,19 @@ def lacks_any(*fields: str) -> Column:
     return F.greatest(F.lit(False), *(F.col(field).isNull() for field in fields))
 
 
+def sets(field: str) -> Column:
+    """Whether a change of account state names the field, and so sets it even to null."""
+    return F.array_contains("set_fields", field).eqNullSafe(True)
+
+
+def sets_nothing() -> Column:
+    return ~F.greatest(*map(sets, STATE_FIELDS))
+
+
+def clears_password() -> Column:
+    return sets("password_hash") & F.col("password_hash").isNull()
+
+
 def is_incomplete_itinerary() -> Column:
     """Whether the name, the creator, a stop or a stop's field is missing. Having no stops is fine."""
     has_gap = F.exists("stops", lambda stop: stop["site_id"].isNull() | stop["ordre_visite"].isNull())

@@ -5,12 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.columns import conform
 from waymark.operators.lookups import flag_known
 from waymark.operators.maintenance import Change, apply_patches, assign_ids, first_that_holds, rejected
 from waymark.plans.requests import SITE_FIELDS, as_site_values, gives_nothing, lacks_any
 from waymark.runtime import materialize
-from waymark.schemas import CATALOG
 from waymark.sources.catalog import Catalog
 
 
@@ -39,7 +37,6 @@ def create_sites(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chan
     decided = assign_ids(assessed, "site_id", catalog.last_id("sites"), ["request_id"], is_created)
     decided = with_site_defaults(decided, as_of)
 
-    sites = catalog["sites"].unionByName(conform(decided.where(is_created), CATALOG["sites"].schema))
     shown = [
         "site_id",
         "nom_site",
@@ -53,7 +50,8 @@ def create_sites(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chan
         "created_at",
     ]
     outcome = decided.select("request_id", "status", *(F.when(is_created, F.col(name)).alias(name) for name in shown))
-    return Change({"sites": sites}, outcome, rejected(decided, "created", ["request_id"]))
+    rejects = rejected(decided, "created", ["request_id"])
+    return Change({}, outcome, rejects, appended={"sites": decided.where(is_created)})
 
 
 def assess_site_patches(catalog: Catalog, requests: DataFrame) -> DataFrame:

@@ -158,6 +158,11 @@ def dimensions(catalog: Catalog) -> DataFrame:
     return stack_tagged("dimension", {"department": departments, "role": roles})
 
 
+def roles_by_id(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """The role that each (request_id, role_id) row asks for."""
+    return answer(requests, catalog["roles"], "role_id")
+
+
 def answer(requests: DataFrame, view: DataFrame, key: str) -> DataFrame:
     """Each request's row of the view. A request for a null or unknown key gets none."""
     return requests.select("request_id", key).join(view, key).select("request_id", *view.columns)

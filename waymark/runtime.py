@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_PREFIX = "waymark-"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
@@ -36,13 +37,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path in the shared folder. What is written there lasts until the application ends."""
-    path = f"{shared_folder(spark)}/waymark-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{_SCRATCH_PREFIX}{uuid.uuid4().hex}"
     files, folder = file_system(spark, path), hadoop_path(spark, path)
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return f"{path}/data"
 
 
+def is_scratch(path: str) -> bool:
+    return re.search(rf"/{_SCRATCH_PREFIX}[0-9a-f]{{32}}/", path) is not None
+
+
 def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     # With dictionaries, millions of repetitive rows would look small enough to broadcast.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
@@ -93,3 +98,28 @@ def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]) ->
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}
+
+
+class SideWrites:
+    """Actions that run beside the main line of a job. Its ``with`` block ends only once they have."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor()
+        self._started: list[Future] = []
+
+    def __enter__(self) -> "SideWrites":
+        return self
+
+    def __exit__(self, error_type: type | None, *details: object) -> None:
+        self._pool.shutdown()
+        if error_type is None:
+            self.wait()
+
+    def start(self, action: Callable[[], object]) -> None:
+        self._started.append(self._pool.submit(inheritable_thread_target(self._spark)(action)))
+
+    def wait(self) -> None:
+        """Return once all actions so far have succeeded, or raise the error of one that failed."""
+        for future in self._started:
+            future.result()

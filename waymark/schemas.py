@@ -1,4 +1,4 @@
-"""Declared schemas of the feeds, the request log and the catalogue, with the catalogue's constraints."""
+"""Declared schemas of the feeds, the request logs and the catalogue, with the catalogue's constraints."""
 
 from dataclasses import dataclass
 
@@ -50,6 +50,8 @@ class Table:
         return self.schema.names[0]
 
 
+_NAME_REVIEW = struct_of(row_pos=LONG, in_name=ArrayType(TEXT), in_description=ArrayType(TEXT))
+
 SOURCES = {
     "poi_feed": struct_of(
         row_pos=LONG,
@@ -99,7 +101,12 @@ SOURCES = {
         longitude=REAL,
         stops=ArrayType(struct_of(site_id=LONG, ordre_visite=LONG)),
     ),
+    "poi_name_reviews": _NAME_REVIEW,
+    "activity_name_reviews": _NAME_REVIEW,
 }
+SOURCES["admin_requests"] = StructType(
+    [*SOURCES["api_requests"], *struct_of(nom_role=TEXT, anonymized=FLAG, deleted_at=TIME, set_fields=ArrayType(TEXT))]
+)
 
 POI_DOCUMENT = struct_of(
     row_pos=LONG,

@@ -14,6 +14,10 @@ from waymark.schemas import CATALOG
 from waymark.sources.tables import read_table
 from waymark.sources.versions import TableStore
 
+# The store's own table of the requests that have been applied or rejected.
+_SEEN = "seen_requests"
+_REQUEST_KEY = ["request_id", "log"]
+
 
 def seed_roles(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, presets.SEED_ROLES, CATALOG["roles"].schema)
@@ -54,6 +58,11 @@ class Catalog(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(CATALOG)
 
+    def with_tables(self, **tables: DataFrame) -> "Catalog":
+        """This state with some tables replaced."""
+        last_ids = {name: last for name, last in self._last_ids.items() if name not in tables}
+        return Catalog(lambda name: tables[name] if name in tables else self[name], last_ids)
+
     def keys_of(self, name: str) -> DataFrame:
         """The table's primary key column."""
         return self[name].select(CATALOG[name].key)
@@ -69,30 +78,47 @@ class Catalog(Mapping[str, DataFrame]):
 class CatalogStore:
     """The versions of a catalogue. A table that was never written here is read from ``exports``."""
 
-    def __init__(self, spark: SparkSession, root: str, exports: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, exports: str | None = None, version: int | None = None):
         self.spark = spark
         self.exports = Catalog.exported(spark, exports)
-        self.tables = TableStore(spark, root)
+        self.tables = TableStore(spark, root, version)
         self.current = self._open()
 
-    def _note(self, name: str) -> dict[str, int]:
-        return self.tables.folder.manifest.get(name, {})
+    @property
+    def version(self) -> int:
+        return self.tables.folder.version
+
+    @property
+    def _spent_ids(self) -> dict[str, int]:
+        return self.tables.folder.manifest.get("spent_ids", {})
 
     def _open(self) -> Catalog:
-        stored = {name: self.tables.read(name) for name in self.tables.entries}
-        last_ids = dict(self._note("spent_ids"))
-        for name, entry in self.tables.entries.items():
-            if entry["max_id"] is not None:
-                last_ids[name] = max(last_ids[name], entry["max_id"])
+        stored = {name: self.tables.read(name) for name in CATALOG if self.holds(name)}
+        last_ids = dict(self._spent_ids)
+        for name in stored:
+            if (max_id := self.tables.entries[name]["max_id"]) is not None:
+                last_ids[name] = max(last_ids[name], max_id)
         return Catalog(lambda name: stored[name] if name in stored else self.exports[name], last_ids)
 
     def holds(self, name: str) -> bool:
         return name in self.tables.entries
 
-    @property
-    def applied_through(self) -> dict[str, int]:
-        """Per kind of request, the highest request id that the current version has seen."""
-        return self._note("applied_through")
+    def unseen(self, requests: DataFrame) -> DataFrame:
+        """The requests, known by ``log`` and ``request_id``, that the current version has not seen."""
+        if not self.holds(_SEEN):
+            return requests
+        return requests.join(self.tables.read(_SEEN), _REQUEST_KEY, "left_anti")
+
+    def folders_with_removed_rows(self, name: str) -> list[str]:
+        """The superseded folders of a table that hold a row whose key the current version lacks."""
+        folders = {path.rpartition("/")[2]: path for path in self.tables.superseded(name)}
+        if not folders:
+            return []
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder")
+        key = CATALOG[name].key
+        earlier = self.spark.read.schema(CATALOG[name].schema).parquet(*folders.values()).select(key, folder)
+        holding = earlier.join(self.current.keys_of(name), key, "left_anti").select("folder").distinct()
+        return sorted(folders[row.folder] for row in holding.collect())
 
     def commit(
         self,
@@ -100,26 +126,29 @@ class CatalogStore:
         requests: DataFrame | None = None,
         spent_ids: Mapping[str, int] | None = None,
         alongside: Callable[[], object] = tuple,
+        appended: Mapping[str, DataFrame] | None = None,
     ) -> Catalog:
-        """Make ``tables`` the next version, all or none, and return the new state.
+        """Make ``tables`` and the ``appended`` rows the next version, all or none, and return the new state.
 
         The version remembers which ``requests`` it has seen, so that none is applied twice, and which ids
         were in use before it, so that none is given out twice. ``spent_ids`` adds the ids of rows that came
         and went within the batch. ``alongside`` is a write that must succeed for the version to count.
         """
 
-        def seen() -> dict[str, int]:
-            return {} if requests is None else dict(requests.groupBy("kind").max("request_id").collect())
+        def conformed(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+            return {name: conform(rows, CATALOG[name].schema) for name, rows in frames.items()}
 
         def notes() -> dict[str, Any]:
-            last_ids = {name: partial(self.current.last_id, name) for name in tables}
-            found = concurrently(self.spark, {"_seen": seen, "_alongside": alongside, **last_ids})
-            spent = {name: max(found[name], (spent_ids or {}).get(name, found[name])) for name in tables}
-            return {
-                "spent_ids": self._note("spent_ids") | spent,
-                "applied_through": self.applied_through | found["_seen"],
-            }
-
-        self.tables.replace({name: conform(rows, CATALOG[name].schema) for name, rows in tables.items()}, notes)
+            last_ids = {name: partial(self.current.last_id, name) for name in changed}
+            found = concurrently(self.spark, {"_alongside": alongside, **last_ids})
+            spent = {name: max(found[name], (spent_ids or {}).get(name, found[name])) for name in changed}
+            return {"spent_ids": self._spent_ids | spent}
+
+        added = conformed(appended or {})
+        changed = {*tables, *added}
+        exported = {name: self.current[name] for name in added if not self.holds(name)}
+        if requests is not None:
+            added[_SEEN] = requests.select(*_REQUEST_KEY)
+        self.tables.replace(conformed({**exported, **tables}), notes, added)
         self.current = self._open()
         return self.current

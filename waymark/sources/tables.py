@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.runtime import file_system, hadoop_path
 from waymark.schemas import schema_of
 
 
@@ -9,6 +10,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    path = table_path(folder, name)
+    return file_system(spark, path).exists(hadoop_path(spark, path))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))
 

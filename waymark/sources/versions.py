@@ -22,17 +22,20 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class VersionedFolder:
-    """A folder on any Hadoop file system, as of the newest ``manifest`` at the time it was opened."""
+    """A folder on any Hadoop file system, as of one ``manifest``: by default the newest when it is opened."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.root = str(root).rstrip("/")
         self._hadoop_path = partial(hadoop_path, spark)
         self._files = file_system(spark, self.root)
-        numbers = [name.removesuffix(".json") for name in self._names("_versions")]
-        self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        numbers = [name.removesuffix(".json") for name in self.names_in("_versions")]
+        newest = max((int(number) for number in numbers if number.isdigit()), default=0)
+        self.version = newest if version is None else version
+        if not 0 <= self.version <= newest:
+            raise FileNotFoundError(f"{self.root} has no version {version}.")
         self.manifest: dict[str, Any] = self._read_manifest() if self.version else {}
 
-    def _names(self, relative: str) -> list[str]:
+    def names_in(self, relative: str) -> list[str]:
         folder = self._hadoop_path(self.path(relative))
         listing = self._files.listStatus(folder) if self._files.exists(folder) else []
         return [listing[index].getPath().getName() for index in range(len(listing))]
@@ -70,44 +73,82 @@ class VersionedFolder:
 
     def subfolders_except(self, in_use: Collection[str]) -> list[str]:
         """The data of other versions, and of runs that have not committed."""
-        names = (name for name in self._names("") if not name.startswith(("_", ".")))
+        names = (name for name in self.names_in("") if not name.startswith(("_", ".")))
         return sorted(self.path(name) for name in names if name not in in_use)
 
 
 class TableStore:
-    """Parquet tables that change together. A table's first column is its integer key."""
+    """Parquet tables that change together. A table's first column is its integer key.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A table is a list of folders, so appending writes only the new rows. Once the list is longer than
+    ``max_parts``, the small folders at its end are merged.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None, max_parts: int = 32):
         self.spark = spark
-        self.folder = VersionedFolder(spark, root)
+        self.folder = VersionedFolder(spark, root, version)
+        self.max_parts = max_parts
 
     @property
     def entries(self) -> dict[str, dict[str, Any]]:
-        """Per table its path, schema, n_rows and max_id, as measured while it was written."""
+        """Per table its schema, n_rows and max_id, and its parts with the rows of each."""
         return self.folder.manifest.get("tables", {})
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         if name not in self.entries:
             raise FileNotFoundError(f"{self.folder.root} holds no table {name}.")
         entry = self.entries[name]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(self.folder.path(entry["path"]))
+        return reader.parquet(*map(self.folder.path, parts or entry["parts"]))
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, Any]:
         path = self.folder.new_subfolder(name)
         rows, figures = measured(rows, n_rows=F.count("*"), max_id=F.max(rows.columns[0]))
         rows.write.parquet(self.folder.path(path))
-        return {"path": path, **figures.get, "schema": rows.schema.jsonValue()}
+        return {"parts": {path: figures.get["n_rows"]}, **figures.get, "schema": rows.schema.jsonValue()}
 
-    def replace(self, tables: Mapping[str, DataFrame], notes: Callable[[], dict[str, Any]] = dict) -> None:
-        """Write the tables and make them current all at once. Other tables stay as they are.
+    def _compacted(self, name: str) -> dict[str, Any]:
+        """The table's entry with room for another part. Merging stops at a part larger than all after it."""
+        entry = self.entries[name]
+        if len(entry["parts"]) < self.max_parts:
+            return entry
+        kept, merged = dict(entry["parts"]), {}
+        while kept and (len(merged) < 2 or list(kept.values())[-1] <= sum(merged.values())):
+            merged.update([kept.popitem()])
+        return entry | {"parts": kept | self._write(name, self.read(name, merged))["parts"]}
+
+    def replace(
+        self,
+        tables: Mapping[str, DataFrame],
+        notes: Callable[[], dict[str, Any]] = dict,
+        appended: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Write ``tables``, add the ``appended`` rows, and make it all current at once. Other tables stay.
 
         ``notes`` runs alongside the writes, and what it returns is committed with them.
         """
-        writes = {name: partial(self._write, name, rows) for name, rows in tables.items()}
-        done = concurrently(self.spark, {"tables": partial(concurrently, self.spark, writes), "notes": notes})
-        self.folder.commit(self.folder.manifest | done["notes"] | {"tables": self.entries | done["tables"]})
 
-    def superseded(self) -> list[str]:
-        """Folders that the current version doesn't use. Erased rows last until these are expired."""
-        return self.folder.subfolders_except({entry["path"] for entry in self.entries.values()})
+        def write_all(frames: Mapping[str, DataFrame]) -> Callable[[], dict[str, Any]]:
+            writes = {name: partial(self._write, name, rows) for name, rows in frames.items()}
+            return partial(concurrently, self.spark, writes)
+
+        steps = {"tables": write_all(tables), "appended": write_all(appended or {}), "notes": notes}
+        done = concurrently(self.spark, steps)
+        entries = self.entries | done["tables"]
+        for name, added in done["appended"].items():
+            if name not in entries:
+                entries[name] = added
+            elif added["n_rows"]:
+                entries[name] = _extended(done["tables"].get(name) or self._compacted(name), added)
+        self.folder.commit(self.folder.manifest | done["notes"] | {"tables": entries})
+
+    def superseded(self, name: str | None = None) -> list[str]:
+        """Folders that the current version doesn't use: of one table, or of all."""
+        unused = self.folder.subfolders_except({part for entry in self.entries.values() for part in entry["parts"]})
+        return [path for path in unused if name is None or path.startswith(self.folder.path(f"{name}-"))]
+
+
+def _extended(entry: dict[str, Any], added: dict[str, Any]) -> dict[str, Any]:
+    ids = [part["max_id"] for part in (entry, added) if part["max_id"] is not None]
+    n_rows = entry["n_rows"] + added["n_rows"]
+    return entry | {"parts": entry["parts"] | added["parts"], "n_rows": n_rows, "max_id": max(ids, default=None)}

@@ -1,20 +1,19 @@
 """Where a job reads and writes."""
 
 import logging
-from collections.abc import Mapping
-from functools import cached_property, reduce
-from operator import or_
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from waymark.operators.columns import stack_tagged
 from waymark.operators.maintenance import Change
 from waymark.plans.requests import of_kind
 from waymark.runtime import scratch_path
 from waymark.sources.catalog import Catalog, CatalogStore
 from waymark.sources.snapshots import Snapshot
-from waymark.sources.tables import read_table, stream_table
+from waymark.sources.tables import has_table, read_table, stream_table
 from waymark.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -42,6 +41,9 @@ class Workspace:
     def source(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def has_source(self, name: str) -> bool:
+        return has_table(self.spark, self.data_dir, name)
+
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name)
 
@@ -53,8 +55,12 @@ class Workspace:
     def catalog(self) -> Catalog:
         return self.store.current if self.output_dir else Catalog.exported(self.spark, self.data_dir)
 
-    def snapshot(self, stage: str) -> Snapshot:
-        return Snapshot(self.spark, self.path(f"snapshots/{stage}"))
+    def catalog_at(self, version: int) -> Catalog:
+        """The catalogue as of a version, counted from 1. Version 0 is the exported tables."""
+        return CatalogStore(self.spark, self.path("catalog"), self.data_dir, version).current
+
+    def snapshot(self, stage: str, file_format: str = "csv") -> Snapshot:
+        return Snapshot(self.spark, self.path(f"snapshots/{stage}"), file_format)
 
     def rejects(self, job: str) -> Snapshot:
         """The inputs that the job's last run turned down, each with a ``reason``."""
@@ -68,21 +74,26 @@ class Workspace:
     def last_report(self, job: str) -> dict[str, object]:
         return VersionedFolder(self.spark, self.path(f"reports/{job}")).manifest
 
-    def pending_requests(self, *kinds: str) -> DataFrame:
-        """The distinct requests of these kinds that no version of the catalogue has seen yet."""
-        seen = self.store.applied_through
-        was_seen = [(F.col("kind") == kind) & (F.col("request_id") <= seen[kind]) for kind in kinds if kind in seen]
-        return of_kind(self.source("api_requests").where(~reduce(or_, was_seen, F.lit(False))), *kinds)
+    def pending_requests(self, *kinds: str, logs: Sequence[str] = ("api_requests",)) -> DataFrame:
+        """The distinct requests of these kinds that the catalogue has not seen, however late they landed."""
+        requests = stack_tagged("log", {name: of_kind(self.source(name), *kinds) for name in logs})
+        return self.store.unseen(requests)
+
+    def commit(
+        self, job: str, change: Change, requests: DataFrame | None = None, after: Callable[[], object] = tuple
+    ) -> DataFrame:
+        """Store a change's tables and rejects, mark ``requests`` as seen, and return its outcome.
 
-    def commit(self, job: str, change: Change, requests: DataFrame | None = None) -> DataFrame:
-        """Store a change's tables and rejects, mark ``requests`` as seen, and return its outcome."""
-        if requests is not None and self.store.applied_through and requests.isEmpty():
+        The new version counts only once ``after`` has returned.
+        """
+        if requests is not None and self.store.version and requests.isEmpty():
             log.info("%s: no new requests, so the catalogue stays as it is", job)
             return change.outcome
 
-        def write_rejects() -> None:
+        def finish() -> None:
             if change.rejects is not None:
                 self.rejects(job).overwrite(change.rejects)
+            after()
 
-        self.store.commit(change.tables, requests, change.spent_ids, alongside=write_rejects)
+        self.store.commit(change.tables, requests, change.spent_ids, finish, change.appended)
         return change.outcome
