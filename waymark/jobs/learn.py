@@ -1,10 +1,12 @@
 """Training models and applying them to whole tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waymark.learning import person_names, recommender, text_classifier, zones
-from waymark.operators.columns import stack_tagged
+from waymark.operators.columns import empty_rows, stack_tagged
 from waymark.plans.insights import located_sites
+from waymark.schemas import SOURCES
 from waymark.workspace import Workspace
 
 
@@ -37,15 +39,19 @@ def recommend_next_sites(spark: SparkSession, data_dir: str, output_dir: str | N
     return recommended.rows
 
 
+def _marked_texts(work: Workspace, origin: str, name_column: str) -> DataFrame:
+    """A feed's names and descriptions, each with the people that a reader marked in it, if one did."""
+    table = f"{origin}_name_reviews"
+    reviews = work.source(table) if work.has_source(table) else empty_rows(work.spark, SOURCES[table])
+    fields = [F.lit("nom_site"), name_column, "in_name", F.lit("description"), "description", "in_description"]
+    rows = work.source(f"{origin}_feed").join(reviews, "row_pos", "left")
+    return rows.select("row_pos", F.stack(F.lit(2), *fields).alias("field", "text", "marked")).dropna(subset="text")
+
+
 def learn_person_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn which words are given names, and find the people named in both site feeds."""
+    """Learn which words are given names and surnames, and find the people named in both site feeds."""
     work = Workspace(spark, data_dir, output_dir)
-    feeds = {
-        "poi": work.source("poi_feed").withColumnRenamed("nom_du_poi", "nom_site"),
-        "activity": work.source("activity_feed"),
-    }
-    fields = ["nom_site", "description"]
-    texts = {origin: rows.unpivot("row_pos", fields, "field", "text") for origin, rows in feeds.items()}
-    detected = person_names.detect(stack_tagged("origin", texts).dropna(subset="text"))
+    texts = {"poi": _marked_texts(work, "poi", "nom_du_poi"), "activity": _marked_texts(work, "activity", "nom_site")}
+    detected = person_names.detect(stack_tagged("origin", texts))
     work.report("learn_person_names", detected.figures)
     return detected.rows

@@ -1,9 +1,10 @@
 """Finding person names by what the words are, and not by their capitals.
 
-Nobody has labelled the feeds, but they label themselves: the two words after a cue such as "chez" are
-a name. From that, each word gets its chance of being a given name: the share of its uses, as the first
-of two words, that follow a cue. A rare word borrows this share from the words with the same ending.
-The chances then find names without a cue too, in any letter case, and leave "Grand Aquarium" alone.
+Examples come from the texts that a reader has marked, and from the feeds themselves, where a name follows a
+cue such as "chez". From these, each word gets its chance of being a given name and of being a surname: the
+share of its uses in which it is one. A rare word borrows these shares from the words with the same ending.
+A name is a likely given name, any particles such as "Le", and a likely surname. That finds names without a
+cue too, in any letter case, and leaves "Grand Aquarium" and "pierre de taille" alone.
 """
 
 import re
@@ -22,7 +23,10 @@ from waymark.runtime import materialize, materialize_measured
 # Phrases that a person's full name follows, in lower case.
 CUES = ("chez", "accueil par", "guidé par", "animé par", "tenu par", "monsieur", "madame", "mme")
 
-# The texts of every fifth row are held out to measure recall.
+# Words that may stand between a given name and a surname, in lower case.
+PARTICLES = ("ar", "de", "der", "des", "du", "la", "le", "van", "von")
+
+# The texts of every fifth row are held out to measure precision and recall.
 TEST_EVERY = 5
 
 _ENDING_LETTERS = 2
@@ -31,86 +35,123 @@ _ENDING_LETTERS = 2
 _PRIOR_USES = 1.0
 
 _WORD = r"\p{L}[\p{L}\p{M}'’-]*+"
+_PARTICLES = rf"(?:(?i:{'|'.join(PARTICLES)}) )*+"
 
 
 @dataclass(frozen=True)
 class Detected:
-    """Every text with the names found in it, and how that compares with the cues and the capitals rule."""
+    """Every text with the names found in it, and how that compares with the reader's marks and the capitals rule."""
 
     rows: DataFrame
     figures: dict[str, float | int | None]
 
 
+def _spaced(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"[\h\v]+", " ")
+
+
 def _tokenized(texts: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Each text as its ``tokens`` between white space, and the names that are ``cued`` in it."""
+    """Each text as its ``tokens`` between white space, and its ``examples``: the marked names, else the cued ones."""
     # A cue vouches only for capitalized words: "chez le boulanger" names nobody.
     capitalized = rf"(?=\p{{Lu}}){_WORD}"
-    cued_name = rf"(?U)\b(?i:{'|'.join(map(re.escape, cues))}) ({capitalized} {capitalized})"
-    cued = F.regexp_extract_all(F.array_join("tokens", " "), F.lit(cued_name), 1)
-    split = texts.withColumns({"tokens": F.split("text", r"[\h\v]+"), "lowered": F.lower("text")})
-    return split.withColumn("cued", F.when(contains_any("lowered", cues), cued)).drop("text", "lowered")
+    cued_name = rf"(?U)\b(?i:{'|'.join(map(re.escape, cues))}) ({capitalized} {_PARTICLES}{capitalized})"
+    cued = F.when(contains_any("lowered", cues), F.regexp_extract_all(_spaced("text"), F.lit(cued_name), 1))
+    split = texts.withColumns(
+        {"tokens": F.split("text", r"[\h\v]+"), "lowered": F.lower("text"), "marked": F.transform("marked", _spaced)}
+    )
+    return split.withColumn("examples", F.coalesce("marked", cued)).drop("text", "lowered")
+
 
+def _last_word(token: str) -> Column:
+    return F.regexp_extract(token, rf"(?<!\p{{L}}){_WORD}\z", 0)
 
-def _learn_chances(tokenized: DataFrame, is_train: Column) -> DataFrame:
-    """(token, chance) for every token that ends in a word, from the train texts alone.
 
-    Tokens are counted as they are. Case and punctuation are dealt with once per distinct token.
-    """
-    leading = F.slice("tokens", 1, F.size("tokens") - 1)
-    cued = F.transform("cued", lambda name: F.substring_index(name, " ", 1))
-    counts = union_all(
+def _count_tokens(tokenized: DataFrame, is_train: Column) -> DataFrame:
+    """Per token: its uses in the train texts, and how often it begins and ends an example there."""
+    roles = {
+        "n_uses": F.col("tokens"),
+        "n_given": F.transform("examples", lambda name: F.substring_index(name, " ", 1)),
+        "n_surname": F.transform("examples", lambda name: F.substring_index(name, " ", -1)),
+    }
+    counts = (
         tokenized.withColumn("token", F.explode_outer(tokens)).groupBy("token").agg(F.count_if(is_train).alias(name))
-        for name, tokens in (("n_uses", leading), ("n_cued", cued))
+        for name, tokens in roles.items()
     )
-    counts = materialize(counts.withColumn("word", F.lower(_last_word("token")))).where(F.col("word") != "")
-    words = counts.groupBy("word").agg(*(or_default(F.sum(name), 0).alias(name) for name in ("n_uses", "n_cued")))
-    words = words.withColumn("ending", F.right("word", F.lit(_ENDING_LETTERS)))
-    share = F.try_divide("n_cued", "n_uses")
-    endings = per_key(words, ["ending"], (F.sum(share) / (F.count(share) + 1)).alias("prior"))
-    chance = (F.col("n_cued") + _PRIOR_USES * or_default("prior", 0.0)) / (F.col("n_uses") + _PRIOR_USES)
-    chances = words.join(endings, "ending").select("word", chance.alias("chance"))
-    return counts.dropna(subset="n_uses").join(chances, "word").select("token", "chance")
+    return materialize(union_all(counts))
 
 
-def _last_word(token: str) -> Column:
-    return F.regexp_extract(token, rf"(?<!\p{{L}}){_WORD}\z", 0)
+def _shares(counts: DataFrame, word: Column, hits: Column, uses: Column) -> DataFrame:
+    """(word, hits, uses, prior), the prior being the mean share of hits among the words with the same ending."""
+    words = counts.groupBy(F.lower(word).alias("word"))
+    words = words.agg(or_default(F.sum(hits), 0).alias("hits"), or_default(F.sum(uses), 0).alias("uses"))
+    words = words.where(F.col("word") != "").withColumns(
+        {"uses": F.greatest("uses", "hits"), "ending": F.right("word", F.lit(_ENDING_LETTERS))}
+    )
+    share = F.try_divide("hits", "uses")
+    endings = per_key(words, ["ending"], or_default(F.sum(share) / (F.count(share) + 1), 0.0).alias("prior"))
+    return words.join(endings, "ending").drop("ending")
+
+
+def _chance(prior: Column) -> Column:
+    return (or_default("hits", 0) + _PRIOR_USES * prior) / (or_default("uses", 0) + _PRIOR_USES)
+
+
+def _mentions(tokenized: DataFrame, key: list[str], is_train: Column, threshold: float) -> DataFrame:
+    """(key, name, chance) for each likely given name that a likely surname follows."""
+    counts = _count_tokens(tokenized, is_train)
+    given = _shares(counts, _last_word("token"), F.col("n_given"), F.col("n_uses"))
+    given = given.select("word", _chance(F.col("prior")).alias("given_chance")).where(F.col("given_chance") >= threshold)
+    tokens = counts.dropna(subset="n_uses").withColumn("word", F.lower(_last_word("token")))
+    given = materialize(tokens.join(given, "word").select("token", "given_chance"))
 
+    # Places share their names with families, so only uses in lower case speak against a surname.
+    first_word = F.regexp_extract("token", _WORD, 0)
+    plain_uses = F.when(first_word == F.lower(first_word), F.col("n_uses"))
+    surnames = _shares(counts, first_word, F.col("n_surname"), F.coalesce(plain_uses, "n_surname"))
 
-def detect(texts: DataFrame, cues: Sequence[str] = CUES, threshold: float = 0.25) -> Detected:
-    """Find the person names in (origin, row_pos, field, text) rows.
+    following = (F.slice("tokens", start, F.size("tokens")).alias(f"next_{start}") for start in (2, 3, 4))
+    windows = tokenized.select(*key, F.inline_outer(F.arrays_zip(F.col("tokens").alias("token"), *following)))
+    rest = F.regexp_substr(F.concat_ws(" ", *windows.columns[-3:]), F.lit(rf"\A{_PARTICLES}{_WORD}"))
+    last = F.substring_index("rest", " ", -1)
+    found = windows.join(given, "token").withColumn("rest", rest).withColumn("word", F.lower(last))
+    found = found.where(~F.col("word").isin(*PARTICLES)).join(surnames, "word", "left")
+    surname_chance = _chance(F.when(last.rlike(r"\A\p{Lu}.*\p{Ll}"), 1.0).otherwise(or_default("prior", 0.0)))
+    name = F.concat(_last_word("token"), F.lit(" "), "rest").alias("name")
+    return found.where(surname_chance >= threshold).select(*key, name, F.least("given_chance", surname_chance).alias("chance"))
 
-    Returns one row per text with ``person_names``, the chance of the likeliest as ``person_score``, and
-    ``rule_matches``, the verdict of the capitals rule. The threshold is low, as a missed name does more
-    harm than a false alarm.
+
+def detect(texts: DataFrame, cues: Sequence[str] = CUES, threshold: float = 0.2) -> Detected:
+    """Find the person names in (origin, row_pos, field, text, marked) rows.
+
+    ``marked`` lists the names that a reader found in the text, and is null if nobody read it. Returns one row
+    per text with ``person_names``, the chance of the likeliest as ``person_score``, and ``rule_matches``, the
+    verdict of the capitals rule. The threshold is low, as a missed name does more harm than a false alarm.
     """
     key = ["origin", "row_pos", "field"]
     is_test = F.col("row_pos") % TEST_EVERY == 0
     tokenized = _tokenized(texts.withColumn("rule_matches", names_a_person("text")), cues)
-    given_names = materialize(_learn_chances(tokenized, ~is_test).where(F.col("chance") >= threshold))
-
-    following = F.slice("tokens", 2, F.size("tokens")).alias("next")
-    pairs = tokenized.select(*key, F.inline_outer(F.arrays_zip(F.col("tokens").alias("token"), following)))
-    mentions = pairs.join(given_names, "token").withColumn("surname", F.regexp_substr("next", F.lit(rf"\A{_WORD}")))
-    per_text = mentions.groupBy(*key).agg(
-        F.sort_array(F.collect_set(F.concat(_last_word("token"), F.lit(" "), "surname"))).alias("person_names"),
-        F.max(F.when(F.col("surname").isNotNull(), F.col("chance"))).alias("person_score"),
+    mentions = _mentions(tokenized, key, ~is_test, threshold).groupBy(*key)
+    per_text = mentions.agg(F.sort_array(F.collect_set("name")).alias("person_names"), F.max("chance").alias("person_score"))
+    assessed = tokenized.select(*key, "marked", "rule_matches").join(per_text, key, "left")
+    assessed = assessed.withColumns(
+        {
+            "has_person": F.col("person_score").isNotNull(),
+            "person_score": or_default("person_score", 0.0),
+            "person_names": F.coalesce("person_names", F.array()),
+        }
     )
-    held_out = F.when(is_test, F.array_distinct("cued"))
-    n_recalled = F.array_size(F.array_intersect(held_out, "person_names"))
+
+    def n_held_out(names: Column) -> Column:
+        return F.sum(F.when(is_test & F.col("marked").isNotNull(), F.array_size(names)))
+
+    n_right = n_held_out(F.array_intersect("marked", "person_names"))
     has_person, by_rule = F.col("has_person"), F.col("rule_matches")
-    assessed = tokenized.select(*key, "cued", "rule_matches").join(per_text, key, "left")
     stored, figures = materialize_measured(
-        assessed.withColumn("has_person", F.col("person_score").isNotNull()),
-        held_out_recall=F.try_divide(or_default(F.sum(n_recalled), 0), F.sum(F.array_size(held_out))),
+        assessed,
+        held_out_precision=F.try_divide(n_right, n_held_out(F.col("person_names"))),
+        held_out_recall=F.try_divide(n_right, n_held_out(F.array_distinct("marked"))),
         n_found_by_both=F.count_if(has_person & by_rule),
         n_missed_by_rule=F.count_if(has_person & ~by_rule),
         n_masked_needlessly=F.count_if(~has_person & by_rule),
     )
-    rows = stored.select(
-        *key,
-        "has_person",
-        or_default("person_score", 0.0).alias("person_score"),
-        F.coalesce("person_names", F.array()).alias("person_names"),
-        "rule_matches",
-    )
-    return Detected(rows, figures)
+    return Detected(stored.select(*key, "has_person", "person_score", "person_names", "rule_matches"), figures)
