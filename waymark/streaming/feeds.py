@@ -78,21 +78,33 @@ def upsert_activities(feed: DataFrame, folder: str, trigger: Trigger = AVAILABLE
     return LiveResult(queries, table.read)
 
 
-def _labelled_codes(listings: DataFrame) -> DataFrame:
-    codes = listings.select(F.explode("codes").alias("code_insee"), "fetched_at")
-    return codes.groupBy("code_insee").agg(F.count("*").alias("n_urls"), F.max("fetched_at").alias("last_seen_at"))
+def _mentions(listings: DataFrame) -> DataFrame:
+    return listings.select(F.explode("codes").alias("code_insee"), "url", "fetched_at")
+
+
+def _labelled_codes(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy("code_insee").agg(F.count("*").alias("n_urls"), F.max("fetched_at").alias("last_seen_at"))
 
 
 def refresh_labels(fetches: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW) -> LiveResult:
-    """Keep the codes that the latest usable response of any address lists."""
+    """Keep the codes that the latest usable response of any address lists.
+
+    A batch recounts only the codes that its addresses list or listed before.
+    """
     spark = fetches.sparkSession
     latest = F.max(F.struct("fetched_at", "fetch_id", "codes")).alias("latest")
     per_url = extraction.label_listings(fetches).groupBy("url").agg(latest).select("url", "latest.*")
-    listings = KeyedTable(spark, f"{folder}/listings", per_url.schema, ["url"])
-    labels = StreamTable(spark, f"{folder}/labels", _labelled_codes(listings.read()).schema)
+    listings = KeyedTable(spark, f"{folder}/listings", per_url.schema, ["url"], "url")
+    mentions = KeyedTable(spark, f"{folder}/mentions", _mentions(per_url).schema, ["code_insee", "url"], "code_insee")
+    labels = KeyedTable(spark, f"{folder}/labels", _labelled_codes(mentions.read()).schema, ["code_insee"])
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        listings.upsert(changed, batch_id)
-        labels.replace(_labelled_codes(listings.read()), batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with materialized_batch(batch, spark) as changed:
+            before, after = _mentions(listings.lookup(changed)), _mentions(changed)
+            mentions.upsert(after, batch_id, removed=before)
+            touched = before.union(after).select("code_insee").distinct()
+            labels.upsert(_labelled_codes(mentions.lookup(touched)), batch_id, removed=touched)
+            # Last, so that a batch repeated after a stop still finds what its addresses listed before.
+            listings.upsert(changed, batch_id)
 
     return LiveResult([start_query(per_url, on_batch, f"{folder}/checkpoint", trigger)], labels.read)

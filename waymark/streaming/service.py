@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark import presets
-from waymark.operators.lookups import flag_known, matching
+from waymark.operators.columns import live
+from waymark.operators.lookups import flag_known
 from waymark.operators.maintenance import latest_given, overlay
 from waymark.plans import views
 from waymark.plans.requests import SITE_FIELDS, as_site_values, of_kind
@@ -25,14 +26,18 @@ _INITIAL_BATCH = -1
 def publish_sites(log: DataFrame, catalog: Catalog, folder: str, trigger: Trigger = AVAILABLE_NOW) -> LiveResult:
     """Keep the public site listing current under site updates and deletions.
 
-    The state is the net change per site. Each batch lays it over the touched sites of ``catalog`` and
-    sends those through the public view, so nothing unmasked ever reaches the ``listing`` table.
+    The state is the net change per site. Each batch lays it over the touched sites and sends those through
+    the public view, so nothing unmasked ever reaches the ``listing`` table. It finds them in ``private_sites``,
+    a bucketed copy of the live sites of ``catalog`` without their positions, which is made once.
     """
     spark = log.sparkSession
     initial = views.public_sites(catalog)
     listing = KeyedTable(spark, f"{folder}/listing", initial.schema, ["site_id"])
     if not listing.has_batch(_INITIAL_BATCH):
         listing.upsert(initial, _INITIAL_BATCH)
+    stored = KeyedTable(spark, f"{folder}/private_sites", catalog["sites"].schema, ["site_id"], "site_id")
+    if not stored.has_batch(_INITIAL_BATCH):
+        stored.upsert(live(catalog["sites"]).drop("latitude", "longitude", "prestataire_id"), _INITIAL_BATCH)
 
     is_deletion = F.col("kind") == "delete_site"
     requests = as_site_values(log.where(F.col("kind").isin("update_site", "delete_site")))
@@ -44,7 +49,7 @@ def publish_sites(log: DataFrame, catalog: Catalog, folder: str, trigger: Trigge
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with materialized_batch(batch, spark) as changes:
-            sites = overlay(catalog["sites"], "site_id", changes.where(~F.col("is_removed")), how="inner")
+            sites = overlay(stored.lookup(changes), "site_id", changes.where(~F.col("is_removed")), how="inner")
             patched = Catalog.of(spark, sites=sites, communes=catalog["communes"], departments=catalog["departments"])
             listing.upsert(views.public_sites(patched), batch_id, removed=changes)
 
@@ -68,16 +73,24 @@ def count_requests(log: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW
     return LiveResult([start_query(counts, table.upsert, f"{folder}/checkpoint", trigger)], table.read)
 
 
-def _bursts(slots: DataFrame, gap: timedelta, max_attempts: int) -> DataFrame:
+def _runs(slots: DataFrame, gap: timedelta) -> DataFrame:
     """Chain the slots of each username. The window holds one row per slot, however many attempts there were."""
     in_time = Window.partitionBy("username").orderBy("first_at")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
     marked = slots.withColumn("starts_burst", pause > gap // timedelta(microseconds=1))
     numbered = marked.withColumn("burst", F.count_if("starts_burst").over(in_time))
-    bursts = numbered.groupBy("username", "burst").agg(
+    runs = numbered.groupBy("username", "burst").agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_attempts").alias("n_attempts")
     )
-    return bursts.where(F.col("n_attempts") > max_attempts).drop("burst")
+    return runs.drop("burst")
+
+
+def _near(spans: DataFrame, others: DataFrame, gap: timedelta) -> DataFrame:
+    """The spans that come within ``gap`` of the period that the ``others`` of their username cover."""
+    periods = others.groupBy(F.col("username").alias("name")).agg(
+        (F.min("first_at") - F.lit(gap)).alias("since"), (F.max("last_at") + F.lit(gap)).alias("until")
+    )
+    return spans.join(periods, F.expr("username = name AND last_at >= since AND first_at <= until"), "left_semi")
 
 
 def detect_login_bursts(
@@ -91,19 +104,22 @@ def detect_login_bursts(
 
     A session window would send all attempts on an attacked username to one task. Attempts are therefore
     first summed per time slot as long as the gap, within which no burst can end. Each batch then redoes
-    the bursts of the usernames it touched, so a late attempt can join two bursts into one.
+    the runs of attempts around the slots it touched, so a late attempt can join two bursts into one.
     """
     spark = log.sparkSession
     logins = of_kind(log.dropna(subset="username"), "login")
     slot = F.window("requested_at", f"{gap // timedelta(microseconds=1)} microseconds")
     summed = logins.groupBy("username", slot).agg(*_span("n_attempts"))
-    slots = KeyedTable(spark, f"{folder}/slots", summed.schema, ["username", "window"])
-    schema = _bursts(slots.read(), gap, max_attempts).schema
-    bursts = KeyedTable(spark, f"{folder}/bursts", schema, ["username", "first_at"])
+    slots = KeyedTable(spark, f"{folder}/slots", summed.schema, ["username", "window"], "username")
+    runs = KeyedTable(spark, f"{folder}/runs", _runs(slots.read(), gap).schema, ["username", "first_at"], "username")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        touched = slots.upsert(batch, batch_id).drop("window")
+        stale = _near(runs.lookup(touched), touched, gap)
+        redone = _runs(_near(slots.lookup(touched), touched.unionByName(stale), timedelta(0)), gap)
+        runs.upsert(redone, batch_id, removed=stale)
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        touched = slots.upsert(changed, batch_id).select("username")
-        redone = _bursts(matching(slots.read(), "username", touched), gap, max_attempts)
-        bursts.upsert(redone, batch_id, removed=matching(bursts.read(), "username", touched))
+    def bursts() -> DataFrame:
+        return runs.read().where(F.col("n_attempts") > max_attempts)
 
-    return LiveResult([start_query(summed, on_batch, f"{folder}/checkpoint", trigger)], bursts.read)
+    return LiveResult([start_query(summed, on_batch, f"{folder}/checkpoint", trigger)], bursts)

@@ -4,16 +4,17 @@ A batch writes only its own rows and then commits its id. After a stop, Spark re
 the same id, and a table that already has it ignores it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from waymark.operators.columns import conform, empty_rows
 from waymark.operators.dedupe import keep_last
+from waymark.operators.lookups import matching
 from waymark.schemas import FLAG, LONG, struct_of
 from waymark.sources.versions import VersionedFolder
 
@@ -24,65 +25,96 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
 class StreamTable:
-    """A table that a stream either appends to or replaces, batch by batch."""
+    """A table that a stream appends to, batch by batch.
+
+    Whenever the last ``max_parts`` parts hold equally many batches, they are merged into one. So the number
+    of parts, and the number of times that a row is rewritten, grow only with the logarithm of the batches.
+    """
 
     keys: Sequence[str] = ()
+    bucket_by: str | None = None
+    n_buckets = 1
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, max_parts: int = 32):
         self.spark = spark
         self.schema = self._part_schema = schema.toNullable()
         self.folder = VersionedFolder(spark, root)
+        self.max_parts = max_parts
 
     def has_batch(self, batch_id: int) -> bool:
         return self.folder.version > 0 and batch_id <= self.folder.manifest["batch_id"]
 
     @property
-    def parts(self) -> list[str]:
-        return self.folder.manifest.get("parts", [])
+    def parts(self) -> dict[str, int]:
+        """The table's folders, oldest first, with the number of batches in each."""
+        return self.folder.manifest.get("parts", {})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.n_buckets)).alias("bucket")
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Collection[str], buckets: Collection[int] | None = None) -> DataFrame:
+        if self.bucket_by:
+            wanted = {f"bucket={bucket}" for bucket in (range(self.n_buckets) if buckets is None else buckets)}
+            parts = [f"{part}/{name}" for part in parts for name in self.folder.names_in(part) if name in wanted]
         if not parts:
             return empty_rows(self.spark, self._part_schema)
         return self.spark.read.schema(self._part_schema).parquet(*map(self.folder.path, parts))
 
     def _write_part(self, rows: DataFrame) -> str:
-        part = self.folder.new_subfolder("batch")
-        conform(rows, self._part_schema).write.parquet(self.folder.path(part))
+        part, rows = self.folder.new_subfolder("batch"), conform(rows, self._part_schema)
+        if self.bucket_by:
+            rows = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+        rows.write.parquet(self.folder.path(part), partitionBy="bucket" if self.bucket_by else None)
         return part
 
-    def _commit(self, batch_id: int, parts: list[str]) -> None:
+    def _commit(self, batch_id: int, parts: dict[str, int]) -> None:
         if not self.has_batch(batch_id):
-            layout = {"keys": list(self.keys), "schema": self.schema.jsonValue()}
-            self.folder.commit({"batch_id": batch_id, "parts": parts, **layout})
+            layout = {"keys": list(self.keys), "bucket_by": self.bucket_by, "n_buckets": self.n_buckets}
+            self.folder.commit({"batch_id": batch_id, "parts": parts, "schema": self.schema.jsonValue(), **layout})
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(batch_id, [*self.parts, self._write_part(rows)])
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(batch_id, [self._write_part(rows)])
+        parts = self.parts | {self._write_part(rows): 1}
+        while not self.has_batch(batch_id) and len(last := list(parts)[-self.max_parts :]) == self.max_parts:
+            if parts[last[0]] != parts[last[-1]]:
+                break
+            parts[self._write_part(self._scan(last))] = sum(parts.pop(part) for part in last)
+        self._commit(batch_id, parts)
 
     def read(self) -> DataFrame:
         return self._scan(self.parts)
 
     def superseded(self) -> list[str]:
-        """Folders of batches that were replaced, compacted or repeated."""
+        """Folders of batches that were compacted or repeated."""
         return self.folder.subfolders_except(self.parts)
 
 
 class KeyedTable(StreamTable):
     """A table with one current row per key, kept as a log of changes that readers merge.
 
-    A batch thus costs as much as it changes. Once the log has ``max_parts`` parts it is compacted.
+    A batch thus costs as much as it changes. Once the log has ``max_parts`` parts it is compacted. With
+    ``bucket_by``, one of the keys, every part is split by a hash of that column, and ``lookup`` reads only the
+    buckets it needs. A table keeps the ``n_buckets`` it was created with, by default the shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], max_parts: int = 32):
-        super().__init__(spark, root, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: str | None = None,
+        n_buckets: int | None = None,
+        max_parts: int = 32,
+    ):
+        super().__init__(spark, root, schema, max_parts)
         self._part_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _exists=FLAG)])
         self.keys = keys
-        self.max_parts = max_parts
+        self.bucket_by = bucket_by
+        wanted_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.n_buckets = self.folder.manifest.get("n_buckets", wanted_buckets)
 
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        changes = self._scan(parts)
+    def _merged(self, parts: Collection[str], buckets: Collection[int] | None = None) -> DataFrame:
+        changes = self._scan(parts, buckets)
         latest = keep_last(changes, self.keys, ["_batch_id", "_exists"]) if len(parts) > 1 else changes
         return latest.where("_exists")
 
@@ -96,23 +128,31 @@ class KeyedTable(StreamTable):
             tombstones = removed.select(*self.keys, F.lit(False).alias("_exists"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         part = self._write_part(changes.withColumn("_batch_id", F.lit(batch_id)))
-        parts = [*self.parts, part]
+        parts = self.parts | {part: 1}
         if len(parts) > self.max_parts and not self.has_batch(batch_id):
-            parts = [self._write_part(self._merged(parts))]
+            parts = {self._write_part(self._merged(parts)): sum(parts.values())}
         self._commit(batch_id, parts)
         return self._merged([part]).select(*self.schema.names)
 
     def read(self) -> DataFrame:
         return self._merged(self.parts).select(*self.schema.names)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` value occurs in the same column of ``wanted``, a stored table."""
+        buckets = [row.bucket for row in wanted.select(self._bucket()).distinct().collect()] if self.parts else []
+        rows = self._merged(self.parts, buckets).select(*self.schema.names)
+        return matching(rows, self.bucket_by, wanted.select(self.bucket_by))
+
 
 def read_stream_table(spark: SparkSession, root: str) -> DataFrame:
     """The rows of a stream's table as of its last committed batch, from any application."""
     manifest = VersionedFolder(spark, root).manifest
     if not manifest:
         raise FileNotFoundError(f"No batch has been committed to {root}.")
-    schema, keys = StructType.fromJson(manifest["schema"]), manifest["keys"]
-    return (KeyedTable(spark, root, schema, keys) if keys else StreamTable(spark, root, schema)).read()
+    schema = StructType.fromJson(manifest["schema"])
+    if manifest["keys"]:
+        return KeyedTable(spark, root, schema, manifest["keys"], manifest["bucket_by"]).read()
+    return StreamTable(spark, root, schema).read()
 
 
 @dataclass(frozen=True)
