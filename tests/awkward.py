@@ -40,6 +40,10 @@ INSTANTS = [None, at("2020-05-05"), at("2024-02-15")]
 DELETIONS = [None] * 6 + [at("2024-01-16"), at("2024-01-15T23:59:59"), at("2020-01-01")]
 FLAGS = [None, True, True, False]
 
+ROLE_NAMES = [None, "", "admin", "Admin", "visiteur", "guide", "guide "]
+BACK_OFFICE_KINDS = ["create_role", "update_role", "create_user", "set_account_state"]
+SERVICE_KINDS = [kind for kind in WRITE_KINDS if kind not in BACK_OFFICE_KINDS]
+
 USER_IDS = [*range(1, 10), BIG]
 SITE_IDS = [-3, *range(1, 60), BIG]
 ITINERARY_IDS = list(range(1, 25))
@@ -115,7 +119,7 @@ def _fetch(pick, fetch_id):
     return fetch_id, feed, f"https://{pick(range(9))}.example", fetched_at, pick([200] * 5 + [503, None]), body
 
 
-def request(pick, request_id, kinds=(*WRITE_KINDS, "get_site", "get_itinerary", "login", "login", "login")):
+def request(pick, request_id, kinds=(*SERVICE_KINDS, "get_site", "get_itinerary", "login", "login", "login")):
     """A request with every argument set or not, whatever its kind. Some ids are those of rows to come."""
     sites = [None, 99, BIG + 1, BIG + 2, *SITE_IDS[:12]]
     stops = [{"site_id": pick(sites), "ordre_visite": pick([None, *range(20)])} for _ in range(pick(range(4)))]
@@ -145,6 +149,12 @@ def request(pick, request_id, kinds=(*WRITE_KINDS, "get_site", "get_itinerary",
     }
 
 
+def back_office_request(pick, request_id, kinds=tuple(BACK_OFFICE_KINDS)):
+    fields = [pick([None, "password_hash", "anonymized", "deleted_at", "username"]) for _ in range(pick(range(4)))]
+    state = {"anonymized": pick(FLAGS), "deleted_at": pick(INSTANTS), "set_fields": pick([None, *[fields] * 5])}
+    return request(pick, request_id, kinds) | state | {"nom_role": pick(ROLE_NAMES)}
+
+
 def catalog_tables(rng):
     pick = rng.choice
 
@@ -172,7 +182,8 @@ def catalog_tables(rng):
         "accounts": [
             (user_id, name, "made-up", pick([1, 2, 2, 9]), pick([None, False, True]), *audit())
             for user_id, name in zip(USER_IDS, USERNAMES)
-        ],
+        ]
+        + [(15, "long_idle", "made-up", 2, False, at("2020-05-05"), None, None)],
         "sites": [site(site_id) for site_id in SITE_IDS],
         "itineraries": [(number, pick(SITE_NAMES), pick([77, *USER_IDS[:4]]), *audit()) for number in ITINERARY_IDS],
         "itinerary_stops": [(number, *visit, pick([None, 1, 2, 3, 9])) for number, visit in enumerate(sorted(visits))],
@@ -191,4 +202,5 @@ def tables(seed=0):
         "gazetteer": [_official_commune(pick, position) for position in range(40)],
         "web_fetches": [_fetch(pick, fetch_id) for fetch_id in range(70)],
         "api_requests": requests + rng.sample(requests, 40),
+        "admin_requests": [back_office_request(pick, request_id) for request_id in range(200)] * 2,
     }

@@ -123,9 +123,10 @@ def _type_name(data_type: pa.DataType):
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, query: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str | Path, query: str, may_be_empty: bool = False) -> None:
     """The same columns, types and rows as the query gives over the same tables."""
     actual, expected = result.toArrow(), run_sql(data_dir, query)
+    assert may_be_empty or len(expected), "The query gives no rows here, so a job that does nothing would pass."
     assert _type_name(pa.struct(actual.schema)) == _type_name(pa.struct(expected.schema))
     assert_rows(actual, rows_of(expected))
 

@@ -64,6 +64,20 @@ class OneByOne:
         require(self._is_free(given("username")), "taken")
         self._insert("accounts", username=given("username"), password_hash=given("password_hash"), role_id=2)
 
+    def create_user(self, given):
+        values = {name: given(name) for name in ("username", "password_hash", "role_id")}
+        require(None not in values.values(), "invalid")
+        require(self._is_free(given("username")), "taken")
+        self._find("roles", given("role_id"), "unknown_role")
+        self._insert("accounts", **values)
+
+    def set_account_state(self, given):
+        account = self._find("accounts", given("user_id"))
+        names = {"password_hash", "anonymized", "deleted_at"} & set(given("set_fields") or [])
+        require(names, "empty_patch")
+        require("password_hash" not in names or given("password_hash") is not None, "invalid")
+        account.update({name: given(name) for name in names}, updated_at=self.now)
+
     def update_user(self, given):
         account = self._find("accounts", given("user_id"))
         values = {name: given(name) for name in ("username", "role_id") if given(name)}
@@ -96,6 +110,17 @@ class OneByOne:
             for row in self._where(name, column, old):
                 row[column] = new
 
+    def create_role(self, given):
+        require(given("nom_role") is not None, "invalid")
+        require(not self._where("roles", "nom_role", given("nom_role")), "taken")
+        self._insert("roles", nom_role=given("nom_role"))
+
+    def update_role(self, given):
+        role = self._find("roles", given("role_id"))
+        require(given("nom_role") is not None, "invalid")
+        require(all(holder is role for holder in self._where("roles", "nom_role", given("nom_role"))), "taken")
+        role["nom_role"] = given("nom_role")
+
     def delete_role(self, given):
         self._delete("roles", given("role_id"), self._where("accounts", "role_id", given("role_id")))
 

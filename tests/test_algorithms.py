@@ -10,7 +10,7 @@ import pytest
 
 from tests.helpers import assert_rows, frame, rows_of
 from waymark.functions.geo import EARTH_RADIUS_M
-from waymark.operators import graph, spatial
+from waymark.operators import cooccurrence, graph, spatial
 from waymark.operators.cooccurrence import top_partners
 
 EDGES = "src bigint, dst bigint"
@@ -101,3 +101,12 @@ def test_top_partners(spark, giant):
     ]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     assert_rows(top_partners(frame(spark, "basket bigint, item bigint", members + members[:9]), 3, giant), expected)
+
+
+def test_any_number_of_giant_baskets_is_not_paired_off(spark, monkeypatch):
+    counted, shared_counts = [], cooccurrence._shared_counts
+    monkeypatch.setattr(cooccurrence, "_shared_counts", lambda *frames: counted.append(shared_counts(*frames)) or counted[-1])
+    members = spark.range(100 * 300).selectExpr("id DIV 300 AS basket", "id % 300 AS item").where("basket > 0 OR item < 150")
+    partners = rows_of(top_partners(members, 1, giant=100), "item", "other", "n_shared")
+    assert partners == [(item, int(item == 0), 100 if item < 150 else 99) for item in range(300)]
+    assert [pairs.count() for pairs in counted] == [0, 1]

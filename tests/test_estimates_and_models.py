@@ -1,5 +1,6 @@
 """Jobs without one right answer, against exact figures, held-out rows or a brute-force optimum."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -74,6 +75,13 @@ def test_categories_come_from_the_train_rows_alone(spark, labels, expected):
     assert column_of(text_classifier.activity_category(feed).rows, "predicted", "row_pos") == expected
 
 
+def test_the_rarest_of_many_labels_is_predicted_from_a_number_alone(spark):
+    labels = [number for number in range(599) for _ in range(2)] + [599]
+    rows = [{"row_pos": 5 * i + 1, "nom_site": f"club {number}", "act_sport": f"sport {number}"} for i, number in enumerate(labels)]
+    feed = table(spark, "activity_feed", [{"row_pos": -1, "nom_site": "Club 599"}, *rows])
+    assert column_of(text_classifier.activity_category(feed).rows, "predicted", "row_pos") == [f"sport {n}" for n in (599, *labels)]
+
+
 def k_means_cost(points, k, rng):
     """The cost of one converged run from a k-means++ start."""
 
@@ -136,23 +144,51 @@ def test_a_small_catalogue_is_suggested_whole(spark):
     assert rows_of(suggestions, "parcours_id", "suggestion_rank", "site_id") == [(1, 1, 3), (2, 1, 2), (2, 2, 3)]
 
 
-def test_given_names_are_found_in_any_case_and_without_a_cue(spark):
-    # The people are made up for the test.
-    texts = {
-        "Accueil par Yanna Kervel.": ["Yanna Kervel"],
-        "Crêperie chez Yanna\tMorvel": ["Yanna Morvel"],
-        "YANNA TREVEL": ["YANNA TREVEL"],
-        "atelier de yanna trevel": ["yanna trevel"],
+def visits(spark, itineraries):
+    """A table of stops, none of them held out, from lists of site ids."""
+    stops = [(number, site, order) for number, sites in enumerate(itineraries) for order, site in enumerate(sites)]
+    return table(spark, "itinerary_stops", [(10 * index + 1, *stop) for index, stop in enumerate(stops)])
+
+
+def test_the_first_of_twenty_stops_changes_the_suggestions(spark):
+    sites = table(spark, "sites", [{"site_id": site_id, "commune_id": site_id} for site_id in range(30)])
+    rest = list(range(10, 29))
+    best = recommender.recommend(visits(spark, [[1, *rest], [2, *rest], *[[1, 3], [2, 4]] * 30]), sites, k=1).rows
+    assert rows_of(best, "parcours_id", "site_id")[:2] == [(0, 3), (1, 4)]
+
+
+def test_suggestions_are_those_of_reading_every_list_whole(spark):
+    rng = random.Random(8)
+    sites = table(spark, "sites", [{"site_id": site_id, "commune_id": site_id % 3} for site_id in range(60)])
+    stops = visits(spark, [rng.sample(range(60), rng.randrange(1, 5)) for _ in range(300)])
+    whole = recommender.recommend(stops, sites, k=60).rows.where("suggestion_rank <= 2")
+    assert_rows(recommender.recommend(stops, sites, k=2).rows.drop("site_id"), rows_of(whole.drop("site_id")))
+
+
+def test_names_are_found_whole_in_any_case_and_common_words_are_not(spark):
+    # The people are made up for the test, and the names in the held-out texts are marked by hand.
+    taught = ["Accueil par Yann Kervel.", "Crêperie chez Yann\tMorvel", "chez Pierre Martin", "tenu par Rose Durand"]
+    held_out = {
+        "YANN TREVEL": ["YANN TREVEL"],
+        "atelier de yann trevel": ["yann trevel"],
+        "Photos : Yann Le Goff, Rose de la Tour.": ["Rose de la Tour", "Yann Le Goff"],
+        "mur en pierre de taille": [],
+        "GRANIT ROSE ET SABLE": [],
+        "granit rose et sable": [],
         "Grand Aquarium, chez le gardien": [],
         "": [],
     }
-    rows = [("poi", 1 + 5 * number, "nom_site", text) for number, text in enumerate(texts)]
-    detected = person_names.detect(frame(spark, "origin string, row_pos bigint, field string, text string", rows))
-    assert column_of(detected.rows, "person_names", "row_pos") == list(texts.values())
+    rows = [("poi", -1 - 5 * number, "nom_site", text, None) for number, text in enumerate(taught)]
+    rows += [("poi", 5 * number, "nom_site", *pair) for number, pair in enumerate(held_out.items())]
+    schema = "origin string, row_pos bigint, field string, text string, marked array<string>"
+    detected = person_names.detect(frame(spark, schema, rows))
+    assert column_of(detected.rows, "person_names", "row_pos")[len(taught) :] == list(held_out.values())
+    assert (detected.figures["held_out_precision"], detected.figures["held_out_recall"]) == (1, 1)
     assert (detected.figures["n_missed_by_rule"], detected.figures["n_masked_needlessly"]) == (2, 1)
 
 
-def test_held_out_person_names_are_recalled(spark, data, tmp_path):
+def test_held_out_person_names_agree_with_the_reader(spark, data, tmp_path):
     learn.learn_person_names(spark, data, str(tmp_path))
     report = Workspace(spark, data, str(tmp_path)).last_report("learn_person_names")
-    assert report["held_out_recall"] > 0.95 and report["n_missed_by_rule"] > 0 and report["n_masked_needlessly"] > 0
+    assert report["held_out_recall"] > 0.95 and report["held_out_precision"] > 0.9
+    assert report["n_missed_by_rule"] > 0 and report["n_masked_needlessly"] > 0

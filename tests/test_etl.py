@@ -8,10 +8,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, catalog_of, column_of, frame, land, rows_of, table, write_inputs
+from tests.helpers import assert_rows, at, catalog_of, column_of, frame, land, rows_of, settings, table, write_inputs
 from waymark.jobs import clean, etl, ingest, load, stages
 from waymark.plans import cleaning, extraction, loading, merging, staging
 from waymark.presets import DEFAULT_RUN_TIME
+from waymark.runtime import materialize
 from waymark.schemas import CATALOG
 from waymark.sources.delimited import ACTIVITY_FILES, POI_FILES
 from waymark.workspace import Workspace
@@ -40,6 +41,30 @@ def test_label_items_tell_absent_from_null(spark):
     assert rows_of(extraction.failed_fetches(fetches, "labels"), "fetch_id", "reason") == [(2, "malformed_json")]
 
 
+def test_label_items_keep_their_json_text_whatever_the_session_allows(spark):
+    bodies = [
+        '{"results": [{"code_insee": 29019.0, "nom": 1.50}, {"code_insee": -1E+2, "nom": false}]}',
+        r'{"results": [{"code_insee": "null=", "nom": "é\": 1,"}, "{\"nom\": 1}", {"nom": {"a=": [1.0, "b"]}}]}',
+        '{"n": 1, "n": 2, "results": [{"nom": "first", "nom": "last"}]}',
+        '{"results": [{"nom": "a"}]},"x":1',
+        '{"results": [{"nom": "a"}]},0]',
+        '{"results": [{"nom": 01}]}',
+        "{'results': [{'nom': 'a'}]}",
+        '{"results": [{"code_insee": "%s"}]}' % (r"\n" * 50_000),
+    ]
+    fetches = table(spark, "web_fetches", [fetch(number, "labels", body) for number, body in enumerate(bodies)])
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": False}):
+        assert rows_of(extraction.label_items(fetches)) == [
+            (0, 0, "29019.0", "1.50"),
+            (0, 1, "-1E+2", "false"),
+            (1, 0, "null=", 'é": 1,'),
+            (1, 2, "", '{"a=":[1.0,"b"]}'),
+            (2, 0, "", "last"),
+            (7, 0, "\n" * 50_000, ""),
+        ]
+        assert column_of(extraction.failed_fetches(fetches, "labels"), "fetch_id", "url") == [3, 4, 5, 6]
+
+
 def test_pois_are_deduplicated_then_named_then_masked_then_classified(spark):
     names = ["", "Kayak Club", "Kayak Club", None, "kayak"]
     feed = [(position, name, "u#Bay", None, "48", "-4") for position, name in enumerate(names)] + [(5, "")]
@@ -165,6 +190,34 @@ def test_a_run_from_files_survives_a_stop_and_lost_sources(spark, tmp_path, file
     assert reasons == [("already_stored", 3), ("unresolved_commune", 1)]
 
 
+@pytest.mark.parametrize("stage", ["extract_pois", "wide"])
+def test_a_snapshot_that_cannot_be_written_fails_the_run_and_commits_nothing(spark, tmp_path, file_sources, stage):
+    (tmp_path / "output" / "snapshots").mkdir(parents=True)
+    (tmp_path / "output" / "snapshots" / stage).write_text("a file where a folder belongs")
+    with pytest.raises(Exception, match=f"snapshots/{stage}"):
+        etl.run_full_etl(spark, None, str(tmp_path / "output"), locations=file_sources)
+    assert Workspace(spark, None, str(tmp_path / "output")).store.version == 0
+
+
+def test_a_corrupt_source_falls_back(spark, tmp_path, file_sources):
+    (tmp_path / "pois.parquet").write_text("corrupted on purpose for the test")
+    locations, output = replace(file_sources, pois=str(tmp_path / "pois.parquet")), str(tmp_path / "output")
+    assert rows_of(etl.run_full_etl(spark, None, output, locations=locations), "nom_site") == [("Voile",)]
+    assert Workspace(spark, None, output).last_report("extracts_used")["pois"] == "empty"
+
+
+def test_a_small_delivery_neither_shuffles_nor_rewrites_the_stored_sites(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.01")
+    load.create_catalog(spark, data, str(tmp_path))
+    work, wide = Workspace(spark, data, str(tmp_path)), materialize(wide_rows(spark, {}))
+    stored_files = set(work.catalog["sites"].inputFiles())
+    lookalikes = loading._lookalikes(work.catalog, wide)
+    assert "hashpartitioning" not in lookalikes._jdf.queryExecution().executedPlan().toString() and lookalikes.isEmpty()
+    stages.load_catalog(work, wide)
+    files = set(work.catalog["sites"].inputFiles())
+    assert stored_files < files and rows_of(spark.read.parquet(*files - stored_files), "nom_site") == [("Phare",)]
+
+
 def test_a_second_load_changes_nothing(spark, awkward_dir, tmp_path):
     first = load.load_catalog(spark, awkward_dir, str(tmp_path))
     second = load.load_catalog(spark, awkward_dir, str(tmp_path), from_snapshots=True)

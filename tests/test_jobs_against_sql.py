@@ -22,7 +22,7 @@ def comparisons(request, spark, awkward_dir, data_root, tmp_path_factory):
     folders = {"sf0.01": str(data_root / "sf0.01"), "empty": empty_dir, "awkward": awkward_dir}
 
     def compare(name, data):
-        assert_matches_sql(all_jobs()[name](spark, folders[data]), folders[data], sql.statement(name))
+        assert_matches_sql(all_jobs()[name](spark, folders[data]), folders[data], sql.statement(name), data == "empty")
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)

@@ -1,5 +1,9 @@
 """What the write jobs leave in the catalogue. Their reports are compared with SQL elsewhere."""
 
+from datetime import timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import (
@@ -7,7 +11,6 @@ from tests.helpers import (
     at,
     catalog_of,
     column_of,
-    frame,
     land,
     request_rows,
     rows_of,
@@ -16,8 +19,8 @@ from tests.helpers import (
 )
 from waymark.jobs import load, maintain, protect, publish
 from waymark.operators.constraints import violations
-from waymark.plans import accounts, repairs, views
-from waymark.presets import DEFAULT_RUN_TIME
+from waymark.plans import accounts, audits, repairs, views
+from waymark.presets import DEFAULT_RUN_TIME, INACTIVITY_LIMIT
 from waymark.workspace import Workspace
 
 # Names and password hashes are made up for the tests.
@@ -95,6 +98,75 @@ def test_requests_are_applied_once_and_ids_are_never_reused(service):
     assert service.work.store.tables.folder.version == 3
 
 
+def test_a_late_request_is_applied_and_a_redelivered_one_is_not(service):
+    def erase(request_id, user_id):
+        service.next_id = request_id
+        return rows_of(service.run(protect.erase_users, {"kind": "erase_user", "user_id": user_id}), "user_id", "status")
+
+    assert [erase(10, 2), erase(5, 3), erase(10, 2)] == [[(2, "erased")], [(3, "erased")], []]
+    assert service.stored("accounts", "user_id") == [(1,)]
+
+
+@pytest.mark.parametrize(("job", "gone"), [(protect.erase_users, {"provider"}), (protect.purge_expired, {"provider", "Port", "Old"})])
+def test_removed_rows_last_only_in_the_reported_folders(service, job, gone):
+    service.run(load.create_catalog)
+    service.run(maintain.register_users, registration("newcomer"))
+    service.run(protect.sweep_usernames)
+    service.run(job, {"kind": "erase_user", "user_id": 2})
+    files = Path(service.output).rglob("*.parquet")
+    holding = {str(file.parent) for file in files if any(gone & set(row.values()) for row in pq.read_table(file).to_pylist())}
+    reported = service.work.last_report(job.__name__)["folders_to_expire"]
+    assert len(holding) == len(gone) + 1
+    assert holding == {folder for folder in reported if "itinerary_stops" not in folder}
+
+
+def test_account_patches_keep_usernames_unique(service):
+    patches = [(1, "taken", None), (2, "taken", 2), (2, "", 2), (1, "last", 0), (3, "provider", None), (3, None, 9), (9, "x", 1)]
+    requests = ({"kind": "update_user", "user_id": i, "username": name, "role_id": role} for i, name, role in patches)
+    patched = service.run(maintain.patch_users, *requests)
+    assert_rows(patched, [(1, "last", 1, DEFAULT_RUN_TIME, 2), (2, "provider", 2, DEFAULT_RUN_TIME, 1), (3, "Anne Martin", 1, None, 0)])
+    assert service.reasons(maintain.patch_users) == ["taken", "taken", "unknown_role", "not_found"]
+
+
+def test_a_pseudonym_that_someone_else_holds_is_refused(service):
+    service.run(maintain.register_users, registration("user_1"))
+    service.run(protect.pseudonymize_users, *({"kind": "anonymize_user", "user_id": user_id} for user_id in (1, 3, 9)))
+    assert service.stored("accounts", "user_id", "username", "anonymized") == [
+        (1, "creator", None),
+        (2, "provider", None),
+        (3, "user_3", True),
+        (4, "user_1", False),
+    ]
+
+
+def test_only_accounts_without_any_recent_sign_of_life_expire(spark, tmp_path):
+    limit, lately = DEFAULT_RUN_TIME - INACTIVITY_LIMIT, at("2024-02-10")
+    old = limit - timedelta(seconds=1)
+    differences = {
+        "idle": {},
+        "on_the_limit": {"created_at": limit},
+        "administrator": {"role_id": 1},
+        "deleted_before": {"deleted_at": EXPIRED},
+        "of_unknown_age": {"created_at": None},
+        "updated": {"updated_at": lately},
+        **dict.fromkeys(["has_a_site", "has_an_itinerary", "made_a_request", "logged_in"], {}),
+    }
+    ids = {name: user_id for user_id, name in enumerate(differences)}
+    data = write_inputs(
+        tmp_path / "data",
+        accounts=[{"user_id": ids[name], "username": name, "role_id": 2, "created_at": old} | differences[name] for name in ids],
+        sites=[{"site_id": 1, "prestataire_id": ids["has_a_site"], "updated_at": lately}],
+        itineraries=[{"parcours_id": 1, "createur_id": ids["has_an_itinerary"], "created_at": lately}],
+        api_requests=request_rows({"kind": "update_user", "user_id": ids["made_a_request"]}, {"kind": "login", "username": "logged_in"}),
+    )
+    assert_rows(protect.expire_inactive_users(spark, data, str(tmp_path)), [(ids["idle"], old)])
+    work = Workspace(spark, data, str(tmp_path))
+    deleted = rows_of(work.catalog["accounts"].dropna(subset="deleted_at"), "username", "deleted_at")
+    assert deleted == [("deleted_before", EXPIRED), ("idle", DEFAULT_RUN_TIME)]
+    reach = {"log_starts_at": "2024-02-10T00:00:00+00:00", "log_covers_limit": False}
+    assert work.last_report("expire_inactive_users") == {"n_expired": 1, **reach}
+
+
 def test_nothing_of_a_rejected_itinerary_is_stored(service):
     def itinerary(*site_ids):
         stops = [{"site_id": site_id, "ordre_visite": 1} for site_id in site_ids]
@@ -141,7 +213,7 @@ def test_a_commune_can_go_once_its_sites_are_gone(service):
 def test_the_purge_keeps_the_catalogue_valid_and_is_done_after_one_run(service):
     service.run(protect.purge_expired)
     purged = {"n_purged_accounts": 1, "n_purged_sites": 1, "n_purged_itineraries": 1, "n_purged": 3}
-    assert service.work.last_report("purge_expired") == purged | {"n_blocked_accounts": 1}
+    assert service.work.last_report("purge_expired") == purged | {"n_blocked_accounts": 1, "folders_to_expire": []}
     assert service.stored("itinerary_stops") == [(1, 1, 1, 5)]
     assert_rows(violations(service.work.catalog), [])
     assert_rows(service.run(protect.purge_expired), [("accounts", 1, "blocked")])
@@ -163,17 +235,6 @@ def test_accounts_can_be_seeded_with_a_role(spark):
     ]
 
 
-def test_role_names_stay_unique(spark):
-    catalog = catalog_of(spark)
-    asked = [(1, 1, "guide"), (2, 2, "guide"), (3, 3, "visiteur"), (4, 9, None)]
-    requests = frame(spark, "request_id bigint, role_id bigint, nom_role string", asked)
-    created, renamed = accounts.create_roles(catalog, requests), accounts.rename_roles(catalog, requests)
-    assert column_of(created.tables["roles"], "nom_role", "role_id") == ["admin", "visiteur", "prestataire", "guide"]
-    assert column_of(created.rejects, "reason", "request_id") == ["taken", "taken", "invalid"]
-    assert column_of(renamed.tables["roles"], "nom_role", "role_id") == ["guide", "visiteur", "prestataire"]
-    assert column_of(renamed.rejects, "reason", "request_id") == ["taken", "taken", "not_found"]
-
-
 def test_itineraries_can_be_listed_without_anything_deleted(spark):
     headers = [
         {"parcours_id": number, "nom_parcours": "Tour", "createur_id": user} for number, user in ((1, 3), (2, 1))
@@ -199,3 +260,40 @@ def test_merged_sites_hand_over_their_stops(spark):
     change = repairs.merge_duplicate_sites(catalog, DEFAULT_RUN_TIME)
     assert column_of(change.tables["sites"], "deleted_at", "site_id") == [None, DEFAULT_RUN_TIME, None]
     assert_rows(change.tables["itinerary_stops"], [(2, 1, 0, 3), (3, 2, 0, 1), (4, 2, 2, 2)])
+
+
+def test_a_merge_keeps_distant_namesakes_apart_and_loses_no_position_or_provider(spark):
+    given = [
+        (1, "Parking", 48.0, 7),
+        (2, "Parking", 48.05, 7),
+        (3, "Parking", 48.0497, None),
+        (4, "Parking", None, None),
+        (5, "Parking", 48.0, 8),
+        (6, "Musée", 0.0, None),
+        (7, "Musée", 48.2, 9),
+    ]
+    columns = ["site_id", "nom_site", "latitude", "prestataire_id"]
+    sites = [dict(zip(columns, row), commune_id=1, longitude=-4.0) for row in given]
+    change = repairs.merge_duplicate_sites(catalog_of(spark, sites=sites), DEFAULT_RUN_TIME)
+    assert_rows(change.outcome, [(3, 2), (7, 6)])
+    assert_rows(change.rejects, [(4, 1, "ambiguous_place"), (5, 1, "provider_conflict")])
+    remaining = rows_of(change.tables["sites"].where("deleted_at IS NULL"), *columns)
+    assert remaining == [given[0], given[1], given[3], given[4], (6, "Musée", 48.2, 9)]
+
+
+def test_misplaced_sites_are_found_in_communes_of_any_size(spark):
+    given = [
+        (1, 48.1, -4.1, None),
+        (1, 48.2, -4.2, None),
+        (1, 45.0, 2.0, "far"),
+        (1, 0.0, 0.0, None),
+        (2, 48.3, -4.3, None),
+        (2, -4.3, 48.3, "swapped"),
+        (3, 95.0, -4.0, "impossible"),
+        (4, None, 400.0, "impossible"),
+        (5, float("nan"), -4.0, None),
+    ]
+    columns = ["site_id", "commune_id", "latitude", "longitude"]
+    catalog = catalog_of(spark, sites=[dict(zip(columns, (site_id, *row))) for site_id, row in enumerate(given)])
+    expected = [(site_id, row[-1]) for site_id, row in enumerate(given) if row[-1]]
+    assert rows_of(audits.misplaced_sites(catalog), "site_id", "verdict") == expected

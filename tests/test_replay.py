@@ -1,38 +1,59 @@
+import logging
 import random
+import re
 
 from tests import awkward
 from tests.helpers import assert_rows, land, request_rows, rows_of, write_inputs
 from tests.one_by_one import OneByOne
 from waymark.jobs.maintain import replay_request_log
-from waymark.plans.replay import WRITE_KINDS
 from waymark.presets import DEFAULT_RUN_TIME
 from waymark.schemas import CATALOG
 from waymark.workspace import Workspace
 
 
 def replay_in_runs(spark, folder, tables, runs):
-    """Replay the log run by run, check it against one request at a time, and return all statuses."""
+    """Replay the logs run by run, check them against one request at a time, and return all statuses."""
     data, output = write_inputs(folder / "data", **tables), str(folder / "output")
-    expected, statuses = OneByOne(tables, DEFAULT_RUN_TIME), []
-    for requests in runs:
-        land(folder / "data", "api_requests", requests + requests[:3])
-        outcome = rows_of(replay_request_log(spark, data, output), "request_id", "kind", "status")
-        assert outcome == [(request["request_id"], request["kind"], expected.apply(request)) for request in requests]
-        statuses += [status for _, _, status in outcome]
+    model, statuses, seen = OneByOne(tables, DEFAULT_RUN_TIME), [], set()
+    for logs in runs:
+        expected = []
+        for log, requests in logs.items():
+            land(folder / "data", log, requests + requests[:3])
+            new = [request for request in requests if (log, request["request_id"]) not in seen]
+            expected += [(log, request["request_id"], request["kind"], model.apply(request)) for request in new]
+        assert rows_of(replay_request_log(spark, data, output), "log", "request_id", "kind", "status") == sorted(expected)
+        seen.update(row[:2] for row in expected)
+        statuses += [row[-1] for row in expected]
     for name in CATALOG:
-        assert_rows(Workspace(spark, data, output).catalog[name], expected.rows(name))
+        assert_rows(Workspace(spark, data, output).catalog[name], model.rows(name))
     return statuses
 
 
-def test_a_dense_random_log_in_two_runs(spark, tmp_path):
+def test_dense_random_logs_in_two_runs_with_late_and_redelivered_requests(spark, tmp_path):
     rng = random.Random(11)
     tables = awkward.catalog_tables(rng)
-    kinds = [*WRITE_KINDS, *["register", "update_user", "create_site", "create_itinerary"] * 2]
+    kinds = [*awkward.SERVICE_KINDS, *["register", "update_user", "create_site", "create_itinerary"] * 2]
     log = [awkward.request(rng.choice, request_id, kinds) for request_id in range(240)]
-    statuses = replay_in_runs(spark, tmp_path, tables, [log[:150], log[150:]])
+    kinds = awkward.SERVICE_KINDS + awkward.BACK_OFFICE_KINDS * 4
+    back_office = [awkward.back_office_request(rng.choice, request_id, kinds) for request_id in range(120)]
+    runs = [{"api_requests": log[20:150], "admin_requests": back_office}, {"api_requests": log[:30] + log[150:]}]
+    statuses = replay_in_runs(spark, tmp_path, tables, runs)
+    assert len(statuses) == 360
     assert {"applied", "taken", "blocked", "not_found", "unknown_site", "unknown_creator"} <= set(statuses)
 
 
+def test_later_passes_assess_only_the_requests_that_a_chain_affects(spark, tmp_path, caplog):
+    # The names and the password hash are made up for the test.
+    accounts = [(user_id, f"name_{user_id}", "made-up", 2) for user_id in range(200)]
+    tables = dict.fromkeys(set(CATALOG) - {"roles"}, []) | {"accounts": accounts}
+    chain = [{"kind": "rekey_user", "user_id": user_id, "new_user_id": user_id + 1} for user_id in range(199, 203)]
+    others = [{"kind": "update_user", "user_id": user_id, "role_id": 3} for user_id in range(199)]
+    with caplog.at_level(logging.INFO, "waymark.operators.timeline"):
+        statuses = replay_in_runs(spark, tmp_path, tables, [{"api_requests": request_rows(*chain, *others)}])
+    reassessed = [int(count) for count in re.findall(r"(\d+) of 203 events", caplog.text)]
+    assert set(statuses) == {"applied"} and len(reassessed) > 3 and max(reassessed) <= len(chain)
+
+
 def test_each_request_sees_those_before_it(spark, tmp_path):
     # The names and the password hash are made up for the test.
     tables = dict.fromkeys(set(CATALOG) - {"roles"}, []) | {"accounts": [(1, "anne", "made-up", 1)]}
@@ -50,4 +71,4 @@ def test_each_request_sees_those_before_it(spark, tmp_path):
         ({"kind": "update_user", "user_id": 51, "role_id": 1}, "unknown_role"),
     ]
     requests, statuses = zip(*story)
-    assert replay_in_runs(spark, tmp_path, tables, [request_rows(*requests)]) == list(statuses)
+    assert replay_in_runs(spark, tmp_path, tables, [{"api_requests": request_rows(*requests)}]) == list(statuses)

@@ -139,6 +139,18 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
     assert superseded and not superseded & in_use
 
 
+def test_appending_merges_small_parts_and_leaves_a_large_one_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_parts=3)
+    store.replace({"a": spark.range(100)})
+    (large,) = store.entries["a"]["parts"]
+    for number in range(100, 104):
+        store.replace({}, appended={"a": spark.range(number, number + 1)})
+    entry = TableStore(spark, str(tmp_path)).entries["a"]
+    assert (entry["n_rows"], entry["max_id"], list(entry["parts"].values())) == (104, 103, [100, 3, 1])
+    assert large in entry["parts"] and rows_of(store.read("a")) == [(number,) for number in range(104)]
+    assert TableStore(spark, str(tmp_path), version=2).read("a").count() == 101
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.replace({"a": spark.range(1)})

@@ -75,3 +75,23 @@ def test_a_keyed_table_compacts_its_log_and_ignores_repeated_batches(spark, tmp_
     assert (len(table.parts), len(table.superseded())) == (1, 4)
     table.upsert(rows((3, "newer")), 3)
     assert_rows(read_stream_table(spark, str(tmp_path)), [(1, "new"), (3, "newer"), (4, "d")])
+
+
+def test_a_lookup_of_one_key_reads_one_bucket(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id AS key", "id * 2 AS value")
+    KeyedTable(spark, str(tmp_path), rows.schema, ["key"], "key", n_buckets=8).upsert(rows, 0)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["key"], "key")
+    changed = table.upsert(frame(spark, rows.schema, [(7, -1)]), 1)
+    found = table.lookup(changed)
+    read = set(found.inputFiles()) - set(changed.inputFiles())
+    assert_rows(found, [(7, -1)])
+    assert len(read) == 1 and spark.read.parquet(*read).count() < 100
+    assert read_stream_table(spark, str(tmp_path)).count() == 400
+
+
+def test_an_appended_table_merges_its_parts_in_tiers(spark, tmp_path):
+    table = tables.StreamTable(spark, str(tmp_path), spark.range(1).schema, max_parts=2)
+    for batch_id in (0, 1, 2, 2, 3, 4, 5):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert list(table.parts.values()) == [4, 2]
+    assert_rows(table.read(), [(number,) for number in range(6)])
