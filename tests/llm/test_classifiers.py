@@ -28,7 +28,9 @@ def test_held_out_documents_are_classified_well(spark, data_root, job, label, n_
     assert len(rows) == read(spark, folder, "documents").count()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % n_folds == fold) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
-    false_alarms, recall = (np.mean([r.predicted for r in rows if r.held_out and r[label] == value]) for value in (0, 1))
+    false_alarms, recall = (
+        np.mean([r.predicted for r in rows if r.held_out and r[label] == value]) for value in (0, 1)
+    )
     assert recall > {"quality": 0.99, "toxic": 0.8}[label] and false_alarms < 0.02
 
 
@@ -37,13 +39,17 @@ def test_held_out_labels_and_partitioning_change_no_score(spark, data_root, tmp_
     folder = str(data_root / "sf0.001")
     flipped = F.when(fold_of("doc_id", n_folds) == fold, 1 - F.col(label)).otherwise(F.col(label))
     read(spark, folder, "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read(spark, folder, "documents").select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    read(spark, folder, "documents").select("doc_id", "text").repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, folder))
 
 
 def test_the_sample_keeps_both_bounds_and_whole_texts(spark):
     docs = documents(spark, [(index, f"{index:04}" * 25) for index in range(200)] + [(None, "x"), (200, "y" * 9999)])
-    labels = frame(spark, "doc_id long, label int", [(index, index % 2) for index in range(201)] + [(None, 1), (5, None)])
+    labels = frame(
+        spark, "doc_id long, label int", [(index, index % 2) for index in range(201)] + [(None, 1), (5, None)]
+    )
     for max_examples, max_bytes, expected in ((30, 10**6, 30), (300, 1250, 12)):
         sample = bounded_sample(docs, labels, max_examples, max_bytes, "doc_id", "text")
         assert len(sample) == expected and {len(text) for text in sample["text"].to_pylist()} <= {100, 9999}

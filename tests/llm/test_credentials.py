@@ -27,7 +27,9 @@ def found_in(spark, texts):
 
 def test_strong_spans_equal_a_plain_scan(spark, tmp_path):
     rng = random.Random(3)
-    bits = ["token", "API_KEY", "Secret", "=", ": ", '"', " ", "\n\n", "😀", "é", "AKIA", ACCESS, "abc123", "0f" * 11, "x"]
+    bits = [
+        "token", "API_KEY", "Secret", "=", ": ", '"', " ", "\n\n", "😀", "é", "AKIA", ACCESS, "abc123", "0f" * 11, "x"
+    ]
     texts = ["".join(rng.choices(bits, k=rng.randrange(60))) for _ in range(300)] + ["token=token: abcdefg", None]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
 
@@ -77,7 +79,9 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
 
 def test_odd_rows_and_a_text_full_of_secrets(spark):
     crowded = "user=anne token=abcdef " * 5_000
-    rows = [(None, ACCESS), (1, ACCESS), (1, ACCESS), (1, "clean"), (2, None), (3, ""), (4, crowded), (5, "z" * 500_000)]
+    rows = [
+        (None, ACCESS), (1, ACCESS), (1, ACCESS), (1, "clean"), (2, None), (3, ""), (4, crowded), (5, "z" * 500_000)
+    ]
     counts = [(doc_id, len(spans)) for doc_id, spans in rows_of(scan_secrets(documents(spark, rows)))]
     assert counts == [(None, 1), (1, 0), (1, 1), (1, 1), (2, 0), (3, 0), (4, 10_000), (5, 0)]
     assert scan_secrets(documents(spark, [])).count() == 0

@@ -29,7 +29,9 @@ def test_the_lexicon_is_the_idf_band_of_all_rows(spark):
 def test_only_the_set_of_lexicon_terms_matters(spark):
     base = "one two three four five six"
     long = base + " filler" * 200_000
-    found = signatures_of(spark, [(1, base), (2, "SIX, five four (three) two one one noise"), (3, long), (4, long + " seven")])
+    found = signatures_of(
+        spark, [(1, base), (2, "SIX, five four (three) two one one noise"), (3, long), (4, long + " seven")]
+    )
     assert found[1] == found[2] == found[3]
     assert found[4][0] != found[1][0]
     assert any(a == b is not None for a, b in zip(found[1], found[4]))
@@ -52,12 +54,21 @@ def test_likeness_falls_with_the_size_of_an_edit_whichever_way_the_lexicon_is_jo
     rng = random.Random(2)
     bases = [prose(rng, 300).split() for _ in range(40)]
     kept = (300, 294, 200, 0)
-    docs = documents(spark, [(4 * i + v, " ".join(b[:n]) + " " + prose(rng, 300 - n)) for i, b in enumerate(bases) for v, n in enumerate(kept)])
+    docs = documents(
+        spark,
+        [
+            (4 * i + v, " ".join(b[:n]) + " " + prose(rng, 300 - n))
+            for i, b in enumerate(bases)
+            for v, n in enumerate(kept)
+        ],
+    )
     prints = fingerprint(docs, idf_lexicon(docs, min_idf=2))
     assert_native(prints)
     a, b = prints.alias("a"), prints.alias("b")
     pairs = a.join(b, F.expr("a.doc_id = b.doc_id - b.doc_id % 4")).groupBy(F.col("b.doc_id") % 4)
-    same, slight, third, other = (mean for _, mean in rows_of(pairs.agg(F.avg(likeness("a.signatures", "b.signatures")))))
+    same, slight, third, other = (
+        mean for _, mean in rows_of(pairs.agg(F.avg(likeness("a.signatures", "b.signatures"))))
+    )
     assert same == 1 and slight > 0.5 > third > 0.03 > other
 
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)

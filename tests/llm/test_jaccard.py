@@ -18,7 +18,9 @@ def brute_force(rows, width=5, threshold=Fraction(4, 5)):
         words = (text or "").encode().lower().split()
         sets[doc_id] = frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))
     pairs = ((a, b) for a, b in combinations(sorted(sets), 2) if sets[a] & sets[b])
-    links = {(a, b): s for a, b in pairs if (s := Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) >= threshold}
+    links = {
+        (a, b): s for a, b in pairs if (s := Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) >= threshold
+    }
     components = {doc_id: doc_id for doc_id in sets}
     while any(components[a] != components[b] for a, b in links):
         for a, b in links:
@@ -32,7 +34,9 @@ def corpus():
     rng = random.Random(7)
     crowd, template, long = prose(rng, 150), prose(rng, 80), prose(rng, 20_000)
     chain = prose(rng, 200).split()
-    texts = [None, "", " \n", "one", "ONE\t", "Één", "één", "a b c d", "a b c d e", "a " * 50, "a " * 5, long, long + " x"]
+    texts = [
+        None, "", " \n", "one", "ONE\t", "Één", "één", "a b c d", "a b c d e", "a " * 50, "a " * 5, long, long + " x"
+    ]
     texts += [crowd] * 5 + [edited(rng, crowd, rng.choice([1, 1, 1, 2, 3, 4])) for _ in range(120)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 4)]
     texts += [template + " " + prose(rng, rng.randrange(4, 25)) for _ in range(40)]
@@ -53,7 +57,10 @@ def test_components_equal_brute_force(spark, corpus, block_load):
 def test_the_join_finds_each_link_between_classes_once(spark, corpus, similarity, monkeypatch):
     monkeypatch.setattr(shingles, "COMMON_SHINGLES", 20)
     sets, links, _ = brute_force(corpus, similarity.width, similarity.threshold)
-    least = {doc_id: min(other for other in sets if sets[other] == sets[doc_id]) if sets[doc_id] else doc_id for doc_id in sets}
+    least = {
+        doc_id: min(other for other in sets if sets[other] == sets[doc_id]) if sets[doc_id] else doc_id
+        for doc_id in sets
+    }
     pairs, members = jaccard_join(documents(spark, corpus), similarity)
     assert_rows(members, [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sets])
     assert_rows(pairs, [(a, b, float(s)) for (a, b), s in links.items() if least[a] == a and least[b] == b])

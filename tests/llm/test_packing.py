@@ -63,7 +63,9 @@ def test_exact_complements_save_the_sequence_that_best_fit_alone_wastes():
 def test_documents_are_cut_and_packed_without_gaps_or_loss(spark):
     rng = random.Random(6)
     rows = [(index, prose(rng, rng.randrange(600))) for index in range(300)]
-    rows += [(300, None), (301, ""), (302, "a " * 2047), (303, "a " * 2048), (304, prose(rng, 30_000)), (None, "x"), rows[0]]
+    rows += [
+        (300, None), (301, ""), (302, "a " * 2047), (303, "a " * 2048), (304, prose(rng, 30_000)), (None, "x"), rows[0]
+    ]
     tokenizer, expected = Tokenizer.from_file(tokens.tokenizer_file(TOKENIZER)), Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

@@ -29,7 +29,9 @@ def data_dir(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     manifest = corpus_pipeline.run(spark, data_dir, str(tmp_path))
-    good, cleaned, distinct, mixed = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    good, cleaned, distinct, mixed = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     given = spark.read.parquet(f"{data_dir}/documents.parquet")
     assert all(stage.dtypes == given.dtypes for stage in (good, cleaned, distinct, mixed))
 

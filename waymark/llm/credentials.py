@@ -69,7 +69,9 @@ _SCOPE_END = Rule("", "", False, r"\n[\t\r ]*+(?:\n|\[[^\]\n]{1,100}\][\t\r ]*+(
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc, text), where ``doc`` is a key that is never null and tells apart the texts of one id."""
     text = text_of(text_col)
-    return docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")).alias("doc"), text.alias("text"))
+    return docs.select(
+        F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")).alias("doc"), text.alias("text")
+    )
 
 
 def _measures(rule: Rule, number: int, matches: Column) -> Column:
@@ -116,7 +118,9 @@ def _reported(parts: DataFrame, reach: int) -> DataFrame:
         first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
         return F.explode(F.sequence(first, last))
 
-    part, other = parts.withColumn("cell", cells(0)).alias("part"), parts.withColumn("cell", cells(reach)).alias("other")
+    part, other = parts.withColumn("cell", cells(0)).alias("part"), parts.withColumn(
+        "cell", cells(reach)
+    ).alias("other")
     completes = F.expr(
         "part.doc = other.doc AND part.scope = other.scope AND part.cell = other.cell"
         f" AND (part.role = '{SECRET}') != (other.role = '{SECRET}')"

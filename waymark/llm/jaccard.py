@@ -164,7 +164,9 @@ def _seats(postings: DataFrame, groups: DataFrame, sets: DataFrame, block_load:
     is_low = F.col("group") <= F.col("host")
     visits = materialize(visits.select("id", "load", meeting.alias("meeting"), is_low.alias("is_low")).distinct())
 
-    n_low, n_high = (F.ceil(F.sum(F.when(side, F.col("load"))) / block_load) for side in (visits.is_low, ~visits.is_low))
+    n_low, n_high = (
+        F.ceil(F.sum(F.when(side, F.col("load"))) / block_load) for side in (visits.is_low, ~visits.is_low)
+    )
     meetings = visits.groupBy("meeting").agg(
         n_low.alias("n_low"), F.coalesce(n_high, n_low).alias("n_high"), F.count("*").alias("n_visitors")
     )

@@ -122,7 +122,9 @@ def train_quality(
     Only the text is an input. Without any example, both classes stay equally likely for every text.
     """
     labels = labels.select(id_col, label_col)
-    return fit_subword_model(bounded_sample(docs, labels, settings.max_examples, settings.max_bytes, id_col, text_col), settings)
+    return fit_subword_model(
+        bounded_sample(docs, labels, settings.max_examples, settings.max_bytes, id_col, text_col), settings
+    )
 
 
 def score_quality(docs: DataFrame, model: SubwordModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -115,7 +115,9 @@ def _narrowed(queries: DataFrame, histograms: DataFrame, n_bins: int) -> DataFra
     chosen = F.array_max(F.filter("bins", lambda entry: entry["above"] < F.col("wanted")))
     bin_width = F.expr(f"(high - low) DIV {n_bins:d} + 1")
     high = F.col("high") - chosen["bin"] * bin_width
-    interval = {"high": high, "low": F.greatest("low", high - bin_width + 1), "wanted": F.col("wanted") - chosen["above"]}
+    interval = {
+        "high": high, "low": F.greatest("low", high - bin_width + 1), "wanted": F.col("wanted") - chosen["above"]
+    }
     return queries.join(listed, "id").withColumns(interval).drop("bins")
 
 
@@ -153,7 +155,9 @@ def top_k(
         raise ValueError("Inner products of these vectors may not fit 64 bits.")
 
     high = F.ceil("bound")
-    state = asked.select("id", "vector", (-high).alias("low"), high.alias("high"), F.lit(k).cast("long").alias("wanted"))
+    state = asked.select(
+        "id", "vector", (-high).alias("low"), high.alias("high"), F.lit(k).cast("long").alias("wanted")
+    )
     is_open, n_open = F.col("low") < F.col("high"), n_queries
     while n_open:
         count = partial(_histograms, n_bins=n_bins)

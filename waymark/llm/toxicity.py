@@ -106,7 +106,9 @@ def fit_positive_unlabelled(
     bias = np.log(np.clip(prior, 1e-6, 1) / np.clip(1 - prior, 1e-6, 1))
     if not len(toxic) or not len(unlabelled):
         return ToxicityModel(settings.stems, np.zeros(0, np.uint64), np.zeros(0), bias)
-    samples = [[_features(part["text"], settings.stems) for part in chunks(t.to_batches())] for t in (toxic, unlabelled)]
+    samples = [
+        [_features(part["text"], settings.stems) for part in chunks(t.to_batches())] for t in (toxic, unlabelled)
+    ]
     vocabulary, lift = _telling_features(*samples, settings.confidence)
     places, counts = map(np.concatenate, zip(*(_known(*part, vocabulary) for sample in samples for part in sample)))
     is_toxic = np.arange(len(counts)) < len(toxic)
@@ -117,7 +119,9 @@ def fit_positive_unlabelled(
     for step in range(1, settings.steps + 1):
         weights = parameters * scale
         slopes = risk_slopes(segment_sums(weights[places], counts) + weights[-1], is_toxic, prior)
-        by_weight = np.bincount(places, np.repeat(slopes, counts), len(lift)) * lift + settings.penalty * parameters[:-1]
+        by_weight = np.bincount(
+            places, np.repeat(slopes, counts), len(lift)
+        ) * lift + settings.penalty * parameters[:-1]
         gradient = np.append(by_weight, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         parameters -= settings.learning_rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -146,7 +150,9 @@ def train_toxicity(
     return fit_positive_unlabelled(sample(confirmed), sample(docs), prior, settings)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
     """Every row, repeated ones too, with a score from 0 to 1 for its whole text; 0.5 or more means toxic.
 
     A null text scores as the empty text. Other columns pass through; one named ``score_col`` is replaced.
