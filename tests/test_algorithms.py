@@ -83,7 +83,7 @@ def test_nearest_and_count(spark, points, crowded):
     assert_rows(spatial.nearest_and_count(*sides, ["name"], 500, crowded), expected)
 
 
-@pytest.mark.parametrize("giant", [2, 100, 500, 10_000], ids=["more-than-fit", "four-giants", "one-giant", "none"])
+@pytest.mark.parametrize("giant", [2, 100, 500, 10_000], ids=["most-are-giants", "four-giants", "one-giant", "none"])
 def test_top_partners(spark, giant):
     rng = random.Random(5)
     baskets = [rng.sample(range(700), size) for size in (600, 400, 300, 200)]
@@ -105,8 +105,12 @@ def test_top_partners(spark, giant):
 
 def test_any_number_of_giant_baskets_is_not_paired_off(spark, monkeypatch):
     counted, shared_counts = [], cooccurrence._shared_counts
-    monkeypatch.setattr(cooccurrence, "_shared_counts", lambda *frames: counted.append(shared_counts(*frames)) or counted[-1])
-    members = spark.range(100 * 300).selectExpr("id DIV 300 AS basket", "id % 300 AS item").where("basket > 0 OR item < 150")
+    monkeypatch.setattr(
+        cooccurrence, "_shared_counts", lambda *frames: counted.append(shared_counts(*frames)) or counted[-1]
+    )
+    members = spark.range(100 * 300).selectExpr("id DIV 300 AS basket", "id % 300 AS item").where(
+        "basket > 0 OR item < 150"
+    )
     partners = rows_of(top_partners(members, 1, giant=100), "item", "other", "n_shared")
     assert partners == [(item, int(item == 0), 100 if item < 150 else 99) for item in range(300)]
     assert [pairs.count() for pairs in counted] == [0, 1]

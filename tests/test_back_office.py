@@ -37,7 +37,9 @@ def test_two_roles_can_swap_names_through_a_third(spark, folders, monkeypatch):
         (5, "x", "not_found", None),
     ]
     creations = [{"kind": "create_role", "nom_role": name} for name in ("admin", None, "guide", "guide")]
-    data, output = folders(*({"kind": "update_role", "role_id": row[0], "nom_role": row[1]} for row in story), *creations)
+    data, output = folders(
+        *({"kind": "update_role", "role_id": row[0], "nom_role": row[1]} for row in story), *creations
+    )
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["create_roles", "--data", data, "--output", output])
     assert_rows(maintain.rename_roles(spark, data, output), [(number, *row) for number, row in enumerate(story, 1)])

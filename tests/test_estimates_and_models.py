@@ -77,9 +77,14 @@ def test_categories_come_from_the_train_rows_alone(spark, labels, expected):
 
 def test_the_rarest_of_many_labels_is_predicted_from_a_number_alone(spark):
     labels = [number for number in range(599) for _ in range(2)] + [599]
-    rows = [{"row_pos": 5 * i + 1, "nom_site": f"club {number}", "act_sport": f"sport {number}"} for i, number in enumerate(labels)]
+    rows = [
+        {"row_pos": 5 * i + 1, "nom_site": f"club {number}", "act_sport": f"sport {number}"}
+        for i, number in enumerate(labels)
+    ]
     feed = table(spark, "activity_feed", [{"row_pos": -1, "nom_site": "Club 599"}, *rows])
-    assert column_of(text_classifier.activity_category(feed).rows, "predicted", "row_pos") == [f"sport {n}" for n in (599, *labels)]
+    assert column_of(text_classifier.activity_category(feed).rows, "predicted", "row_pos") == [
+        f"sport {n}" for n in (599, *labels)
+    ]
 
 
 def k_means_cost(points, k, rng):

@@ -101,30 +101,47 @@ def test_requests_are_applied_once_and_ids_are_never_reused(service):
 def test_a_late_request_is_applied_and_a_redelivered_one_is_not(service):
     def erase(request_id, user_id):
         service.next_id = request_id
-        return rows_of(service.run(protect.erase_users, {"kind": "erase_user", "user_id": user_id}), "user_id", "status")
+        return rows_of(
+            service.run(protect.erase_users, {"kind": "erase_user", "user_id": user_id}), "user_id", "status"
+        )
 
     assert [erase(10, 2), erase(5, 3), erase(10, 2)] == [[(2, "erased")], [(3, "erased")], []]
     assert service.stored("accounts", "user_id") == [(1,)]
 
 
-@pytest.mark.parametrize(("job", "gone"), [(protect.erase_users, {"provider"}), (protect.purge_expired, {"provider", "Port", "Old"})])
+@pytest.mark.parametrize(
+    ("job", "gone"), [(protect.erase_users, {"provider"}), (protect.purge_expired, {"provider", "Port", "Old"})]
+)
 def test_removed_rows_last_only_in_the_reported_folders(service, job, gone):
     service.run(load.create_catalog)
     service.run(maintain.register_users, registration("newcomer"))
     service.run(protect.sweep_usernames)
     service.run(job, {"kind": "erase_user", "user_id": 2})
     files = Path(service.output).rglob("*.parquet")
-    holding = {str(file.parent) for file in files if any(gone & set(row.values()) for row in pq.read_table(file).to_pylist())}
+    holding = {
+        str(file.parent) for file in files if any(gone & set(row.values()) for row in pq.read_table(file).to_pylist())
+    }
     reported = service.work.last_report(job.__name__)["folders_to_expire"]
     assert len(holding) == len(gone) + 1
     assert holding == {folder for folder in reported if "itinerary_stops" not in folder}
 
 
 def test_account_patches_keep_usernames_unique(service):
-    patches = [(1, "taken", None), (2, "taken", 2), (2, "", 2), (1, "last", 0), (3, "provider", None), (3, None, 9), (9, "x", 1)]
+    patches = [
+        (1, "taken", None),
+        (2, "taken", 2),
+        (2, "", 2),
+        (1, "last", 0),
+        (3, "provider", None),
+        (3, None, 9),
+        (9, "x", 1),
+    ]
     requests = ({"kind": "update_user", "user_id": i, "username": name, "role_id": role} for i, name, role in patches)
     patched = service.run(maintain.patch_users, *requests)
-    assert_rows(patched, [(1, "last", 1, DEFAULT_RUN_TIME, 2), (2, "provider", 2, DEFAULT_RUN_TIME, 1), (3, "Anne Martin", 1, None, 0)])
+    assert_rows(
+        patched,
+        [(1, "last", 1, DEFAULT_RUN_TIME, 2), (2, "provider", 2, DEFAULT_RUN_TIME, 1), (3, "Anne Martin", 1, None, 0)],
+    )
     assert service.reasons(maintain.patch_users) == ["taken", "taken", "unknown_role", "not_found"]
 
 
@@ -154,10 +171,15 @@ def test_only_accounts_without_any_recent_sign_of_life_expire(spark, tmp_path):
     ids = {name: user_id for user_id, name in enumerate(differences)}
     data = write_inputs(
         tmp_path / "data",
-        accounts=[{"user_id": ids[name], "username": name, "role_id": 2, "created_at": old} | differences[name] for name in ids],
+        accounts=[
+            {"user_id": ids[name], "username": name, "role_id": 2, "created_at": old} | differences[name]
+            for name in ids
+        ],
         sites=[{"site_id": 1, "prestataire_id": ids["has_a_site"], "updated_at": lately}],
         itineraries=[{"parcours_id": 1, "createur_id": ids["has_an_itinerary"], "created_at": lately}],
-        api_requests=request_rows({"kind": "update_user", "user_id": ids["made_a_request"]}, {"kind": "login", "username": "logged_in"}),
+        api_requests=request_rows(
+            {"kind": "update_user", "user_id": ids["made_a_request"]}, {"kind": "login", "username": "logged_in"}
+        ),
     )
     assert_rows(protect.expire_inactive_users(spark, data, str(tmp_path)), [(ids["idle"], old)])
     work = Workspace(spark, data, str(tmp_path))

@@ -100,7 +100,9 @@ def _mentions(tokenized: DataFrame, key: list[str], is_train: Column, threshold:
     """(key, name, chance) for each likely given name that a likely surname follows."""
     counts = _count_tokens(tokenized, is_train)
     given = _shares(counts, _last_word("token"), F.col("n_given"), F.col("n_uses"))
-    given = given.select("word", _chance(F.col("prior")).alias("given_chance")).where(F.col("given_chance") >= threshold)
+    given = given.select("word", _chance(F.col("prior")).alias("given_chance")).where(
+        F.col("given_chance") >= threshold
+    )
     tokens = counts.dropna(subset="n_uses").withColumn("word", F.lower(_last_word("token")))
     given = materialize(tokens.join(given, "word").select("token", "given_chance"))
 
@@ -117,7 +119,9 @@ def _mentions(tokenized: DataFrame, key: list[str], is_train: Column, threshold:
     found = found.where(~F.col("word").isin(*PARTICLES)).join(surnames, "word", "left")
     surname_chance = _chance(F.when(last.rlike(r"\A\p{Lu}.*\p{Ll}"), 1.0).otherwise(or_default("prior", 0.0)))
     name = F.concat(_last_word("token"), F.lit(" "), "rest").alias("name")
-    return found.where(surname_chance >= threshold).select(*key, name, F.least("given_chance", surname_chance).alias("chance"))
+    return found.where(surname_chance >= threshold).select(
+        *key, name, F.least("given_chance", surname_chance).alias("chance")
+    )
 
 
 def detect(texts: DataFrame, cues: Sequence[str] = CUES, threshold: float = 0.2) -> Detected:
@@ -131,7 +135,9 @@ def detect(texts: DataFrame, cues: Sequence[str] = CUES, threshold: float = 0.2)
     is_test = F.col("row_pos") % TEST_EVERY == 0
     tokenized = _tokenized(texts.withColumn("rule_matches", names_a_person("text")), cues)
     mentions = _mentions(tokenized, key, ~is_test, threshold).groupBy(*key)
-    per_text = mentions.agg(F.sort_array(F.collect_set("name")).alias("person_names"), F.max("chance").alias("person_score"))
+    per_text = mentions.agg(
+        F.sort_array(F.collect_set("name")).alias("person_names"), F.max("chance").alias("person_score")
+    )
     assessed = tokenized.select(*key, "marked", "rule_matches").join(per_text, key, "left")
     assessed = assessed.withColumns(
         {

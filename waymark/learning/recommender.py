@@ -70,7 +70,9 @@ def _learn_lists(stops: DataFrame, sites: DataFrame) -> DataFrame:
     totals = per_key(ranked, _LIST, F.sum("n_visits").alias("list_visits"), F.count("*").alias("list_length"))
     weight = F.create_map(*(F.lit(part) for pair in _LIST_WEIGHTS.items() for part in pair))[F.col("list_kind")]
     vote = (weight * F.col("n_visits") / (F.col("list_visits") + _PRIOR_VISITS) / _UNIT).cast("decimal(18, 0)")
-    return materialize(ranked.join(totals, _LIST).select(*_LIST, "list_rank", "list_length", "site_id", vote.alias("vote")))
+    return materialize(
+        ranked.join(totals, _LIST).select(*_LIST, "list_rank", "list_length", "site_id", vote.alias("vote"))
+    )
 
 
 def _consulted(stops: DataFrame, lists: DataFrame, k: int) -> DataFrame:
@@ -114,10 +116,14 @@ def _scores(consulted: DataFrame, lists: DataFrame, stops: DataFrame, votes: Dat
     is_open, reading, finalists = F.col("unread") > F.col("kth"), consulted, []
     while True:
         bounds, figures = materialize_measured(_bounds(reading, lists, votes, k), n_open=F.count_if(is_open))
-        finalists.append(votes.join(bounds.where(~is_open), "parcours_id").where("score + unread >= kth").select(*_OFFER))
+        finalists.append(
+            votes.join(bounds.where(~is_open), "parcours_id").where("score + unread >= kth").select(*_OFFER)
+        )
         if not figures["n_open"]:
             break
-        reading = reading.join(bounds.where(is_open), "parcours_id", "left_semi").withColumn("depth", F.col("depth") * 8)
+        reading = reading.join(bounds.where(is_open), "parcours_id", "left_semi").withColumn(
+            "depth", F.col("depth") * 8
+        )
         votes = _read(reading, lists, stops)
     lookups = union_all(finalists).join(consulted, "parcours_id").join(lists, [*_LIST, "site_id"])
     return lookups.groupBy(*_OFFER).agg((_total().cast("double") * _UNIT).alias("score"))

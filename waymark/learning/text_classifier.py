@@ -44,7 +44,9 @@ def _terms() -> Column:
         words = F.array_distinct(F.regexp_extract_all(F.lower(or_default(text, "")), F.lit(r"[\p{L}\p{N}]+"), 0))
         return F.transform(words, lambda word: F.struct(F.concat(F.lit(prefix), word), F.lit(times)))
 
-    return F.inline_outer(F.concat(of("nom_site", "name:", _NAME_WEIGHT), of("description", "", 1))).alias("term", "times")
+    return F.inline_outer(
+        F.concat(of("nom_site", "name:", _NAME_WEIGHT), of("description", "", 1))
+    ).alias("term", "times")
 
 
 def _weights(train: DataFrame) -> DataFrame:
@@ -55,7 +57,9 @@ def _weights(train: DataFrame) -> DataFrame:
     counted = pairs.join(per_key(pairs, ["term"], F.sum("n").alias("n_term")), "term").join(labels, "guess")
     lift = (F.col("n") / F.col("n_label")) * (figures["n_all"] / F.col("n_term"))
     weight = F.log1p(lift * (1 - _BACKGROUND) / _BACKGROUND) / _UNIT
-    return materialize(counted.select("term", "guess", weight.cast("long").alias("weight"), F.log("count").alias("prior")))
+    return materialize(
+        counted.select("term", "guess", weight.cast("long").alias("weight"), F.log("count").alias("prior"))
+    )
 
 
 def classify(rows: DataFrame, key: str, label: Column) -> Classified:

@@ -83,8 +83,12 @@ def _giant_partners(items: DataFrame, k: int) -> DataFrame:
     overlaps = _both_ways(_shared_counts(in_giants, _profiles(in_giants))).union(with_itself)
     lowest = top_per_group(items, ["kind"], ["item"], k + 1).drop("rank").toDF("other", "other_kind")
     # A kind is named after its lowest item, so the best items lie in the best kinds.
-    nearest = top_per_group(overlaps.toDF("kind", "other_kind", "n_shared"), ["kind"], [F.desc("n_shared"), "other_kind"], k + 1)
-    best = materialize(top_per_group(nearest.drop("rank").join(lowest, "other_kind"), ["kind"], [F.desc("n_shared"), "other"], k + 1))
+    nearest = top_per_group(
+        overlaps.toDF("kind", "other_kind", "n_shared"), ["kind"], [F.desc("n_shared"), "other_kind"], k + 1
+    )
+    best = materialize(
+        top_per_group(nearest.drop("rank").join(lowest, "other_kind"), ["kind"], [F.desc("n_shared"), "other"], k + 1)
+    )
     return items.join(best, "kind").where(F.col("item") != F.col("other")).select("item", "other", "n_shared")
 
 

@@ -76,7 +76,9 @@ def add(subject: str, key: str, amount: int) -> Column:
 
 def read_of(slot: str, subject: str, key: Column | str) -> Column:
     """A read of a fact, under a ``slot`` that tells it from the event's other reads."""
-    return F.struct(F.lit(slot).alias("slot"), F.lit(subject).alias("subject"), as_column(key).cast("string").alias("key"))
+    return F.struct(
+        F.lit(slot).alias("slot"), F.lit(subject).alias("subject"), as_column(key).cast("string").alias("key")
+    )
 
 
 def reading(slot: str, measure: str = "value.text") -> Column:
@@ -125,13 +127,17 @@ def settle(events: DataFrame, facts: DataFrame, logic: Logic) -> DataFrame:
     n_events = events.count()
     span = math.isqrt(n_events) + 1
     arguments = [name for name in events.columns if name not in logic.readings]
-    state = {"_reads": logic.reads, "_writes": F.coalesce(logic.writes, F.array()), "_outcome": F.struct(*logic.outcome)}
+    state = {
+        "_reads": logic.reads, "_writes": F.coalesce(logic.writes, F.array()), "_outcome": F.struct(*logic.outcome)
+    }
 
     def assess(some: DataFrame, writes: DataFrame, *kept: str) -> DataFrame:
         seen = read_as_of(_entries(some, "_reads"), writes, _FACT, span).groupBy("position")
         seen = seen.agg(*(value.alias(name) for name, value in logic.readings.items()))
         again = some.select(*arguments, *kept, F.struct(*state).alias("_before")).join(seen, "position", "left")
-        differences = F.concat(F.array_except("_writes", "_before._writes"), F.array_except("_before._writes", "_writes"))
+        differences = F.concat(
+            F.array_except("_writes", "_before._writes"), F.array_except("_before._writes", "_writes")
+        )
         return again.withColumns(dict(logic.conclusions)).withColumns(state).select(
             *arguments,
             *kept,

@@ -21,7 +21,9 @@ def _table_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
         return rows.select(F.col(table.key).alias("row_id"), F.struct(*table.schema.names).alias(side))
 
     both = keyed(old, "old").join(keyed(new, "new"), "row_id", "full")
-    differing = (F.when(~both.old[column].eqNullSafe(both.new[column]), column) for column in sorted(table.schema.names))
+    differing = (
+        F.when(~both.old[column].eqNullSafe(both.new[column]), column) for column in sorted(table.schema.names)
+    )
     change = first_that_holds({"inserted": both.old.isNull(), "deleted": both.new.isNull()}, "updated")
     columns = F.when(change == "updated", F.array_compact(F.array(*differing))).otherwise(F.array())
     rows = both.select("row_id", change.alias("change"), columns.alias("changed_columns"), both.new.alias(name))

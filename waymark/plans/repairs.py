@@ -79,7 +79,9 @@ def _with_place(namesakes: DataFrame) -> DataFrame:
     """
     grid = {axis: F.floor(F.col(f"position.{axis}") * _CELLS_PER_DEGREE) for axis in ("latitude", "longitude")}
     gridded, cell = namesakes.withColumns(grid), ["kin", *grid]
-    firsts = materialize(keep_first(gridded.dropna(subset="position").select(*cell, "site_id", "position"), cell, ["site_id"]))
+    firsts = materialize(
+        keep_first(gridded.dropna(subset="position").select(*cell, "site_id", "position"), cell, ["site_id"])
+    )
     around = firsts.withColumnsRenamed({"site_id": "other", "position": "there"})
     for axis in grid:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
@@ -111,10 +113,14 @@ def merge_duplicate_sites(catalog: Catalog, as_of: datetime) -> Change:
 
     placed = materialize(_with_place(_namesakes(catalog["sites"])))
     providers = per_key(placed, ["place"], first_given("prestataire_id").alias("provider"))
-    doubts = {"ambiguous_place": F.col("place").isNull(), "provider_conflict": F.col("prestataire_id") != F.col("provider")}
+    doubts = {
+        "ambiguous_place": F.col("place").isNull(), "provider_conflict": F.col("prestataire_id") != F.col("provider")
+    }
     assessed = placed.join(providers, "place", "left").withColumn("reason", first_that_holds(doubts))
     same = assessed.where(F.col("reason").isNull())
-    survivors = per_key(same, ["place"], F.min("site_id").alias("kept_site_id"), *map(first_given, ["position", *_FILLED]))
+    survivors = per_key(
+        same, ["place"], F.min("site_id").alias("kept_site_id"), *map(first_given, ["position", *_FILLED])
+    )
     survivors = materialize(survivors)
     merges = same.select("place", "site_id").join(survivors, "place").where("site_id != kept_site_id")
     merges = materialize(merges.select("site_id", "kept_site_id"))

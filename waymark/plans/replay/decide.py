@@ -32,7 +32,9 @@ _ARGUMENTS = [
 def _reads() -> Column:
     named = [read_of(subject, subject, key) for subject, (key, _, _) in rules.READS.items()]
     stops = F.transform(F.coalesce("stop_sites", F.array()), lambda site: read_of("stop", "site", site))
-    counts = [read_of(subject, subject, rules.by_kind({kind: F.col(key)})) for subject, (key, kind) in rules.COUNTS.items()]
+    counts = [
+        read_of(subject, subject, rules.by_kind({kind: F.col(key)})) for subject, (key, kind) in rules.COUNTS.items()
+    ]
     return F.concat(F.array(*named, *counts, read_of("new_user_id", "user_id", "new_user_id")), stops)
 
 

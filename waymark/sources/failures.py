@@ -27,4 +27,6 @@ def _conditions(spark: SparkSession, error: Exception) -> list[tuple[str | None,
 def is_source_failure(spark: SparkSession, error: Exception, own_folder: str) -> bool:
     """Whether an input is missing, corrupt or lacks columns. Scratch tables and ``own_folder`` are no inputs."""
     paths = (path or "" for condition, path in _conditions(spark, error) if (condition or "").startswith(_UNREADABLE))
-    return isinstance(error, MissingColumnsError) or any(not is_scratch(path) and own_folder not in path for path in paths)
+    return isinstance(error, MissingColumnsError) or any(
+        not is_scratch(path) and own_folder not in path for path in paths
+    )
