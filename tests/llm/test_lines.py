@@ -20,6 +20,8 @@ def test_a_line_is_boilerplate_only_where_its_share_of_the_site_exceeds_the_rati
     assert_rows(cleaned.select("doc_id", "text", "n"), expected)
     assert_extras_unchanged(cleaned)
     assert_native(cleaned)
+    remaining = drop_boilerplate(documents(spark, rows), max_ratio=0.5, min_pages=2, drop_emptied=True)
+    assert_rows(remaining.select("doc_id", "text"), [row[:2] for row in expected if row[0] != 3])
 
 
 def test_null_keys_repeated_rows_and_very_long_pages(spark):

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.frames import boxed, broadcast_if_small
+from waymark.llm.frames import WORD, boxed, broadcast_if_small
+from waymark.operators.lookups import per_key
 from waymark.runtime import materialize_measured
 
 
@@ -32,9 +33,10 @@ def drop_boilerplate(
     docs: DataFrame,
     site: Column | str = "source",
     text_col: str = "text",
-    max_ratio: float = 0.01,
+    max_ratio: float = 0.02,
     min_pages: int = 5,
     count_col: str | None = None,
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """Every row of ``docs``, without the lines that more than ``max_ratio`` of its site's pages contain.
 
@@ -44,8 +46,9 @@ def drop_boilerplate(
 
     Lines end at line feeds and are compared without their padding. Blank lines stay. A line counts once
     per page, and a repeated row is one more page. Rows without a site form one site. Null and empty texts
-    stay as they are and count as pages; a page of nothing but boilerplate becomes empty. Only hashes of
-    lines are shuffled, and the work on a page is linear in its length.
+    stay as they are and count as pages; a page of nothing but boilerplate becomes blank, or goes with
+    ``drop_emptied``. Lines are counted by their hashes, pages are shuffled at most once, and the work on a
+    page is linear in its length.
     """
     pages = boxed(docs, site=F.xxhash64(site), text=F.col(text_col))
     # All plain columns go into the key, so that copies of one text still spread over the tasks.
@@ -54,12 +57,14 @@ def drop_boilerplate(
 
     lines = pages.select("page", "site", F.posexplode_outer(_line_keys("text")).alias("position", "line"))
     hits = lines.join(_boilerplate(pages, max_ratio, min_pages), ["site", "line"])
-    drops = hits.groupBy("page").agg(F.collect_set("position").alias("dropped"))
+    drops = per_key(hits, ["page"], F.collect_set("position").alias("dropped"))
 
     marked = pages.select("row", "page").join(drops, "page", "left")
     marked = marked.withColumn("lines", F.split(marked.row[text_col], "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rebuilt = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
+    if drop_emptied:
+        marked = marked.where(F.col("dropped").isNull() | rebuilt.rlike(WORD))
     row = marked.row.withField(f"`{text_col}`", F.coalesce(rebuilt, marked.row[text_col]))
     if count_col:
         row = row.withField(f"`{count_col}`", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))

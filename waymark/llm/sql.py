@@ -57,7 +57,7 @@ WITH lines AS MATERIALIZED (
 ), boilerplate AS (
     SELECT source AS site, bare AS frequent FROM lines l WHERE bare <> '' GROUP BY source, bare
     HAVING count(DISTINCT doc_id) >= 5 AND count(DISTINCT doc_id)
-        / (SELECT count(*) FROM documents d WHERE d.source IS NOT DISTINCT FROM l.source) > 0.01
+        / (SELECT count(*) FROM documents d WHERE d.source IS NOT DISTINCT FROM l.source) > 0.02
 ), rebuilt AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (frequent IS NULL), '') AS kept,
            count(frequent) AS n_dropped
