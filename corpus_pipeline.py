@@ -23,8 +23,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that are boilerplate in their source, and bring ``n_chars`` up to date. All rows stay."""
-    cleaned = lines.drop_boilerplate(docs)
+    """Drop the lines that are boilerplate in their source, and documents that had no others. Updates ``n_chars``."""
+    cleaned = lines.drop_boilerplate(docs, drop_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
