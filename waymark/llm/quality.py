@@ -5,6 +5,7 @@ of its rows, and a softmax layer turns that into class probabilities. Table and
 by stochastic gradient descent. Case and punctuation are kept, because junk shows in them.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,22 +41,28 @@ class QualitySettings:
     seed: int = 0
 
 
-def _features(texts: pa.Array, settings: QualitySettings) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the table rows of one text after the other, and their number per text."""
+def _features(texts: pa.Array, settings: QualitySettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one kind of feature at a time, the table rows of one text after the other, and their number per text."""
+
+    def rows(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - settings.hash_bits).view(np.int64)
+
     chunk = Texts(texts, _AS_WRITTEN)
     starts, lengths, n_words = chunk.words()
     words = chunk.hashes(starts, lengths)
+    yield rows(words), n_words
+
     before = np.roll(words, 1)
     before[offsets_of(n_words)[:-1][n_words > 0]] = 0
     # Hashing the difference gives all pairs of equal words one row, so that stuttering is learned for any word.
-    hashed = [(words, n_words), (scramble(words - before), n_words)]
+    yield rows(scramble(words - before)), n_words
 
     # An n-gram starts in a text or on the space before it.
     n_starts = chunk.sizes - (Texts.PADDING - 1)
     spans = np.column_stack([n_starts, chunk.sizes - n_starts]).ravel()
     windows = chunk.windows()[np.repeat(np.tile([True, False], len(n_starts)), spans)]
-    hashed += [((windows & (1 << 8 * n) - 1 | n << 56) * _MULTIPLIER, n_starts) for n in settings.char_ngrams]
-    return [((hashes >> 64 - settings.hash_bits).view(np.int64), counts) for hashes, counts in hashed]
+    for n in settings.char_ngrams:
+        yield rows((windows & (1 << 8 * n) - 1 | n << 56) * _MULTIPLIER), n_starts
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -73,14 +80,16 @@ class SubwordModel:
     bias: np.ndarray
     n_examples: int
 
-    def scorer(self, label: int = 1):
+    def scorer(self, label: int = 1) -> Callable[[pa.Array], np.ndarray]:
         """A function from texts to the probability of a label. Both layers are linear, so it holds their product."""
         settings, bias, votes = self.settings, self.bias, (self.output @ self.embeddings.T).astype(np.float64)
 
         def probability(texts: pa.Array) -> np.ndarray:
-            features = _features(texts, settings)
-            sums = [sum(segment_sums(table[rows], counts) for rows, counts in features) for table in votes]
-            return _softmax(np.array(sums) / sum(counts for _, counts in features) + bias[:, None])[label]
+            sums = n_features = 0
+            for rows, counts in _features(texts, settings):
+                sums += np.array([segment_sums(table[rows], counts) for table in votes])
+                n_features += counts
+            return _softmax(sums / n_features + bias[:, None])[label]
 
         return probability
 
