@@ -9,6 +9,7 @@ from tests.helpers import assert_rows, catalog_of, column_of, frame, rows_of, se
 from waymark.operators import columns, dedupe, lookups, maintenance, ordering, profiling, sketches
 from waymark.operators.constraints import violations
 from waymark.operators.timeline import read_as_of
+from waymark.runtime import discard, file_system, hadoop_path, materialize
 
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -182,3 +183,12 @@ def test_broken_primary_keys_and_required_columns_are_found(spark):
         ("departments", 1, "department_id", "primary_key"),
         ("departments", 2, "nom_department", "not_null"),
     ]
+
+
+def test_only_the_tables_that_were_materialized_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    own = materialize(given)
+    own_file = own.inputFiles()[0]
+    discard(given, own)
+    assert given.count() == 3 and not file_system(spark, own_file).exists(hadoop_path(spark, own_file))

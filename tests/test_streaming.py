@@ -4,8 +4,10 @@ from datetime import timedelta
 import pytest
 
 from tests import awkward
-from tests.helpers import assert_matches_sql, assert_rows, at, frame, land, request_rows, write_inputs
+from tests.helpers import assert_matches_sql, assert_rows, at, frame, land, request_rows, settings, write_inputs
 from waymark.jobs import sql, stream
+from waymark.session import STATE_SETTINGS
+from waymark.sources.tables import stream_table
 from waymark.streaming import feeds, service, tables
 from waymark.streaming.tables import KeyedTable, read_stream_table
 
@@ -95,3 +97,13 @@ def test_an_appended_table_merges_its_parts_in_tiers(spark, tmp_path):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert list(table.parts.values()) == [4, 2]
     assert_rows(table.read(), [(number,) for number in range(6)])
+
+
+def test_state_stays_off_the_heap_in_a_session_without_the_library_settings(spark, awkward_dir, tmp_path):
+    with settings(spark, STATE_SETTINGS):
+        for name in STATE_SETTINGS:
+            spark.conf.unset(name)
+        live = service.count_requests(stream_table(spark, awkward_dir, "api_requests"), str(tmp_path))
+        assert live.finish().count() > 0
+        assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert "rocksdb" in str(live.queries[0].lastProgress["stateOperators"])

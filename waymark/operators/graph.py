@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waymark.functions.text import or_default
 from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import remap
-from waymark.runtime import materialize, materialize_measured
+from waymark.runtime import discard, materialize, materialize_measured
 
 
 def _undirected(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -45,7 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while n_edges:
         leaders = _leaders(edges, seed=len(passes))
         passes.append(leaders)
-        edges, n_edges = _undirected(remap(remap(edges, "src", leaders), "dst", leaders))
+        contracted, n_edges = _undirected(remap(remap(edges, "src", leaders), "dst", leaders))
+        discard(edges)
+        edges = contracted
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
@@ -75,9 +77,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     for _ in range(iterations):
         passed_on = F.col("share") * (base + or_default("received", 0.0))
         flows = shares.join(received, "node", "left").groupBy(F.col("dst").alias("node"))
+        earlier = received
         received, figures = materialize_measured(
             flows.agg(F.sum(passed_on).alias("received")), total=or_default(F.sum("received"), 0.0)
         )
+        discard(earlier)
         base = (1 - figures["total"]) / n_nodes
     score = base + or_default("received", 0.0)
     return nodes.join(received, "node", "left").select("node", score.alias("score"))

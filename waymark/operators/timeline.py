@@ -14,7 +14,7 @@ from waymark.functions.text import as_column
 from waymark.operators.columns import union_all
 from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import latest_given
-from waymark.runtime import materialize, materialize_measured
+from waymark.runtime import discard, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -151,7 +151,7 @@ def settle(events: DataFrame, facts: DataFrame, logic: Logic) -> DataFrame:
     asked = facts.join(per_key(_entries(first, "_reads"), _FACT), _FACT, "left_semi")
     measures = F.min("value").alias("value"), F.sum("total").alias("total"), F.max("peak").alias("peak")
     initial = materialize(per_key(asked, _FACT, *measures).withColumn("position", F.lit(-1)))
-    changed = materialize(assess(first, initial))
+    changed = whole = materialize(assess(first, initial))
     current = base = changed.select(*arguments, *state, F.lit(False).alias("_is_revised"))
     revised = base.limit(0)
     while True:
@@ -164,9 +164,12 @@ def settle(events: DataFrame, facts: DataFrame, logic: Logic) -> DataFrame:
         again = assess(some, writes.join(per_key(_entries(some, "_reads"), _FACT), _FACT, "left_semi"), "_is_revised")
         again = again.where("_is_revised OR _reads_anew OR _ends_anew OR size(_dirty) > 0")
         layer = union_all([again.withColumn("_is_revised", F.lit(True)), revised.join(due, "position", "left_anti")])
+        used_up = [due, some] if changed is whole else [due, some, changed]
         changed, figures = materialize_measured(layer, n_revised=F.count("*"))
+        discard(*used_up)
         revised = changed.select(*base.columns)
         current = base.join(revised, "position", "left_anti").unionByName(revised)
         if figures["n_revised"] > n_events / 8:
             current = base = materialize(current.withColumn("_is_revised", F.lit(False)))
-            revised = base.limit(0)
+            discard(whole)
+            whole, revised = base, base.limit(0)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCRATCH_PREFIX = "waymark-"
+_OWN_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
@@ -51,7 +53,15 @@ def is_scratch(path: str) -> bool:
 def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     # With dictionaries, millions of repetitive rows would look small enough to broadcast.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _OWN_PATHS[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    files, own_folder = file_system(spark, path), hadoop_path(spark, path).getParent()
+    files.delete(own_folder, True)
+    files.cancelDeleteOnExit(own_folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession), rows.sparkSession)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free the files of tables from ``materialize`` that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if path := _OWN_PATHS.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
 @contextmanager
 def materialized_batch(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, so that an endless stream leaves nothing behind.
@@ -73,9 +90,7 @@ def materialized_batch(batch: DataFrame, spark: SparkSession) -> Iterator[DataFr
     try:
         yield _store(batch, path, spark)
     finally:
-        files, own_folder = file_system(spark, path), hadoop_path(spark, path).getParent()
-        files.delete(own_folder, True)
-        files.cancelDeleteOnExit(own_folder)
+        _remove(spark, path)
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

@@ -2,16 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+# Streams remember every key they have seen, which must not depend on the size of the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
+    **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle: hot keys are the rule here.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every key they have seen, which must not depend on the size of the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs many stages, and iterations repeat them: keep their compiled code.

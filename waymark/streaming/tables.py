@@ -16,6 +16,7 @@ from waymark.operators.columns import conform, empty_rows
 from waymark.operators.dedupe import keep_last
 from waymark.operators.lookups import matching
 from waymark.schemas import FLAG, LONG, struct_of
+from waymark.session import STATE_SETTINGS
 from waymark.sources.versions import VersionedFolder
 
 Trigger = Mapping[str, object]
@@ -176,6 +177,18 @@ class LiveResult:
 def start_query(
     stream: DataFrame, on_batch: Callable[[DataFrame, int], object], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Call ``on_batch`` with each batch's new or changed rows, resuming from ``checkpoint`` if it exists."""
+    """Call ``on_batch`` with each batch's new or changed rows, resuming from ``checkpoint`` if it exists.
+
+    State is kept off the heap unless the session has chosen a store itself.
+    """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    conf = stream.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+    try:
+        for name in unset:
+            conf.set(name, STATE_SETTINGS[name])
+        return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    finally:
+        # A query runs on a copy of the settings it was started with.
+        for name in unset:
+            conf.unset(name)
