@@ -4,16 +4,18 @@ Documents with equal sets become one class. A shingle that only one document has
 so a class keeps just its size and its shared shingles. Each of those becomes a *token*: a 57-bit hash
 under the band of its document frequency, so that tokens sort rarest first.
 
-Shingles travel packed in arrays, at about nine bytes each, to buckets whose number grows with the corpus.
+Shingles travel packed in arrays, at little more than eight bytes each, to buckets whose number grows with the corpus.
 """
 
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from waymark.llm.batches import (
     scramble,
 )
 from waymark.llm.frames import release_shuffles
+from waymark.operators.lookups import per_key
 from waymark.runtime import materialize, materialize_measured
 
 HASH_BITS = 57
@@ -37,7 +40,7 @@ BUCKET_SHINGLES = 1 << 20
 # So many of the commonest shingles are ranked up front and bypass the buckets, where they would be hot keys.
 COMMON_SHINGLES = 1 << 16
 _LOWER_CASE = byte_table(lower_case=True)
-_PACKED = "bucket long, ids array<long>, tokens array<long>"
+_PACKED = "bucket long, ids binary, tokens array<long>"
 
 
 class Classes(NamedTuple):
@@ -72,10 +75,24 @@ def _home(ids: np.ndarray | Column, n_buckets: int) -> np.ndarray | Column:
 
 
 def _packed(buckets: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket. Its ids come in runs, so their differences compress to almost nothing."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     firsts = run_starts(buckets[order])
-    lists = [as_lists(values[order], np.append(firsts, len(order))) for values in (ids, tokens)]
-    return pa.record_batch([buckets[order[firsts]], *lists], ["bucket", "ids", "tokens"])
+    bounds, steps, codec = np.append(firsts, len(order)), np.diff(ids[order], prepend=0), pa.Codec("zstd")
+    steps[firsts] = ids[order[firsts]]
+    planes = steps.view(np.uint8).reshape(-1, 8).T
+    coded = [codec.compress(planes[:, first:end].tobytes(), asbytes=True) for first, end in pairwise(bounds.tolist())]
+    columns = [buckets[order[firsts]], pa.array(coded, pa.binary()), as_lists(tokens[order], bounds)]
+    return pa.record_batch(columns, ["bucket", "ids", "tokens"])
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the tokens in packed rows."""
+    ids, codec = [np.zeros(0, np.int64)], pa.Codec("zstd")
+    for coded, count in zip(rows["ids"].to_pylist(), pc.list_value_length(rows["tokens"]).to_pylist()):
+        planes = np.frombuffer(codec.decompress(coded, 8 * count), np.uint8).reshape(8, -1)
+        ids.append(planes.T.copy().view(np.int64).cumsum())
+    return np.concatenate(ids), flattened(rows["tokens"]).copy()
 
 
 def _census(texts: DataFrame, width: int) -> DataFrame:
@@ -103,7 +120,7 @@ def _members(census: DataFrame) -> tuple[DataFrame, int]:
     )
     documents, figures = materialize_measured(documents, total=F.sum("total"))
     linkable, alone = documents.where("digest IS NOT NULL"), documents.where("digest IS NULL")
-    classed = linkable.join(linkable.groupBy("digest").agg(F.min("id").alias("representative")), "digest")
+    classed = linkable.join(per_key(linkable, ["digest"], F.min("id").alias("representative")), "digest")
     return classed.unionByName(alone.withColumn("representative", F.col("id"))), figures["total"] or 0
 
 
@@ -128,7 +145,7 @@ def _shared_tokens(texts: DataFrame, census: DataFrame, width: int, n_buckets: i
             yield _packed(buckets, ids, hashes | bands[places] * is_common)
 
     def count(bucket: pa.Table) -> pa.Table:
-        ids, tokens = flattened(bucket["ids"]), flattened(bucket["tokens"]).copy()
+        ids, tokens = _unpacked(bucket)
         order = np.argsort(tokens)
         frequencies = np.diff(run_starts(tokens[order]), append=len(order))
         tokens[order] |= np.repeat(_band(frequencies), frequencies) * (tokens[order] >> HASH_BITS == 0)
@@ -146,11 +163,11 @@ def shingle_classes(texts: DataFrame, width: int, threshold: Fraction) -> Classe
 
     def gather(home: pa.Table, classes: pa.Table) -> pa.Table:
         classes = classes.sort_by("id")
-        class_ids, ids = classes["id"].to_numpy(), flattened(home["ids"])
+        class_ids, (ids, tokens) = classes["id"].to_numpy(), _unpacked(home)
         wanted = np.flatnonzero(np.isin(ids, class_ids))
         order = wanted[np.argsort(ids[wanted])]
         counts = np.diff(np.searchsorted(ids[order], class_ids), append=len(order))
-        tokens, counts = distinct_per_segment(flattened(home["tokens"])[order], counts)
+        tokens, counts = distinct_per_segment(tokens[order], counts)
         sets = classes.select(["id", "size"]).append_column("tokens", as_lists(tokens, offsets_of(counts)))
         return sets.filter(counts * threshold.denominator >= classes["size"].to_numpy() * threshold.numerator)
 
