@@ -27,7 +27,8 @@ class ToxicitySettings:
     """The model's shape and training. ``max_examples`` and ``max_bytes`` bound each of its two samples.
 
     A feature gets a weight only if toxic texts have it more often than unlabelled ones, by a margin of
-    ``confidence`` standard errors. ``stems`` are the lengths in bytes of the word beginnings.
+    ``confidence`` standard errors. ``stems`` are the lengths in bytes of the word beginnings. Each step
+    hides the share ``dropout`` of a text's features, because a new text has fewer known ones than an example.
     """
 
     stems: tuple[int, ...] = (4, 5)
@@ -37,6 +38,8 @@ class ToxicitySettings:
     steps: int = 300
     learning_rate: float = 0.1
     penalty: float = 1e-5
+    dropout: float = 0.2
+    seed: int = 0
 
 
 def _features(texts: pa.Array, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,15 +117,13 @@ def fit_positive_unlabelled(
     is_toxic = np.arange(len(counts)) < len(toxic)
 
     # A feature's value is its lift, so that the evidence for it decides how freely its weight can grow.
-    scale = np.append(lift, 1.0)
+    random = np.random.default_rng(settings.seed)
     parameters, mean, square = np.append(np.zeros(len(lift)), bias), 0.0, 0.0
     for step in range(1, settings.steps + 1):
-        weights = parameters * scale
-        slopes = risk_slopes(segment_sums(weights[places], counts) + weights[-1], is_toxic, prior)
-        by_weight = np.bincount(
-            places, np.repeat(slopes, counts), len(lift)
-        ) * lift + settings.penalty * parameters[:-1]
-        gradient = np.append(by_weight, slopes.sum())
+        values = lift[places] * (random.random(len(places)) >= settings.dropout)
+        slopes = risk_slopes(segment_sums(parameters[places] * values, counts) + parameters[-1], is_toxic, prior)
+        by_weight = np.bincount(places, np.repeat(slopes, counts) * values, len(lift))
+        gradient = np.append(by_weight + settings.penalty * parameters[:-1], slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         parameters -= settings.learning_rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
