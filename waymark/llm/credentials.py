@@ -118,9 +118,8 @@ def _reported(parts: DataFrame, reach: int) -> DataFrame:
         first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
         return F.explode(F.sequence(first, last))
 
-    part, other = parts.withColumn("cell", cells(0)).alias("part"), parts.withColumn(
-        "cell", cells(reach)
-    ).alias("other")
+    part = parts.withColumn("cell", cells(0)).alias("part")
+    other = parts.withColumn("cell", cells(reach)).alias("other")
     completes = F.expr(
         "part.doc = other.doc AND part.scope = other.scope AND part.cell = other.cell"
         f" AND (part.role = '{SECRET}') != (other.role = '{SECRET}')"

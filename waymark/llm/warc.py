@@ -43,7 +43,9 @@ def _store(heads: DataFrame, payloads: DataFrame, path: str) -> None:
 def archive_records(records: DataFrame, path: str) -> None:
     """Store (head, payload) rows, as ``read_warc_files`` returns them, in a new archive."""
     records = records.select("head", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    _store(records.withColumns({"address": _address("payload"), "inline": F.lit(True)}), records.select("payload"), path)
+    _store(
+        records.withColumns({"address": _address("payload"), "inline": F.lit(True)}), records.select("payload"), path
+    )
 
 
 def _record_id(page: Column) -> Column:
@@ -59,7 +61,9 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
 
 def _page_head(is_revisit: Column, fetched_at: datetime) -> Column:
     date = F.lit(f"{fetched_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    http = _header(
+        "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    )
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("page")),
@@ -118,7 +122,9 @@ def restore(spark: SparkSession, path: str) -> DataFrame:
     """
     joined = spark.read.parquet(f"{path}/heads").join(spark.read.parquet(f"{path}/payloads"), "address", "left")
     damaged = F.raise_error(F.concat(F.lit("Missing or damaged payload "), F.hex("address")))
-    checked = joined.withColumn("payload", F.when(_address("payload") == F.col("address"), F.col("payload")).otherwise(damaged))
+    checked = joined.withColumn(
+        "payload", F.when(_address("payload") == F.col("address"), F.col("payload")).otherwise(damaged)
+    )
     record = F.concat("head", F.when(F.col("inline"), F.col("payload")).otherwise(F.lit(b"")), F.lit(_BLANK_LINE))
     return checked.select("head", "payload", record.alias("record"))
 
