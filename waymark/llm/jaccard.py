@@ -25,7 +25,8 @@ from waymark.llm.batches import flattened, places_in, scramble, sort_segments
 from waymark.llm.frames import boxed, release_shuffles
 from waymark.llm.shingles import HASH_BITS, Classes, shingle_classes
 from waymark.operators.graph import connected_components
-from waymark.runtime import materialize, materialize_measured
+from waymark.operators.lookups import per_key
+from waymark.runtime import discard, materialize, materialize_measured
 
 # What a document weighs in a block besides its tokens, so that a block of short ones has few pairs too.
 _ROW_LOAD = 512
@@ -124,30 +125,35 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     listed = listed.select("id", "load", "n_early", F.posexplode("prefix").alias("place", "token"))
     listed = listed.select("token", "id", "load", (F.col("place") < F.col("n_early")).alias("early"))
     is_useful = (F.count("*") > 1) & F.bool_or("early")
-    useful = listed.groupBy("token").agg(F.when(is_useful, F.min("id")).alias("first")).dropna()
+    useful = per_key(listed, ["token"], F.when(is_useful, F.min("id")).alias("first")).dropna()
     return materialize(listed.join(useful, "token"))
 
 
-def _neighbourhoods(postings: DataFrame, block_load: int) -> tuple[DataFrame, bool]:
-    """(id, load, anchor, n_blocks), the anchor being the least id that shares a prefix token; and if any is crowded."""
+def _anchored(sets: DataFrame, postings: DataFrame, block_load: int) -> tuple[DataFrame, bool]:
+    """In place of ``sets``, those with a posting, and whether any ``anchor`` has more than one block of them.
+
+    A set's anchor is the least id that shares a prefix token with it, so near copies mostly have the same.
+    """
     anchors = postings.groupBy("id", "load").agg(F.min("first").alias("anchor"))
-    blocks = anchors.groupBy("anchor").agg(F.ceil(F.sum("load") / block_load).alias("n_blocks"))
-    stored, figures = materialize_measured(anchors.join(blocks, "anchor"), crowded=F.bool_or(F.col("n_blocks") > 1))
+    blocks = per_key(anchors, ["anchor"], F.ceil(F.sum("load") / block_load).alias("n_blocks"))
+    anchored = sets.join(anchors.join(blocks, "anchor"), "id")
+    stored, figures = materialize_measured(anchored, crowded=F.bool_or(F.col("n_blocks") > 1))
+    discard(sets)
     return stored, bool(figures["crowded"])
 
 
-def _cores(neighbourhoods: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _cores(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(id, core) for crowds of near copies that are shown to be connected, at a cost linear in their size.
 
     A crowd is cut into blocks at random, twice, and links are sought only within blocks. The second cut
     ties the blocks of the first together. Whatever is left outside a core is compared in full later.
     """
-    crowds = neighbourhoods.where("n_blocks > 1")
-    seats = crowds.join(sets, "id").withColumn("cut", F.explode(F.lit([0, 1])))
+    crowds = sets.where("n_blocks > 1")
+    seats = crowds.withColumn("cut", F.explode(F.lit([0, 1])))
     tile = F.struct("anchor", "cut", F.pmod(F.xxhash64("id", "cut"), "n_blocks").alias("block"))
     edges = _per_tile(seats.withColumns({"tile": tile, "side": F.lit(0)}), similarity, _forest, "src long, dst long")
     joined = materialize(crowds.select("id", "load").join(connected_components(edges).toDF("id", "core"), "id"))
-    large = joined.groupBy("core").agg(F.sum("load").alias("load")).where(F.col("load") > similarity.block_load / 2)
+    large = per_key(joined, ["core"], F.sum("load").alias("load")).where(F.col("load") > similarity.block_load / 2)
     return joined.join(large, "core", "left_semi").select("id", "core")
 
 
@@ -167,9 +173,8 @@ def _seats(postings: DataFrame, groups: DataFrame, sets: DataFrame, block_load:
     n_low, n_high = (
         F.ceil(F.sum(F.when(side, F.col("load"))) / block_load) for side in (visits.is_low, ~visits.is_low)
     )
-    meetings = visits.groupBy("meeting").agg(
-        n_low.alias("n_low"), F.coalesce(n_high, n_low).alias("n_high"), F.count("*").alias("n_visitors")
-    )
+    sizes = n_low.alias("n_low"), F.coalesce(n_high, n_low).alias("n_high"), F.count("*").alias("n_visitors")
+    meetings = per_key(visits, ["meeting"], *sizes)
     visitors = visits.join(meetings.where("n_visitors > 1"), "meeting").join(sets, "id")
     own = F.pmod(F.xxhash64("id"), F.expr("if(is_low, n_low, n_high)"))
     seats = visitors.withColumn("other", F.explode(F.sequence(F.lit(0), F.expr("if(is_low, n_high, n_low) - 1"))))
@@ -197,8 +202,8 @@ def jaccard_join(
     """
     members, sets = _classes(docs, similarity, id_col, text_col)
     postings = _postings(sets, similarity.threshold)
-    groups = _neighbourhoods(postings, similarity.block_load)[0].select("id", _group(F.lit(None)))
-    seats = _seats(postings, groups, sets, similarity.block_load)
+    sets, _ = _anchored(sets, postings, similarity.block_load)
+    seats = _seats(postings, sets.select("id", _group(F.lit(None))), sets, similarity.block_load)
     links = _per_tile(seats, similarity, _links, "src long, dst long, similarity double")
     return links, members.toDF(id_col, "n_shingles", "representative")
 
@@ -212,15 +217,15 @@ def jaccard_components(
     """
     members, sets = _classes(docs, similarity, id_col, text_col)
     postings = _postings(sets, similarity.threshold)
-    neighbourhoods, crowded = _neighbourhoods(postings, similarity.block_load)
-    no_cores = neighbourhoods.select("id", F.col("anchor").alias("core")).limit(0)
-    cores = materialize(_cores(neighbourhoods, sets, similarity)) if crowded else no_cores
-    groups = neighbourhoods.join(cores, "id", "left").select("id", _group(F.col("core")))
+    sets, crowded = _anchored(sets, postings, similarity.block_load)
+    no_cores = sets.select("id", F.col("anchor").alias("core")).limit(0)
+    cores = materialize(_cores(sets, similarity)) if crowded else no_cores
+    groups = sets.join(cores, "id", "left").select("id", _group(F.col("core")))
     edges = _per_tile(_seats(postings, groups, sets, similarity.block_load), similarity, _forest, "src long, dst long")
     components = materialize(connected_components(edges.union(cores)).toDF("representative", "component"))
     release_shuffles(docs.sparkSession)
 
-    named = components.join(components.groupBy("component").agg(F.min("representative").alias("least")), "component")
+    named = components.join(per_key(components, ["component"], F.min("representative").alias("least")), "component")
     result = members.join(named, "representative", "left").select("id", "size", F.coalesce("least", "representative"))
     return result.toDF(id_col, "n_shingles", "component_id")
 

@@ -1,7 +1,7 @@
 """Sets of word shingles, reduced to what a similarity join needs.
 
 Documents with equal sets become one class. A shingle that only one document has can't add to any overlap,
-so a class keeps just its size and its shared shingles. Each of those becomes a *token*: a 57-bit hash
+so a class keeps just its size and its shared shingles. Each of those becomes a *token*: a small number
 under the band of its document frequency, so that tokens sort rarest first.
 
 Shingles travel packed in arrays, at little more than eight bytes each, to buckets whose number grows with the corpus.
@@ -142,13 +142,15 @@ def _shared_tokens(texts: DataFrame, census: DataFrame, width: int, n_buckets: i
             ids, places = np.repeat(chunk["id"].to_numpy(), sizes), np.searchsorted(shingles, hashes)
             buckets, is_common = hashes % n_buckets, shingles[places] == hashes
             buckets[is_common] = _home(ids[is_common], n_buckets)
-            yield _packed(buckets, ids, hashes | bands[places] * is_common)
+            yield _packed(buckets, ids, np.where(is_common, bands[places] | places, hashes))
 
     def count(bucket: pa.Table) -> pa.Table:
         ids, tokens = _unpacked(bucket)
         order = np.argsort(tokens)
         frequencies = np.diff(run_starts(tokens[order]), append=len(order))
-        tokens[order] |= np.repeat(_band(frequencies), frequencies) * (tokens[order] >> HASH_BITS == 0)
+        numbers = COMMON_SHINGLES + np.cumsum(frequencies > 1) * n_buckets + bucket["bucket"][0].as_py()
+        ranked = np.repeat(_band(frequencies) | numbers, frequencies)
+        tokens[order] = np.where(tokens[order] >> HASH_BITS, tokens[order], ranked)
         shared = np.flatnonzero(tokens >> HASH_BITS)
         return pa.Table.from_batches([_packed(_home(ids[shared], n_buckets), ids[shared], tokens[shared])])
 
