@@ -3,7 +3,7 @@
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -18,7 +18,8 @@ from waymark.llm.frames import broadcast_with_code, text_of
 ID_BYTES = 4
 CACHED_WORDS = 600_000
 _LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!#$%&*,.:;?]*)")
+_LATIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PUNCTUATION = b"!#$%&*,.:;?"
 # A tokenizer may be applied word by word only if that changes nothing for this text.
 _PROBE = f" {_LETTERS}  {' '.join(_LETTERS)}\tIt's 12.5%, Über-CAFÉ!!\r\n\nend.%%% a,\v\f?é ́ 中文 😀 "
 
@@ -46,13 +47,15 @@ class Encoder(dict):
         return tokenizer
 
     @cached_property
-    def _spelling(self) -> dict[int, str]:
-        """How each letter reaches the tokenizer's model, which lets plain words skip the steps before it."""
+    def _letters_only(self) -> Callable[[str], bytes]:
+        """Encodes a run of Latin letters. Each is spelt as the tokenizer's first steps would, which saves those."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        normal = {ord(letter): normalizer.normalize_str(letter) if normalizer else letter for letter in _LETTERS}
-        if not splitter:
-            return normal
-        return {code: "".join(part for part, _ in splitter.pre_tokenize_str(text)) for code, text in normal.items()}
+        spelling = [normalizer.normalize_str(chr(code)) if normalizer else chr(code) for code in range(0x100)]
+        if splitter:
+            spelling = ["".join(part for part, _ in splitter.pre_tokenize_str(text)) for text in spelling]
+        tokenize = self._tokenizer.model.tokenize
+        packed = [_packed([number]) for number in range(max(self._tokenizer.get_vocab().values()) + 1)]
+        return lambda word: b"".join([packed[token.id] for token in tokenize(word.translate(spelling))])
 
     @cached_property
     def works_by_word(self) -> bool:
@@ -70,14 +73,14 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = self._whole(text)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        stem = word.rstrip(_PUNCTUATION)
+        text = stem.decode(errors="replace")
+        if not (stem.isalpha() or _LATIN_WORD.fullmatch(text)):
+            ids = self._whole(word.decode(errors="replace"))
+        elif stem == word:
+            ids = self._letters_only(text)
         else:
-            ids = _packed([token.id for token in self._tokenizer.model.tokenize(text.translate(self._spelling))])
+            ids = self[stem] + self[word[len(stem) :]]
         if len(word) <= 32:
             self[word] = ids
         return ids
