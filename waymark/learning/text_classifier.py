@@ -25,6 +25,9 @@ _NAME_WEIGHT = 3
 # A label's frequency of a term is mixed with this share of the term's frequency under all labels.
 _BACKGROUND = 0.1
 
+# Uses that every term is assumed to have had besides, so that a rare one is not trusted fully.
+_PRIOR_USES = 100
+
 # Weights are whole multiples of this, so that their sums don't depend on the order of rows.
 _UNIT = 1e-9
 
@@ -44,9 +47,8 @@ def _terms() -> Column:
         words = F.array_distinct(F.regexp_extract_all(F.lower(or_default(text, "")), F.lit(r"[\p{L}\p{N}]+"), 0))
         return F.transform(words, lambda word: F.struct(F.concat(F.lit(prefix), word), F.lit(times)))
 
-    return F.inline_outer(
-        F.concat(of("nom_site", "name:", _NAME_WEIGHT), of("description", "", 1))
-    ).alias("term", "times")
+    terms = F.concat(of("nom_site", "name:", _NAME_WEIGHT), of("description", "", 1))
+    return F.inline_outer(terms).alias("term", "times")
 
 
 def _weights(train: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def _weights(train: DataFrame) -> DataFrame:
     pairs, figures = materialize_measured(pairs, n_all=or_default(F.sum("n"), 0))
     labels = per_key(pairs, ["guess"], F.sum("n").alias("n_label")).join(train.groupBy("guess").count(), "guess")
     counted = pairs.join(per_key(pairs, ["term"], F.sum("n").alias("n_term")), "term").join(labels, "guess")
-    lift = (F.col("n") / F.col("n_label")) * (figures["n_all"] / F.col("n_term"))
+    lift = (F.col("n") / F.col("n_label")) * (figures["n_all"] / (F.col("n_term") + _PRIOR_USES))
     weight = F.log1p(lift * (1 - _BACKGROUND) / _BACKGROUND) / _UNIT
     return materialize(
         counted.select("term", "guess", weight.cast("long").alias("weight"), F.log("count").alias("prior"))
