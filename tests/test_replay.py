@@ -21,9 +21,8 @@ def replay_in_runs(spark, folder, tables, runs):
             land(folder / "data", log, requests + requests[:3])
             new = [request for request in requests if (log, request["request_id"]) not in seen]
             expected += [(log, request["request_id"], request["kind"], model.apply(request)) for request in new]
-        assert rows_of(
-            replay_request_log(spark, data, output), "log", "request_id", "kind", "status"
-        ) == sorted(expected)
+        outcome = replay_request_log(spark, data, output, back_office="admin_requests" in logs)
+        assert_rows(outcome.select("log", "request_id", "kind", "status"), expected)
         seen.update(row[:2] for row in expected)
         statuses += [row[-1] for row in expected]
     for name in CATALOG:

@@ -144,15 +144,18 @@ def delete_unreferenced(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def replay_request_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_RUN_TIME,
+    back_office: bool = False,
 ) -> DataFrame:
     """Apply write requests of all kinds in log order, each seeing the effects of those before it.
 
-    The service's log comes first, then that of the back office if there is one.
+    With ``back_office``, the administrators' log is replayed after that of the service, in the same run.
     """
     work = Workspace(spark, data_dir, output_dir)
-    logs = [name for name in LOGS if name not in _BACK_OFFICE or work.has_source(name)]
-    requests = work.pending_requests(*replay.WRITE_KINDS, logs=logs)
+    requests = work.pending_requests(*replay.WRITE_KINDS, logs=LOGS if back_office else LOGS[:1])
     change = replay.replay(work.catalog, requests, as_of)
     return work.commit("replay_request_log", change, requests)
 
@@ -163,17 +166,18 @@ def catalog_changes(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_RUN_TIME,
     versions: tuple[int, int] | None = None,
+    back_office: bool = False,
 ) -> DataFrame:
     """Publish the net row changes between two versions of the catalogue, for audit and for copies of it.
 
-    Without ``versions``, the waiting requests are replayed first, and the versions before and after that are
+    Without ``versions``, ``replay_request_log`` runs first, and the versions before and after that are
     compared. The change set is kept as the Parquet snapshot ``changes``; ``changes.apply_changes`` applies it.
     """
     output_dir = Workspace(spark, data_dir, output_dir).path("")
     if versions is None:
         load.create_catalog(spark, data_dir, output_dir)
         before = Workspace(spark, data_dir, output_dir).store.version
-        replay_request_log(spark, data_dir, output_dir, as_of)
+        replay_request_log(spark, data_dir, output_dir, as_of, back_office)
         versions = before, Workspace(spark, data_dir, output_dir).store.version
     work = Workspace(spark, data_dir, output_dir)
     rows = work.snapshot("changes", "parquet").overwrite(changes.change_set(*map(work.catalog_at, versions)))
