@@ -109,9 +109,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 
 def run_sql(data_dir: str | Path, query: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 

@@ -89,7 +89,7 @@ def test_a_change_set_holds_the_net_changes_and_leads_from_one_version_to_the_ot
         {"kind": "anonymize_user", "user_id": 2},
     )
     updated = ("accounts", 2, "updated", ["anonymized", "updated_at", "username"])
-    forward = maintain.catalog_changes(spark, data, output)
+    forward = maintain.catalog_changes(spark, data, output, back_office=True)
     assert_rows(forward, [("accounts", 1, "deleted", []), updated, ("accounts", 7, "inserted", [])])
 
     work = Workspace(spark, data, output)
