@@ -5,57 +5,89 @@ the loss on clean texts can still be estimated: it is the loss on unlabelled tex
 toxic ones among them account for. A model that overfits drives this estimate below zero, so the
 non-negative estimator clips it there and steps back whenever that happens.
 
-The model is linear in the presence of hashed words and word beginnings, so that an insult is not diluted
-by the length of the text around it.
+The model is linear in hashed words and word beginnings, with two weights for each. One is for its presence,
+so that a plain insult is not diluted by the text around it. The other is for its density, so that a word
+which clean texts also use now and then does not condemn every long one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.batches import Texts, byte_table, chunks, distinct_per_segment, scramble, segment_sums
+from waymark.llm.batches import Texts, byte_table, chunks, distinct_per_segment, run_starts, scramble, segment_sums
 from waymark.llm.training import bounded_sample, with_score
 
 _WORDS_ONLY = byte_table(lower_case=True, separators=bytes(code for code in range(128) if not chr(code).isalnum()))
+# In a text of so many distinct words, one occurrence has a density of 1. In the shortest texts it has 2.
+_PIVOT_WORDS = 100
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model's shape and training. ``max_examples`` and ``max_bytes`` bound each of its two samples.
 
-    A feature gets a weight only if toxic texts have it more often than unlabelled ones, by a margin of
+    A feature gets weights only if it is denser in toxic texts than in unlabelled ones, by a margin of
     ``confidence`` standard errors. ``stems`` are the lengths in bytes of the word beginnings. Each step
     hides the share ``dropout`` of a text's features, because a new text has fewer known ones than an example.
     """
 
-    stems: tuple[int, ...] = (4, 5)
+    stems: tuple[int, ...] = (4, 5, 6, 7)
     max_examples: int = 10_000
     max_bytes: int = 48 << 20
-    confidence: float = 2.0
+    confidence: float = 3.0
     steps: int = 300
     learning_rate: float = 0.1
-    penalty: float = 1e-5
+    penalty: float = 2e-4
     dropout: float = 0.2
     seed: int = 0
 
 
-def _features(texts: pa.Array, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct feature hashes of one text after the other, and their number per text."""
-    chunk = Texts(texts, _WORDS_ONLY)
-    starts, lengths, n_words = chunk.words()
-    beginnings = (scramble(chunk.hashes(starts, np.minimum(lengths, stem))) for stem in stems)
-    hashes = np.column_stack([chunk.hashes(starts, lengths), *beginnings])
-    return distinct_per_segment(hashes.ravel(), n_words * hashes.shape[1])
+class _Hits(NamedTuple):
+    """Known features of one text after the other: their places, their presence and density, and their number."""
 
+    places: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray
 
-def _known(hashes: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in a sorted vocabulary of the features that it holds, and their number per text."""
-    places = np.searchsorted(vocabulary, hashes)
-    found = np.append(vocabulary, np.uint64(0))[places] == hashes
-    return places[found], segment_sums(found.astype(np.int64), counts)
+
+class _Features:
+    """The hashed words and word beginnings of some texts. A word said several times in a row counts once."""
+
+    def __init__(self, texts: pa.Array, stems: tuple[int, ...]):
+        self._chunk, self._stems = Texts(texts, _WORDS_ONLY), stems
+        self._starts, self._lengths, n_words = self._chunk.words()
+        self._words = self._chunk.hashes(self._starts, self._lengths)
+        self._owners = np.repeat(np.arange(len(texts)), n_words)
+        self._density = 2 * _PIVOT_WORDS / (_PIVOT_WORDS + distinct_per_segment(self._words.copy(), n_words)[1])
+
+    def _kinds(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one kind of feature at a time, the hash of each occurrence and the text that it is in."""
+        said = run_starts(self._words, self._owners)
+        yield self._words[said], self._owners[said]
+        for stem in self._stems:
+            long = said[self._lengths[said] >= stem]
+            yield scramble(self._chunk.hashes(self._starts[long], np.full(len(long), stem))), self._owners[long]
+
+    def once_per_text(self) -> Iterator[np.ndarray]:
+        for hashes, owners in self._kinds():
+            yield distinct_per_segment(hashes, np.bincount(owners))[0]
+
+    def hits(self, vocabulary: np.ndarray) -> _Hits:
+        """The features that a sorted vocabulary holds."""
+        ended, cells = np.append(vocabulary, np.uint64(0)), []
+        for hashes, owners in self._kinds():
+            places = np.searchsorted(vocabulary, hashes)
+            found = ended[places] == hashes
+            cells.append(owners[found] * len(ended) + places[found])
+        cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)
+        owners, places = np.divmod(cells, len(ended))
+        values = np.column_stack([np.ones(len(cells)), occurrences * self._density[owners]])
+        return _Hits(places, values, np.bincount(owners, minlength=len(self._density)))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -64,7 +96,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each feature hash of a sorted vocabulary."""
+    """A weight for the presence and one for the density of each feature hash in a sorted vocabulary."""
 
     stems: tuple[int, ...]
     vocabulary: np.ndarray
@@ -72,22 +104,27 @@ class ToxicityModel:
     bias: float
 
     def probability(self, texts: pa.Array) -> np.ndarray:
-        places, counts = _known(*_features(texts, self.stems), self.vocabulary)
-        return _sigmoid(segment_sums(self.weights[places], counts) + self.bias)
+        places, values, counts = _Features(texts, self.stems).hits(self.vocabulary)
+        return _sigmoid(segment_sums((self.weights[places] * values).sum(1), counts) + self.bias)
+
+
+def _in_chunks(sample: pa.Table, stems: tuple[int, ...]) -> Iterator[_Features]:
+    return (_Features(chunk["text"], stems) for chunk in chunks(sample.to_batches()))
 
 
-def _frequencies(parts: list[tuple[np.ndarray, np.ndarray]], vocabulary: np.ndarray) -> np.ndarray:
-    return sum(np.bincount(_known(*part, vocabulary)[0], minlength=len(vocabulary)) for part in parts)
+def _telling_features(toxic: pa.Table, unlabelled: pa.Table, settings: ToxicitySettings) -> tuple[np.ndarray, ...]:
+    """The features that are denser in toxic texts, and a lower bound on the log of how many times denser."""
 
+    def total_density(sample: pa.Table) -> np.ndarray:
+        parts = (features.hits(hashes) for features in _in_chunks(sample, settings.stems))
+        return sum(np.bincount(hits.places, hits.values[:, 1], len(hashes)) for hits in parts)
 
-def _telling_features(toxic: list, unlabelled: list, confidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic texts have more often, and a lower bound on the log of how many times more."""
-    n_toxic, n_unlabelled = (sum(len(counts) for _, counts in parts) for parts in (toxic, unlabelled))
-    hashes, in_toxic = np.unique(np.concatenate([hashes for hashes, _ in toxic]), return_counts=True)
-    hashes, in_toxic = hashes[in_toxic > 1], in_toxic[in_toxic > 1]
-    in_unlabelled = _frequencies(unlabelled, hashes) + 1
-    error = np.sqrt(1 / in_toxic - 1 / n_toxic + 1 / in_unlabelled)
-    lift = np.log(in_toxic / n_toxic * n_unlabelled / in_unlabelled) - confidence * error
+    listed = (hashes for features in _in_chunks(toxic, settings.stems) for hashes in features.once_per_text())
+    hashes, n_texts = np.unique(np.concatenate(list(listed)), return_counts=True)
+    hashes = hashes[n_texts > 1]
+    in_toxic, in_unlabelled = total_density(toxic), total_density(unlabelled) + 1
+    error = np.sqrt(1 / in_toxic + 1 / in_unlabelled)
+    lift = np.log(in_toxic / len(toxic) * len(unlabelled) / in_unlabelled) - settings.confidence * error
     return hashes[lift > 0], lift[lift > 0]
 
 
@@ -108,26 +145,25 @@ def fit_positive_unlabelled(
     """Minimise the non-negative risk on two tables of ``text``, with Adam over all their examples at once."""
     bias = np.log(np.clip(prior, 1e-6, 1) / np.clip(1 - prior, 1e-6, 1))
     if not len(toxic) or not len(unlabelled):
-        return ToxicityModel(settings.stems, np.zeros(0, np.uint64), np.zeros(0), bias)
-    samples = [
-        [_features(part["text"], settings.stems) for part in chunks(t.to_batches())] for t in (toxic, unlabelled)
-    ]
-    vocabulary, lift = _telling_features(*samples, settings.confidence)
-    places, counts = map(np.concatenate, zip(*(_known(*part, vocabulary) for sample in samples for part in sample)))
+        return ToxicityModel(settings.stems, np.zeros(0, np.uint64), np.zeros((0, 2)), bias)
+    vocabulary, lift = _telling_features(toxic, unlabelled, settings)
+    parts = (part.hits(vocabulary) for sample in (toxic, unlabelled) for part in _in_chunks(sample, settings.stems))
+    places, values, counts = map(np.concatenate, zip(*parts))
     is_toxic = np.arange(len(counts)) < len(toxic)
 
-    # A feature's value is its lift, so that the evidence for it decides how freely its weight can grow.
+    # Values are scaled by their lift, so that the evidence for a feature decides how freely its weights can grow.
+    values, slots, counts = (values * lift[places, None]).ravel(), (2 * places[:, None] + [0, 1]).ravel(), 2 * counts
     random = np.random.default_rng(settings.seed)
-    parameters, mean, square = np.append(np.zeros(len(lift)), bias), 0.0, 0.0
+    parameters, mean, square = np.append(np.zeros(2 * len(lift)), bias), 0.0, 0.0
     for step in range(1, settings.steps + 1):
-        values = lift[places] * (random.random(len(places)) >= settings.dropout)
-        slopes = risk_slopes(segment_sums(parameters[places] * values, counts) + parameters[-1], is_toxic, prior)
-        by_weight = np.bincount(places, np.repeat(slopes, counts) * values, len(lift))
+        shown = values * (random.random(len(slots)) >= settings.dropout)
+        slopes = risk_slopes(segment_sums(parameters[slots] * shown, counts) + parameters[-1], is_toxic, prior)
+        by_weight = np.bincount(slots, np.repeat(slopes, counts) * shown, 2 * len(lift))
         gradient = np.append(by_weight + settings.penalty * parameters[:-1], slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         parameters -= settings.learning_rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return ToxicityModel(settings.stems, vocabulary, parameters[:-1] * lift, parameters[-1])
+    return ToxicityModel(settings.stems, vocabulary, parameters[:-1].reshape(-1, 2) * lift[:, None], parameters[-1])
 
 
 def train_toxicity(
