@@ -1,8 +1,9 @@
 """A quality classifier on supervised subword embeddings, after Joulin et al. (2016).
 
 Words, word pairs and character n-grams are hashed to rows of one embedding table. A document is the mean
-of its rows, and a softmax layer turns that into class probabilities. Table and layer are learned together
-by stochastic gradient descent. Case and punctuation are kept, because junk shows in them.
+of its rows, in which each kind of feature weighs the same, or the many n-grams would drown the words. A
+softmax layer turns that into class probabilities. Table and layer are learned together by stochastic
+gradient descent. Case and punctuation are kept, because junk shows in them.
 """
 
 from collections.abc import Callable, Iterator
@@ -65,6 +66,14 @@ def _features(texts: pa.Array, settings: QualitySettings) -> Iterator[tuple[np.n
         yield rows((windows & (1 << 8 * n) - 1 | n << 56) * _MULTIPLIER), n_starts
 
 
+def _shares(text: pa.Array, settings: QualitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct table rows of one text, and the share of each in its mean."""
+    kinds = [np.unique(rows.astype(np.int32), return_counts=True) for rows, _ in _features(text, settings)]
+    rows, places = np.unique(np.concatenate([rows for rows, _ in kinds]), return_inverse=True)
+    shares = np.concatenate([counts / (counts.sum() * len(kinds)) for _, counts in kinds])
+    return rows, np.bincount(places, shares).astype(np.float32)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     weights = np.exp(logits - logits.max(0))
     return weights / weights.sum(0)
@@ -85,11 +94,11 @@ class SubwordModel:
         settings, bias, votes = self.settings, self.bias, (self.output @ self.embeddings.T).astype(np.float64)
 
         def probability(texts: pa.Array) -> np.ndarray:
-            sums = n_features = 0
-            for rows, counts in _features(texts, settings):
-                sums += np.array([segment_sums(table[rows], counts) for table in votes])
-                n_features += counts
-            return _softmax(sums / n_features + bias[:, None])[label]
+            means = [
+                [segment_sums(table[rows], counts) / np.maximum(counts, 1) for table in votes]
+                for rows, counts in _features(texts, settings)
+            ]
+            return _softmax(np.mean(means, 0) + bias[:, None])[label]
 
         return probability
 
@@ -105,9 +114,8 @@ def fit_subword_model(examples: pa.Table, settings: QualitySettings = QualitySet
     n_passes = max(settings.epochs, -(-settings.min_steps // max(len(labels), 1)))
     order = np.concatenate([random.permutation(len(labels)) for _ in range(n_passes)]).tolist()
     for step, example in enumerate(order):
-        features = np.concatenate([rows for rows, _ in _features(texts.slice(example, 1), settings)])
-        rows, counts = np.unique(features.astype(np.int32), return_counts=True)
-        shares, vectors = counts.astype(np.float32) / len(features), embeddings.take(rows, 0)
+        rows, shares = _shares(texts.slice(example, 1), settings)
+        vectors = embeddings.take(rows, 0)
         document = shares @ vectors
         error = _softmax(output @ document + bias)
         error[labels[example]] -= 1
