@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
-from tests.llm.corpus import assert_extras_unchanged, documents, prose
+from tests.llm.corpus import assert_extras_unchanged, documents, prose, words
 from waymark.llm import jobs, quality, toxicity
 from waymark.llm.frames import read
 from waymark.llm.training import bounded_sample, fold_of
@@ -31,7 +31,8 @@ def test_held_out_documents_are_classified_well(spark, data_root, job, label, n_
     false_alarms, recall = (
         np.mean([r.predicted for r in rows if r.held_out and r[label] == value]) for value in (0, 1)
     )
-    assert recall > {"quality": 0.99, "toxic": 0.8}[label] and false_alarms < 0.02
+    assert recall > {"quality": 0.99, "toxic": 0.9}[label]
+    assert false_alarms < {"quality": 0.02, "toxic": 0.01}[label]
 
 
 @pytest.mark.parametrize(("job", "label", "n_folds", "fold"), JOBS)
@@ -68,6 +69,38 @@ def test_the_quality_filter_reads_whole_texts_and_keeps_rows_as_they_are(spark):
     assert 0 <= null == empty <= 1
 
 
+def test_a_few_examples_teach_that_stuttering_is_junk_whatever_the_words():
+    rng = random.Random(14)
+
+    def stutter():
+        return " ".join(word for word in words(rng, 40) for _ in range(3))
+
+    texts = [stutter() for _ in range(3)] + [prose(rng, 120) for _ in range(100)]
+    model = quality.fit_subword_model(pa.table({"text": texts, "label": [0] * 3 + [1] * 100}))
+    scores = model.scorer()(pa.array([stutter() for _ in range(50)] + [prose(rng, 120) for _ in range(50)]))
+    assert (scores >= 0.7).tolist() == [False] * 50 + [True] * 50
+
+
+def test_words_that_clean_texts_also_use_are_toxic_only_where_they_are_dense():
+    rng = random.Random(15)
+
+    def text(n_words, n_rude):
+        said = words(rng, n_words, 10**6) + [f"grump{word}" for word in words(rng, n_rude, 50)]
+        return " ".join(rng.sample(said, len(said)))
+
+    toxic = [text(200, 5) for _ in range(100)]
+    clean = [text(200, int(index % 20 == 0)) for index in range(900)]
+    model = toxicity.fit_positive_unlabelled(pa.table({"text": toxic[:50]}), pa.table({"text": toxic + clean}), 0.1)
+    scores = model.probability(pa.array([text(200, 5), text(20_000, 500), text(200, 0), text(20_000, 5)]))
+    assert (scores >= 0.5).tolist() == [True, True, False, False]
+
+
+def test_examples_without_words_teach_nothing():
+    blank = pa.table({"text": ["", " ", "!?"]})
+    scores = toxicity.fit_positive_unlabelled(blank, blank, 0.1).probability(pa.array([None, "", "some words"]))
+    assert len(set(scores)) == 1 and 0 <= scores[0] < 0.5
+
+
 def test_toxicity_is_learned_without_a_single_clean_label(spark):
     rng, insults = random.Random(12), ["blockhead", "nitwit", "dunce"]
     texts = [prose(rng, 60) + (f" {rng.choice(insults)}." if index % 5 == 0 else "") for index in range(1000)]
