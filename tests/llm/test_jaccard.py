@@ -92,3 +92,11 @@ def test_one_row_of_each_component_stays(spark):
     assert rows_of(kept, "doc_id") == [(None,), (1,), (2,), (4,), (5,)]
     assert_extras_unchanged(kept)
     assert jaccard_components(documents(spark, [])).count() == 0
+
+
+def test_the_row_that_stays_for_an_id_does_not_depend_on_their_order(spark):
+    rows = [(1, None, "a"), (1, "short", "a"), (1, "the longest", "b"), (1, "the longest", "c")]
+    forward, backward = (
+        rows_of(drop_near_duplicates(documents(spark, given)), "text", "source") for given in (rows, rows[::-1])
+    )
+    assert forward == backward and [text for text, _ in forward] == ["the longest"]

@@ -233,8 +233,13 @@ def jaccard_components(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row, with all its columns, for the least id of each component. Rows with a null id all stay."""
+    """One row, with all its columns, for the least id of each component. Rows with a null id all stay.
+
+    Of different rows with one id, the longest text stays. A hash of the row breaks ties, so reruns agree.
+    """
     components = jaccard_components(docs, similarity, id_col, text_col).toDF("id", "size", "component")
     rows = boxed(docs, id=F.col(id_col))
-    kept = rows.dropna(subset="id").dropDuplicates(["id"]).join(components.where("id != component"), "id", "left_anti")
+    preference = F.struct(F.octet_length(rows.row[text_col]), F.xxhash64(rows.row.cast("string")))
+    distinct = rows.dropna(subset="id").groupBy("id").agg(F.max_by("row", preference).alias("row"))
+    kept = distinct.join(components.where("id != component"), "id", "left_anti")
     return kept.unionByName(rows.where("id IS NULL")).select("row.*")
