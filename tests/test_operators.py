@@ -35,6 +35,13 @@ def test_defaults_and_absent_columns(spark):
     assert_rows(shaped, [("x", None, 1), ("", True, 1)])
 
 
+def test_a_filter_gets_no_copy_of_a_column_that_is_computed_once(spark):
+    rows = spark.range(5).withColumn("root", F.sqrt("id"))
+    kept = columns.computed_once(rows).where("root < 0.5 OR root > 1.9")
+    assert_rows(kept, [(0, 0.0), (4, 2.0)])
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("SQRT") == 1
+
+
 def test_first_and_last_keep_whole_rows_and_group_nulls(spark):
     rows = frame(
         spark, "i int, key string, value string", [(3, "a", "z"), (1, "a", None), (2, None, "x"), (4, None, "y")]

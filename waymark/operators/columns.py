@@ -63,6 +63,15 @@ def conform(rows: DataFrame, schema: StructType, **values: Column) -> DataFrame:
     )
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that no filter is pushed through.
+
+    A filter that Spark moves below a projection gets its own copy of each expression, once per mention.
+    Over a few layers of costly columns, those copies multiply.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def live(rows: DataFrame) -> DataFrame:
     """The rows that are not soft-deleted."""
     return rows.where(F.col("deleted_at").isNull())

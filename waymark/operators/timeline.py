@@ -11,7 +11,7 @@ from pyspark.sql.window import WindowSpec
 
 from waymark.functions.parsing import floor_divide
 from waymark.functions.text import as_column
-from waymark.operators.columns import union_all
+from waymark.operators.columns import computed_once, union_all
 from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import latest_given
 from waymark.runtime import discard, materialize, materialize_measured
@@ -162,7 +162,7 @@ def settle(events: DataFrame, facts: DataFrame, logic: Logic) -> DataFrame:
         some = materialize(current.join(due, "position", "left_semi"))
         writes = initial.unionByName(_entries(current, "_writes"))
         again = assess(some, writes.join(per_key(_entries(some, "_reads"), _FACT), _FACT, "left_semi"), "_is_revised")
-        again = again.where("_is_revised OR _reads_anew OR _ends_anew OR size(_dirty) > 0")
+        again = computed_once(again).where("_is_revised OR _reads_anew OR _ends_anew OR size(_dirty) > 0")
         layer = union_all([again.withColumn("_is_revised", F.lit(True)), revised.join(due, "position", "left_anti")])
         used_up = [due, some] if changed is whole else [due, some, changed]
         changed, figures = materialize_measured(layer, n_revised=F.count("*"))
