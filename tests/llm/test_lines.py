@@ -1,6 +1,11 @@
+import random
+
+import duckdb
+
 from tests.helpers import assert_rows, frame, rows_of
-from tests.llm.corpus import assert_extras_unchanged, assert_native, documents
+from tests.llm.corpus import assert_extras_unchanged, assert_native, documents, edited, prose
 from waymark.llm.lines import drop_boilerplate, host_of
+from waymark.llm.sql import TEXTS_WITHOUT_BOILERPLATE_SQL
 
 
 def test_a_line_is_boilerplate_only_where_its_share_of_the_site_exceeds_the_ratio(spark):
@@ -37,3 +42,16 @@ def test_pages_are_grouped_by_the_host_of_their_url(spark):
     pages = frame(spark, "url string, body string", [(url, f"Home\n{index}") for index, url in enumerate(urls)])
     cleaned = drop_boilerplate(pages, host_of("url"), "body", min_pages=2)
     assert rows_of(cleaned, "body") == [("0",), ("1",), ("Home\n2",), ("Home\n3",)]
+
+
+def test_copies_and_near_copies_lose_only_the_lines_that_other_pages_share(spark):
+    rng = random.Random(16)
+    copied, revised, template = ("\n".join(prose(rng, 40) for _ in range(n_lines)) for n_lines in (3, 4, 4))
+    bodies = [copied] * 20 + [edited(rng, revised, 2) for _ in range(20)] + [prose(rng, 150) for _ in range(20)]
+    pages = [(body, "Contact us", "a") for body in bodies] + [(prose(rng, 40), template, "b") for _ in range(10)]
+    docs = documents(spark, [(index, f"{body}\n{footer}", site) for index, (body, footer, site) in enumerate(pages)])
+    expected = [(index, page[0]) for index, page in enumerate(pages)]
+    assert_rows(drop_boilerplate(docs).select("doc_id", "text"), expected)
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.select("doc_id", "source", "text").toArrow())
+        assert sorted(connection.sql(TEXTS_WITHOUT_BOILERPLATE_SQL).select("doc_id, text").fetchall()) == expected

@@ -46,6 +46,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, tm
     assert ids(manifest.where("piece = 0")) == ids(mixed)
 
 
+@pytest.mark.parametrize("n_edits", [0, 2])
+def test_one_whole_copy_survives_of_a_text_that_holds_a_third_of_the_rows(spark, data_dir, n_edits):
+    rng = random.Random(17)
+    article, others = "\n".join(prose(rng, 40) for _ in range(8)), [prose(rng, 100) for _ in range(60)]
+    texts = [*others, article, *(edited(rng, article, n_edits) for _ in range(29))]
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, documents(spark, enumerate(texts)), data_dir)
+    distinct = corpus_pipeline.drop_near_duplicates(spark, cleaned, data_dir)
+    assert rows_of(distinct, "doc_id", "text") == list(enumerate([*others, article]))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_makes_nothing_of_an_empty_table(spark, data_dir, tmp_path, stage):
     spark.read.parquet(f"{data_dir}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/in")

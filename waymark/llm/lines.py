@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.frames import WORD, boxed, broadcast_if_small
+from waymark.llm.frames import WORD, boxed, broadcast_if_small, release_shuffles
 from waymark.operators.lookups import per_key
-from waymark.runtime import materialize_measured
+from waymark.runtime import discard, materialize, materialize_measured
+
+_NEAR_COPY = 0.8
 
 
 def host_of(url: Column | str) -> Column:
@@ -19,14 +21,61 @@ def _line_keys(text: Column | str) -> Column:
     return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _word_pairs(words: Column) -> Column:
+    """The distinct hashes of each word together with the next, if there is one."""
+    return F.array_distinct(F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1))))
+
+
+def _lookup(keys: DataFrame) -> DataFrame:
+    """A few numeric columns, stored, and broadcast if their rows are few."""
+    stored, figures = materialize_measured(keys, n_rows=F.count("*"))
+    return broadcast_if_small(stored, 24 * len(keys.columns) * figures["n_rows"])
+
+
+def _near_copies(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The (digest, model) of ``pairs`` whose two texts are near copies.
+
+    An edited word changes only two word pairs, so two edits of one original still resemble each other.
+    """
+    wanted = _lookup(pairs.select(F.explode(F.array("digest", "model")).alias("digest")).distinct())
+    distinct = texts.join(wanted, "digest", "left_semi").select("digest", "text").distinct()
+    worded = distinct.select("digest", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+    sets = materialize(worded.select("digest", _word_pairs(F.col("words")).alias("own")))
+    compared = pairs.join(sets, "digest").join(sets.toDF("model", "other"), "model")
+    shared = F.size(F.array_intersect("own", "other"))
+    alike = compared.where(F.try_divide(shared, F.size("own") + F.size("other") - shared) >= _NEAR_COPY)
+    copies = _lookup(alike.select("digest", "model"))
+    discard(sets)
+    return copies
+
+
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """(site, line) for the lines to drop. Both counts are pre-aggregated, so a hot site or line is no bottleneck."""
-    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    lines = pages.select("site", F.explode_outer(F.array_distinct(_line_keys("text"))).alias("line"))
-    counts = lines.groupBy("site", "line").agg(F.count("line").alias("pages")).where(F.col("pages") >= min_pages)
-    frequent = counts.join(totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio)
-    stored, figures = materialize_measured(frequent.select("site", "line"), n_lines=F.count("*"))
-    return broadcast_if_small(stored, 48 * figures["n_lines"])
+    """(site, line) for the lines to drop. All counts are pre-aggregated, so a hot site or line is no bottleneck.
+
+    Lines are counted over distinct texts. The frequent ones are counted again without the near copies of their model.
+    """
+    digest = F.conv(F.substring(F.md5("text"), 1, 15), 16, 10).cast("long")
+    texts = pages.select("site", digest.alias("digest"), F.octet_length("text").alias("size"), "text")
+    listed = texts.withColumn("lines", F.array_distinct(_line_keys("text")))
+    distinct = materialize(listed.groupBy("site", "digest", "size", "lines").agg(F.count("*").alias("copies")))
+    totals = _lookup(distinct.groupBy("site").agg(F.count("*").alias("site_pages")))
+
+    def frequent(lines: DataFrame) -> DataFrame:
+        counts = lines.groupBy("site", "line").agg(F.count("line").alias("pages")).where(F.col("pages") >= min_pages)
+        above = counts.join(totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio)
+        return _lookup(above.select("site", "line"))
+
+    lines = distinct.withColumn("line", F.explode("lines")).drop("lines")
+    hits = lines.join(frequent(lines), ["site", "line"])
+    choice = F.min(F.struct(-F.col("copies"), F.col("digest").alias("model"), F.col("size").alias("model_size")))
+    models = hits.groupBy("site", "line").agg(choice.alias("choice"))
+    hits = hits.join(_lookup(models.select("site", "line", "choice.model", "choice.model_size")), ["site", "line"])
+    similar_size = F.least("size", "model_size") / F.greatest("size", "model_size") >= _NEAR_COPY
+    pairs = materialize(hits.where("digest != model").where(similar_size).select("digest", "model").distinct())
+    boilerplate = frequent(hits.join(_near_copies(texts, pairs), ["digest", "model"], "left_anti"))
+    discard(distinct, pairs)
+    release_shuffles(pages.sparkSession)
+    return boilerplate
 
 
 def drop_boilerplate(
@@ -44,11 +93,14 @@ def drop_boilerplate(
     column or is an expression such as ``host_of("url")``. ``count_col``, if given, receives the number of
     dropped lines. Other columns pass through, whatever their names.
 
+    Copying a page doesn't make its lines boilerplate. Equal texts of a site are one page. A line's model is
+    the most copied text that has it, the least MD5 among equals, and near copies of the model add nothing to
+    the line's count. Their sizes are in a ratio, and their word pairs of a Jaccard similarity, of 0.8 or more.
+
     Lines end at line feeds and are compared without their padding. Blank lines stay. A line counts once
-    per page, and a repeated row is one more page. Rows without a site form one site. Null and empty texts
-    stay as they are and count as pages; a page of nothing but boilerplate becomes blank, or goes with
-    ``drop_emptied``. Lines are counted by their hashes, pages are shuffled at most once, and the work on a
-    page is linear in its length.
+    per page. Rows without a site form one site. Null and empty texts stay as they are and count as a page
+    each; a page of nothing but boilerplate becomes blank, or goes with ``drop_emptied``. Lines and texts are
+    counted by their hashes.
     """
     pages = boxed(docs, site=F.xxhash64(site), text=F.col(text_col))
     # All plain columns go into the key, so that copies of one text still spread over the tasks.
