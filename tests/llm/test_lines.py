@@ -55,3 +55,10 @@ def test_copies_and_near_copies_lose_only_the_lines_that_other_pages_share(spark
     with duckdb.connect() as connection:
         connection.register("documents", docs.select("doc_id", "source", "text").toArrow())
         assert sorted(connection.sql(TEXTS_WITHOUT_BOILERPLATE_SQL).select("doc_id, text").fetchall()) == expected
+
+
+def test_by_default_a_line_goes_once_it_is_on_more_than_one_page_in_a_hundred(spark):
+    footers = ["\nLicence"] * 6 + ["\nThanks"] * 5 + [""] * 489
+    rows = [(index, f"page {index}{footer}") for index, footer in enumerate(footers)]
+    expected = [(index, text.removesuffix("\nLicence")) for index, text in rows]
+    assert_rows(drop_boilerplate(documents(spark, rows)).select("doc_id", "text"), expected)

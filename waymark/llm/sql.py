@@ -68,7 +68,7 @@ WITH lines AS MATERIALIZED (
     FROM hits JOIN texts own USING (doc_id) JOIN texts other ON other.doc_id = model
     WHERE CASE WHEN own.doc_id = model OR least(own.size, other.size) / greatest(own.size, other.size) < 0.8 THEN true
                ELSE len(list_intersect(own.pairs, other.pairs)) / list_unique(own.pairs || other.pairs) < 0.8 END
-    GROUP BY source, bare HAVING count(*) >= 5 AND count(*) / any_value(own.site_pages) > 0.02
+    GROUP BY source, bare HAVING count(*) >= 5 AND count(*) / any_value(own.site_pages) > 0.01
 ), rebuilt AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (frequent IS NULL), '') AS kept,
            count(frequent) AS n_dropped
