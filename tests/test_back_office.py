@@ -111,3 +111,14 @@ def test_null_equals_null_and_nan_equals_nan(spark):
     new = [{"site_id": 1, "latitude": math.nan}, {"site_id": 2, "nom_site": "A", "description": ""}]
     found = changes.change_set(catalog_of(spark, sites=old), catalog_of(spark, sites=new))
     assert rows_of(found, *changes.SUMMARY) == [("sites", 2, "updated", ["description", "nom_site"])]
+
+
+def test_a_change_set_covers_both_logs_by_default(spark, tmp_path):
+    data = write_inputs(
+        tmp_path / "data",
+        accounts=ACCOUNTS,
+        api_requests=request_rows({"kind": "rekey_user", "user_id": 1, "new_user_id": 7}),
+        admin_requests=request_rows({"kind": "rekey_user", "user_id": 7, "new_user_id": 8}),
+    )
+    changed = maintain.catalog_changes(spark, data)
+    assert_rows(changed, [("accounts", 1, "deleted", []), ("accounts", 8, "inserted", [])])

@@ -47,7 +47,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         "source": ("--source", {"help": "delimited files to read instead of the input table"}),
         "jdbc_url": ("--jdbc-url", {"help": "database that holds the staging tables"}),
         "from_snapshots": ("--from-snapshots", {"action": "store_true", "help": "don't redo earlier stages"}),
-        "back_office": ("--back-office", {"action": "store_true", "help": "also replay the administrators' log"}),
+        "back_office": (
+            "--back-office",
+            {
+                "action": argparse.BooleanOptionalAction,
+                "default": argparse.SUPPRESS,
+                "help": "whether to replay the administrators' log too",
+            },
+        ),
         "versions": ("--versions", {"type": int, "nargs": 2, "metavar": ("OLD", "NEW"), "help": "versions to compare"}),
         "locations": ("--location", {"type": _location, "action": "append", "metavar": "SOURCE=PATH"}),
     }

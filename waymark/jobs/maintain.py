@@ -166,17 +166,20 @@ def catalog_changes(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_RUN_TIME,
     versions: tuple[int, int] | None = None,
-    back_office: bool = False,
+    back_office: bool | None = None,
 ) -> DataFrame:
     """Publish the net row changes between two versions of the catalogue, for audit and for copies of it.
 
     Without ``versions``, ``replay_request_log`` runs first, and the versions before and after that are
     compared. The change set is kept as the Parquet snapshot ``changes``; ``changes.apply_changes`` applies it.
+    Unless ``back_office`` says otherwise, the replay includes the administrators' log if there is one.
     """
     output_dir = Workspace(spark, data_dir, output_dir).path("")
     if versions is None:
         load.create_catalog(spark, data_dir, output_dir)
         before = Workspace(spark, data_dir, output_dir).store.version
+        if back_office is None:
+            back_office = Workspace(spark, data_dir, output_dir).has_source("admin_requests")
         replay_request_log(spark, data_dir, output_dir, as_of, back_office)
         versions = before, Workspace(spark, data_dir, output_dir).store.version
     work = Workspace(spark, data_dir, output_dir)
