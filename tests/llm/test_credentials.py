@@ -61,7 +61,7 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
         f"{ACCESS}\n \n{OPAQUE}": [("access", ACCESS)],
         f"{ACCESS}\n[other]\n{OPAQUE}": [("access", ACCESS)],
         f"{ACCESS}{' ' * 200}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
-        f"{ACCESS}{' ' * 201}{OPAQUE}": [("access", ACCESS)],
+        f"{ACCESS}{' ' * 201}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         "😀 Server=db.example:5432;User=anne;Pwd=hu!2": [
             ("endpoint", "db.example:5432"),
             ("account", "anne"),
@@ -77,6 +77,18 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
     assert dict(zip(cases, found_in(spark, list(cases)))) == cases
 
 
+def test_neither_the_length_of_a_key_nor_its_distance_in_a_scope_hides_it(spark):
+    late_mix, filler = "z" * 100_000 + "Z9", "\nretries = 3" * 2_000
+    cases = {
+        f"{ACCESS} {OPAQUE * 3}==": [("access", ACCESS), ("opaque", f"{OPAQUE * 3}==")],
+        f"{late_mix} {ACCESS}": [("opaque", late_mix), ("access", ACCESS)],
+        f"[db]\nuser=anne{filler}\npwd=hunter2": [("account", "anne"), ("passphrase", "hunter2")],
+        f"[db]\nuser=anne{filler}\n[mail]\npwd=hunter2": [],
+        f"user={OPAQUE * 3}": [],
+    }
+    assert found_in(spark, list(cases)) == list(cases.values())
+
+
 def test_odd_rows_and_a_text_full_of_secrets(spark):
     crowded = "user=anne token=abcdef " * 5_000
     rows = [

@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some are telling on their
 own. Others, such as a user name, a URL or a random-looking word, are everywhere, and are reported only
-when the part that completes them stands close by in the same paragraph or configuration section.
+when the part that completes them stands in the same paragraph or configuration section.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.frames import text_of
+from waymark.operators.lookups import per_key
 from waymark.runtime import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -30,7 +31,7 @@ class Rule(NamedTuple):
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
-_MIXED = "".join(f"(?={_KEY_CHAR}{{0,87}}{wanted})" for wanted in ("[0-9]", "[a-z]", "[A-Z]"))
+_MIXED = "".join(f"(?={_KEY_CHAR}*?{wanted})" for wanted in ("[0-9]", "[a-z]", "[A-Z]"))
 
 RULES = (
     Rule("assign", SECRET, True, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6),
@@ -52,7 +53,7 @@ RULES = (
         1,
         4,
     ),
-    Rule("opaque", SECRET, False, rf"(?<![\w+/.-])(?={_KEY_CHAR}{{32}}){_MIXED}{_KEY_CHAR}{{32,88}}+(?!{_KEY_CHAR})=*"),
+    Rule("opaque", SECRET, False, rf"(?<![\w+/.-])(?={_KEY_CHAR}{{32}}){_MIXED}{_KEY_CHAR}{{32,}}+=*"),
     Rule(
         "endpoint",
         ENDPOINT,
@@ -107,26 +108,21 @@ def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return scoped.where(~ends_scope).select("doc", "scope", "start", "end", "rule", *fields)
 
 
-def _reported(parts: DataFrame, reach: int) -> DataFrame:
+def _reported(parts: DataFrame) -> DataFrame:
     """The strong parts and the linked weak ones, with ``linked``: the roles that complete them.
 
-    The interval join is an equi-join on cells of ``reach`` characters. Spans of one kind never overlap,
-    so a cell holds a bounded number of parts, however many a text has.
+    A part is not completed by one that overlaps it. The first end and the last start of a role in a scope tell
+    whether any of its parts lies wholly before or after, so a part meets one interval per role and no pairs are made.
     """
-
-    def cells(margin: int) -> Column:
-        first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
-        return F.explode(F.sequence(first, last))
-
-    part = parts.withColumn("cell", cells(0)).alias("part")
-    other = parts.withColumn("cell", cells(reach)).alias("other")
+    bounds = F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    part, other = parts.alias("part"), per_key(parts, ["doc", "scope", "role"], *bounds).alias("other")
     completes = F.expr(
-        "part.doc = other.doc AND part.scope = other.scope AND part.cell = other.cell"
+        "part.doc = other.doc AND part.scope = other.scope"
         f" AND (part.role = '{SECRET}') != (other.role = '{SECRET}')"
-        f" AND greatest(other.start - part.end, part.start - other.end) BETWEEN 0 AND {reach:d}"
+        " AND (other.first_end <= part.start OR other.last_start >= part.end)"
     )
-    pairs = part.join(other, completes, "left").select("part.*", F.col("other.role").alias("partner"))
-    linked = pairs.groupBy(*parts.columns).agg(F.sort_array(F.collect_set("partner")).alias("linked"))
+    partners = part.join(other, completes, "left").select("part.*", F.col("other.role").alias("partner"))
+    linked = partners.groupBy(*parts.columns).agg(F.sort_array(F.collect_set("partner")).alias("linked"))
     reported = linked.where(F.col("strong") | (F.size("linked") > 0))
     # A weak span that an earlier rule has reported as well adds nothing.
     first_rule = F.min("rule").over(Window.partitionBy("doc", "start", "end"))
@@ -134,20 +130,20 @@ def _reported(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def scan_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = RULES, reach: int = 200
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """(id, spans) for every row. A span is (start, rule, end, kind, role, strong, linked), in that order.
 
     Offsets count code points, ends excluded. Each rule matches leftmost and without overlap over the whole
     text. Strong spans are always reported. A weak secret needs an identifier or endpoint, and a weak
-    identifier or endpoint a secret, that lies in its scope at most ``reach`` characters away.
+    identifier or endpoint a secret, anywhere in the same paragraph or section.
 
     A null or empty text has no spans. Repeated rows each get the same spans, and null is an id like any
     other. Other columns are ignored. No text is shuffled or stored, so neither is any secret.
     """
     texts = _texts(docs, id_col, text_col)
     span = F.struct("start", "rule", "end", "kind", "role", "strong", "linked")
-    reported = _reported(materialize(_parts(texts, rules)), reach)
+    reported = _reported(materialize(_parts(texts, rules)))
     spans = reported.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rows = texts.select("doc").join(spans, "doc", "left")
     return rows.select(F.col("doc.id").alias(id_col), F.coalesce("spans", F.array()).alias("spans"))
