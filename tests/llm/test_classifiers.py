@@ -113,6 +113,16 @@ def test_toxicity_is_learned_without_a_single_clean_label(spark):
     assert_extras_unchanged(scored)
 
 
+def test_a_rare_insult_is_judged_against_the_whole_corpus_and_not_the_sample(spark):
+    rng = random.Random(18)
+    insults = [" nitwit"] * 8 + [" blockhead"] * 32 + [""] * 2960
+    docs = documents(spark, enumerate(prose(rng, 60) + insult for insult in insults))
+    settings = toxicity.ToxicitySettings(max_examples=40)
+    model = toxicity.train_toxicity(docs, docs.where("doc_id < 40"), 40 / 3000, settings)
+    clean = prose(rng, 60)
+    assert (model.probability(pa.array([f"{clean} nitwit", clean])) >= 0.5).tolist() == [True, False]
+
+
 def test_training_steps_back_when_the_risk_on_clean_texts_turns_negative():
     is_toxic = np.array([True, False, False])
     ordinary = toxicity.risk_slopes(np.zeros(3), is_toxic, prior=0.3)

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.batches import Texts, byte_table, chunks, distinct_per_segment, run_starts, scramble, segment_sums
+from waymark.llm.frames import broadcast_with_code, text_of
 from waymark.llm.training import bounded_sample, with_score
 
 _WORDS_ONLY = byte_table(lower_case=True, separators=bytes(code for code in range(128) if not chr(code).isalnum()))
 # In a text of so many distinct words, one occurrence has a density of 1. In the shortest texts it has 2.
 _PIVOT_WORDS = 100
+# Densities are summed as whole multiples of this unit, so that partitioning can't change a total.
+_DENSITY_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -112,19 +115,42 @@ def _in_chunks(sample: pa.Table, stems: tuple[int, ...]) -> Iterator[_Features]:
     return (_Features(chunk["text"], stems) for chunk in chunks(sample.to_batches()))
 
 
-def _telling_features(toxic: pa.Table, unlabelled: pa.Table, settings: ToxicitySettings) -> tuple[np.ndarray, ...]:
+def _corpus_density(corpus: DataFrame, hashes: np.ndarray, stems: tuple[int, ...]) -> tuple[np.ndarray, int]:
+    """The total density of each of the sorted ``hashes`` in a frame of ``text``, and the number of its texts."""
+    shared = broadcast_with_code(corpus.sparkSession, hashes)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The place after the last feature counts the texts.
+        totals = np.zeros(len(shared.value) + 1, np.int64)
+        for chunk in chunks(batches):
+            hits = _Features(chunk["text"], stems).hits(shared.value)
+            np.add.at(totals, hits.places, np.rint(hits.values[:, 1] / _DENSITY_UNIT).astype(np.int64))
+            totals[-1] += len(chunk)
+        yield pa.record_batch({"place": np.flatnonzero(totals), "total": totals[totals != 0]})
+
+    summed = corpus.mapInArrow(sums, "place long, total long").groupBy("place").agg(F.sum("total").alias("total"))
+    found, totals = summed.toArrow(), np.zeros(len(hashes) + 1, np.int64)
+    totals[found["place"].to_numpy()] = found["total"].to_numpy()
+    return totals[:-1] * _DENSITY_UNIT, int(totals[-1])
+
+
+def _telling_features(
+    toxic: pa.Table, unlabelled: pa.Table | DataFrame, settings: ToxicitySettings
+) -> tuple[np.ndarray, ...]:
     """The features that are denser in toxic texts, and a lower bound on the log of how many times denser."""
 
-    def total_density(sample: pa.Table) -> np.ndarray:
-        parts = (features.hits(hashes) for features in _in_chunks(sample, settings.stems))
-        return sum(np.bincount(hits.places, hits.values[:, 1], len(hashes)) for hits in parts)
+    def total_density(texts: pa.Table | DataFrame) -> tuple[np.ndarray, int]:
+        if isinstance(texts, DataFrame):
+            return _corpus_density(texts, hashes, settings.stems)
+        parts = (features.hits(hashes) for features in _in_chunks(texts, settings.stems))
+        return sum(np.bincount(hits.places, hits.values[:, 1], len(hashes)) for hits in parts), len(texts)
 
     listed = (hashes for features in _in_chunks(toxic, settings.stems) for hashes in features.once_per_text())
     hashes, n_texts = np.unique(np.concatenate(list(listed)), return_counts=True)
     hashes = hashes[n_texts > 1]
-    in_toxic, in_unlabelled = total_density(toxic), total_density(unlabelled) + 1
-    error = np.sqrt(1 / in_toxic + 1 / in_unlabelled)
-    lift = np.log(in_toxic / len(toxic) * len(unlabelled) / in_unlabelled) - settings.confidence * error
+    (in_toxic, n_toxic), (in_unlabelled, n_unlabelled) = total_density(toxic), total_density(unlabelled)
+    error = np.sqrt(1 / in_toxic + 1 / (in_unlabelled + 1))
+    lift = np.log(in_toxic / n_toxic * n_unlabelled / (in_unlabelled + 1)) - settings.confidence * error
     return hashes[lift > 0], lift[lift > 0]
 
 
@@ -140,13 +166,20 @@ def risk_slopes(margins: np.ndarray, is_toxic: np.ndarray, prior: float) -> np.n
 
 
 def fit_positive_unlabelled(
-    toxic: pa.Table, unlabelled: pa.Table, prior: float, settings: ToxicitySettings = ToxicitySettings()
+    toxic: pa.Table,
+    unlabelled: pa.Table,
+    prior: float,
+    settings: ToxicitySettings = ToxicitySettings(),
+    corpus: DataFrame | None = None,
 ) -> ToxicityModel:
-    """Minimise the non-negative risk on two tables of ``text``, with Adam over all their examples at once."""
+    """Minimise the non-negative risk on two tables of ``text``, with Adam over all their examples at once.
+
+    If ``unlabelled`` is a sample of ``corpus``, a frame of ``text``, all of that decides which features get weights.
+    """
     bias = np.log(np.clip(prior, 1e-6, 1) / np.clip(1 - prior, 1e-6, 1))
     if not len(toxic) or not len(unlabelled):
         return ToxicityModel(settings.stems, np.zeros(0, np.uint64), np.zeros((0, 2)), bias)
-    vocabulary, lift = _telling_features(toxic, unlabelled, settings)
+    vocabulary, lift = _telling_features(toxic, unlabelled if corpus is None else corpus, settings)
     parts = (part.hits(vocabulary) for sample in (toxic, unlabelled) for part in _in_chunks(sample, settings.stems))
     places, values, counts = map(np.concatenate, zip(*parts))
     is_toxic = np.arange(len(counts)) < len(toxic)
@@ -176,6 +209,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on bounded samples of the documents whose ids ``confirmed`` lists, and of all documents.
 
+    The second sample serves only the gradient steps: how common a feature is, is counted over all of ``docs``.
+
     ``prior`` is the share of toxic texts in ``docs``. Only the text is an input. Rows with a null id teach
     nothing and equal texts count once. Without a confirmed example, every text scores the prior.
     """
@@ -184,7 +219,8 @@ def train_toxicity(
         ids = listed.select(id_col, F.lit(1))
         return bounded_sample(docs, ids, settings.max_examples, settings.max_bytes, id_col, text_col)
 
-    return fit_positive_unlabelled(sample(confirmed), sample(docs), prior, settings)
+    corpus = docs.where(F.col(id_col).isNotNull()).select(text_of(text_col).alias("text")).distinct()
+    return fit_positive_unlabelled(sample(confirmed), sample(docs), prior, settings, corpus)
 
 
 def score_toxicity(
