@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,23 @@ def assert_native(result: DataFrame) -> None:
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)
 
 
+@contextmanager
+def native_only(spark: SparkSession) -> Iterator[None]:
+    """Fail if any query that runs within the block, those that store intermediate tables too, uses Python."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier = executions()
+    last_before = earlier.next().executionId() if earlier.hasNext() else -1
+    yield
+    newest_first, plans = executions(), []
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+    assert plans and not any(re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan) for plan in plans)
+
+
 def words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     """Invented words with a skewed frequency."""
     syllables = ["ka", "lo", "mi", "tré", "su", "ven", "or", "pa", "ni", "zö"]

@@ -68,6 +68,13 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int, kind: type) -> np.ndarray:
+    """One row per list, padded with zeros."""
+    matrix = np.zeros((len(lists), width), kind)
+    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = flattened(lists)
+    return matrix
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 step: a one-to-one mapping of 64-bit numbers that looks random."""
     values = values.view(np.uint64) + _GOLDEN

@@ -12,11 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.llm.batches import flattened, places_in
+from waymark.llm.batches import as_matrix, places_in
 from waymark.operators.ordering import top_per_group
 from waymark.runtime import materialize, materialize_measured
 
@@ -30,13 +29,6 @@ def quantize(vector: Column | str, scale: int) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pa.ListArray, width: int, kind: type) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), width), kind)
-    matrix[np.arange(width) < lengths[:, None]] = flattened(vectors)
-    return matrix
-
-
 def _histograms(queries: pa.RecordBatch, ids: np.ndarray, scores: np.ndarray, n_bins: int) -> dict:
     """Each query's counts per bin, down to the bin where this block alone has as many scores as are wanted."""
     low, high, wanted = (queries[name].to_numpy() for name in ("low", "high", "wanted"))
@@ -83,10 +75,10 @@ class _Candidates:
             for tile in (tile for batch in batches for tile in zip(batch["queries"], batch["candidates"])):
                 asked, offered = (pa.RecordBatch.from_struct_array(block.values) for block in tile)
                 offered = offered.sort_by("id")
-                ids, matrix = offered["id"].to_numpy(), _matrix(offered["vector"], width, kind)
+                ids, matrix = offered["id"].to_numpy(), as_matrix(offered["vector"], width, kind)
                 step = _STEP_SCORES // len(ids) + 1
                 for some in (asked.slice(first, step) for first in range(0, len(asked), step)):
-                    scores = (_matrix(some["vector"], width, kind) @ matrix.T).astype(np.int64)
+                    scores = (as_matrix(some["vector"], width, kind) @ matrix.T).astype(np.int64)
                     if skip_own:
                         scores[some["id"].to_numpy()[:, None] == ids] = _NO_SCORE
                     yield pa.record_batch(digest(some, ids, scores))
