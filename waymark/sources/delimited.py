@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from waymark.functions.parsing import parse_number
 from waymark.functions.records import raw_fields
-from waymark.operators.columns import conform, select_renamed
-from waymark.operators.maintenance import assign_ids
+from waymark.operators.columns import conform
+from waymark.operators.lookups import per_key
+from waymark.operators.maintenance import first_that_holds
+from waymark.operators.ordering import with_position
 from waymark.runtime import materialize
-from waymark.schemas import REAL, SOURCES, TEXT, struct_of
+from waymark.schemas import REAL, SOURCES
+from waymark.sources.record_bounds import PLACE, join_quoted_lines, read_lines
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -27,11 +30,15 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class FeedLayout:
-    """The table a feed becomes, its separator, and the header that each column has in the files."""
+    """The table a feed becomes, its separator, and the header that each column has in the files.
+
+    A record ends at ``line_break``, with or without a carriage return before that.
+    """
 
     schema: StructType
     separator: str
     headers: Mapping[str, str]
+    line_break: str = "\n"
 
 
 POI_FILES = FeedLayout(
@@ -85,39 +92,64 @@ class Feed:
     rejects: DataFrame
 
 
-def _match_headers(found: list[str], layout: FeedLayout) -> dict[str, str]:
-    """Map the header's names to the feed's columns. Case is ignored, and a column's own name will do."""
-    by_name = {name.removeprefix(BYTE_ORDER_MARK).strip('"').lower(): name for name in found}
+def _header_name(name: str | None) -> str:
+    return (name or "").removeprefix(BYTE_ORDER_MARK).strip('"').lower()
+
+
+def _match_headers(found: list[str], layout: FeedLayout) -> dict[str, int]:
+    """Where in the header each of the feed's columns is. Case is ignored, and a column's own name will do."""
+    by_name = {_header_name(name): index for index, name in enumerate(found)}
     matched = {
         column: by_name.get(header.lower(), by_name.get(column)) for column, header in layout.headers.items()
     }
-    if missing := [layout.headers[column] for column, name in matched.items() if name is None]:
+    if missing := [layout.headers[column] for column, index in matched.items() if index is None]:
         raise MissingColumnsError(f"The header lacks {', '.join(missing)}.")
-    return {name: column for column, name in matched.items()}
+    return matched
+
+
+def _parsed(records: DataFrame, layout: FeedLayout, n_fields: int, indexes: Mapping[str, int]) -> DataFrame:
+    """Each record that isn't empty, with the feed's columns or with its text and the ``reason`` to reject it."""
+    text = F.col("text")
+    records = records.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    schema = ", ".join(f"{name} string" for name in (*(f"field_{index}" for index in range(n_fields)), "irregular"))
+    options = {**EXACT_TEXT, "multiLine": "false", "sep": layout.separator, "columnNameOfCorruptRecord": "irregular"}
+    parsed = records.where(text != "").withColumn("fields", F.from_csv(text, schema, options))
+
+    is_too_long = F.size(raw_fields("fields.irregular", layout.separator)) > n_fields
+    reason = first_that_holds({"unclosed_quote": ~F.col("is_closed"), "too_many_fields": is_too_long})
+    values = (F.col(f"fields.field_{index}").alias(column) for column, index in indexes.items())
+    record = F.when(F.col("reason").isNotNull(), text).alias("record")
+    return parsed.withColumn("reason", reason).select(*PLACE, *values, "reason", record)
+
+
+def _without_headers(records: DataFrame, expected: Mapping[str, str]) -> DataFrame:
+    """All records but the first of each file, which must have the ``expected`` name for each column."""
+    firsts = per_key(records, ["file"], F.min(F.struct(*PLACE)).alias("first")).select("first.*")
+    headers = materialize(records.join(materialize(firsts), PLACE, "left_semi"))
+    differs = (~F.lower(F.btrim(column, F.lit('"'))).eqNullSafe(name) for column, name in expected.items())
+    if odd := headers.where(F.greatest(F.lit(False), *differs)).first():
+        raise MissingColumnsError(f"The header of {odd.file} differs from that of the other files.")
+    return records.join(headers, PLACE, "left_anti")
 
 
 def read_delimited(spark: SparkSession, path: str, layout: FeedLayout, quoted_line_breaks: bool = True) -> Feed:
     """Read files that share one header. Short records are padded with nulls and long ones rejected.
 
-    ``row_pos`` numbers the kept records from 0, by file name and then by place in the file. A file whose
-    fields may hold line breaks must be read by one task. Without ``quoted_line_breaks`` it is split.
+    ``row_pos`` numbers the kept records from 0, by file name and then by place in the file. A large file is read
+    by many tasks. The lines after a quote that is never closed are rejected. Without ``quoted_line_breaks``,
+    every line is taken for a record, which saves a shuffle.
     """
-    options = {"header": True, "sep": layout.separator, **EXACT_TEXT, "multiLine": quoted_line_breaks}
-    found = spark.read.options(**options).csv(path).columns
-    renames = _match_headers(found, layout)
-    reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="_irregular")
-    records = reader.schema(struct_of(**dict.fromkeys(found, TEXT), _irregular=TEXT)).csv(path)
-    # Spark notices a wrong number of fields only while it parses every column.
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_place": F.monotonically_increasing_id(),
-    }
-    records = materialize(records.withColumns(place))
-
-    too_long = (F.size(raw_fields("_irregular", layout.separator)) > len(found)).eqNullSafe(True)
-    numbered = assign_ids(records, "_row_pos", -1, list(place), where=~too_long)
-    rows = select_renamed(numbered.where(~too_long), {"_row_pos": "row_pos", **renames})
+    found = spark.read.options(header=True, sep=layout.separator, **EXACT_TEXT).csv(path).columns
+    indexes = _match_headers(found, layout)
+    lines = read_lines(spark, path, layout.line_break)
+    if quoted_line_breaks:
+        records = join_quoted_lines(lines, layout.separator, layout.line_break)
+    else:
+        records = lines.withColumn("is_closed", F.lit(True))
+    expected = {column: _header_name(found[index]) for column, index in indexes.items()}
+    records = _without_headers(materialize(_parsed(records, layout, len(found), indexes)), expected)
+
+    rows = with_position(records.where(F.col("reason").isNull()).drop("reason", "record"), PLACE, "row_pos")
     numbers = {field.name: parse_number(field.name) for field in layout.schema if field.dataType == REAL}
-    rejects = select_renamed(numbered.where(too_long), {"_file": "file_name", "_irregular": "record"})
-    return Feed(conform(rows, layout.schema, **numbers), rejects.withColumn("reason", F.lit("too_many_fields")))
+    rejects = records.dropna(subset="reason").select(F.col("file").alias("file_name"), "record", "reason")
+    return Feed(conform(rows, layout.schema, **numbers), rejects)
