@@ -2,9 +2,25 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CELLS_PER_QUERY = 64
+# A connection reads its share of the rows, give or take so much of a share.
+_TOLERANCE = 0.2
+
+
+class _Cell(NamedTuple):
+    low: int
+    high: int
+    n_rows: int
+
+
+def _extent(key: str) -> str:
+    return f"MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS n_rows"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -22,17 +38,44 @@ class Database:
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**{**self.options, "url": self.url, **options}).load()
 
+    def _histogram(self, name: str, key: str, low: int, high: int) -> list[_Cell]:
+        """The cells of equal width from ``low`` to ``high`` that hold keys, each shrunk to its least and greatest."""
+        edges = sorted({low + (high - low) * step // _CELLS_PER_QUERY for step in range(1, _CELLS_PER_QUERY)})
+        choices = " ".join(f"WHEN {key} <= {edge} THEN {number}" for number, edge in enumerate(edges))
+        keys = f"SELECT {key}, CASE {choices} ELSE -1 END AS cell FROM {name} WHERE {key} BETWEEN {low} AND {high}"
+        cells = self._load(query=f"SELECT {_extent(key)} FROM ({keys}) cells GROUP BY cell").collect()
+        return [_Cell(*map(int, cell)) for cell in cells]
+
+    def _quantiles(self, name: str, key: str) -> list[int]:
+        """Keys that cut the table into one equal share per connection. The database counts, and no row leaves it.
+
+        Crowded cells are counted again more finely. As cells shrink to their keys, an outlier costs one query.
+        """
+        low, high, n_rows = self._load(query=f"SELECT {_extent(key)} FROM {name}").first()
+        share = int(n_rows) / self.connections
+        fine, pending = [], [_Cell(int(low), int(high), int(n_rows))] if n_rows else []
+        while pending:
+            cell = pending.pop()
+            if cell.n_rows > max(share * _TOLERANCE, _CELLS_PER_QUERY) and cell.low < cell.high:
+                pending += self._histogram(name, key, cell.low, cell.high)
+            else:
+                fine.append(cell)
+        fine.sort()
+        starts = {}
+        for cell, n_before in zip(fine, accumulate((cell.n_rows for cell in fine), initial=0)):
+            starts.setdefault(n_before // share, cell.low)
+        return list(starts.values())[1:]
+
     def read(self, name: str) -> DataFrame:
-        """The table, read in ranges of its key. The database itself works out the key's bounds."""
+        """The table, read in ranges of its key that hold about equally many rows, however the keys are spread."""
         whole = self._load(dbtable=name)
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         key = dialect.quoteIdentifier(whole.columns[0])
-        low, high = self._load(query=f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}").first()
-        if low is None:
+        if not (cuts := self._quantiles(name, key)):
             return whole
-        return self._load(
-            dbtable=name, partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
+        between = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        predicates = [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=dict(self.options))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Recreate the tables with the given rows, one after the other."""
