@@ -29,12 +29,30 @@ class OneByOne:
 
     def apply(self, request):
         """The request's status."""
+        self.request = request
         try:
             getattr(self, request["kind"])(request.get)
         except Refused as refusal:
             return str(refusal)
         return "applied"
 
+    def end_run(self):
+        """From now on, what the requests so far have set stays unless a newer one sets it."""
+        for row in (row for rows in self.tables.values() for row in rows.values()):
+            row["set_by"] = row.get("set_by", {}) | row.pop("just_set_by", {})
+
+    def _fresh(self, row, values):
+        def is_newer(other):
+            order = "request_id" if other.get("log") == self.request.get("log") else "requested_at"
+            return other[order] > self.request[order]
+
+        return {name: values[name] for name in values if not is_newer(row.get("set_by", {}).get(name, self.request))}
+
+    def _set(self, row, values, **dates):
+        fresh = self._fresh(row, values)
+        row.update(fresh, **dates)
+        row.setdefault("just_set_by", {}).update(dict.fromkeys(fresh, self.request))
+
     def _find(self, name, key, reason="not_found"):
         require(key in self.tables[name], reason)
         return self.tables[name][key]
@@ -76,23 +94,24 @@ class OneByOne:
         names = {"password_hash", "anonymized", "deleted_at"} & set(given("set_fields") or [])
         require(names, "empty_patch")
         require("password_hash" not in names or given("password_hash") is not None, "invalid")
-        account.update({name: given(name) for name in names}, updated_at=self.now)
+        self._set(account, {name: given(name) for name in names}, updated_at=self.now)
 
     def update_user(self, given):
         account = self._find("accounts", given("user_id"))
         values = {name: given(name) for name in ("username", "role_id") if given(name)}
         require(values, "empty_patch")
         require("role_id" not in values or values["role_id"] in self.tables["roles"], "unknown_role")
-        require(self._is_free(values.get("username"), account), "taken")
-        account.update(values, updated_at=self.now)
+        require(self._is_free(self._fresh(account, values).get("username"), account), "taken")
+        self._set(account, values, updated_at=self.now)
 
     def delete_user(self, given):
-        self._find("accounts", given("user_id"))["deleted_at"] = self.now
+        self._set(self._find("accounts", given("user_id")), {"deleted_at": self.now})
 
     def anonymize_user(self, given):
         account, pseudonym = self._find("accounts", given("user_id")), f"user_{given('user_id')}"
-        require(self._is_free(pseudonym, account), "collision")
-        account.update(username=pseudonym, anonymized=True, updated_at=self.now)
+        values = {"username": pseudonym, "anonymized": True}
+        require(self._is_free(self._fresh(account, values).get("username"), account), "collision")
+        self._set(account, values, updated_at=self.now)
 
     def erase_user(self, given):
         self._delete("accounts", given("user_id"), self._where("itineraries", "createur_id", given("user_id")))
@@ -118,8 +137,9 @@ class OneByOne:
     def update_role(self, given):
         role = self._find("roles", given("role_id"))
         require(given("nom_role") is not None, "invalid")
-        require(all(holder is role for holder in self._where("roles", "nom_role", given("nom_role"))), "taken")
-        role["nom_role"] = given("nom_role")
+        values = self._fresh(role, {"nom_role": given("nom_role")})
+        require(all(holder is role for holder in self._where("roles", "nom_role", values.get("nom_role"))), "taken")
+        self._set(role, values)
 
     def delete_role(self, given):
         self._delete("roles", given("role_id"), self._where("accounts", "role_id", given("role_id")))
@@ -138,7 +158,7 @@ class OneByOne:
         site = self._find("sites", given("site_id"))
         require(self._site_values(given), "empty_patch")
         require(given("commune_id") in (None, *self.tables["communes"]), "unknown_commune")
-        site.update(self._site_values(given), updated_at=self.now)
+        self._set(site, self._site_values(given), updated_at=self.now)
 
     def delete_site(self, given):
         self._delete("sites", given("site_id"))
@@ -160,7 +180,7 @@ class OneByOne:
     def update_itinerary(self, given):
         itinerary = self._find("itineraries", given("parcours_id"))
         require(given("nom") is not None, "empty_patch")
-        itinerary["nom_parcours"] = given("nom")
+        self._set(itinerary, {"nom_parcours": given("nom")})
 
     def delete_itinerary(self, given):
         self._delete("itineraries", given("parcours_id"))

@@ -1,75 +1,17 @@
 """What the write jobs leave in the catalogue. Their reports are compared with SQL elsewhere."""
 
 from datetime import timedelta
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import (
-    assert_rows,
-    at,
-    catalog_of,
-    column_of,
-    land,
-    request_rows,
-    rows_of,
-    table,
-    write_inputs,
-)
+from tests.helpers import assert_rows, at, catalog_of, column_of, request_rows, rows_of, table, write_inputs
+from tests.service import EXPIRED, HASH, STORED, Service
 from waymark.jobs import load, maintain, protect, publish
 from waymark.operators.constraints import violations
 from waymark.plans import accounts, audits, repairs, views
 from waymark.presets import DEFAULT_RUN_TIME, INACTIVITY_LIMIT
 from waymark.workspace import Workspace
 
-# Names and password hashes are made up for the tests.
-HASH = "made-up"
-EXPIRED, JUST_KEPT = at("2024-01-15T23:59:59"), at("2024-01-16")
-
-STORED = {
-    "departments": [(1, "Finistère")],
-    "communes": [(1, "Brest", None, "29019", False, 1), (2, "Empty", None, "29000", False, 1)],
-    "accounts": [
-        {"user_id": 1, "username": "creator", "password_hash": HASH, "role_id": 1, "deleted_at": EXPIRED},
-        {"user_id": 2, "username": "provider", "password_hash": HASH, "role_id": 3, "deleted_at": EXPIRED},
-        {"user_id": 3, "username": "Anne Martin", "password_hash": HASH, "role_id": 1},
-    ],
-    "sites": [
-        {"site_id": 1, "nom_site": "Phare", "commune_id": 1, "prestataire_id": 2, "latitude": 48.0},
-        {"site_id": 2, "nom_site": "Port", "commune_id": 1, "deleted_at": EXPIRED},
-    ],
-    "itineraries": [
-        {"parcours_id": 1, "nom_parcours": "Tour", "createur_id": 1, "deleted_at": JUST_KEPT},
-        {"parcours_id": 2, "nom_parcours": "Old", "createur_id": 1, "deleted_at": EXPIRED},
-    ],
-    "itinerary_stops": [(1, 1, 1, 5), (2, 1, 2, None), (3, 2, 1, 1)],
-}
-
-
-class Service:
-    """A catalogue to which requests arrive over several runs."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.data, self.output = spark, folder / "data", str(folder / "output")
-        self.next_id = 1
-        write_inputs(self.data, **STORED)
-
-    def run(self, job, *requests):
-        land(self.data, "api_requests", request_rows(*requests, first_id=self.next_id))
-        self.next_id += len(requests)
-        return job(self.spark, str(self.data), self.output)
-
-    @property
-    def work(self):
-        return Workspace(self.spark, str(self.data), self.output)
-
-    def stored(self, name, *columns):
-        return rows_of(self.work.catalog[name], *columns)
-
-    def reasons(self, job):
-        return column_of(self.work.rejects(job.__name__).read(), "reason", "request_id")
-
 
 @pytest.fixture
 def service(spark, tmp_path):
@@ -117,10 +59,7 @@ def test_removed_rows_last_only_in_the_reported_folders(service, job, gone):
     service.run(maintain.register_users, registration("newcomer"))
     service.run(protect.sweep_usernames)
     service.run(job, {"kind": "erase_user", "user_id": 2})
-    files = Path(service.output).rglob("*.parquet")
-    holding = {
-        str(file.parent) for file in files if any(gone & set(row.values()) for row in pq.read_table(file).to_pylist())
-    }
+    holding = service.folders_holding(*gone)
     reported = service.work.last_report(job.__name__)["folders_to_expire"]
     assert len(holding) == len(gone) + 1
     assert holding == {folder for folder in reported if "itinerary_stops" not in folder}
@@ -181,12 +120,14 @@ def test_only_accounts_without_any_recent_sign_of_life_expire(spark, tmp_path):
             {"kind": "update_user", "user_id": ids["made_a_request"]}, {"kind": "login", "username": "logged_in"}
         ),
     )
-    assert_rows(protect.expire_inactive_users(spark, data, str(tmp_path)), [(ids["idle"], old)])
-    work = Workspace(spark, data, str(tmp_path))
+    for trusted in (False, True):
+        expired = protect.expire_inactive_users(spark, data, str(tmp_path), trust_short_log=trusted)
+        work = Workspace(spark, data, str(tmp_path))
+        assert (rows_of(expired), work.store.version) == ([(ids["idle"], old)], int(trusted))
     deleted = rows_of(work.catalog["accounts"].dropna(subset="deleted_at"), "username", "deleted_at")
     assert deleted == [("deleted_before", EXPIRED), ("idle", DEFAULT_RUN_TIME)]
     reach = {"log_starts_at": "2024-02-10T00:00:00+00:00", "log_covers_limit": False}
-    assert work.last_report("expire_inactive_users") == {"n_expired": 1, **reach}
+    assert work.last_report("expire_inactive_users") == {"n_idle": 1, "n_expired": 1, **reach}
 
 
 def test_nothing_of_a_rejected_itinerary_is_stored(service):
@@ -235,7 +176,8 @@ def test_a_commune_can_go_once_its_sites_are_gone(service):
 def test_the_purge_keeps_the_catalogue_valid_and_is_done_after_one_run(service):
     service.run(protect.purge_expired)
     purged = {"n_purged_accounts": 1, "n_purged_sites": 1, "n_purged_itineraries": 1, "n_purged": 3}
-    assert service.work.last_report("purge_expired") == purged | {"n_blocked_accounts": 1, "folders_to_expire": []}
+    others = {"n_blocked_accounts": 1, "folders_to_expire": [], "folders_in_use": []}
+    assert service.work.last_report("purge_expired") == purged | others
     assert service.stored("itinerary_stops") == [(1, 1, 1, 5)]
     assert_rows(violations(service.work.catalog), [])
     assert_rows(service.run(protect.purge_expired), [("accounts", 1, "blocked")])

@@ -2,14 +2,23 @@ import logging
 import random
 import re
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests import awkward
-from tests.helpers import assert_rows, land, request_rows, rows_of, write_inputs
+from tests.helpers import assert_rows, land, request_rows, rows_of, settings, write_inputs
 from tests.one_by_one import OneByOne
-from waymark.jobs.maintain import replay_request_log
+from waymark.jobs.maintain import catalog_changes, replay_request_log
+from waymark.operators import folding
+from waymark.plans.replay import WRITE_KINDS
+from waymark.plans.requests import LOGS
 from waymark.presets import DEFAULT_RUN_TIME
 from waymark.schemas import CATALOG
+from waymark.sources.table_store import RANGE_ROWS_SETTING
 from waymark.workspace import Workspace
 
+NO_ROWS = dict.fromkeys(set(CATALOG) - {"roles"}, [])
+
 
 def replay_in_runs(spark, folder, tables, runs):
     """Replay the logs run by run, check them against one request at a time, and return all statuses."""
@@ -19,10 +28,10 @@ def replay_in_runs(spark, folder, tables, runs):
         expected = []
         for log, requests in logs.items():
             land(folder / "data", log, requests + requests[:3])
-            new = [request for request in requests if (log, request["request_id"]) not in seen]
+            new = [request | {"log": log} for request in requests if (log, request["request_id"]) not in seen]
             expected += [(log, request["request_id"], request["kind"], model.apply(request)) for request in new]
-        outcome = replay_request_log(spark, data, output, back_office="admin_requests" in logs)
-        assert_rows(outcome.select("log", "request_id", "kind", "status"), expected)
+        model.end_run()
+        assert_rows(replay_request_log(spark, data, output).select("log", "request_id", "kind", "status"), expected)
         seen.update(row[:2] for row in expected)
         statuses += [row[-1] for row in expected]
     for name in CATALOG:
@@ -30,6 +39,13 @@ def replay_in_runs(spark, folder, tables, runs):
     return statuses
 
 
+@pytest.fixture
+def passes(caplog):
+    """Per pass so far: how many groups it folded, and how many there are."""
+    caplog.set_level(logging.INFO, folding.log.name)
+    return lambda: [tuple(map(int, found)) for found in re.findall(r"folds (\d+) of (\d+) groups", caplog.text)]
+
+
 def test_dense_random_logs_in_two_runs_with_late_and_redelivered_requests(spark, tmp_path):
     rng = random.Random(11)
     tables = awkward.catalog_tables(rng)
@@ -37,27 +53,75 @@ def test_dense_random_logs_in_two_runs_with_late_and_redelivered_requests(spark,
     log = [awkward.request(rng.choice, request_id, kinds) for request_id in range(240)]
     kinds = awkward.SERVICE_KINDS + awkward.BACK_OFFICE_KINDS * 4
     back_office = [awkward.back_office_request(rng.choice, request_id, kinds) for request_id in range(120)]
-    runs = [{"api_requests": log[20:150], "admin_requests": back_office}, {"api_requests": log[:30] + log[150:]}]
-    statuses = replay_in_runs(spark, tmp_path, tables, runs)
+    runs = [
+        {"api_requests": log[20:150], "admin_requests": back_office[30:]},
+        {"api_requests": log[:30] + log[150:], "admin_requests": back_office[:40]},
+    ]
+    with settings(spark, {RANGE_ROWS_SETTING: 8}):
+        statuses = replay_in_runs(spark, tmp_path, tables, runs)
     assert len(statuses) == 360
     assert {"applied", "taken", "blocked", "not_found", "unknown_site", "unknown_creator"} <= set(statuses)
+    rejects = Workspace(spark, None, str(tmp_path / "output")).rejects("replay_request_log").read()
+    assert ("superseded",) in rows_of(rejects, "reason")
 
 
-def test_later_passes_assess_only_the_requests_that_a_chain_affects(spark, tmp_path, caplog):
+@pytest.mark.parametrize(("group_size", "n_groups"), [(folding.GROUP_SIZE, 4), (200, 12)])
+def test_a_chain_through_the_whole_log_takes_few_passes(spark, tmp_path, monkeypatch, passes, group_size, n_groups):
+    monkeypatch.setattr(folding, "GROUP_SIZE", group_size)
     # The names and the password hash are made up for the test.
-    accounts = [(user_id, f"name_{user_id}", "made-up", 2) for user_id in range(200)]
-    tables = dict.fromkeys(set(CATALOG) - {"roles"}, []) | {"accounts": accounts}
-    chain = [{"kind": "rekey_user", "user_id": user_id, "new_user_id": user_id + 1} for user_id in range(199, 203)]
-    others = [{"kind": "update_user", "user_id": user_id, "role_id": 3} for user_id in range(199)]
-    with caplog.at_level(logging.INFO, "waymark.operators.timeline"):
-        statuses = replay_in_runs(spark, tmp_path, tables, [{"api_requests": request_rows(*chain, *others)}])
-    reassessed = [int(count) for count in re.findall(r"(\d+) of 203 events", caplog.text)]
-    assert set(statuses) == {"applied"} and len(reassessed) > 3 and max(reassessed) <= len(chain)
+    accounts = [(user_id, f"name_{user_id}", "made-up", 2) for user_id in (-200, *range(1, 2201))]
+    requests = [{"kind": "update_user", "user_id": user_id, "role_id": 3} for user_id in range(1, 2201)]
+    for link in range(200):
+        requests.insert(12 * link, {"kind": "rekey_user", "user_id": link - 200, "new_user_id": link - 199})
+    runs = [{"api_requests": request_rows(*requests)}]
+    assert set(replay_in_runs(spark, tmp_path, NO_ROWS | {"accounts": accounts}, runs)) == {"applied"}
+    assert passes()[0] == (n_groups, n_groups) and len(passes()) <= 4
+
+
+def test_references_that_dangle_go_to_the_first_account_that_takes_their_id(spark, tmp_path):
+    # The names and the password hash are made up for the test.
+    tables = NO_ROWS | {
+        "accounts": [(1, "twin", "made-up", 2), (2, "twin", "made-up", 2)],
+        "itineraries": [(1, "Tour", 3), (2, "Tour", 9)],
+        "sites": [(1, "Phare", *[None] * 5, 1, 8)],
+    }
+    story = [
+        ({"kind": "register", "username": "third", "password_hash": "made-up"}, "applied"),
+        ({"kind": "rekey_user", "user_id": 1, "new_user_id": 9}, "applied"),
+        ({"kind": "rekey_user", "user_id": 9, "new_user_id": 8}, "applied"),
+        ({"kind": "rekey_user", "user_id": 8, "new_user_id": 1}, "applied"),
+        ({"kind": "rekey_user", "user_id": 2, "new_user_id": 9}, "applied"),
+        ({"kind": "erase_user", "user_id": 9}, "applied"),
+        ({"kind": "update_user", "user_id": 3, "username": "twin"}, "taken"),
+        ({"kind": "erase_user", "user_id": 3}, "blocked"),
+        ({"kind": "erase_user", "user_id": 1}, "blocked"),
+    ]
+    requests, statuses = zip(*story)
+    assert replay_in_runs(spark, tmp_path, tables, [{"api_requests": request_rows(*requests)}]) == list(statuses)
+
+
+def test_the_given_logs_and_their_change_set_equal_one_request_at_a_time(spark, data_root, tmp_path, passes):
+    def given(name):
+        return pq.read_table(data_root / "sf0.01" / f"{name}.parquet").to_pylist()
+
+    model = OneByOne({name: [tuple(row.values()) for row in given(name)] for name in NO_ROWS}, DEFAULT_RUN_TIME)
+    expected = [
+        (log, request_id, model.apply(request))
+        for log in LOGS
+        for request_id, request in sorted({request["request_id"]: request for request in given(log)}.items())
+        if request["kind"] in WRITE_KINDS
+    ]
+    data, output = str(data_root / "sf0.01"), str(tmp_path)
+    assert_rows(replay_request_log(spark, data, output).select("log", "request_id", "status"), expected)
+    assert len(passes()) <= 5
+    for name in CATALOG:
+        assert_rows(Workspace(spark, data, output).catalog[name], model.rows(name))
+    assert_rows(catalog_changes(spark, data), rows_of(catalog_changes(spark, data, output, versions=(0, 1))))
 
 
 def test_each_request_sees_those_before_it(spark, tmp_path):
     # The names and the password hash are made up for the test.
-    tables = dict.fromkeys(set(CATALOG) - {"roles"}, []) | {"accounts": [(1, "anne", "made-up", 1)]}
+    tables = NO_ROWS | {"accounts": [(1, "anne", "made-up", 1)]}
     anne = {"kind": "register", "username": "anne", "password_hash": "made-up"}
     story = [
         (anne, "taken"),

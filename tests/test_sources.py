@@ -13,7 +13,8 @@ from waymark.sources.catalog import CatalogStore
 from waymark.sources.delimited import ACTIVITY_FILES, GAZETTEER_FILES, MissingColumnsError, read_delimited
 from waymark.sources.documents import append_documents, scan_documents
 from waymark.sources.snapshots import Snapshot, read_csv_text
-from waymark.sources.versions import ConcurrentWriteError, TableStore
+from waymark.sources.table_store import TableStore
+from waymark.sources.versions import ConcurrentWriteError
 
 AWKWARD_TEXTS = [
     None,
@@ -134,7 +135,7 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
 
     reopened = TableStore(spark, str(tmp_path))
     assert (reopened.read("a").count(), reopened.read("b").count()) == (1, 3)
-    in_use = {Path(file).parent.name for name in "ab" for file in reopened.read(name).inputFiles()}
+    in_use = {Path(file).parents[1].name for name in "ab" for file in reopened.read(name).inputFiles()}
     superseded = {Path(folder).name for folder in reopened.superseded()}
     assert superseded and not superseded & in_use
 

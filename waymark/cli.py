@@ -9,10 +9,24 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from waymark.jobs import analyze, audit, clean, etl, ingest, learn, load, maintain, profile, protect, publish, stream
+from waymark.jobs import (
+    analyze,
+    audit,
+    clean,
+    etl,
+    ingest,
+    learn,
+    load,
+    maintain,
+    profile,
+    protect,
+    publish,
+    stream,
+    upkeep,
+)
 from waymark.session import build_session
 
-_MODULES = (etl, ingest, clean, load, publish, maintain, protect, profile, audit, analyze, learn, stream)
+_MODULES = (etl, upkeep, ingest, clean, load, publish, maintain, protect, profile, audit, analyze, learn, stream)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -47,6 +61,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         "source": ("--source", {"help": "delimited files to read instead of the input table"}),
         "jdbc_url": ("--jdbc-url", {"help": "database that holds the staging tables"}),
         "from_snapshots": ("--from-snapshots", {"action": "store_true", "help": "don't redo earlier stages"}),
+        "trust_short_log": ("--trust-short-log", {"action": "store_true", "help": "expire on too short a log too"}),
         "back_office": (
             "--back-office",
             {

@@ -1,7 +1,8 @@
 """Applying batches of write requests to the catalogue.
 
 Each job commits the tables it changes as one version, stores its rejected requests with a reason, and
-skips the requests that an earlier run has seen. A request that lands late is applied by the next run.
+skips the requests that an earlier run has seen. A request that lands late is applied by the next run, but
+for the values that a newer request has superseded.
 """
 
 from datetime import datetime
@@ -23,23 +24,20 @@ def register_users(
 ) -> DataFrame:
     """Register new users as visitors, refusing usernames that are taken."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("register")
-    change = accounts.register_users(work.catalog, requests, as_of)
-    return work.commit("register_users", change, requests)
+    return work.apply_requests("register_users", partial(accounts.register_users, as_of=as_of), "register")
 
 
 def create_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add roles by name, refusing names that are taken."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("create_role", logs=_BACK_OFFICE)
-    return work.commit("create_roles", roles.create_roles(work.catalog, requests), requests)
+    return work.apply_requests("create_roles", roles.create_roles, "create_role", logs=_BACK_OFFICE)
 
 
 def rename_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rename roles while keeping their names unique, after adding those that wait to be created."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("create_role", "update_role", logs=_BACK_OFFICE)
-    return work.commit("rename_roles", roles.after_new_roles(work.catalog, requests, roles.rename_roles), requests)
+    plan = partial(roles.after_new_roles, plan=roles.rename_roles)
+    return work.apply_requests("rename_roles", plan, "create_role", "update_role", logs=_BACK_OFFICE)
 
 
 def create_users(
@@ -47,9 +45,8 @@ def create_users(
 ) -> DataFrame:
     """Create accounts with the role an administrator chose, after adding the roles that wait to be created."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("create_role", "create_user", logs=_BACK_OFFICE)
-    change = roles.after_new_roles(work.catalog, requests, partial(accounts.create_users, as_of=as_of))
-    return work.commit("create_users", change, requests)
+    plan = partial(roles.after_new_roles, plan=partial(accounts.create_users, as_of=as_of))
+    return work.apply_requests("create_users", plan, "create_role", "create_user", logs=_BACK_OFFICE)
 
 
 def patch_account_state(
@@ -57,8 +54,8 @@ def patch_account_state(
 ) -> DataFrame:
     """Change password hashes, set the anonymized flag, and delete or restore accounts."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("set_account_state", logs=_BACK_OFFICE)
-    return work.commit("patch_account_state", accounts.patch_account_state(work.catalog, requests, as_of), requests)
+    plan = partial(accounts.patch_account_state, as_of=as_of)
+    return work.apply_requests("patch_account_state", plan, "set_account_state", logs=_BACK_OFFICE)
 
 
 def patch_users(
@@ -66,9 +63,7 @@ def patch_users(
 ) -> DataFrame:
     """Change usernames and roles while keeping usernames unique."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("update_user")
-    change = accounts.patch_users(work.catalog, requests, as_of)
-    return work.commit("patch_users", change, requests)
+    return work.apply_requests("patch_users", partial(accounts.patch_users, as_of=as_of), "update_user")
 
 
 def soft_delete_users(
@@ -76,17 +71,13 @@ def soft_delete_users(
 ) -> DataFrame:
     """Mark accounts as deleted and keep their rows."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("delete_user")
-    change = accounts.soft_delete_users(work.catalog, requests, as_of)
-    return work.commit("soft_delete_users", change, requests)
+    return work.apply_requests("soft_delete_users", partial(accounts.soft_delete_users, as_of=as_of), "delete_user")
 
 
 def rekey_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Change account ids, in the accounts and in their sites and itineraries."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("rekey_user")
-    change = accounts.rekey_users(work.catalog, requests)
-    return work.commit("rekey_users", change, requests)
+    return work.apply_requests("rekey_users", accounts.rekey_users, "rekey_user")
 
 
 def create_sites(
@@ -94,9 +85,7 @@ def create_sites(
 ) -> DataFrame:
     """Insert the sites that providers submitted, with defaults and new ids."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("create_site")
-    change = sites.create_sites(work.catalog, requests, as_of)
-    return work.commit("create_sites", change, requests)
+    return work.apply_requests("create_sites", partial(sites.create_sites, as_of=as_of), "create_site")
 
 
 def patch_sites(
@@ -104,9 +93,7 @@ def patch_sites(
 ) -> DataFrame:
     """Apply partial site updates. Per field, the latest request wins."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("update_site")
-    change = sites.patch_sites(work.catalog, requests, as_of)
-    return work.commit("patch_sites", change, requests)
+    return work.apply_requests("patch_sites", partial(sites.patch_sites, as_of=as_of), "update_site")
 
 
 def create_itineraries(
@@ -114,33 +101,26 @@ def create_itineraries(
 ) -> DataFrame:
     """Store nested itinerary requests as headers and stops, each all or nothing."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("create_itinerary")
-    change = itineraries.create_itineraries(work.catalog, requests, as_of)
-    return work.commit("create_itineraries", change, requests)
+    plan = partial(itineraries.create_itineraries, as_of=as_of)
+    return work.apply_requests("create_itineraries", plan, "create_itinerary")
 
 
 def rename_itineraries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply itinerary updates, which can change only the name."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("update_itinerary")
-    change = itineraries.rename_itineraries(work.catalog, requests)
-    return work.commit("rename_itineraries", change, requests)
+    return work.apply_requests("rename_itineraries", itineraries.rename_itineraries, "update_itinerary")
 
 
 def delete_with_stops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete itineraries and sites for good, together with their stops."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("delete_itinerary", "delete_site")
-    change = deletion.delete_with_stops(work.catalog, requests)
-    return work.commit("delete_with_stops", change, requests)
+    return work.apply_requests("delete_with_stops", deletion.delete_with_stops, "delete_itinerary", "delete_site")
 
 
 def delete_unreferenced(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete roles and communes, but only those that nothing uses."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("delete_role", "delete_commune")
-    change = deletion.delete_unreferenced(work.catalog, requests)
-    return work.commit("delete_unreferenced", change, requests)
+    return work.apply_requests("delete_unreferenced", deletion.delete_unreferenced, "delete_role", "delete_commune")
 
 
 def replay_request_log(
@@ -148,16 +128,15 @@ def replay_request_log(
     data_dir: str,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_RUN_TIME,
-    back_office: bool = False,
+    back_office: bool = True,
 ) -> DataFrame:
     """Apply write requests of all kinds in log order, each seeing the effects of those before it.
 
-    With ``back_office``, the administrators' log is replayed after that of the service, in the same run.
+    The administrators' log, if there is one, follows that of the service, unless ``back_office`` is off.
     """
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests(*replay.WRITE_KINDS, logs=LOGS if back_office else LOGS[:1])
-    change = replay.replay(work.catalog, requests, as_of)
-    return work.commit("replay_request_log", change, requests)
+    plan, logs = partial(replay.replay, as_of=as_of), work.logs if back_office else LOGS[:1]
+    return work.apply_requests("replay_request_log", plan, *replay.WRITE_KINDS, logs=logs)
 
 
 def catalog_changes(
@@ -166,24 +145,23 @@ def catalog_changes(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_RUN_TIME,
     versions: tuple[int, int] | None = None,
-    back_office: bool | None = None,
+    back_office: bool = True,
 ) -> DataFrame:
     """Publish the net row changes between two versions of the catalogue, for audit and for copies of it.
 
     Without ``versions``, ``replay_request_log`` runs first, and the versions before and after that are
     compared. The change set is kept as the Parquet snapshot ``changes``; ``changes.apply_changes`` applies it.
-    Unless ``back_office`` says otherwise, the replay includes the administrators' log if there is one.
+    Key ranges that both versions share are not read.
     """
     output_dir = Workspace(spark, data_dir, output_dir).path("")
     if versions is None:
         load.create_catalog(spark, data_dir, output_dir)
         before = Workspace(spark, data_dir, output_dir).store.version
-        if back_office is None:
-            back_office = Workspace(spark, data_dir, output_dir).has_source("admin_requests")
         replay_request_log(spark, data_dir, output_dir, as_of, back_office)
         versions = before, Workspace(spark, data_dir, output_dir).store.version
     work = Workspace(spark, data_dir, output_dir)
-    rows = work.snapshot("changes", "parquet").overwrite(changes.change_set(*map(work.catalog_at, versions)))
+    old, new = map(work.catalog_at, versions)
+    rows = work.snapshot("changes", "parquet").overwrite(changes.change_set(old.apart_from(new), new.apart_from(old)))
     counts = {f"{table}.{change}": n for table, change, n in rows.groupBy("table_name", "change").count().collect()}
     work.report("catalog_changes", {"versions": list(versions), "n_changes": counts})
     return rows.select(*changes.SUMMARY)

@@ -1,21 +1,51 @@
 """Data protection: pseudonyms, erasure, retention and an audit of the public views."""
 
+import logging
 from datetime import datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.parsing import as_utc_text
-from waymark.plans import accounts, audits, deletion, pseudonyms
+from waymark.operators.columns import stack_tagged, union_all
+from waymark.operators.lookups import without
+from waymark.plans import accounts, audits, deletion, erasure, pseudonyms
 from waymark.plans.requests import of_kind
 from waymark.presets import DEFAULT_RUN_TIME, INACTIVITY_LIMIT
+from waymark.runtime import concurrently, materialize, measured
+from waymark.sources.catalog import REMOVED_ACCOUNTS
+from waymark.sources.outputs import Output, find_outputs
 from waymark.sources.tables import read_table
 from waymark.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+
+def _copies(work: Workspace, *tables: str) -> list[tuple[str, Output, list[str]]]:
+    """For each of the tables, the outputs and paths beyond the current catalogue that can hold its rows."""
+    outputs = list(find_outputs(work.spark, work.path("")))
+    found = (
+        (table, output, sorted(output.superseded) if output.name.startswith("catalog/") else output.paths())
+        for table in tables
+        for output in outputs
+        if erasure.can_hold(output, table)
+    )
+    return [(table, output, paths) for table, output, paths in found if paths]
+
 
 def _leftovers(work: Workspace, *tables: str) -> dict[str, list[str]]:
-    """The folders of earlier versions in which rows that were removed from these tables can still be read."""
-    return {"folders_to_expire": [path for name in tables for path in work.store.folders_with_removed_rows(name)]}
+    """The folders in which rows that were removed from these tables can still be read, and those of them in use."""
+    removed = work.store.own_table(REMOVED_ACCOUNTS)
+    marks = cache(lambda: erasure.unshared_marks(removed, work.catalog["accounts"]))
+    is_in_use = {}
+    for table, output, paths in _copies(work, *tables):
+        if table != "accounts":
+            parts = erasure.parts_with_rows(output, paths, table, work.catalog.keys_of(table))
+        else:
+            parts = [] if removed is None else erasure.parts_with_accounts(output, paths, marks())
+        is_in_use |= {output.folder.path(part): output.is_in_use(part) for part in parts}
+    return {"folders_to_expire": sorted(is_in_use), "folders_in_use": sorted(filter(is_in_use.get, is_in_use))}
 
 
 def sweep_usernames(
@@ -30,8 +60,8 @@ def sweep_usernames(
 
 def sanitize_new_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace identifiable usernames in incoming requests, before they are stored."""
-    log = read_table(spark, data_dir, "api_requests")
-    return pseudonyms.sanitize_usernames(of_kind(log, "register", "update_user"))
+    requests = read_table(spark, data_dir, "api_requests")
+    return pseudonyms.sanitize_usernames(of_kind(requests, "register", "update_user"))
 
 
 def pseudonymize_users(
@@ -39,39 +69,46 @@ def pseudonymize_users(
 ) -> DataFrame:
     """Give a pseudonym to the accounts that asked for one."""
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("anonymize_user")
-    change = pseudonyms.pseudonymize_users(work.catalog, requests, as_of)
-    return work.commit("pseudonymize_users", change, requests)
+    plan = partial(pseudonyms.pseudonymize_users, as_of=as_of)
+    return work.apply_requests("pseudonymize_users", plan, "anonymize_user")
 
 
 def erase_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Erase accounts for good and keep their sites. Creators of an itinerary are refused.
 
     The erasure is complete once the report's ``folders_to_expire`` and any export of the accounts are gone.
+    Those that it also lists as ``folders_in_use`` must first be replaced, which ``scrub_erased_users`` does.
     """
     work = Workspace(spark, data_dir, output_dir)
-    requests = work.pending_requests("erase_user")
-    outcome = work.commit("erase_users", deletion.erase_users(work.catalog, requests), requests)
+    outcome = work.apply_requests("erase_users", deletion.erase_users, "erase_user")
     work.report("erase_users", _leftovers(work, "accounts"))
     return outcome
 
 
 def expire_inactive_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_RUN_TIME,
+    trust_short_log: bool = False,
 ) -> DataFrame:
     """Soft-delete the accounts that nobody has used for three years, so that the purge takes them later.
 
-    Logins are known only as far back as the request log reaches, so check ``log_covers_limit`` in the report
-    of a trial first. Until the purge, ``patch_account_state`` can restore an account.
+    Logins are known only as far back as the request log reaches. If that is less than three years, the accounts
+    are only listed, unless ``trust_short_log``. Until the purge, ``patch_account_state`` can restore one.
     """
     work = Workspace(spark, data_dir, output_dir)
-    log = work.source("api_requests")
-    expired = work.commit("expire_inactive_users", accounts.expire_inactive_users(work.catalog, log, as_of))
-    start = F.min("requested_at")
+    requests, start = work.source("api_requests"), F.min("requested_at")
     covers_limit = (start <= F.lit(as_of - INACTIVITY_LIMIT)).eqNullSafe(True)
-    reach = log.agg(as_utc_text(start).alias("log_starts_at"), covers_limit.alias("log_covers_limit")).first()
-    work.report("expire_inactive_users", {"n_expired": expired.count(), **reach.asDict()})
-    return expired
+    reach = requests.agg(as_utc_text(start).alias("log_starts_at"), covers_limit.alias("log_covers_limit")).first()
+    change = accounts.expire_inactive_users(work.catalog, requests, as_of)
+    n_idle, commits = change.outcome.count(), reach.log_covers_limit or trust_short_log
+    if commits:
+        work.commit("expire_inactive_users", change)
+    else:
+        log.warning("The request log is too short to show who has logged in, so no account expires.")
+    work.report("expire_inactive_users", {"n_idle": n_idle, "n_expired": n_idle if commits else 0, **reach.asDict()})
+    return change.outcome
 
 
 def purge_expired(
@@ -80,6 +117,7 @@ def purge_expired(
     """Remove the accounts, sites and itineraries that were soft-deleted more than 30 days ago.
 
     The purge is complete once the report's ``folders_to_expire`` and any export of these tables are gone.
+    Those that it also lists as ``folders_in_use`` are still read by a change set, a listing or a stream.
     """
     work = Workspace(spark, data_dir, output_dir)
     effects = work.commit("purge_expired", deletion.purge_expired(work.catalog, as_of))
@@ -96,6 +134,51 @@ def purge_expired(
     return effects
 
 
+def _archive_logs(work: Workspace, scrubbed: dict[str, DataFrame], removed: DataFrame) -> dict[str, int]:
+    """Write and verify the archive of the scrubbed logs. Returns the number of requests concerned in each."""
+    n_concerned = F.count_if(F.size("removed_user_ids") > 0)
+    counted, archive = {name: measured(rows, n=n_concerned) for name, rows in scrubbed.items()}, work.archive
+    archive.replace({name: rows.drop("removed_user_ids") for name, (rows, _) in counted.items()})
+    concurrently(work.spark, {name: partial(erasure.verify, name, archive.read(name), removed) for name in scrubbed})
+    return {name: figures.get["n"] for name, (_, figures) in counted.items()}
+
+
+def scrub_erased_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Clear the usernames and password hashes of removed accounts from the request logs and from earlier outputs.
+
+    Removed are the accounts that any run has erased or purged, and those that ``erase_users`` and
+    ``purge_expired`` would remove now. The current catalogue is left to these two. The logs are written to the
+    archive. In earlier versions, change sets, rejects, listings and stream tables, cleared copies take the place
+    of the folders concerned, which the report lists as ``folders_to_expire``. Run it while no other job does.
+
+    Returns every request with the removed accounts that it concerns.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    plans = {
+        "erased": partial(deletion.erase_users, work.catalog, work.pending("erase_user").requests),
+        "purged": partial(deletion.purge_expired, work.catalog, as_of),
+    }
+    due = materialize(union_all(change.removed_accounts for change in concurrently(spark, plans).values()))
+    earlier = work.store.own_table(REMOVED_ACCOUNTS)
+    removed = due if earlier is None else due.unionByName(earlier)
+
+    n_scrubbed, folders = {}, []
+    if copies := _copies(work, "accounts"):
+        marks = erasure.unshared_marks(removed, without(work.catalog["accounts"], "user_id", due.select("user_id")))
+        scrubs = {output.name: partial(erasure.scrub_output, output, paths, marks) for _, output, paths in copies}
+        for (_, output, _), (n_rows, parts) in zip(copies, concurrently(spark, scrubs).values()):
+            n_scrubbed[output.name] = n_rows
+            folders += map(output.folder.path, parts)
+
+    scrubbed = erasure.scrub_logs({name: work.source(name) for name in work.logs}, removed)
+    n_scrubbed |= _archive_logs(work, scrubbed, removed)
+    work.report("scrub_erased_users", {"n_scrubbed": n_scrubbed, "folders_to_expire": sorted(folders)})
+    shown = "log", "request_id", "kind", "user_id", "username", "password_hash", "removed_user_ids"
+    return stack_tagged("log", scrubbed).select(*shown)
+
+
 def public_privacy_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List what the public site and itinerary views still reveal."""
     return audits.privacy_findings(Workspace(spark, data_dir, output_dir).catalog)

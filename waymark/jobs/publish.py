@@ -1,4 +1,4 @@
-"""Listings of the catalogue, and answers to batches of lookups."""
+"""Listings of the catalogue, and answers to batches of lookups. A lookup by id reads only its key's range."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +25,8 @@ def public_itineraries(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _itinerary_lookups(work: Workspace, audience: Audience) -> DataFrame:
     requests = of_kind(work.source("api_requests"), "get_itinerary")
-    wanted = views.itineraries(work.catalog, audience, ids=requests.select("parcours_id"))
+    catalog = work.catalog.narrowed("itineraries", requests)
+    wanted = views.itineraries(catalog, audience, ids=requests.select("parcours_id"))
     return views.answer(requests, wanted, "parcours_id")
 
 
@@ -47,17 +48,18 @@ def itinerary_stop_details(spark: SparkSession, data_dir: str, output_dir: str |
 def lookup_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the site lookups from the public listing."""
     work = Workspace(spark, data_dir, output_dir)
-    listing = views.public_sites(work.catalog).select(
+    requests = of_kind(work.source("api_requests"), "get_site")
+    listing = views.public_sites(work.catalog.narrowed("sites", requests)).select(
         "site_id", "nom_site", "description", "nom_commune", "nom_department", "localisation_approximative"
     )
-    return views.answer(of_kind(work.source("api_requests"), "get_site"), listing, "site_id")
+    return views.answer(requests, listing, "site_id")
 
 
 def lookup_provider_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the site lookups as for a provider, unmasked and with coordinates."""
     work = Workspace(spark, data_dir, output_dir)
     requests = of_kind(work.source("api_requests"), "get_site")
-    return views.answer(requests, views.provider_sites(work.catalog), "site_id")
+    return views.answer(requests, views.provider_sites(work.catalog.narrowed("sites", requests)), "site_id")
 
 
 def list_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def lookup_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Find the live account, with its role, behind every request that names a user id."""
     work = Workspace(spark, data_dir, output_dir)
     requests = work.source("api_requests").select("request_id", "user_id").distinct()
-    return views.answer(requests, views.users(work.catalog), "user_id")
+    return views.answer(requests, views.users(work.catalog.narrowed("accounts", requests)), "user_id")
 
 
 def lookup_logins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

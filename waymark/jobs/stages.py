@@ -18,7 +18,7 @@ from waymark.sources.catalog import seed_roles
 from waymark.sources.delimited import GAZETTEER_FILES, POI_FILES, FeedLayout, read_delimited
 from waymark.sources.documents import append_documents
 from waymark.sources.relational import Database
-from waymark.sources.versions import TableStore
+from waymark.sources.table_store import TableStore
 from waymark.workspace import Workspace
 
 SOURCES = ("pois", "activities", "labels", "gazetteer", "translations")

@@ -57,10 +57,10 @@ def strip_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType, **values: Column) -> DataFrame:
     """Exactly the schema's columns, taken from ``values``, else from ``rows``, else null."""
-    known = {name: F.col(name) for name in rows.columns if name in schema.names} | values
-    return rows.select(
-        *(known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    rows = rows.withColumns(values) if values else rows
+    known = {name: f"`{name}`" for name in rows.columns}
+    casts = (f"CAST({known.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return rows.selectExpr(*casts)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

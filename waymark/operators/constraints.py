@@ -60,3 +60,16 @@ def violations(
         for name, table in declared.items()
         for finding in _table_findings(table, stored[name], (pending or {}).get(name), stored)
     )
+
+
+def added_violations(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``violations`` of one state of the catalogue that an earlier state didn't have.
+
+    Accounts can change their id, so theirs are compared by number, and those in excess have no ``row_id``.
+    """
+
+    def found(state: Mapping[str, DataFrame]) -> DataFrame:
+        row_id = F.when(F.col("table_name") != "accounts", F.col("row_id"))
+        return violations(state).withColumn("row_id", row_id).drop("origin")
+
+    return found(after).exceptAll(found(before))

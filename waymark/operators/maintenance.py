@@ -1,32 +1,54 @@
 """Inserts and updates as set operations that turn one version of a table into the next."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.text import as_column, or_default
+from waymark.functions.text import as_column
 from waymark.operators.lookups import without
 from waymark.operators.ordering import with_position
 
 
+@dataclass(frozen=True)
+class Edit:
+    """A change to some rows of a table, so that the others need be neither read nor written.
+
+    The one-column frame ``keys`` names every row that may change, go or appear. ``apply`` takes any part of the
+    table that has those rows, keeps columns it doesn't know, and returns what becomes of that part.
+    """
+
+    keys: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+
+    def then(self, other: "Edit") -> "Edit":
+        return Edit(self.keys.union(other.keys), lambda rows: other.apply(self.apply(rows)))
+
+
 @dataclass(frozen=True)
 class Change:
-    """What a batch does to the catalogue.
+    """What a batch does to the catalogue. All of it must be committed together.
 
-    ``tables`` are next versions that must be committed together, ``outcome`` is the report for the
-    caller, and ``rejects`` are the inputs that were turned down, each with a ``reason``. ``spent_ids``
-    is the highest id given out per table, for batches in which a row can come and go again.
-    ``appended`` are rows to add to tables that otherwise stay as they are.
+    A table is replaced by one of ``tables``, or gets ``appended`` rows with new ids, or undergoes one of
+    ``edits``. ``outcome`` is the report for the caller, and ``rejects`` are the inputs that were turned down,
+    each with a ``reason``. ``spent_ids`` is the highest id given out per table, for batches in which a row can
+    come and go again. ``removed_accounts`` has the marks of the accounts that go for good.
     """
 
     tables: Mapping[str, DataFrame]
-    outcome: DataFrame
+    outcome: DataFrame | None = None
     rejects: DataFrame | None = None
     spent_ids: Mapping[str, int] | None = None
     appended: Mapping[str, DataFrame] | None = None
+    edits: Mapping[str, Edit] | None = None
+    removed_accounts: DataFrame | None = None
+
+
+def removal(key: str, gone: DataFrame) -> Edit:
+    """The edit that removes the rows whose key is in the one-column frame ``gone``."""
+    return Edit(gone, lambda rows: without(rows, key, gone))
 
 
 def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
@@ -62,7 +84,7 @@ def missing_seeds(table: DataFrame, seeds: DataFrame, unique: Sequence[str]) ->
 
 def latest_given(field: str, order: str) -> Column:
     """An aggregate: the last value of ``field`` that is not null."""
-    return F.max_by(field, F.when(F.col(field).isNotNull(), F.col(order))).alias(field)
+    return F.expr(f"max_by(`{field}`, if(`{field}` IS NULL, NULL, `{order}`)) AS `{field}`")
 
 
 def explicit(value: Column | str) -> Column:
@@ -76,14 +98,25 @@ def overlay(table: DataFrame, key: str, values: DataFrame, how: str = "left") ->
     Columns that only ``values`` has are added. With ``how="inner"`` only the touched rows come back.
     """
 
-    def updated(name: str) -> Column:
-        new = F.col(f"_new_{name}")
+    def updated(name: str) -> str:
         is_explicit = values.schema[name].dataType.simpleString().startswith("struct<explicit:")
-        return F.when(new.isNull(), F.col(name)).otherwise(new["explicit"] if is_explicit else new)
+        return f"if(`_new_{name}` IS NULL, `{name}`, `_new_{name}`{'.explicit' if is_explicit else ''}) AS `{name}`"
 
-    fields = [name for name in values.columns if name != key and name in table.columns]
-    joined = table.join(values.withColumnsRenamed({name: f"_new_{name}" for name in fields}), key, how)
-    return joined.withColumns({name: updated(name) for name in fields}).drop(*(f"_new_{name}" for name in fields))
+    renamed = {name: f"_new_{name}" for name in values.columns if name != key and name in table.columns}
+    joined = table.join(values.withColumnsRenamed(renamed), key, how)
+    names = dict.fromkeys([key, *table.columns, *values.columns])
+    return joined.selectExpr(*(updated(name) if name in renamed else f"`{name}`" for name in names))
+
+
+def patch_rows(key: str, patches: DataFrame, fields: Sequence[str], order: str = "request_id") -> Edit:
+    """The edit that applies partial updates: per row and field, the last patch that gives a value wins.
+
+    It adds ``n_applied``, the number of patches per row.
+    """
+    merged = patches.groupBy(key).agg(
+        *(latest_given(field, order) for field in fields), F.count("*").alias("n_applied")
+    )
+    return Edit(patches.select(key), lambda rows: overlay(rows, key, merged).fillna(0, "n_applied"))
 
 
 def apply_patches(
@@ -94,16 +127,10 @@ def apply_patches(
     order: str = "request_id",
     stamp: datetime | None = None,
 ) -> DataFrame:
-    """Apply partial updates: per row and field, the last patch that gives a value wins.
-
-    Adds ``n_applied``, the number of patches per row. Patched rows get ``stamp`` as their ``updated_at``.
-    """
-    merged = patches.groupBy(key).agg(
-        *(latest_given(field, order) for field in fields), F.count("*").alias("n_applied")
-    )
+    """The table after ``patch_rows``. Patched rows get ``stamp`` as their ``updated_at``."""
     if stamp is not None:
-        merged = merged.withColumn("updated_at", F.lit(stamp))
-    return overlay(table, key, merged).withColumn("n_applied", or_default("n_applied", 0))
+        patches, fields = patches.withColumn("updated_at", F.lit(stamp)), [*fields, "updated_at"]
+    return patch_rows(key, patches, fields, order).apply(table)
 
 
 def remap(table: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -1,24 +1,15 @@
-"""Keyed state along a log: an as-of join of reads with writes, and deciding events that depend on each other."""
+"""Keyed state along a log: an as-of join of reads with writes."""
 
-import logging
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from waymark.functions.parsing import floor_divide
-from waymark.functions.text import as_column
-from waymark.operators.columns import computed_once, union_all
+from waymark.operators.columns import union_all
 from waymark.operators.lookups import per_key
 from waymark.operators.maintenance import latest_given
-from waymark.runtime import discard, materialize, materialize_measured
-
-log = logging.getLogger(__name__)
-
-_FACT = ["key", "subject"]
 
 
 def _accumulate(entries: DataFrame, window: WindowSpec) -> DataFrame:
@@ -50,126 +41,3 @@ def read_as_of(reads: DataFrame, writes: DataFrame, keys: Sequence[str], span: i
         F.asc_nulls_first("position"), F.asc_nulls_last("_is_read")
     )
     return _accumulate(union_all([entries, carried_in]), in_block).where("_is_read").drop("_is_read", "_block")
-
-
-def write_of(subject: str, key: str, **measures: Column) -> Column:
-    """A write of a ``value``, ``total`` or ``peak`` to the fact that ``subject`` and the column ``key`` name."""
-    types = {"value": "struct<text: string>", "total": "bigint", "peak": "bigint"}
-    return F.struct(
-        F.lit(subject).alias("subject"),
-        F.col(key).cast("string").alias("key"),
-        *(measures.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()),
-    )
-
-
-def put(subject: str, key: str, value: Column | str) -> Column:
-    return write_of(subject, key, value=F.struct(as_column(value).cast("string")))
-
-
-def clear(subject: str, key: str) -> Column:
-    return put(subject, key, F.lit(None))
-
-
-def add(subject: str, key: str, amount: int) -> Column:
-    return write_of(subject, key, total=F.lit(amount))
-
-
-def read_of(slot: str, subject: str, key: Column | str) -> Column:
-    """A read of a fact, under a ``slot`` that tells it from the event's other reads."""
-    return F.struct(
-        F.lit(slot).alias("slot"), F.lit(subject).alias("subject"), as_column(key).cast("string").alias("key")
-    )
-
-
-def reading(slot: str, measure: str = "value.text") -> Column:
-    """An aggregate: what one event has read in a slot."""
-    return F.max(F.when(F.col("slot") == slot, F.col(measure)))
-
-
-@dataclass(frozen=True)
-class Logic:
-    """How an event is decided.
-
-    It makes the array of ``reads``, which the aggregates ``readings`` turn into columns. From those follow
-    its ``conclusions``, and from all of them its array of ``writes``. ``outcome`` names the readings and
-    conclusions that are wanted in the end.
-    """
-
-    reads: Column
-    readings: Mapping[str, Column]
-    conclusions: Mapping[str, Column]
-    writes: Column
-    outcome: Sequence[str]
-
-
-def _entries(events: DataFrame, facts: Column | str) -> DataFrame:
-    return events.select("position", F.inline_outer(facts)).where(F.col("key").isNotNull())
-
-
-def _affected(current: DataFrame, changed: DataFrame) -> DataFrame:
-    """The positions of the events that now read other facts, or read one after a write to it has changed."""
-    dirty = per_key(_entries(changed, "_dirty"), _FACT, F.min("position").alias("since"))
-    stale = _entries(current, "_reads").join(dirty, _FACT).where(F.col("position") > F.col("since"))
-    return stale.select("position").union(changed.where("_reads_anew").select("position")).distinct()
-
-
-def settle(events: DataFrame, facts: DataFrame, logic: Logic) -> DataFrame:
-    """Each event's ``position`` and outcome, as if the events were decided one at a time in that order.
-
-    ``events`` are stored and numbered densely from 0, and ``facts`` are the writes before the first. Only
-    the facts that some event reads at first are looked up there.
-
-    Each pass takes the writes of the pass before as given and lets events read the facts as of their own
-    place. An event is right as soon as those it depends on are, and the only outcomes that reproduce
-    themselves are those of deciding one at a time. After the first pass, only events whose reads may have
-    changed are assessed again, and only those that came out differently are written, beside the others.
-    """
-    n_events = events.count()
-    span = math.isqrt(n_events) + 1
-    arguments = [name for name in events.columns if name not in logic.readings]
-    state = {
-        "_reads": logic.reads, "_writes": F.coalesce(logic.writes, F.array()), "_outcome": F.struct(*logic.outcome)
-    }
-
-    def assess(some: DataFrame, writes: DataFrame, *kept: str) -> DataFrame:
-        seen = read_as_of(_entries(some, "_reads"), writes, _FACT, span).groupBy("position")
-        seen = seen.agg(*(value.alias(name) for name, value in logic.readings.items()))
-        again = some.select(*arguments, *kept, F.struct(*state).alias("_before")).join(seen, "position", "left")
-        differences = F.concat(
-            F.array_except("_writes", "_before._writes"), F.array_except("_before._writes", "_writes")
-        )
-        return again.withColumns(dict(logic.conclusions)).withColumns(state).select(
-            *arguments,
-            *kept,
-            *state,
-            differences.alias("_dirty"),
-            (F.col("_reads") != F.col("_before._reads")).alias("_reads_anew"),
-            (~F.col("_outcome").eqNullSafe(F.col("_before._outcome"))).alias("_ends_anew"),
-        )
-
-    first = events.withColumns({"_reads": logic.reads, "_writes": F.array(), "_outcome": F.lit(None)})
-    asked = facts.join(per_key(_entries(first, "_reads"), _FACT), _FACT, "left_semi")
-    measures = F.min("value").alias("value"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-    initial = materialize(per_key(asked, _FACT, *measures).withColumn("position", F.lit(-1)))
-    changed = whole = materialize(assess(first, initial))
-    current = base = changed.select(*arguments, *state, F.lit(False).alias("_is_revised"))
-    revised = base.limit(0)
-    while True:
-        due, figures = materialize_measured(_affected(current, changed), n_due=F.count("*"))
-        log.info("%d of %d events are assessed again", figures["n_due"], n_events)
-        if not figures["n_due"]:
-            return current.select("position", "_outcome.*")
-        some = materialize(current.join(due, "position", "left_semi"))
-        writes = initial.unionByName(_entries(current, "_writes"))
-        again = assess(some, writes.join(per_key(_entries(some, "_reads"), _FACT), _FACT, "left_semi"), "_is_revised")
-        again = computed_once(again).where("_is_revised OR _reads_anew OR _ends_anew OR size(_dirty) > 0")
-        layer = union_all([again.withColumn("_is_revised", F.lit(True)), revised.join(due, "position", "left_anti")])
-        used_up = [due, some] if changed is whole else [due, some, changed]
-        changed, figures = materialize_measured(layer, n_revised=F.count("*"))
-        discard(*used_up)
-        revised = changed.select(*base.columns)
-        current = base.join(revised, "position", "left_anti").unionByName(revised)
-        if figures["n_revised"] > n_events / 8:
-            current = base = materialize(current.withColumn("_is_revised", F.lit(False)))
-            discard(whole)
-            whole, revised = base, base.limit(0)

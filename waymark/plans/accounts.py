@@ -10,30 +10,19 @@ from waymark import presets
 from waymark.operators.columns import live, union_all
 from waymark.operators.dedupe import keep_first
 from waymark.operators.lookups import flag_known, matching, per_key, without
-from waymark.operators.maintenance import (
-    Change,
-    apply_patches,
-    explicit,
-    first_that_holds,
-    overlay,
-    rejected,
-    remap,
-)
+from waymark.operators.maintenance import Change, Edit, explicit, first_that_holds, overlay, remap
 from waymark.plans.names import insert_named, settle_names
-from waymark.plans.requests import (
-    STATE_FIELDS,
-    as_user_patches,
-    clears_password,
-    gives_nothing,
-    lacks_any,
-    sets,
-    sets_nothing,
-    unknown_targets,
-)
+from waymark.plans.patches import assess_patches, patch_table, refuse
+from waymark.plans.requests import STATE_FIELDS, USER_FIELDS, as_user_patches, lacks_any, sets
 from waymark.runtime import materialize
 from waymark.schemas import CATALOG
 from waymark.sources.catalog import Catalog
 
+# The tables that refer to accounts, each with its foreign key.
+_REFERENCES = {
+    name: link.column for name, table in CATALOG.items() for link in table.foreign_keys if link.parent == "accounts"
+}
+
 
 def _create_accounts(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     wanted = requests.select("request_id", "username", "password_hash", "role_id", "has_role")
@@ -64,48 +53,41 @@ def register_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Ch
     return _create_accounts(catalog, requests.withColumns({"role_id": role_id, "has_role": F.lit(has_role)}), as_of)
 
 
+def assess_user_patches(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Account updates as ``assess_patches`` gives them, checked for all but whether their username is free."""
+    patches = assess_patches(catalog, "accounts", as_user_patches(requests), USER_FIELDS)
+    patches = flag_known(patches, "role_id", catalog["roles"], "role_id", "has_role")
+    return refuse(patches, "unknown_role", F.col("role_id").isNotNull() & ~F.col("has_role")).drop("has_role")
+
+
 def patch_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Change usernames and roles. A name given up in the batch becomes free only in the next one."""
-    accounts = catalog["accounts"]
-    patches = as_user_patches(requests).select("request_id", "user_id", "username", "role_id")
-    patches = flag_known(patches, "user_id", accounts, "user_id", "has_user")
-    patches = flag_known(patches, "role_id", catalog["roles"], "role_id", "has_role")
-    status = first_that_holds(
-        {
-            "not_found": ~F.col("has_user"),
-            "empty_patch": gives_nothing("username", "role_id"),
-            "unknown_role": F.col("role_id").isNotNull() & ~F.col("has_role"),
-        }
-    )
-    held = accounts.select("username", "user_id")
-    decided = materialize(settle_names(patches.withColumn("status", status), "username", "user_id", held, "applied"))
-    applied = decided.where(F.col("status") == "applied")
-    patched = apply_patches(accounts, "user_id", applied, ["username", "role_id"], stamp=as_of)
-    outcome = patched.select("user_id", "username", "role_id", "updated_at", "n_applied")
-    return Change({"accounts": patched}, outcome, rejected(decided, "applied", ["request_id"]))
+    claim = F.when(~F.array_contains("superseded", "username"), F.col("username"))
+    patches = assess_user_patches(catalog, requests).withColumn("claim", claim)
+    decided = settle_names(patches, "claim", "user_id", catalog["accounts"].select("username", "user_id"), "applied")
+    change = patch_table(catalog, "accounts", decided, USER_FIELDS, as_of)
+    return replace(change, outcome=change.outcome.select("user_id", *USER_FIELDS, "updated_at", "n_applied"))
+
+
+def assess_state_patches(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Changes of account state as ``assess_patches`` gives them, with ``explicit`` values."""
+    values = {name: F.when(sets(name), explicit(name)) for name in STATE_FIELDS}
+    patches = assess_patches(catalog, "accounts", requests.withColumns(values), STATE_FIELDS)
+    return refuse(patches, "invalid", F.col("password_hash").isNotNull() & F.col("password_hash.explicit").isNull())
 
 
 def patch_account_state(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Set the hash, the anonymized flag and the deletion time that a request names, the last two also to null."""
-    accounts = catalog["accounts"]
-    patches = flag_known(requests, "user_id", accounts, "user_id", "has_user")
-    refusals = {"not_found": ~F.col("has_user"), "empty_patch": sets_nothing(), "invalid": clears_password()}
-    values = (F.when(sets(name), explicit(name)).alias(name) for name in STATE_FIELDS)
-    status = first_that_holds(refusals, "applied").alias("status")
-    decided = materialize(patches.select("request_id", "user_id", *values, status))
-    patched = apply_patches(accounts, "user_id", decided.where(F.col("status") == "applied"), STATE_FIELDS, stamp=as_of)
-    outcome = patched.select("user_id", *STATE_FIELDS, "updated_at", "n_applied")
-    return Change({"accounts": patched}, outcome, rejected(decided, "applied", ["request_id"]))
+    change = patch_table(catalog, "accounts", assess_state_patches(catalog, requests), STATE_FIELDS, as_of)
+    return replace(change, outcome=change.outcome.select("user_id", *STATE_FIELDS, "updated_at", "n_applied"))
 
 
 def soft_delete_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Stamp ``deleted_at``. Deleting an account again restarts its retention period."""
-    named = materialize(requests.select("user_id").distinct())
-    stamps = named.withColumns({"deleted_at": F.lit(as_of), "was_requested": F.lit(True)})
-    accounts = overlay(catalog["accounts"], "user_id", stamps).fillna(False, "was_requested")
-    outcome = accounts.select("user_id", "username", "updated_at", "deleted_at", "was_requested")
-    rejects = unknown_targets(requests, "user_id", catalog.keys_of("accounts"))
-    return Change({"accounts": accounts}, outcome, rejects)
+    patches = assess_patches(catalog, "accounts", requests.withColumn("deleted_at", F.lit(as_of)), ["deleted_at"])
+    change = patch_table(catalog, "accounts", patches, ["deleted_at"])
+    shown = "user_id", "username", "updated_at", "deleted_at", (F.col("n_applied") > 0).alias("was_requested")
+    return replace(change, outcome=change.outcome.select(*shown))
 
 
 def expire_inactive_users(
@@ -132,7 +114,15 @@ def expire_inactive_users(
     at_risk = live(accounts).where(F.col("role_id") != presets.ADMIN_ROLE_ID).select("user_id")
     expired = materialize(matching(idle, "user_id", at_risk))
     stamps = expired.select("user_id", F.lit(as_of).alias("deleted_at"))
-    return Change({"accounts": overlay(accounts, "user_id", stamps)}, expired)
+    edit = Edit(expired.select("user_id"), lambda rows: overlay(rows, "user_id", stamps))
+    return Change({}, expired, edits={"accounts": edit})
+
+
+def account_moves(catalog: Catalog, moves: DataFrame) -> dict[str, Edit]:
+    """The edits that give accounts new ids and carry those into every foreign key, from (old id, new id) rows."""
+    keys = moves.select(F.explode(F.array(*moves.columns)))
+    followers = {name: catalog.redirection(name, column, moves) for name, column in _REFERENCES.items()}
+    return {"accounts": Edit(keys, lambda rows: remap(rows, "user_id", moves))} | followers
 
 
 def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
@@ -152,16 +142,15 @@ def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
     kept = materialize(keep_first(first_per_user, ["new_user_id"], ["request_id"]))
     moves = kept.select(F.col("user_id").alias("old_user_id"), "new_user_id")
 
-    holders = {"accounts": "user_id"} | {
-        name: link.column for name, table in CATALOG.items() for link in table.foreign_keys if link.parent == "accounts"
-    }
+    holders = {"accounts": "user_id"} | _REFERENCES
     links = union_all(
         catalog[name].select(F.lit(name), CATALOG[name].key, column).toDF("table_name", "row_id", "old_user_id")
         for name, column in holders.items()
     )
     rejects = without(assessed, "request_id", kept.select("request_id")).fillna("superseded", "reason")
     return Change(
-        {name: remap(catalog[name], column, moves) for name, column in holders.items()},
+        {},
         links.join(moves, "old_user_id").select(*links.columns, "new_user_id"),
         rejects.select("request_id", "reason"),
+        edits=account_moves(catalog, moves),
     )

@@ -4,6 +4,7 @@ Stops go with their itinerary or site. A site outlives its provider. Every other
 of its parent. Keys that dangled beforehand cause nothing.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from waymark import presets
 from waymark.operators.columns import union_all
 from waymark.operators.lookups import count_children, flag_known, matching, per_key, without
-from waymark.operators.maintenance import Change, first_that_holds, rejected, remap
+from waymark.operators.maintenance import Change, Edit, first_that_holds, rejected, removal
+from waymark.plans.marks import marks_of
 from waymark.plans.requests import unknown_targets
 from waymark.runtime import materialize
 from waymark.schemas import CATALOG
@@ -24,22 +26,31 @@ def remaining_stops(stops: DataFrame, gone_itineraries: DataFrame, gone_sites: D
     return without(without(stops, "parcours_id", gone_itineraries), "site_id", gone_sites)
 
 
-def release_sites(sites: DataFrame, gone_users: DataFrame) -> DataFrame:
-    """Clear the provider of the sites whose provider is removed."""
-    return remap(sites, "prestataire_id", gone_users.withColumn("nobody", F.lit(None).cast("long")))
+def stop_removal(catalog: Catalog, gone_itineraries: DataFrame, gone_sites: DataFrame) -> Edit:
+    """The edit that leaves the ``remaining_stops``."""
+    parents = {"parcours_id": gone_itineraries, "site_id": gone_sites}
+    keys = union_all(catalog.keys_referring("itinerary_stops", column, gone) for column, gone in parents.items())
+    return Edit(keys, lambda stops: remaining_stops(stops, gone_itineraries, gone_sites))
+
+
+def _account_removal(catalog: Catalog, gone: DataFrame) -> Change:
+    """Remove accounts and clear the provider of their sites, from their stored rows."""
+    ids = gone.select("user_id")
+    release = catalog.redirection("sites", "prestataire_id", ids.withColumn("nobody", F.lit(None).cast("long")))
+    return Change({}, edits={"accounts": removal("user_id", ids), "sites": release}, removed_accounts=marks_of(gone))
 
 
 def delete_with_stops(catalog: Catalog, requests: DataFrame) -> Change:
     """Remove the requested itineraries and sites. An itinerary that loses all its stops stays."""
-    tables, gone, rejects = {}, {}, []
+    edits, rejects = {}, []
     for name, kind in (("itineraries", "delete_itinerary"), ("sites", "delete_site")):
         key = CATALOG[name].key
         asked = requests.where(F.col("kind") == kind)
-        gone[name] = materialize(matching(catalog.keys_of(name), key, per_key(asked, [key])))
-        tables[name] = without(catalog[name], key, gone[name])
-        rejects.append(unknown_targets(asked, key, catalog.keys_of(name)))
-    stops = remaining_stops(catalog["itinerary_stops"], gone["itineraries"], gone["sites"])
-    return Change({**tables, "itinerary_stops": stops}, stops, union_all(rejects))
+        stored = catalog.near(name, asked).select(key)
+        edits[name] = removal(key, materialize(matching(stored, key, per_key(asked, [key]))))
+        rejects.append(unknown_targets(asked, key, stored))
+    edits["itinerary_stops"] = stop_removal(catalog, edits["itineraries"].keys, edits["sites"].keys)
+    return Change({}, edits["itinerary_stops"].apply(catalog["itinerary_stops"]), union_all(rejects), edits=edits)
 
 
 def _assess_parent_removals(catalog: Catalog, requests: DataFrame, parent: str, child: str) -> DataFrame:
@@ -63,17 +74,18 @@ def delete_unreferenced(catalog: Catalog, requests: DataFrame) -> Change:
             for kind, (parent, child) in targets.items()
         )
     )
-    tables = {}
+    edits = {}
     for kind, (parent, _) in targets.items():
         gone = decided.where((F.col("kind") == kind) & (F.col("status") == "deleted"))
-        tables[parent] = without(catalog[parent], CATALOG[parent].key, gone.select("target_id"))
-    return Change(tables, decided, rejected(decided, "deleted", ["request_id", "kind"]))
+        edits[parent] = removal(CATALOG[parent].key, gone.select("target_id"))
+    return Change({}, decided, rejected(decided, "deleted", ["request_id", "kind"]), edits=edits)
 
 
 def erase_users(catalog: Catalog, requests: DataFrame) -> Change:
     """Remove the requested accounts and release their sites. The creator of an itinerary is refused."""
     named = requests.select("user_id").dropna().distinct()
-    named = flag_known(named, "user_id", catalog["accounts"], "user_id", "is_stored")
+    accounts = catalog.near("accounts", named)
+    named = flag_known(named, "user_id", accounts, "user_id", "is_stored")
     named = count_children(named, "user_id", catalog["itineraries"], "createur_id", "n_itineraries")
     named = count_children(named, "user_id", catalog["sites"], "prestataire_id", "n_sites")
     status = first_that_holds({"not_found": ~F.col("is_stored"), "blocked": F.col("n_itineraries") > 0}, "erased")
@@ -87,11 +99,8 @@ def erase_users(catalog: Catalog, requests: DataFrame) -> Change:
     )
     gone = decided.where(F.col("status") == "erased").select("user_id")
     per_request = requests.join(decided, "user_id", "left").fillna("not_found", "status")
-    return Change(
-        {"accounts": without(catalog["accounts"], "user_id", gone), "sites": release_sites(catalog["sites"], gone)},
-        decided,
-        rejected(per_request, "erased", ["request_id"]),
-    )
+    change = _account_removal(catalog, matching(accounts, "user_id", gone))
+    return replace(change, outcome=decided, rejects=rejected(per_request, "erased", ["request_id"]))
 
 
 def purge_expired(catalog: Catalog, as_of: datetime, retention: timedelta = presets.RETENTION) -> Change:
@@ -104,10 +113,11 @@ def purge_expired(catalog: Catalog, as_of: datetime, retention: timedelta = pres
     gone_sites = catalog["sites"].where(is_expired).select("site_id")
     itineraries, sites = catalog["itineraries"].where(~is_expired), catalog["sites"].where(~is_expired)
 
-    expired_users = catalog["accounts"].where(is_expired).select("user_id")
+    expired_users = catalog["accounts"].where(is_expired).select("user_id", "username", "password_hash")
     expired_users = materialize(count_children(expired_users, "user_id", itineraries, "createur_id", "n_blocking"))
     blocked_users = expired_users.where(F.col("n_blocking") > 0)
-    gone_users = expired_users.where(F.col("n_blocking") == 0).select("user_id")
+    change = _account_removal(catalog, expired_users.where(F.col("n_blocking") == 0))
+    gone_users = change.edits["accounts"].keys
 
     stops = flag_known(catalog["itinerary_stops"], "parcours_id", gone_itineraries, "parcours_id", "no_itinerary")
     stops = flag_known(stops, "site_id", gone_sites, "site_id", "no_site")
@@ -121,16 +131,15 @@ def purge_expired(catalog: Catalog, as_of: datetime, retention: timedelta = pres
         ("accounts", gone_users, "purged"),
         ("accounts", blocked_users, "blocked"),
     ]
-    return Change(
-        {
-            "accounts": without(catalog["accounts"], "user_id", gone_users),
-            "sites": release_sites(sites, gone_users),
-            "itineraries": itineraries,
-            "itinerary_stops": stops.where(~is_cascaded),
-        },
-        union_all(
-            rows.select(F.lit(name), CATALOG[name].key, F.lit(outcome)).toDF("table_name", "row_id", "outcome")
-            for name, rows, outcome in effects
-        ),
-        blocked_users.withColumn("reason", F.lit("blocked")),
+    outcome = union_all(
+        rows.select(F.lit(name), CATALOG[name].key, F.lit(effect)).toDF("table_name", "row_id", "outcome")
+        for name, rows, effect in effects
     )
+    edits = {
+        "accounts": change.edits["accounts"],
+        "sites": Edit(gone_sites, lambda rows: rows.where(~is_expired)).then(change.edits["sites"]),
+        "itineraries": Edit(gone_itineraries, lambda rows: rows.where(~is_expired)),
+        "itinerary_stops": stop_removal(catalog, gone_itineraries, gone_sites),
+    }
+    rejects = blocked_users.select("user_id", "n_blocking", F.lit("blocked").alias("reason"))
+    return replace(change, outcome=outcome, rejects=rejects, edits=edits)

@@ -1,14 +1,15 @@
 """Batches of new and renamed itineraries."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.lookups import flag_known, without
-from waymark.operators.maintenance import Change, apply_patches, assign_ids, first_that_holds, rejected
-from waymark.plans.requests import gives_nothing, is_incomplete_itinerary, repeats_a_site
-from waymark.runtime import materialize
+from waymark.operators.maintenance import Change, assign_ids, first_that_holds, rejected
+from waymark.plans.patches import assess_patches, patch_table
+from waymark.plans.requests import is_incomplete_itinerary, repeats_a_site
 from waymark.sources.catalog import Catalog
 
 
@@ -65,15 +66,13 @@ def create_itineraries(catalog: Catalog, requests: DataFrame, as_of: datetime) -
     )
 
 
+def assess_renames(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Itinerary updates as ``assess_patches`` gives them. Only the name can change."""
+    return assess_patches(catalog, "itineraries", requests.withColumn("nom_parcours", F.col("nom")), ["nom_parcours"])
+
+
 def rename_itineraries(catalog: Catalog, requests: DataFrame) -> Change:
-    """Apply itinerary updates. Only the name can change, and ``updated_at`` is not stamped."""
-    stored = catalog["itineraries"]
-    patches = requests.select("request_id", "parcours_id", F.col("nom").alias("nom_parcours"))
-    patches = flag_known(patches, "parcours_id", stored, "parcours_id", "is_stored")
-    status = first_that_holds(
-        {"not_found": ~F.col("is_stored"), "empty_patch": gives_nothing("nom_parcours")}, otherwise="applied"
-    )
-    decided = materialize(patches.withColumn("status", status))
-    patched = apply_patches(stored, "parcours_id", decided.where(F.col("status") == "applied"), ["nom_parcours"])
-    outcome = patched.select("parcours_id", "nom_parcours", "createur_id", "updated_at", "n_applied")
-    return Change({"itineraries": patched}, outcome, rejected(decided, "applied", ["request_id"]))
+    """Apply itinerary updates. ``updated_at`` is not stamped."""
+    change = patch_table(catalog, "itineraries", assess_renames(catalog, requests), ["nom_parcours"])
+    shown = "parcours_id", "nom_parcours", "createur_id", "updated_at", "n_applied"
+    return replace(change, outcome=change.outcome.select(*shown))

@@ -1,14 +1,16 @@
 """Replacing usernames that identify their owner."""
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark import presets
 from waymark.functions.privacy import is_identifiable, pseudonym
 from waymark.operators.lookups import flag_known
-from waymark.operators.maintenance import Change, first_that_holds, rejected
+from waymark.operators.maintenance import Change, Edit, first_that_holds
+from waymark.plans.patches import assess_patches, patch_table, refuse
 from waymark.runtime import materialize
 from waymark.sources.catalog import Catalog
 
@@ -17,41 +19,43 @@ _FIRST_NUMBER = 10_000
 _NUMBERS = 90_000
 
 
-def _rename(accounts: DataFrame, is_due: Column, as_of: datetime, prefix: str) -> DataFrame:
-    """Give due accounts their pseudonym, unless someone else has it. Adds ``status``."""
-    wanted = pseudonym("user_id", prefix)
-    squatters = accounts.where(F.col("username").startswith(f"{prefix}_") & (F.col("username") != wanted))
-    taken = materialize(squatters.select("username").distinct())
-    accounts = flag_known(accounts.withColumn("pseudonym", wanted), "pseudonym", taken, "username", "is_taken")
-    assessed = accounts.withColumn(
-        "status", first_that_holds({"kept": ~is_due, "collision": F.col("is_taken")}, otherwise="renamed")
-    )
-    is_renamed = F.col("status") == "renamed"
-    values = {"username": F.col("pseudonym"), "anonymized": F.lit(True), "updated_at": F.lit(as_of)}
-    return assessed.withColumns({name: F.when(is_renamed, new).otherwise(F.col(name)) for name, new in values.items()})
+def _taken_pseudonyms(accounts: DataFrame, prefix: str) -> DataFrame:
+    """The usernames that look like a pseudonym and aren't that of their account."""
+    is_squatter = F.col("username").startswith(f"{prefix}_") & (F.col("username") != pseudonym("user_id", prefix))
+    return materialize(accounts.where(is_squatter).select("username").distinct())
 
 
 def sweep_usernames(catalog: Catalog, as_of: datetime, prefix: str = presets.PSEUDONYM_PREFIX) -> Change:
-    """Rename every live account that is identifiable and not yet anonymized."""
-    accounts = catalog["accounts"].withColumn("identifiable", is_identifiable("username"))
-    is_due = F.col("identifiable") & F.col("deleted_at").isNull() & ~F.col("anonymized").eqNullSafe(True)
-    swept = _rename(accounts, is_due, as_of, prefix)
-    outcome = swept.select("user_id", "identifiable", "status", "username", "anonymized", "updated_at")
-    return Change({"accounts": swept}, outcome)
+    """Rename every live account that is identifiable and not yet anonymized, unless its pseudonym is taken."""
+    taken = _taken_pseudonyms(catalog["accounts"], prefix)
+    is_due = is_identifiable("username") & F.col("deleted_at").isNull() & ~F.col("anonymized").eqNullSafe(True)
+    status = first_that_holds({"kept": ~is_due, "collision": F.col("is_taken")}, otherwise="renamed")
+    values = {"username": F.col("pseudonym"), "anonymized": F.lit(True), "updated_at": F.lit(as_of)}
+
+    def sweep(accounts: DataFrame) -> DataFrame:
+        named = accounts.withColumn("pseudonym", pseudonym("user_id", prefix))
+        assessed = flag_known(named, "pseudonym", taken, "username", "is_taken")
+        assessed = assessed.withColumns({"identifiable": is_identifiable("username"), "status": status})
+        is_renamed = F.col("status") == "renamed"
+        return assessed.withColumns({name: F.when(is_renamed, values[name]).otherwise(F.col(name)) for name in values})
+
+    shown = "user_id", "identifiable", "status", "username", "anonymized", "updated_at"
+    edit = Edit(catalog["accounts"].where(is_due).select("user_id"), sweep)
+    return Change({}, sweep(catalog["accounts"]).select(*shown), edits={"accounts": edit})
 
 
 def pseudonymize_users(
     catalog: Catalog, requests: DataFrame, as_of: datetime, prefix: str = presets.PSEUDONYM_PREFIX
 ) -> Change:
-    """Rename the requested accounts, whatever their name and state."""
-    named = materialize(requests.select("user_id").dropna().distinct())
-    accounts = flag_known(catalog["accounts"], "user_id", named, "user_id", "is_requested")
-    renamed = _rename(accounts, F.col("is_requested"), as_of, prefix)
-    results = renamed.where("is_requested").select("user_id", "status", "username", "anonymized", "updated_at")
-    outcome = materialize(named.join(results, "user_id", "left").fillna("not_found", "status"))
-    per_request = requests.join(outcome.select("user_id", "status"), "user_id", "left")
-    rejects = rejected(per_request.fillna("not_found", "status"), "renamed", ["request_id"])
-    return Change({"accounts": renamed}, outcome, rejects)
+    """Rename the requested accounts, whatever their name and state. An older rename can't undo that."""
+    values = {"username": pseudonym("user_id", prefix), "anonymized": F.lit(True)}
+    patches = assess_patches(catalog, "accounts", requests.withColumns(values), list(values))
+    patches = flag_known(patches, "username", _taken_pseudonyms(catalog["accounts"], prefix), "username", "is_taken")
+    patches = refuse(patches, "collision", F.col("is_taken"))
+    change = patch_table(catalog, "accounts", patches, list(values), as_of)
+    statuses = patches.select("user_id", "status").dropna(subset="user_id").distinct().fillna("renamed", "status")
+    renamed = change.outcome.select("user_id", *values, "updated_at")
+    return replace(change, outcome=statuses.join(renamed, "user_id", "left"))
 
 
 def sanitize_usernames(requests: DataFrame, prefix: str = presets.PSEUDONYM_PREFIX) -> DataFrame:

@@ -1,10 +1,10 @@
 """Applying a log of mixed write requests with the same result as applying them one by one.
 
-``rules`` says what each kind of request checks and changes, ``decide`` works out which requests succeed,
-and ``apply`` folds those into the tables.
+``kinds`` reads a request, ``rules`` says what each kind checks and changes, ``decide`` works out which requests
+succeed, and ``apply`` turns those into edits of the tables.
 """
 
 from waymark.plans.replay.apply import replay
-from waymark.plans.replay.rules import WRITE_KINDS
+from waymark.plans.replay.kinds import WRITE_KINDS
 
 __all__ = ["WRITE_KINDS", "replay"]

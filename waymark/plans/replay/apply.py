@@ -1,119 +1,112 @@
-"""Folding the requests that succeeded into the next version of the catalogue."""
+"""Turning the requests that succeeded into edits of the catalogue's tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.columns import conform, empty_rows, union_all
-from waymark.operators.lookups import per_key, without
-from waymark.operators.maintenance import Change, apply_patches, explicit, latest_given, overlay, rejected
-from waymark.operators.ordering import with_position
-from waymark.plans.deletion import remaining_stops
+from waymark.operators.columns import conform, union_all
+from waymark.operators.lookups import matching, per_key
+from waymark.operators.maintenance import Change, Edit, removal
+from waymark.plans.accounts import account_moves
+from waymark.plans.deletion import stop_removal
 from waymark.plans.itineraries import number_stops
-from waymark.plans.replay import rules
+from waymark.plans.marks import marks_of
+from waymark.plans.patches import patching, turned_down
 from waymark.plans.replay.decide import decide
-from waymark.plans.requests import LOGS, SITE_FIELDS, STATE_FIELDS, sets
+from waymark.plans.replay.kinds import DATED, INSERTS, PATCHES, REMOVALS, is_kind
 from waymark.plans.sites import with_site_defaults
-from waymark.runtime import materialize
-from waymark.schemas import CATALOG, SOURCES, TEXT, struct_of
-from waymark.sources.catalog import Catalog
+from waymark.runtime import concurrently, materialize
+from waymark.schemas import CATALOG, STAMP
+from waymark.sources.catalog import Catalog, insertion
 
-_RENAMES = ("update_user", "anonymize_user")
 
+def _on_table(applied: DataFrame, table: str, kinds: dict[str, str]) -> DataFrame:
+    """The requests of these kinds on one table, with the row's key. An account goes by its first id."""
+    key = F.col("account") if table == "accounts" else F.coalesce("new_id", "row_id")
+    own = applied.where(is_kind(*(kind for kind in kinds if kinds[kind] == table)))
+    return own.withColumn(CATALOG[table].key, key)
 
-def _of_kind(applied: DataFrame, *kinds: str) -> DataFrame:
-    return applied.where(F.col("kind").isin(*kinds))
 
+def _removed(applied: DataFrame, table: str) -> DataFrame:
+    return _on_table(applied, table, REMOVALS).select(CATALOG[table].key)
 
-def _removed(applied: DataFrame, kind: str) -> DataFrame:
-    return _of_kind(applied, kind).select("row_id")
 
+def _created(applied: DataFrame, table: str, as_of: datetime) -> DataFrame:
+    names = dict.fromkeys(["nom_site", "nom_parcours"], F.col("nom"))
+    owners = dict.fromkeys(["prestataire_id", "createur_id"], F.col("account"))
+    rows = with_site_defaults(_on_table(applied, table, INSERTS).drop("deleted_at"), as_of)
+    return conform(rows, CATALOG[table].schema, **names, **owners)
 
-def _with_new_rows(catalog: Catalog, name: str, user_column: str, created: DataFrame) -> DataFrame:
-    """The stored rows and the created ones, each with the ``account`` that its user column means."""
-    table = CATALOG[name]
-    schema = struct_of(**{field.name: field.dataType for field in table.schema}, account=TEXT)
-    stored = catalog[name].withColumn("account", rules.stored_account(user_column))
-    return stored.unionByName(conform(created, schema, **{user_column: F.col("user_id"), table.key: F.col("row_id")}))
 
+def patch_edit(applied: DataFrame, table: str, as_of: datetime) -> Edit:
+    """What the applied requests of ``decide`` change in the rows of one table."""
+    key, fields = CATALOG[table].key, CATALOG[table].patchable
+    values = *(f"patch.{field}" for field in fields), F.when(is_kind(*DATED), F.lit(as_of)).alias("updated_at")
+    patches = _on_table(applied, table, PATCHES).select(key, "position", "superseded", *STAMP.names, *values)
+    return patching(key, patches, fields, "position", ["updated_at"])
 
-def _account_changes(applied: DataFrame, as_of: datetime) -> DataFrame:
-    """Per touched account, the last value of each field that changed, and whether it was erased."""
-    kind = F.col("kind")
-    state = {name: F.when((kind == "set_account_state") & sets(name), explicit(name)) for name in STATE_FIELDS}
-    values = {
-        "user_id": F.when(kind == "rekey_user", F.col("new_user_id")),
-        "username": F.when(kind.isin(*_RENAMES), F.col("username")),
-        "role_id": F.when(kind == "update_user", F.col("role_id")),
-        "password_hash": state["password_hash"],
-        "anonymized": state["anonymized"].when(kind == "anonymize_user", explicit(F.lit(True))),
-        "updated_at": F.when(kind.isin(*_RENAMES, "set_account_state"), F.lit(as_of)),
-        "deleted_at": state["deleted_at"].when(kind == "delete_user", explicit(F.lit(as_of))),
-        "is_erased": F.when(kind == "erase_user", True),
-    }
-    on_accounts = _of_kind(applied, *(name for name, target in rules.TARGETS.items() if target == "user_id"))
-    latest = (latest_given(name, "position") for name in values)
-    return materialize(per_key(on_accounts.withColumns(values), ["account"], *latest))
-
-
-def _follow_accounts(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
-    """Point ``column`` at the final id of the row's account, or at nobody if that was erased."""
-    joined = rows.join(changes.select("account", "user_id", "is_erased"), "account", "left")
-    return joined.withColumn(column, F.when(F.col("is_erased").isNull(), F.coalesce("user_id", column)))
-
-
-def _next_tables(catalog: Catalog, applied: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    changes = _account_changes(applied, as_of)
-    created = with_site_defaults(applied.drop("deleted_at"), as_of).withColumn("nom_parcours", F.col("nom"))
-    gone_sites, gone_itineraries = _removed(applied, "delete_site"), _removed(applied, "delete_itinerary")
-
-    registered = _of_kind(created, "register", "create_user").withColumn("account", F.col("new_account"))
-    accounts = overlay(_with_new_rows(catalog, "accounts", "user_id", registered), "account", changes)
-
-    sites = _with_new_rows(catalog, "sites", "prestataire_id", _of_kind(created, "create_site"))
-    sites = apply_patches(sites, "site_id", _of_kind(applied, "update_site"), SITE_FIELDS, "position", as_of)
-
-    new_itineraries = _of_kind(created, "create_itinerary").withColumn("parcours_id", F.col("row_id"))
-    renames = _of_kind(applied, "update_itinerary").withColumn("nom_parcours", F.col("nom"))
-    itineraries = _with_new_rows(catalog, "itineraries", "createur_id", new_itineraries)
-    itineraries = apply_patches(itineraries, "parcours_id", renames, ["nom_parcours"], "position")
-
-    new_roles = _of_kind(applied, "create_role").select(F.col("row_id").alias("role_id"), "nom_role")
-    roles = catalog["roles"].unionByName(new_roles)
-    roles = apply_patches(roles, "role_id", _of_kind(applied, "update_role"), ["nom_role"], "position")
-
-    new_stops = conform(number_stops(catalog, new_itineraries), CATALOG["itinerary_stops"].schema)
-    stops = catalog["itinerary_stops"].unionByName(new_stops)
-    return {
-        "roles": without(roles, "role_id", _removed(applied, "delete_role")),
-        "communes": without(catalog["communes"], "commune_id", _removed(applied, "delete_commune")),
-        "accounts": accounts.where(F.col("is_erased").isNull()),
-        "sites": _follow_accounts(without(sites, "site_id", gone_sites), "prestataire_id", changes),
-        "itineraries": _follow_accounts(without(itineraries, "parcours_id", gone_itineraries), "createur_id", changes),
-        "itinerary_stops": remaining_stops(stops, gone_itineraries, gone_sites),
-    }
+
+def _moves(applied: DataFrame) -> DataFrame:
+    """Each user id that stored and created rows may hold, with the final id of its account: null if that is erased.
+
+    References that dangled belong to the first account that moves to their id.
+    """
+    final_id = F.max_by(F.when(is_kind("rekey_user"), F.col("new_user_id")), "position").alias("final_id")
+    fates = per_key(applied.where(is_kind("rekey_user", "erase_user")), ["account"], final_id)
+    adopted = applied.where("is_first_holder").join(fates, "account").select("new_user_id", "final_id")
+    return materialize(fates.union(adopted).where(~F.col("account").eqNullSafe(F.col("final_id"))))
+
+
+def _erased_marks(catalog: Catalog, applied: DataFrame) -> DataFrame:
+    """The marks of all ids, usernames and hashes that the erased accounts have had."""
+    erased = _removed(applied, "accounts")
+    given = {"username": F.col("patch.username"), "password_hash": F.col("patch.password_hash.explicit")}
+    values = (F.when(is_kind(*INSERTS), F.col(name)).otherwise(value).alias(name) for name, value in given.items())
+    own = matching(applied.where(F.col("table") == "accounts"), "account", erased)
+    taken_on = own.select(F.coalesce("new_id", "row_id").alias("user_id"), *values)
+    return marks_of(union_all([matching(catalog["accounts"], "user_id", erased), taken_on]))
+
+
+def _table_edit(applied: DataFrame, table: str, as_of: datetime) -> Edit:
+    """A table's inserts, patches and removals. As ids aren't reused, that order has the effect of the log's."""
+    removed = removal(CATALOG[table].key, _removed(applied, table))
+    if table not in INSERTS.values():
+        return removed
+    return insertion(table, _created(applied, table, as_of)).then(patch_edit(applied, table, as_of)).then(removed)
+
+
+def _stop_edit(catalog: Catalog, applied: DataFrame) -> Edit:
+    created = insertion("itinerary_stops", number_stops(catalog, _on_table(applied, "itineraries", INSERTS)))
+    return created.then(stop_removal(catalog, _removed(applied, "itineraries"), _removed(applied, "sites")))
+
+
+def _spent_ids(applied: DataFrame) -> dict[str, int]:
+    taking = applied.where(is_kind(*INSERTS, "rekey_user"))
+    return dict(taking.groupBy("table").agg(F.max(F.coalesce("new_id", "new_user_id"))).collect())
 
 
 def replay(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Apply distinct write requests by ``log`` and ``request_id``, each seeing the effects of those before it.
 
     The outcome has one row per request: its kind, its ``status``, which is "applied" or the reason why
-    not, and the ``row_id`` that it created or named.
+    not, and the ``row_id`` that it created or named. As in any patch, a superseded value is only reported.
     """
-    requests = union_all([requests, empty_rows(requests.sparkSession, SOURCES["admin_requests"])])
-    in_order = [F.array_position(F.lit(list(LOGS)), F.col("log")), "request_id"]
-    numbered = with_position(rules.with_implied_arguments(requests), in_order, "position")
-    decided = materialize(numbered.join(decide(catalog, numbered), "position"))
-    is_applied = F.col("status") == "applied"
-    applied = decided.where(is_applied)
-
-    taken_id = F.when(F.col("kind") == "rekey_user", F.col("new_user_id")).otherwise(F.col("row_id"))
-    spent_ids = dict(applied.dropna(subset="id_table").groupBy("id_table").agg(F.max(taken_id)).collect())
-    row_id = F.when(is_applied | ~F.col("kind").isin(*rules.INSERTS), F.col("row_id"))
+    decided = decide(catalog, requests, as_of)
+    applied = decided.where(F.col("status") == "applied")
+    steps = {table: partial(_table_edit, applied, table, as_of) for table in REMOVALS.values()} | {
+        "itinerary_stops": partial(_stop_edit, catalog, applied),
+        "moves": lambda: account_moves(catalog, _moves(applied)),
+        "spent_ids": partial(_spent_ids, applied),
+    }
+    edits = concurrently(requests.sparkSession, steps)
+    moves, spent_ids = edits.pop("moves"), edits.pop("spent_ids")
     return Change(
-        _next_tables(catalog, applied, as_of),
-        decided.select("log", "request_id", "kind", "status", row_id.alias("row_id")),
-        rejected(decided, "applied", ["log", "request_id", "kind"]),
+        {},
+        decided.select("log", "request_id", "kind", "status", F.coalesce("new_id", "row_id").alias("row_id")),
+        turned_down(decided, ["log", "request_id", "kind"]),
         spent_ids,
+        edits=edits | {table: edits[table].then(move) for table, move in moves.items()},
+        removed_accounts=_erased_marks(catalog, applied),
     )

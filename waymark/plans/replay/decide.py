@@ -1,79 +1,116 @@
-"""Deciding all requests of a log at once, although each depends on those before it."""
+"""Deciding all requests of a log, although each depends on those before it.
+
+Only the stored rows and counts that some request names are looked up, and a request's texts and coordinates,
+which decide nothing, stay out of the passes.
+"""
+
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from waymark.functions.text import or_default
-from waymark.operators.maintenance import first_that_holds
-from waymark.operators.timeline import Logic, read_of, reading, settle
-from waymark.plans.replay import rules
+from waymark.operators.columns import empty_rows, ensure_columns, literal_rows, union_all
+from waymark.operators.folding import fact, record, settle
+from waymark.operators.ordering import with_position
+from waymark.plans.replay.kinds import INSERTS, by_kind, is_kind, spelled_out
+from waymark.plans.replay.rules import COUNTED, decide_request
+from waymark.plans.requests import LOGS
+from waymark.runtime import concurrently, materialize
+from waymark.schemas import CATALOG, FLAG, LONG, SOURCES, STAMP, TEXT, set_by, struct_of
 from waymark.sources.catalog import Catalog
 
-# What a request brings along. Its texts and coordinates decide nothing, so they stay out of the passes.
 _ARGUMENTS = [
+    *STAMP.names,
     "kind",
+    "table",
+    "row_id",
     "user_id",
     "new_user_id",
     "role_id",
     "commune_id",
-    "site_id",
-    "parcours_id",
     "username",
     "nom_role",
     "stop_sites",
+    "fields",
     "is_invalid",
-    "is_empty",
-    "repeats_a_site",
-    "id_table",
-    "new_account",
 ]
+_OUTCOME = struct_of(
+    status=TEXT, superseded=ArrayType(TEXT), new_id=LONG, account=LONG, is_first_holder=FLAG, old_nom_role=TEXT
+)
+
+
+def _last_ids(catalog: Catalog) -> list[tuple[str, int]]:
+    return [(table, catalog.last_id(table)) for table in dict.fromkeys(INSERTS.values())]
+
+
+def _stored_facts(catalog: Catalog) -> DataFrame:
+    bases = literal_rows(catalog["roles"].sparkSession, _last_ids(catalog), struct_of(table=TEXT, peak=LONG))
+    facts = [bases.select(fact("id_base", "table").alias("fact"), "peak")]
+    for name, counted in COUNTED.items():
+        table, rows = CATALOG[name], catalog.with_stamps(name)
+        stamps = F.struct(*(F.col(set_by(field)).alias(field) for field in table.patchable)).alias("set_by")
+        origins = [F.array(table.key).alias("origins")] if name == "accounts" else []
+        facts.append(rows.select(fact(name, table.key).alias("fact"), record(*counted, *origins, stamps).alias("text")))
+        for column, subject in counted.items():
+            facts.append(rows.select(fact(subject, column).alias("fact"), F.lit(1).alias("total")))
+    return union_all(facts)
 
 
-def _reads() -> Column:
-    named = [read_of(subject, subject, key) for subject, (key, _, _) in rules.READS.items()]
-    stops = F.transform(F.coalesce("stop_sites", F.array()), lambda site: read_of("stop", "site", site))
-    counts = [
-        read_of(subject, subject, rules.by_kind({kind: F.col(key)})) for subject, (key, kind) in rules.COUNTS.items()
-    ]
-    return F.concat(F.array(*named, *counts, read_of("new_user_id", "user_id", "new_user_id")), stops)
-
-
-def _readings() -> dict[str, Column]:
-    """Aggregates that turn the facts that one request has read into the columns that the rules use."""
-    slots = rules.READS.items()
-    return {
-        **{value: reading(slot) for slot, (_, value, _) in slots if value},
-        **{total: or_default(reading(slot, "total"), 0) for slot, (_, _, total) in slots if total},
-        **{subject: reading(subject, "total") for subject in rules.COUNTS},
-        "id_holder": reading("new_user_id"),
-        "id_floor": reading("new_ids", "peak"),
-        "has_unknown_stop": F.bool_or((F.col("slot") == "stop") & F.col("value.text").isNull()),
+def _contested() -> Column:
+    """The rows and names that a request may take, change or give up."""
+    return F.array(
+        F.concat("table", F.lit(":"), "row_id"),
+        F.when(is_kind("rekey_user"), fact("accounts", "new_user_id")),
+        F.when(is_kind("register", "create_user", "update_user", "anonymize_user"), fact("username", "username")),
+        F.when(is_kind("create_role", "update_role"), fact("role_name", "nom_role")),
+    )
+
+
+def _consulted() -> Column:
+    """The other facts that a request may read. A rekey asks for the itineraries that could block a later erasure."""
+    takes_id = is_kind(*INSERTS, "rekey_user")
+    counts = {
+        "delete_role": fact("n_members", "role_id"),
+        "delete_commune": fact("n_sites", "commune_id"),
+        "rekey_user": fact("n_itineraries", "new_user_id"),
     }
+    named = F.array(
+        F.when(is_kind("register", "create_user", "update_user"), fact("roles", "role_id")),
+        F.when(is_kind("create_site", "update_site"), fact("communes", "commune_id")),
+        F.when(is_kind("create_site", "create_itinerary"), fact("accounts", "user_id")),
+        F.when(is_kind("erase_user", "rekey_user"), fact("n_itineraries", "user_id")),
+        F.when(takes_id, fact("n_new", "table")),
+        F.when(takes_id, fact("id_base", "table")),
+        by_kind(counts),
+    )
+    return F.concat(named, F.transform(F.coalesce("stop_sites", F.array()), lambda site: fact("sites", site)))
 
 
-def _row_id(catalog: Catalog) -> Column:
-    """The id of the row that a request acts on, or of the one it would create."""
-    last_ids = {kind: catalog.last_id(table) for kind, table in rules.INSERTS.items()}
-    next_ids = {kind: F.greatest(F.lit(last), "id_floor") + F.col("n_new_ids") + 1 for kind, last in last_ids.items()}
-    return rules.by_kind(next_ids | {kind: F.col(argument) for kind, argument in rules.TARGETS.items()})
+def _concerns_new_row(catalog: Catalog) -> Column:
+    """Whether a request creates a row or names one to come, which depends on every insert before it."""
+    last_id = F.create_map(*(F.lit(part) for entry in _last_ids(catalog) for part in entry))[F.col("table")]
+    return is_kind(*INSERTS) | (F.col("row_id") > last_id)
 
 
-def decide(catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """Per ``position`` of the log: its ``status``, its ``row_id`` and the ``account`` of its user id.
+def decide(catalog: Catalog, requests: DataFrame, as_of: datetime) -> DataFrame:
+    """The distinct requests, stored and ``spelled_out``, with their ``position`` in the logs and their outcome.
 
-    ``requests`` has the implied arguments and a dense ``position`` from 0.
+    That is their ``status``, their ``superseded`` fields, the ``new_id`` of a row they create, and the first id
+    of the ``account`` that they name. A rekey tells whether it is the first to hold its new id, and the
+    rename of a role which name that had.
     """
-    rule_of = rules.rules()
-    status = rules.by_kind({kind: first_that_holds(rule.refusals, "applied") for kind, rule in rule_of.items()})
-    effects = rules.by_kind({kind: F.array(*rule.effects) for kind, rule in rule_of.items() if rule.effects})
-    logic = Logic(
-        reads=F.filter(_reads(), lambda read: read["key"].isNotNull()),
-        readings=_readings(),
-        conclusions={"status": status, "row_id": _row_id(catalog)},
-        writes=F.when(F.col("status") == "applied", effects),
-        outcome=["status", "row_id", "account"],
+    spark = requests.sparkSession
+    requests = union_all([ensure_columns(requests, {"log": LOGS[0]}), empty_rows(spark, SOURCES["admin_requests"])])
+    in_order = [F.array_position(F.lit(list(LOGS)), F.col("log")), "request_id"]
+    described = spelled_out(requests, as_of).withColumns(
+        {"event": record(*_ARGUMENTS), "contested": _contested(), "consulted": _consulted()}
     )
-    # At first a user id means the stored account. A stored account can turn up under another id only
-    # through a rekey, so these first reads cover every stored fact that any later pass needs.
-    events = requests.select("position", *_ARGUMENTS, rules.stored_account("user_id").alias("account"))
-    return settle(events, rules.stored_facts(catalog), logic)
+    steps = {"log": partial(with_position, described, in_order, "position"), "facts": partial(_stored_facts, catalog)}
+    numbered, stored = concurrently(spark, steps).values()
+
+    links = F.array_append("contested", F.when(_concerns_new_row(catalog), "new rows")).alias("links")
+    events = numbered.select("position", "event", F.concat("contested", "consulted").alias("facts"), links)
+    outcomes = settle(events, stored, decide_request, _OUTCOME)
+    return materialize(numbered.drop("event", "contested", "consulted").join(outcomes, "position"))

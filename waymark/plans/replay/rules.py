@@ -1,279 +1,210 @@
-"""What each kind of write request needs to know, when it is refused, and what it changes.
-
-The state that requests depend on is a set of facts, each named by a subject and a key:
-
-=============  ===========  ===============================
-subject        key          value or total
-=============  ===========  ===============================
-role           role id      its name
-role_name      name         the role that has it
-commune        commune id   that it exists
-user_id        user id      the account that has it
-username       username     the account that has it
-account        account      its username
-account_role   account      its role id
-site           site id      its commune id
-itinerary      its id       the account that created it
-n_members      role id      accounts with the role
-n_sites        commune id   sites in the commune
-n_itineraries  account      itineraries that it created
-new_ids        table name   ids given out so far
-=============  ===========  ===============================
-
-An account is known by where it came from, such as ``stored:7`` or ``api_requests:42``, as its id can change.
+"""When each kind of write request is refused, and which facts it changes otherwise.
+
+=============  ==========  ===================================================================
+subject        key         fact
+=============  ==========  ===================================================================
+a table        row id      the few columns that decide anything, and the stamps; false if gone
+role_name      name        total: the roles that have it
+username       username    total: the accounts that have it
+n_members      role id     total: the accounts with the role
+n_sites        commune id  total: the sites in the commune
+n_itineraries  user id     total: the itineraries stored or created under this first id
+n_new          table       total: the ids given out so far
+id_base        table       peak: the id from which those are counted
+=============  ==========  ===================================================================
+
+A new id is thus a place in a count, which groups of requests can add up without waiting for each other. As
+an account's id can change, others refer to it by its ``origins``: its first id, and any id that dangled in
+stored itineraries until the account moved there.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from waymark import presets
-from waymark.functions.privacy import pseudonym
-from waymark.functions.text import as_column
-from waymark.operators.columns import union_all
-from waymark.operators.timeline import add, clear, put, write_of
-from waymark.plans import requests as arguments
-from waymark.plans.roles import role_facts, role_renaming
-from waymark.sources.catalog import Catalog
-
-# The table that each kind of request inserts into.
-INSERTS = {
-    "register": "accounts",
-    "create_user": "accounts",
-    "create_role": "roles",
-    "create_site": "sites",
-    "create_itinerary": "itineraries",
-}
+import sys
+from collections import defaultdict
+from typing import Any
 
-# The argument that names the row that each other kind acts on.
-TARGETS = {
-    "update_user": "user_id",
-    "delete_user": "user_id",
-    "anonymize_user": "user_id",
-    "erase_user": "user_id",
-    "rekey_user": "user_id",
-    "set_account_state": "user_id",
-    "update_role": "role_id",
-    "delete_role": "role_id",
-    "update_site": "site_id",
-    "delete_site": "site_id",
-    "delete_commune": "commune_id",
-    "update_itinerary": "parcours_id",
-    "delete_itinerary": "parcours_id",
-}
+from pyspark import cloudpickle
 
-WRITE_KINDS = (*INSERTS, *TARGETS)
-
-# Per subject: the request's column that is its key, and the columns that receive its value and its total.
-READS = {
-    "role": ("role_id", "role", None),
-    "role_name": ("nom_role", "role_holder", None),
-    "commune": ("commune_id", "commune", None),
-    "user_id": ("user_id", "account", None),
-    "username": ("username", "name_holder", None),
-    "account": ("account", "old_username", None),
-    "account_role": ("account", "old_role", None),
-    "site": ("site_id", "old_commune", None),
-    "itinerary": ("parcours_id", "creator", None),
-    "new_ids": ("id_table", None, "n_new_ids"),
-}
+from waymark.operators.folding import Facts
+
+# Tasks carry this module with them, so executors don't need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Per count: its key, and the one kind that reads it. Counts change often, and would unsettle other readers.
-COUNTS = {
-    "n_members": ("role_id", "delete_role"),
-    "n_sites": ("commune_id", "delete_commune"),
-    "n_itineraries": ("account", "erase_user"),
+# Per table: the columns whose values are counted, and the subject of each count.
+COUNTED = {
+    "roles": {"nom_role": "role_name"},
+    "accounts": {"username": "username", "role_id": "n_members"},
+    "communes": {},
+    "sites": {"commune_id": "n_sites"},
+    "itineraries": {"createur_id": "n_itineraries"},
 }
 
 
-@dataclass(frozen=True)
-class Rule:
-    """The first of ``refusals`` that holds rejects a request. Otherwise its ``effects`` take place."""
-
-    refusals: Mapping[str, Column]
-    effects: list[Column] = field(default_factory=list)
-
-
-def by_kind(values: Mapping[str, Column]) -> Column:
-    """The value that goes with the request's kind, or null."""
-    (kind, value), *others = values.items()
-    choice = F.when(F.col("kind") == kind, value)
-    for kind, value in others:
-        choice = choice.when(F.col("kind") == kind, value)
-    return choice
-
-
-def stored_account(user_id: str) -> Column:
-    return F.concat(F.lit("stored:"), F.col(user_id).cast("string"))
-
-
-def new_account() -> Column:
-    return F.concat_ws(":", "log", "request_id")
-
-
-def _only_if(condition: Column, *effects: Column) -> list[Column]:
-    return [F.when(condition, effect) for effect in effects]
-
-
-def stored_facts(catalog: Catalog) -> DataFrame:
-    """The facts before the first request."""
-    accounts = catalog["accounts"].withColumn("account", stored_account("user_id"))
-    itineraries = catalog["itineraries"].withColumn("account", stored_account("createur_id"))
-    sources = [
-        (catalog["roles"], role_facts("role_id")),
-        (catalog["communes"], [put("commune", "commune_id", "commune_id")]),
-        (accounts, _account_facts("user_id", "account")),
-        (catalog["sites"], _site_facts("site_id")),
-        (itineraries, _itinerary_facts("parcours_id")),
-    ]
-    return union_all(rows.select(F.inline(F.array(*facts))) for rows, facts in sources)
-
-
-def _account_facts(user_id: str, account: str) -> list[Column]:
-    return [
-        put("user_id", user_id, account),
-        put("username", "username", account),
-        put("account", account, "username"),
-        put("account_role", account, "role_id"),
-        add("n_members", "role_id", 1),
-    ]
-
-
-def _site_facts(site_id: str) -> list[Column]:
-    return [put("site", site_id, "commune_id"), add("n_sites", "commune_id", 1)]
-
-
-def _itinerary_facts(parcours_id: str) -> list[Column]:
-    return [put("itinerary", parcours_id, "account"), add("n_itineraries", "account", 1)]
-
-
-def with_implied_arguments(requests: DataFrame) -> DataFrame:
-    """Spell out the username and role that a request asks for, and what can be told from it alone."""
-    patches = arguments.as_user_patches(requests.withColumn("given", F.struct("username", "role_id")))
-    username = by_kind(
-        dict.fromkeys(["register", "create_user"], F.col("given.username"))
-        | {"update_user": F.col("username"), "anonymize_user": pseudonym("user_id")}
-    )
-    role_id = by_kind(
-        dict.fromkeys(["create_user", "update_role", "delete_role"], F.col("given.role_id"))
-        | {"register": F.lit(presets.VISITOR_ROLE_ID), "update_user": F.col("role_id")}
-    )
-    spelled = arguments.as_site_values(patches).withColumns({"username": username, "role_id": role_id})
-    is_invalid = {
-        "register": arguments.lacks_any("username", "password_hash"),
-        "create_user": arguments.lacks_any("username", "password_hash", "role_id"),
-        "set_account_state": arguments.clears_password(),
-        "create_role": arguments.lacks_any("nom_role"),
-        "rekey_user": arguments.lacks_any("new_user_id"),
-        "create_site": arguments.lacks_any("nom", "commune_id"),
-        "create_itinerary": arguments.is_incomplete_itinerary(),
-    }
-    is_empty = {
-        "update_user": arguments.gives_nothing("username", "role_id"),
-        "set_account_state": arguments.sets_nothing(),
-        "update_site": arguments.gives_nothing(*arguments.SITE_FIELDS),
-        "update_itinerary": arguments.gives_nothing("nom"),
-    }
-    id_tables = {kind: F.lit(table) for kind, table in (INSERTS | {"rekey_user": "accounts"}).items()}
-    return spelled.drop("given").withColumns(
-        {
-            "is_invalid": by_kind(is_invalid),
-            "is_empty": by_kind(is_empty),
-            "repeats_a_site": arguments.repeats_a_site(),
-            "stop_sites": by_kind({"create_itinerary": F.col("stops.site_id")}),
-            "id_table": by_kind(id_tables),
-            "new_account": by_kind(dict.fromkeys(["register", "create_user"], new_account())),
-        }
-    )
-
-
-def rules() -> dict[str, Rule]:
-    """The rule of each kind, over its arguments, what it has read, and the ``row_id`` it would create."""
-
-    def absent(name: str) -> Column:
-        return F.col(name).isNull()
-
-    def unknown(argument: str, found: str) -> Column:
-        return ~absent(argument) & absent(found)
-
-    no_account = {"not_found": absent("account")}
-    invalid, empty_patch = {"invalid": F.col("is_invalid")}, {"empty_patch": F.col("is_empty")}
-    name_is_taken = F.col("name_holder") != F.col("account")
-    count_new_id = add("new_ids", "id_table", 1)
-    rename = _only_if(
-        F.col("username") != F.col("old_username"),
-        clear("username", "old_username"),
-        put("username", "username", "account"),
-        put("account", "account", "username"),
-    )
-    change_role = _only_if(
-        ~absent("role_id"),
-        add("n_members", "old_role", -1),
-        add("n_members", "role_id", 1),
-        put("account_role", "account", "role_id"),
-    )
-    return {
-        "register": Rule(
-            invalid | {"unknown_role": absent("role"), "taken": ~absent("name_holder")},
-            [*_account_facts("row_id", "new_account"), count_new_id],
-        ),
-        "create_user": Rule(
-            invalid | {"taken": ~absent("name_holder"), "unknown_role": absent("role")},
-            [*_account_facts("row_id", "new_account"), count_new_id],
-        ),
-        "set_account_state": Rule(no_account | empty_patch | invalid),
-        "update_user": Rule(
-            no_account | empty_patch | {"unknown_role": unknown("role_id", "role"), "taken": name_is_taken},
-            rename + change_role,
-        ),
-        "delete_user": Rule(no_account),
-        "anonymize_user": Rule(no_account | {"collision": name_is_taken}, rename),
-        "erase_user": Rule(
-            no_account | {"blocked": F.col("n_itineraries") > 0},
-            [clear("user_id", "user_id"), clear("username", "old_username"), add("n_members", "old_role", -1)],
-        ),
-        "rekey_user": Rule(
-            no_account | invalid | {"taken": ~absent("id_holder")},
-            [
-                clear("user_id", "user_id"),
-                put("user_id", "new_user_id", "account"),
-                # Later registrations are numbered after this id.
-                write_of("new_ids", "id_table", peak=F.col("new_user_id") - F.col("n_new_ids")),
-            ],
-        ),
-        "create_role": Rule(invalid | {"taken": ~absent("role_holder")}, [*role_facts("row_id"), count_new_id]),
-        "update_role": Rule(*role_renaming("role", "role_holder")),
-        "delete_role": Rule(
-            {"not_found": absent("role"), "blocked": F.col("n_members") > 0},
-            [clear("role", "role_id"), clear("role_name", "role")],
-        ),
-        "create_site": Rule(
-            invalid | {"unknown_commune": absent("commune"), "unknown_provider": unknown("user_id", "account")},
-            [*_site_facts("row_id"), count_new_id],
-        ),
-        "update_site": Rule(
-            {"not_found": absent("old_commune")} | empty_patch | {"unknown_commune": unknown("commune_id", "commune")},
-            _only_if(~absent("commune_id"), add("n_sites", "old_commune", -1), *_site_facts("site_id")),
-        ),
-        "delete_site": Rule(
-            {"not_found": absent("old_commune")}, [clear("site", "site_id"), add("n_sites", "old_commune", -1)]
-        ),
-        "delete_commune": Rule(
-            {"not_found": absent("commune"), "blocked": F.col("n_sites") > 0}, [clear("commune", "commune_id")]
-        ),
-        "create_itinerary": Rule(
-            {
-                **invalid,
-                "unknown_creator": absent("account"),
-                "unknown_site": F.col("has_unknown_stop"),
-                "repeated_site": F.col("repeats_a_site"),
-            },
-            [*_itinerary_facts("row_id"), count_new_id],
-        ),
-        "update_itinerary": Rule({"not_found": absent("creator")} | empty_patch),
-        "delete_itinerary": Rule(
-            {"not_found": absent("creator")}, [clear("itinerary", "parcours_id"), add("n_itineraries", "creator", -1)]
-        ),
-    }
+class _Refused(Exception):
+    pass
+
+
+def _require(condition: object, reason: str) -> None:
+    if not condition:
+        raise _Refused(reason)
+
+
+class _Decision:
+    """One request before the facts. The public methods are the kinds of request."""
+
+    def __init__(self, facts: Facts, request: dict[str, Any]):
+        self.facts, self.given = facts, defaultdict(lambda: None, request)
+        self.table, self.row_id = self.given["table"], self.given["row_id"]
+        self.outcome: dict[str, Any] = {"status": "applied", "superseded": []}
+
+    def _find(self, table: str, key: int | None, reason: str = "not_found") -> dict[str, Any]:
+        row = self.facts.get(table, key)
+        _require(isinstance(row, dict), reason)
+        if table == "accounts":
+            self.outcome["account"] = row["origins"][0]
+        return row
+
+    def _count(self, row: dict[str, Any], amount: int) -> None:
+        for column, subject in COUNTED[self.table].items():
+            if column in row:
+                self.facts.add(subject, row[column], amount)
+
+    def _insert(self, **row: Any) -> None:
+        self.facts.add("n_new", self.table, 1)
+        new_id = self.outcome["new_id"] = self.facts.peak("id_base", self.table) + self.facts.total("n_new", self.table)
+        if self.table == "accounts":
+            row["origins"], self.outcome["account"] = [new_id], new_id
+        self.facts.put(self.table, new_id, row)
+        self._count(row, 1)
+
+    def _remove(self, row: dict[str, Any], n_blocking: int = 0) -> None:
+        _require(n_blocking <= 0, "blocked")
+        self.facts.put(self.table, self.row_id, False)
+        self._count(row, -1)
+
+    def _is_newer(self, stamp: dict[str, Any]) -> bool:
+        order = "request_id" if stamp["log"] == self.given["log"] else "requested_at"
+        return stamp[order] > self.given[order]
+
+    def _target(self) -> dict[str, Any]:
+        """The row that the request names, which a patch must give something to."""
+        row = self._find(self.table, self.row_id)
+        _require(self.given["fields"] != [], "empty_patch")
+        return row
+
+    def _patch(self, row: dict[str, Any], unique: str | None = None, reason: str = "taken") -> None:
+        """Set the given fields, but for those that a newer request has set in an earlier run."""
+        given, stamps = self.given["fields"], row.get("set_by", {})
+        superseded = [field for field in given if field in stamps and self._is_newer(stamps[field])]
+        counted = (field for field in COUNTED[self.table] if field in given and field not in superseded)
+        values = {field: self.given[field] for field in counted if self.given[field] != row.get(field)}
+        _require(unique not in values or self._is_free(unique), reason)
+        self.outcome["superseded"] = superseded
+        if values:
+            self.facts.put(self.table, self.row_id, row | values)
+            self._count({field: old for field, old in row.items() if field in values}, -1)
+            self._count(values, 1)
+
+    def _is_free(self, column: str) -> bool:
+        return self.facts.total(COUNTED[self.table][column], self.given[column]) <= 0
+
+    def _check_valid(self) -> None:
+        _require(not self.given["is_invalid"], "invalid")
+
+    def _check_parent(self, table: str, argument: str, reason: str) -> None:
+        if self.given[argument] is not None:
+            self._find(table, self.given[argument], reason)
+
+    def register(self) -> None:
+        self._check_valid()
+        self._check_parent("roles", "role_id", "unknown_role")
+        self.create_user()
+
+    def create_user(self) -> None:
+        self._check_valid()
+        _require(self._is_free("username"), "taken")
+        self._check_parent("roles", "role_id", "unknown_role")
+        self._insert(username=self.given["username"], role_id=self.given["role_id"])
+
+    def update_user(self) -> None:
+        account = self._target()
+        self._check_parent("roles", "role_id", "unknown_role")
+        self._patch(account, "username")
+
+    def anonymize_user(self) -> None:
+        self._patch(self._target(), "username", "collision")
+
+    def set_account_state(self) -> None:
+        account = self._target()
+        self._check_valid()
+        self._patch(account)
+
+    def erase_user(self) -> None:
+        account = self._target()
+        self._remove(account, sum(self.facts.total("n_itineraries", origin) for origin in account["origins"]))
+
+    def rekey_user(self) -> None:
+        account, new_id = self._target(), self.given["new_user_id"]
+        self._check_valid()
+        holder = self.facts.get("accounts", new_id)
+        _require(not holder, "taken")
+        self.outcome["is_first_holder"] = holder is None
+        if holder is None and self.facts.total("n_itineraries", new_id) > 0:
+            account["origins"].append(new_id)
+        self.facts.put("accounts", self.row_id, False)
+        self.facts.put("accounts", new_id, account)
+        self.facts.raise_to("id_base", "accounts", new_id - self.facts.total("n_new", "accounts"))
+
+    def create_role(self) -> None:
+        self._check_valid()
+        _require(self._is_free("nom_role"), "taken")
+        self._insert(nom_role=self.given["nom_role"])
+
+    def update_role(self) -> None:
+        role = self._find("roles", self.row_id)
+        self.outcome["old_nom_role"] = role["nom_role"]
+        self._check_valid()
+        self._patch(role, "nom_role")
+
+    def delete_role(self) -> None:
+        self._remove(self._target(), self.facts.total("n_members", self.row_id))
+
+    def delete_commune(self) -> None:
+        self._remove(self._target(), self.facts.total("n_sites", self.row_id))
+
+    def create_site(self) -> None:
+        self._check_valid()
+        self._check_parent("communes", "commune_id", "unknown_commune")
+        self._check_parent("accounts", "user_id", "unknown_provider")
+        self._insert(commune_id=self.given["commune_id"])
+
+    def update_site(self) -> None:
+        site = self._target()
+        self._check_parent("communes", "commune_id", "unknown_commune")
+        self._patch(site)
+
+    def create_itinerary(self) -> None:
+        self._check_valid()
+        self._check_parent("accounts", "user_id", "unknown_creator")
+        stops = self.given["stop_sites"] or []
+        for site_id in stops:
+            self._find("sites", site_id, "unknown_site")
+        _require(len(set(stops)) == len(stops), "repeated_site")
+        self._insert(createur_id=self.outcome["account"])
+
+    def update_itinerary(self) -> None:
+        self._patch(self._target())
+
+    def delete_itinerary(self) -> None:
+        self._remove(self._target())
+
+    delete_user, delete_site = update_itinerary, delete_itinerary
+
+
+def decide_request(facts: Facts, request: dict[str, Any]) -> dict[str, Any]:
+    """The outcome of a request, whose effects on the facts take place unless its ``status`` is a refusal."""
+    decision = _Decision(facts, request)
+    try:
+        getattr(decision, request["kind"])()
+    except _Refused as refusal:
+        decision.outcome["status"] = str(refusal)
+    return decision.outcome

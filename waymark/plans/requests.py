@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import empty_as_null
+from waymark.schemas import CATALOG
 
-SITE_FIELDS = ["nom_site", "description", "commune_id", "est_activite", "est_lieu", "latitude", "longitude"]
+SITE_FIELDS = list(CATALOG["sites"].patchable)
+USER_FIELDS = ["username", "role_id"]
 STATE_FIELDS = ["password_hash", "anonymized", "deleted_at"]
 
 # The calls to the service come first, then those of the back office. A request id orders its own log only.
@@ -42,10 +44,6 @@ def sets(field: str) -> Column:
     return F.array_contains("set_fields", field).eqNullSafe(True)
 
 
-def sets_nothing() -> Column:
-    return ~F.greatest(*map(sets, STATE_FIELDS))
-
-
 def clears_password() -> Column:
     return sets("password_hash") & F.col("password_hash").isNull()
 

@@ -3,16 +3,18 @@
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.maintenance import Change, apply_patches, first_that_holds, rejected
-from waymark.operators.ordering import with_position
-from waymark.operators.timeline import Logic, clear, put, read_of, reading, settle
+from waymark.operators.columns import union_all
+from waymark.operators.maintenance import Change, first_that_holds
 from waymark.plans.names import insert_named
+from waymark.plans.patches import turned_down
+from waymark.plans.replay.apply import patch_edit
+from waymark.plans.replay.decide import decide
 from waymark.plans.requests import lacks_any
-from waymark.runtime import materialize
-from waymark.sources.catalog import Catalog
+from waymark.presets import DEFAULT_RUN_TIME
+from waymark.sources.catalog import Catalog, insertion
 
 
 def create_roles(catalog: Catalog, requests: DataFrame) -> Change:
@@ -27,40 +29,18 @@ def after_new_roles(catalog: Catalog, requests: DataFrame, plan: Callable[[Catal
     """Create the requested roles, then apply ``plan`` to the other requests, as one change with the plan's outcome."""
     creates_role = F.col("kind") == "create_role"
     created = create_roles(catalog, requests.where(creates_role))
-    roles = catalog["roles"].unionByName(created.appended["roles"].select(*catalog["roles"].columns))
-    change = plan(catalog.with_tables(roles=roles), requests.where(~creates_role))
-    return replace(change, tables={"roles": roles, **change.tables}, rejects=created.rejects.union(change.rejects))
-
-
-def role_facts(role_id: str) -> list[Column]:
-    """The writes that tie a role and its ``nom_role`` to each other."""
-    return [put("role", role_id, "nom_role"), put("role_name", "nom_role", role_id)]
-
-
-def role_renaming(old_name: str, holder: str) -> tuple[dict[str, Column], list[Column]]:
-    """The refusals and the writes of a rename that has read the role's name and the holder of the new one."""
-    refusals = {
-        "not_found": lacks_any(old_name),
-        "invalid": lacks_any("nom_role"),
-        "taken": F.col(holder) != F.col("role_id").cast("string"),
-    }
-    gives_up_name = F.col("nom_role") != F.col(old_name)
-    return refusals, [F.when(gives_up_name, clear("role_name", old_name)), *role_facts("role_id")]
+    edit = insertion("roles", created.appended["roles"])
+    change = plan(catalog.with_tables(roles=edit.apply(catalog.with_stamps("roles"))), requests.where(~creates_role))
+    edits = dict(change.edits or {})
+    edits["roles"] = edit.then(edits["roles"]) if "roles" in edits else edit
+    return replace(change, edits=edits, rejects=union_all([created.rejects, change.rejects]))
 
 
 def rename_roles(catalog: Catalog, requests: DataFrame) -> Change:
-    """Rename roles from (request_id, role_id, nom_role) rows as if one at a time: a name given up is free again."""
-    asked = with_position(requests.select("request_id", "role_id", "nom_role"), ["request_id"], "position")
-    refusals, writes = role_renaming("old_nom_role", "holder")
-    is_renamed = F.col("status") == "renamed"
-    logic = Logic(
-        reads=F.array(read_of("role", "role", "role_id"), read_of("name", "role_name", "nom_role")),
-        readings={"old_nom_role": reading("role"), "holder": reading("name")},
-        conclusions={"status": first_that_holds(refusals, "renamed")},
-        writes=F.when(is_renamed, F.array(*writes)),
-        outcome=["status", "old_nom_role"],
-    )
-    facts = catalog["roles"].select(F.inline(F.array(*role_facts("role_id"))))
-    decided = materialize(asked.join(settle(asked, facts, logic), "position").drop("position"))
-    roles = apply_patches(catalog["roles"], "role_id", decided.where(is_renamed), ["nom_role"])
-    return Change({"roles": roles}, decided, rejected(decided, "renamed", ["request_id"]))
+    """Apply requests of the kind "update_role" as if one at a time: a name given up is free again."""
+    # Roles have no dates, so any run time will do.
+    decided = decide(Catalog.of(requests.sparkSession, roles=catalog.with_stamps("roles")), requests, DEFAULT_RUN_TIME)
+    edit = patch_edit(decided.where(F.col("status") == "applied"), "roles", DEFAULT_RUN_TIME)
+    outcome = decided.select("request_id", "role_id", "nom_role", "status", "old_nom_role")
+    rejects = turned_down(decided, ["request_id"])
+    return Change({}, outcome.replace("applied", "renamed", "status"), rejects, edits={"roles": edit})

@@ -1,14 +1,15 @@
 """Batches of new and changed sites."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.lookups import flag_known
-from waymark.operators.maintenance import Change, apply_patches, assign_ids, first_that_holds, rejected
-from waymark.plans.requests import SITE_FIELDS, as_site_values, gives_nothing, lacks_any
-from waymark.runtime import materialize
+from waymark.operators.maintenance import Change, assign_ids, first_that_holds, rejected
+from waymark.plans.patches import assess_patches, patch_table, refuse
+from waymark.plans.requests import SITE_FIELDS, as_site_values, lacks_any
 from waymark.sources.catalog import Catalog
 
 
@@ -55,25 +56,14 @@ def create_sites(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chan
 
 
 def assess_site_patches(catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """Site updates with their ``status``. An update is "applied" whole or rejected whole."""
-    patches = as_site_values(requests).select("request_id", "site_id", *SITE_FIELDS)
-    patches = flag_known(patches, "site_id", catalog["sites"], "site_id", "has_site")
+    """Site updates as ``assess_patches`` gives them. One that names an unknown commune is rejected whole."""
+    patches = assess_patches(catalog, "sites", as_site_values(requests), SITE_FIELDS)
     patches = flag_known(patches, "commune_id", catalog["communes"], "commune_id", "has_commune")
-    status = first_that_holds(
-        {
-            "not_found": ~F.col("has_site"),
-            "empty_patch": gives_nothing(*SITE_FIELDS),
-            "unknown_commune": F.col("commune_id").isNotNull() & ~F.col("has_commune"),
-        },
-        otherwise="applied",
-    )
-    return patches.withColumn("status", status).drop("has_site", "has_commune")
+    is_unknown = F.col("commune_id").isNotNull() & ~F.col("has_commune")
+    return refuse(patches, "unknown_commune", is_unknown).drop("has_commune")
 
 
 def patch_sites(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Change:
     """Apply partial updates field by field. ``''``, false and 0 are values; only null means "not given"."""
-    decided = materialize(assess_site_patches(catalog, requests))
-    applied = decided.where(F.col("status") == "applied")
-    patched = apply_patches(catalog["sites"], "site_id", applied, SITE_FIELDS, stamp=as_of)
-    outcome = patched.select("site_id", *SITE_FIELDS, "updated_at", "n_applied")
-    return Change({"sites": patched}, outcome, rejected(decided, "applied", ["request_id"]))
+    change = patch_table(catalog, "sites", assess_site_patches(catalog, requests), SITE_FIELDS, as_of)
+    return replace(change, outcome=change.outcome.select("site_id", *SITE_FIELDS, "updated_at", "n_applied"))

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCRATCH_PREFIX = "waymark-"
 _OWN_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
 
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
@@ -70,7 +72,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives any executor and cuts the lineage. Its readers can prune columns, and Spark
     knows its true size when it decides whether to broadcast it.
     """
-    return _store(rows, scratch_path(rows.sparkSession), rows.sparkSession)
+    stored = _store(rows, scratch_path(rows.sparkSession), rows.sparkSession)
+    _TEMPORARY.get([]).append(stored)
+    return stored
 
 
 def discard(*tables: DataFrame) -> None:
@@ -80,6 +84,18 @@ def discard(*tables: DataFrame) -> None:
             _remove(table.sparkSession, path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of the block, discard all that it has materialized, also through ``concurrently``."""
+    tables: list[DataFrame] = []
+    token = _TEMPORARY.set(tables)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        discard(*tables)
+
+
 @contextmanager
 def materialized_batch(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, so that an endless stream leaves nothing behind.
@@ -111,7 +127,10 @@ def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]) ->
     Returns each task's result under its name. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for name, task in tasks.items()
+        }
     return {name: future.result() for name, future in futures.items()}
 
 

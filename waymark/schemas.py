@@ -28,6 +28,15 @@ def struct_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+# Which request gave a field its value.
+STAMP = struct_of(log=TEXT, request_id=LONG, requested_at=TIME)
+
+
+def set_by(field: str) -> str:
+    """The name of the column that holds a field's ``STAMP``."""
+    return f"{field}_set_by"
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """``column`` holds a primary key of the table ``parent``, or null."""
@@ -38,17 +47,23 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalogue table. Its first column is a surrogate primary key."""
+    """A catalogue table. Its first column is a surrogate primary key. Requests can change the ``patchable`` ones."""
 
     schema: StructType
     required: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    patchable: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
         return self.schema.names[0]
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns, followed by the stamp of each patchable one."""
+        return StructType([*self.schema, *(StructField(set_by(field), STAMP) for field in self.patchable)])
+
 
 _NAME_REVIEW = struct_of(row_pos=LONG, in_name=ArrayType(TEXT), in_description=ArrayType(TEXT))
 
@@ -123,7 +138,9 @@ _AUDIT = {"created_at": TIME, "updated_at": TIME, "deleted_at": TIME}
 
 # Parents come before their children.
 CATALOG = {
-    "roles": Table(struct_of(role_id=LONG, nom_role=TEXT), required=("nom_role",), unique=(("nom_role",),)),
+    "roles": Table(
+        struct_of(role_id=LONG, nom_role=TEXT), required=("nom_role",), unique=(("nom_role",),), patchable=("nom_role",)
+    ),
     "departments": Table(
         struct_of(department_id=LONG, nom_department=TEXT, nom_department_breton=TEXT),
         required=("nom_department",),
@@ -147,6 +164,7 @@ CATALOG = {
         required=("username", "password_hash", "role_id"),
         unique=(("username",),),
         foreign_keys=(ForeignKey("role_id", "roles"),),
+        patchable=("username", "role_id", "password_hash", "anonymized", "deleted_at"),
     ),
     "sites": Table(
         struct_of(
@@ -164,11 +182,13 @@ CATALOG = {
         ),
         required=("nom_site", "commune_id"),
         foreign_keys=(ForeignKey("commune_id", "communes"), ForeignKey("prestataire_id", "accounts")),
+        patchable=("nom_site", "description", "commune_id", "est_activite", "est_lieu", "latitude", "longitude"),
     ),
     "itineraries": Table(
         struct_of(parcours_id=LONG, nom_parcours=TEXT, createur_id=LONG, **_AUDIT),
         required=("nom_parcours", "createur_id"),
         foreign_keys=(ForeignKey("createur_id", "accounts"),),
+        patchable=("nom_parcours",),
     ),
     "itinerary_stops": Table(
         struct_of(parcours_site_id=LONG, parcours_id=LONG, site_id=LONG, ordre_visite=LONG),

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from waymark import presets
 from waymark.operators.columns import conform, empty_rows, literal_rows
+from waymark.operators.lookups import matching
+from waymark.operators.maintenance import Change, Edit, remap
 from waymark.runtime import concurrently
-from waymark.schemas import CATALOG
+from waymark.schemas import CATALOG, set_by
+from waymark.sources.table_store import StoredTable, TableStore
 from waymark.sources.tables import read_table
-from waymark.sources.versions import TableStore
 
-# The store's own table of the requests that have been applied or rejected.
-_SEEN = "seen_requests"
-_REQUEST_KEY = ["request_id", "log"]
+# The store's own tables: the runs of requests that were applied or rejected, and the marks of removed accounts.
+SEEN_REQUESTS = "seen_requests"
+REMOVED_ACCOUNTS = "removed_accounts"
 
 
 def seed_roles(spark: SparkSession) -> DataFrame:
@@ -27,13 +29,36 @@ def _new_table(spark: SparkSession, name: str) -> DataFrame:
     return seed_roles(spark) if name == "roles" else empty_rows(spark, CATALOG[name].schema)
 
 
+def _as_stored(name: str, rows: DataFrame) -> DataFrame:
+    return conform(rows, CATALOG[name].stored_schema)
+
+
+def _without_stamps(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*CATALOG[name].schema.names)
+
+
+def insertion(name: str, rows: DataFrame) -> Edit:
+    """The edit that adds rows to a table, for a batch that goes on to change them."""
+    added = _as_stored(name, rows)
+    return Edit(added.select(CATALOG[name].key), lambda stored: stored.unionByName(added, allowMissingColumns=True))
+
+
 class Catalog(Mapping[str, DataFrame]):
-    """One state of the catalogue: its tables by name, each opened when it is first asked for."""
+    """One state of the catalogue: its tables by name, each opened when it is first asked for.
+
+    The ``stored`` ones lie in ranges of their key, and can also be read in part.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], last_ids: Mapping[str, int] | None = None):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        last_ids: Mapping[str, int] | None = None,
+        stored: Mapping[str, StoredTable] | None = None,
+    ):
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
         self._last_ids = dict(last_ids or {})
+        self._stored = stored or {}
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Catalog":
@@ -49,7 +74,8 @@ class Catalog(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self._open_table(name)
+            stored = self._stored.get(name)
+            self._tables[name] = _without_stamps(name, stored.read()) if stored else self._open_table(name)
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -61,12 +87,47 @@ class Catalog(Mapping[str, DataFrame]):
     def with_tables(self, **tables: DataFrame) -> "Catalog":
         """This state with some tables replaced."""
         last_ids = {name: last for name, last in self._last_ids.items() if name not in tables}
-        return Catalog(lambda name: tables[name] if name in tables else self[name], last_ids)
+        stored = {name: table for name, table in self._stored.items() if name not in tables}
+        return Catalog(lambda name: tables[name] if name in tables else self[name], last_ids, stored)
+
+    def with_stamps(self, name: str) -> DataFrame:
+        """A table with the stamps of its patchable fields."""
+        return self._stored[name].read() if name in self._stored else _as_stored(name, self[name])
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """A part of a table that has every row named in its key column of ``keys``, with the stamps of its fields."""
+        if name in self._stored:
+            return self._stored[name].near(keys.select(CATALOG[name].key))
+        return self.with_stamps(name)
+
+    def narrowed(self, name: str, keys: DataFrame) -> "Catalog":
+        """This state with one table cut down to what is ``near`` the keys, for looking those up."""
+        if name not in self._stored:
+            return self
+        return self.with_tables(**{name: _without_stamps(name, self.near(name, keys))})
+
+    def apart_from(self, other: "Catalog") -> "Catalog":
+        """This state without the ranges that another version of the same store has too."""
+        own = {
+            name: table.read([part for part in table.parts if part not in other._stored[name].parts])
+            for name, table in self._stored.items()
+            if name in other._stored
+        }
+        return self.with_tables(**{name: _without_stamps(name, rows) for name, rows in own.items()})
 
     def keys_of(self, name: str) -> DataFrame:
         """The table's primary key column."""
         return self[name].select(CATALOG[name].key)
 
+    def keys_referring(self, name: str, column: str, parents: DataFrame) -> DataFrame:
+        """The primary keys of the rows whose ``column`` holds a value of the one-column frame ``parents``."""
+        return matching(self[name], column, parents).select(CATALOG[name].key)
+
+    def redirection(self, name: str, column: str, moves: DataFrame) -> Edit:
+        """The edit that applies ``remap`` to a column of a table."""
+        keys = self.keys_referring(name, column, moves.select(moves.columns[0]))
+        return Edit(keys, lambda rows: remap(rows, column, moves))
+
     def last_id(self, name: str) -> int:
         """The highest id that the table has ever held, or 0. New rows are numbered after it."""
         if name not in self._last_ids:
@@ -81,74 +142,75 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, root: str, exports: str | None = None, version: int | None = None):
         self.spark = spark
         self.exports = Catalog.exported(spark, exports)
-        self.tables = TableStore(spark, root, version)
+        self.tables = TableStore(spark, root, version, ranged=CATALOG, first_rows=self.exports.with_stamps)
         self.current = self._open()
 
     @property
     def version(self) -> int:
         return self.tables.folder.version
 
-    @property
-    def _spent_ids(self) -> dict[str, int]:
-        return self.tables.folder.manifest.get("spent_ids", {})
+    def note(self, name: str) -> dict[str, Any]:
+        """What was last committed under this name beside the tables."""
+        return self.tables.folder.manifest.get(name, {})
 
     def _open(self) -> Catalog:
-        stored = {name: self.tables.read(name) for name in CATALOG if self.holds(name)}
-        last_ids = dict(self._spent_ids)
-        for name in stored:
-            if (max_id := self.tables.entries[name]["max_id"]) is not None:
+        stored = {name: self.tables.table(name) for name in CATALOG if self.holds(name)}
+        last_ids = dict(self.note("spent_ids"))
+        for name, table in stored.items():
+            if (max_id := table.entry["max_id"]) is not None:
                 last_ids[name] = max(last_ids[name], max_id)
-        return Catalog(lambda name: stored[name] if name in stored else self.exports[name], last_ids)
+        return Catalog(self.exports.__getitem__, last_ids, stored)
 
     def holds(self, name: str) -> bool:
         return name in self.tables.entries
 
-    def unseen(self, requests: DataFrame) -> DataFrame:
-        """The requests, known by ``log`` and ``request_id``, that the current version has not seen."""
-        if not self.holds(_SEEN):
-            return requests
-        return requests.join(self.tables.read(_SEEN), _REQUEST_KEY, "left_anti")
-
-    def folders_with_removed_rows(self, name: str) -> list[str]:
-        """The superseded folders of a table that hold a row whose key the current version lacks."""
-        folders = {path.rpartition("/")[2]: path for path in self.tables.superseded(name)}
-        if not folders:
-            return []
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder")
-        key = CATALOG[name].key
-        earlier = self.spark.read.schema(CATALOG[name].schema).parquet(*folders.values()).select(key, folder)
-        holding = earlier.join(self.current.keys_of(name), key, "left_anti").select("folder").distinct()
-        return sorted(folders[row.folder] for row in holding.collect())
-
-    def commit(
-        self,
-        tables: Mapping[str, DataFrame],
-        requests: DataFrame | None = None,
-        spent_ids: Mapping[str, int] | None = None,
-        alongside: Callable[[], object] = tuple,
-        appended: Mapping[str, DataFrame] | None = None,
+    def own_table(self, name: str) -> DataFrame | None:
+        """``SEEN_REQUESTS`` or ``REMOVED_ACCOUNTS``, once a version has written it."""
+        return self.tables.read(name) if self.holds(name) else None
+
+    def _restamped(self, name: str, rows: DataFrame) -> DataFrame:
+        """A whole next table, whose rows keep the stamps that are stored under their keys."""
+        stamps = [set_by(field) for field in CATALOG[name].patchable]
+        if stamps and self.holds(name):
+            stamped = self.tables.read(name).select(CATALOG[name].key, *stamps).dropna("all", subset=stamps)
+            rows = conform(rows, CATALOG[name].schema).join(stamped, CATALOG[name].key, "left")
+        return _as_stored(name, rows)
+
+    def commit(self, tables: Mapping[str, DataFrame]) -> Catalog:
+        """Make these whole tables the next version, all or none, and return the new state."""
+        return self.apply(Change(tables))
+
+    def apply(
+        self, change: Change, seen: DataFrame | None = None, alongside: Callable[[], dict[str, Any]] = dict
     ) -> Catalog:
-        """Make ``tables`` and the ``appended`` rows the next version, all or none, and return the new state.
+        """Make a change the next version, all or none, and return the new state.
 
-        The version remembers which ``requests`` it has seen, so that none is applied twice, and which ids
-        were in use before it, so that none is given out twice. ``spent_ids`` adds the ids of rows that came
-        and went within the batch. ``alongside`` is a write that must succeed for the version to count.
+        The version remembers the runs of requests that it has ``seen``, so that none is applied twice, and which
+        ids were in use before it, so that none is given out twice. ``alongside`` must succeed for the version to
+        count, and returns further notes. The first change to an exported table stores all of it.
         """
-
-        def conformed(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-            return {name: conform(rows, CATALOG[name].schema) for name, rows in frames.items()}
+        tables = {name: self._restamped(name, rows) for name, rows in change.tables.items()}
+        appended = {name: _as_stored(name, rows) for name, rows in (change.appended or {}).items()}
+        edits = {name: _storing(name, edit) for name, edit in (change.edits or {}).items()}
+        changed = [*tables, *appended, *edits]
+        for name in [name for name in appended if name in tables or not self.holds(name)]:
+            first_rows = tables[name] if name in tables else self.exports.with_stamps(name)
+            tables[name] = first_rows.union(appended.pop(name))
+        if seen is not None:
+            tables[SEEN_REQUESTS] = seen
+        if change.removed_accounts is not None:
+            appended[REMOVED_ACCOUNTS] = change.removed_accounts
 
         def notes() -> dict[str, Any]:
             last_ids = {name: partial(self.current.last_id, name) for name in changed}
             found = concurrently(self.spark, {"_alongside": alongside, **last_ids})
-            spent = {name: max(found[name], (spent_ids or {}).get(name, found[name])) for name in changed}
-            return {"spent_ids": self._spent_ids | spent}
-
-        added = conformed(appended or {})
-        changed = {*tables, *added}
-        exported = {name: self.current[name] for name in added if not self.holds(name)}
-        if requests is not None:
-            added[_SEEN] = requests.select(*_REQUEST_KEY)
-        self.tables.replace(conformed({**exported, **tables}), notes, added)
+            spent = {name: max(found[name], (change.spent_ids or {}).get(name, found[name])) for name in changed}
+            return found["_alongside"] | {"spent_ids": self.note("spent_ids") | spent}
+
+        self.tables.replace(tables, notes, appended, edits)
         self.current = self._open()
         return self.current
+
+
+def _storing(name: str, edit: Edit) -> Edit:
+    return Edit(edit.keys, lambda rows: _as_stored(name, edit.apply(rows)))

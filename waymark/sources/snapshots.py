@@ -45,7 +45,7 @@ class Snapshot:
         """The folder with the current files."""
         if not self.exists():
             raise FileNotFoundError(f"There is no snapshot in {self.folder.root}.")
-        return self.folder.path(self.folder.manifest["path"])
+        return self.folder.locate(self.folder.manifest["path"])
 
     @property
     def n_rows(self) -> int:
@@ -79,4 +79,4 @@ class Snapshot:
 
     def superseded(self) -> list[str]:
         """Folders of earlier snapshots and of failed writes."""
-        return self.folder.subfolders_except([self.folder.manifest.get("path")])
+        return self.folder.subfolders_except([self.folder.manifest["path"]] if self.exists() else [])

@@ -6,15 +6,13 @@ stops half way leaves the last version intact, and a job can read the very versi
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from functools import partial
+from collections.abc import Collection, Iterator, Mapping
+from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from waymark.runtime import concurrently, file_system, hadoop_path, measured
+from waymark.runtime import file_system, hadoop_path
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -25,6 +23,7 @@ class VersionedFolder:
     """A folder on any Hadoop file system, as of one ``manifest``: by default the newest when it is opened."""
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+        self.spark = spark
         self.root = str(root).rstrip("/")
         self._hadoop_path = partial(hadoop_path, spark)
         self._files = file_system(spark, self.root)
@@ -71,84 +70,47 @@ class VersionedFolder:
         self.version += 1
         self.manifest = manifest
 
-    def subfolders_except(self, in_use: Collection[str]) -> list[str]:
-        """The data of other versions, and of runs that have not committed."""
-        names = (name for name in self.names_in("") if not name.startswith(("_", ".")))
-        return sorted(self.path(name) for name in names if name not in in_use)
+    @cached_property
+    def _replacements(self) -> "VersionedFolder":
+        return VersionedFolder(self.spark, self.path("_replacements"))
 
+    @property
+    def replaced(self) -> Mapping[str, str]:
+        """The folders of data files for which a copy stands in, each with that copy."""
+        return self._replacements.manifest
 
-class TableStore:
-    """Parquet tables that change together. A table's first column is its integer key.
+    def replace_parts(self, copies: Mapping[str, str]) -> None:
+        """Let copies stand in for folders of data files, in every version that uses those."""
+        self._replacements.commit({**self.replaced, **copies})
 
-    A table is a list of folders, so appending writes only the new rows. Once the list is longer than
-    ``max_parts``, the small folders at its end are merged.
-    """
+    def _standing_in(self, part: str) -> str:
+        while part in self.replaced:
+            part = self.replaced[part]
+        return part
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None, max_parts: int = 32):
-        self.spark = spark
-        self.folder = VersionedFolder(spark, root, version)
-        self.max_parts = max_parts
+    def locate(self, part: str) -> str:
+        """The path from which to read a folder of data files."""
+        return self.path(self._standing_in(part))
 
-    @property
-    def entries(self) -> dict[str, dict[str, Any]]:
-        """Per table its schema, n_rows and max_id, and its parts with the rows of each."""
-        return self.folder.manifest.get("tables", {})
-
-    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        if name not in self.entries:
-            raise FileNotFoundError(f"{self.folder.root} holds no table {name}.")
-        entry = self.entries[name]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*map(self.folder.path, parts or entry["parts"]))
-
-    def _write(self, name: str, rows: DataFrame) -> dict[str, Any]:
-        path = self.folder.new_subfolder(name)
-        rows, figures = measured(rows, n_rows=F.count("*"), max_id=F.max(rows.columns[0]))
-        rows.write.parquet(self.folder.path(path))
-        return {"parts": {path: figures.get["n_rows"]}, **figures.get, "schema": rows.schema.jsonValue()}
-
-    def _compacted(self, name: str) -> dict[str, Any]:
-        """The table's entry with room for another part. Merging stops at a part larger than all after it."""
-        entry = self.entries[name]
-        if len(entry["parts"]) < self.max_parts:
-            return entry
-        kept, merged = dict(entry["parts"]), {}
-        while kept and (len(merged) < 2 or list(kept.values())[-1] <= sum(merged.values())):
-            merged.update([kept.popitem()])
-        return entry | {"parts": kept | self._write(name, self.read(name, merged))["parts"]}
-
-    def replace(
-        self,
-        tables: Mapping[str, DataFrame],
-        notes: Callable[[], dict[str, Any]] = dict,
-        appended: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        """Write ``tables``, add the ``appended`` rows, and make it all current at once. Other tables stay.
-
-        ``notes`` runs alongside the writes, and what it returns is committed with them.
-        """
-
-        def write_all(frames: Mapping[str, DataFrame]) -> Callable[[], dict[str, Any]]:
-            writes = {name: partial(self._write, name, rows) for name, rows in frames.items()}
-            return partial(concurrently, self.spark, writes)
-
-        steps = {"tables": write_all(tables), "appended": write_all(appended or {}), "notes": notes}
-        done = concurrently(self.spark, steps)
-        entries = self.entries | done["tables"]
-        for name, added in done["appended"].items():
-            if name not in entries:
-                entries[name] = added
-            elif added["n_rows"]:
-                entries[name] = _extended(done["tables"].get(name) or self._compacted(name), added)
-        self.folder.commit(self.folder.manifest | done["notes"] | {"tables": entries})
-
-    def superseded(self, name: str | None = None) -> list[str]:
-        """Folders that the current version doesn't use: of one table, or of all."""
-        unused = self.folder.subfolders_except({part for entry in self.entries.values() for part in entry["parts"]})
-        return [path for path in unused if name is None or path.startswith(self.folder.path(f"{name}-"))]
-
-
-def _extended(entry: dict[str, Any], added: dict[str, Any]) -> dict[str, Any]:
-    ids = [part["max_id"] for part in (entry, added) if part["max_id"] is not None]
-    n_rows = entry["n_rows"] + added["n_rows"]
-    return entry | {"parts": entry["parts"] | added["parts"], "n_rows": n_rows, "max_id": max(ids, default=None)}
+    def data_in(self, relative: str) -> list[str]:
+        """The relative paths of what a folder holds, but for manifests and markers."""
+        names = (name for name in self.names_in(relative) if not name.startswith(("_", ".")))
+        return sorted(f"{relative}/{name}".lstrip("/") for name in names)
+
+    def parts_in(self, subfolder: str) -> list[str]:
+        """The folders of data files that were written to a subfolder, also if only their copies are left."""
+        return sorted({*self.data_in(subfolder), *(part for part in self.replaced if part.startswith(f"{subfolder}/"))})
+
+    def subfolders_except(self, in_use: Collection[str]) -> list[str]:
+        """The data of other versions, of runs that have not committed, and that for which a copy stands in."""
+        used = set(map(self._standing_in, in_use))
+        partly_used = {part.rpartition("/")[0] for part in used}
+
+        def unused(relative: str) -> Iterator[str]:
+            for path in self.data_in(relative):
+                if path in partly_used:
+                    yield from unused(path)
+                elif path not in used:
+                    yield self.path(path)
+
+        return list(unused(""))

@@ -17,10 +17,7 @@ from waymark.plans import views
 from waymark.plans.requests import SITE_FIELDS, as_site_values, of_kind
 from waymark.runtime import materialized_batch
 from waymark.sources.catalog import Catalog
-from waymark.streaming.tables import AVAILABLE_NOW, KeyedTable, LiveResult, Trigger, start_query
-
-# The listing before any request is stored as if it were the batch before the first.
-_INITIAL_BATCH = -1
+from waymark.streaming.tables import AVAILABLE_NOW, INITIAL_BATCH, KeyedTable, LiveResult, Trigger, start_query
 
 
 def publish_sites(log: DataFrame, catalog: Catalog, folder: str, trigger: Trigger = AVAILABLE_NOW) -> LiveResult:
@@ -33,11 +30,11 @@ def publish_sites(log: DataFrame, catalog: Catalog, folder: str, trigger: Trigge
     spark = log.sparkSession
     initial = views.public_sites(catalog)
     listing = KeyedTable(spark, f"{folder}/listing", initial.schema, ["site_id"])
-    if not listing.has_batch(_INITIAL_BATCH):
-        listing.upsert(initial, _INITIAL_BATCH)
+    if not listing.has_batch(INITIAL_BATCH):
+        listing.upsert(initial, INITIAL_BATCH)
     stored = KeyedTable(spark, f"{folder}/private_sites", catalog["sites"].schema, ["site_id"], "site_id")
-    if not stored.has_batch(_INITIAL_BATCH):
-        stored.upsert(live(catalog["sites"]).drop("latitude", "longitude", "prestataire_id"), _INITIAL_BATCH)
+    if not stored.has_batch(INITIAL_BATCH):
+        stored.upsert(live(catalog["sites"]).drop("latitude", "longitude", "prestataire_id"), INITIAL_BATCH)
 
     is_deletion = F.col("kind") == "delete_site"
     requests = as_site_values(log.where(F.col("kind").isin("update_site", "delete_site")))

@@ -24,6 +24,9 @@ Trigger = Mapping[str, object]
 # Work off what has landed, then stop. ``{"processingTime": "1 minute"}`` keeps a query running instead.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+# What a table holds before any request is stored as if it were the batch before the first.
+INITIAL_BATCH = -1
+
 
 class StreamTable:
     """A table that a stream appends to, batch by batch.
@@ -38,7 +41,7 @@ class StreamTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, max_parts: int = 32):
         self.spark = spark
-        self.schema = self._part_schema = schema.toNullable()
+        self.schema = self.part_schema = schema.toNullable()
         self.folder = VersionedFolder(spark, root)
         self.max_parts = max_parts
 
@@ -53,16 +56,19 @@ class StreamTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.n_buckets)).alias("bucket")
 
+    def _folders(self, parts: Collection[str], buckets: Collection[int] | None = None) -> list[str]:
+        if not self.bucket_by:
+            return list(parts)
+        wanted = {f"bucket={bucket}" for bucket in (range(self.n_buckets) if buckets is None else buckets)}
+        return [path for part in parts for path in self.folder.parts_in(part) if path.rpartition("/")[2] in wanted]
+
     def _scan(self, parts: Collection[str], buckets: Collection[int] | None = None) -> DataFrame:
-        if self.bucket_by:
-            wanted = {f"bucket={bucket}" for bucket in (range(self.n_buckets) if buckets is None else buckets)}
-            parts = [f"{part}/{name}" for part in parts for name in self.folder.names_in(part) if name in wanted]
-        if not parts:
-            return empty_rows(self.spark, self._part_schema)
-        return self.spark.read.schema(self._part_schema).parquet(*map(self.folder.path, parts))
+        if not (folders := self._folders(parts, buckets)):
+            return empty_rows(self.spark, self.part_schema)
+        return self.spark.read.schema(self.part_schema).parquet(*map(self.folder.locate, folders))
 
     def _write_part(self, rows: DataFrame) -> str:
-        part, rows = self.folder.new_subfolder("batch"), conform(rows, self._part_schema)
+        part, rows = self.folder.new_subfolder("batch"), conform(rows, self.part_schema)
         if self.bucket_by:
             rows = rows.select("*", self._bucket()).hint("rebalance", "bucket")
         rows.write.parquet(self.folder.path(part), partitionBy="bucket" if self.bucket_by else None)
@@ -86,7 +92,7 @@ class StreamTable:
 
     def superseded(self) -> list[str]:
         """Folders of batches that were compacted or repeated."""
-        return self.folder.subfolders_except(self.parts)
+        return self.folder.subfolders_except(self._folders(self.parts))
 
 
 class KeyedTable(StreamTable):
@@ -108,7 +114,7 @@ class KeyedTable(StreamTable):
         max_parts: int = 32,
     ):
         super().__init__(spark, root, schema, max_parts)
-        self._part_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _exists=FLAG)])
+        self.part_schema = StructType([*self.schema, *struct_of(_batch_id=LONG, _exists=FLAG)])
         self.keys = keys
         self.bucket_by = bucket_by
         wanted_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -145,15 +151,19 @@ class KeyedTable(StreamTable):
         return matching(rows, self.bucket_by, wanted.select(self.bucket_by))
 
 
-def read_stream_table(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of a stream's table as of its last committed batch, from any application."""
+def open_stream_table(spark: SparkSession, root: str) -> StreamTable:
+    """A stream's table as of its last committed batch, from any application."""
     manifest = VersionedFolder(spark, root).manifest
     if not manifest:
         raise FileNotFoundError(f"No batch has been committed to {root}.")
     schema = StructType.fromJson(manifest["schema"])
     if manifest["keys"]:
-        return KeyedTable(spark, root, schema, manifest["keys"], manifest["bucket_by"]).read()
-    return StreamTable(spark, root, schema).read()
+        return KeyedTable(spark, root, schema, manifest["keys"], manifest["bucket_by"])
+    return StreamTable(spark, root, schema)
+
+
+def read_stream_table(spark: SparkSession, root: str) -> DataFrame:
+    return open_stream_table(spark, root).read()
 
 
 @dataclass(frozen=True)

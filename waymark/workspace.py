@@ -4,15 +4,17 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.operators.columns import stack_tagged
 from waymark.operators.maintenance import Change
-from waymark.plans.requests import of_kind
+from waymark.plans.batches import Batch, next_batch
+from waymark.plans.requests import LOGS
 from waymark.runtime import scratch_path
-from waymark.sources.catalog import Catalog, CatalogStore
+from waymark.sources.catalog import SEEN_REQUESTS, Catalog, CatalogStore
 from waymark.sources.snapshots import Snapshot
+from waymark.sources.table_store import TableStore
 from waymark.sources.tables import has_table, read_table, stream_table
 from waymark.sources.versions import VersionedFolder
 
@@ -22,9 +24,9 @@ log = logging.getLogger(__name__)
 class Workspace:
     """A folder of input tables and a folder for everything that jobs produce.
 
-    Under ``output_dir`` lie ``catalog``, ``staging``, ``snapshots/<stage>``, ``rejects/<job>``,
-    ``reports/<job>`` and ``streams/<job>``. Jobs that share it build on each other. Without one, a job
-    is a trial: it writes to a new scratch folder, and so starts from the exported tables in ``data_dir``.
+    Under ``output_dir`` lie ``catalog``, ``published``, ``archive``, ``staging``, ``snapshots/<stage>``,
+    ``rejects/<job>``, ``reports/<job>`` and ``streams/<job>``. Jobs that share it build on each other. Without
+    one, a job is a trial: it writes to a new scratch folder, and so starts from the exported tables in ``data_dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, output_dir: str | None = None):
@@ -44,6 +46,11 @@ class Workspace:
     def has_source(self, name: str) -> bool:
         return has_table(self.spark, self.data_dir, name)
 
+    @property
+    def logs(self) -> list[str]:
+        """The request logs in their order. There need not be one of the back office."""
+        return [LOGS[0], *filter(self.has_source, LOGS[1:])]
+
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name)
 
@@ -59,6 +66,16 @@ class Workspace:
         """The catalogue as of a version, counted from 1. Version 0 is the exported tables."""
         return CatalogStore(self.spark, self.path("catalog"), self.data_dir, version).current
 
+    @property
+    def published(self) -> TableStore:
+        """The public listings ``sites`` and ``itineraries``, both of one version of the catalogue."""
+        return TableStore(self.spark, self.path("published"))
+
+    @property
+    def archive(self) -> TableStore:
+        """The request logs without the usernames and password hashes of removed accounts."""
+        return TableStore(self.spark, self.path("archive"))
+
     def snapshot(self, stage: str, file_format: str = "csv") -> Snapshot:
         return Snapshot(self.spark, self.path(f"snapshots/{stage}"), file_format)
 
@@ -74,26 +91,38 @@ class Workspace:
     def last_report(self, job: str) -> dict[str, object]:
         return VersionedFolder(self.spark, self.path(f"reports/{job}")).manifest
 
-    def pending_requests(self, *kinds: str, logs: Sequence[str] = ("api_requests",)) -> DataFrame:
-        """The distinct requests of these kinds that the catalogue has not seen, however late they landed."""
-        requests = stack_tagged("log", {name: of_kind(self.source(name), *kinds) for name in logs})
-        return self.store.unseen(requests)
+    def pending(self, *kinds: str, logs: Sequence[str] = LOGS[:1]) -> Batch:
+        """The requests of these kinds that the catalogue has not seen, however late they landed."""
+        return next_batch({name: self.source(name) for name in logs}, kinds, self.store.own_table(SEEN_REQUESTS))
 
     def commit(
-        self, job: str, change: Change, requests: DataFrame | None = None, after: Callable[[], object] = tuple
+        self,
+        job: str,
+        change: Change,
+        batch: Batch | None = None,
+        after: Callable[[], object] = tuple,
+        notes: Callable[[], dict[str, Any]] = dict,
     ) -> DataFrame:
-        """Store a change's tables and rejects, mark ``requests`` as seen, and return its outcome.
+        """Store a change's tables and rejects, mark the ``batch`` as seen, and return the change's outcome.
 
-        The new version counts only once ``after`` has returned.
+        The new version counts only once ``after`` has returned, and keeps the ``notes``.
         """
-        if requests is not None and self.store.version and requests.isEmpty():
+        if batch and self.store.version and batch.requests.isEmpty():
             log.info("%s: no new requests, so the catalogue stays as it is", job)
             return change.outcome
 
-        def finish() -> None:
+        def finish() -> dict[str, Any]:
             if change.rejects is not None:
                 self.rejects(job).overwrite(change.rejects)
             after()
+            return notes()
 
-        self.store.commit(change.tables, requests, change.spent_ids, finish, change.appended)
+        self.store.apply(change, batch.seen if batch else None, finish)
         return change.outcome
+
+    def apply_requests(
+        self, job: str, plan: Callable[[Catalog, DataFrame], Change], *kinds: str, logs: Sequence[str] = LOGS[:1]
+    ) -> DataFrame:
+        """Commit what ``plan`` makes of the pending requests of these kinds, and return its outcome."""
+        batch = self.pending(*kinds, logs=logs)
+        return self.commit(job, plan(self.catalog, batch.requests), batch)
