@@ -3,9 +3,14 @@
 Run again with the same ``output_dir``, a job resumes where it stopped and reads only the new files.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.streaming import feeds, service
+from waymark.operators.columns import conform, stack_tagged
+from waymark.presets import DEFAULT_RUN_TIME
+from waymark.schemas import SOURCES
+from waymark.streaming import feeds, history, service
 from waymark.workspace import Workspace
 
 
@@ -50,3 +55,16 @@ def stream_login_bursts(spark: SparkSession, data_dir: str, output_dir: str | No
     """Detect usernames with more than five login attempts in one burst."""
     work = Workspace(spark, data_dir, output_dir)
     return service.detect_login_bursts(work.stream("api_requests"), work.path("streams/login_bursts")).finish()
+
+
+def stream_field_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Apply patches in whatever order they land, and keep the trail of the requests that set each field.
+
+    Returns one row per accepted request and field: its version, the request that follows it, and whether it
+    changed the value.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    requests = stack_tagged("log", {name: conform(work.stream(name), SOURCES["admin_requests"]) for name in work.logs})
+    return history.track_fields(requests, work.catalog, work.path("streams/field_history"), as_of).finish()
