@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.llm import jaccard, jobs, lines, mixing, quality
-from waymark.llm.frames import read, release_shuffles
+from waymark.llm.frames import freeing_shuffles, read
 from waymark.runtime import scratch_path
 from waymark.session import build_session
 
@@ -52,6 +52,7 @@ STAGES = [
 ]
 
 
+@freeing_shuffles()
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet to a new subfolder, and the next reads that."""
     output_dir = output_dir or scratch_path(spark)
@@ -59,7 +60,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
-        release_shuffles(spark)
     return docs
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.frames import broadcast_if_small, release_shuffles, text_of
+from waymark.llm.frames import broadcast_if_small, freeing_shuffles, text_of
 from waymark.runtime import materialize_measured
 
 # The share of the lexicon that each signature sees; the first is plain I-Match.
@@ -23,6 +23,7 @@ def _terms(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text_of(text)), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
+@freeing_shuffles()
 def idf_lexicon(docs: DataFrame, text_col: str = "text", min_idf: float = 3.0, max_idf: float = 7.0) -> DataFrame:
     """The stored table of each ``term`` whose ln(rows / rows with the term) lies in the band, ends included.
 
@@ -33,7 +34,6 @@ def idf_lexicon(docs: DataFrame, text_col: str = "text", min_idf: float = 3.0, m
     frequencies = docs.select(F.explode_outer(_terms(text_col)).alias("term")).groupBy("term").count()
     in_band = frequencies.where(F.log(F.lit(n_docs) / F.col("count")).between(min_idf, max_idf))
     lexicon, figures = materialize_measured(in_band.select("term").dropna(), size=F.sum(F.octet_length("term") + 32))
-    release_shuffles(docs.sparkSession)
     return broadcast_if_small(lexicon, figures["size"])
 
 

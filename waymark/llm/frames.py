@@ -1,16 +1,22 @@
 """DataFrame helpers that the corpus operators share."""
 
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.runtime import materialize
 from waymark.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_BYTES = 32 << 20
+# A salted join splits this many of the commonest keys, into shares of no fewer rows than this.
+HOT_KEYS, SALT_ROWS = 1 << 16, 64
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,6 +43,33 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     return F.broadcast(rows) if (n_bytes or 0) <= BROADCAST_BYTES else rows
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a table with few rows per ``key``, spreading the rows of a common key by ``spread_by``.
+
+    Adaptive execution splits a join only by its bytes, and misses narrow rows with costly partners. So the keys
+    are counted first, in ``keys`` if that is cheaper to read. The ``HOT_KEYS`` commonest are broadcast with the
+    number of salts that each gets, and any other key has too small a share of the rows to matter.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (rows if keys is None else keys).groupBy(key).count().where(F.col("count") > SALT_ROWS)
+    n_salts = F.least(F.ceil(F.col("count") / SALT_ROWS), F.lit(4 * n_tasks)).alias("_n_salts")
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(key, n_salts)))
+
+    def counted(side: DataFrame) -> DataFrame:
+        return side.join(hot, key, "left").fillna(1, "_n_salts")
+
+    salted = counted(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_n_salts"))
+    copies = counted(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
+    return salted.drop("_n_salts").join(copies.drop("_n_salts"), [key, "_salt"], how).drop("_salt")
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class, which a plain broadcast only names."""
 
@@ -47,6 +80,13 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps now, instead of at its next periodic collection."""
-    spark._jvm.System.gc()
+@contextmanager
+def freeing_shuffles() -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, and not only at some later garbage collection."""
+    conf = SparkSession.active().conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.batches import flattened, places_in, scramble, sort_segments
-from waymark.llm.frames import boxed, release_shuffles
+from waymark.llm.frames import boxed, freeing_shuffles
 from waymark.llm.shingles import HASH_BITS, Classes, shingle_classes
 from waymark.operators.graph import connected_components
 from waymark.operators.lookups import per_key
@@ -208,6 +208,7 @@ def jaccard_join(
     return links, members.toDF(id_col, "n_shingles", "representative")
 
 
+@freeing_shuffles()
 def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -223,7 +224,6 @@ def jaccard_components(
     groups = sets.join(cores, "id", "left").select("id", _group(F.col("core")))
     edges = _per_tile(_seats(postings, groups, sets, similarity.block_load), similarity, _forest, "src long, dst long")
     components = materialize(connected_components(edges.union(cores)).toDF("representative", "component"))
-    release_shuffles(docs.sparkSession)
 
     named = components.join(per_key(components, ["component"], F.min("representative").alias("least")), "component")
     result = members.join(named, "representative", "left").select("id", "size", F.coalesce("least", "representative"))

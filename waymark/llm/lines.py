@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.frames import WORD, boxed, broadcast_if_small, release_shuffles
+from waymark.llm.frames import WORD, boxed, broadcast_if_small, freeing_shuffles
 from waymark.operators.lookups import per_key
 from waymark.runtime import discard, materialize, materialize_measured
 
@@ -49,6 +49,7 @@ def _near_copies(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return copies
 
 
+@freeing_shuffles()
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """(site, line) for the lines to drop. All counts are pre-aggregated, so a hot site or line is no bottleneck.
 
@@ -74,7 +75,6 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
     pairs = materialize(hits.where("digest != model").where(similar_size).select("digest", "model").distinct())
     boilerplate = frequent(hits.join(_near_copies(texts, pairs), ["digest", "model"], "left_anti"))
     discard(distinct, pairs)
-    release_shuffles(pages.sparkSession)
     return boilerplate
 
 

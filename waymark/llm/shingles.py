@@ -31,7 +31,7 @@ from waymark.llm.batches import (
     run_starts,
     scramble,
 )
-from waymark.llm.frames import release_shuffles
+from waymark.llm.frames import freeing_shuffles
 from waymark.operators.lookups import per_key
 from waymark.runtime import materialize, materialize_measured
 
@@ -157,6 +157,7 @@ def _shared_tokens(texts: DataFrame, census: DataFrame, width: int, n_buckets: i
     return texts.mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(count, _PACKED)
 
 
+@freeing_shuffles()
 def shingle_classes(texts: DataFrame, width: int, threshold: Fraction) -> Classes:
     """The classes of (id, text) rows. A class that shares too few shingles to reach ``threshold`` gets no set."""
     census = _census(texts, width)
@@ -178,5 +179,4 @@ def shingle_classes(texts: DataFrame, width: int, threshold: Fraction) -> Classe
     homes = classes.select("id", "size", _home(F.col("id"), n_buckets).alias("bucket")).groupBy("bucket")
     shared = _shared_tokens(texts, census, width, n_buckets).groupBy("bucket")
     sets = materialize(shared.cogroup(homes).applyInArrow(gather, "id long, size long, tokens array<long>"))
-    release_shuffles(texts.sparkSession)
     return Classes(members.drop("linkable"), sets)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm.frames import release_shuffles, text_of
+from waymark.llm.frames import freeing_shuffles, text_of
 from waymark.runtime import materialize
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -29,6 +29,7 @@ def _address(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+@freeing_shuffles()
 def _store(heads: DataFrame, payloads: DataFrame, path: str) -> None:
     """Write the payloads, check that no two of them share an address, and only then write the heads."""
     spark = heads.sparkSession
@@ -37,7 +38,6 @@ def _store(heads: DataFrame, payloads: DataFrame, path: str) -> None:
     if not spark.read.parquet(f"{path}/payloads").groupBy("address").count().where("count > 1").isEmpty():
         raise ValueError(f"Different payloads in {path} have the same digest.")
     heads.select("head", "address", "inline").write.parquet(f"{path}/heads", compression="zstd")
-    release_shuffles(spark)
 
 
 def archive_records(records: DataFrame, path: str) -> None:
