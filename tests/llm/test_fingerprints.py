@@ -1,14 +1,17 @@
 import math
 import random
 import re
+import struct
 from collections import Counter
 
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of, settings
-from tests.llm.corpus import assert_native, documents, prose
+from tests.llm.corpus import documents, edited, native_only, prose
 from waymark.llm import frames
-from waymark.llm.fingerprints import as_text, fingerprint, idf_lexicon, likeness
+from waymark.llm.fingerprints import LEXICON_SHARES, as_text, fingerprint, idf_lexicon, likeness
+from waymark.runtime import materialize
 
 LEXICON = "one two three four five six seven".split()
 
@@ -26,13 +29,66 @@ def test_the_lexicon_is_the_idf_band_of_all_rows(spark):
     assert expected and rows_of(idf_lexicon(documents(spark, enumerate(texts)), min_idf=2, max_idf=4)) == expected
 
 
-def test_only_the_set_of_lexicon_terms_matters(spark):
+def murmur3(data, seed=42):
+    """Spark's 32-bit hash, which takes each byte after the last whole word as a word of its own."""
+
+    def rotated(value, bits):
+        return (value << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    for word in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        seed = rotated(seed ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    seed = (seed ^ len(data)) % 2**32
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        seed = (seed ^ seed >> shift) * factor % 2**32
+    return seed
+
+
+def by_brute_force(text, lexicon):
+    def is_drawn(code, number):
+        draw = murmur3(struct.pack("<i", number), murmur3(struct.pack("<i", code))) ^ 2**31
+        return draw < round(LEXICON_SHARES[number] * 2**32)
+
+    def signature(number, codes, seed=42):
+        for value in (number, *sorted(codes)):
+            seed = xxhash.xxh64_intdigest(struct.pack("<i", value), seed)
+        return (seed ^ 2**63) - 2**63 if codes else None
+
+    hashes = {term: murmur3(term.encode()) >> 1 for term in re.findall(r"\w+", (text or "").lower())}
+    primary, secondary = [~hashes[t] for t in hashes if t in lexicon], [hashes[t] for t in hashes if t not in lexicon]
+    subsets = [[code for code in primary if is_drawn(code, number)] for number in range(len(LEXICON_SHARES))]
+    subsets += [[code for code in secondary if code >> 26 == number] for number in range(32)]
+    return [signature(*subset) for subset in enumerate(subsets)]
+
+
+def test_signatures_equal_a_plain_computation_for_texts_of_any_length(spark):
+    rng = random.Random(3)
+    texts = [None, "", "b a d c", "a b c d", *(prose(rng, length) for length in range(1, 150))]
+    docs = documents(spark, enumerate(texts))
+    lexicon = idf_lexicon(docs, min_idf=2, max_idf=4)
+    terms = {term for (term,) in rows_of(lexicon)}
+    expected = [(index, by_brute_force(text, terms)) for index, text in enumerate(texts)]
+    assert rows_of(fingerprint(docs, lexicon), "doc_id", "signatures") == expected
+    assert expected[2][1] == expected[3][1]
+
+
+def test_edits_stay_alike_when_they_are_so_many_that_their_terms_fall_below_the_band(spark):
+    rng = random.Random(4)
+    text = prose(rng, 100)
+    docs = documents(spark, enumerate([edited(rng, text, 1) if n < 100 else prose(rng, 100) for n in range(1000)]))
+    prints = materialize(fingerprint(docs, idf_lexicon(docs)).where("doc_id < 100"))
+    pairs = prints.alias("a").join(prints.alias("b"), F.expr("a.doc_id = b.doc_id + 1"))
+    assert pairs.agg(F.min(likeness("a.signatures", "b.signatures"))).first()[0] > 0.5
+
+
+def test_only_the_set_of_lexicon_terms_matters_to_the_primary_signatures(spark):
     base = "one two three four five six"
     long = base + " filler" * 200_000
     found = signatures_of(
         spark, [(1, base), (2, "SIX, five four (three) two one one noise"), (3, long), (4, long + " seven")]
     )
-    assert found[1] == found[2] == found[3]
+    n_primary = len(LEXICON_SHARES)
+    assert found[1][:n_primary] == found[2][:n_primary] == found[3][:n_primary]
+    assert sum(a != b for a, b in zip(found[1], found[2])) == 1
     assert found[4][0] != found[1][0]
     assert any(a == b is not None for a, b in zip(found[1], found[4]))
 
@@ -62,8 +118,8 @@ def test_likeness_falls_with_the_size_of_an_edit_whichever_way_the_lexicon_is_jo
             for v, n in enumerate(kept)
         ],
     )
-    prints = fingerprint(docs, idf_lexicon(docs, min_idf=2))
-    assert_native(prints)
+    with native_only(spark):
+        prints = materialize(fingerprint(docs, idf_lexicon(docs, min_idf=2)))
     a, b = prints.alias("a"), prints.alias("b")
     pairs = a.join(b, F.expr("a.doc_id = b.doc_id - b.doc_id % 4")).groupBy(F.col("b.doc_id") % 4)
     same, slight, third, other = (

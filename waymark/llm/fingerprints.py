@@ -4,6 +4,9 @@ After Chowdhury et al. (2002) and Kolcz, Chowdhury and Alspector (2004). Very co
 about a document and very rare ones are often noise, so a signature hashes only the sorted, distinct terms
 in a band of inverse document frequency. One changed term of the band changes that signature, so further
 signatures hash random subsets of the lexicon: the thinner a subset, the larger the edit it survives.
+
+A short text may have no term in the band, and neither has a text that was copied very often. So all terms
+outside the band form a secondary lexicon, which is dealt into further random subsets and hashed alike.
 """
 
 from collections.abc import Sequence
@@ -12,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.frames import broadcast_if_small, freeing_shuffles, text_of
+from waymark.operators.columns import computed_once
 from waymark.runtime import materialize_measured
 
 # The share of the lexicon that each signature sees; the first is plain I-Match.
 LEXICON_SHARES = tuple(0.83**step for step in range(32))
+# The secondary lexicon has two to the power of this many subsets.
+SECONDARY_BITS = 5
 
 
 def _terms(text: Column | str) -> Column:
@@ -29,6 +35,7 @@ def idf_lexicon(docs: DataFrame, text_col: str = "text", min_idf: float = 3.0, m
 
     All rows count, also repeated ones and those without text. The lexicon has at most e^max_idf times the
     terms of an average document, however large the corpus. It is broadcast only if it measures small.
+    No rows give an empty lexicon.
     """
     n_docs = docs.count()
     frequencies = docs.select(F.explode_outer(_terms(text_col)).alias("term")).groupBy("term").count()
@@ -37,10 +44,15 @@ def idf_lexicon(docs: DataFrame, text_col: str = "text", min_idf: float = 3.0, m
     return broadcast_if_small(lexicon, figures["size"])
 
 
-def _signature(terms: Column, number: int, share: float) -> Column:
-    """The hash of the terms that random lexicon ``number`` holds."""
+def _primary_subset(codes: Column, number: int, share: float) -> Column:
     highest = round(share * (1 << 32)) - (1 << 31) - 1
-    return F.xxhash64(F.lit(number), F.filter(terms, lambda term: F.hash(term, F.lit(number)) <= highest))
+    return F.filter(codes, lambda code: F.hash(code, F.lit(number)) <= highest)
+
+
+def _secondary_subset(codes: Column, subsets: Column, number: Column) -> Column:
+    """A code's subset is in its high bits, so each subset is a slice of the sorted codes."""
+    length = F.size(subsets) - F.size(F.array_remove(subsets, number))
+    return F.slice(codes, F.greatest(F.array_position(subsets, number), F.lit(1)).cast("int"), length)
 
 
 def fingerprint(
@@ -49,36 +61,41 @@ def fingerprint(
     id_col: str = "doc_id",
     text_col: str = "text",
     shares: Sequence[float] = LEXICON_SHARES,
-    min_terms: int = 5,
 ) -> DataFrame:
-    """(id, n_terms, signatures) per id: its number of lexicon terms, and one hash for each of ``shares``.
+    """(id, n_terms, signatures) per id: its number of lexicon terms, and one hash for each subset of terms.
 
-    Whole texts are read, and equal texts get equal signatures. Unrelated texts would collide on fewer than
-    ``min_terms`` lexicon terms, so each signature of such a text hashes all its terms instead. A null text
-    is the empty text. Rows that share an id, null included, are one document with the terms of them all.
-    Other columns are ignored.
+    The subsets are one for each of ``shares`` and then those of the secondary lexicon. One that has no term of
+    the text gives null. Whole texts are read, and only their sets of terms matter. A null text is the empty
+    text, whose signatures are all null. Rows that share an id, null included, are one document with the terms
+    of them all. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col(id_col).alias("id"), _terms(text_col).alias("terms"))
-    texts = texts.withColumn("whole", F.xxhash64("terms"))
-    terms = texts.select("id", "whole", F.posexplode_outer("terms").alias("position", "term"))
-    coded = terms.join(lexicon.select("term", F.hash("term").alias("code")), "term", "left")
-    # A text's first row stays in any case, so that texts without a lexicon term keep their place.
-    kept = coded.where(F.col("code").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
-    gathered = kept.groupBy("id").agg(F.sort_array(F.collect_set("code")).alias("codes"), F.min("whole").alias("whole"))
-
-    n_terms = F.size("codes").cast("long")
-    by_lexicon = F.array(*(_signature(F.col("codes"), number, share) for number, share in enumerate(shares)))
-    # A lexicon that holds none of the terms has hashed only its own number, and gives no signature.
-    by_lexicon = F.transform(by_lexicon, lambda signature, number: F.when(signature != F.xxhash64(number), signature))
-    signatures = F.when(n_terms >= max(min_terms, 1), by_lexicon).otherwise(F.array_repeat("whole", len(shares)))
-    return gathered.select(F.col("id").alias(id_col), n_terms.alias("n_terms"), signatures.alias("signatures"))
+    terms = docs.select(F.col(id_col).alias("id"), F.explode_outer(_terms(text_col)).alias("term"))
+    joined = terms.join(lexicon.select("term", F.lit(True).alias("in_band")), "term", "left")
+    # A term's code is 31 bits of its hash, and negative in the band.
+    bits = F.when(F.col("term").isNotNull(), F.shiftrightunsigned(F.hash("term"), 1))
+    code = F.when(F.col("in_band"), F.bitwise_not(bits)).otherwise(bits)
+    gathered = joined.groupBy("id").agg(F.sort_array(F.collect_set(code)).alias("codes"))
+
+    primary, secondary = F.filter("codes", lambda code: code < 0), F.filter("codes", lambda code: code >= 0)
+    subsets = F.transform(secondary, lambda code: F.shiftright(code, 31 - SECONDARY_BITS))
+    split = gathered.select("id", primary.alias("primary"), secondary.alias("secondary"), subsets.alias("subsets"))
+    split = computed_once(split)
+    hashed = F.concat(
+        F.array(*(_primary_subset(split.primary, number, share) for number, share in enumerate(shares))),
+        F.transform(
+            F.sequence(F.lit(0), F.lit((1 << SECONDARY_BITS) - 1)),
+            lambda number: _secondary_subset(split.secondary, split.subsets, number),
+        ),
+    )
+    signatures = F.transform(hashed, lambda codes, number: F.when(F.size(codes) > 0, F.xxhash64(number, codes)))
+    return split.select("id", F.size("primary").cast("long"), signatures).toDF(id_col, "n_terms", "signatures")
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of equal signatures, from 0 to 1, among the lexicons that hold a term of either text."""
+    """The share of equal signatures among the subsets that hold a term of either text, or 1 if none does."""
     agreements = F.zip_with(left, right, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), a.eqNullSafe(b)))
     share = F.try_divide(F.size(F.filter(agreements, lambda agrees: agrees)), F.size(F.array_compact(agreements)))
-    return F.coalesce(share, F.lit(0.0))
+    return F.coalesce(share, F.lit(1.0))
 
 
 def as_text(signatures: Column | str) -> Column:
