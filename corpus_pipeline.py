@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` holds ``documents.parquet`` and ``labels.parquet``.
-All but the last return the columns they were given. The operators say how they treat nulls and repeats.
+All but the last return the columns they were given. The operators say how they treat nulls and repeats,
+and no rows give no rows.
 """
 
 import argparse
@@ -23,8 +24,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that are boilerplate in their source, and documents that had no others. Updates ``n_chars``."""
-    cleaned = lines.drop_boilerplate(docs, drop_emptied=True)
+    """Drop the lines that are boilerplate in their source, and documents that had no others. Updates ``n_chars``.
+
+    The many revisions of one text stay whole, so that the next stage finds them and keeps one.
+    """
+    cleaned = lines.drop_boilerplate(docs, drop_emptied=True, spare_revisions=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

@@ -1,11 +1,13 @@
 import random
+from collections import Counter
 
-import duckdb
+import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import assert_rows, frame, rows_of
-from tests.llm.corpus import assert_extras_unchanged, assert_native, documents, edited, prose
+from tests.llm.corpus import assert_extras_unchanged, documents, edited, native_only, prose
+from waymark.llm.jobs import texts_without_boilerplate
 from waymark.llm.lines import drop_boilerplate, host_of
-from waymark.llm.sql import TEXTS_WITHOUT_BOILERPLATE_SQL
 
 
 def test_a_line_is_boilerplate_only_where_its_share_of_the_site_exceeds_the_ratio(spark):
@@ -24,7 +26,6 @@ def test_a_line_is_boilerplate_only_where_its_share_of_the_site_exceeds_the_rati
     expected = [(1, "first\n\nlast", 2), (2, "second", 1), (3, "", 1), *((row[0], row[1], 0) for row in rows[3:])]
     assert_rows(cleaned.select("doc_id", "text", "n"), expected)
     assert_extras_unchanged(cleaned)
-    assert_native(cleaned)
     remaining = drop_boilerplate(documents(spark, rows), max_ratio=0.5, min_pages=2, drop_emptied=True)
     assert_rows(remaining.select("doc_id", "text"), [row[:2] for row in expected if row[0] != 3])
 
@@ -51,10 +52,33 @@ def test_copies_and_near_copies_lose_only_the_lines_that_other_pages_share(spark
     pages = [(body, "Contact us", "a") for body in bodies] + [(prose(rng, 40), template, "b") for _ in range(10)]
     docs = documents(spark, [(index, f"{body}\n{footer}", site) for index, (body, footer, site) in enumerate(pages)])
     expected = [(index, page[0]) for index, page in enumerate(pages)]
-    assert_rows(drop_boilerplate(docs).select("doc_id", "text"), expected)
-    with duckdb.connect() as connection:
-        connection.register("documents", docs.select("doc_id", "source", "text").toArrow())
-        assert sorted(connection.sql(TEXTS_WITHOUT_BOILERPLATE_SQL).select("doc_id, text").fetchall()) == expected
+    with native_only(spark):
+        assert_rows(drop_boilerplate(docs, spare_revisions=True).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("spare_revisions", [False, True])
+def test_a_template_goes_however_little_else_its_pages_have(spark, spare_revisions):
+    rng = random.Random(18)
+    template, own = "\n".join(prose(rng, 10) for _ in range(20)), [prose(rng, 3 + index % 18) for index in range(200)]
+    docs = documents(spark, [(index, f"{template}\n{text}") for index, text in enumerate(own)])
+    assert_rows(drop_boilerplate(docs, spare_revisions=spare_revisions).select("doc_id", "text"), enumerate(own))
+
+
+def test_the_job_equals_a_plain_count(spark, data_root):
+    def lines_of(text):
+        return [(line, line.strip(" \t\r")) for line in text.split("\n")]
+
+    docs = pq.read_table(data_root / "sf0.1" / "documents.parquet").to_pylist()
+    pages = {(doc["source"], doc["text"]) for doc in docs}
+    totals = Counter(site for site, _ in pages)
+    counts = Counter((site, bare) for site, text in pages for bare in {bare for _, bare in lines_of(text)} if bare)
+    frequent = {key for key, count in counts.items() if count >= 5 and count / totals[key[0]] > 0.01}
+    expected = [
+        (doc["doc_id"], "\n".join(line for line, key in lines_of(doc["text"]) if (doc["source"], key) not in frequent))
+        for doc in docs
+    ]
+    assert frequent
+    assert_rows(texts_without_boilerplate(spark, str(data_root / "sf0.1")).select("doc_id", "text"), expected)
 
 
 def test_by_default_a_line_goes_once_it_is_on_more_than_one_page_in_a_hundred(spark):

@@ -56,6 +56,15 @@ def test_one_whole_copy_survives_of_a_text_that_holds_a_third_of_the_rows(spark,
     assert rows_of(distinct, "doc_id", "text") == list(enumerate([*others, article]))
 
 
+def test_pages_that_are_mostly_one_template_all_survive_without_it(spark, data_dir):
+    rng = random.Random(19)
+    template, own = "\n".join(prose(rng, 10) for _ in range(20)), [prose(rng, 20) for _ in range(200)]
+    docs = documents(spark, [(index, f"{template}\n{text}") for index, text in enumerate(own)])
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, docs, data_dir)
+    distinct = corpus_pipeline.drop_near_duplicates(spark, cleaned, data_dir)
+    assert rows_of(distinct, "doc_id", "text") == list(enumerate(own))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_makes_nothing_of_an_empty_table(spark, data_dir, tmp_path, stage):
     spark.read.parquet(f"{data_dir}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/in")

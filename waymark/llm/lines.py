@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.frames import WORD, boxed, broadcast_if_small, freeing_shuffles
+from waymark.llm.frames import WORD, boxed, broadcast_if_small, freeing_shuffles, salted_join
 from waymark.operators.lookups import per_key
 from waymark.runtime import discard, materialize, materialize_measured
 
-_NEAR_COPY = 0.8
+# A revision has at least this ratio of size to its model, and the model has this share of its own word pairs.
+_REVISION_SIZE, _REVISION_PAIRS = 0.8, 0.6
+# A line belongs to a revised text, whatever else has it, if revisions are this share of its pages.
+_REVISION_SHARE = 0.9
 
 
 def host_of(url: Column | str) -> Column:
@@ -15,15 +18,24 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
+def _line_key(line: Column) -> Column:
+    """A hash of the line without its padding; null for a blank line."""
+    bare = F.btrim(line, F.lit(" \t\r"))
+    return F.when(bare != "", F.xxhash64(bare))
+
+
 def _line_keys(text: Column | str) -> Column:
-    """A hash of each line without its padding; null for a blank line."""
-    bare = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line)))
+    return F.transform(F.split(text, "\n"), _line_key)
+
 
+def _word_pairs(text: Column | str) -> Column:
+    """The distinct hashes of each word together with the next of its line, if there is one."""
 
-def _word_pairs(words: Column) -> Column:
-    """The distinct hashes of each word together with the next, if there is one."""
-    return F.array_distinct(F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1))))
+    def pairs(words: Column) -> Column:
+        return F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1)))
+
+    words_by_line = F.transform(F.split(text, "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
+    return F.array_distinct(F.flatten(F.transform(words_by_line, pairs)))
 
 
 def _lookup(keys: DataFrame) -> DataFrame:
@@ -32,49 +44,61 @@ def _lookup(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, 24 * len(keys.columns) * figures["n_rows"])
 
 
-def _near_copies(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The (digest, model) of ``pairs`` whose two texts are near copies.
+def _revisions(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The (site, digest, model) of the texts whose lines other than the frequent ones are edits of their model's.
 
-    An edited word changes only two word pairs, so two edits of one original still resemble each other.
+    An edited word changes only two word pairs of its line, whereas a page's own text shares few with the model.
     """
-    wanted = _lookup(pairs.select(F.explode(F.array("digest", "model")).alias("digest")).distinct())
-    distinct = texts.join(wanted, "digest", "left_semi").select("digest", "text").distinct()
-    worded = distinct.select("digest", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-    sets = materialize(worded.select("digest", _word_pairs(F.col("words")).alias("own")))
-    compared = pairs.join(sets, "digest").join(sets.toDF("model", "other"), "model")
-    shared = F.size(F.array_intersect("own", "other"))
-    alike = compared.where(F.try_divide(shared, F.size("own") + F.size("other") - shared) >= _NEAR_COPY)
-    copies = _lookup(alike.select("digest", "model"))
-    discard(sets)
-    return copies
+    compared = per_key(hits, ["site", "digest"], F.collect_set("line").alias("frequent"))
+    similar_size = F.least("size", "model_size") / F.greatest("size", "model_size") >= _REVISION_SIZE
+    pairs = hits.where(similar_size).select("site", "digest", "model").distinct()
+    pairs = materialize(pairs.join(compared, ["site", "digest"]))
+
+    wanted = _lookup(pairs.select("digest").distinct())
+    distinct = materialize(texts.join(wanted, "digest", "left_semi").select("digest", "text").distinct())
+    models = distinct.join(pairs.select(F.col("model").alias("digest")).distinct(), "digest")
+    models = materialize(models.select(F.col("digest").alias("model"), _word_pairs("text").alias("known")))
+    own_lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("frequent", _line_key(line)))
+    own = pairs.join(distinct, "digest").withColumn("own", _word_pairs(F.array_join(own_lines, "\n"))).drop("text")
+    both = salted_join(own, models, "model", "digest", keys=pairs)
+    is_edit = F.size(F.array_intersect("own", "known")) >= _REVISION_PAIRS * F.size("own")
+    revisions = _lookup(both.where(is_edit).select("site", "digest", "model", F.lit(True).alias("is_revision")))
+    discard(pairs, distinct, models)
+    return revisions
+
+
+def _marked_revisions(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The frequent lines of each text, with ``is_revision`` where it is one of the line's most copied text."""
+    choice = F.min(F.struct(-F.col("copies"), F.col("digest").alias("model"), F.col("size").alias("model_size")))
+    models = hits.groupBy("site", "line").agg(choice.alias("choice"))
+    hits = hits.join(_lookup(models.select("site", "line", "choice.model", "choice.model_size")), ["site", "line"])
+    hits = materialize(hits)
+    return hits.join(_revisions(texts, hits), ["site", "digest", "model"], "left")
 
 
 @freeing_shuffles()
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """(site, line) for the lines to drop. All counts are pre-aggregated, so a hot site or line is no bottleneck.
-
-    Lines are counted over distinct texts. The frequent ones are counted again without the near copies of their model.
-    """
+def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int, spare_revisions: bool) -> DataFrame:
+    """(site, line) for the lines to drop. All counts are pre-aggregated, so a hot site or line is no bottleneck."""
     digest = F.conv(F.substring(F.md5("text"), 1, 15), 16, 10).cast("long")
     texts = pages.select("site", digest.alias("digest"), F.octet_length("text").alias("size"), "text")
     listed = texts.withColumn("lines", F.array_distinct(_line_keys("text")))
     distinct = materialize(listed.groupBy("site", "digest", "size", "lines").agg(F.count("*").alias("copies")))
     totals = _lookup(distinct.groupBy("site").agg(F.count("*").alias("site_pages")))
 
-    def frequent(lines: DataFrame) -> DataFrame:
-        counts = lines.groupBy("site", "line").agg(F.count("line").alias("pages")).where(F.col("pages") >= min_pages)
-        above = counts.join(totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio)
-        return _lookup(above.select("site", "line"))
+    def frequent(counts: DataFrame) -> DataFrame:
+        common = counts.where(F.col("pages") >= min_pages).join(totals, "site")
+        return _lookup(common.where(F.col("pages") / F.col("site_pages") > max_ratio).select("site", "line"))
 
     lines = distinct.withColumn("line", F.explode("lines")).drop("lines")
-    hits = lines.join(frequent(lines), ["site", "line"])
-    choice = F.min(F.struct(-F.col("copies"), F.col("digest").alias("model"), F.col("size").alias("model_size")))
-    models = hits.groupBy("site", "line").agg(choice.alias("choice"))
-    hits = hits.join(_lookup(models.select("site", "line", "choice.model", "choice.model_size")), ["site", "line"])
-    similar_size = F.least("size", "model_size") / F.greatest("size", "model_size") >= _NEAR_COPY
-    pairs = materialize(hits.where("digest != model").where(similar_size).select("digest", "model").distinct())
-    boilerplate = frequent(hits.join(_near_copies(texts, pairs), ["digest", "model"], "left_anti"))
-    discard(distinct, pairs)
+    boilerplate = frequent(lines.groupBy("site", "line").agg(F.count("line").alias("pages")))
+    if spare_revisions:
+        marked = _marked_revisions(texts, lines.join(boilerplate, ["site", "line"]))
+        n_revisions = F.count("is_revision")
+        counts = marked.groupBy("site", "line").agg(
+            (F.count("*") - n_revisions + 1).alias("pages"), (n_revisions / F.count("*")).alias("share")
+        )
+        boilerplate = frequent(counts.where(F.col("share") < _REVISION_SHARE))
+    discard(distinct)
     return boilerplate
 
 
@@ -86,6 +110,7 @@ def drop_boilerplate(
     min_pages: int = 5,
     count_col: str | None = None,
     drop_emptied: bool = False,
+    spare_revisions: bool = False,
 ) -> DataFrame:
     """Every row of ``docs``, without the lines that more than ``max_ratio`` of its site's pages contain.
 
@@ -93,14 +118,15 @@ def drop_boilerplate(
     column or is an expression such as ``host_of("url")``. ``count_col``, if given, receives the number of
     dropped lines. Other columns pass through, whatever their names.
 
-    Copying a page doesn't make its lines boilerplate. Equal texts of a site are one page. A line's model is
-    the most copied text that has it, the least MD5 among equals, and near copies of the model add nothing to
-    the line's count. Their sizes are in a ratio, and their word pairs of a Jaccard similarity, of 0.8 or more.
+    Equal texts of a site are one page, and all others count. A text that was revised many times thus looks like
+    a template. Ahead of a search for near duplicates, ``spare_revisions`` leaves its lines alone: pages count as
+    one if their other lines are edits of those of the most copied text with the line. A page with text of its
+    own always counts, however little that is.
 
     Lines end at line feeds and are compared without their padding. Blank lines stay. A line counts once
     per page. Rows without a site form one site. Null and empty texts stay as they are and count as a page
     each; a page of nothing but boilerplate becomes blank, or goes with ``drop_emptied``. Lines and texts are
-    counted by their hashes.
+    counted by their hashes. No rows give no rows.
     """
     pages = boxed(docs, site=F.xxhash64(site), text=F.col(text_col))
     # All plain columns go into the key, so that copies of one text still spread over the tasks.
@@ -108,7 +134,7 @@ def drop_boilerplate(
     pages = pages.withColumn("page", F.struct("site", F.xxhash64(*plain), F.crc32(F.col("text").cast("binary"))))
 
     lines = pages.select("page", "site", F.posexplode_outer(_line_keys("text")).alias("position", "line"))
-    hits = lines.join(_boilerplate(pages, max_ratio, min_pages), ["site", "line"])
+    hits = lines.join(_boilerplate(pages, max_ratio, min_pages, spare_revisions), ["site", "line"])
     drops = per_key(hits, ["page"], F.collect_set("position").alias("dropped"))
 
     marked = pages.select("row", "page").join(drops, "page", "left")

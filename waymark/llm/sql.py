@@ -54,21 +54,12 @@ WITH lines AS MATERIALIZED (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare
     FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
           FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents))
-), texts AS MATERIALIZED (
-    SELECT *, list_distinct(list_transform(range(1, len(words) + 1), lambda i: array_to_string(words[i:i + 1], ' ')))
-                  AS pairs
-    FROM (SELECT min(doc_id) AS doc_id, count(*) AS copies, count(*) OVER (PARTITION BY source) AS site_pages,
-                 md5(text) AS digest, strlen(text) AS size, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
-          FROM documents GROUP BY source, text)
-), hits AS (
-    SELECT source, bare, doc_id, first(doc_id) OVER (PARTITION BY source, bare ORDER BY copies DESC, digest) AS model
-    FROM (SELECT DISTINCT source, bare, doc_id FROM lines WHERE bare <> '') JOIN texts USING (doc_id)
+), pages AS (
+    SELECT min(doc_id) AS doc_id, count(*) OVER (PARTITION BY source) AS site_pages FROM documents GROUP BY source, text
 ), boilerplate AS (
     SELECT source AS site, bare AS frequent
-    FROM hits JOIN texts own USING (doc_id) JOIN texts other ON other.doc_id = model
-    WHERE CASE WHEN own.doc_id = model OR least(own.size, other.size) / greatest(own.size, other.size) < 0.8 THEN true
-               ELSE len(list_intersect(own.pairs, other.pairs)) / list_unique(own.pairs || other.pairs) < 0.8 END
-    GROUP BY source, bare HAVING count(*) >= 5 AND count(*) / any_value(own.site_pages) > 0.01
+    FROM (SELECT DISTINCT source, bare, doc_id FROM lines WHERE bare <> '') JOIN pages USING (doc_id)
+    GROUP BY source, bare HAVING count(*) >= 5 AND count(*) / any_value(site_pages) > 0.01
 ), rebuilt AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (frequent IS NULL), '') AS kept,
            count(frequent) AS n_dropped
