@@ -25,11 +25,6 @@ def assert_extras_unchanged(result: DataFrame) -> None:
     assert [list(row) for row in extras] == [CLASHING]
 
 
-def assert_native(result: DataFrame) -> None:
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)
-
-
 @contextmanager
 def native_only(spark: SparkSession) -> Iterator[None]:
     """Fail if any query that runs within the block, those that store intermediate tables too, uses Python."""

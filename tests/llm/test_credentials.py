@@ -5,8 +5,8 @@ import random
 import re
 
 from tests.helpers import rows_of
-from tests.llm.corpus import assert_native, documents
-from waymark.llm.credentials import scan_secrets
+from tests.llm.corpus import documents, native_only
+from waymark.llm.credentials import RULES, SECRET, scan_secrets
 from waymark.llm.jobs import secret_spans
 
 ACCESS = "AKIA" + "EXAMPLE0" * 2
@@ -19,9 +19,8 @@ STRONG = {
 
 
 def found_in(spark, texts):
-    scanned = scan_secrets(documents(spark, enumerate(texts)))
-    assert_native(scanned)
-    spans = dict(scanned.collect())
+    with native_only(spark):
+        spans = dict(scan_secrets(documents(spark, enumerate(texts))).collect())
     return [[(span.kind, text[span.start : span.end]) for span in spans[index]] for index, text in enumerate(texts)]
 
 
@@ -77,6 +76,29 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
     assert dict(zip(cases, found_in(spark, list(cases)))) == cases
 
 
+def test_linking_equals_comparing_every_pair_of_parts(spark):
+    def by_brute_force(text):
+        breaks = [match.start() for match in re.finditer(r"\n[\t\r ]*+(?:\n|\[[^\]\n]+\][\t\r ]*(?=\n))", text)]
+        parts = sorted(
+            (match.start(rule.group), number, match.end(), rule, sum(at <= match.start(rule.group) for at in breaks))
+            for number, rule in enumerate(RULES)
+            for match in re.finditer(re.sub(r"\(\?<!hostname[^)]*\)", "", rule.pattern), text, re.ASCII)
+            if len(match[rule.group]) >= rule.min_length
+        )
+        reported = {}
+        for start, _, end, rule, scope in parts:
+            roles = {other.role for a, _, b, other, where in parts if where == scope and (b <= start or a >= end)}
+            is_linked = bool(roles - {SECRET}) if rule.role == SECRET else SECRET in roles
+            if rule.strong or is_linked and all(span[1:] != (start, end) for span in reported):
+                reported[rule.kind, start, end] = rule.kind, text[start:end]
+        return list(reported.values())
+
+    rng = random.Random(21)
+    bits = [ACCESS, OPAQUE, "user=anne", "pwd=hunter2", "host=db.example", "ftp://a1:secret@b2", "token=", "\n\n"]
+    texts = [" ".join(rng.choices([*bits, "\n[section]\n", "é"], k=rng.randrange(12))) for _ in range(300)]
+    assert found_in(spark, texts) == [by_brute_force(text) for text in texts]
+
+
 def test_neither_the_length_of_a_key_nor_its_distance_in_a_scope_hides_it(spark):
     late_mix, filler = "z" * 100_000 + "Z9", "\nretries = 3" * 2_000
     cases = {
@@ -85,6 +107,8 @@ def test_neither_the_length_of_a_key_nor_its_distance_in_a_scope_hides_it(spark)
         f"[db]\nuser=anne{filler}\npwd=hunter2": [("account", "anne"), ("passphrase", "hunter2")],
         f"[db]\nuser=anne{filler}\n[mail]\npwd=hunter2": [],
         f"user={OPAQUE * 3}": [],
+        f"user=anne\n[{'long heading ' * 50}]\npwd=hunter2": [],
+        f"pwd=hunter2 host=jdbc:{'x' * 99}://db.example": [("passphrase", "hunter2"), ("endpoint", "db.example")],
     }
     assert found_in(spark, list(cases)) == list(cases.values())
 

@@ -32,6 +32,9 @@ class Rule(NamedTuple):
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
 _MIXED = "".join(f"(?={_KEY_CHAR}*?{wanted})" for wanted in ("[0-9]", "[a-z]", "[A-Z]"))
+_HOST = "hostname|host|server|endpoint"
+# A scheme such as jdbc:mysql:// never runs over another name for the host, so no text is scanned twice for one.
+_SCHEME = rf"(?:[\w+]++(?<!{_HOST}):)++//"
 
 RULES = (
     Rule("assign", SECRET, True, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6),
@@ -58,13 +61,13 @@ RULES = (
         "endpoint",
         ENDPOINT,
         False,
-        rf"(?i)(?:(?:host(?:name)?|server|endpoint){_IS}(?![\w:+]{{1,40}}://)|://(?:[^\s/@]+@)?)([\w.-]*\w(?::\d+)?)",
+        rf"(?i)(?:(?:{_HOST}){_IS}(?!{_SCHEME})|://(?:[^\s/@]+@)?)([\w.-]*\w(?::\d+)?)",
         1,
         2,
     ),
 )
 # A scope ends at a blank line or at a heading such as [section].
-_SCOPE_END = Rule("", "", False, r"\n[\t\r ]*+(?:\n|\[[^\]\n]{1,100}\][\t\r ]*+(?=\n))")
+_SCOPE_END = Rule("", "", False, r"\n[\t\r ]*+(?:\n|\[[^\]\n]++\][\t\r ]*+(?=\n))")
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -139,7 +142,8 @@ def scan_secrets(
     identifier or endpoint a secret, anywhere in the same paragraph or section.
 
     A null or empty text has no spans. Repeated rows each get the same spans, and null is an id like any
-    other. Other columns are ignored. No text is shuffled or stored, so neither is any secret.
+    other. Other columns are ignored. No text is shuffled or stored, so neither is any secret. No rows give
+    no rows.
     """
     texts = _texts(docs, id_col, text_col)
     span = F.struct("start", "rule", "end", "kind", "role", "strong", "linked")
