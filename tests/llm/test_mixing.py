@@ -1,11 +1,13 @@
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 from tests.llm.corpus import assert_extras_unchanged, documents
+from waymark.llm.jobs import source_mix
 from waymark.llm.mixing import _duel, apply_mix, plan_mix
 
 
@@ -19,15 +21,25 @@ def by_source(plan):
 @pytest.mark.parametrize("fractions", [(0.2, 0.3), (0.9, 0.6), (0.5, 0.5), (0.0, 0.4), (1.0, 0.4)])
 @pytest.mark.parametrize("masses", [(1, 1), (100, 3), (3, 100)])
 def test_a_duel_keeps_the_total_and_both_expectations(fractions, masses):
-    held, comer = ({"name": name, "fraction": f, "mass": m} for name, f, m in zip("ab", fractions, masses))
-    means = Counter()
-    for step in range(2000):
-        whole, rest = _duel(held, comer | {"draw": (step + 0.5) / 2000})
-        assert whole["fraction"] in (0, 1) and 0 <= rest["fraction"] <= 1
-        total = sum(unit["fraction"] * unit["mass"] for unit in (whole, rest))
-        assert total == pytest.approx(fractions[0] * masses[0] + fractions[1] * masses[1])
-        means.update({unit["name"]: unit["fraction"] / 2000 for unit in (whole, rest)})
-    assert (means["a"], means["b"]) == pytest.approx(fractions, abs=1e-3)
+    outcomes = np.array([_duel(fractions, masses, (step + 0.5) / 2000) for step in range(2000)])
+    assert np.isin(outcomes, (0, 1)).any(1).all() and ((0 <= outcomes) & (outcomes <= 1)).all()
+    assert outcomes @ masses == pytest.approx(np.dot(fractions, masses))
+    assert outcomes.mean(0) == pytest.approx(fractions, abs=1e-3)
+
+
+def test_the_job_takes_whole_documents_and_a_large_one_is_not_left_to_chance(spark, tmp_path):
+    rng = random.Random(22)
+    rows = [(index, "w " * (800 if index < 5 else rng.randrange(20)), "abcde"[index % 5]) for index in range(3000)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        mixed = rows_of(source_mix(spark, str(tmp_path)))
+    sizes = [len(text.split()) for _, text, _ in rows]
+    assert [row[:3] for row in mixed] == [(index, size, sum(sizes[index % 5 :: 5])) for index, size in enumerate(sizes)]
+    assert all(taken in (0, size, 2 * size) for _, size, _, _, taken in mixed)
+    for source, weight in enumerate([5, 2, 1, 5, 2]):
+        target = sum(sizes) * weight / 15
+        assert mixed[source][3] == pytest.approx(target)
+        assert abs(sum(row[-1] for row in mixed[source::5]) - target) < 20
 
 
 def test_each_source_misses_its_target_by_less_than_one_document(spark):

@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.frames import WORD, boxed, broadcast_if_small, text_of, uniform
+from waymark.operators.columns import union_all
 from waymark.operators.ordering import with_position
 from waymark.runtime import materialize, materialize_measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
+Pair = tuple[float, float]
+
+# A unit is large if it has more than this share of its source's words.
+_LARGE_SHARE = 0.005
+_DUELLING = ("node", "mass", "draw", "fraction")
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -42,47 +48,68 @@ def _target(sources: DataFrame, budget: float, max_copies: float) -> Column:
         level = raised
 
 
-def _duel(held: dict, comer: dict) -> tuple[dict, dict]:
-    """Move mass between two fractions until one is 0 or 1. Returns that one, then the other."""
-    total = held["fraction"] * held["mass"] + comer["fraction"] * comer["mass"]
-    least, most = max(0.0, total - comer["mass"]), min(total, held["mass"])
-    gains = comer["draw"] * (most - least) < held["fraction"] * held["mass"] - least
-    winner, loser = (held, comer) if gains else (comer, held)
-    if total >= winner["mass"]:
-        return winner | {"fraction": 1.0}, loser | {"fraction": min((total - winner["mass"]) / loser["mass"], 1.0)}
-    return loser | {"fraction": 0.0}, winner | {"fraction": total / winner["mass"]}
+def _duel(fractions: Pair, masses: Pair, draw: float) -> Pair:
+    """Move mass between two fractions until one is 0 or 1."""
+    total = fractions[0] * masses[0] + fractions[1] * masses[1]
+    least, most = max(0.0, total - masses[1]), min(total, masses[0])
+    order = 1 if draw * (most - least) < fractions[0] * masses[0] - least else -1
+    winner, loser = masses[::order]
+    return ((1.0, min((total - winner) / loser, 1.0)) if total >= winner else (total / winner, 0.0))[::order]
 
 
 def _reduce_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make all fractions of each node whole but one. Rows come sorted by node, and only one is held."""
-    held = None
-    for batch in batches:
-        done = []
-        for comer in batch.to_pylist():
-            if held and held["node"] == comer["node"]:
-                held, comer = _duel(held, comer)
-            if held:
-                done.append(held)
-            held = comer
-        yield pa.RecordBatch.from_pylist(done, batch.schema)
-    if held:
-        yield pa.RecordBatch.from_pylist([held], batch.schema)
+    """Make all fractions of each node whole but one. Rows come sorted by node, and only one is carried over."""
+    carried = []
+    for batch in filter(len, batches):
+        batch, held = pa.concat_batches([*carried, batch]), 0
+        nodes, masses, draws, fractions = (batch[name].to_numpy().tolist() for name in _DUELLING)
+        for comer in range(1, len(batch)):
+            if nodes[held] == nodes[comer]:
+                pair = (fractions[held], fractions[comer]), (masses[held], masses[comer])
+                fractions[held], fractions[comer] = _duel(*pair, draws[comer])
+            if nodes[held] != nodes[comer] or fractions[held] in (0, 1):
+                held = comer
+        batch = batch.set_column(batch.column_names.index("fraction"), batch.field("fraction"), pa.array(fractions))
+        carried = [batch.slice(held, 1)]
+        yield pa.concat_batches([batch.slice(0, held), batch.slice(held + 1)])
+    yield from carried
+
+
+def _is_open() -> Column:
+    return (F.col("fraction") > 0) & (F.col("fraction") < 1) & (F.col("mass") > 0)
+
+
+def _level(units: DataFrame, place: Column, seed: int, height: int) -> DataFrame:
+    """The open units, stored, after those of one source and ``place`` have met: the largest first, a pool last."""
+    entries = units.where(_is_open()).withColumns(
+        {"node": F.xxhash64("source", place), "draw": uniform("source", "unit", F.lit(seed), F.lit(height))}
+    )
+    in_order = entries.repartition("node").sortWithinPartitions("node", F.isnull("unit"), F.desc("mass"), "unit")
+    return materialize(in_order.mapInArrow(_reduce_nodes, in_order.schema).drop("node", "draw"))
+
+
+def _large_ones_first(units: DataFrame, seed: int, source_bytes: int | None) -> DataFrame:
+    """Round the few large units of a source among themselves, and their residual against all others as one pool.
+
+    One small unit after the other would hardly move a large one, and leave it as the source's last residual.
+    """
+    is_large = F.col("mass") > F.col("source_size") * _LARGE_SHARE
+    pools = units.where(~is_large).groupBy("source", "fraction").agg(F.sum("mass").alias("mass"))
+    met = _level(union_all([units.where(is_large), pools]), F.lit(0), seed, -1)
+    shares = met.where("unit IS NULL").select("source", F.col("fraction").alias("share"))
+    others = units.where(~(is_large & _is_open())).join(broadcast_if_small(shares, source_bytes), "source", "left")
+    others = others.withColumn("fraction", F.coalesce("share", "fraction")).drop("share")
+    return others.unionByName(met.where("unit IS NOT NULL"))
 
 
 def _rounded(units: DataFrame, largest_source: int, fan_in: int, seed: int) -> DataFrame:
     """The units with ``fraction`` turned into 0 or 1. A node of the tree sees about ``fan_in`` of them."""
-    is_open = (F.col("fraction") > 0) & (F.col("fraction") < 1) & (F.col("mass") > 0)
     settled, height = [], 0
     while fan_in**height < largest_source:
         height += 1
         place = F.floor(uniform("unit", F.lit(seed)) * F.col("n_units") / float(fan_in**height))
-        entries = units.where(is_open).withColumns(
-            {"node": F.struct("source", place.alias("place")), "draw": uniform("unit", F.lit(seed), F.lit(height))}
-        )
-        settled.append(units.where(~is_open))
-        # Large documents go first, so that the last residual tends to be a small one.
-        in_order = entries.repartition("node").sortWithinPartitions("node", F.desc("mass"), "unit")
-        units = materialize(in_order.mapInArrow(_reduce_nodes, in_order.schema).drop("node", "draw"))
+        settled.append(units.where(~_is_open()))
+        units = _level(units, place, seed, height)
     coin = uniform("unit", F.lit(seed), F.lit(0)) < F.col("fraction")
     return reduce(DataFrame.unionByName, settled, units).withColumn("fraction", coin.cast("long"))
 
@@ -113,7 +140,7 @@ def plan_mix(
 
     Null is a source and an id like any other. Null and empty texts have size 0, and a source of such texts
     gets no copies. Each of the ``repeats`` of a row counts, and all get the same copies, so together they are
-    one document in the bound above. Other columns are ignored.
+    one document in the bound above. Other columns are ignored, and no rows give no rows.
     """
     size = F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long")
     sized = docs.select(_unit(id_col, source_col, text_col).alias("unit"), size.alias("size"))
@@ -132,6 +159,7 @@ def plan_mix(
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = units.join(broadcast_if_small(targets, figures["n_bytes"]), "source").withColumn("fraction", rate % 1)
+    units = _large_ones_first(units, seed, figures["n_bytes"])
     rounded = _rounded(units, figures["largest"] or 0, max(fan_in, 2), seed)
     copies = (F.floor(rate) + F.col("fraction")).alias("copies")
     return rounded.select("unit", "repeats", "size", "source_size", "target", copies)
