@@ -1,7 +1,10 @@
 """The junk and the insults in this file are made up for the test."""
 
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,20 @@ from waymark.llm.frames import read
 from waymark.llm.training import bounded_sample, fold_of
 
 JOBS = [(jobs.quality_scores, "quality", 4, 2), (jobs.toxicity_scores, "toxic", 5, 0)]
+ODD_TEXTS = [None, "", " ", "No, no\tNO é😀\n" + "long" * 9, *(prose(random.Random(n), n) for n in range(1, 40))]
+
+
+def split_mix(value):
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_hash(word):
+    blocks = {start: int.from_bytes(word[start : start + 8], "little") for start in range(0, len(word), 8)}
+    mixed = (split_mix(block ^ split_mix(start) if start else block) for start, block in blocks.items())
+    return split_mix(len(word) + sum(mixed))
 
 
 def junk(rng, count):
@@ -139,3 +156,51 @@ def test_without_examples_scores_are_neutral(spark):
     assert quality.keep_quality(docs, model, 0.7).count() == 1 and quality.score_quality(nothing, model).count() == 0
     (score,) = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels, 0.1)).select("score").first()
     assert score == pytest.approx(0.1)
+
+
+@pytest.mark.parametrize("job", [job for job, *_ in JOBS])
+def test_no_documents_get_no_scores(spark, data_root, tmp_path, job):
+    read(spark, str(data_root / "sf0.001"), "labels").write.parquet(f"{tmp_path}/labels.parquet")
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_copies_count_once_even_where_other_texts_share_their_slot(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_COPY_SLOTS", 8)
+    texts = [str(number) for number in range(50)]
+    rows = frame(spark, "text string", zip(texts + texts[:3] * 20))
+    assert rows_of(toxicity._distinct_texts(rows)) == sorted(zip(texts))
+
+
+def test_quality_scores_equal_a_forward_pass_over_one_feature_at_a_time():
+    rng, settings = np.random.default_rng(0), quality.QualitySettings(hash_bits=10)
+    model = quality.SubwordModel(settings, rng.normal(size=(1024, 8)), rng.normal(size=(2, 8)), rng.normal(size=2), 0)
+
+    def by_brute_force(text):
+        spaced = b" " + re.sub(rb"\s", b" ", (text or "").encode())
+        hashes = [plain_hash(word) for word in spaced.split()]
+        kinds = [hashes, [split_mix(word - before) for before, word in zip([0, *hashes], hashes)]]
+        for n in settings.char_ngrams:
+            grams = (int.from_bytes(spaced[start : start + n].ljust(n), "little") for start in range(len(spaced)))
+            kinds.append([(gram | n << 56) * 0x9E3779B97F4A7C15 % 2**64 for gram in grams])
+        hidden = sum(model.embeddings[feature >> 54] / len(kind) / len(kinds) for kind in kinds for feature in kind)
+        odds = np.exp(model.output @ hidden + model.bias)
+        return odds[1] / odds.sum()
+
+    assert model.scorer()(pa.array(ODD_TEXTS)) == pytest.approx([by_brute_force(text) for text in ODD_TEXTS])
+
+
+def test_toxicity_scores_equal_a_sum_over_one_feature_at_a_time():
+    def features(text):
+        said = [word for word, _ in groupby(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))]
+        stems = [split_mix(plain_hash(word[:size])) for word in said for size in (4, 6) if len(word) >= size]
+        return Counter([*map(plain_hash, said), *stems]), 200 / (100 + len(set(said)))
+
+    known = sorted({feature for text in ODD_TEXTS for feature in features(text)[0]})[::2]
+    weights = np.random.default_rng(0).normal(scale=0.1, size=(len(known), 2))
+    margins = [
+        sum(pair @ (1, counts[feature] * density) for feature, pair in zip(known, weights) if counts[feature]) - 1
+        for counts, density in map(features, ODD_TEXTS)
+    ]
+    model = toxicity.ToxicityModel((4, 6), np.array(known, np.uint64), weights, -1.0)
+    assert model.probability(pa.array(ODD_TEXTS)) == pytest.approx(1 / (1 + np.exp(-np.array(margins))))

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from waymark.llm.batches import Texts, byte_table, chunks, distinct_per_segment, run_starts, scramble, segment_sums
 from waymark.llm.frames import broadcast_with_code, text_of
 from waymark.llm.training import bounded_sample, with_score
+from waymark.runtime import materialize
 
 _WORDS_ONLY = byte_table(lower_case=True, separators=bytes(code for code in range(128) if not chr(code).isalnum()))
 # In a text of so many distinct words, one occurrence has a density of 1. In the shortest texts it has 2.
 _PIVOT_WORDS = 100
 # Densities are summed as whole multiples of this unit, so that partitioning can't change a total.
 _DENSITY_UNIT = 2.0**-24
+_COPY_SLOTS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -115,6 +117,18 @@ def _in_chunks(sample: pa.Table, stems: tuple[int, ...]) -> Iterator[_Features]:
     return (_Features(chunk["text"], stems) for chunk in chunks(sample.to_batches()))
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only texts that may have a copy are shuffled; the others never leave their scan.
+
+    Digests that repeat are broadcast as their slots, of which there are at most ``_COPY_SLOTS``.
+    """
+    digest = F.xxhash64("text")
+    repeated = texts.groupBy(digest.alias("digest")).count().where("count > 1")
+    slots = F.broadcast(materialize(repeated.select(F.pmod("digest", F.lit(_COPY_SLOTS)).alias("slot")).distinct()))
+    has_slot = F.pmod(digest, F.lit(_COPY_SLOTS)) == F.col("slot")
+    return texts.join(slots, has_slot, "left_anti").union(texts.join(slots, has_slot, "left_semi").distinct())
+
+
 def _corpus_density(corpus: DataFrame, hashes: np.ndarray, stems: tuple[int, ...]) -> tuple[np.ndarray, int]:
     """The total density of each of the sorted ``hashes`` in a frame of ``text``, and the number of its texts."""
     shared = broadcast_with_code(corpus.sparkSession, hashes)
@@ -219,7 +233,7 @@ def train_toxicity(
         ids = listed.select(id_col, F.lit(1))
         return bounded_sample(docs, ids, settings.max_examples, settings.max_bytes, id_col, text_col)
 
-    corpus = docs.where(F.col(id_col).isNotNull()).select(text_of(text_col).alias("text")).distinct()
+    corpus = _distinct_texts(docs.where(F.col(id_col).isNotNull()).select(text_of(text_col).alias("text")))
     return fit_positive_unlabelled(sample(confirmed), sample(docs), prior, settings, corpus)
 
 
@@ -229,5 +243,6 @@ def score_toxicity(
     """Every row, repeated ones too, with a score from 0 to 1 for its whole text; 0.5 or more means toxic.
 
     A null text scores as the empty text. Other columns pass through; one named ``score_col`` is replaced.
+    No rows give no rows.
     """
     return with_score(docs, model.probability, text_col, score_col)
