@@ -143,7 +143,8 @@ def mine_hard_negatives(
     """
     vector = F.transform(vector_col, lambda x: F.coalesce(x.cast("long"), F.lit(0)))
     rows = vectors.select(F.col(id_col).cast("long"), F.col(label_col).cast("long"), vector)
-    rows = rows.toDF("id", "label", "vector").dropna().groupBy("id").agg(F.max(F.struct("label", "vector")).alias("row"))
+    rows = rows.toDF("id", "label", "vector").dropna()
+    rows = rows.groupBy("id").agg(F.max(F.struct("label", "vector")).alias("row"))
     index = with_position(_coded(rows.select("id", "row.*"), random_rotation(mining.seed)), ["label", "id"], "block")
     index = index.withColumn("block", F.expr(f"block DIV {mining.block_size:d}"))
     anchors = matching(index.select("id", "label", "vector"), "id", anchor_ids.select(id_col))

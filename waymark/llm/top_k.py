@@ -129,7 +129,7 @@ def top_k(
     However many candidates tie, a block returns at most ``k`` per query. With ``skip_own``, a query is not
     scored against its own id. Rows with a null id or vector take no part, a null or absent component is 0,
     and of rows that share an id only the greatest vector counts. Other columns are ignored. Vectors so long
-    that a score could exceed 2^61 are an error.
+    that a score could exceed 2^61 are an error. No queries or no candidates give no rows.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
