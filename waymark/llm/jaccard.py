@@ -8,7 +8,7 @@ is counted. Candidate pairs never leave their tile, and a crowd of near copies s
 A document's set is its distinct runs of ``width`` words, with A to Z lower-cased and words split at ASCII
 white space. A shorter text has one shingle. A null or wordless text has none and links with nothing. Whole
 texts are read. Rows with a null id are left out, repeated rows count once, and an id that comes with
-different sets links with nothing. Other columns are ignored. Ids must be integers.
+different sets links with nothing. Other columns are ignored. Ids must be integers. No rows give no rows.
 """
 
 from collections.abc import Callable
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.batches import flattened, places_in, scramble, sort_segments
-from waymark.llm.frames import boxed, freeing_shuffles
+from waymark.llm.frames import boxed, broadcast_if_small, freeing_shuffles, salted_join
 from waymark.llm.shingles import HASH_BITS, Classes, shingle_classes
 from waymark.operators.graph import connected_components
 from waymark.operators.lookups import per_key
@@ -126,7 +126,7 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     listed = listed.select("token", "id", "load", (F.col("place") < F.col("n_early")).alias("early"))
     is_useful = (F.count("*") > 1) & F.bool_or("early")
     useful = per_key(listed, ["token"], F.when(is_useful, F.min("id")).alias("first")).dropna()
-    return materialize(listed.join(useful, "token"))
+    return materialize(salted_join(listed, useful, "token", "id"))
 
 
 def _anchored(sets: DataFrame, postings: DataFrame, block_load: int) -> tuple[DataFrame, bool]:
@@ -134,9 +134,9 @@ def _anchored(sets: DataFrame, postings: DataFrame, block_load: int) -> tuple[Da
 
     A set's anchor is the least id that shares a prefix token with it, so near copies mostly have the same.
     """
-    anchors = postings.groupBy("id", "load").agg(F.min("first").alias("anchor"))
+    anchors = materialize(postings.groupBy("id", "load").agg(F.min("first").alias("anchor")))
     blocks = per_key(anchors, ["anchor"], F.ceil(F.sum("load") / block_load).alias("n_blocks"))
-    anchored = sets.join(anchors.join(blocks, "anchor"), "id")
+    anchored = sets.join(salted_join(anchors, blocks, "anchor", "id"), "id")
     stored, figures = materialize_measured(anchored, crowded=F.bool_or(F.col("n_blocks") > 1))
     discard(sets)
     return stored, bool(figures["crowded"])
@@ -154,7 +154,7 @@ def _cores(sets: DataFrame, similarity: Similarity) -> DataFrame:
     edges = _per_tile(seats.withColumns({"tile": tile, "side": F.lit(0)}), similarity, _forest, "src long, dst long")
     joined = materialize(crowds.select("id", "load").join(connected_components(edges).toDF("id", "core"), "id"))
     large = per_key(joined, ["core"], F.sum("load").alias("load")).where(F.col("load") > similarity.block_load / 2)
-    return joined.join(large, "core", "left_semi").select("id", "core")
+    return salted_join(joined, large.select("core"), "core", "id").select("id", "core")
 
 
 def _seats(postings: DataFrame, groups: DataFrame, sets: DataFrame, block_load: int) -> DataFrame:
@@ -165,7 +165,8 @@ def _seats(postings: DataFrame, groups: DataFrame, sets: DataFrame, block_load:
     """
     placed = postings.join(groups, "id")
     hosts = placed.groupBy("token", F.col("group").alias("host")).agg(F.bool_or("early").alias("host_early"))
-    visits = placed.join(hosts, "token").where("(early OR host_early) AND NOT (group = host AND group.is_core)")
+    visits = salted_join(placed, hosts, "token", "id", keys=postings)
+    visits = visits.where("(early OR host_early) AND NOT (group = host AND group.is_core)")
     meeting = F.struct(F.least("group", "host").alias("low"), F.greatest("group", "host").alias("high"))
     is_low = F.col("group") <= F.col("host")
     visits = materialize(visits.select("id", "load", meeting.alias("meeting"), is_low.alias("is_low")).distinct())
@@ -175,7 +176,7 @@ def _seats(postings: DataFrame, groups: DataFrame, sets: DataFrame, block_load:
     )
     sizes = n_low.alias("n_low"), F.coalesce(n_high, n_low).alias("n_high"), F.count("*").alias("n_visitors")
     meetings = per_key(visits, ["meeting"], *sizes)
-    visitors = visits.join(meetings.where("n_visitors > 1"), "meeting").join(sets, "id")
+    visitors = salted_join(visits, meetings.where("n_visitors > 1"), "meeting", "id").join(sets, "id")
     own = F.pmod(F.xxhash64("id"), F.expr("if(is_low, n_low, n_high)"))
     seats = visitors.withColumn("other", F.explode(F.sequence(F.lit(0), F.expr("if(is_low, n_high, n_low) - 1"))))
     at_home = F.col("meeting.low") == F.col("meeting.high")
@@ -225,9 +226,10 @@ def jaccard_components(
     edges = _per_tile(_seats(postings, groups, sets, similarity.block_load), similarity, _forest, "src long, dst long")
     components = materialize(connected_components(edges.union(cores)).toDF("representative", "component"))
 
-    named = components.join(per_key(components, ["component"], F.min("representative").alias("least")), "component")
-    result = members.join(named, "representative", "left").select("id", "size", F.coalesce("least", "representative"))
-    return result.toDF(id_col, "n_shingles", "component_id")
+    least = per_key(components, ["component"], F.min("representative").alias("least"))
+    named = salted_join(components, least, "component", "representative")
+    result = salted_join(members, named, "representative", "id", "left")
+    return result.select("id", "size", F.coalesce("least", "representative")).toDF(id_col, "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -239,7 +241,11 @@ def drop_near_duplicates(
     """
     components = jaccard_components(docs, similarity, id_col, text_col).toDF("id", "size", "component")
     rows = boxed(docs, id=F.col(id_col))
-    preference = F.struct(F.octet_length(rows.row[text_col]), F.xxhash64(rows.row.cast("string")))
-    distinct = rows.dropna(subset="id").groupBy("id").agg(F.max_by("row", preference).alias("row"))
-    kept = distinct.join(components.where("id != component"), "id", "left_anti")
-    return kept.unionByName(rows.where("id IS NULL")).select("row.*")
+    # Only the rows of the few ids that come more than once are compared, and no other text is shuffled for that.
+    counted = components.join(rows.groupBy("id").count(), "id")
+    special = counted.where("id != component OR count > 1").select("id", F.expr("id = component AS stays"))
+    special, figures = materialize_measured(special, n_ids=F.count("*"), n_repeated=F.count_if("stays"))
+    plain = rows.join(broadcast_if_small(special, 16 * figures["n_ids"]), "id", "left_anti")
+    repeated = rows.join(broadcast_if_small(special.where("stays"), 16 * figures["n_repeated"]), "id", "left_semi")
+    preference = F.struct(F.octet_length(F.col("row")[text_col]), F.xxhash64(F.col("row").cast("string")))
+    return plain.unionByName(repeated.groupBy("id").agg(F.max_by("row", preference).alias("row"))).select("row.*")

@@ -1,6 +1,6 @@
 """Sets of word shingles, reduced to what a similarity join needs.
 
-Documents with equal sets become one class. A shingle that only one document has can't add to any overlap,
+Documents with equal sets become one class. A shingle that only one class has can't add to any overlap,
 so a class keeps just its size and its shared shingles. Each of those becomes a *token*: a small number
 under the band of its document frequency, so that tokens sort rarest first.
 
@@ -31,7 +31,7 @@ from waymark.llm.batches import (
     run_starts,
     scramble,
 )
-from waymark.llm.frames import freeing_shuffles
+from waymark.llm.frames import broadcast_if_small, freeing_shuffles, salted_join
 from waymark.operators.lookups import per_key
 from waymark.runtime import materialize, materialize_measured
 
@@ -111,17 +111,16 @@ def _census(texts: DataFrame, width: int) -> DataFrame:
     return materialize(texts.mapInArrow(describe, ", ".join(f"{name} array<{kind}>" for name, kind in types.items())))
 
 
-def _members(census: DataFrame) -> tuple[DataFrame, int]:
-    """Each document with the smallest id among those with its set, and the number of shingles in all rows."""
+def _members(census: DataFrame) -> DataFrame:
+    """Each document with the smallest id among those with its set, and whether it is ``linkable``."""
     rows = census.select(F.inline(F.arrays_zip("id", "size", "digest")))
     is_linkable = (F.min("digest") == F.max("digest")) & (F.max("size") > 0)
-    documents = rows.groupBy("id").agg(
-        F.max("size").alias("size"), F.when(is_linkable, F.min("digest")).alias("digest"), F.sum("size").alias("total")
-    )
-    documents, figures = materialize_measured(documents, total=F.sum("total"))
+    digest = F.when(is_linkable, F.min("digest")).alias("digest")
+    documents = materialize(rows.groupBy("id").agg(F.max("size").alias("size"), digest))
     linkable, alone = documents.where("digest IS NOT NULL"), documents.where("digest IS NULL")
-    classed = linkable.join(per_key(linkable, ["digest"], F.min("id").alias("representative")), "digest")
-    return classed.unionByName(alone.withColumn("representative", F.col("id"))), figures["total"] or 0
+    classed = salted_join(linkable, per_key(linkable, ["digest"], F.min("id").alias("representative")), "digest", "id")
+    members = classed.unionByName(alone.withColumn("representative", F.col("id")))
+    return members.select("id", "size", "representative", F.isnotnull("digest").alias("linkable"))
 
 
 def _common(census: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +160,13 @@ def _shared_tokens(texts: DataFrame, census: DataFrame, width: int, n_buckets: i
 def shingle_classes(texts: DataFrame, width: int, threshold: Fraction) -> Classes:
     """The classes of (id, text) rows. A class that shares too few shingles to reach ``threshold`` gets no set."""
     census = _census(texts, width)
-    members, n_shingles = _members(census)
-    n_buckets = n_shingles // BUCKET_SHINGLES + int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_copy = F.col("id") != F.col("representative")
+    members, figures = materialize_measured(
+        _members(census), n_copies=F.count_if(is_copy), n_shingles=F.sum(F.when(~is_copy, F.col("size")))
+    )
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = (figures["n_shingles"] or 0) // BUCKET_SHINGLES + n_tasks
+    copies = broadcast_if_small(members.where(is_copy).select("id"), 16 * figures["n_copies"])
 
     def gather(home: pa.Table, classes: pa.Table) -> pa.Table:
         classes = classes.sort_by("id")
@@ -174,9 +178,8 @@ def shingle_classes(texts: DataFrame, width: int, threshold: Fraction) -> Classe
         sets = classes.select(["id", "size"]).append_column("tokens", as_lists(tokens, offsets_of(counts)))
         return sets.filter(counts * threshold.denominator >= classes["size"].to_numpy() * threshold.numerator)
 
-    members = materialize(members.select("id", "size", "representative", F.isnotnull("digest").alias("linkable")))
     classes = members.where("linkable AND id = representative")
     homes = classes.select("id", "size", _home(F.col("id"), n_buckets).alias("bucket")).groupBy("bucket")
-    shared = _shared_tokens(texts, census, width, n_buckets).groupBy("bucket")
+    shared = _shared_tokens(texts.join(copies, "id", "left_anti"), census, width, n_buckets).groupBy("bucket")
     sets = materialize(shared.cogroup(homes).applyInArrow(gather, "id long, size long, tokens array<long>"))
     return Classes(members.drop("linkable"), sets)
