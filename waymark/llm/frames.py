@@ -8,7 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.runtime import materialize
+from waymark.runtime import materialize_measured
 from waymark.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
@@ -60,10 +60,13 @@ def salted_join(
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (rows if keys is None else keys).groupBy(key).count().where(F.col("count") > SALT_ROWS)
     n_salts = F.least(F.ceil(F.col("count") / SALT_ROWS), F.lit(4 * n_tasks)).alias("_n_salts")
-    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(key, n_salts)))
+    commonest = counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(key, n_salts)
+    hot, figures = materialize_measured(commonest, n_keys=F.count("*"))
+    if not figures["n_keys"]:
+        return rows.join(table, key, how)
 
     def counted(side: DataFrame) -> DataFrame:
-        return side.join(hot, key, "left").fillna(1, "_n_salts")
+        return side.join(F.broadcast(hot), key, "left").fillna(1, "_n_salts")
 
     salted = counted(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_n_salts"))
     copies = counted(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
@@ -82,11 +85,15 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
 
 @contextmanager
 def freeing_shuffles() -> Iterator[None]:
-    """Have Spark free each action's shuffle files as it ends, and not only at some later garbage collection."""
-    conf = SparkSession.active().conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, True)
+    """Have Spark free each action's shuffle files as it ends, and the block's broadcast joins afterwards.
+
+    Each of those holds whole memory pages on every executor until a garbage collection here finds it unused.
+    """
+    spark = SparkSession.active()
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    spark._jvm.System.gc()

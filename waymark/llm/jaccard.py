@@ -129,6 +129,7 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(salted_join(listed, useful, "token", "id"))
 
 
+@freeing_shuffles()
 def _anchored(sets: DataFrame, postings: DataFrame, block_load: int) -> tuple[DataFrame, bool]:
     """In place of ``sets``, those with a posting, and whether any ``anchor`` has more than one block of them.
 
@@ -142,6 +143,7 @@ def _anchored(sets: DataFrame, postings: DataFrame, block_load: int) -> tuple[Da
     return stored, bool(figures["crowded"])
 
 
+@freeing_shuffles()
 def _cores(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(id, core) for crowds of near copies that are shown to be connected, at a cost linear in their size.
 
@@ -157,6 +159,7 @@ def _cores(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return salted_join(joined, large.select("core"), "core", "id").select("id", "core")
 
 
+@freeing_shuffles()
 def _seats(postings: DataFrame, groups: DataFrame, sets: DataFrame, block_load: int) -> DataFrame:
     """Each set in every tile where it may find a link. ``side`` is -1 or 1, or 0 where a block meets itself.
 
@@ -232,6 +235,7 @@ def jaccard_components(
     return result.select("id", "size", F.coalesce("least", "representative")).toDF(id_col, "n_shingles", "component_id")
 
 
+@freeing_shuffles()
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

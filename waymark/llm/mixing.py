@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.frames import WORD, boxed, broadcast_if_small, text_of, uniform
+from waymark.llm.frames import WORD, boxed, broadcast_if_small, freeing_shuffles, text_of, uniform
 from waymark.operators.columns import union_all
 from waymark.operators.ordering import with_position
 from waymark.runtime import materialize, materialize_measured
@@ -119,6 +119,7 @@ def _unit(id_col: str, source_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text"))
 
 
+@freeing_shuffles()
 def plan_mix(
     docs: DataFrame,
     weights: Weights,
