@@ -14,7 +14,7 @@ from tests.service import HASH, Service
 from waymark.jobs import load, maintain, publish
 from waymark.operators.maintenance import Edit, removal
 from waymark.operators.ranges import merge_runs, outside_runs, range_start
-from waymark.plans.batches import next_batch
+from waymark.plans.batches import Batch
 from waymark.runtime import materialize
 from waymark.sources.catalog import SEEN_REQUESTS
 from waymark.sources.table_store import RANGE_ROWS_SETTING, TableStore
@@ -158,10 +158,10 @@ def test_runs_merge_and_exclude_like_sets_of_ids(spark):
 def test_a_million_seen_requests_take_one_row_and_a_late_one_is_still_found(spark):
     kind = F.when(F.col("id") % 3 == 0, "register").otherwise("login").alias("kind")
     log = spark.range(1, 1_000_001).select(F.col("id").alias("request_id"), kind)
-    seen = materialize(next_batch({"api": log.where("request_id != 600000")}, ["register"], None).seen)
+    seen = materialize(Batch({"api": log.where("request_id != 600000")}, ["register"], None).seen)
     assert rows_of(seen, "first_id", "last_id") == [(1, 599_999), (600_001, 1_000_000)]
 
-    late = next_batch({"api": log}, ["register"], seen)
+    late = Batch({"api": log}, ["register"], seen)
     assert rows_of(late.requests) == [("api", 600_000, "register")]
     assert rows_of(late.seen) == [(1, 1_000_000, "api", ["register"])]
-    assert next_batch({"api": log, "other": log.where("request_id < 3")}, ["login"], seen).requests.count() == 666_669
+    assert Batch({"api": log, "other": log.where("request_id < 3")}, ["login"], seen).requests.count() == 666_669

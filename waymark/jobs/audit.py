@@ -14,7 +14,7 @@ from waymark.workspace import Workspace
 def check_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every broken constraint in the catalogue and in the rows that wait to be inserted."""
     work = Workspace(spark, data_dir, output_dir)
-    inserts = work.pending_requests("register", "create_site", "create_itinerary")
+    inserts = work.pending("register", "create_site", "create_itinerary").requests
     return audits.constraint_violations(work.catalog, inserts)
 
 

@@ -6,7 +6,7 @@ gaps takes one row. A request that is late leaves a gap, in which it is found wh
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,32 +15,35 @@ from waymark.operators.columns import stack_tagged
 from waymark.operators.ranges import merge_runs, outside_runs
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The distinct ``requests`` that wait, each with its ``log``, and all runs that are ``seen`` once they are done."""
-
-    requests: DataFrame
-    seen: DataFrame
-
-
 def _per_kind(runs: DataFrame) -> DataFrame:
     return runs.withColumn("kind", F.explode("kinds"))
 
 
-def next_batch(logs: Mapping[str, DataFrame], kinds: Sequence[str], seen: DataFrame | None) -> Batch:
-    """The requests of these kinds that lie outside the runs ``seen`` so far. The others never leave the scan."""
-    is_wanted, wanted_kinds = F.col("kind").isin(*kinds), F.lit(sorted(kinds))
-    entries = stack_tagged("log", logs)
-    requests = entries.where(is_wanted)
-    if seen is not None:
-        requests = outside_runs(requests, "request_id", _per_kind(seen), ["log", "kind"])
-        for_all_kinds = seen.where(F.size(F.array_except(wanted_kinds, "kinds")) == 0)
-        entries = outside_runs(entries, "request_id", for_all_kinds, ["log"])
-
-    ids = entries.select("log", "request_id", "request_id", is_wanted).toDF("log", "first_id", "last_id", "is_wanted")
-    runs = merge_runs(ids, ["log"], ["is_wanted"]).where("is_wanted")
-    runs = runs.select("first_id", "last_id", "log", wanted_kinds.alias("kinds"))
-    if seen is not None:
-        merged = merge_runs(_per_kind(seen.unionByName(runs)), ["log", "kind"])
-        runs = merged.groupBy("first_id", "last_id", "log").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
-    return Batch(requests.dropDuplicates(["request_id", "log", "kind"]), runs)
+class Batch:
+    """The requests of some kinds that lie outside the runs seen so far, if there are any."""
+
+    def __init__(self, logs: Mapping[str, DataFrame], kinds: Sequence[str], seen_before: DataFrame | None):
+        self._entries, self._kinds, self._before = stack_tagged("log", logs), sorted(kinds), seen_before
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The distinct requests that wait, each with its ``log``. Those that were seen never leave the scan."""
+        requests = self._entries.where(F.col("kind").isin(self._kinds))
+        if self._before is not None:
+            requests = outside_runs(requests, "request_id", _per_kind(self._before), ["log", "kind"])
+        return requests.dropDuplicates(["request_id", "log", "kind"])
+
+    @cached_property
+    def seen(self) -> DataFrame:
+        """All runs that are seen once these requests are done."""
+        entries, kinds = self._entries, F.lit(self._kinds)
+        if self._before is not None:
+            for_all_kinds = self._before.where(F.size(F.array_except(kinds, "kinds")) == 0)
+            entries = outside_runs(entries, "request_id", for_all_kinds, ["log"])
+        ids = entries.select("log", "request_id", "request_id", F.col("kind").isin(self._kinds))
+        runs = merge_runs(ids.toDF("log", "first_id", "last_id", "is_wanted"), ["log"], ["is_wanted"])
+        runs = runs.where("is_wanted").select("first_id", "last_id", "log", kinds.alias("kinds"))
+        if self._before is None:
+            return runs
+        merged = merge_runs(_per_kind(self._before.unionByName(runs)), ["log", "kind"])
+        return merged.groupBy("first_id", "last_id", "log").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))

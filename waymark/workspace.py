@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators.maintenance import Change
-from waymark.plans.batches import Batch, next_batch
+from waymark.plans.batches import Batch
 from waymark.plans.requests import LOGS
 from waymark.runtime import scratch_path
 from waymark.sources.catalog import SEEN_REQUESTS, Catalog, CatalogStore
@@ -93,7 +93,7 @@ class Workspace:
 
     def pending(self, *kinds: str, logs: Sequence[str] = LOGS[:1]) -> Batch:
         """The requests of these kinds that the catalogue has not seen, however late they landed."""
-        return next_batch({name: self.source(name) for name in logs}, kinds, self.store.own_table(SEEN_REQUESTS))
+        return Batch({name: self.source(name) for name in logs}, kinds, self.store.own_table(SEEN_REQUESTS))
 
     def commit(
         self,
