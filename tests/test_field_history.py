@@ -27,6 +27,7 @@ def test_shuffled_batches_and_a_crash_between_two_tables_change_nothing(spark, t
         raise RuntimeError("crash for the test")
 
     inputs = awkward.tables(seed=3)
+    inputs["admin_requests"] += [row | {"request_id": row["request_id"] + 999} for row in inputs["api_requests"]]
     logs = {log: random.Random(7).sample(inputs[log], len(inputs.pop(log))) for log in LOGS}
     data, output = write_inputs(tmp_path / "data", **inputs), str(tmp_path / "output")
     for log, requests in logs.items():

@@ -6,6 +6,7 @@ Run again with the same ``output_dir``, a job resumes where it stopped and reads
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waymark.operators.columns import conform, stack_tagged
 from waymark.presets import DEFAULT_RUN_TIME
@@ -62,9 +63,12 @@ def stream_field_history(
 ) -> DataFrame:
     """Apply patches in whatever order they land, and keep the trail of the requests that set each field.
 
-    Returns one row per accepted request and field: its version, the request that follows it, and whether it
-    changed the value.
+    As in the batch jobs, changes of account state come from the back office's log and all other patches from
+    that of the service. Returns one row per accepted request and field: its version, the request that follows it,
+    and whether it changed the value.
     """
     work = Workspace(spark, data_dir, output_dir)
     requests = stack_tagged("log", {name: conform(work.stream(name), SOURCES["admin_requests"]) for name in work.logs})
-    return history.track_fields(requests, work.catalog, work.path("streams/field_history"), as_of).finish()
+    is_in_its_log = (F.col("kind") == "set_account_state") == (F.col("log") == "admin_requests")
+    folder = work.path("streams/field_history")
+    return history.track_fields(requests.where(is_in_its_log), work.catalog, folder, as_of).finish()

@@ -182,8 +182,9 @@ def track_fields(
 ) -> LiveResult:
     """Keep ``accounts``, ``sites``, ``itineraries`` and their ``history`` current under a stream of requests.
 
-    ``requests`` has the columns of the back office's log, and ``log``. Under ``folder``, ``rejects`` holds the
-    requests that are rejected as things stand, and ``late_values`` each value that landed after a newer one.
+    ``requests`` has the columns of the back office's log, and ``log``. All requests of one kind must come from
+    one log, as their ids put them in order. Under ``folder``, ``rejects`` holds the requests that are rejected
+    as things stand, and ``late_values`` each value that landed after a newer one.
     A batch reads only the buckets of the rows that it affects, and writes only those rows.
     """
     spark = requests.sparkSession
