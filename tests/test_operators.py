@@ -129,7 +129,7 @@ def test_only_absent_seeds_are_missing(spark):
     assert_rows(maintenance.missing_seeds(stored, seeds, ["id", "name"]), [(3, "host")])
 
 
-@pytest.mark.parametrize("span", [1, 7, 1000])
+@pytest.mark.parametrize("span", [1, 7, 1000, None])
 def test_reads_see_exactly_the_earlier_writes(spark, span):
     rng = random.Random(span)
     writes = [(key, p, rng.choice([None, p]), rng.randint(-2, 2), rng.randrange(99)) for p in range(60) for key in "ab"]

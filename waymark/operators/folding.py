@@ -231,7 +231,7 @@ def settle(events: DataFrame, stored: DataFrame, decide: Decide, outcome: Struct
     events = events.withColumns({name: F.array_distinct(F.array_compact(name)) for name in ("facts", "links")})
     n_events = events.count()
     n_groups = max(math.ceil(n_events / GROUP_SIZE), MIN_GROUPS)
-    events = _grouped(events, n_events, n_groups)
+    events, span = _grouped(events, n_events, n_groups), GROUP_SIZE if n_events > GROUP_SIZE else None
 
     entries = empty_rows(events.sparkSession, _ENTRY)
     asked = events.select("position", "group", F.explode("facts").alias("fact"), F.lit(0).alias("own_total"))
@@ -248,7 +248,7 @@ def settle(events: DataFrame, stored: DataFrame, decide: Decide, outcome: Struct
         folded = _folded(events.where(is_due), known.where(is_due), n_groups, decide)
         entries = materialize(folded.unionByName(entries.where(~is_due)))
         reads = entries.dropna(subset="fact").drop("is_set", "text", "total", "peak", "outcome")
-        known = read_as_of(reads, _as_writes(entries).unionByName(initial), ["fact"], GROUP_SIZE)
+        known = read_as_of(reads, _as_writes(entries).unionByName(initial), ["fact"], span)
         known, figures = materialize_measured(known, due=F.collect_set(F.when(_is_stale(), F.col("group"))))
         due = figures["due"]
         discard(*used_up)

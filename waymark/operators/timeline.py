@@ -23,21 +23,23 @@ def _accumulate(entries: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def read_as_of(reads: DataFrame, writes: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+def read_as_of(reads: DataFrame, writes: DataFrame, keys: Sequence[str], span: int | None) -> DataFrame:
     """Give each read the state of its key after all writes at a lower ``position``.
 
     A write may carry a ``value``, a ``total`` and a ``peak``. A read gets the last non-null value, the sum
     of the totals and the highest peak, each null if there is none.
 
     A key's history is cut into blocks of ``span`` positions. One window runs over the summaries of the
-    blocks and another within each block, so no task sees the whole history of a hot key.
+    blocks and another within each block, so no task sees the whole history of a hot key. A log that is no
+    longer than one block needs no ``span``.
     """
     entries = union_all([reads.withColumn("_is_read", F.lit(True)), writes])
-    entries = entries.withColumn("_block", floor_divide("position", span))
-    measures = latest_given("value", "position"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-    summaries = per_key(entries, [*keys, "_block"], *measures)
-    carried_in = _accumulate(summaries, Window.partitionBy(*keys).orderBy("_block"))
+    entries = entries.withColumn("_block", floor_divide("position", span) if span else F.lit(0))
+    if span:
+        measures = latest_given("value", "position"), F.sum("total").alias("total"), F.max("peak").alias("peak")
+        summaries = per_key(entries, [*keys, "_block"], *measures)
+        entries = union_all([entries, _accumulate(summaries, Window.partitionBy(*keys).orderBy("_block"))])
     in_block = Window.partitionBy(*keys, "_block").orderBy(
         F.asc_nulls_first("position"), F.asc_nulls_last("_is_read")
     )
-    return _accumulate(union_all([entries, carried_in]), in_block).where("_is_read").drop("_is_read", "_block")
+    return _accumulate(entries, in_block).where("_is_read").drop("_is_read", "_block")
