@@ -1,10 +1,11 @@
 import gzip
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, frame, rows_of
+from tests.helpers import assert_rows, at, frame, rows_of, settings
 from waymark.llm import warc
 from waymark.llm.jobs import archived_pages
 
@@ -60,6 +61,22 @@ def test_records_of_other_tools_come_back_byte_for_byte(spark, tmp_path):
     assert [path.read_bytes() for path in (tmp_path / "out").glob("part-*")] == [b"".join(sorted(records))]
 
 
+def test_a_second_crawl_adds_its_records_and_only_its_new_payloads(spark, tmp_path):
+    rng = random.Random(20)
+    crawls = [[(page, None, rng.choice([LARGE, str(rng.randrange(99))])) for page in range(300)] for _ in range(2)]
+    for pages in crawls:
+        warc.archive_pages(frame(spark, PAGES, pages), str(tmp_path), at("2024-01-01"))
+    expected = [(page_id, html.encode()) for pages in crawls for page_id, _, html in pages]
+    assert_rows(spark.read.parquet(f"{tmp_path}/payloads").select("payload"), {row[1:] for row in expected})
+
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, unaided | {"spark.sql.shuffle.partitions": 16}):
+        restored = warc.restore(spark, str(tmp_path))
+        assert_rows(restored.select(warc.page_id_of(warc.header_field("head", "WARC-Record-ID")), "payload"), expected)
+        placed = rows_of(restored.select("payload_bytes", F.spark_partition_id()))
+    assert len({task for size, task in placed if size == len(LARGE.encode())}) > 2
+
+
 def test_a_damaged_payload_is_noticed(spark, tmp_path):
     warc.archive_pages(frame(spark, PAGES, [(1, None, "text")]), f"{tmp_path}/good", at("2024-01-01"))
     spark.read.parquet(f"{tmp_path}/good/heads").write.parquet(f"{tmp_path}/bad/heads")

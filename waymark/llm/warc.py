@@ -2,7 +2,8 @@
 
 An archive is a folder of two Parquet tables. ``payloads`` holds each distinct payload once, under its
 SHA-256 ``address``. ``heads`` holds, per record, the exact bytes before its payload: the WARC header and
-any HTTP header. A join on the address gives back every record, byte for byte.
+any HTTP header. A join on the address gives back every record, byte for byte. Each call adds its
+records to an archive and only the payloads that it lacks; no rows add nothing. One call may run at a time.
 """
 
 import gzip
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm.frames import freeing_shuffles, text_of
-from waymark.runtime import materialize
+from waymark.llm.frames import freeing_shuffles, salted_join, text_of
+from waymark.runtime import file_system, hadoop_path, materialize
 
 _BLANK_LINE = b"\r\n\r\n"
 _PAGE_URN = "urn:waymark:page:"
@@ -29,19 +30,25 @@ def _address(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+def _payloads(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("address binary, payload binary").parquet(f"{path}/payloads")
+
+
 @freeing_shuffles()
 def _store(heads: DataFrame, payloads: DataFrame, path: str) -> None:
-    """Write the payloads, check that no two of them share an address, and only then write the heads."""
-    spark = heads.sparkSession
-    distinct = payloads.distinct().select(_address("payload").alias("address"), "payload")
-    distinct.write.parquet(f"{path}/payloads", compression="zstd")
-    if not spark.read.parquet(f"{path}/payloads").groupBy("address").count().where("count > 1").isEmpty():
+    """Add the payloads that are new, check that no two share an address, and only then add the heads."""
+    spark, folder = heads.sparkSession, f"{path}/payloads"
+    new = payloads.distinct().select(_address("payload").alias("address"), "payload")
+    if file_system(spark, folder).exists(hadoop_path(spark, folder)):
+        new = new.join(_payloads(spark, path).select("address"), "address", "left_anti")
+    new.write.parquet(folder, "append", compression="zstd")
+    if not _payloads(spark, path).groupBy("address").count().where("count > 1").isEmpty():
         raise ValueError(f"Different payloads in {path} have the same digest.")
-    heads.select("head", "address", "inline").write.parquet(f"{path}/heads", compression="zstd")
+    heads.select("head", "address", "inline").write.parquet(f"{path}/heads", "append", compression="zstd")
 
 
 def archive_records(records: DataFrame, path: str) -> None:
-    """Store (head, payload) rows, as ``read_warc_files`` returns them, in a new archive."""
+    """Store (head, payload) rows, as ``read_warc_files`` returns them, in an archive."""
     records = records.select("head", F.coalesce("payload", F.lit(b"")).alias("payload"))
     _store(
         records.withColumns({"address": _address("payload"), "inline": F.lit(True)}), records.select("payload"), path
@@ -89,9 +96,9 @@ def archive_pages(
     url_col: str = "url",
     html_col: str = "html",
 ) -> None:
-    """Write one record per page to a new archive, with the page's whole HTML in UTF-8 as the payload.
+    """Write one record per page to an archive, with the page's whole HTML in UTF-8 as the payload.
 
-    Of the pages with one payload of ``min_revisit_bytes`` or more, that with the largest id is the
+    Of a call's pages with one payload of ``min_revisit_bytes`` or more, that with the largest id is the
     response and the others revisit it. All smaller pages are responses; their bytes are stored once too.
 
     Null HTML is an empty payload and a null or empty URL ``about:blank``. Line breaks and spaces in a URL
@@ -109,24 +116,31 @@ def archive_pages(
     copies = listed.where(F.col("size") >= min_revisit_bytes).groupBy("address")
     originals = copies.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     is_revisit = F.col("original").isNotNull() & ~F.col("original.id").eqNullSafe(F.col("page.id"))
-    heads = listed.join(originals, "address", "left")
+    heads = salted_join(listed, originals, "address", "page", "left")
     heads = heads.withColumns({"head": _page_head(is_revisit, fetched_at), "inline": ~is_revisit})
     _store(heads, pages.select("payload"), path)
 
 
 def restore(spark: SparkSession, path: str) -> DataFrame:
-    """(head, payload, record) for each record of an archive; ``record`` holds its original bytes.
+    """(head, payload, payload_bytes, payload_sha1, record) for each record of an archive.
 
-    ``payload`` is the full payload, also for the revisits of ``archive_pages``. Reading one that is
-    missing or no longer has its digest raises an error. A hot address is a skewed join that Spark splits.
+    ``record`` holds its original bytes, and ``payload`` is the full payload, also for the revisits of
+    ``archive_pages``. Each payload is verified and digested once, before the join, and the records of a common
+    one are spread over many tasks. Reading a record whose payload is missing or damaged raises an error.
     """
-    joined = spark.read.parquet(f"{path}/heads").join(spark.read.parquet(f"{path}/payloads"), "address", "left")
-    damaged = F.raise_error(F.concat(F.lit("Missing or damaged payload "), F.hex("address")))
-    checked = joined.withColumn(
-        "payload", F.when(_address("payload") == F.col("address"), F.col("payload")).otherwise(damaged)
+    payloads = _payloads(spark, path).withColumns(
+        {
+            "is_sound": _address("payload") == F.col("address"),
+            "payload_bytes": F.octet_length("payload").cast("long"),
+            "payload_sha1": F.sha1("payload"),
+        }
     )
+    joined = salted_join(spark.read.parquet(f"{path}/heads"), payloads, "address", "head", "left")
+    damaged = F.raise_error(F.concat(F.lit("Missing or damaged payload "), F.hex("address")))
+    names = ["payload", "payload_bytes", "payload_sha1"]
+    checked = joined.withColumns({name: F.when(F.col("is_sound"), F.col(name)).otherwise(damaged) for name in names})
     record = F.concat("head", F.when(F.col("inline"), F.col("payload")).otherwise(F.lit(b"")), F.lit(_BLANK_LINE))
-    return checked.select("head", "payload", record.alias("record"))
+    return checked.select("head", *names, record.alias("record"))
 
 
 def header_field(record: Column | str, name: str) -> Column:
