@@ -27,11 +27,12 @@ def by_brute_force(rows, anchor_ids, k):
                 yield anchor_id, positive_id, rank, negative_id, ceiling, score
 
 
+@pytest.mark.parametrize("n_layers", [1, 4, 40])
 @settings(deadline=None, max_examples=200)
 @given(arrays(np.int64, st.sampled_from([(6, 64), (6, 192)]), elements=st.integers(-(2**26), 2**26)))
-def test_an_interval_always_holds_the_exact_score(vectors):
+def test_an_interval_always_holds_the_exact_score(n_layers, vectors):
     vectors = np.vstack([vectors, -vectors[:1]])
-    lower, upper = score_bounds(vectors[0], encode(vectors, ROTATION), ROTATION)
+    lower, upper = score_bounds(vectors[0], encode(vectors, ROTATION, n_layers), ROTATION)
     assert (lower <= vectors @ vectors[0]).all() and (vectors @ vectors[0] <= upper).all()
 
 
@@ -44,8 +45,22 @@ def test_the_codes_rule_out_most_vectors_where_positives_are_close():
     assert kept[(scores >= window["low"]) & (scores <= window["high"])].all() and kept.mean() < 0.05
 
 
-@pytest.mark.parametrize(("width", "largest", "block_size"), [(3, 2, 16), (70, 2**26, 50)])
-def test_mining_equals_scoring_every_pair(spark, width, largest, block_size):
+def test_further_layers_rule_out_most_vectors_where_none_is_close():
+    anchor, *others = np.floor(np.random.default_rng(0).normal(0, 32, (4097, 64)))
+    vectors = np.array(others)
+    scores, window = vectors @ anchor, {"low": 0.32 * anchor @ anchor, "high": 0.4 * anchor @ anchor}
+    is_inside, shares = (scores >= window["low"]) & (scores <= window["high"]), []
+    for n_layers in (1, 2, 3, 4):
+        kept = survivors(*score_bounds(anchor, encode(vectors, ROTATION, n_layers), ROTATION), [window], 5)
+        assert is_inside.any() and kept[is_inside].all()
+        shares.append(kept.mean())
+    assert shares == sorted(shares, reverse=True) and shares[0] > 0.9 and shares[-1] < 0.2
+
+
+@pytest.mark.parametrize(
+    ("width", "largest", "block_size", "n_layers"), [(3, 2, 16, 4), (70, 2**26, 50, 4), (65, 9, 7, 1)]
+)
+def test_mining_equals_scoring_every_pair(spark, width, largest, block_size, n_layers):
     rng = random.Random(width)
 
     def vector():
@@ -56,9 +71,8 @@ def test_mining_equals_scoring_every_pair(spark, width, largest, block_size):
     rows = [(vec_id, rng.choice(labels), rng.choice([common, vector(), vector()])) for vec_id in range(-20, 160)]
     rows.append((2**60, 99, common))
     anchor_ids = [*range(-20, 160, 4), 2**60, 999]
-    found = mine_hard_negatives(
-        frame(spark, VECTORS, rows), frame(spark, "vec_id long", zip(anchor_ids)), Mining(3, 3, block_size=block_size)
-    )
+    mining = Mining(3, 3, block_size=block_size, n_layers=n_layers)
+    found = mine_hard_negatives(frame(spark, VECTORS, rows), frame(spark, "vec_id long", zip(anchor_ids)), mining)
     expected = list(by_brute_force(rows, anchor_ids, 3))
     assert len(expected) > 100
     assert_rows(found, expected)

@@ -1,9 +1,12 @@
 """One-bit codes of rotated vectors, and sure bounds on inner products from them (after Gao and Long, 2024).
 
-Every 64 components of a vector are rotated at random and reduced to their signs: one word of the code,
-which stands for a unit vector. Its *alignment* is the inner product of that unit vector with what it was
-made of, and the *residual* is the length of all that the codes miss. A query's product with the codes takes
-a few popcounts. Its product with the residual is unknown, but Cauchy and Schwarz bound it.
+Every 64 components of a vector are rotated at random and reduced to their signs: one code, which stands for a
+unit vector. Its *alignment* is the inner product of that unit vector with what it was made of, and the *residual*
+is the length of all that the codes miss. A query's product with the codes takes a few popcounts. Its product with
+the residual is unknown, but Cauchy and Schwarz bound it.
+
+One code misses about 0.6 of a vector's length, too much to rule out anything unless neighbours are very close.
+So what it misses is rotated and coded again. Each such *layer* shrinks the residual by the same factor.
 """
 
 from typing import NamedTuple
@@ -12,20 +15,19 @@ import numpy as np
 
 WORD_BITS = 64
 QUERY_BITS = 6
+LAYERS = 4
+_TOP_LEVEL = 2**QUERY_BITS - 1
 # Far more than doubles lose in rounding, relative to the product of the two lengths.
 _SLACK = 1e-6
 
 
 class Codes(NamedTuple):
-    """Per vector: a row of ``bits`` and a row of ``alignment``, with one entry per word, and its ``residual``."""
+    """``bits`` and ``alignment`` have a row per layer of each word, and like ``residual`` a column per vector."""
 
     bits: np.ndarray
     alignment: np.ndarray
     residual: np.ndarray
 
-    def lengths(self) -> np.ndarray:
-        return np.sqrt((self.alignment**2).sum(1) + self.residual**2)
-
 
 def random_rotation(seed: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((WORD_BITS, WORD_BITS))).Q
@@ -39,32 +41,43 @@ def _packed(flags: np.ndarray) -> np.ndarray:
     return np.packbits(flags, axis=-1).view(np.uint64)[..., 0]
 
 
-def encode(vectors: np.ndarray, rotation: np.ndarray) -> Codes:
-    """The codes of a matrix whose rows are padded with zeros to whole words."""
-    rotated = (vectors.reshape(-1, WORD_BITS) @ rotation).reshape(len(vectors), -1, WORD_BITS)
-    sizes = np.abs(rotated)
-    residual = np.sqrt(WORD_BITS * sizes.var(2).sum(1))
-    return Codes(_packed(rotated > 0), sizes.sum(2) / WORD_BITS**0.5, residual)
+def encode(vectors: np.ndarray, rotation: np.ndarray, n_layers: int = LAYERS) -> Codes:
+    """The codes of a matrix whose rows are padded with zeros to whole words. Words of zeros have no alignment."""
+    missed = vectors.reshape(-1, WORD_BITS)
+    bits, alignment = np.empty((len(missed), n_layers), np.uint64), np.empty((len(missed), n_layers))
+    for layer in range(n_layers):
+        rotated = missed @ rotation
+        unit = np.where(rotated > 0, 1, -1) / WORD_BITS**0.5
+        bits[:, layer], alignment[:, layer] = _packed(rotated > 0), (unit * rotated).sum(1)
+        missed = rotated - alignment[:, [layer]] * unit
+    bits, alignment, missed = (values.reshape(len(vectors), -1).T for values in (bits, alignment, missed))
+    return Codes(bits, alignment, np.linalg.norm(missed, axis=0))
+
+
+def _as_layers_see(query: np.ndarray, rotation: np.ndarray, n_codes: int) -> np.ndarray:
+    """A row for each code of a vector: the query's word in the rotation of that layer."""
+    turns = [query.reshape(-1, WORD_BITS)]
+    for _ in range(n_codes // len(turns[0])):
+        turns.append(turns[-1] @ rotation)
+    return np.stack(turns[1:], axis=1).reshape(n_codes, WORD_BITS)
 
 
 def score_bounds(query: np.ndarray, codes: Codes, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each coded vector, an interval that is sure to hold its inner product with the padded ``query``.
 
-    The rotated query is rounded to ``QUERY_BITS`` planes of bits, and what that loses widens the interval too.
+    The rotated query is rounded to ``QUERY_BITS`` planes of signs, each twice as heavy as the next, so its product
+    with a code follows from their Hamming distances. What the rounding loses widens the interval too.
     """
-    rotated = query.reshape(-1, WORD_BITS) @ rotation
-    least, step = rotated.min(), np.ptp(rotated) / (2**QUERY_BITS - 1) or 1.0
-    levels = np.rint((rotated - least) / step).astype(np.uint8)
-    rounded = least + step * levels
-
-    level_sums = sum(
-        np.bitwise_count(codes.bits & _packed(levels >> plane & 1)).astype(np.uint16) << plane
-        for plane in range(QUERY_BITS)
-    )
-    where_positive = least * np.bitwise_count(codes.bits) + step * level_sums
-    along = (2 * where_positive - rounded.sum(1)) / WORD_BITS**0.5
-    across = np.sqrt(np.maximum((rounded**2).sum() - (along**2).sum(1), 0))
-    rounding = np.linalg.norm(rotated - rounded) + _SLACK * np.linalg.norm(rotated)
-
-    estimate, error = (along * codes.alignment).sum(1), across * codes.residual + rounding * codes.lengths()
+    rotated, length = _as_layers_see(query, rotation, len(codes.bits)), np.linalg.norm(query)
+    step = np.abs(rotated).max(1, keepdims=True, initial=_SLACK) / _TOP_LEVEL
+    levels = np.rint((rotated / step + _TOP_LEVEL) / 2).astype(np.uint8)
+    rounding = np.linalg.norm(rotated - step * (2.0 * levels - _TOP_LEVEL), axis=1) + _SLACK * length
+
+    distances = np.zeros(codes.bits.shape, np.int16)
+    for plane in reversed(range(QUERY_BITS)):
+        distances += distances + np.bitwise_count(codes.bits ^ _packed(levels >> plane & 1)[:, None])
+    agreement = WORD_BITS * _TOP_LEVEL - 2 * distances
+
+    estimate = step[:, 0] / WORD_BITS**0.5 @ (agreement * codes.alignment)
+    error = length * codes.residual + rounding @ codes.alignment
     return estimate - error, estimate + error

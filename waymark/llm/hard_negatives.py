@@ -1,6 +1,6 @@
 """Exact mining of hard negatives: vectors of another label that score almost as high as an anchor's positives.
 
-Every vector is stored with its one-bit code in blocks ordered by label. A search asks for the best scores
+Every vector is stored with its one-bit codes in blocks ordered by label. A search asks for the best scores
 within some windows: first one open window over the blocks of the anchor's label, which finds the positives,
 then one window below each positive over all blocks. In a block, the codes give every candidate an interval
 that is sure to hold its score. Only candidates whose interval can still win a place are scored, in integers.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.batches import as_lists, as_matrix
-from waymark.llm.bit_codes import WORD_BITS, Codes, encode, random_rotation, score_bounds, words_for
+from waymark.llm.bit_codes import LAYERS, WORD_BITS, Codes, encode, random_rotation, score_bounds, words_for
 from waymark.operators.lookups import matching, per_key
 from waymark.operators.ordering import top_per_group, with_position
 from waymark.runtime import materialize_measured
@@ -30,7 +30,8 @@ _FOUND = ("anchor_id", "window", "high", "id", "score")
 class Mining:
     """A negative scores from ``min_ratio`` times its positive's score up to that score.
 
-    A task holds ``block_size`` candidates and about as many anchors. That and the ``seed`` only affect cost.
+    A task holds ``block_size`` candidates and about as many anchors. With more ``n_layers`` of codes, fewer
+    candidates are scored. These two and the ``seed`` only affect cost.
     """
 
     n_positives: int = 5
@@ -38,26 +39,35 @@ class Mining:
     min_ratio: Fraction = Fraction(4, 5)
     block_size: int = 4096
     seed: int = 0
+    n_layers: int = LAYERS
 
 
 def _n_words(*tables: pa.Table | pa.RecordBatch) -> int:
     return words_for(max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in tables))
 
 
-def _coded(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
+def _coded(vectors: DataFrame, mining: Mining) -> DataFrame:
+    rotation, n_layers = random_rotation(mining.seed), mining.n_layers
+
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             n_words = _n_words(batch)
-            codes = encode(as_matrix(batch["vector"], n_words * WORD_BITS, np.float64), rotation)
-            offsets = np.arange(len(batch) + 1) * n_words
-            batch = batch.append_column("bits", as_lists(codes.bits.ravel().view(np.int64), offsets))
-            batch = batch.append_column("alignment", as_lists(codes.alignment.ravel(), offsets))
+            codes = encode(as_matrix(batch["vector"], n_words * WORD_BITS, np.float64), rotation, n_layers)
+            offsets = np.arange(len(batch) + 1) * n_words * n_layers
+            batch = batch.append_column("bits", as_lists(codes.bits.T.ravel().view(np.int64), offsets))
+            batch = batch.append_column("alignment", as_lists(codes.alignment.T.ravel(), offsets))
             yield batch.append_column("residual", pa.array(codes.residual))
 
     schema = "id long, label long, vector array<long>, bits array<long>, alignment array<double>, residual double"
     return vectors.mapInArrow(add_codes, schema)
 
 
+def _codes_of(block: pa.Table, n_codes: int) -> Codes:
+    bits = as_matrix(block["bits"], n_codes, np.int64).view(np.uint64)
+    alignment = as_matrix(block["alignment"], n_codes, np.float64)
+    return Codes(bits.T.copy(), alignment.T.copy(), block["residual"].to_numpy())
+
+
 def survivors(lower: np.ndarray, upper: np.ndarray, windows: list[dict], k: int) -> np.ndarray:
     """Which score intervals may be among the ``k`` best of some window.
 
@@ -71,13 +81,14 @@ def survivors(lower: np.ndarray, upper: np.ndarray, windows: list[dict], k: int)
     return may_win
 
 
-def _best_of_block(anchors: pa.Table, block: pa.Table, k: int, same_label: bool, rotation: np.ndarray) -> Iterator:
+def _best_of_block(
+    anchors: pa.Table, block: pa.Table, k: int, same_label: bool, rotation: np.ndarray, n_layers: int
+) -> Iterator:
     """A row of ``_FOUND`` for the ``k`` best candidates of a block in each window of each anchor."""
     n_words, block = _n_words(anchors, block), block.sort_by("id")
     ids, labels = block["id"].to_numpy(), block["label"].to_numpy()
     vectors, queries = (as_matrix(table["vector"], n_words * WORD_BITS, np.int64) for table in (block, anchors))
-    bits = as_matrix(block["bits"], n_words, np.int64).view(np.uint64)
-    codes = Codes(bits, as_matrix(block["alignment"], n_words, np.float64), block["residual"].to_numpy())
+    codes = _codes_of(block, n_words * n_layers)
 
     for query, anchor in zip(queries, anchors.select(["id", "label", "windows"]).to_pylist()):
         eligible = np.flatnonzero(((labels == anchor["label"]) == same_label) & (ids != anchor["id"]))
@@ -97,12 +108,13 @@ def _search(index: DataFrame, anchors: DataFrame, k: int, same_label: bool, mini
 
     Anchors are dealt into batches of bounded size, and one task at a time takes one batch to one block.
     """
-    rotation = random_rotation(mining.seed)
+    rotation, n_layers = random_rotation(mining.seed), mining.n_layers
     anchors, figures = materialize_measured(anchors, n_anchors=F.count("*"))
     n_batches = F.lit(figures["n_anchors"] // mining.block_size + 1).cast("long")
 
     def search_block(asked: pa.Table, block: pa.Table) -> pa.Table:
-        rows = list(_best_of_block(asked, block, k, same_label, rotation)) if len(asked) and len(block) else []
+        best = _best_of_block(asked, block, k, same_label, rotation, n_layers)
+        rows = list(best) if len(asked) and len(block) else []
         return pa.table(dict(zip(_FOUND, np.array(rows, np.int64).reshape(-1, len(_FOUND)).T)))
 
     def dealt(rows: DataFrame):
@@ -145,7 +157,7 @@ def mine_hard_negatives(
     rows = vectors.select(F.col(id_col).cast("long"), F.col(label_col).cast("long"), vector)
     rows = rows.toDF("id", "label", "vector").dropna()
     rows = rows.groupBy("id").agg(F.max(F.struct("label", "vector")).alias("row"))
-    index = with_position(_coded(rows.select("id", "row.*"), random_rotation(mining.seed)), ["label", "id"], "block")
+    index = with_position(_coded(rows.select("id", "row.*"), mining), ["label", "id"], "block")
     index = index.withColumn("block", F.expr(f"block DIV {mining.block_size:d}"))
     anchors = matching(index.select("id", "label", "vector"), "id", anchor_ids.select(id_col))
 
