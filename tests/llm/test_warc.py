@@ -61,6 +61,37 @@ def test_records_of_other_tools_come_back_byte_for_byte(spark, tmp_path):
     assert [path.read_bytes() for path in (tmp_path / "out").glob("part-*")] == [b"".join(sorted(records))]
 
 
+def test_a_large_file_is_read_by_many_tasks_even_with_records_inside_records(spark, tmp_path):
+    rng, http = random.Random(3), b"Content-Type: Application/HTTP; msgtype=response\r\n"
+    # Content that is made up to be mistaken for records, some of which claim more bytes than the file has.
+    decoys = [record(b"resource", b"", b"inner"), b"\nWARC/1.0\r\nContent-Length: 999999\r\n\r\n", b"\nWARC/WARC/"]
+    decoys += [b"\n", b"\r\n", b"\nWAR", b"\nWARC/", b"\xf0", bytes(range(256))]
+    content, expected = b"", []
+    for _ in range(400):
+        payload, header = b"".join(rng.choices(decoys, k=rng.randrange(6))), rng.choice([b"", b"HTTP/1.1 \xe9\r\n\r\n"])
+        whole = record(b"response", http * bool(header), header + payload)
+        content += whole
+        expected.append((whole[: -len(payload) - 4], payload))
+    for name, data in {"a.warc": content, "b.warc.gz": gzip.compress(content), "empty.warc": b""}.items():
+        (tmp_path / name).write_bytes(data)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1009}):
+        assert warc._pieces(spark, str(tmp_path)).select("split").distinct().count() > 50
+        records = warc.read_warc_files(spark, str(tmp_path))
+    assert_rows(records, expected * 2)
+
+
+# Each file is corrupted on purpose for the test.
+@pytest.mark.parametrize(
+    "damage",
+    [lambda data: data[:-1], lambda data: data[5:], lambda data: data.replace(b"text\r", b"texts", 1)],
+    ids=["cut off", "no version", "no blank line"],
+)
+def test_a_malformed_file_is_refused(spark, tmp_path, damage):
+    (tmp_path / "a.warc").write_bytes(damage(2 * record(b"resource", b"", b"text")))
+    with pytest.raises(Exception, match=r"Malformed WARC record in \S*a\.warc"):
+        warc.read_warc_files(spark, str(tmp_path)).collect()
+
+
 def test_a_second_crawl_adds_its_records_and_only_its_new_payloads(spark, tmp_path):
     rng = random.Random(20)
     crawls = [[(page, None, rng.choice([LARGE, str(rng.randrange(99))])) for page in range(300)] for _ in range(2)]

@@ -6,9 +6,6 @@ any HTTP header. A join on the address gives back every record, byte for byte. E
 records to an archive and only the payloads that it lacks; no rows add nothing. One call may run at a time.
 """
 
-import gzip
-import io
-import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -23,7 +20,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _PAGE_URN = "urn:waymark:page:"
 # The profile that the WARC 1.1 standard gives to revisits of an unchanged payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_BATCH_BYTES = 8 << 20
+_MAGIC = "WARC/"
+# What a file's last record still misses after its last piece, which has a line feed too many.
+_AT_END = -1
 
 
 def _address(payload: Column | str) -> Column:
@@ -162,36 +161,82 @@ def write_warc_files(records: DataFrame, path: str, records_per_file: int = 10_0
     writer.text(path, compression=compression, lineSep=_BLANK_LINE.decode())
 
 
-def _split_records(content: bytes) -> Iterator[dict[str, bytes]]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    while head := stream.readline():
-        while not head.endswith(_BLANK_LINE) and (line := stream.readline()):
-            head += line
-        length = re.search(rb"(?im)^Content-Length:[\t ]*(\d+)", head)
-        block = stream.read(int(length[1])) if length else b""
-        if not head.startswith(b"WARC/") or not length or stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
-            raise ValueError(f"Malformed WARC record: {head[:200]!r}")
-        is_http = re.search(rb"(?im)^Content-Type:[\t ]*application/http", head) and _BLANK_LINE in block
-        start = block.index(_BLANK_LINE) + len(_BLANK_LINE) if is_http else 0
-        yield {"head": head + block[:start], "payload": block[start:]}
+def _header_size(data: Column) -> Column:
+    """The bytes up to the end of the first blank line, or null if there is none."""
+    size = F.octet_length(F.substring_index(data.cast("string"), _BLANK_LINE.decode(), 1)) + len(_BLANK_LINE)
+    return F.when(size <= F.octet_length(data), size)
 
 
-def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """(head, payload) for each record in plain or gzipped WARC files. A malformed record raises an error.
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The files cut before every line that could begin a record, with the size that each piece claims as one.
 
-    A task holds one file as it is stored, so a file must fit its memory and Spark's limit of 2 GB.
+    Every piece gets back what a cut took from both its ends, so a file gains a ``_MAGIC`` and a last line feed.
     """
+    data = F.concat(F.lit(_MAGIC), "value", F.lit("\n")).cast("binary")
+    length = F.regexp_extract(header_field(data, "Content-Length"), r"^\d+", 0).try_cast("int").cast("long")
+    return spark.read.text(path, lineSep=f"\n{_MAGIC}").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("piece"),
+        F.col("value").startswith(_MAGIC).alias("opens_file"),
+        F.octet_length(data).alias("size"),
+        (_header_size(data) + length + len(_BLANK_LINE)).alias("claimed"),
+        data.alias("data"),
+    )
+
+
+def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the sizes of pieces in file order, and give each piece of a cut record the ``first`` one of it."""
+
+    def require(holds: bool) -> None:
+        if not holds:
+            raise ValueError(f"Malformed WARC record in {file}")
+
+    file, first, missing = None, None, _AT_END
+    for batch in batches:
+        members = []
+        for piece in batch.to_pylist():
+            opens_file = piece["file"] != file
+            require(missing == _AT_END if opens_file else missing >= 0)
+            file = piece["file"]
+            if missing <= 0:
+                require(piece["claimed"] is not None and piece["opens_file"] == opens_file)
+                first, missing = piece["piece"], piece["claimed"]
+            missing -= piece["size"]
+            if missing > 0 or piece["piece"] != first:
+                members.append({"piece": piece["piece"], "first": first})
+        if members:
+            yield pa.RecordBatch.from_pylist(members)
+    require(missing == _AT_END)
+
+
+def _head_and_payload(records: DataFrame) -> DataFrame:
+    """Split records behind their WARC header, or behind the HTTP header if one follows."""
+    data, end = F.col("data"), (F.col("claimed") - len(_BLANK_LINE)).cast("int")
+    is_ended = F.substring(data, end + 1, len(_BLANK_LINE)) == F.lit(_BLANK_LINE)
+    surplus = F.when(F.startswith(data, F.lit(2 * _MAGIC.encode())), len(_MAGIC)).otherwise(0)
+    malformed = F.raise_error(F.concat(F.lit("Malformed WARC record in "), "file"))
+    trimmed = F.when(is_ended, F.substring(data, surplus + 1, end - surplus)).otherwise(malformed)
+
+    is_http = F.lower(header_field(data, "Content-Type")).startswith("application/http")
+    http_size = F.when(is_http, _header_size(F.substr(data, F.col("size") + 1)))
+    sized = records.select(trimmed.alias("data")).withColumn("size", _header_size(data))
+    sized = sized.withColumn("size", F.col("size") + F.coalesce(http_size, F.lit(0)))
+    return sized.select(F.substring(data, 1, F.col("size")), F.substr(data, F.col("size") + 1)).toDF("head", "payload")
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for row in _split_records(content.as_py()):
-                rows.append(row)
-                size += len(row["head"]) + len(row["payload"])
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows)
-                    rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, "head binary, payload binary")
+
+def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+    """(head, payload) for each record in WARC files. A malformed record raises an error, an empty file gives no rows.
+
+    Spark's text reader splits a plain file over many tasks and streams one named ``.gz``, so only a record
+    must fit into memory. Content that looks like the start of a record cuts its own record into pieces. A pass
+    over the sizes alone finds those, and only they are shuffled to be put together again.
+    """
+    pieces = materialize(_pieces(spark, path))
+    sizes = pieces.drop("data").repartition("file").sortWithinPartitions("file", "split", "piece")
+    cut = materialize(sizes.mapInArrow(_cut_records, "piece long, first long"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "piece", "claimed", "data"))).alias("parts")
+    joined = F.array_join(F.col("parts.data").cast("array<string>"), "").cast("binary")
+    mended = pieces.join(cut, "piece").groupBy("file", "first").agg(parts)
+    whole = pieces.join(cut, "piece", "left_anti").select("file", "claimed", "data")
+    return _head_and_payload(whole.union(mended.select("file", F.col("parts.claimed")[0], joined)))
