@@ -65,7 +65,7 @@ def test_dense_random_logs_in_two_runs_with_late_and_redelivered_requests(spark,
     assert ("superseded",) in rows_of(rejects, "reason")
 
 
-@pytest.mark.parametrize(("group_size", "n_groups"), [(folding.GROUP_SIZE, 4), (200, 12)])
+@pytest.mark.parametrize(("group_size", "n_groups"), [(folding.GROUP_SIZE, 2), (600, 4), (200, 12)])
 def test_a_chain_through_the_whole_log_takes_few_passes(spark, tmp_path, monkeypatch, passes, group_size, n_groups):
     monkeypatch.setattr(folding, "GROUP_SIZE", group_size)
     # The names and the password hash are made up for the test.

@@ -38,7 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
 
 GROUP_SIZE = 1 << 16
-MIN_GROUPS = 4
+MIN_GROUPS = 2
+# Up to this many groups, a pass for each costs less than finding the chains.
+_FEW_GROUPS = 4
 
 # Stored facts count as written before the first event, by no group.
 _STORED = -1
@@ -51,6 +53,12 @@ def fact(subject: str, key: Column | str) -> Column:
     return F.concat(F.lit(f"{subject}:"), as_column(key).cast("string"))
 
 
+def keys_of_facts(facts: DataFrame, subject: str) -> DataFrame:
+    """The ``key`` of each ``fact`` about a subject, as text."""
+    about = facts.where(F.col("fact").startswith(f"{subject}:"))
+    return about.select(F.substr("fact", F.lit(len(subject) + 2)).alias("key"))
+
+
 def record(*columns: Column | str) -> Column:
     """Columns as the text of a fact or an event, which reaches ``decide`` as a dictionary without the nulls."""
     return F.to_json(F.struct(*columns), _JSON)
@@ -211,7 +219,7 @@ def _grouped(events: DataFrame, n_events: int, n_groups: int) -> DataFrame:
     through the whole log then lies in one group, and is cut into stretches only if it is larger than that.
     """
     place = "position"
-    if n_groups > MIN_GROUPS:
+    if n_groups > _FEW_GROUPS:
         links = events.select("position", F.explode("links").alias("link"))
         edges = links.join(per_key(links, ["link"], F.min("position").alias("dst")), "link")
         chains = connected_components(edges.withColumnRenamed("position", "src")).toDF("position", "chain")
