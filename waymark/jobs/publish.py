@@ -1,4 +1,4 @@
-"""Listings of the catalogue, and answers to batches of lookups. A lookup by id reads only its key's range."""
+"""Listings of the catalogue, and answers to batches of lookups. A lookup reads only the parts that it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +25,8 @@ def public_itineraries(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _itinerary_lookups(work: Workspace, audience: Audience) -> DataFrame:
     requests = of_kind(work.source("api_requests"), "get_itinerary")
-    catalog = work.catalog.narrowed("itineraries", requests)
-    wanted = views.itineraries(catalog, audience, ids=requests.select("parcours_id"))
+    ids = requests.select("parcours_id")
+    wanted = views.itineraries(views.around_itineraries(work.catalog, ids), audience, ids)
     return views.answer(requests, wanted, "parcours_id")
 
 
@@ -77,7 +77,9 @@ def lookup_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def lookup_logins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the account, role and stored hash behind each login attempt. No password is checked."""
     work = Workspace(spark, data_dir, output_dir)
-    return views.answer(of_kind(work.source("api_requests"), "login"), views.credentials(work.catalog), "username")
+    requests = of_kind(work.source("api_requests"), "login")
+    credentials = views.credentials(work.catalog.narrowed("accounts", requests, "username"))
+    return views.answer(requests, credentials, "username")
 
 
 def list_communes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -64,7 +64,8 @@ def patch_users(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chang
     """Change usernames and roles. A name given up in the batch becomes free only in the next one."""
     claim = F.when(~F.array_contains("superseded", "username"), F.col("username"))
     patches = assess_user_patches(catalog, requests).withColumn("claim", claim)
-    decided = settle_names(patches, "claim", "user_id", catalog["accounts"].select("username", "user_id"), "applied")
+    held = catalog.part_with("accounts", "username", requests.select("username")).select("username", "user_id")
+    decided = settle_names(patches, "claim", "user_id", held, "applied")
     change = patch_table(catalog, "accounts", decided, USER_FIELDS, as_of)
     return replace(change, outcome=change.outcome.select("user_id", *USER_FIELDS, "updated_at", "n_applied"))
 
@@ -130,8 +131,8 @@ def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
 
     An account moves at most once per batch, and an id that several want goes to the first.
     """
-    accounts = catalog["accounts"]
     wanted = requests.select("request_id", "user_id", "new_user_id")
+    accounts = catalog.part_with("accounts", "user_id", wanted.select(F.explode(F.array("user_id", "new_user_id"))))
     wanted = flag_known(wanted, "user_id", accounts, "user_id", "has_user")
     wanted = flag_known(wanted, "new_user_id", accounts, "user_id", "is_taken")
     reason = first_that_holds(
@@ -144,7 +145,9 @@ def rekey_users(catalog: Catalog, requests: DataFrame) -> Change:
 
     holders = {"accounts": "user_id"} | _REFERENCES
     links = union_all(
-        catalog[name].select(F.lit(name), CATALOG[name].key, column).toDF("table_name", "row_id", "old_user_id")
+        catalog.part_with(name, column, moves.select("old_user_id"))
+        .select(F.lit(name), CATALOG[name].key, column)
+        .toDF("table_name", "row_id", "old_user_id")
         for name, column in holders.items()
     )
     rejects = without(assessed, "request_id", kept.select("request_id")).fillna("superseded", "reason")

@@ -56,7 +56,8 @@ def delete_with_stops(catalog: Catalog, requests: DataFrame) -> Change:
 def _assess_parent_removals(catalog: Catalog, requests: DataFrame, parent: str, child: str) -> DataFrame:
     key = CATALOG[parent].key
     targets = requests.groupBy(key).agg(F.min("request_id").alias("first_request"))
-    targets = count_children(matching(targets, key, catalog.keys_of(parent)), key, catalog[child], key, "n_children")
+    children = catalog.part_with(child, key, requests.select(key))
+    targets = count_children(matching(targets, key, catalog.keys_of(parent)), key, children, key, "n_children")
     status = first_that_holds(
         {"blocked": F.col("n_children") > 0, "deleted": F.col("request_id") == F.col("first_request")},
         otherwise="not_found",
@@ -85,9 +86,11 @@ def erase_users(catalog: Catalog, requests: DataFrame) -> Change:
     """Remove the requested accounts and release their sites. The creator of an itinerary is refused."""
     named = requests.select("user_id").dropna().distinct()
     accounts = catalog.near("accounts", named)
+    itineraries = catalog.part_with("itineraries", "createur_id", named)
+    sites = catalog.part_with("sites", "prestataire_id", named)
     named = flag_known(named, "user_id", accounts, "user_id", "is_stored")
-    named = count_children(named, "user_id", catalog["itineraries"], "createur_id", "n_itineraries")
-    named = count_children(named, "user_id", catalog["sites"], "prestataire_id", "n_sites")
+    named = count_children(named, "user_id", itineraries, "createur_id", "n_itineraries")
+    named = count_children(named, "user_id", sites, "prestataire_id", "n_sites")
     status = first_that_holds({"not_found": ~F.col("is_stored"), "blocked": F.col("n_itineraries") > 0}, "erased")
     decided = materialize(
         named.select(

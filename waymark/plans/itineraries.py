@@ -23,9 +23,11 @@ def number_stops(catalog: Catalog, created: DataFrame) -> DataFrame:
 def _assess(catalog: Catalog, requests: DataFrame) -> DataFrame:
     wanted = requests.select("request_id", "nom", "user_id", F.coalesce("stops", F.array()).alias("stops"))
     visits = wanted.select("request_id", F.explode("stops.site_id").alias("site_id"))
-    astray = without(visits, "site_id", catalog.keys_of("sites")).select("request_id").distinct()
+    sites = catalog.part_with("sites", "site_id", visits.select("site_id"))
+    creators = catalog.part_with("accounts", "user_id", requests.select("user_id"))
+    astray = without(visits, "site_id", sites.select("site_id")).select("request_id").distinct()
     wanted = flag_known(wanted, "request_id", astray, "request_id", "has_unknown_site")
-    wanted = flag_known(wanted, "user_id", catalog["accounts"], "user_id", "has_creator")
+    wanted = flag_known(wanted, "user_id", creators, "user_id", "has_creator")
     status = first_that_holds(
         {
             "invalid": is_incomplete_itinerary(),

@@ -34,7 +34,7 @@ def settle_names(
 
 def insert_named(catalog: Catalog, table: str, name: str, assessed: DataFrame, lesser: Refusals = None) -> Change:
     """Insert the undecided requests whose unique ``name`` is free, with ids in request order."""
-    held = catalog[table].select(name, F.lit(None).cast("long"))
+    held = catalog.part_with(table, name, assessed.select(name)).select(name, F.lit(None).cast("long"))
     is_created = F.col("status") == "created"
     decided = settle_names(assessed, name, "request_id", held, "created", lesser)
     decided = assign_ids(decided, CATALOG[table].key, catalog.last_id(table), ["request_id"], is_created)

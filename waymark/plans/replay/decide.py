@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from waymark.operators.columns import empty_rows, ensure_columns, literal_rows, union_all
-from waymark.operators.folding import fact, record, settle
+from waymark.operators.folding import fact, keys_of_facts, record, settle
 from waymark.operators.ordering import with_position
 from waymark.plans.replay.kinds import INSERTS, by_kind, is_kind, spelled_out
 from waymark.plans.replay.rules import COUNTED, decide_request
@@ -45,17 +45,28 @@ def _last_ids(catalog: Catalog) -> list[tuple[str, int]]:
     return [(table, catalog.last_id(table)) for table in dict.fromkeys(INSERTS.values())]
 
 
-def _stored_facts(catalog: Catalog) -> DataFrame:
-    bases = literal_rows(catalog["roles"].sparkSession, _last_ids(catalog), struct_of(table=TEXT, peak=LONG))
-    facts = [bases.select(fact("id_base", "table").alias("fact"), "peak")]
+def _row_facts(catalog: Catalog, asked: DataFrame, name: str) -> DataFrame:
+    table = CATALOG[name]
+    rows = catalog.near(name, keys_of_facts(asked, name).select(F.col("key").try_cast("long").alias(table.key)))
+    stamps = F.struct(*(F.col(set_by(field)).alias(field) for field in table.patchable)).alias("set_by")
+    origins = [F.array(table.key).alias("origins")] if name == "accounts" else []
+    return rows.select(fact(name, table.key).alias("fact"), record(*COUNTED[name], *origins, stamps).alias("text"))
+
+
+def _count_facts(catalog: Catalog, asked: DataFrame, name: str, column: str) -> DataFrame:
+    subject, data_type = COUNTED[name][column], CATALOG[name].schema[column].dataType
+    rows = catalog.part_with(name, column, keys_of_facts(asked, subject).select(F.col("key").try_cast(data_type)))
+    return rows.select(fact(subject, column).alias("fact"), F.lit(1).alias("total"))
+
+
+def stored_facts(catalog: Catalog, asked: DataFrame) -> DataFrame:
+    """Facts as the catalogue has them, among them each ``fact`` of ``asked``. Stored tables are read only in part."""
+    lookups = {name: partial(_row_facts, catalog, asked, name) for name in COUNTED}
     for name, counted in COUNTED.items():
-        table, rows = CATALOG[name], catalog.with_stamps(name)
-        stamps = F.struct(*(F.col(set_by(field)).alias(field) for field in table.patchable)).alias("set_by")
-        origins = [F.array(table.key).alias("origins")] if name == "accounts" else []
-        facts.append(rows.select(fact(name, table.key).alias("fact"), record(*counted, *origins, stamps).alias("text")))
-        for column, subject in counted.items():
-            facts.append(rows.select(fact(subject, column).alias("fact"), F.lit(1).alias("total")))
-    return union_all(facts)
+        lookups |= {subject: partial(_count_facts, catalog, asked, name, column) for column, subject in counted.items()}
+    bases = literal_rows(asked.sparkSession, _last_ids(catalog), struct_of(table=TEXT, peak=LONG))
+    found = concurrently(asked.sparkSession, lookups).values()
+    return union_all([bases.select(fact("id_base", "table").alias("fact"), "peak"), *found])
 
 
 def _contested() -> Column:
@@ -107,10 +118,11 @@ def decide(catalog: Catalog, requests: DataFrame, as_of: datetime) -> DataFrame:
     described = spelled_out(requests, as_of).withColumns(
         {"event": record(*_ARGUMENTS), "contested": _contested(), "consulted": _consulted()}
     )
-    steps = {"log": partial(with_position, described, in_order, "position"), "facts": partial(_stored_facts, catalog)}
-    numbered, stored = concurrently(spark, steps).values()
+    steps = {"log": partial(with_position, described, in_order, "position"), "last_ids": partial(_last_ids, catalog)}
+    numbered = concurrently(spark, steps)["log"]
 
     links = F.array_append("contested", F.when(_concerns_new_row(catalog), "new rows")).alias("links")
     events = numbered.select("position", "event", F.concat("contested", "consulted").alias("facts"), links)
+    stored = stored_facts(catalog, events.select(F.explode("facts").alias("fact")))
     outcomes = settle(events, stored, decide_request, _OUTCOME)
     return materialize(numbered.drop("event", "contested", "consulted").join(outcomes, "position"))

@@ -24,7 +24,8 @@ def create_sites(catalog: Catalog, requests: DataFrame, as_of: datetime) -> Chan
     provider = F.col("user_id").alias("prestataire_id")
     wanted = as_site_values(requests).select("request_id", *SITE_FIELDS, provider)
     wanted = flag_known(wanted, "commune_id", catalog["communes"], "commune_id", "has_commune")
-    wanted = flag_known(wanted, "prestataire_id", catalog["accounts"], "user_id", "has_provider")
+    providers = catalog.part_with("accounts", "user_id", requests.select("user_id"))
+    wanted = flag_known(wanted, "prestataire_id", providers, "user_id", "has_provider")
     status = first_that_holds(
         {
             "invalid": lacks_any("nom_site", "commune_id"),

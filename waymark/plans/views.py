@@ -83,6 +83,13 @@ def provider_sites(catalog: Catalog) -> DataFrame:
     )
 
 
+def around_itineraries(catalog: Catalog, ids: DataFrame) -> Catalog:
+    """The catalogue cut down to the itineraries of a frame of ``parcours_id``, their stops, sites and creators."""
+    catalog = catalog.narrowed("itineraries", ids).narrowed("itinerary_stops", ids, "parcours_id")
+    creators = matching(catalog["itineraries"], "parcours_id", ids).select(F.col("createur_id").alias("user_id"))
+    return catalog.narrowed("sites", catalog["itinerary_stops"]).narrowed("accounts", creators)
+
+
 def itineraries(
     catalog: Catalog, audience: Audience, ids: DataFrame | None = None, active_only: bool = False
 ) -> DataFrame:

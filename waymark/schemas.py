@@ -59,6 +59,11 @@ class Table:
     def key(self) -> str:
         return self.schema.names[0]
 
+    @property
+    def search_columns(self) -> list[str]:
+        """The other columns by which rows are looked for: unique names and foreign keys."""
+        return [names[0] for names in self.unique if len(names) == 1] + [link.column for link in self.foreign_keys]
+
     @property
     def stored_schema(self) -> StructType:
         """The columns, followed by the stamp of each patchable one."""

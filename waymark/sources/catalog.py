@@ -100,11 +100,22 @@ class Catalog(Mapping[str, DataFrame]):
             return self._stored[name].near(keys.select(CATALOG[name].key))
         return self.with_stamps(name)
 
-    def narrowed(self, name: str, keys: DataFrame) -> "Catalog":
-        """This state with one table cut down to what is ``near`` the keys, for looking those up."""
+    def part_with(self, name: str, column: str, values: DataFrame) -> DataFrame:
+        """A part of a table that has every row whose ``column`` holds a value of the one-column frame ``values``.
+
+        A join on those values gives the same result with this part as with the whole table. An export stays whole.
+        """
+        if name not in self._stored:
+            return self[name]
+        table, is_key = self._stored[name], column == CATALOG[name].key
+        return _without_stamps(name, table.near(values) if is_key else table.rows_with(column, values))
+
+    def narrowed(self, name: str, wanted: DataFrame, column: str | None = None) -> "Catalog":
+        """This state with one table cut down for looking up a ``column`` of ``wanted``, by default its key."""
         if name not in self._stored:
             return self
-        return self.with_tables(**{name: _without_stamps(name, self.near(name, keys))})
+        column = column or CATALOG[name].key
+        return self.with_tables(**{name: self.part_with(name, column, wanted.select(column))})
 
     def apart_from(self, other: "Catalog") -> "Catalog":
         """This state without the ranges that another version of the same store has too."""
@@ -121,7 +132,9 @@ class Catalog(Mapping[str, DataFrame]):
 
     def keys_referring(self, name: str, column: str, parents: DataFrame) -> DataFrame:
         """The primary keys of the rows whose ``column`` holds a value of the one-column frame ``parents``."""
-        return matching(self[name], column, parents).select(CATALOG[name].key)
+        stored = self._stored.get(name)
+        children = stored.rows_with(column, parents) if stored else matching(self[name], column, parents)
+        return children.select(CATALOG[name].key)
 
     def redirection(self, name: str, column: str, moves: DataFrame) -> Edit:
         """The edit that applies ``remap`` to a column of a table."""
@@ -142,7 +155,10 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, root: str, exports: str | None = None, version: int | None = None):
         self.spark = spark
         self.exports = Catalog.exported(spark, exports)
-        self.tables = TableStore(spark, root, version, ranged=CATALOG, first_rows=self.exports.with_stamps)
+        searched = {name: table.search_columns for name, table in CATALOG.items()}
+        self.tables = TableStore(
+            spark, root, version, ranged=CATALOG, first_rows=self.exports.with_stamps, search_columns=searched
+        )
         self.current = self._open()
 
     @property

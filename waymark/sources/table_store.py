@@ -2,7 +2,8 @@
 
 A table's first column is its integer key. Each range is a folder ``first_key=N`` of files sorted by key, and
 reaches up to the next range; the first also takes all lower keys. A version lists the folders of its ranges,
-and shares with the version before it those that it didn't change.
+and shares with the version before it those that it didn't change. Rows are found by other columns through
+Parquet's own statistics, dictionaries and Bloom filters, so there is no index to keep current or to erase from.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -12,14 +13,15 @@ from itertools import accumulate
 from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.operators.columns import empty_rows
+from waymark.operators.lookups import matching
 from waymark.operators.maintenance import Edit
 from waymark.operators.ranges import range_start
-from waymark.runtime import concurrently, measured
+from waymark.runtime import concurrently, materialize, measured
 from waymark.sources.versions import VersionedFolder
 
 # About so many rows make a range, unless the session limits the rows of a file.
@@ -30,6 +32,8 @@ _START = "first_key"
 _LOWEST_KEY, _HIGHEST_KEY = -(1 << 63), (1 << 63) - 1
 _SAMPLES_PER_RANGE = 16
 _MAX_PUSHED_SPANS = 64
+# With many more values than this, one of them would pass nearly every Bloom filter by chance.
+MAX_PUSHED_VALUES = 256
 
 Entry = dict[str, Any]
 
@@ -75,12 +79,25 @@ class StoredTable:
             return rows
         return rows.where(reduce(or_, (F.col(rows.columns[0]).between(*span) for span in spans.values())))
 
+    def rows_with(self, column: str, values: DataFrame) -> DataFrame:
+        """The rows whose ``column`` holds a value of a one-column frame. Null matches nothing.
+
+        Few values go into the scan, which skips the row groups that have none of them. Any more are stored
+        for a semi-join, so that Spark knows whether it can broadcast them and leave the table unshuffled.
+        """
+        wanted = values.dropna().distinct()
+        few = [row[0] for row in wanted.take(MAX_PUSHED_VALUES + 1)]
+        if len(few) <= MAX_PUSHED_VALUES:
+            return self.read().where(F.col(column).isin(few))
+        return matching(self.read(), column, materialize(wanted))
+
 
 class TableStore:
     """The versions of some tables. Those not named in ``ranged`` are written as they come, and can't be edited.
 
     A table that is edited before it was ever written starts from its ``first_rows``.
     Appended rows open new ranges. Once ``max_parts`` small ones end a table, they are merged.
+    The ``search_columns`` of a table are written with Bloom filters.
     """
 
     def __init__(
@@ -91,12 +108,14 @@ class TableStore:
         max_parts: int = 32,
         ranged: Collection[str] = (),
         first_rows: Callable[[str], DataFrame] | None = None,
+        search_columns: Mapping[str, Sequence[str]] | None = None,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, root, version)
         self.max_parts = max_parts
         self.ranged = ranged
         self.first_rows = first_rows
+        self.search_columns = search_columns or {}
         self.range_rows = max(int(spark.conf.get(RANGE_ROWS_SETTING)), 0) or RANGE_ROWS
 
     @property
@@ -121,6 +140,10 @@ class TableStore:
         per_range = self.range_rows // stride
         return sorted({row[0] for row in drawn.collect()})[per_range::per_range]
 
+    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.search_columns.get(name, ())}
+        return rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
+
     def _write(self, name: str, rows: DataFrame, starts: Sequence[int], is_clustered: bool = False) -> Entry:
         """Write rows to the ranges that begin at ``starts``. Unless they come clustered by key, that is a shuffle."""
         key, subfolder, schema = rows.columns[0], self.folder.new_subfolder(name), rows.schema.jsonValue()
@@ -131,11 +154,11 @@ class TableStore:
         rows, figures = measured(rows, n_rows=F.count("*"), min_id=F.min(key), max_id=F.max(key))
         path = self.folder.path(subfolder)
         if is_split:
-            rows.sortWithinPartitions(_START, key).write.parquet(path, partitionBy=_START)
+            self._writer(name, rows.sortWithinPartitions(_START, key)).parquet(path, partitionBy=_START)
             sizes = self.spark.read.schema(f"{key} long, {_START} long").parquet(path).groupBy(_START).count().collect()
         else:
             in_order = rows.sortWithinPartitions(key) if name in self.ranged else rows
-            in_order.write.parquet(f"{path}/{_START}={starts[0]}")
+            self._writer(name, in_order).parquet(f"{path}/{_START}={starts[0]}")
             sizes = [(starts[0], figures.get["n_rows"])]
         parts = {f"{subfolder}/{_START}={start}": n_rows for start, n_rows in sorted(sizes) if n_rows}
         return {"parts": parts, **figures.get, "schema": schema}
