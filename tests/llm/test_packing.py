@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import documents, prose
@@ -35,6 +35,31 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(name, by_word, monkeypatch)
     assert len(encoder) < 220
 
 
+def respell_a_letter_pair(tokenizer):
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("ph", "f")])
+
+
+def split_inside_words(tokenizer):
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([tokenizer.pre_tokenizer, pre_tokenizers.Split("ph", "isolated")])
+
+
+def add_a_syllable(tokenizer):
+    tokenizer.add_tokens([AddedToken("graph", normalized=False)])
+
+
+def add_a_phrase(tokenizer):
+    tokenizer.add_tokens([AddedToken("<old town>", normalized=False)])
+
+
+@pytest.mark.parametrize("alter", [respell_a_letter_pair, split_inside_words, add_a_syllable, add_a_phrase])
+def test_a_tokenizer_that_looks_at_neighbours_gets_whole_texts(alter):
+    tokenizer, text = Tokenizer.from_file(tokens.tokenizer_file(TOKENIZER)), "Photographs of the <old town>, in phases."
+    alter(tokenizer)
+    encoder = tokens.Encoder(tokenizer.to_str())
+    assert encoder.encode(text.encode()) == packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert not encoder.works_by_word
+
+
 @given(HISTOGRAMS, st.integers(1, 24))
 @settings(deadline=None, max_examples=300)
 def test_a_complement_is_found_whenever_the_stock_has_one(histogram, gap):

@@ -1,5 +1,6 @@
 """Token ids of whole documents, cut into pieces that fit a context window."""
 
+import json
 import os
 import re
 import struct
@@ -20,19 +21,44 @@ CACHED_WORDS = 600_000
 _LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
 _LATIN_WORD = re.compile(f"[{_LETTERS}]+")
 _PUNCTUATION = b"!#$%&*,.:;?"
-# A tokenizer may be applied word by word only if that changes nothing for this text.
-_PROBE = f" {_LETTERS}  {' '.join(_LETTERS)}\tIt's 12.5%, Über-CAFÉ!!\r\n\nend.%%% a,\v\f?é ́ 中文 😀 "
+# Normalizers that change no character for the sake of another word, or of a Latin letter beside it.
+_LOCAL_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+# The splitter that drops white space, keeps a run of letters whole and parts it from the punctuation after it.
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+# A step that spells out bytes and splits nothing.
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _steps(stage: dict | None, listed_as: str) -> list[dict]:
+    return stage.get(listed_as, [stage]) if stage else []
+
+
+def _stands_apart(token: dict) -> bool:
+    """Whether an added token can neither span two words nor be part of a plain one."""
+    content = token["content"]
+    is_plain = set(content) <= {*_LETTERS, *_PUNCTUATION.decode()}
+    return not (token["normalized"] or is_plain or any(map(str.isspace, content)))
+
+
 class Encoder(dict):
     """Turns UTF-8 text into little-endian 32-bit ids, and remembers the ids of a bounded number of words.
 
     Most words of a corpus have been seen before, so this is several times faster than encoding whole texts.
-    A tokenizer whose ids depend on white space gets whole texts instead.
+    That needs a tokenizer whose every step is known to treat a word alike wherever it stands. Any other gets
+    whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -59,8 +85,15 @@ class Encoder(dict):
 
     @cached_property
     def works_by_word(self) -> bool:
-        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        return self._by_word((_PROBE + added).encode()) == self._whole(_PROBE + added)
+        parts = json.loads(self.definition)
+        splitters = _steps(parts.get("pre_tokenizer"), "pretokenizers")
+        return (
+            all(step in _LOCAL_NORMALIZERS for step in _steps(parts.get("normalizer"), "normalizers"))
+            and splitters[:1] == [_WORD_SPLITTER]
+            and all(_BYTE_SPELLING.items() <= step.items() for step in splitters[1:])
+            and all(map(_stands_apart, parts.get("added_tokens", [])))
+            and not parts["model"].get("dropout")
+        )
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
