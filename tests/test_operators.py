@@ -115,6 +115,16 @@ def test_ids_skip_rejected_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("choices", [(True, False, None), (False, None)])
+def test_only_chosen_rows_are_numbered_across_ranges(spark, choices):
+    rng = random.Random(2)
+    values = [(i, rng.choice(choices)) for i in rng.sample(range(1000), 200)]
+    numbers = {i: number for number, i in enumerate(sorted(i for i, chosen in values if chosen), 5)}
+    with settings(spark, MANY_PARTITIONS):
+        numbered = ordering.with_position(frame(spark, "i long, ok boolean", values), ["i"], "p", 5, F.col("ok"))
+    assert_rows(numbered, [(i, chosen, numbers.get(i)) for i, chosen in values])
+
+
 def test_patches_merge_field_by_field(spark):
     stored = frame(spark, "id int, a string, b int", [(1, "old", 1), (2, "old", 2)])
     patches = frame(

@@ -18,17 +18,25 @@ from waymark.runtime import materialize_measured
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Number all rows in the given order, from ``start`` and without gaps.
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, where: Column | None = None
+) -> DataFrame:
+    """Number rows in the given order, from ``start`` and without gaps.
+
+    Rows for which ``where`` is false or null stay, with a null number, and are neither sampled nor sorted.
+    They are read apart from the others, which pays only if ``rows`` is stored or ends in one shared shuffle.
 
     Each range of the sort numbers its own rows and is then shifted by the size of the ranges before it.
     Only one count per range is collected. The ranges are stored, because Spark picks their bounds by
     sampling, so the result is stable and cheap to read many times.
     """
     range_id = F.shiftright("_slot", _ROW_BITS).cast("int")
-    in_order = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
+    chosen = rows if where is None else rows.where(where)
+    in_order = chosen.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
+    if where is not None:
+        in_order = in_order.unionByName(rows.where(~where.eqNullSafe(True)), allowMissingColumns=True)
     ranges, figures = materialize_measured(in_order, last_range=F.max(range_id))
-    sizes = dict(ranges.groupBy(range_id).count().collect()) if figures["last_range"] else {}
+    sizes = dict(ranges.dropna(subset="_slot").groupBy(range_id).count().collect()) if figures["last_range"] else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     range_start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), range_id)
     return ranges.withColumn(name, range_start + F.col("_slot") % (1 << _ROW_BITS)).drop("_slot")

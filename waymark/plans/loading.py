@@ -13,6 +13,7 @@ from waymark.operators.columns import literal_rows, stack_tagged, union_all
 from waymark.operators.dedupe import keep_first
 from waymark.operators.lookups import matching, per_key, without
 from waymark.operators.maintenance import Change, assign_ids, first_that_holds, rejected
+from waymark.operators.ordering import with_position
 from waymark.plans.merging import TRANSLATION_ORDER
 from waymark.runtime import concurrently, materialize
 from waymark.schemas import CATALOG, INT, LONG, TEXT, struct_of
@@ -157,7 +158,8 @@ def assess_sites(catalog: Catalog, wide: DataFrame, communes: DataFrame, use_cod
         status.alias("status"),
     )
     is_loaded = F.col("status") == "loaded"
-    numbered = assign_ids(_ranked(assessed), "site_id", catalog.last_id("sites"), _SITE_ORDER, is_loaded)
+    # A feed that is delivered again is mostly skipped, so skipped sites stay out of the sort.
+    numbered = with_position(_ranked(assessed), _SITE_ORDER, "site_id", catalog.last_id("sites") + 1, is_loaded)
     return numbered.drop("source_rank")
 
 
