@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from waymark.llm.batches import Texts, byte_table, chunks, distinct_per_segment, run_starts, scramble, segment_sums
 from waymark.llm.frames import broadcast_with_code, text_of
-from waymark.llm.training import bounded_sample, with_score
+from waymark.llm.training import bounded_sample, summed_vector, with_score
 from waymark.runtime import materialize
 
 _WORDS_ONLY = byte_table(lower_case=True, separators=bytes(code for code in range(128) if not chr(code).isalnum()))
@@ -133,18 +133,13 @@ def _corpus_density(corpus: DataFrame, hashes: np.ndarray, stems: tuple[int, ...
     """The total density of each of the sorted ``hashes`` in a frame of ``text``, and the number of its texts."""
     shared = broadcast_with_code(corpus.sparkSession, hashes)
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(totals: np.ndarray, chunk: pa.RecordBatch) -> None:
+        hits = _Features(chunk["text"], stems).hits(shared.value)
+        np.add.at(totals, hits.places, np.rint(hits.values[:, 1] / _DENSITY_UNIT).astype(np.int64))
         # The place after the last feature counts the texts.
-        totals = np.zeros(len(shared.value) + 1, np.int64)
-        for chunk in chunks(batches):
-            hits = _Features(chunk["text"], stems).hits(shared.value)
-            np.add.at(totals, hits.places, np.rint(hits.values[:, 1] / _DENSITY_UNIT).astype(np.int64))
-            totals[-1] += len(chunk)
-        yield pa.record_batch({"place": np.flatnonzero(totals), "total": totals[totals != 0]})
-
-    summed = corpus.mapInArrow(sums, "place long, total long").groupBy("place").agg(F.sum("total").alias("total"))
-    found, totals = summed.toArrow(), np.zeros(len(hashes) + 1, np.int64)
-    totals[found["place"].to_numpy()] = found["total"].to_numpy()
+        totals[-1] += len(chunk)
+
+    totals = summed_vector(corpus, add, len(hashes) + 1)
     return totals[:-1] * _DENSITY_UNIT, int(totals[-1])
 
 

@@ -1,4 +1,4 @@
-"""What the text classifiers share: a bounded sample to fit on, and scoring a whole corpus."""
+"""What the text classifiers share: a bounded sample to fit on, sums over a whole corpus, and scoring it."""
 
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -12,6 +12,9 @@ from waymark.llm.batches import chunks
 from waymark.llm.frames import broadcast_with_code, text_of
 from waymark.runtime import materialize
 
+# Vectors are added up in blocks of so many places, first within teams of so many tasks. That bounds a group.
+SUM_BLOCK, SUM_TEAM = 1 << 13, 256
+
 
 def fold_of(doc_id: Column | str, n_folds: int) -> Column:
     """A stable fold for each id: the CRC-32 of its text, modulo ``n_folds``."""
@@ -38,6 +41,39 @@ def bounded_sample(
     return fitting.toArrow().sort_by("rank").select(["text", "label"])
 
 
+def summed_vector(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], length: int) -> np.ndarray:
+    """An integer vector of bounded ``length``, after ``add`` has added every chunk of ``rows`` to it.
+
+    Each task sums its own rows and sends its vector in compressed blocks, at a few bytes a place. Only the
+    sums of whole teams of tasks are shuffled as a row per place. No rows give zeros.
+    """
+    block_size = SUM_BLOCK
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, codec = np.zeros((length // block_size + 1, block_size), np.int64), pa.Codec("zstd")
+        for chunk in chunks(batches):
+            add(totals.reshape(-1)[:length], chunk)
+        used = np.flatnonzero(totals.any(1))
+        planes = (totals[block].view(np.uint8).reshape(-1, 8).T.tobytes() for block in used)
+        coded = pa.array([codec.compress(block, asbytes=True) for block in planes], pa.binary())
+        yield pa.record_batch({"block": used, "totals": coded})
+
+    def per_team(blocks: pa.Table) -> pa.Table:
+        totals, codec = np.zeros(block_size, np.int64), pa.Codec("zstd")
+        for coded in blocks["totals"].to_pylist():
+            planes = np.frombuffer(codec.decompress(coded, 8 * block_size), np.uint8).reshape(8, -1)
+            totals += planes.T.copy().view(np.int64).ravel()
+        places = np.flatnonzero(totals)
+        return pa.table({"place": blocks["block"][0].as_py() * block_size + places, "total": totals[places]})
+
+    sent = rows.mapInArrow(per_task, "block long, totals binary")
+    teams = sent.withColumn("team", F.floor(F.spark_partition_id() / SUM_TEAM)).groupBy("team", "block")
+    summed = teams.applyInArrow(per_team, "place long, total long").groupBy("place").agg(F.sum("total").alias("total"))
+    found, vector = summed.toArrow(), np.zeros(length, np.int64)
+    vector[found["place"].to_numpy()] = found["total"].to_numpy()
+    return vector
+
+
 def with_score(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], text_col: str, score_col: str) -> DataFrame:
     """Every row with the score of its whole text, in place of any column of that name. Nothing is shuffled.
 
