@@ -34,7 +34,7 @@ def test_strong_spans_equal_a_plain_scan(spark, tmp_path):
 
     def expected(doc_id, text):
         spans = sorted(
-            (match.start(group), order, match.end(group), kind)
+            (match.start(), order, match.end(), kind)
             for order, (kind, (pattern, group, least)) in enumerate(STRONG.items())
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -51,6 +51,16 @@ def test_strong_spans_equal_a_plain_scan(spark, tmp_path):
     assert all(sum(row[column] for row in result) > 20 for column in (1, 2, 3))
 
 
+def test_an_assignment_is_listed_from_its_name_on_and_its_value_stays_known(spark, tmp_path):
+    docs = documents(spark, [(1, f"😀 Token = '{'0f' * 12}' user=anne")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(base.encode()).hexdigest()
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, f"{base},account:42:46")]
+    assignment = scan_secrets(docs).first().spans[0]
+    assert (assignment.match_start, assignment.start, assignment.end) == (2, 11, 35)
+
+
 def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
     cases = {
         f"alone {OPAQUE} here": [],

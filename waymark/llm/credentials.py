@@ -79,11 +79,12 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _measures(rule: Rule, number: int, matches: Column) -> Column:
-    """Per match: how far its end lies beyond the end of the match before, and the length of its span."""
+    """Per match: how far its end lies beyond the end of the match before, its length and that of its span."""
 
     def measure(found: Column) -> Column:
         advance = (F.length(found.gap) + F.length(found.match)).alias("advance")
-        return F.struct(F.lit(number).alias("rule"), advance, F.length(found.span).alias("length"))
+        lengths = F.length(found.match).alias("match_length"), F.length(found.span).alias("length")
+        return F.struct(F.lit(number).alias("rule"), advance, *lengths)
 
     gaps = F.slice(F.split("text", rule.pattern), 1, F.size(matches))
     spans = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group) if rule.group else matches
@@ -108,7 +109,8 @@ def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ends_scope = F.col("rule") == len(rules) - 1
     scoped = spans.withColumn("scope", F.count_if(ends_scope).over(Window.partitionBy("doc").orderBy("start")))
     fields = map(of_rule, ("kind", "role", "strong"))
-    return scoped.where(~ends_scope).select("doc", "scope", "start", "end", "rule", *fields)
+    match_start = (F.col("end") - F.col("match_length")).alias("match_start")
+    return scoped.where(~ends_scope).select("doc", "scope", "start", "end", "rule", *fields, match_start)
 
 
 def _reported(parts: DataFrame) -> DataFrame:
@@ -135,8 +137,9 @@ def _reported(parts: DataFrame) -> DataFrame:
 def scan_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """(id, spans) for every row. A span is (start, rule, end, kind, role, strong, linked), in that order.
+    """(id, spans) for every row. A span is (start, rule, end, kind, role, strong, linked, match_start), in that order.
 
+    The value begins at ``start``, and the whole match, with a label such as ``token=``, at ``match_start``.
     Offsets count code points, ends excluded. Each rule matches leftmost and without overlap over the whole
     text. Strong spans are always reported. A weak secret needs an identifier or endpoint, and a weak
     identifier or endpoint a secret, anywhere in the same paragraph or section.
@@ -146,7 +149,7 @@ def scan_secrets(
     no rows.
     """
     texts = _texts(docs, id_col, text_col)
-    span = F.struct("start", "rule", "end", "kind", "role", "strong", "linked")
+    span = F.struct("start", "rule", "end", "kind", "role", "strong", "linked", "match_start")
     reported = _reported(materialize(_parts(texts, rules)))
     spans = reported.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rows = texts.select("doc").join(spans, "doc", "left")
