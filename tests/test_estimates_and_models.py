@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import assert_rows, column_of, frame, rows_of, run_sql, table
+from tests.helpers import assert_rows, column_of, frame, rows_of, run_sql, settings, table
 from waymark.jobs import analyze, learn, profile, sql
 from waymark.learning import person_names, recommender, text_classifier, zones
 from waymark.workspace import Workspace
@@ -170,6 +170,15 @@ def test_suggestions_are_those_of_reading_every_list_whole(spark):
     assert_rows(recommender.recommend(stops, sites, k=2).rows.drop("site_id"), rows_of(whole.drop("site_id")))
 
 
+def test_suggestions_broadcast_no_table_however_small_its_files_look(spark, monkeypatch):
+    monkeypatch.setattr(recommender, "_VISITS_PER_SHARE", 4)
+    sites = table(spark, "sites", [{"site_id": site_id, "commune_id": 1} for site_id in range(4)])
+    stops = visits(spark, [[0], *[[0, 3]] * 9])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g", "spark.sql.maxBroadcastTableSize": 1}):
+        best = rows_of(recommender.recommend(stops, sites, k=1).rows, "parcours_id", "site_id")
+    assert best == [(0, 3), *((itinerary, 1) for itinerary in range(1, 10))]
+
+
 def test_names_are_found_whole_in_any_case_and_common_words_are_not(spark):
     # The people are made up for the test, and the names in the held-out texts are marked by hand.
     taught = ["Accueil par Yann Kervel.", "Crêperie chez Yann\tMorvel", "chez Pierre Martin", "tenu par Rose Durand"]

@@ -6,17 +6,21 @@ stops. The highest sums are found exactly without reading long lists whole, by t
 Fagin, Lotem and Naor (2001): lists are read ever deeper until no unread site can beat the k-th best.
 """
 
+import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.text import or_default
+from waymark.functions.text import as_column, or_default
 from waymark.operators.columns import union_all
-from waymark.operators.lookups import count_children, per_key
-from waymark.operators.ordering import top_per_group, with_group_position
+from waymark.operators.lookups import per_key
+from waymark.operators.ordering import top_per_group, with_position
 from waymark.runtime import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 # Every tenth stop is held out to measure the suggestions.
 HOLD_OUT_EVERY = 10
 
@@ -32,11 +36,18 @@ _PRIOR_VISITS = 5
 # Votes are whole multiples of this, so that their sums don't depend on the order of rows.
 _UNIT = 1e-12
 
-# The ranks to read are listed this many at a time, so that no row has to hold a long itinerary's reads.
-_PAGE = 1024
+# Lists are kept and read in pages of this many entries.
+_PAGE = 16
+
+# About so many pages are added up by one task.
+_PAGES_PER_TASK = 50_000
+
+# The readers of a list are spread over one task for every so many of its visits.
+_VISITS_PER_SHARE = 10_000
 
-_LIST = ["list_kind", "list_id"]
+_LIST = ["list_id", "list_kind"]
 _OFFER = ["parcours_id", "site_id"]
+_VOTES = ["site_vote", "commune_vote", "overall_vote"]
 
 
 @dataclass(frozen=True)
@@ -47,18 +58,32 @@ class Recommended:
     figures: dict[str, int]
 
 
+def _join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that never broadcasts. These tables pack so well that millions of their rows pass for a small one."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _list_of(kind: str, list_id: Column | int) -> list[Column]:
     return [F.lit(kind).alias("list_kind"), F.lit(list_id).cast("long").alias("list_id")]
 
 
+def _in_list(kind: str, value: Column | str) -> Column:
+    return F.when(F.col("list_kind") == kind, as_column(value))
+
+
+def _n_pages(n_entries: Column | str) -> Column:
+    return F.ceil(as_column(n_entries) / _PAGE)
+
+
 def _learn_lists(stops: DataFrame, sites: DataFrame) -> DataFrame:
-    """(list_kind, list_id, site_id, list_rank, list_length, vote) from stops that are numbered in ``recency``."""
+    """Each list's sites with their ``list_rank`` and ``vote``, from stops that are numbered in ``recency``."""
     offsets = [offset for offset in range(-_RELATED_WITHIN, _RELATED_WITHIN + 1) if offset]
     around = stops.withColumn("offset", F.explode(F.lit(offsets))).select(
         "parcours_id", (F.col("recency") + F.col("offset")).alias("recency"), *_list_of("site", F.col("site_id"))
     )
-    related = around.join(stops, ["parcours_id", "recency"]).groupBy(*_LIST, "site_id")
-    visited = count_children(sites, "site_id", stops, "site_id", "n_visits")
+    related = _join(around, stops, ["parcours_id", "recency"]).groupBy(*_LIST, "site_id")
+    visits = stops.groupBy("site_id").agg(F.count("*").alias("n_visits"))
+    visited = _join(sites, visits, "site_id", "left").fillna(0, "n_visits")
     entries = union_all(
         [
             related.agg(F.count("*").alias("n_visits")),
@@ -66,86 +91,136 @@ def _learn_lists(stops: DataFrame, sites: DataFrame) -> DataFrame:
             visited.select(*_list_of("all", 0), "site_id", "n_visits"),
         ]
     )
-    ranked = with_group_position(entries, _LIST, [F.desc("n_visits"), "site_id"], "list_rank")
-    totals = per_key(ranked, _LIST, F.sum("n_visits").alias("list_visits"), F.count("*").alias("list_length"))
+    numbered = with_position(entries, [*_LIST, F.desc("n_visits"), "site_id"], "position")
+    sizes = F.sum("n_visits").alias("list_visits"), F.count("*").alias("list_length")
+    ranked = _join(numbered, per_key(numbered, _LIST, F.min("position").alias("first"), *sizes), _LIST)
+    rank = (F.col("position") - F.col("first") + 1).alias("list_rank")
     weight = F.create_map(*(F.lit(part) for pair in _LIST_WEIGHTS.items() for part in pair))[F.col("list_kind")]
-    vote = (weight * F.col("n_visits") / (F.col("list_visits") + _PRIOR_VISITS) / _UNIT).cast("decimal(18, 0)")
-    return materialize(
-        ranked.join(totals, _LIST).select(*_LIST, "list_rank", "list_length", "site_id", vote.alias("vote"))
+    vote = F.floor(weight * F.col("n_visits") / (F.col("list_visits") + _PRIOR_VISITS) / _UNIT + 0.5).alias("vote")
+    return materialize(ranked.select(*_LIST, rank, "list_length", "list_visits", "site_id", vote))
+
+
+def _paged(lists: DataFrame) -> DataFrame:
+    """The lists in pages, each with its ``least_vote``. An entry brings its site's commune and overall votes along."""
+    standings = per_key(
+        lists.where(F.col("list_kind") != "site"),
+        ["site_id"],
+        F.max(_in_list("commune", "list_id")).alias("commune_id"),
+        or_default(F.sum(_in_list("commune", "vote")), 0).alias("commune_vote"),
+        F.sum(_in_list("all", "vote")).alias("overall_vote"),
     )
+    entries = _join(lists, standings, "site_id").withColumn("site_vote", or_default(_in_list("site", "vote"), 0))
+    pages = entries.groupBy(*_LIST, _n_pages("list_rank").alias("page"))
+    listed = F.collect_list(F.struct("site_id", "commune_id", *_VOTES)).alias("entries")
+    return materialize(pages.agg(listed, F.min("vote").alias("least_vote")))
 
 
 def _consulted(stops: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """Each itinerary's lists, how many ``times`` each counts, and a ``depth`` that leaves k sites it lacks."""
-    sizes = per_key(stops, ["parcours_id"], (F.count("*") + k).alias("depth"))
+    """Each itinerary's lists, how many ``times`` each counts, and ``n_pages`` that hold k sites it lacks."""
+    sizes = per_key(stops, ["parcours_id"], F.count("*").alias("n_stops"))
     voters = [
         stops.select("parcours_id", *_list_of("site", F.col("site_id"))),
         stops.select("parcours_id", *_list_of("commune", F.col("commune_id"))),
         sizes.select("parcours_id", *_list_of("all", 0)),
     ]
     counted = union_all(voters).groupBy("parcours_id", *_LIST).agg(F.count("*").alias("times"))
-    lengths = lists.where(F.col("list_rank") == 1).select(*_LIST, "list_length")
-    return materialize(counted.join(lengths, _LIST).join(sizes, "parcours_id"))
-
-
-def _total() -> Column:
-    return F.sum(F.col("times") * F.col("vote"))
-
-
-def _read(consulted: DataFrame, lists: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per itinerary and site that it lacks: the ``score`` down to the depth, and its place in the overall list."""
-    last = F.least("depth", "list_length")
-    pages = consulted.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
-    reads = pages.withColumn("list_rank", F.explode(F.sequence("page", F.least(last, F.col("page") + _PAGE - 1))))
-    overall_rank = F.min(F.when(F.col("list_kind") == "all", F.col("list_rank"))).alias("overall_rank")
-    votes = reads.join(lists, [*_LIST, "list_rank"]).groupBy(*_OFFER).agg(_total().alias("score"), overall_rank)
-    return materialize(votes.join(stops, _OFFER, "left_anti"))
-
-
-def _bounds(consulted: DataFrame, lists: DataFrame, votes: DataFrame, k: int) -> DataFrame:
-    """Per itinerary: its ``kth`` best score so far, and the most that the ``unread`` entries can add to any."""
-    next_entries = consulted.withColumn("list_rank", F.col("depth") + 1).join(lists, [*_LIST, "list_rank"])
-    unread = next_entries.groupBy("parcours_id").agg(_total().alias("unread"))
-    best = top_per_group(votes, ["parcours_id"], [F.desc("score"), "site_id"], k)
-    bounds = best.groupBy("parcours_id").agg(F.min("score").alias("kth")).join(unread, "parcours_id", "left")
-    return bounds.withColumn("unread", or_default("unread", 0))
+    lengths = lists.where(F.col("list_rank") == 1).select(*_LIST, "list_length", "list_visits")
+    n_pages = _n_pages(F.coalesce(_in_list("commune", "times"), "n_stops") + k).alias("n_pages")
+    share = F.pmod(F.xxhash64("parcours_id"), F.floor(F.col("list_visits") / _VISITS_PER_SHARE) + 1).alias("share")
+    consulted = _join(_join(counted, sizes, "parcours_id"), lengths, _LIST)
+    return consulted.select("parcours_id", *_LIST, "times", "list_length", n_pages, share)
+
+
+def _has_more() -> Column:
+    return F.col("list_length") > F.col("n_pages") * _PAGE
+
+
+def _read(reading: DataFrame, pages: DataFrame, n_tasks: int) -> DataFrame:
+    """The ``entries`` of each page that an itinerary reads. The last of a list bounds the votes of its ``rest``."""
+    page = [*_LIST, "page"]
+    reads = reading.withColumn("page", F.explode(F.sequence(F.lit(1), "n_pages"))).repartition(n_tasks, *page, "share")
+    copies = _join(reads.select(*page, "share").distinct(), pages, page).repartition(n_tasks, *page, "share")
+    is_cut = _has_more() & (F.col("page") == F.col("n_pages"))
+    rest = F.when(is_cut, F.col("times") * F.col("least_vote")).alias("rest")
+    return _join(reads, copies, [*page, "share"]).select("parcours_id", "list_kind", "times", "entries", rest)
+
+
+def _finalists(read: DataFrame, stops: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """The sites that may be among an itinerary's best, with their ``score`` so far, to which ``unread`` may add.
+
+    Only the lists of sites can add to a score. An itinerary ``is_open`` while a site that it has not met could win.
+    """
+    entry = F.struct("site_id", "commune_id", *(F.lit(0).cast("long").alias(name) for name in _VOTES))
+    own = stops.select("parcours_id", F.array(entry).alias("entries"), F.lit(True).alias("is_own"))
+    itinerary = Window.partitionBy("parcours_id")
+    unread = or_default(F.sum(_in_list("site", "rest")).over(itinerary), 0)
+    unmet = sum((or_default(F.max(_in_list(kind, "rest")).over(itinerary), 0) for kind in ("commune", "all")), unread)
+    bounded = union_all([read, own]).repartition(n_tasks, "parcours_id").withColumns({"unread": unread, "unmet": unmet})
+    entries = bounded.select("parcours_id", "times", "is_own", "unread", "unmet", F.inline("entries"))
+    votes = entries.groupBy(*_OFFER, "commune_id").agg(
+        F.sum(F.col("times") * F.col("site_vote")).alias("site_votes"),
+        F.count("is_own").alias("n_own"),
+        *(F.max(name).alias(name) for name in ("commune_vote", "overall_vote", "unread", "unmet")),
+    )
+    n_in_commune = F.sum("n_own").over(Window.partitionBy("parcours_id", "commune_id"))
+    score = F.col("site_votes") + n_in_commune * F.col("commune_vote") + F.col("overall_vote")
+    offers = votes.withColumn("score", score).where(F.col("n_own") == 0)
+    best_first = itinerary.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    close = offers.withColumn("kth", F.nth_value("score", k).over(best_first)).where("score + unread >= nvl(kth, 0)")
+    return close.select(*_OFFER, "score", "unread", F.expr("(unread > 0 AND unmet >= kth) IS TRUE").alias("is_open"))
 
 
-def _scores(consulted: DataFrame, lists: DataFrame, stops: DataFrame, votes: DataFrame, k: int) -> DataFrame:
-    """The full score of every site that may be among an itinerary's best, starting from the first ``votes`` read."""
-    is_open, reading, finalists = F.col("unread") > F.col("kth"), consulted, []
+def _scores(reading: DataFrame, lists: DataFrame, stops: DataFrame, k: int) -> DataFrame:
+    """The full score of every site that may be among an itinerary's best."""
+    pages, n_cores, scores, lookups = _paged(lists), stops.sparkSession.sparkContext.defaultParallelism, [], []
     while True:
-        bounds, figures = materialize_measured(_bounds(reading, lists, votes, k), n_open=F.count_if(is_open))
-        finalists.append(
-            votes.join(bounds.where(~is_open), "parcours_id").where("score + unread >= kth").select(*_OFFER)
-        )
+        reading = reading.withColumn("n_pages", F.least("n_pages", _n_pages("list_length")))
+        reading, figures = materialize_measured(reading, n_reads=or_default(F.sum("n_pages"), 0))
+        log.info("Reading %d pages of the lists", figures["n_reads"])
+        n_tasks = max(math.ceil(figures["n_reads"] / _PAGES_PER_TASK), n_cores)
+        finalists = _finalists(_read(reading, pages, n_tasks), stops, k, n_tasks)
+        finalists, figures = materialize_measured(finalists, n_open=F.count_if("is_open"))
+        closed = finalists.where(~F.col("is_open"))
+        scores.append(closed.select(*_OFFER, "score"))
+        lookups.append(_join(closed.where("unread > 0"), reading.where(_in_list("site", _has_more())), "parcours_id"))
         if not figures["n_open"]:
             break
-        reading = reading.join(bounds.where(is_open), "parcours_id", "left_semi").withColumn(
-            "depth", F.col("depth") * 8
-        )
-        votes = _read(reading, lists, stops)
-    lookups = union_all(finalists).join(consulted, "parcours_id").join(lists, [*_LIST, "site_id"])
-    return lookups.groupBy(*_OFFER).agg((_total().cast("double") * _UNIT).alias("score"))
+        still_open = finalists.where("is_open").select("parcours_id").distinct()
+        reading, stops = (_join(rows, still_open, "parcours_id", "left_semi") for rows in (reading, stops))
+        reading, stops = reading.withColumn("n_pages", F.col("n_pages") * 4), materialize(stops)
+    tails = lists.where(_in_list("site", F.col("list_rank") > _PAGE))
+    unread = _join(union_all(lookups), tails, ["site_id", "list_id"]).where(f"list_rank > n_pages * {_PAGE}")
+    scores.append(unread.select(*_OFFER, (F.col("times") * F.col("vote")).alias("score")))
+    offers = union_all(scores).repartition("parcours_id").groupBy(*_OFFER)
+    return offers.agg((F.sum("score").cast("double") * _UNIT).alias("score"))
+
+
+def _baseline_hits(held_out: DataFrame, stops: DataFrame, lists: DataFrame, k: int) -> int:
+    """The held-out stops that are among the ``k`` most visited sites which their itinerary lacks."""
+    overall = lists.where(F.col("list_kind") == "all").select("site_id", "list_rank")
+    sizes = per_key(stops, ["parcours_id"], F.count("*").alias("n_stops"))
+    near_top = _join(_join(held_out, overall, "site_id"), sizes, "parcours_id").where(f"list_rank <= n_stops + {k}")
+    own = _join(stops, overall, "site_id").select("parcours_id", F.col("list_rank").alias("own_rank")).distinct()
+    pairs = _join(near_top.groupBy(*_OFFER, "list_rank").count(), own, "parcours_id")
+    places = pairs.groupBy(*_OFFER, "list_rank", "count").agg(
+        F.expr("list_rank - count_if(own_rank < list_rank) AS place"), F.expr("bool_or(own_rank = list_rank) AS is_own")
+    )
+    return places.where(~F.col("is_own") & (F.col("place") <= k)).agg(or_default(F.sum("count"), 0)).first()[0]
 
 
 def recommend(all_stops: DataFrame, sites: DataFrame, k: int = 10) -> Recommended:
     """``k`` sites for each itinerary that it doesn't visit yet, learned without the held-out stops."""
     sites = sites.select("site_id", "commune_id")
-    known = all_stops.join(sites, "site_id")
+    known = _join(all_stops, sites, "site_id")
     is_held_out = F.col("parcours_site_id") % HOLD_OUT_EVERY == 0
-    latest_first = [F.desc("ordre_visite"), F.desc("parcours_site_id")]
-    stops = materialize(with_group_position(known.where(~is_held_out), ["parcours_id"], latest_first, "recency"))
+    latest_first = ["parcours_id", F.desc("ordre_visite"), F.desc("parcours_site_id")]
+    stops, held_out = with_position(known.where(~is_held_out), latest_first, "recency"), known.where(is_held_out)
     lists = _learn_lists(stops, sites)
-    consulted = _consulted(stops, lists, k)
-    votes = _read(consulted, lists, stops)
-
-    def best(offers: DataFrame, order: Column) -> DataFrame:
-        return top_per_group(offers, ["parcours_id"], [order, "site_id"], k, "suggestion_rank")
-
-    suggestions = best(_scores(consulted, lists, stops, votes, k), F.desc("score"))
+    scores = _scores(_consulted(stops, lists, k), lists, stops, k)
+    suggestions = top_per_group(scores, ["parcours_id"], [F.desc("score"), "site_id"], k, "suggestion_rank")
     suggestions = materialize(suggestions.select("parcours_id", "suggestion_rank", "site_id", "score"))
-    contenders = {"model_hits": suggestions, "baseline_hits": best(votes, F.asc_nulls_last("overall_rank"))}
-    offers = union_all(rows.select(*_OFFER, F.lit(name).alias("contender")) for name, rows in contenders.items())
-    hits = offers.join(known.where(is_held_out), _OFFER).groupBy("contender").count()
-    return Recommended(suggestions, dict.fromkeys(contenders, 0) | dict(hits.collect()))
+    figures = {
+        "model_hits": _join(suggestions, held_out, _OFFER).count(),
+        "baseline_hits": _baseline_hits(held_out, stops, lists, k),
+    }
+    return Recommended(suggestions, figures)
