@@ -9,7 +9,7 @@ from tests import awkward
 from tests.helpers import assert_rows, land, request_rows, rows_of, settings, write_inputs
 from tests.one_by_one import OneByOne
 from waymark.jobs.maintain import catalog_changes, replay_request_log
-from waymark.operators import folding
+from waymark.operators import folding, stretches
 from waymark.plans.replay import WRITE_KINDS
 from waymark.plans.requests import LOGS
 from waymark.presets import DEFAULT_RUN_TIME
@@ -78,6 +78,38 @@ def test_a_chain_through_the_whole_log_takes_few_passes(spark, tmp_path, monkeyp
     assert passes()[0] == (n_groups, n_groups) and len(passes()) <= 4
 
 
+def test_a_log_that_builds_on_its_own_new_rows_is_folded_once(spark, tmp_path, monkeypatch, passes):
+    monkeypatch.setattr(folding, "GROUP_SIZE", 20)
+    monkeypatch.setattr(stretches, "FAN_OUT", 2)
+    rng = random.Random(12)
+    tables = awkward.catalog_tables(rng)
+    kinds = [*awkward.SERVICE_KINDS, *["register", "update_user", "create_site", "create_itinerary"] * 2]
+    log = [awkward.request(rng.choice, request_id, kinds) for request_id in range(240)]
+    kinds = awkward.SERVICE_KINDS + awkward.BACK_OFFICE_KINDS * 4
+    back_office = [awkward.back_office_request(rng.choice, request_id, kinds) for request_id in range(120)]
+    statuses = replay_in_runs(spark, tmp_path, tables, [{"api_requests": log, "admin_requests": back_office}])
+    assert {"applied", "taken", "blocked", "not_found"} <= set(statuses) and not passes()
+
+
+def test_itineraries_follow_an_account_that_moves_in_one_stretch_after_another(spark, tmp_path, monkeypatch, passes):
+    for name, value in {"GROUP_SIZE": 2, "_GROUPS_PER_STRETCH": 1, "_MAX_PASSES": 1}.items():
+        monkeypatch.setattr(folding, name, value)
+    # The name and the password hash are made up for the test.
+    tables = NO_ROWS | {"accounts": [(1, "anne", "made-up", 2)], "itineraries": [(1, "Tour", 1), (2, "Tour", 8)]}
+    story = [
+        ({"kind": "rekey_user", "user_id": 1, "new_user_id": 8}, "applied"),
+        ({"kind": "rekey_user", "user_id": 8, "new_user_id": 9}, "applied"),
+        ({"kind": "rekey_user", "user_id": 9, "new_user_id": 5}, "applied"),
+        ({"kind": "delete_itinerary", "parcours_id": 2}, "applied"),
+        ({"kind": "erase_user", "user_id": 5}, "blocked"),
+        ({"kind": "delete_itinerary", "parcours_id": 1}, "applied"),
+        ({"kind": "erase_user", "user_id": 5}, "applied"),
+    ]
+    requests, statuses = zip(*story)
+    assert replay_in_runs(spark, tmp_path, tables, [{"api_requests": request_rows(*requests)}]) == list(statuses)
+    assert len(passes()) == 1
+
+
 def test_references_that_dangle_go_to_the_first_account_that_takes_their_id(spark, tmp_path):
     # The names and the password hash are made up for the test.
     tables = NO_ROWS | {

@@ -5,6 +5,9 @@ folded in order by one task, so a chain of any length within a group costs no mo
 other groups wrote is taken from the pass before, through an as-of join. That join also shows which groups have
 read something that is no longer so, and only those are folded again. Once there is none, every event has seen
 just what the events before it left. The grouping decides the number of passes, never the result.
+
+A chain that fills many groups would take a pass for each, and every pass reads the whole log. Such a log is
+left to ``stretches``, which folds every event once.
 """
 
 import json
@@ -12,7 +15,7 @@ import logging
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
 from operator import attrgetter
 from typing import Any
@@ -29,6 +32,7 @@ from waymark.operators.columns import empty_rows, union_all
 from waymark.operators.graph import connected_components
 from waymark.operators.lookups import matching, per_key
 from waymark.operators.ordering import with_position
+from waymark.operators.stretches import fold_in_order
 from waymark.operators.timeline import read_as_of
 from waymark.runtime import discard, materialize, materialize_measured
 from waymark.schemas import FLAG, INT, LONG, TEXT, struct_of
@@ -41,6 +45,9 @@ GROUP_SIZE = 1 << 16
 MIN_GROUPS = 2
 # Up to this many groups, a pass for each costs less than finding the chains.
 _FEW_GROUPS = 4
+# A log that these passes don't settle is folded in order, in stretches as long as so many groups.
+_MAX_PASSES = 6
+_GROUPS_PER_STRETCH = 4
 
 # Stored facts count as written before the first event, by no group.
 _STORED = -1
@@ -136,6 +143,7 @@ class Facts:
         return state
 
     def get(self, subject: str, key: object) -> Any:
+        """A value, which must not be changed in place."""
         return json.loads(self._read(subject, key).text or "null")
 
     def total(self, subject: str, key: object) -> int:
@@ -145,7 +153,8 @@ class Facts:
     def peak(self, subject: str, key: object) -> int | None:
         return self._read(subject, key).peak
 
-    def put(self, subject: str, key: object, value: Any) -> None:
+    def put(self, subject: str, key: object, value: Any, leads_to: Iterable[tuple[str, object]] = ()) -> None:
+        """Replace a value. ``leads_to`` names the facts that its readers may go on to read without listing them."""
         state, entry = self.touch(f"{subject}:{key}")
         state.text = entry.text = json.dumps(value)
         state.set_at, entry.is_set = self._position, True
@@ -212,6 +221,12 @@ def _is_stale() -> Column:
     return F.col("is_read") & (now != F.struct("seen_text", "seen_total", "seen_peak"))
 
 
+def _has_long_chain(events: DataFrame) -> bool:
+    """Whether more events share one link than a group can hold."""
+    sizes = events.select(F.explode("links").alias("link")).groupBy(F.xxhash64("link")).count()
+    return sizes.where(F.col("count") > GROUP_SIZE).count() > 0
+
+
 def _grouped(events: DataFrame, n_events: int, n_groups: int) -> DataFrame:
     """The events with their ``group``: equal stretches of the log, which take about a pass each at worst.
 
@@ -228,28 +243,20 @@ def _grouped(events: DataFrame, n_events: int, n_groups: int) -> DataFrame:
     return events.withColumn("group", F.expr(f"{place} DIV {max(math.ceil(n_events / n_groups), 1)}").cast("int"))
 
 
-def settle(events: DataFrame, stored: DataFrame, decide: Decide, outcome: StructType) -> DataFrame:
-    """Each event's ``position`` and the columns of its ``outcome``, as if decided one at a time in that order.
-
-    ``events`` is a stored table with a dense ``position`` from 0, the ``event`` as a ``record``, and two lists: the
-    ``facts`` that it may read, and ``links``, any texts that it shares with the events it most likely depends on.
-    ``stored`` has rows of a ``fact`` and its ``text``, ``total`` or ``peak`` before the first event; only facts
-    that some event lists are looked up there. ``decide`` must depend on nothing but its arguments.
-    """
-    events = events.withColumns({name: F.array_distinct(F.array_compact(name)) for name in ("facts", "links")})
-    n_events = events.count()
-    n_groups = max(math.ceil(n_events / GROUP_SIZE), MIN_GROUPS)
+def _fold_in_passes(
+    events: DataFrame, n_events: int, n_groups: int, initial: DataFrame, decide: Decide, outcome: StructType
+) -> DataFrame | None:
+    """What ``settle`` returns, or None if ``_MAX_PASSES`` are not enough."""
     events, span = _grouped(events, n_events, n_groups), GROUP_SIZE if n_events > GROUP_SIZE else None
-
     entries = empty_rows(events.sparkSession, _ENTRY)
     asked = events.select("position", "group", F.explode("facts").alias("fact"), F.lit(0).alias("own_total"))
-    measures = F.min("text").alias("text"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-    initial = per_key(matching(union_all([stored, entries]), "fact", asked.select("fact")), ["fact"], *measures)
-    origin = {"position": F.lit(_STORED).cast("long"), "group": F.lit(_STORED), "is_set": F.col("text").isNotNull()}
-    initial = materialize(_as_writes(initial.withColumns(origin)))
+    initial = _as_writes(initial.withColumns({"group": F.lit(_STORED), "is_set": F.col("text").isNotNull()}))
 
     known, due, n_passes = asked.join(initial.drop("position"), "fact", "left"), range(min(n_groups, n_events)), 0
     while due:
+        if n_passes == _MAX_PASSES:
+            discard(entries, known)
+            return None
         n_passes += 1
         log.info("Pass %d folds %d of %d groups of %d events", n_passes, len(due), n_groups, n_events)
         is_due, used_up = F.col("group").isin(*due), (entries, known)
@@ -262,3 +269,27 @@ def settle(events: DataFrame, stored: DataFrame, decide: Decide, outcome: Struct
         discard(*used_up)
     outcomes = entries.dropna(subset="outcome").select("position", F.from_json("outcome", outcome).alias("outcome"))
     return outcomes.select("position", "outcome.*")
+
+
+def settle(events: DataFrame, stored: DataFrame, decide: Decide, outcome: StructType) -> DataFrame:
+    """Each event's ``position`` and the columns of its ``outcome``, as if decided one at a time in that order.
+
+    ``events`` is a stored table with a dense ``position`` from 0, the ``event`` as a ``record``, and two lists: the
+    ``facts`` that it may read, and ``links``, any texts that it shares with the events it most likely depends on.
+    ``stored`` has rows of a ``fact`` and its ``text``, ``total`` or ``peak`` before the first event; only facts
+    that some event lists are looked up there. ``decide`` must depend on nothing but its arguments.
+    """
+    events = events.withColumns({name: F.array_distinct(F.array_compact(name)) for name in ("facts", "links")})
+    n_events = events.count()
+    n_groups = max(math.ceil(n_events / GROUP_SIZE), MIN_GROUPS)
+
+    stored = union_all([stored, empty_rows(events.sparkSession, _ENTRY)])
+    measures = F.min("text").alias("text"), F.sum("total").alias("total"), F.max("peak").alias("peak")
+    initial = per_key(matching(stored, "fact", events.select(F.explode("facts"))), ["fact"], *measures)
+    initial = materialize(initial.withColumn("position", F.lit(_STORED).cast("long")))
+
+    if n_groups <= _FEW_GROUPS or not _has_long_chain(events):
+        outcomes = _fold_in_passes(events, n_events, n_groups, initial, decide, outcome)
+        if outcomes is not None:
+            return outcomes
+    return fold_in_order(events, range(0, n_events, _GROUPS_PER_STRETCH * GROUP_SIZE), initial, decide, outcome)

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from waymark.operators.columns import empty_rows, ensure_columns, literal_rows, union_all
 from waymark.operators.folding import fact, keys_of_facts, record, settle
 from waymark.operators.ordering import with_position
-from waymark.plans.replay.kinds import INSERTS, by_kind, is_kind, spelled_out
+from waymark.plans.replay.kinds import INSERTS, PATCHES, by_kind, is_kind, spelled_out
 from waymark.plans.replay.rules import COUNTED, decide_request
 from waymark.plans.requests import LOGS
 from waymark.runtime import concurrently, materialize
@@ -22,7 +22,6 @@ from waymark.schemas import CATALOG, FLAG, LONG, SOURCES, STAMP, TEXT, set_by, s
 from waymark.sources.catalog import Catalog
 
 _ARGUMENTS = [
-    *STAMP.names,
     "kind",
     "table",
     "row_id",
@@ -34,7 +33,6 @@ _ARGUMENTS = [
     "nom_role",
     "stop_sites",
     "fields",
-    "is_invalid",
 ]
 _OUTCOME = struct_of(
     status=TEXT, superseded=ArrayType(TEXT), new_id=LONG, account=LONG, is_first_holder=FLAG, old_nom_role=TEXT
@@ -69,6 +67,12 @@ def stored_facts(catalog: Catalog, asked: DataFrame) -> DataFrame:
     return union_all([bases.select(fact("id_base", "table").alias("fact"), "peak"), *found])
 
 
+def _event() -> Column:
+    """What the rules need of a request, and no more: only a patch compares its stamp with others."""
+    stamp = (F.when(is_kind(*PATCHES), F.col(name)).alias(name) for name in STAMP.names)
+    return record(*_ARGUMENTS, *stamp, F.when(F.col("is_invalid"), True).alias("is_invalid"))
+
+
 def _contested() -> Column:
     """The rows and names that a request may take, change or give up."""
     return F.array(
@@ -116,7 +120,7 @@ def decide(catalog: Catalog, requests: DataFrame, as_of: datetime) -> DataFrame:
     requests = union_all([ensure_columns(requests, {"log": LOGS[0]}), empty_rows(spark, SOURCES["admin_requests"])])
     in_order = [F.array_position(F.lit(list(LOGS)), F.col("log")), "request_id"]
     described = spelled_out(requests, as_of).withColumns(
-        {"event": record(*_ARGUMENTS), "contested": _contested(), "consulted": _consulted()}
+        {"event": _event(), "contested": _contested(), "consulted": _consulted()}
     )
     steps = {"log": partial(with_position, described, in_order, "position"), "last_ids": partial(_last_ids, catalog)}
     numbered = concurrently(spark, steps)["log"]

@@ -20,6 +20,7 @@ stored itineraries until the account moved there.
 
 import sys
 from collections import defaultdict
+from types import NoneType
 from typing import Any
 
 from pyspark import cloudpickle
@@ -52,7 +53,7 @@ class _Decision:
     """One request before the facts. The public methods are the kinds of request."""
 
     def __init__(self, facts: Facts, request: dict[str, Any]):
-        self.facts, self.given = facts, defaultdict(lambda: None, request)
+        self.facts, self.given = facts, defaultdict(NoneType, request)
         self.table, self.row_id = self.given["table"], self.given["row_id"]
         self.outcome: dict[str, Any] = {"status": "applied", "superseded": []}
 
@@ -149,9 +150,9 @@ class _Decision:
         _require(not holder, "taken")
         self.outcome["is_first_holder"] = holder is None
         if holder is None and self.facts.total("n_itineraries", new_id) > 0:
-            account["origins"].append(new_id)
+            account = account | {"origins": [*account["origins"], new_id]}
         self.facts.put("accounts", self.row_id, False)
-        self.facts.put("accounts", new_id, account)
+        self.facts.put("accounts", new_id, account, [("n_itineraries", origin) for origin in account["origins"]])
         self.facts.raise_to("id_base", "accounts", new_id - self.facts.total("n_new", "accounts"))
 
     def create_role(self) -> None:
