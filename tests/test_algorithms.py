@@ -7,6 +7,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, rows_of
 from waymark.functions.geo import EARTH_RADIUS_M
@@ -71,6 +72,18 @@ def test_k_nearest(spark, points, crowded):
     assert_rows(found, expected)
 
 
+def test_the_pairs_of_a_busy_cube_are_ranked_by_many_tasks(spark, monkeypatch):
+    rng, ranked, top_per_group = random.Random(6), [], spatial.top_per_group
+    spots = [(number, 48 + rng.uniform(0, 1e-3), -4 + rng.uniform(0, 1e-3), "a") for number in range(120)]
+    monkeypatch.setattr(spatial, "top_per_group", lambda rows, *rest: ranked.append(rows) or top_per_group(rows, *rest))
+    monkeypatch.setattr(spatial, "PAIRS_PER_TASK", 1000)
+    town = frame(spark, POINTS, spots)
+    nearest = [min((_metres(spot, other), other[0]) for other in spots if other != spot) for spot in spots]
+    assert_rows(spatial.k_nearest(town, town, 2000, 1), [(n, 1, other, m) for n, (m, other) in enumerate(nearest)])
+    per_task = [n_pairs for _, n_pairs in rows_of(ranked[-1].groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 120 * 119 and max(per_task) <= 4000
+
+
 @pytest.mark.parametrize("crowded", [2, 10_000])
 def test_nearest_and_count(spark, points, crowded):
     queries, targets = points[:300], points[200:]

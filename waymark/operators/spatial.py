@@ -20,7 +20,7 @@ from waymark.functions.text import or_default
 from waymark.operators.columns import union_all
 from waymark.operators.lookups import per_key
 from waymark.operators.ordering import top_per_group
-from waymark.runtime import materialize, materialize_measured
+from waymark.runtime import materialize, materialize_measured, measured
 
 # A cube with more targets than this is cut up.
 CROWDED = 128
@@ -28,6 +28,9 @@ CROWDED = 128
 # Counting costs so little per pair that it opens only cubes this many times as crowded.
 _COUNTING_PATIENCE = 4
 
+# About so many pairs of a query and a target are compared and ranked by one task.
+PAIRS_PER_TASK = 3_000_000
+
 _AXES = ("x", "y", "z")
 _INDEXES = ("index_x", "index_y", "index_z")
 _CUTS_PER_AXIS = 4
@@ -122,9 +125,9 @@ def _enter(visits: DataFrame) -> DataFrame:
     return visits.select(*_QUERY, F.col("cube").alias("parent"))
 
 
-def _compare(visits: DataFrame, level: _Level) -> DataFrame:
+def _compare(visits: DataFrame, targets: DataFrame, on: Sequence[str] = ("cube",)) -> DataFrame:
     """Each visit with each target of its cube, and how far apart they are."""
-    return visits.drop("size").join(level.targets, "cube").withColumns(
+    return visits.drop("size").join(targets, list(on)).withColumns(
         {
             "chord": _length(F.col(f"query_{axis}") - F.col(axis) for axis in _AXES),
             "distance_m": distance_m("query_latitude", "query_longitude", "latitude", "longitude"),
@@ -132,6 +135,22 @@ def _compare(visits: DataFrame, level: _Level) -> DataFrame:
     )
 
 
+def _compare_evenly(visits: DataFrame, targets: DataFrame) -> DataFrame:
+    """``_compare`` in tasks of bounded size, over several of which the visits of a busy cube are shared.
+
+    Spark would size the tasks by the visits that they read, and not by the far more pairs that they make and sort.
+    """
+    loads = visits.groupBy("cube").agg(F.sum("size").alias("n_pairs"))
+    loads, figures = measured(loads, n_pairs=or_default(F.sum("n_pairs"), 0))
+    shares = loads.select("cube", F.ceil(2 * F.col("n_pairs") / PAIRS_PER_TASK).alias("n_shares"))
+    busy, n_shares = materialize(shares.where("n_shares > 1")), or_default("n_shares", 1)
+    visits = visits.join(busy, "cube", "left").withColumn("share", F.pmod(F.xxhash64("query_id"), n_shares) + 1)
+    targets = targets.join(busy, "cube", "left").withColumn("share", F.explode(F.sequence(F.lit(1), n_shares)))
+    n_cores, on = visits.sparkSession.sparkContext.defaultParallelism, ("cube", "share")
+    n_tasks = max(math.ceil(figures.get["n_pairs"] / PAIRS_PER_TASK), n_cores)
+    return _compare(visits.repartition(n_tasks, *on), targets.repartition(n_tasks, *on), on)
+
+
 def _contenders(arrivals: DataFrame, grid: list[_Level], radius_m: float, k: int, crowded: int) -> DataFrame:
     """(query_id, target_id, distance_m) within the radius, among them each query's ``k`` nearest.
 
@@ -139,16 +158,19 @@ def _contenders(arrivals: DataFrame, grid: list[_Level], radius_m: float, k: int
     """
     # This window holds the few cubes around one query, not the targets in them.
     kth_nearest = F.min(F.when(F.col("size") >= k, F.col("far"))).over(Window.partitionBy("query_id"))
-    pairs = []
+    last_visits, leaves = [], []
     for level in grid:
         visits = _visit(arrivals, level).where("near <= query_bound")
         visits = visits.withColumn("query_bound", F.least("query_bound", kth_nearest)).where("near <= query_bound")
+        visits, targets = materialize(visits), level.targets
         if level is not grid[-1]:
-            visits = materialize(visits)
             arrivals = _enter(visits.where(F.col("size") > crowded))
-            visits = visits.where(F.col("size") <= crowded)
-        pairs.append(_compare(visits, level))
-    close = union_all(pairs).where((F.col("chord") <= F.col("query_bound")) & (F.col("distance_m") <= radius_m))
+            visits, targets = (rows.where(F.col("size") <= crowded) for rows in (visits, targets))
+        last_visits.append(visits)
+        leaves.append(targets)
+    # A target lies in only one cube that isn't cut, so the names of those differ across all levels.
+    pairs = _compare_evenly(union_all(last_visits), union_all(leaves))
+    close = pairs.where((F.col("chord") <= F.col("query_bound")) & (F.col("distance_m") <= radius_m))
     return close.select("query_id", F.col("id").alias("target_id"), "distance_m")
 
 
@@ -167,7 +189,7 @@ def _weight_within(arrivals: DataFrame, grid: list[_Level], radius_m: float, cro
             on_edge = materialize(on_edge.repartition("query_id"))
             arrivals = _enter(on_edge.where(F.col("size") > crowded))
             on_edge = on_edge.where(F.col("size") <= crowded)
-        pairs = _compare(on_edge, level).where((F.col("chord") <= F.col("query_bound")) & is_within)
+        pairs = _compare(on_edge, level.targets).where((F.col("chord") <= F.col("query_bound")) & is_within)
         weights.append(pairs.select("query_id", "weight"))
         if is_last:
             break
