@@ -3,6 +3,7 @@
 The people and the corrupted responses are made up for the tests.
 """
 
+import gzip
 from dataclasses import replace
 
 import pytest
@@ -199,6 +200,16 @@ def test_a_snapshot_that_cannot_be_written_fails_the_run_and_commits_nothing(spa
     assert Workspace(spark, None, str(tmp_path / "output")).store.version == 0
 
 
+def test_a_run_keeps_every_snapshot_as_gzipped_csv_with_a_header(spark, tmp_path, file_sources):
+    etl.run_full_etl(spark, None, str(tmp_path / "output"), locations=file_sources)
+    work = Workspace(spark, None, str(tmp_path / "output"))
+    for stage in ["wide", *(f"{step}_{name}" for step in ("extract", "clean") for name in stages.SOURCES)]:
+        snapshot, files = work.snapshot(stage), (tmp_path / "output" / "snapshots" / stage).glob("*/part-*")
+        headers = {gzip.decompress(file.read_bytes()).decode().partition("\n")[0] for file in files}
+        assert headers == {",".join(snapshot.read().columns)}
+        assert len(rows_of(snapshot.read())) == snapshot.n_rows > 0
+
+
 def test_a_corrupt_source_falls_back(spark, tmp_path, file_sources):
     (tmp_path / "pois.parquet").write_text("corrupted on purpose for the test")
     locations, output = replace(file_sources, pois=str(tmp_path / "pois.parquet")), str(tmp_path / "output")

@@ -90,14 +90,14 @@ def _extract_and_clean(work: Workspace, name: str, source: _Source, beside: Side
 
     def publish() -> None:
         result = work.snapshot(f"clean_{name}")
-        result.overwrite(rows)
+        result.overwrite(rows, gzip=True)
         work.report(f"clean_{name}", {"n_rows": result.n_rows, **figures})
 
     snapshot = work.snapshot(f"extract_{name}")
     try:
         # Spark reads lazily, so a broken source may show only while its rows are written.
         live = source.extract()
-        steps = {"snapshot": partial(snapshot.overwrite, live), "clean": partial(clean, live)}
+        steps = {"snapshot": partial(snapshot.overwrite, live, gzip=True), "clean": partial(clean, live)}
         (rows, figures), used = concurrently(work.spark, steps)["clean"], "live"
     except Exception as error:
         if not is_source_failure(work.spark, error, work.path("staging")):
@@ -120,9 +120,9 @@ def run_full_etl(
     """Extract, clean, merge and load all sources, and return the public listing of the new catalogue.
 
     A source that is missing, corrupt or lacks columns falls back to its last snapshot, else to nothing. Any
-    other error fails the run, also one in writing a snapshot. Snapshots are written beside the run, which
-    reads one only to fall back. The catalogue changes in one step at the very end and a load skips what is
-    stored, so after a stop the job is simply run again with the same ``as_of``.
+    other error fails the run, also one in writing a snapshot. Snapshots are written as gzipped CSV beside the
+    run, which reads one only to fall back. The catalogue changes in one step at the very end and a load skips
+    what is stored, so after a stop the job is simply run again with the same ``as_of``.
 
     ``locations`` defaults to the tables in ``data_dir``. Without ``data_dir``, the catalogue starts empty.
     """
@@ -133,6 +133,6 @@ def run_full_etl(
         cleaned = concurrently(spark, chains)
         work.report("extracts_used", {name: used for name, (_, used) in cleaned.items()})
         wide = materialize(stages.merge(work, **{name: rows for name, (rows, _) in cleaned.items()}))
-        beside.start(lambda: work.snapshot("wide").overwrite(wide))
+        beside.start(lambda: work.snapshot("wide").overwrite(wide, gzip=True))
         stages.load_catalog(work, wide, after=beside.wait)
     return views.public_sites(work.catalog)

@@ -22,6 +22,9 @@ _CSV = {
 # CSV with quoted line breaks can't be split, so the size of a file is the size of a reader's task.
 _ROWS_PER_FILE = 500_000
 
+# Other tools read gzip too, and its fastest level saves most of what it can.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A comma-separated snapshot from another tool, all columns as text. Empty fields are null."""
@@ -51,16 +54,18 @@ class Snapshot:
     def n_rows(self) -> int:
         return self.folder.manifest["n_rows"]
 
-    def overwrite(self, rows: DataFrame, byte_order_mark: bool = False) -> DataFrame:
+    def overwrite(self, rows: DataFrame, byte_order_mark: bool = False, gzip: bool = False) -> DataFrame:
         """Make ``rows`` the snapshot and return a scan of it. If the write fails, the old one stays.
 
-        A byte order mark tells spreadsheets that a CSV file is UTF-8.
+        A byte order mark tells spreadsheets that a CSV file is UTF-8. With ``gzip``, its files are ``.csv.gz``.
         """
         schema = rows.schema.toNullable()
         rows, figures = measured(rows, n_rows=F.count("*"))
         if byte_order_mark:
             rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
         options = _CSV | {"maxRecordsPerFile": _ROWS_PER_FILE} if self.file_format == "csv" else {}
+        if gzip:
+            options |= _GZIP
         path = self.folder.new_subfolder("rows")
         rows.write.format(self.file_format).options(**options).save(self.folder.path(path))
         self.folder.commit({"path": path, **figures.get, "schema": schema.jsonValue()})
