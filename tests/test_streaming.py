@@ -65,6 +65,14 @@ def test_a_late_login_joins_two_bursts(spark, tmp_path):
     assert_rows(run(100, [10]), [("anne", start, end, 13)])
 
 
+def test_a_batch_of_logins_writes_one_file_per_bucket(spark, tmp_path):
+    logins = ({"kind": "login", "username": f"name_{number % 100}"} for number in range(600))
+    land(tmp_path, "api_requests", request_rows(*logins))
+    assert stream.stream_login_bursts(spark, str(tmp_path), str(tmp_path / "output")).count() == 100
+    buckets = list((tmp_path / "output/streams/login_bursts").glob("*/batch-*/bucket=*"))
+    assert len(buckets) > 2 and {len(list(bucket.glob("*.parquet"))) for bucket in buckets} == {1}
+
+
 def test_a_keyed_table_compacts_its_log_and_ignores_repeated_batches(spark, tmp_path):
     def rows(*pairs):
         return frame(spark, "key int, value string", pairs)

@@ -28,6 +28,15 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 INITIAL_BATCH = -1
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``bucket`` together, or every task would write a file into every bucket.
+
+    A stream with state has adaptive execution off, and Spark then ignores the hint to rebalance.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", "bucket") if is_adaptive else rows.repartition("bucket")
+
+
 class StreamTable:
     """A table that a stream appends to, batch by batch.
 
@@ -70,7 +79,7 @@ class StreamTable:
     def _write_part(self, rows: DataFrame) -> str:
         part, rows = self.folder.new_subfolder("batch"), conform(rows, self.part_schema)
         if self.bucket_by:
-            rows = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+            rows = _by_bucket(rows.select("*", self._bucket()))
         rows.write.parquet(self.folder.path(part), partitionBy="bucket" if self.bucket_by else None)
         return part
 
