@@ -9,7 +9,7 @@ import re
 import pytest
 
 from tests.helpers import assert_rows, request_rows, write_inputs
-from waymark.jobs import maintain
+from waymark.jobs import maintain, upkeep
 from waymark.operators import folding
 
 
@@ -34,3 +34,8 @@ def test_the_change_set_costs_one_fold_of_the_log(spark, chained, caplog):
     accounts = [("accounts", user_id, "inserted", []) for user_id in range(1, 6)]
     assert_rows(maintain.catalog_changes(spark, chained), [*accounts, ("itineraries", 1, "inserted", [])])
     assert folds(caplog) == ["stretch 1 of 2", "stretch 2 of 2"]
+
+
+def test_the_upkeep_costs_one_fold_of_the_log(spark, chained, caplog):
+    assert_rows(upkeep.run_catalog_upkeep(spark, chained), [(1, "Tour", 5, "user_5", [])])
+    assert folds(caplog) == ["stretch 1 of 2", "stretch 2 of 2"]
