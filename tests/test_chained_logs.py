@@ -8,9 +8,10 @@ import re
 
 import pytest
 
-from tests.helpers import assert_rows, request_rows, write_inputs
+from tests.helpers import assert_rows, request_rows, rows_of, write_inputs
 from waymark.jobs import maintain, upkeep
-from waymark.operators import folding
+from waymark.operators import folding, stretches
+from waymark.plans.replay import decide
 
 
 @pytest.fixture
@@ -39,3 +40,30 @@ def test_the_change_set_costs_one_fold_of_the_log(spark, chained, caplog):
 def test_the_upkeep_costs_one_fold_of_the_log(spark, chained, caplog):
     assert_rows(upkeep.run_catalog_upkeep(spark, chained), [(1, "Tour", 5, "user_5", [])])
     assert folds(caplog) == ["stretch 1 of 2", "stretch 2 of 2"]
+
+
+def test_a_late_stretch_takes_no_more_joins_than_the_second(spark, chained, monkeypatch):
+    monkeypatch.setattr(folding, "_GROUPS_PER_STRETCH", 1)
+    materialize, n_joins = stretches.materialize, []
+
+    def counting(rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        if "MapInArrow" in plan:
+            n_joins.append(plan.count("Join "))
+        return materialize(rows)
+
+    monkeypatch.setattr(stretches, "materialize", counting)
+    assert_rows(upkeep.run_catalog_upkeep(spark, chained), [(1, "Tour", 5, "user_5", [])])
+    assert len(n_joins) == 6 and max(n_joins) == n_joins[1]
+
+
+def test_a_fact_is_looked_up_once_however_many_requests_name_it(spark, chained, monkeypatch):
+    stored_facts, looked_up = decide.stored_facts, []
+
+    def recording(catalog, asked):
+        looked_up.extend(rows_of(asked, "fact"))
+        return stored_facts(catalog, asked)
+
+    monkeypatch.setattr(decide, "stored_facts", recording)
+    assert rows_of(maintain.replay_request_log(spark, chained), "status") == [("applied",)] * 11
+    assert ("username:guest",) in looked_up and len(looked_up) == len(set(looked_up))

@@ -69,6 +69,14 @@ def category_names(uris: Column | str, default: str = presets.OTHER_CATEGORY) ->
     return or_default(empty_as_null(F.array_join(F.transform(names, strip_value), "; ")), default)
 
 
+def distinct_texts(texts: Column | str) -> Column:
+    """The texts of an array that aren't null, each once, in first-seen order.
+
+    Spark compiles this, whereas it interprets ``array_compact`` along with all that the array is computed from.
+    """
+    return F.array_except(texts, F.array(F.lit(None).cast("string")))
+
+
 def distinct_items(text: Column | str, separator: str = ";") -> Column:
     """The stripped, non-empty items of a delimited list, each once, in first-seen order."""
     items = F.transform(F.split(text, re.escape(separator)), strip_value)

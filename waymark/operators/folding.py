@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waymark.functions.text import as_column
+from waymark.functions.text import as_column, distinct_texts
 from waymark.operators.columns import empty_rows, union_all
 from waymark.operators.graph import connected_components
-from waymark.operators.lookups import matching, per_key
+from waymark.operators.lookups import per_key
 from waymark.operators.ordering import with_position
 from waymark.operators.stretches import fold_in_order
 from waymark.operators.timeline import read_as_of
@@ -171,6 +171,7 @@ class Facts:
 
 
 Decide = Callable[[Facts, dict[str, Any]], dict[str, Any]]
+LookUp = Callable[[DataFrame], DataFrame]
 
 
 def _fold(rows: pa.Table, decide: Decide) -> Iterator[_Entry]:
@@ -271,22 +272,32 @@ def _fold_in_passes(
     return outcomes.select("position", "outcome.*")
 
 
-def settle(events: DataFrame, stored: DataFrame, decide: Decide, outcome: StructType) -> DataFrame:
+def _initial(events: DataFrame, look_up: LookUp) -> DataFrame:
+    """One write for each stored fact that some event lists."""
+    listed = events.select(F.explode("facts").alias("fact"))
+    # Stored, so that the lists are unpacked once for all lookups and Spark knows whether it can broadcast them.
+    asked = materialize(listed.distinct().withColumn("hash", F.xxhash64("fact")))
+    stored = union_all([look_up(asked.select("fact")), empty_rows(events.sparkSession, _ENTRY)])
+    # A semi-join would be repeated for each part of the union. The hash spares the sort long texts.
+    found = stored.withColumn("hash", F.xxhash64("fact")).join(asked, ["hash", "fact"])
+    measures = F.min("text").alias("text"), F.sum("total").alias("total"), F.max("peak").alias("peak")
+    initial = materialize(per_key(found, ["fact"], *measures).withColumn("position", F.lit(_STORED).cast("long")))
+    discard(asked)
+    return initial
+
+
+def settle(events: DataFrame, look_up: LookUp, decide: Decide, outcome: StructType) -> DataFrame:
     """Each event's ``position`` and the columns of its ``outcome``, as if decided one at a time in that order.
 
-    ``events`` is a stored table with a dense ``position`` from 0, the ``event`` as a ``record``, and two lists: the
-    ``facts`` that it may read, and ``links``, any texts that it shares with the events it most likely depends on.
-    ``stored`` has rows of a ``fact`` and its ``text``, ``total`` or ``peak`` before the first event; only facts
-    that some event lists are looked up there. ``decide`` must depend on nothing but its arguments.
+    ``events`` has a dense ``position`` from 0, the ``event`` as a ``record``, and two lists: the ``facts`` that it
+    may read, and ``links``, any texts that it shares with the events it most likely depends on. ``look_up`` takes
+    each ``fact`` that some event lists, once. It returns rows of a ``fact`` and its ``text``, ``total`` or ``peak``
+    before the first event, and may return further facts. ``decide`` must depend on nothing but its arguments.
     """
-    events = events.withColumns({name: F.array_distinct(F.array_compact(name)) for name in ("facts", "links")})
+    events = materialize(events.withColumns({name: distinct_texts(name) for name in ("facts", "links")}))
     n_events = events.count()
     n_groups = max(math.ceil(n_events / GROUP_SIZE), MIN_GROUPS)
-
-    stored = union_all([stored, empty_rows(events.sparkSession, _ENTRY)])
-    measures = F.min("text").alias("text"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-    initial = per_key(matching(stored, "fact", events.select(F.explode("facts"))), ["fact"], *measures)
-    initial = materialize(initial.withColumn("position", F.lit(_STORED).cast("long")))
+    initial = _initial(events, look_up)
 
     if n_groups <= _FEW_GROUPS or not _has_long_chain(events):
         outcomes = _fold_in_passes(events, n_events, n_groups, initial, decide, outcome)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.columns import stack_tagged
+from waymark.operators.ordering import top_per_group
 from waymark.operators.ranges import merge_runs, outside_runs
 
 
@@ -31,7 +32,8 @@ class Batch:
         requests = self._entries.where(F.col("kind").isin(self._kinds))
         if self._before is not None:
             requests = outside_runs(requests, "request_id", _per_kind(self._before), ["log", "kind"])
-        return requests.dropDuplicates(["request_id", "log", "kind"])
+        # Any copy will do. ``dropDuplicates`` would rebuild each of these wide rows field by field, twice.
+        return top_per_group(requests, ["request_id", "log", "kind"], ["request_id"], 1, "_copy").drop("_copy")
 
     @cached_property
     def seen(self) -> DataFrame:

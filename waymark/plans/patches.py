@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.text import distinct_texts
 from waymark.operators.columns import ensure_columns
 from waymark.operators.maintenance import Change, Edit, first_that_holds, patch_rows
 from waymark.plans.requests import LOGS, gives_nothing
@@ -22,7 +23,7 @@ from waymark.sources.catalog import Catalog
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The list of the names whose condition is true."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    return distinct_texts(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
 def _is_superseded(field: str) -> Column:

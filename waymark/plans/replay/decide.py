@@ -119,14 +119,13 @@ def decide(catalog: Catalog, requests: DataFrame, as_of: datetime) -> DataFrame:
     spark = requests.sparkSession
     requests = union_all([ensure_columns(requests, {"log": LOGS[0]}), empty_rows(spark, SOURCES["admin_requests"])])
     in_order = [F.array_position(F.lit(list(LOGS)), F.col("log")), "request_id"]
-    described = spelled_out(requests, as_of).withColumns(
-        {"event": _event(), "contested": _contested(), "consulted": _consulted()}
-    )
-    steps = {"log": partial(with_position, described, in_order, "position"), "last_ids": partial(_last_ids, catalog)}
+    # A sort computes its input twice, so the derived columns come after it. They stay out of the last join too.
+    steps = {"log": partial(with_position, requests, in_order, "position"), "last_ids": partial(_last_ids, catalog)}
     numbered = concurrently(spark, steps)["log"]
 
+    described = spelled_out(numbered, as_of).withColumn("contested", _contested())
+    facts = F.concat("contested", _consulted()).alias("facts")
     links = F.array_append("contested", F.when(_concerns_new_row(catalog), "new rows")).alias("links")
-    events = numbered.select("position", "event", F.concat("contested", "consulted").alias("facts"), links)
-    stored = stored_facts(catalog, events.select(F.explode("facts").alias("fact")))
-    outcomes = settle(events, stored, decide_request, _OUTCOME)
-    return materialize(numbered.drop("event", "contested", "consulted").join(outcomes, "position"))
+    events = described.select("position", _event().alias("event"), facts, links)
+    outcomes = settle(events, partial(stored_facts, catalog), decide_request, _OUTCOME)
+    return spelled_out(materialize(numbered.join(outcomes, "position")), as_of)

@@ -59,7 +59,8 @@ class _Decision:
 
     def _find(self, table: str, key: int | None, reason: str = "not_found") -> dict[str, Any]:
         row = self.facts.get(table, key)
-        _require(isinstance(row, dict), reason)
+        if not isinstance(row, dict):
+            raise _Refused(reason)
         if table == "accounts":
             self.outcome["account"] = row["origins"][0]
         return row
@@ -94,10 +95,11 @@ class _Decision:
 
     def _patch(self, row: dict[str, Any], unique: str | None = None, reason: str = "taken") -> None:
         """Set the given fields, but for those that a newer request has set in an earlier run."""
-        given, stamps = self.given["fields"], row.get("set_by", {})
-        superseded = [field for field in given if field in stamps and self._is_newer(stamps[field])]
-        counted = (field for field in COUNTED[self.table] if field in given and field not in superseded)
-        values = {field: self.given[field] for field in counted if self.given[field] != row.get(field)}
+        given, stamps, values = self.given["fields"], row.get("set_by"), {}
+        superseded = [field for field in given if field in stamps and self._is_newer(stamps[field])] if stamps else []
+        for field in COUNTED[self.table]:
+            if field in given and field not in superseded and self.given[field] != row.get(field):
+                values[field] = self.given[field]
         _require(unique not in values or self._is_free(unique), reason)
         self.outcome["superseded"] = superseded
         if values:

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCRATCH_PREFIX = "waymark-"
@@ -77,6 +78,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def read_together(tables: Sequence[DataFrame], schema: StructType) -> DataFrame:
+    """One scan of several tables from ``materialize``. A column that a table lacks is null in its rows.
+
+    With a union of the tables, Spark would repeat a semi-join for each of them.
+    """
+    return tables[0].sparkSession.read.schema(schema).parquet(*(_OWN_PATHS[table] for table in tables))
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the files of tables from ``materialize`` that nothing will read again. Any other frame is left alone."""
     for table in tables:
