@@ -113,6 +113,17 @@ def test_null_equals_null_and_nan_equals_nan(spark):
     assert rows_of(found, *changes.SUMMARY) == [("sites", 2, "updated", ["description", "nom_site"])]
 
 
+def test_unchanged_rows_go_before_their_columns_are_compared(spark):
+    old = [{"site_id": 1, "latitude": 0.0}, {"site_id": 2}, {"site_id": 3, "latitude": math.nan}, {"site_id": 4}]
+    new = [{"site_id": 1, "latitude": -0.0}, {"site_id": 2}, {"site_id": 3}, {"site_id": 5}]
+    found = changes.change_set(catalog_of(spark, sites=old), catalog_of(spark, sites=new))
+    expected = [("sites", 3, "updated", ["latitude"]), ("sites", 4, "deleted", []), ("sites", 5, "inserted", [])]
+    assert rows_of(found, *changes.SUMMARY) == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any(".latitude" in line for line in filters)
+
+
 def test_a_change_set_covers_both_logs_by_default(spark, tmp_path):
     data = write_inputs(
         tmp_path / "data",

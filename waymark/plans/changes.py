@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.text import distinct_texts
 from waymark.operators.columns import stack_tagged
 from waymark.operators.lookups import without
 from waymark.operators.maintenance import first_that_holds
@@ -21,13 +22,14 @@ def _table_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
         return rows.select(F.col(table.key).alias("row_id"), F.struct(*table.schema.names).alias(side))
 
     both = keyed(old, "old").join(keyed(new, "new"), "row_id", "full")
+    # Most rows are unchanged, and go before their columns are compared one by one.
+    both = both.where(~both.old.eqNullSafe(both.new))
     differing = (
         F.when(~both.old[column].eqNullSafe(both.new[column]), column) for column in sorted(table.schema.names)
     )
     change = first_that_holds({"inserted": both.old.isNull(), "deleted": both.new.isNull()}, "updated")
-    columns = F.when(change == "updated", F.array_compact(F.array(*differing))).otherwise(F.array())
-    rows = both.select("row_id", change.alias("change"), columns.alias("changed_columns"), both.new.alias(name))
-    return rows.where((F.col("change") != "updated") | (F.size("changed_columns") > 0))
+    columns = F.when(change == "updated", distinct_texts(F.array(*differing))).otherwise(F.array())
+    return both.select("row_id", change.alias("change"), columns.alias("changed_columns"), both.new.alias(name))
 
 
 def change_set(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
