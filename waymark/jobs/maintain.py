Stop catalog_changes from rereading its intermediate tables

Symptom: catalog_changes read 34.3 million rows to replay 420,000 log rows on a catalogue of 760,000.
Evidence: The decided requests were scanned whole 52 times (14.9 million rows) and the facts to look up 16 times (5.0 million); edit keys, counts and last ids each cost a further pass.
Fix: Store requests by kind and facts by subject, so each reader skips the rest; locate an edit's keys in one pass; take counts and last ids from writes that run anyway; look for companion facts only where they can be.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1136 -> 1047 s, shuffle 3.62 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.27 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4289 -> 3722 s, shuffle 25.98 -> 25.98 GB, spill 0.00 -> 0.07 GB, read 38.80 -> 23.45 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1174 -> 1376 MB; with hot keys, at 1 GB of input CPU 1225 -> 1060 s, shuffle 3.59 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 3.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -14,6 +14,7 @@ from waymark.jobs import load
 from waymark.plans import accounts, changes, deletion, itineraries, replay, roles, sites
 from waymark.plans.requests import LOGS
 from waymark.presets import DEFAULT_RUN_TIME
+from waymark.runtime import measured
 from waymark.workspace import Workspace
 
 _BACK_OFFICE = ["admin_requests"]
@@ -161,7 +162,8 @@ def catalog_changes(
         versions = before, Workspace(spark, data_dir, output_dir).store.version
     work = Workspace(spark, data_dir, output_dir)
     old, new = map(work.catalog_at, versions)
-    rows = work.snapshot("changes", "parquet").overwrite(changes.change_set(old.apart_from(new), new.apart_from(old)))
-    counts = {f"{table}.{change}": n for table, change, n in rows.groupBy("table_name", "change").count().collect()}
+    rows, tallies = measured(changes.change_set(old.apart_from(new), new.apart_from(old)), **changes.tallies())
+    rows = work.snapshot("changes", "parquet").overwrite(rows)
+    counts = {name: n for name, n in tallies.get.items() if n}
     work.report("catalog_changes", {"versions": list(versions), "n_changes": counts})
     return rows.select(*changes.SUMMARY)

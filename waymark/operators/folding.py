@@ -34,7 +34,7 @@ from waymark.operators.lookups import per_key
 from waymark.operators.ordering import with_position
 from waymark.operators.stretches import fold_in_order
 from waymark.operators.timeline import read_as_of
-from waymark.runtime import discard, materialize, materialize_measured
+from waymark.runtime import discard, materialize, materialize_by, materialize_measured
 from waymark.schemas import FLAG, INT, LONG, TEXT, struct_of
 
 # Tasks carry this module with them, so executors don't need the library installed.
@@ -60,9 +60,13 @@ def fact(subject: str, key: Column | str) -> Column:
     return F.concat(F.lit(f"{subject}:"), as_column(key).cast("string"))
 
 
+def _with_subject(facts: DataFrame) -> DataFrame:
+    return facts if "subject" in facts.columns else facts.withColumn("subject", F.substring_index("fact", ":", 1))
+
+
 def keys_of_facts(facts: DataFrame, subject: str) -> DataFrame:
-    """The ``key`` of each ``fact`` about a subject, as text."""
-    about = facts.where(F.col("fact").startswith(f"{subject}:"))
+    """The ``key`` of each ``fact`` about a subject, as text. If they are stored by ``subject``, no others are read."""
+    about = _with_subject(facts).where(F.col("subject") == subject)
     return about.select(F.substr("fact", F.lit(len(subject) + 2)).alias("key"))
 
 
@@ -274,12 +278,13 @@ def _fold_in_passes(
 
 def _initial(events: DataFrame, look_up: LookUp) -> DataFrame:
     """One write for each stored fact that some event lists."""
-    listed = events.select(F.explode("facts").alias("fact"))
+    listed = _with_subject(events.select(F.explode("facts").alias("fact")).distinct())
     # Stored, so that the lists are unpacked once for all lookups and Spark knows whether it can broadcast them.
-    asked = materialize(listed.distinct().withColumn("hash", F.xxhash64("fact")))
-    stored = union_all([look_up(asked.select("fact")), empty_rows(events.sparkSession, _ENTRY)])
+    asked = materialize_by(listed.hint("rebalance", "subject"), "subject")
+    stored = union_all([look_up(asked), empty_rows(events.sparkSession, _ENTRY)])
     # A semi-join would be repeated for each part of the union. The hash spares the sort long texts.
-    found = stored.withColumn("hash", F.xxhash64("fact")).join(asked, ["hash", "fact"])
+    digest = F.xxhash64("fact").alias("hash")
+    found = stored.select(digest, "*").join(asked.select(digest, "fact"), ["hash", "fact"])
     measures = F.min("text").alias("text"), F.sum("total").alias("total"), F.max("peak").alias("peak")
     initial = materialize(per_key(found, ["fact"], *measures).withColumn("position", F.lit(_STORED).cast("long")))
     discard(asked)
@@ -294,8 +299,9 @@ def settle(events: DataFrame, look_up: LookUp, decide: Decide, outcome: StructTy
     each ``fact`` that some event lists, once. It returns rows of a ``fact`` and its ``text``, ``total`` or ``peak``
     before the first event, and may return further facts. ``decide`` must depend on nothing but its arguments.
     """
-    events = materialize(events.withColumns({name: distinct_texts(name) for name in ("facts", "links")}))
-    n_events = events.count()
+    events = events.withColumns({name: distinct_texts(name) for name in ("facts", "links")})
+    events, figures = materialize_measured(events, n_events=F.count("*"))
+    n_events = figures["n_events"]
     n_groups = max(math.ceil(n_events / GROUP_SIZE), MIN_GROUPS)
     initial = _initial(events, look_up)
 

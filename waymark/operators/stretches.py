@@ -134,9 +134,13 @@ def _folded(events: DataFrame, earlier: DataFrame, start: int, decide: Callable,
 def _concerning(asked: DataFrame, written: list[DataFrame], is_one_stretch: bool = False) -> DataFrame:
     """The writes to the facts whose ``hash`` is asked for and to their companions. A clash only adds idle ones."""
     writes = read_together(written, _WRITE).where("fact IS NOT NULL")
-    leads = writes.where("companion IS NOT NULL").select(F.xxhash64("fact").alias("hash"), "companion")
-    companions = leads.join(asked.hint("shuffle_hash" if is_one_stretch else "merge"), "hash", "left_semi")
-    wanted = asked.select("hash").union(companions.select(F.xxhash64("companion")))
+    wanted = asked.select("hash")
+    # The stored facts have no companions, and Parquet can't skip rows by a column that a file lacks.
+    if folded := [table for table in written if "companion" in table.columns]:
+        leads = read_together(folded, _WRITE).where("companion IS NOT NULL")
+        leads = leads.select(F.xxhash64("fact").alias("hash"), "companion")
+        companions = leads.join(asked.hint("shuffle_hash" if is_one_stretch else "merge"), "hash", "left_semi")
+        wanted = wanted.union(companions.select(F.xxhash64("companion")))
     # The hashes of one stretch are bounded in number, and spare the writes a shuffle.
     wanted = wanted.hint("broadcast" if is_one_stretch else "merge")
     return writes.join(wanted, F.xxhash64("fact") == F.col("hash"), "left_semi")

@@ -26,14 +26,22 @@ class Batch:
     def __init__(self, logs: Mapping[str, DataFrame], kinds: Sequence[str], seen_before: DataFrame | None):
         self._entries, self._kinds, self._before = stack_tagged("log", logs), sorted(kinds), seen_before
 
+    @cached_property
+    def _deliveries(self) -> DataFrame:
+        requests = self._entries.where(F.col("kind").isin(self._kinds))
+        if self._before is None:
+            return requests
+        return outside_runs(requests, "request_id", _per_kind(self._before), ["log", "kind"])
+
     @cached_property
     def requests(self) -> DataFrame:
         """The distinct requests that wait, each with its ``log``. Those that were seen never leave the scan."""
-        requests = self._entries.where(F.col("kind").isin(self._kinds))
-        if self._before is not None:
-            requests = outside_runs(requests, "request_id", _per_kind(self._before), ["log", "kind"])
         # Any copy will do. ``dropDuplicates`` would rebuild each of these wide rows field by field, twice.
-        return top_per_group(requests, ["request_id", "log", "kind"], ["request_id"], 1, "_copy").drop("_copy")
+        return top_per_group(self._deliveries, ["request_id", "log", "kind"], ["request_id"], 1, "_copy").drop("_copy")
+
+    def is_empty(self) -> bool:
+        """Whether no request waits. Copies don't matter for that, so the scan can end at the first that it finds."""
+        return self._deliveries.isEmpty()
 
     @cached_property
     def seen(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import distinct_texts
@@ -45,6 +45,15 @@ def change_set(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> Da
     return stack_tagged("table_name", {name: compared(name) for name in CATALOG})
 
 
+def tallies() -> dict[str, Column]:
+    """Aggregates over a ``change_set``: the number of each ``<table>.<change>``."""
+    return {
+        f"{name}.{change}": F.count_if((F.col("table_name") == name) & (F.col("change") == change))
+        for name in CATALOG
+        for change in ("inserted", "updated", "deleted")
+    }
+
+
 def apply_changes(old: Mapping[str, DataFrame], changes: DataFrame) -> Catalog:
     """The state that a ``change_set`` leads to from ``old``."""
 

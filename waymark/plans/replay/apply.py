@@ -55,7 +55,8 @@ def _moves(applied: DataFrame) -> DataFrame:
     """
     final_id = F.max_by(F.when(is_kind("rekey_user"), F.col("new_user_id")), "position").alias("final_id")
     fates = per_key(applied.where(is_kind("rekey_user", "erase_user")), ["account"], final_id)
-    adopted = applied.where("is_first_holder").join(fates, "account").select("new_user_id", "final_id")
+    first_holders = applied.where(is_kind("rekey_user") & F.col("is_first_holder"))
+    adopted = first_holders.join(fates, "account").select("new_user_id", "final_id")
     return materialize(fates.union(adopted).where(~F.col("account").eqNullSafe(F.col("final_id"))))
 
 

@@ -17,7 +17,7 @@ from waymark.operators.ordering import with_position
 from waymark.plans.replay.kinds import INSERTS, PATCHES, by_kind, is_kind, spelled_out
 from waymark.plans.replay.rules import COUNTED, decide_request
 from waymark.plans.requests import LOGS
-from waymark.runtime import concurrently, materialize
+from waymark.runtime import concurrently, materialize_by
 from waymark.schemas import CATALOG, FLAG, LONG, SOURCES, STAMP, TEXT, set_by, struct_of
 from waymark.sources.catalog import Catalog
 
@@ -35,7 +35,13 @@ _ARGUMENTS = [
     "fields",
 ]
 _OUTCOME = struct_of(
-    status=TEXT, superseded=ArrayType(TEXT), new_id=LONG, account=LONG, is_first_holder=FLAG, old_nom_role=TEXT
+    kind=TEXT,
+    status=TEXT,
+    superseded=ArrayType(TEXT),
+    new_id=LONG,
+    account=LONG,
+    is_first_holder=FLAG,
+    old_nom_role=TEXT,
 )
 
 
@@ -114,7 +120,7 @@ def decide(catalog: Catalog, requests: DataFrame, as_of: datetime) -> DataFrame:
 
     That is their ``status``, their ``superseded`` fields, the ``new_id`` of a row they create, and the first id
     of the ``account`` that they name. A rekey tells whether it is the first to hold its new id, and the
-    rename of a role which name that had.
+    rename of a role which name that had. They are stored by ``kind``, so a reader of some kinds skips the others.
     """
     spark = requests.sparkSession
     requests = union_all([ensure_columns(requests, {"log": LOGS[0]}), empty_rows(spark, SOURCES["admin_requests"])])
@@ -128,4 +134,5 @@ def decide(catalog: Catalog, requests: DataFrame, as_of: datetime) -> DataFrame:
     links = F.array_append("contested", F.when(_concerns_new_row(catalog), "new rows")).alias("links")
     events = described.select("position", _event().alias("event"), facts, links)
     outcomes = settle(events, partial(stored_facts, catalog), decide_request, _OUTCOME)
-    return spelled_out(materialize(numbered.join(outcomes, "position")), as_of)
+    # With the kind as its first key, the join leaves the rows in the order in which they are written.
+    return spelled_out(materialize_by(numbered.join(outcomes, ["kind", "position"]), "kind"), as_of)

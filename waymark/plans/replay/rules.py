@@ -55,7 +55,7 @@ class _Decision:
     def __init__(self, facts: Facts, request: dict[str, Any]):
         self.facts, self.given = facts, defaultdict(NoneType, request)
         self.table, self.row_id = self.given["table"], self.given["row_id"]
-        self.outcome: dict[str, Any] = {"status": "applied", "superseded": []}
+        self.outcome: dict[str, Any] = {"kind": self.given["kind"], "status": "applied", "superseded": []}
 
     def _find(self, table: str, key: int | None, reason: str = "not_found") -> dict[str, Any]:
         row = self.facts.get(table, key)

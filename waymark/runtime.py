@@ -78,6 +78,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """``materialize`` with a folder for each of the few values of a column, so that a filter on it skips the others.
+
+    The column holds no empty text. Each task sorts its rows by it, unless they come in that order.
+    """
+    path = scratch_path(rows.sparkSession)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=column)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    _OWN_PATHS[stored] = path
+    _TEMPORARY.get([]).append(stored)
+    return stored
+
+
 def read_together(tables: Sequence[DataFrame], schema: StructType) -> DataFrame:
     """One scan of several tables from ``materialize``. A column that a table lacks is null in its rows.
 

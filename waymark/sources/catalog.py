@@ -174,7 +174,7 @@ class CatalogStore:
         last_ids = dict(self.note("spent_ids"))
         for name, table in stored.items():
             if (max_id := table.entry["max_id"]) is not None:
-                last_ids[name] = max(last_ids[name], max_id)
+                last_ids[name] = max(last_ids.get(name, max_id), max_id)
         return Catalog(self.exports.__getitem__, last_ids, stored)
 
     def holds(self, name: str) -> bool:
@@ -208,7 +208,9 @@ class CatalogStore:
         tables = {name: self._restamped(name, rows) for name, rows in change.tables.items()}
         appended = {name: _as_stored(name, rows) for name, rows in (change.appended or {}).items()}
         edits = {name: _storing(name, edit) for name, edit in (change.edits or {}).items()}
-        changed = [*tables, *appended, *edits]
+        # An export that is stored as it is loses no id, and its write finds the highest.
+        copied = {name for name, rows in change.tables.items() if not self.holds(name) and rows is self.current[name]}
+        changed = {*tables, *appended, *edits} - copied.difference(change.spent_ids or {})
         for name in [name for name in appended if name in tables or not self.holds(name)]:
             first_rows = tables[name] if name in tables else self.exports.with_stamps(name)
             tables[name] = first_rows.union(appended.pop(name))

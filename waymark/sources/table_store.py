@@ -13,7 +13,7 @@ from itertools import accumulate
 from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,6 +117,7 @@ class TableStore:
         self.first_rows = first_rows
         self.search_columns = search_columns or {}
         self.range_rows = max(int(spark.conf.get(RANGE_ROWS_SETTING)), 0) or RANGE_ROWS
+        self._stride = max(self.range_rows // _SAMPLES_PER_RANGE, 1)
 
     @property
     def entries(self) -> dict[str, Entry]:
@@ -131,14 +132,25 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def _cuts(self, name: str, rows: DataFrame) -> list[int]:
+    def _is_drawn(self, key: Column | str) -> Column:
+        return F.xxhash64(key) % self._stride == 0
+
+    def _cuts(self, name: str, rows: DataFrame, drawn_before: Collection[int] = ()) -> list[int]:
         """Keys that cut rows with distinct keys into ranges, from a sample of some keys per range."""
         if name not in self.ranged:
             return []
-        key, stride = rows.columns[0], max(self.range_rows // _SAMPLES_PER_RANGE, 1)
-        drawn = rows.select(key).dropna().where(F.xxhash64(key) % stride == 0)
-        per_range = self.range_rows // stride
-        return sorted({row[0] for row in drawn.collect()})[per_range::per_range]
+        key, per_range = rows.columns[0], self.range_rows // self._stride
+        drawn = rows.select(key).dropna().where(self._is_drawn(key))
+        return sorted({*drawn_before, *(row[0] for row in drawn.collect())})[per_range::per_range]
+
+    def _locate(self, table: StoredTable, keys: DataFrame) -> tuple[list[str], set[int]]:
+        """In one pass over a frame of keys: the ranges in which they lie, and the sample of those beyond the last."""
+        starts, key = list(map(_start_of, table.parts)), F.col("key").cast("long")
+        start = F.when(key <= table.entry["max_id"], range_start("key", starts)) if starts else F.lit(None)
+        drawn = F.when((key >= _next_key(table.entry)) & self._is_drawn(key), key)
+        found = keys.toDF("key").select(start.alias("start"), drawn.alias("drawn")).distinct().collect()
+        reached = {row.start for row in found}
+        return [part for part in table.parts if _start_of(part) in reached], {row.drawn for row in found} - {None}
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.search_columns.get(name, ())}
@@ -194,11 +206,9 @@ class TableStore:
             rows = self.first_rows(name)
             return self._write(name, edit.apply(rows), [_LOWEST_KEY, *self._cuts(name, rows)])
         table = self._compacted(name)
-        touched, next_key = table.spans_of(edit.keys), _next_key(table.entry)
+        touched, new_keys = self._locate(table, edit.keys)
         overgrown = table.read([part for part in touched if table.parts[part] > 2 * self.range_rows])
-        new_keys = edit.keys.toDF("key").where(F.col("key") >= next_key).distinct()
-        cuts = self._cuts(name, new_keys.union(overgrown.select(overgrown.columns[0])))
-        starts = sorted({*map(_start_of, touched), next_key, *cuts})
+        starts = sorted({*map(_start_of, touched), _next_key(table.entry), *self._cuts(name, overgrown, new_keys)})
         return _combined(table.entry, self._write(name, edit.apply(table.read(touched)), starts), touched)
 
     def replace(

@@ -107,7 +107,7 @@ class Workspace:
 
         The new version counts only once ``after`` has returned, and keeps the ``notes``.
         """
-        if batch and self.store.version and batch.requests.isEmpty():
+        if batch and self.store.version and batch.is_empty():
             log.info("%s: no new requests, so the catalogue stays as it is", job)
             return change.outcome
 
