@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, catalog_of, frame, request_rows, rows_of, settings, table
 from tests.service import HASH, STORED, Service
-from waymark.jobs import load, maintain
+from waymark.jobs import load, maintain, stages
 from waymark.operators.folding import keys_of_facts
 from waymark.operators.maintenance import Edit
-from waymark.plans import replay
+from waymark.plans import loading, replay
+from waymark.plans.merging import WIDE
 from waymark.plans.replay import decide
 from waymark.presets import DEFAULT_RUN_TIME
+from waymark.runtime import materialize
 from waymark.sources.catalog import Catalog
 from waymark.sources.table_store import RANGE_ROWS_SETTING, TableStore
 
@@ -25,6 +27,18 @@ def rows_scanned(rows):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def counted(rows):
+    """The same rows, and an accumulator of how many have been computed."""
+    n_computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), n_computed
+
+
 def test_a_replay_reads_only_the_requests_of_an_edit_and_the_facts_of_a_lookup(spark, monkeypatch):
     stored_facts, n_scanned = decide.stored_facts, {}
 
@@ -41,18 +55,11 @@ def test_a_replay_reads_only_the_requests_of_an_edit_and_the_facts_of_a_lookup(s
 
 
 def test_the_keys_of_an_edit_are_computed_once_and_may_be_null_or_repeated(spark, tmp_path):
-    n_computed = spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            n_computed.add(len(batch))
-            yield batch
-
     with settings(spark, {RANGE_ROWS_SETTING: 10}):
         store = TableStore(spark, str(tmp_path), ranged=["t"])
     store.replace({"t": spark.range(30)})
     before = set(store.entries["t"]["parts"])
-    keys = frame(spark, "id long", zip([None, 12, 12, *range(30, 60)])).mapInArrow(counting, "id long")
+    keys, n_computed = counted(frame(spark, "id long", zip([None, 12, 12, *range(30, 60)])))
     store.replace({}, edits={"t": Edit(keys, lambda rows: rows.where(F.col("id") != 12).union(spark.range(30, 60)))})
     assert rows_of(store.read("t")) == [(number,) for number in range(60) if number != 12]
     assert list(store.entries["t"]["parts"].values()) == [10, 9, 10, 10, 10, 10]
@@ -81,3 +88,30 @@ def test_changes_are_counted_with_null_keys_redelivered_requests_and_none_at_all
 
     assert service.run(maintain.catalog_changes).isEmpty()
     assert service.work.last_report("catalog_changes") == {"versions": [2, 2], "n_changes": {}}
+
+
+def test_departments_and_communes_come_from_one_pass_over_null_blank_and_repeated_rows(spark):
+    names = ["origin", "row_pos", "code_insee", "nom_commune", "nom_department", "nom_department_breton"]
+    rows = [
+        ("activity", 0, "29019", "Brest-Centre", "Finistère", "Late"),
+        *[("poi", 5, "29019", "Brest", "Finistère", "Early")] * 2,
+        ("poi", 9, "29019", "Brest", "Finistère", "Early"),
+        ("poi", 7, None, "Vannes", "Morbihan", None),
+        ("poi", None, None, "Vannes", "Morbihan", None),
+        ("poi", 1, "", None, "", ""),
+    ]
+    wide = frame(spark, WIDE, [dict(zip(names, row)) for row in rows])
+    watched, n_computed = counted(wide)
+    departments, communes = loading.load_areas(catalog_of(spark), watched)
+    assert_rows(departments, rows_of(loading.upsert_departments(catalog_of(spark), wide)))
+    assert rows_of(communes, "commune_id", "nom_commune", "code_insee") == [(1, "Vannes", None), (2, "Brest", "29019")]
+    assert n_computed.value == len(rows)
+
+
+def test_a_load_reports_the_exports_that_it_only_copies_without_counting_them_first(spark, tmp_path):
+    work = Service(spark, tmp_path, itinerary_stops=[(1, 1, 1, None)] * 2, itineraries=[]).work
+    assert set(stages._row_counts(work)) == {"roles", "departments", "communes", "sites"}
+    counts = stages.load_catalog(work, materialize(frame(spark, WIDE, [])))
+    found = {name: figures for name, *figures in rows_of(counts, "table_name", "n_before", "n_inserted", "n_after")}
+    assert found["itinerary_stops"] == found["sites"] == [2, 0, 2]
+    assert (found["roles"], found["accounts"], found["itineraries"]) == ([0, 3, 3], [3, 0, 3], [0, 0, 0])

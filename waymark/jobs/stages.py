@@ -23,6 +23,8 @@ from waymark.workspace import Workspace
 
 SOURCES = ("pois", "activities", "labels", "gazetteer", "translations")
 
+_LOADED_TABLES = ("departments", "communes", "sites")
+
 LOAD_COUNTS = struct_of(table_name=TEXT, n_before=LONG, n_inserted=LONG, n_updated=LONG, n_after=LONG)
 
 
@@ -120,9 +122,13 @@ def absent_tables(work: Workspace) -> dict[str, DataFrame]:
 
 
 def _row_counts(work: Workspace) -> dict[str, int]:
-    """The rows of each table: as measured when it was stored, or else of its export. Roles have no export."""
+    """The rows of each stored table as measured when it was written, and of the exports that a load adds to.
+
+    Roles have no export. Any other export is stored as it is, and is counted by that write.
+    """
     stored = {"roles": 0} | {name: entry["n_rows"] for name, entry in work.store.tables.entries.items()}
-    return stored | concurrently(work.spark, {name: work.catalog[name].count for name in CATALOG if name not in stored})
+    exported = {name: work.catalog[name].count for name in _LOADED_TABLES if name not in stored}
+    return stored | concurrently(work.spark, exported)
 
 
 def load_catalog(work: Workspace, wide: DataFrame, after: Callable[[], object] = tuple) -> DataFrame:
@@ -145,5 +151,6 @@ def load_catalog(work: Workspace, wide: DataFrame, after: Callable[[], object] =
     )
     after, updated = _row_counts(work), {"departments": done["n_updated"]}
     work.report("load_catalog", after)
+    before = after | before
     counts = [(name, before[name], after[name] - before[name], updated.get(name, 0), after[name]) for name in CATALOG]
     return literal_rows(work.spark, counts, LOAD_COUNTS)

@@ -35,6 +35,7 @@ SITE_VALUES = [
 _SITE_ORDER = ["source_rank", "row_pos"]
 _ROW_ORDER = [*_SITE_ORDER, *TRANSLATION_ORDER]
 _SEED_RANK = 2
+_COMMUNE_VALUES = ["nom_commune", "nom_commune_breton", "code_insee", "label_cite_caractere", "nom_department"]
 
 
 def _ranked(wide: DataFrame) -> DataFrame:
@@ -88,19 +89,27 @@ def _with_identity(communes: DataFrame) -> DataFrame:
 
 def new_communes(catalog: Catalog, wide: DataFrame) -> DataFrame:
     """The communes that the catalogue lacks, with new ids. The first row of a code wins."""
-    columns = ["nom_commune", "nom_commune_breton", "code_insee", "label_cite_caractere", "nom_department"]
     stored = _with_identity(catalog["communes"].join(catalog["departments"], "department_id", "left"))
     candidates = _with_identity(_ranked(wide).where(has_text("nom_commune") & has_text("nom_department")))
-    firsts = keep_first(candidates.select("identity", *columns, *_ROW_ORDER), ["identity"], _ROW_ORDER)
+    firsts = keep_first(candidates.select("identity", *_COMMUNE_VALUES, *_ROW_ORDER), ["identity"], _ROW_ORDER)
     new = without(firsts, "identity", stored.select("identity"))
-    new = assign_ids(new, "commune_id", catalog.last_id("communes"), _ROW_ORDER).select("commune_id", *columns)
+    new = assign_ids(new, "commune_id", catalog.last_id("communes"), _ROW_ORDER).select("commune_id", *_COMMUNE_VALUES)
     return new.withColumns({name: empty_as_null(name) for name in ("nom_commune_breton", "code_insee")})
 
 
+def _first_mentions(wide: DataFrame) -> DataFrame:
+    """Of the rows that say the same about a commune and its department, only the first of each feed."""
+    said = [*_COMMUNE_VALUES, "nom_department_breton", "origin", *TRANSLATION_ORDER]
+    # A null position comes first in the order of the rows, but ``min`` would pass over it.
+    firsts = wide.groupBy(*said, F.col("row_pos").isNull()).agg(F.min("row_pos").alias("row_pos"))
+    return firsts.select(*said, "row_pos")
+
+
 def load_areas(catalog: Catalog, wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All departments after the load, as ``upsert_departments`` gives them, and all communes, with ``is_new``."""
+    areas = materialize(_first_mentions(wide))
     steps = {"departments": upsert_departments, "communes": new_communes}
-    found = concurrently(wide.sparkSession, {name: partial(step, catalog, wide) for name, step in steps.items()})
+    found = concurrently(wide.sparkSession, {name: partial(step, catalog, areas) for name, step in steps.items()})
     department_ids = _id_by_name(found["departments"], "nom_department", "department_id")
     new = materialize(found["communes"].join(department_ids, "nom_department").drop("nom_department"))
     stored = catalog["communes"].withColumn("is_new", F.lit(False))
@@ -199,7 +208,7 @@ class Load:
 
 
 def plan_load(catalog: Catalog, wide: DataFrame, use_codes: bool = False) -> Load:
-    """Load parents before children. The wide table is read four times, so it should be a stored one."""
+    """Load parents before children. The wide table is read three times, so it should be a stored one."""
     departments, communes = load_areas(catalog, wide)
     return Load(departments, communes, assess_sites(catalog, wide, communes, use_codes))
 
