@@ -1,11 +1,14 @@
 """Jobs read what they need and no more, whatever the rows. Names and password hashes are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, catalog_of, frame, request_rows, rows_of, settings, table
-from tests.service import HASH, STORED, Service
-from waymark.jobs import load, maintain, stages
+from tests.service import EXPIRED, HASH, STORED, Service
+from waymark.jobs import load, maintain, stages, upkeep
+from waymark.operators.constraints import added_violations
 from waymark.operators.folding import keys_of_facts
 from waymark.operators.maintenance import Edit
 from waymark.plans import loading, replay
@@ -27,6 +30,11 @@ def rows_scanned(rows):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def exports_read(rows):
+    """The input tables that are left in the optimized plan of these rows."""
+    return set(re.findall(r"/(\w+)\.parquet/", " ".join(rows.inputFiles())))
+
+
 def counted(rows):
     """The same rows, and an accumulator of how many have been computed."""
     n_computed = rows.sparkSession.sparkContext.accumulator(0)
@@ -115,3 +123,33 @@ def test_a_load_reports_the_exports_that_it_only_copies_without_counting_them_fi
     found = {name: figures for name, *figures in rows_of(counts, "table_name", "n_before", "n_inserted", "n_after")}
     assert found["itinerary_stops"] == found["sites"] == [2, 0, 2]
     assert (found["roles"], found["accounts"], found["itineraries"]) == ([0, 3, 3], [3, 0, 3], [0, 0, 0])
+
+
+def test_a_purge_finds_its_expired_rows_once_and_counts_them_without_the_stops(spark, tmp_path):
+    expired_twice = [{"site_id": 2, "deleted_at": EXPIRED}] * 2
+    work = Service(spark, tmp_path, sites=[{"site_id": 1}, {"deleted_at": EXPIRED}, *expired_twice]).work
+    stage = upkeep._purge(work, DEFAULT_RUN_TIME)
+    assert not exports_read(stage.change.edits["itineraries"].keys)
+    assert not exports_read(stage.figures())
+    assert stage.figures().first().asDict() == {"n_purged_rows": 5, "n_blocked_accounts": 1}
+    assert rows_of(stage.change.edits["itinerary_stops"].apply(work.catalog["itinerary_stops"])) == [(1, 1, 1, 5)]
+
+
+def test_the_earlier_state_is_checked_only_for_the_rules_that_the_later_one_breaks(spark, tmp_path):
+    communes = [*STORED["communes"], (3, None, None, "29019", False, 1)]
+    before = Service(spark, tmp_path, communes=communes, itinerary_stops=[(1, 99, None)]).work.catalog
+    mended = before.with_tables(itinerary_stops=table(spark, "itinerary_stops", []))
+
+    after = mended.with_tables(communes=table(spark, "communes", [*communes, (3, "Twin"), (None, None, None, None)]))
+    added = added_violations(before, after)
+    assert exports_read(added) == {"communes", "departments"}
+    assert rows_of(added, "row_id", "column_name", "rule") == [
+        (None, "commune_id", "primary_key"),
+        (None, "department_id", "not_null"),
+        (None, "nom_commune", "not_null"),
+        (3, "commune_id", "primary_key"),
+        (3, "department_id", "not_null"),
+    ]
+
+    added = added_violations(before, mended.with_tables(communes=table(spark, "communes", STORED["communes"])))
+    assert not exports_read(added) and added.isEmpty()

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,11 @@ class _Stage(NamedTuple):
     counted: Mapping[str, Column]
     batch: Batch | None = None
 
+    def figures(self) -> DataFrame:
+        """The counts as one row. Filtering first spares Spark the parts of the outcome that none of them needs."""
+        wanted = self.change.outcome.where(reduce(or_, self.counted.values()))
+        return wanted.agg(*(F.count_if(holds).alias(figure) for figure, holds in self.counted.items()))
+
 
 def _pending(work: Workspace) -> Batch:
     return work.pending(*replay.WRITE_KINDS, logs=work.logs)
@@ -66,7 +73,7 @@ def _open_run(work: Workspace, as_of: datetime) -> dict[str, Any]:
         log.info("Resuming the run of %s after %s", last["as_of"], ", ".join(last["figures"]))
         return last
     is_repeated = report.get("version") == work.store.version and report["as_of"] == as_of.isoformat()
-    if is_repeated and _pending(work).requests.isEmpty():
+    if is_repeated and _pending(work).is_empty():
         return last
     return {"as_of": as_of.isoformat(), "from_version": work.store.version, "figures": {}}
 
@@ -77,8 +84,7 @@ def _run_stage(work: Workspace, run: dict[str, Any], name: str) -> None:
     run["figures"][name] = dict.fromkeys(stage.counted, 0)
 
     def progress() -> dict[str, Any]:
-        counts = (F.count_if(holds).alias(figure) for figure, holds in stage.counted.items())
-        run["figures"][name] = stage.change.outcome.agg(*counts).first().asDict()
+        run["figures"][name] = stage.figures().first().asDict()
         return {_JOB: run}
 
     work.commit(name, stage.change, stage.batch, notes=progress)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waymark.operators.columns import union_all
 from waymark.operators.dedupe import repeated_rows
 from waymark.operators.lookups import flag_known
+from waymark.runtime import materialize_measured
 from waymark.schemas import CATALOG, Table
 
 
@@ -66,10 +67,14 @@ def added_violations(before: Mapping[str, DataFrame], after: Mapping[str, DataFr
     """The ``violations`` of one state of the catalogue that an earlier state didn't have.
 
     Accounts can change their id, so theirs are compared by number, and those in excess have no ``row_id``.
+    The later state is checked in full, and the earlier one only for the kinds of rule that a table breaks later.
     """
 
     def found(state: Mapping[str, DataFrame]) -> DataFrame:
         row_id = F.when(F.col("table_name") != "accounts", F.col("row_id"))
         return violations(state).withColumn("row_id", row_id).drop("origin")
 
-    return found(after).exceptAll(found(before))
+    table, rule = F.col("table_name"), F.concat_ws(".", "table_name", "rule")
+    now, broken = materialize_measured(found(after), tables=F.collect_set(table), rules=F.collect_set(rule))
+    # These names are constants in most checks, so Spark drops the other checks from the plan.
+    return now.exceptAll(found(before).where(table.isin(broken["tables"]) & rule.isin(broken["rules"])))

@@ -6,6 +6,7 @@ of its parent. Keys that dangled beforehand cause nothing.
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from waymark.operators.lookups import count_children, flag_known, matching, per_
 from waymark.operators.maintenance import Change, Edit, first_that_holds, rejected, removal
 from waymark.plans.marks import marks_of
 from waymark.plans.requests import unknown_targets
-from waymark.runtime import materialize
+from waymark.runtime import concurrently, materialize
 from waymark.schemas import CATALOG
 from waymark.sources.catalog import Catalog
 
@@ -112,12 +113,17 @@ def purge_expired(catalog: Catalog, as_of: datetime, retention: timedelta = pres
     Children go first, so an account is blocked only by an itinerary that stays.
     """
     is_expired = (F.col("deleted_at") < F.lit(as_of - retention)).eqNullSafe(True)
-    gone_itineraries = catalog["itineraries"].where(is_expired).select("parcours_id")
-    gone_sites = catalog["sites"].where(is_expired).select("site_id")
     itineraries, sites = catalog["itineraries"].where(~is_expired), catalog["sites"].where(~is_expired)
 
     expired_users = catalog["accounts"].where(is_expired).select("user_id", "username", "password_hash")
-    expired_users = materialize(count_children(expired_users, "user_id", itineraries, "createur_id", "n_blocking"))
+    expired = {
+        "itineraries": catalog["itineraries"].where(is_expired).select("parcours_id"),
+        "sites": catalog["sites"].where(is_expired).select("site_id"),
+        "accounts": count_children(expired_users, "user_id", itineraries, "createur_id", "n_blocking"),
+    }
+    # Stored, because the edits, the search for stops and the outcome all read these few rows.
+    stored = concurrently(sites.sparkSession, {name: partial(materialize, rows) for name, rows in expired.items()})
+    gone_itineraries, gone_sites, expired_users = stored.values()
     blocked_users = expired_users.where(F.col("n_blocking") > 0)
     change = _account_removal(catalog, expired_users.where(F.col("n_blocking") == 0))
     gone_users = change.edits["accounts"].keys
